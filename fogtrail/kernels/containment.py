@@ -1,0 +1,129 @@
+"""Containment probabilities of many patterns in one batch of blocks.
+
+A pattern is only looked at in blocks that hold both of its parents, and its probability follows from
+theirs. The work therefore depends on what occurs, not on how many patterns there are.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+from typing import NamedTuple
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+
+from fogtrail.kernels.lattice import Lattice
+from fogtrail.kernels.segments import bounds_of, fold_backward, owners, ranges, slices
+
+# Occurrences that are computed at once, and that one level may hold in the worst case.
+SLICE_STARTS = 1 << 18
+LEVEL_STARTS = 1 << 24
+
+
+class Occurrences(NamedTuple):
+    """Lists of the events at which a pattern can start in a block; ``bounds`` delimits the lists."""
+
+    block: np.ndarray
+    code: np.ndarray
+    bounds: np.ndarray
+    event: np.ndarray
+    rest_prob: np.ndarray
+    suffix_prob: np.ndarray
+
+    def probabilities(self) -> np.ndarray:
+        return np.minimum(self.suffix_prob[self.bounds[:-1]], 1.0)
+
+
+def known(events: pa.ListArray, lattice: Lattice) -> Iterator[Occurrences]:
+    """The occurrences of the lattice's patterns, one length after another."""
+    found = _of_items(events, lattice.items)
+    yield found
+    for length in range(2, len(lattice.codes) + 1):
+        parts = list(children(events, lattice, length, found, True, lattice.codes[length - 1]))
+        if not parts:
+            return
+        found = concatenate(parts)
+        yield found
+
+
+def children(
+    events: pa.ListArray,
+    lattice: Lattice,
+    length: int,
+    parents: Occurrences,
+    allow_repeats: bool,
+    wanted: np.ndarray | None = None,
+) -> Iterator[Occurrences]:
+    """Occurrences of the patterns of ``length`` items, or only the ``wanted`` codes, in bounded slices."""
+    prob = events.flatten().field("prob").to_numpy()
+    level = lattice.codes[length - 2]
+    place = np.searchsorted(level, parents.code)
+    drop_last, drop_first, later = lattice.decode(length - 1, parents.code)
+    n_starts = np.diff(parents.bounds)
+    first_start, last_start = parents.event[parents.bounds[:-1]], parents.event[parents.bounds[1:] - 1]
+    start_keys = np.repeat(np.arange(len(place)) * len(prob), n_starts) + parents.event
+
+    # Two parents fit if the left one without its first item is the right one without its last.
+    stride = parents.block * max(map(len, lattice.codes))
+    order = np.argsort(stride + drop_last, kind="stable")
+    offered, sought = (stride + drop_last)[order], stride + drop_first
+    begin = np.searchsorted(offered, sought)
+    n_partners = np.searchsorted(offered, sought, side="right") - begin
+
+    for part in slices(n_partners * n_starts, SLICE_STARTS):
+        left, right = ranges(begin[part], n_partners[part])
+        left, right = left + part.start, order[right]
+        gap = later[left]
+        if length == 2:
+            apart = np.flatnonzero(allow_repeats | (left != right))
+            together = np.flatnonzero((left < right) & (first_start[right] <= last_start[left]))
+            pair = np.concatenate([apart, together])
+            left, right, gap = left[pair], right[pair], np.repeat([1, 0], [len(apart), len(together)])
+        code = lattice.encode(length, place[left], place[right], gap)
+        keep = first_start[left] + gap <= last_start[right]
+        keep = np.flatnonzero(keep if wanted is None else keep & np.isin(code, wanted))
+        left, right, gap, code = left[keep], right[keep], gap[keep], code[keep]
+
+        # Each start of the left parent continues at the right parent's next start, or at the same event.
+        pair, start = ranges(parents.bounds[left], n_starts[left])
+        event, right, gap = parents.event[start], right[pair], gap[pair]
+        onward = np.minimum(np.searchsorted(start_keys, right * len(prob) + event + gap), len(start_keys) - 1)
+        fits = np.flatnonzero((event + gap <= last_start[right]) & ((gap == 1) | (parents.event[onward] == event)))
+        pair, event, onward = pair[fits], event[fits], onward[fits]
+        rest_prob = np.where(gap[fits], parents.suffix_prob[onward], parents.rest_prob[onward])
+        bounds = bounds_of(pair)
+        suffix_prob = fold_backward(prob[event] * rest_prob, 1 - prob[event], bounds)
+        pair = pair[bounds[:-1]]
+        yield Occurrences(parents.block[left[pair]], code[pair], bounds, event, rest_prob, suffix_prob)
+
+
+def concatenate(parts: list[Occurrences]) -> Occurrences:
+    sizes = np.concatenate([[0], *(np.diff(part.bounds) for part in parts)])
+    return Occurrences(*map(np.concatenate, zip(*parts)))._replace(bounds=np.cumsum(sizes))
+
+
+def portions(batches: Iterator[pa.RecordBatch], lattice: Lattice) -> Iterator[pa.RecordBatch]:
+    """Cut batches so that a level stays in memory even if every item starts every pattern it can."""
+    most_per_item = max(
+        np.bincount(lattice.first_items(length, codes), minlength=1).max()
+        for length, codes in enumerate(lattice.codes, 1)
+    )
+    for batch in batches:
+        events = batch["events"]
+        n_items = np.bincount(owners(events), events.flatten().field("items").value_lengths().to_numpy(), len(events))
+        for part in slices(n_items, LEVEL_STARTS // max(most_per_item, 1)):
+            yield batch[part]
+
+
+def _of_items(events: pa.ListArray, items: pa.Array) -> Occurrences:
+    flat = events.flatten()
+    item = pc.index_in(flat.field("items").flatten(), items).fill_null(-1).to_numpy()
+    event = owners(flat.field("items"))[item >= 0]
+    key = owners(events)[event] * len(items) + item[item >= 0]
+    order = np.argsort(key, kind="stable")
+    key, event = key[order], event[order]
+    bounds = bounds_of(key)
+    prob = flat.field("prob").to_numpy()[event]
+    block, code = np.divmod(key[bounds[:-1]], len(items))
+    return Occurrences(block, code, bounds, event, np.ones(len(event)), fold_backward(prob, 1 - prob, bounds))

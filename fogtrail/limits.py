@@ -1,0 +1,44 @@
+"""Size limits that choose between equivalent plans. None of them changes a result."""
+
+from __future__ import annotations
+
+import math
+from dataclasses import dataclass, fields
+
+from pyspark.sql import SparkSession
+
+SETTING_PREFIX = "spark.fogtrail."
+
+
+@dataclass(frozen=True)
+class Limits:
+    """Each limit can be overridden by the session setting ``spark.fogtrail.<name>``.
+
+    Attributes:
+        whole_rows: Most item rows of a sequence that is kept in one row. Longer ones are split.
+        block_events: Most events in one block of a split sequence.
+        fan_in: Most block summaries that are merged in one row.
+        tile_rows: Rows per side of one tile of a many-to-many join.
+        task_rows: Item rows that one task should hold.
+        broadcast_bytes: Largest measured table that is sent to every executor.
+    """
+
+    whole_rows: int = 2048
+    block_events: int = 512
+    fan_in: int = 512
+    tile_rows: int = 512
+    task_rows: int = 2_000_000
+    broadcast_bytes: int = 64 << 20
+
+    def __post_init__(self) -> None:
+        if min(self.whole_rows, self.block_events, self.tile_rows, self.task_rows) < 1 or self.fan_in < 2:
+            raise ValueError(f"limits must be positive and fan_in at least 2, got {self}")
+
+    @classmethod
+    def of(cls, spark: SparkSession) -> Limits:
+        return cls(**{f.name: int(spark.conf.get(SETTING_PREFIX + f.name, str(f.default))) for f in fields(cls)})
+
+
+def task_count(spark: SparkSession, n_rows: int) -> int:
+    """Partitions for work that is bound by CPU: every core gets one, and none exceeds ``task_rows``."""
+    return max(spark.sparkContext.defaultParallelism, math.ceil(n_rows / Limits.of(spark).task_rows))

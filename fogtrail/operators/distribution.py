@@ -1,0 +1,129 @@
+"""Joins and rankings that stay spread over the cluster, whatever the sizes and the skew."""
+
+from __future__ import annotations
+
+import functools
+from collections.abc import Callable, Iterable, Sequence
+
+from pyspark.sql import Column, DataFrame, Row, Window
+from pyspark.sql import functions as F
+
+from fogtrail.limits import Limits, task_count
+from fogtrail.sources.scratch import materialize
+
+ROW_OVERHEAD_BYTES = 32
+
+# A row's position in its partition: the low 33 bits of a monotonically increasing id.
+POSITION_IN_PARTITION = f"(monotonically_increasing_id() & {(1 << 33) - 1})"
+
+
+def union_all(frames: Iterable[DataFrame]) -> DataFrame:
+    return functools.reduce(DataFrame.unionByName, frames)
+
+
+def totals(frame: DataFrame, **aggregates: str) -> Row:
+    """Evaluate named SQL aggregates over the whole of ``frame``."""
+    return frame.selectExpr(*(f"{sql} AS {name}" for name, sql in aggregates.items())).collect()[0]
+
+
+def row_bytes(frame: DataFrame) -> str:
+    """SQL for the size in memory of one row of a flat table."""
+    widths = (f"coalesce(octet_length({name}), 0)" if kind == "string" else "8" for name, kind in frame.dtypes)
+    return " + ".join([f"{ROW_OVERHEAD_BYTES}L", *widths])
+
+
+def is_small(frame: DataFrame, n_bytes: int | None = None) -> bool:
+    """Whether a flat table fits the broadcast limit. It is measured unless ``n_bytes`` is known."""
+    if n_bytes is None:
+        n_bytes = totals(frame, n_bytes=f"coalesce(sum({row_bytes(frame)}), 0)").n_bytes
+    return n_bytes <= Limits.of(frame.sparkSession).broadcast_bytes
+
+
+def broadcast_if_small(frame: DataFrame, n_bytes: int | None = None) -> DataFrame:
+    """Mark a join side for broadcast if it is measured to be small; a larger one is shuffled."""
+    return F.broadcast(frame) if is_small(frame, n_bytes) else frame
+
+
+def distinct_keys(frame: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The distinct ``keys``, computed once and ready to filter other tables by a join."""
+    return broadcast_if_small(materialize(frame.select(*keys).distinct()))
+
+
+def map_batches(frame: DataFrame, keep: Sequence[str], use: Sequence[str], task: Callable, added: str) -> DataFrame:
+    """Run ``task`` over Arrow batches of ``keep`` and ``use``; it returns ``keep`` and the DDL ``added``."""
+    kinds = dict(frame.dtypes)
+    schema = ", ".join([*(f"{name} {kinds[name]}" for name in keep), added])
+    return frame.select(*keep, *use).mapInArrow(task, schema)
+
+
+def with_min_partitions(scan: DataFrame, min_partitions: int) -> DataFrame:
+    """Spread a file scan that is too small for Spark to split, but still costly to work through."""
+    if min_partitions < 1:
+        raise ValueError(f"the number of partitions must be at least 1, got {min_partitions}")
+    is_enough = min_partitions == 1 or scan.rdd.getNumPartitions() >= min_partitions
+    return scan if is_enough else scan.repartition(min_partitions)
+
+
+def spread(frame: DataFrame, keys: Sequence[str], n_rows: int = 0) -> DataFrame:
+    """Partition by ``keys`` ahead of costly work, in a number of tasks that is not shrunk to fit the bytes."""
+    spark = frame.sparkSession
+    n_tasks = max(task_count(spark, n_rows), int(spark.conf.get("spark.sql.shuffle.partitions")))
+    return frame.repartition(n_tasks, *keys)
+
+
+def tiled_join(
+    left: DataFrame, right: DataFrame, on: Sequence[str], left_id: str, right_id: str, tile_rows: int | None = None
+) -> DataFrame:
+    """Many-to-many inner join that spreads each crowded key over a grid of tiles.
+
+    Adaptive execution looks at the bytes that enter a join, so it misses a key whose few rows multiply.
+    Here ``left_id`` picks a left row's grid row and ``right_id`` a right row's grid column, so every
+    pair meets in exactly one tile of about ``tile_rows`` rows a side.
+    """
+    tile_rows = tile_rows or Limits.of(left.sparkSession).tile_rows
+    sides = left.select(*on, F.lit(True).alias("is_left")).union(right.select(*on, F.lit(False)))
+    grids = sides.groupBy(*on).agg(
+        F.expr(f"greatest(ceil(count_if(is_left) / {tile_rows}), 1) AS grid_rows"),
+        F.expr(f"greatest(ceil(count_if(NOT is_left) / {tile_rows}), 1) AS grid_columns"),
+    )
+    if on:
+        grids = materialize(grids.where("grid_rows * grid_columns > 1"))
+        n_tiles, n_bytes = totals(grids, n_tiles="sum(grid_rows * grid_columns)", n_bytes=f"sum({row_bytes(grids)})")
+        if not n_tiles:
+            return spread(left, on).join(spread(right, on), list(on))
+        grids = broadcast_if_small(grids, n_bytes)
+        left, right = (side.join(grids, list(on), "left").fillna(1, ["grid_rows", "grid_columns"]) for side in (left, right))
+    else:
+        grid = grids.first()
+        n_tiles = grid.grid_rows * grid.grid_columns
+        left, right = (side.withColumns({name: F.lit(n) for name, n in grid.asDict().items()}) for side in (left, right))
+    left = left.selectExpr(
+        "* EXCEPT (grid_rows, grid_columns)",
+        f"pmod(xxhash64({left_id}), grid_rows) AS tile_row",
+        "explode(sequence(0L, grid_columns - 1)) AS tile_column",
+    )
+    right = right.selectExpr(
+        "* EXCEPT (grid_rows, grid_columns)",
+        "explode(sequence(0L, grid_rows - 1)) AS tile_row",
+        f"pmod(xxhash64({right_id}), grid_columns) AS tile_column",
+    )
+    tile, n_pairs = [*on, "tile_row", "tile_column"], n_tiles * tile_rows**2
+    return spread(left, tile, n_pairs).join(spread(right, tile, n_pairs), tile).drop("tile_row", "tile_column")
+
+
+def with_rank(frame: DataFrame, order: Sequence[Column | str], name: str) -> DataFrame:
+    """Number all rows from 1 in the given order, by a range sort instead of a single-partition window."""
+    placed = materialize(
+        frame.orderBy(*order).selectExpr("*", "spark_partition_id() AS part", f"{POSITION_IN_PARTITION} AS {name}")
+    )
+    earlier_parts = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = placed.groupBy("part").count().select("part", F.sum("count").over(earlier_parts).alias("offset"))
+    offsets = broadcast_if_small(offsets, placed.rdd.getNumPartitions() * ROW_OVERHEAD_BYTES)
+    ranked = placed.join(offsets, "part").withColumn(name, F.expr(f"{name} + coalesce(offset, 0) + 1"))
+    return ranked.drop("part", "offset")
+
+
+def top_per_group(frame: DataFrame, group: Sequence[str], order: Sequence[Column | str], n: int) -> DataFrame:
+    """The first ``n`` rows of each group with their ``place``. Spark cuts each group before the shuffle."""
+    place = F.row_number().over(Window.partitionBy(*group).orderBy(*order))
+    return frame.withColumn("place", place).where(F.col("place") <= n)
