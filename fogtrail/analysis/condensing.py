@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from fogtrail.functions import patterns as P
 from fogtrail.functions.evaluation import once
 from fogtrail.functions.probability import reaches
-from fogtrail.operators.distribution import spread, union_all
+from fogtrail.operators.distribution import local_table, spread, union_all
 from fogtrail.sources.scratch import materialize
 
 
@@ -54,4 +54,4 @@ def representatives(scores: DataFrame, n: int) -> DataFrame:
         if best is None:
             break
         picks.append((best.pattern, len(picks) + 1, best.gain))
-    return scores.sparkSession.createDataFrame(picks, "pattern string, pick_no int, gain double")
+    return local_table(scores.sparkSession, picks, "pattern string, pick_no int, gain double")

@@ -15,12 +15,12 @@ from fogtrail.functions import patterns as P
 from fogtrail.functions.probability import Threshold
 from fogtrail.kernels import gaps
 from fogtrail.limits import Limits
-from fogtrail.operators.distribution import map_batches, top_per_group, union_all
+from fogtrail.operators.distribution import join_side, map_batches, spread, top_per_group, union_all
 from fogtrail.operators.matching import match_patterns
 from fogtrail.operators.mining import mine
 from fogtrail.operators.recurrence import N_ELEMENTS
 from fogtrail.operators.sequences import SequenceDatabase
-from fogtrail.operators.support import filter_frequent, sum_scores
+from fogtrail.operators.support import filter_frequent, score_blocks, sum_scores
 from fogtrail.sources.scratch import materialize
 
 USEFUL_STEPS = "steps array<struct<eid: bigint, prob: double, reach: array<bigint>>>"
@@ -31,11 +31,12 @@ def close_containment(database: SequenceDatabase, patterns: DataFrame, max_gaps:
     """Keys, ``pattern``, ``max_gap`` and the positive ``prob`` of at least one close occurrence."""
     if min(max_gaps) < 1:
         raise ValueError(f"a gap limit must be at least 1, got {min(max_gaps)}")
-    limit = F.explode(F.lit(sorted(set(max_gaps))))
+    database, limit = database.stored(), F.explode(F.lit(sorted(set(max_gaps))))
     runs = match_patterns(database.blocks, patterns).map(lambda part: part.withColumn("max_gap", limit), "max_gap")
     scores = map_batches(runs.whole, runs.keys, ["steps"], gaps.run_probabilities, "prob double")
     if runs.split is not None:
-        scores = scores.unionByName(_score_split(materialize(runs.split), list(runs.keys)))
+        possible = join_side(score_blocks(database.blocks.only_split(), patterns).drop("prob"))
+        scores = scores.unionByName(_score_split(materialize(runs.split.join(possible, possible.columns, "left_semi")), list(runs.keys)))
     return scores.where("prob > 0")
 
 
@@ -68,10 +69,13 @@ def _score_split(runs: DataFrame, keys: list[str]) -> DataFrame:
 
 def _useful_cells(runs: DataFrame, keys: list[str]) -> DataFrame:
     """The steps that are part of a close occurrence, in cells of eids that each see their neighbours."""
-    width = f"bigint(max_gap) * {N_ELEMENTS}"
-    steps = runs.selectExpr(*keys, f"{width} AS width", "steps").selectExpr(*keys, "width", "explode(steps) AS step")
-    copies = steps.selectExpr("*", "explode(sequence(step.eid div width - 1, step.eid div width + 1)) AS cell")
-    cells = copies.groupBy(*keys, "width", "cell").agg(F.expr("sort_array(collect_list(step)) AS steps"))
+    span = f"bigint(max_gap) * ({N_ELEMENTS} - 1) AS span"
+    steps = runs.selectExpr(*keys, span, f"8 * span + {Limits.of(runs.sparkSession).block_events} AS width", "steps")
+    near = "sequence((s.eid - span) div width, (s.eid + span) div width)"
+    copies = steps.selectExpr("*", f"explode(array_distinct(flatten(transform(steps, s -> {near})))) AS cell")
+    copies = copies.withColumn("steps", F.expr(f"filter(steps, s -> array_contains({near}, cell))"))
+    cell = [*keys, "width", "cell"]
+    cells = spread(copies, cell).groupBy(*cell).agg(F.expr("flatten(sort_array(collect_list(steps))) AS steps"))
     useful = map_batches(cells, [*keys, "width", "cell"], ["steps"], gaps.keep_useful_steps, USEFUL_STEPS)
     own = useful.selectExpr(*keys, "cell", "filter(steps, s -> s.eid div width = cell) AS steps")
     return materialize(own.where("size(steps) > 0"))
@@ -84,7 +88,7 @@ def _follow(cells: DataFrame, keys: list[str]) -> DataFrame:
     states, finished = None, []
     while states is None or not states.isEmpty():
         leg = top_per_group(cells, keys, ["cell"], per_leg).groupBy(*keys).agg(
-            F.expr("sort_array(flatten(collect_list(steps))) AS steps"),
+            F.expr("flatten(sort_array(collect_list(steps))) AS steps"),
             F.expr(f"IF(count(*) = {per_leg}, max(cell), NULL) AS paused_at"),
         )
         if states is None:

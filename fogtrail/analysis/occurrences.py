@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from fogtrail.functions.evaluation import double, once
 from fogtrail.functions.probability import lowest_passing
+from fogtrail.operators.folds import SqlFold
 from fogtrail.operators.matching import match_patterns
 from fogtrail.operators.recurrence import PROGRESS, Recurrence, Semiring
 from fogtrail.operators.sequences import SequenceDatabase
@@ -25,12 +26,13 @@ BEST_MATCH = Recurrence(
     ),
 )
 
-# PROGRESS with one more slot, which adds each step's eid times the probability of first completing there.
+# PROGRESS with one more slot, which adds each step's distance from ``origin`` times the probability of
+# first completing there.
 FIRST_COMPLETION = Recurrence(
     size=f"{PROGRESS.size} + 1",
     slot=f"""CASE
         WHEN k < size(x) - 1 THEN {PROGRESS.slot}
-        WHEN s.hits[k - 2] THEN old + s.prob * (x[k - 2] - x[k - 1]) * s.eid
+        WHEN s.hits[k - 2] THEN old + s.prob * (x[k - 2] - x[k - 1]) * coalesce(try_subtract(s.eid, origin), double(s.eid) - origin)
         ELSE old END""",
 )
 
@@ -57,11 +59,8 @@ def completion_times(database: SequenceDatabase, patterns: DataFrame) -> DataFra
     The wait runs from a sequence's first event, existing or not, to the end of the earliest occurrence.
     It is averaged over the cases in which the pattern occurs.
     """
-    origin = "coalesce(carry, events[0].eid)"
-    wait = f"coalesce(double(try_subtract(e.eid, {origin})), double(e.eid) - {origin})"
-    waits = once(f"transform(events, e -> struct({wait} AS eid, e.items AS items, e.prob AS prob))")
-    blocks = database.blocks.with_carry("events[0].eid", "coalesce(a, b)", "bigint(NULL)")
-    blocks = blocks.map(lambda part: part.selectExpr("* EXCEPT (events, carry)", f"{waits} AS events"))
+    blocks = database.blocks.with_carry("events[0].eid", SqlFold("bigint(NULL)", "coalesce(a, b)"))
+    blocks = blocks.map(lambda part: part.selectExpr("* EXCEPT (carry)", "coalesce(carry, events[0].eid) AS origin"))
     states = FIRST_COMPLETION.final_states(match_patterns(blocks, patterns))
     sums = states.groupBy("pattern").agg(
         F.expr("sum(element_at(state, -2)) AS support"), F.expr("sum(element_at(state, -1)) AS total_wait")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from fogtrail.functions import patterns as P
 from fogtrail.functions.probability import DEFAULT_MIN_SUPPORT, reaches
-from fogtrail.operators.distribution import broadcast_if_small, tiled_join
+from fogtrail.operators.distribution import join_side, tiled_join
 from fogtrail.operators.matching import match_requests
 from fogtrail.operators.recurrence import N_ELEMENTS, Recurrence, completed
 from fogtrail.operators.sequences import SequenceDatabase
@@ -35,7 +35,7 @@ def joint_support(database: SequenceDatabase, patterns: DataFrame, min_support:
     """
     database, keys = database.stored(), list(database.keys)
     scores = materialize(containment(database, patterns))
-    supports = broadcast_if_small(materialize(filter_frequent(sum_scores(scores), min_support).drop("n_sids")))
+    supports = join_side(filter_frequent(sum_scores(scores), min_support).drop("n_sids"))
     scores = scores.join(supports, "pattern", "left_semi")
     left, right = (scores.selectExpr(*keys, f"pattern AS {side}_pattern", f"prob AS {side}_prob") for side in ("left", "right"))
     pairs = materialize(tiled_join(left, right, keys, "left_pattern", "right_pattern").where("left_pattern <= right_pattern"))

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from fogtrail.functions import patterns as P
 from fogtrail.functions.evaluation import double
 from fogtrail.functions.probability import Threshold, reaches
-from fogtrail.operators.distribution import tiled_join
+from fogtrail.operators.distribution import concurrently, local_table
 from fogtrail.operators.mining import DEFAULT_MAX_LENGTH, mine
 from fogtrail.operators.sequences import SequenceDatabase
 from fogtrail.sources.scratch import materialize
@@ -93,34 +93,39 @@ def mine_sample(
     return patterns.select("pattern", (F.col("support") / rate).alias("est_support"))
 
 
-def pair_volume(rows: DataFrame, sample_pairs: int = 20_000) -> DataFrame:
+def pair_volume(rows: DataFrame, sample_pairs: int = 10_000) -> DataFrame:
     """How many distinct items, same-event pairs and one-after-another pairs occur: ``kind``, ``n_estimate``.
 
     Items are counted exactly. Pairs are estimated with a relative standard error of at most about
     ``1 / sqrt(sample_pairs)``, and are exact if there are fewer than that.
     """
-    spans = materialize(rows.groupBy("sid", "item").agg(F.expr("min(eid) AS first_eid"), F.expr("max(eid) AS last_eid")))
-    members = materialize(rows.select("sid", "eid", "item").distinct())
-    n_items = spans.select("item").distinct().count()
-    counts = {
-        "item": n_items,
-        "itemset": _count_pairs(members, ["sid", "eid"], "a.item < b.item", n_items, sample_pairs),
-        "sequence": _count_pairs(spans, ["sid"], "a.item != b.item AND a.first_eid < b.last_eid", n_items, sample_pairs),
-    }
-    return rows.sparkSession.createDataFrame(list(counts.items()), "kind string, n_estimate bigint")
+    spark = rows.sparkSession
+    spans, members, n_items = concurrently(
+        spark,
+        lambda: materialize(rows.groupBy("sid", "item").agg(F.expr("min(eid) AS first_eid"), F.expr("max(eid) AS last_eid"))),
+        lambda: materialize(rows.select("sid", "eid", "item").distinct()),
+        rows.select("item").distinct().count,
+    )
+    n_itemsets, n_sequences = concurrently(
+        spark,
+        lambda: _count_pairs(members, ["sid", "eid"], "a.item < b.item", n_items, sample_pairs),
+        lambda: _count_pairs(spans, ["sid"], "a.item != b.item AND a.first_eid < b.last_eid", n_items, sample_pairs),
+    )
+    return local_table(spark, [("item", n_items), ("itemset", n_itemsets), ("sequence", n_sequences)], "kind string, n_estimate bigint")
 
 
 def _count_pairs(held: DataFrame, group: Sequence[str], is_pair: str, n_items: int, sample_pairs: int) -> int:
     """Estimate distinct pairs from those whose two items hash to the same of ``n_buckets`` buckets.
 
     Each pair is drawn with probability ``1 / n_buckets`` wherever it occurs, by an equi-join that never
-    forms the others. Buckets are merged until the sample is large enough.
+    forms the others. Buckets are merged only until the sample is large enough, which also bounds what a
+    single group can produce.
     """
-    n_buckets = max(1, n_items**2 // (8 * sample_pairs))
+    n_buckets = max(1, n_items**2 // (64 * sample_pairs))
     while True:
         bucket = f"pmod(xxhash64(item), {n_buckets}) AS bucket"
         left, right = (held.selectExpr(*group, bucket, f"struct(*) AS {side}") for side in "ab")
-        pairs = tiled_join(left, right, [*group, "bucket"], "a", "b").where(is_pair)
+        pairs = left.join(right.hint("shuffle_hash"), [*group, "bucket"]).where(is_pair)
         n_drawn = pairs.selectExpr("a.item AS a", "b.item AS b").distinct().count()
         if n_buckets == 1 or n_drawn >= sample_pairs:
             return n_drawn * n_buckets

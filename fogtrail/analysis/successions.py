@@ -11,16 +11,19 @@ from fogtrail.functions.probability import DEFAULT_MIN_SUPPORT, reaches
 from fogtrail.kernels.successions import succession_counts
 from fogtrail.operators.blocks import Blocks
 from fogtrail.operators.distribution import map_batches
+from fogtrail.operators.folds import SqlFold
 from fogtrail.operators.sequences import SequenceDatabase
 
 # The end of a stretch of events: ``quiet`` is the probability that none of them exists, and ``latest``
 # gives each item's probability of being in the latest one that does.
-NO_ENDING = "struct(1D AS quiet, cast(map() AS map<string, double>) AS latest)"
-JOINED_ENDING = """struct(
-    a.quiet * b.quiet AS quiet,
-    map_filter(
-        map_zip_with(a.latest, b.latest, (item, old, new) -> coalesce(old, 0D) * b.quiet + coalesce(new, 0D)),
-        (item, weight) -> weight > 0) AS latest)"""
+ENDING = SqlFold(
+    start="struct(1D AS quiet, cast(map() AS map<string, double>) AS latest)",
+    combine="""struct(
+        a.quiet * b.quiet AS quiet,
+        map_filter(
+            map_zip_with(a.latest, b.latest, (item, old, new) -> coalesce(old, 0D) * b.quiet + coalesce(new, 0D)),
+            (item, weight) -> weight > 0) AS latest)""",
+)
 
 
 def direct_successions(database: SequenceDatabase, min_count: float = DEFAULT_MIN_SUPPORT) -> DataFrame:
@@ -31,10 +34,10 @@ def direct_successions(database: SequenceDatabase, min_count: float = DEFAULT_MI
     """
     database = database.stored()
     blocks = database.blocks
-    entered = blocks.whole.selectExpr("events", f"{NO_ENDING} AS carry")
+    entered = blocks.whole.selectExpr("events", f"{ENDING.start} AS carry")
     if blocks.split is not None:
-        carries = _endings(blocks).with_carry("ending", JOINED_ENDING, NO_ENDING).split
-        entered = entered.union(blocks.split.join(carries, [*blocks.keys, "block"]).select("events", "carry"))
+        carries = _endings(blocks).carries("ending", ENDING)
+        entered = entered.union(blocks.join_split(carries).select("events", "carry"))
     entered = entered.selectExpr(
         "events", "cast(map_entries(carry.latest) AS array<struct<item: string, weight: double>>) AS latest"
     )
@@ -53,7 +56,7 @@ def latest_items(blocks: Blocks) -> DataFrame:
     latest = _latest_in_block(blocks.whole, blocks.keys).select(*blocks.keys, "item", "weight")
     if blocks.split is None:
         return latest
-    merged = _endings(blocks).merge_split("ending", JOINED_ENDING, NO_ENDING)
+    merged = _endings(blocks).merge_split("ending", ENDING)
     return latest.union(merged.select(*blocks.keys, F.explode("merged.latest")))
 
 

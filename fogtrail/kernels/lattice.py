@@ -1,7 +1,8 @@
-"""The compact form in which a bounded set of patterns is broadcast to tasks."""
+"""The compact form in which tasks hold a bounded set of patterns."""
 
 from __future__ import annotations
 
+import math
 import re
 from collections import defaultdict
 from collections.abc import Iterable
@@ -15,7 +16,7 @@ SEPARATOR = re.compile("[,|]")
 
 
 class Lattice(NamedTuple):
-    """Patterns by length, together with all their ancestors.
+    """Patterns by length, together with all their ancestors. These members are numbered in that order.
 
     ``codes[k - 1]`` lists the patterns of ``k`` items in ascending order. An item's code is its position
     in ``items``. A longer pattern's code packs the positions of its two parents and ``later``, which is 1
@@ -25,6 +26,13 @@ class Lattice(NamedTuple):
     items: pa.Array
     codes: list[np.ndarray]
 
+    def offset(self, length: int) -> int:
+        """The number of members that are shorter than ``length``."""
+        return sum(map(len, self.codes[: length - 1]))
+
+    def members(self, length: int, codes: np.ndarray) -> np.ndarray:
+        return self.offset(length) + np.searchsorted(self.codes[length - 1], codes)
+
     def encode(self, length: int, drop_last, drop_first, later):
         return (drop_last * len(self.codes[length - 2]) + drop_first) * 2 + later
 
@@ -40,26 +48,27 @@ class Lattice(NamedTuple):
         return codes
 
     def spell(self, length: int, codes: np.ndarray) -> pa.Array:
+        codes, repeat = np.unique(codes, return_inverse=True)
         parts = []
         for k in range(length, 1, -1):
             _, drop_first, later = self.decode(k, codes)
             parts += [self.items.take(self.first_items(k, codes)), pa.array([",", "|"]).take(later)]
             codes = self.codes[k - 2][drop_first]
-        return pc.binary_join_element_wise(*parts, self.items.take(codes), "")
+        return pc.binary_join_element_wise(*parts, self.items.take(codes), "").take(repeat)
 
 
-def build_lattice(patterns: Iterable[str], max_bytes: int) -> tuple[Lattice, dict[str, int]] | None:
-    """The lattice of normal-form patterns, and each member's position among all its codes.
+def build_lattice(patterns: Iterable[str], max_bytes: float = math.inf) -> tuple[Lattice, dict[str, int]] | None:
+    """The lattice of normal-form patterns, and the number of each member.
 
-    Returns None as soon as the ancestors take more than ``max_bytes``.
+    Returns None as soon as the members take more than ``max_bytes``.
     """
     parents: dict[int, dict[str, tuple]] = defaultdict(dict)
     pending = list(patterns)
     while pending:
         pattern = pending.pop()
-        cuts = [found.start() for found in SEPARATOR.finditer(pattern)]
-        level = parents[len(cuts) + 1]
+        level = parents[1 + pattern.count(",") + pattern.count("|")]
         if pattern not in level:
+            cuts = [found.start() for found in SEPARATOR.finditer(pattern)]
             level[pattern] = (pattern[: cuts[-1]], pattern[cuts[0] + 1 :], pattern[cuts[0]] == "|") if cuts else ()
             pending += level[pattern][:2]
             max_bytes -= len(pattern)
@@ -77,3 +86,30 @@ def build_lattice(patterns: Iterable[str], max_bytes: int) -> tuple[Lattice, dic
         lattice.codes.append(np.array([code for code, _ in coded]))
         place.update((pattern, i) for i, (_, pattern) in enumerate(coded))
     return lattice, {pattern: i for i, pattern in enumerate(place)}
+
+
+class Cuts(NamedTuple):
+    """Every way to cut a member before one of its elements, as member numbers; -1 is the empty pattern."""
+
+    member: np.ndarray
+    before: np.ndarray
+    through: np.ndarray
+    onward: np.ndarray
+
+    @classmethod
+    def of(cls, number: dict[str, int]) -> Cuts:
+        cuts = [
+            (member, number.get("|".join(elements[:i]), -1), number["|".join(elements[: i + 1])], number["|".join(elements[i:])])
+            for member, elements in enumerate(pattern.split("|") for pattern in number)
+            for i in range(len(elements))
+        ]
+        return cls(*np.array(cuts, int).reshape(-1, 4).T)
+
+    def concatenate(self, earlier: np.ndarray, later: np.ndarray) -> np.ndarray:
+        """The members' probabilities in two stretches of events end to end, from those in each.
+
+        Either the earlier stretch holds all of a member, or exactly the part before a cut and the later
+        stretch the part from there onward.
+        """
+        stops_at_cut = np.maximum(np.append(earlier, 1.0)[self.before] - earlier[self.through], 0.0)
+        return np.minimum(earlier + np.bincount(self.member, stops_at_cut * later[self.onward], len(earlier)), 1.0)

@@ -1,109 +1,167 @@
-"""Task bodies of the broadcast scan: Arrow batches of blocks in, scores or partial sums out."""
+"""Task bodies of the broadcast scan. Each reads batches of blocks and passes their other columns through."""
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from dataclasses import replace
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 
-from fogtrail.kernels.containment import LEVEL_STARTS, Occurrences, children, concatenate, known, portions
 from fogtrail.kernels.lattice import Lattice
-from fogtrail.kernels.segments import nest, ranges, slices
+from fogtrail.kernels.occurrences import Occurrences, Parents, by_length, item_lattice
+from fogtrail.kernels.segments import equal_ranges, nest, owners, ranges, slices, with_columns
 
 Batches = Iterator[pa.RecordBatch]
 
+# Starts that one length may hold in the worst case, and terms that are summed before they are sent on.
+LEVEL_STARTS = 1 << 24
+SUMMED_TERMS = 1 << 21
+
 
 def item_supports(batches: Batches) -> Batches:
-    """Partial ``(pattern, support)`` sums of the single items in whole sequences."""
+    """Partial ``(pattern, support)`` sums of the single items."""
     for batch in batches:
-        items = pc.unique(batch["events"].flatten().field("items").flatten())
-        lattice = Lattice(items, [np.arange(len(items))])
-        yield _partial_sums(batch, lattice, 1, next(known(batch["events"], lattice)))
+        lattice = item_lattice(batch["events"])
+        for length, found in by_length(batch["events"], lattice):
+            yield from partial_sums(batch.drop_columns(["events"]), lattice, length, [found])
 
 
 def extension_supports(batches: Batches, lattice: Lattice, allow_repeats: bool, last_length: int) -> Batches:
     """Partial sums of the patterns, up to ``last_length``, that descend from the lattice's longest ones."""
-    for batch in portions(batches, lattice):
-        events, grown = batch["events"], lattice
-        for length, found in enumerate(known(events, lattice), 1):
-            pass
-        while length == len(grown.codes):
-            length += 1
-            parts = []
-            for part in children(events, grown, length, found, allow_repeats):
-                yield _partial_sums(batch, grown, length, part)
-                parts += [part] * (length < last_length)
-            if parts:
-                found = concatenate(parts)
-                grown = Lattice(grown.items, [*grown.codes, np.unique(found.code)])
-
-
-def scores(batches: Batches, lattice: Lattice, wanted: np.ndarray) -> Batches:
-    """``(pattern, prob)`` per whole sequence for the lattice members that ``wanted`` marks."""
-    for batch in portions(batches, lattice):
-        for length, found, member in _members(batch, lattice):
-            keep = np.flatnonzero(wanted[member] & (found.probabilities() > 0))
+    for batch in _portions(batches, lattice):
+        grown, groups = lattice, batch.drop_columns(["events"])
+        parts = [found for length, found in by_length(batch["events"], lattice) if length == len(lattice.codes)]
+        for length in range(len(lattice.codes) + 1, last_length + 1):
+            if not parts:
+                break
+            parents = Occurrences.concatenate(parts)
+            if len(grown.codes) < length - 1:
+                grown = Lattice(grown.items, [*grown.codes, np.unique(parents.code)])
+            parts = Parents(parents).all_children(grown, length, allow_repeats)
+            parts = list(parts) if length < last_length else parts
+            yield from partial_sums(groups, grown, length, parts)
+
+
+def partial_sums(groups: pa.RecordBatch, lattice: Lattice, length: int, parts: Iterable[Occurrences]) -> Batches:
+    """Sum the lists' probabilities by pattern and by the columns of ``groups``, which has a row per block."""
+
+    def summed(terms: list[pa.RecordBatch]) -> Batches:
+        sums = pa.Table.from_batches(terms).group_by([*groups.schema.names, "code"], use_threads=False).aggregate([("term", "sum")])
+        for batch in sums.combine_chunks().to_batches():
+            pattern = lattice.spell(length, batch["code"].to_numpy())
+            yield with_columns(batch.select(groups.schema.names), pattern=pattern, support=batch["term_sum"])
+
+    pending = []
+    for found in parts:
+        pending.append(with_columns(groups.take(found.block) if groups.num_columns else groups, code=found.code, term=found.probabilities()))
+        if sum(map(len, pending)) >= SUMMED_TERMS:
+            yield from summed(pending)
+            pending = []
+    if pending:
+        yield from summed(pending)
+
+
+def scores(batches: Batches, lattice: Lattice, names: pa.Array) -> Batches:
+    """The positive ``(pattern, prob)`` of each block, for the members whose entry in ``names`` is not null."""
+    is_wanted = names.is_valid().to_numpy(zero_copy_only=False)
+    for batch in _portions(batches, lattice):
+        for found in _by_member(batch, lattice):
+            keep = np.flatnonzero(is_wanted[found.code] & (found.probabilities() > 0))
             rows = batch.drop_columns(["events"]).take(found.block[keep])
-            rows = rows.append_column("pattern", lattice.spell(length, found.code[keep]))
-            yield rows.append_column("prob", pa.array(found.probabilities()[keep]))
+            yield with_columns(rows, pattern=names.take(found.code[keep]), prob=found.probabilities()[keep])
+
 
+def score_vectors(batches: Batches, lattice: Lattice) -> Batches:
+    """``scores`` per block: the probability of every member in that block alone."""
+    n_members = sum(map(len, lattice.codes))
+    for batch in _portions(batches, lattice, per_block=n_members):
+        held = np.zeros((len(batch), n_members))
+        for found in _by_member(batch, lattice):
+            held[found.block, found.code] = found.probabilities()
+        yield with_columns(batch.drop_columns(["events"]), scores=nest(held.ravel(), np.full(len(batch), n_members)))
 
-class Infixes(NamedTuple):
-    """For each pattern a square table, flattened, whose cell ``i, j`` names elements ``i`` up to ``j``.
 
-    A cell holds a position in the lattice, ``ALWAYS`` for no elements or ``NEVER`` below the diagonal.
-    """
+def name_scores(batches: Batches, names: pa.Array) -> Batches:
+    """Turn each ``merged`` vector of member probabilities into rows like those of :func:`scores`."""
+    is_wanted = names.is_valid().to_numpy(zero_copy_only=False)
+    for batch in batches:
+        held = batch["merged"].flatten().to_numpy().reshape(len(batch), len(names))
+        row, member = np.nonzero(held * is_wanted)
+        yield with_columns(batch.drop_columns(["merged"]).take(row), pattern=names.take(member), prob=held[row, member])
+
+
+def item_starts(batches: Batches) -> Batches:
+    """``(pattern, starts)`` of every item, as if each block were the last of its sequence."""
+    for batch in batches:
+        lattice = item_lattice(batch["events"])
+        yield from starts(iter([batch]), lattice, lattice.items)
+
+
+def starts(batches: Batches, lattice: Lattice, names: pa.Array, with_carry: bool = False) -> Batches:
+    """``(pattern, starts)`` of the named members. A ``carry`` holds their probabilities in later blocks."""
+    for batch in _portions(batches, lattice, per_block=len(names) * with_carry):
+        beyond = batch["carry"].flatten().to_numpy().reshape(len(batch), len(names)) if with_carry else None
+        eids, kept = batch["events"].flatten().field("eid").to_numpy(), batch.drop_columns(["events", "carry"][: 1 + with_carry])
+        for found in _by_member(batch, lattice, beyond):
+            pattern = names.take(found.code)
+            if pattern.null_count < len(pattern):
+                yield with_columns(kept.take(found.block), pattern=pattern, starts=start_lists(found, eids)).filter(pattern.is_valid())
+
+
+def start_lists(found: Occurrences, eids: np.ndarray) -> pa.ListArray:
+    columns = {"eid": eids[found.event], "prob": found.prob, "rest_prob": found.rest_prob, "suffix_prob": found.suffix_prob}
+    return nest(pa.record_batch(columns).to_struct_array(), np.diff(found.bounds))
+
+
+class Elements(NamedTuple):
+    """The elements of ``patterns``, one pattern after another, as members of a lattice of item sets."""
 
     patterns: pa.Array
-    sizes: np.ndarray
-    cells: np.ndarray
-
-
-ALWAYS, NEVER = -1, -2
-
-
-def transfer_matrices(batches: Batches, lattice: Lattice, infixes: Infixes) -> Batches:
-    """``(pattern, matrix)`` per block: how the block advances the probabilities of the pattern's prefixes.
-
-    Entry ``i, j`` is the probability that the block holds elements ``i`` up to ``j`` but not also the
-    element before them. Blocks that hold no element of a pattern leave it unchanged and are skipped.
-    """
-    sizes, cells = infixes.sizes, infixes.cells
-    first_cell = np.cumsum(sizes**2) - sizes**2
-    table, cell = ranges(np.zeros_like(sizes), sizes**2)
-    row_above = np.where(cell >= sizes[table], cells[np.arange(len(cells)) - sizes[table]], NEVER)
-    width = sum(map(len, lattice.codes)) + 2
-    for portion in portions(batches, lattice):
-        for part in slices(np.full(len(portion), width + len(cells)), LEVEL_STARTS // 8):
-            batch = portion[part]
-            held = np.zeros((len(batch), width))
-            for _, found, member in _members(batch, lattice):
-                held[found.block, member] = found.probabilities()
-            block, pattern = np.nonzero(np.add.reduceat(held[:, cells], first_cell, axis=1))
-            held[:, ALWAYS] = 1
-            size = sizes[pattern]
-            row, at = ranges(first_cell[pattern], size**2)
-            entries = np.maximum(held[block[row], cells[at]] - held[block[row], row_above[at]], 0)
-            rows = batch.drop_columns(["events"]).take(block).append_column("pattern", infixes.patterns.take(pattern))
-            yield rows.append_column("matrix", nest(nest(entries, np.repeat(size, size)), size))
-
-
-def _members(batch: pa.RecordBatch, lattice: Lattice) -> Iterator[tuple[int, Occurrences, np.ndarray]]:
-    """Each length's occurrences, with their patterns' positions in the whole lattice."""
-    offset = 0
-    for length, (found, codes) in enumerate(zip(known(batch["events"], lattice), lattice.codes), 1):
-        yield length, found, offset + np.searchsorted(codes, found.code)
-        offset += len(codes)
-
-
-def _partial_sums(batch: pa.RecordBatch, lattice: Lattice, length: int, found: Occurrences) -> pa.RecordBatch:
-    """Sum by pattern and by the batch's other columns, so that each pattern is spelled once."""
-    groups = {name: batch[name].take(found.block) for name in batch.schema.names if name != "events"}
-    terms = pa.table({**groups, "code": found.code, "support": found.probabilities()})
-    sums = terms.group_by([*groups, "code"], use_threads=False).aggregate([("support", "sum")])
-    columns = {name: sums[name].combine_chunks() for name in groups}
-    pattern = lattice.spell(length, sums["code"].to_numpy())
-    return pa.record_batch({**columns, "pattern": pattern, "support": sums["support_sum"].combine_chunks()})
+    n_elements: np.ndarray
+    member: np.ndarray
+
+
+def steps(batches: Batches, lattice: Lattice, elements: Elements, n_required: np.ndarray) -> Batches:
+    """``(pattern, steps)`` where a block holds some element of a pattern, and all of its first ``n_required``."""
+    pattern_of, position_of = ranges(np.zeros_like(elements.n_elements), elements.n_elements)
+    for batch in _portions(batches, lattice, per_start=np.bincount(elements.member, minlength=1).max()):
+        events, found = batch["events"].flatten(), Occurrences.concatenate(list(_by_member(batch, lattice)))
+        order, begin, n_uses = equal_ranges(elements.member, found.code)
+        held, use = ranges(begin, n_uses)
+        pattern, position = pattern_of[order[use]], position_of[order[use]]
+        runs, run = np.unique(found.block[held] * len(n_required) + pattern, return_inverse=True)
+        run_block, run_pattern = np.divmod(runs, len(n_required))
+        is_kept = np.bincount(run, position < n_required[pattern], len(runs)) == n_required[run_pattern]
+
+        use, start = ranges(found.bounds[held], np.diff(found.bounds)[held] * is_kept[run])
+        step_keys, step = np.unique(run[use] * len(events) + found.event[start], return_inverse=True)
+        step_run, event = np.divmod(step_keys, len(events))
+        widths = elements.n_elements[run_pattern[step_run]]
+        hits = np.zeros(widths.sum(), bool)
+        hits[(np.cumsum(widths) - widths)[step] + position[use]] = True
+        columns = {"eid": events.field("eid").take(event), "prob": events.field("prob").take(event), "hits": nest(hits, widths)}
+        yield with_columns(
+            batch.drop_columns(["events"]).take(run_block[is_kept]),
+            pattern=elements.patterns.take(run_pattern[is_kept]),
+            steps=nest(pa.record_batch(columns).to_struct_array(), np.bincount(step_run, minlength=len(runs))[is_kept]),
+        )
+
+
+def _by_member(batch: pa.RecordBatch, lattice: Lattice, beyond: np.ndarray | None = None) -> Iterator[Occurrences]:
+    """Each length's occurrences, with member numbers for codes."""
+    for length, found in by_length(batch["events"], lattice, beyond):
+        yield replace(found, code=lattice.members(length, found.code))
+
+
+def _portions(batches: Batches, lattice: Lattice, per_start: int = 1, per_block: int = 0) -> Batches:
+    """Cut batches so that a length stays in memory even if every item starts every pattern it can."""
+    per_item = per_start * max(
+        np.bincount(lattice.first_items(length, codes), minlength=1).max() for length, codes in enumerate(lattice.codes, 1)
+    )
+    for batch in batches:
+        events = batch["events"]
+        n_items = np.bincount(owners(events), events.flatten().field("items").value_lengths().to_numpy(), len(events))
+        for part in slices(n_items * per_item + per_block, LEVEL_STARTS):
+            yield batch[part]

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import itertools
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -46,3 +47,27 @@ def fold_backward(gain: np.ndarray, keep: np.ndarray, bounds: np.ndarray) -> np.
 def nest(values: np.ndarray | pa.Array, lengths: np.ndarray) -> pa.ListArray:
     """Cut ``values`` into consecutive lists of the given lengths."""
     return pa.ListArray.from_arrays(np.append(0, np.cumsum(lengths)), values)
+
+
+def equal_ranges(keys: np.ndarray, sought: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The order that sorts ``keys``, and for each sought value where its equals begin in it and their count."""
+    order = np.argsort(keys, kind="stable")
+    ordered = keys[order]
+    begin = np.searchsorted(ordered, sought)
+    return order, begin, np.searchsorted(ordered, sought, side="right") - begin
+
+
+def with_columns(batch: pa.RecordBatch, **columns: np.ndarray | pa.Array) -> pa.RecordBatch:
+    return pa.record_batch(dict(zip(batch.schema.names, batch.columns)) | columns)
+
+
+def fold_vectors(batches: Iterator[pa.RecordBatch], combine: Callable, running: bool) -> Iterator[pa.RecordBatch]:
+    """Replace each row's list of vectors, ``summaries``, by ``folded``: their total, or all running totals."""
+    for batch in batches:
+        folded = []
+        for row in batch["summaries"]:
+            totals = list(itertools.accumulate((vector.values.to_numpy() for vector in row), combine))
+            folded += totals if running else totals[-1:]
+        vectors = pa.array(folded, pa.list_(pa.float64()))
+        lengths = batch["summaries"].value_lengths().to_numpy()
+        yield with_columns(batch.drop_columns(["summaries"]), folded=nest(vectors, lengths) if running else vectors)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fogtrail.functions import patterns as P
-from fogtrail.operators.distribution import broadcast_if_small, with_rank
+from fogtrail.operators.distribution import join_side, with_rank
 from fogtrail.operators.sequences import SequenceDatabase
 from fogtrail.operators.support import containment, item_scores, sum_scores
 from fogtrail.sources.scratch import materialize
@@ -29,7 +29,7 @@ def rank_unusual(database: SequenceDatabase, patterns: DataFrame) -> DataFrame:
     ties = ties.select(*keys, F.explode(F.array_distinct(P.items())).alias("pattern"), F.col("prob").alias("explained"))
     items = present.unionByName(ties, allowMissingColumns=True).groupBy(*keys, "pattern")
     items = items.agg(F.expr("max(prob) AS prob"), F.expr("least(coalesce(max(explained), 0), max(prob)) AS explained"))
-    scored = items.join(broadcast_if_small(materialize(bits)), "pattern").groupBy(*keys).agg(
+    scored = items.join(join_side(bits), "pattern").groupBy(*keys).agg(
         F.expr(f"sum((prob - explained) * bits) / (sum(prob) + {PRIOR_ITEMS}) AS surprise"),
         F.expr("sum(explained) / sum(prob) AS explained_share"),
         F.expr("sum(prob) AS expected_items"),

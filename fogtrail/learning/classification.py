@@ -5,7 +5,6 @@ from __future__ import annotations
 import math
 from dataclasses import dataclass
 
-import pyarrow as pa
 from pyspark.ml.classification import LogisticRegression
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,7 +12,7 @@ from pyspark.sql import functions as F
 from fogtrail.functions.evaluation import double
 from fogtrail.functions.probability import Threshold
 from fogtrail.learning.features import feature_entries, number_features, with_vector
-from fogtrail.operators.distribution import broadcast_if_small
+from fogtrail.operators.distribution import broadcast_if_small, local_table
 from fogtrail.operators.mining import mine
 from fogtrail.operators.sequences import SequenceDatabase
 from fogtrail.operators.support import containment
@@ -52,9 +51,9 @@ class PatternClassifier:
         if not n_features or n_positive in (0, training.n_sequences):
             prior = math.log((n_positive + 1) / (training.n_sequences - n_positive + 1))
             return cls(features.withColumn("weight", F.lit(0.0)), prior)
-        examples = with_vector(materialize(feature_entries(training, features)), n_features)
+        examples = materialize(with_vector(feature_entries(training, features), n_features).select(label, "features"))
         model = LogisticRegression(labelCol=label, regParam=penalty, elasticNetParam=0.5, maxIter=20, tol=1e-4).fit(examples)
-        fitted = training.spark.createDataFrame(pa.table({"slot": range(n_features), "weight": model.coefficients.toArray()}))
+        fitted = local_table(training.spark, list(enumerate(model.coefficients.toArray())), "slot int, weight double")
         return cls(features.join(fitted, "slot"), model.intercept)
 
     @classmethod

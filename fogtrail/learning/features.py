@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from fogtrail.functions.evaluation import once
 from fogtrail.operators.distribution import broadcast_if_small, spread, with_rank
 from fogtrail.operators.sequences import SequenceDatabase
 from fogtrail.operators.support import containment
@@ -27,9 +27,7 @@ def feature_entries(database: SequenceDatabase, features: DataFrame) -> DataFram
 
 
 def with_vector(rows: DataFrame, n_slots: int) -> DataFrame:
-    """Add ``features``, the ML vector of ``entries``."""
-    padded = f"""concat(
-        flatten(transform(entries, (e, i) ->
-            concat(array_repeat(0D, e.slot - coalesce(get(entries, i - 1).slot, -1) - 1), array(e.prob)))),
-        array_repeat(0D, {max(n_slots, 1)} - coalesce(try_element_at(entries, -1).slot, -1) - 1))"""
-    return rows.selectExpr("*", f"{once(padded)} AS features").withColumn("features", array_to_vector("features"))
+    """Add ``features``, the sparse ML vector of ``entries``. Parsing JSON is the built-in way to make one."""
+    sparse = f"struct(0 AS type, {max(n_slots, 1)} AS size, entries.slot AS indices, entries.prob AS values)"
+    parsed = F.from_json(F.expr(f"to_json(struct({sparse} AS vector))"), StructType().add("vector", VectorUDT()))
+    return rows.withColumn("features", parsed.vector)

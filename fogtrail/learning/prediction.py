@@ -11,6 +11,7 @@ from fogtrail.analysis.successions import direct_successions, latest_items
 from fogtrail.functions.evaluation import double
 from fogtrail.operators.blocks import Blocks
 from fogtrail.operators.distribution import broadcast_if_small, top_per_group
+from fogtrail.operators.folds import SqlFold
 from fogtrail.operators.sequences import SequenceDatabase
 from fogtrail.sources.scratch import materialize
 
@@ -65,6 +66,6 @@ class NextItemModel:
 
 def without_last_event(sequences: Blocks) -> Blocks:
     """The histories from which each sequence's last event is to be guessed. A lone event leaves none."""
-    marked = sequences.with_carry(summary="true", combine="b", start="false", backward=True)
+    marked = sequences.with_carry("true", SqlFold("false", "b"), backward=True)
     shortened = ("* EXCEPT (events, carry)", "IF(carry, events, slice(events, 1, size(events) - 1)) AS events")
     return marked.map(lambda part: part.selectExpr(*shortened).where("size(events) > 0"))

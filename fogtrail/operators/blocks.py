@@ -14,9 +14,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fogtrail.limits import Limits
-from fogtrail.operators.distribution import totals, union_all
+from fogtrail.operators.distribution import concurrently, spread, totals, union_all
+from fogtrail.operators.folds import Fold
 from fogtrail.sources.scratch import materialize
 
+Change = Callable[[DataFrame], DataFrame]
+
 
 @dataclass(frozen=True)
 class Blocks:
@@ -45,13 +48,11 @@ class Blocks:
 
     def save(self, path: str) -> None:
         """Write all rows as one new Parquet table, marked by ``is_split``."""
-        payload = self.rows().drop(*self.keys, "block").columns
-        marked = (
-            part.select(*self.keys, "block", F.lit(is_split).alias("is_split"), *payload)
-            for is_split, part in ((False, self.whole), (True, self.split))
-            if part is not None
-        )
-        union_all(marked).write.parquet(path)
+
+        def mark(part: DataFrame, is_split: bool) -> DataFrame:
+            return part.select(*self.keys, "block", F.lit(is_split).alias("is_split"), *part.drop(*self.keys, "block").columns)
+
+        self.map_each(lambda whole: mark(whole, False), lambda split: mark(split, True)).rows().write.parquet(path)
 
     def only_whole(self) -> Blocks:
         return Blocks(self.keys, self.whole)
@@ -59,86 +60,92 @@ class Blocks:
     def only_split(self) -> Blocks:
         return replace(self, whole=None)
 
-    def map(self, change: Callable[[DataFrame], DataFrame], *more_keys: str) -> Blocks:
+    def map(self, change: Change, *more_keys: str) -> Blocks:
         """Apply the same change to both kinds of rows, optionally refining what names a sequence."""
-        whole, split = (None if part is None else change(part) for part in (self.whole, self.split))
+        return self.map_each(change, change, *more_keys)
+
+    def map_each(self, of_whole: Change, of_split: Change, *more_keys: str) -> Blocks:
+        whole = None if self.whole is None else of_whole(self.whole)
+        split = None if self.split is None else of_split(self.split)
         return Blocks((*self.keys, *more_keys), whole, split, self.n_blocks)
 
+    def materialized(self) -> Blocks:
+        if self.whole is None or self.split is None:
+            return self.map(materialize)
+        whole, split = concurrently(self.whole.sparkSession, lambda: materialize(self.whole), lambda: materialize(self.split))
+        return replace(self, whole=whole, split=split)
+
     def rows(self) -> DataFrame:
         return union_all(part for part in (self.whole, self.split) if part is not None)
 
     def per_sequence(self, *aggregates: str) -> DataFrame:
         """One row per sequence, for rows of the keys followed by one value for each SQL aggregate."""
-        merged = None if self.split is None else self.split.groupBy(*self.keys).agg(*map(F.expr, aggregates))
-        return replace(self, split=merged and merged.toDF(*self.split.columns)).rows()
-
-    def merge_split(self, summary: str, combine: str, start: str) -> DataFrame:
-        """Fold every split sequence into one row of ``keys`` and ``merged``.
-
-        Args:
-            summary: SQL that summarises one block.
-            combine: Associative SQL for the summary of stretch ``a`` followed by stretch ``b``.
-            start: SQL over the key columns for the value before the first block.
-        """
-        summaries = self.split.selectExpr(*self.keys, "block", f"{summary} AS summary")
-        tree = _Tree(self.keys, combine, start, backward=False, fan_in=Limits.of(summaries.sparkSession).fan_in)
-        return tree.merge(summaries, self.n_blocks)
-
-    def with_carry(self, summary: str, combine: str, start: str, backward: bool = False) -> Blocks:
-        """Add ``carry``, the fold of all blocks that are read before a row's own.
-
-        The arguments are those of :meth:`merge_split`. ``backward`` reads the latest block first.
-        """
-        whole = None if self.whole is None else self.whole.withColumn("carry", F.expr(start))
-        if self.split is None:
-            return replace(self, whole=whole)
-        split = materialize(self.split)
-        summaries = split.selectExpr(*self.keys, "block", f"{summary} AS summary")
-        tree = _Tree(self.keys, combine, start, backward, Limits.of(split.sparkSession).fan_in)
-        carries = tree.carries(summaries, self.n_blocks)
-        return replace(self, whole=whole, split=split.join(carries, [*self.keys, "block"]))
+
+        def merge(split: DataFrame) -> DataFrame:
+            return split.groupBy(*self.keys).agg(*map(F.expr, aggregates)).toDF(*split.columns)
+
+        return self.map_each(lambda whole: whole, merge).rows()
+
+    def merge_split(self, summary: str, fold: Fold) -> DataFrame:
+        """Fold every split sequence into one row of keys and ``merged``, given SQL that summarises a block."""
+        return _Tree(self.keys, fold, backward=False).merge(self._summaries(summary), self.n_blocks)
+
+    def carries(self, summary: str, fold: Fold, backward: bool = False) -> DataFrame:
+        """Keys, ``block`` and ``carry``, the fold of all earlier blocks, or with ``backward`` all later ones."""
+        return _Tree(self.keys, fold, backward).carries(self._summaries(summary), self.n_blocks)
+
+    def with_carry(self, summary: str, fold: Fold, backward: bool = False) -> Blocks:
+        """Add the ``carry`` of :meth:`carries` to every row. For a whole sequence it is the fold's start."""
+
+        def of_split(split: DataFrame) -> DataFrame:
+            stored = replace(self, split=materialize(split))
+            return stored.join_split(stored.carries(summary, fold, backward))
+
+        return self.map_each(lambda whole: whole.withColumn("carry", F.expr(fold.start)), of_split)
+
+    def join_split(self, other: DataFrame) -> DataFrame:
+        """Join the split rows to a table with one row for each, leaving them evenly spread."""
+        block = [*self.keys, "block"]
+        return spread(self.split, block).join(spread(other, block), block)
+
+    def _summaries(self, summary: str) -> DataFrame:
+        return self.split.selectExpr(*self.keys, "block", f"{summary} AS summary")
 
 
 @dataclass(frozen=True)
 class _Tree:
-    """Combines rows of ``keys, block, summary``; a node holds ``fan_in`` consecutive block numbers."""
+    """Combines rows of keys, ``block`` and ``summary``. A node holds a bounded range of block numbers."""
 
     keys: tuple[str, ...]
-    combine: str
-    start: str
+    fold: Fold
     backward: bool
-    fan_in: int
 
     def merge(self, summaries: DataFrame, n_blocks: int) -> DataFrame:
-        nodes = self._nodes(summaries)
-        if n_blocks > self.fan_in:
-            return self.merge(self._summarise(nodes), -(-n_blocks // self.fan_in))
-        return nodes.selectExpr(*self.keys, f"{self._fold('children.summary', self.start)} AS merged")
+        nodes, n_nodes = self._nodes(summaries, n_blocks)
+        if n_nodes > 1:
+            return self.merge(self._summarise(nodes), n_nodes)
+        started = nodes.selectExpr(*self.keys, f"concat(array({self.fold.start}), children.summary) AS summaries")
+        return self.fold.total(started).withColumnRenamed("folded", "merged")
 
     def carries(self, summaries: DataFrame, n_blocks: int) -> DataFrame:
-        nodes = self._nodes(summaries)
-        if n_blocks > self.fan_in:
+        nodes, n_nodes = self._nodes(summaries, n_blocks)
+        if n_nodes > 1:
             nodes = materialize(nodes)
-            above = self.carries(self._summarise(nodes), -(-n_blocks // self.fan_in))
-            nodes = nodes.join(above, [*self.keys, "block"])
+            nodes = nodes.join(self.carries(self._summarise(nodes), n_nodes), [*self.keys, "block"])
         else:
-            nodes = nodes.withColumn("carry", F.expr(self.start))
-        running = f"""aggregate(
-            slice(children.summary, 1, size(children) - 1),
-            array(carry),
-            (seen, next) -> concat(seen, array({self._fold("array(next)", "element_at(seen, -1)")})))"""
-        lined_up = nodes.selectExpr(*self.keys, "children.block AS block", f"{running} AS carry")
-        return lined_up.selectExpr(*self.keys, "inline(arrays_zip(block, carry))")
-
-    def _nodes(self, summaries: DataFrame) -> DataFrame:
+            nodes = nodes.withColumn("carry", F.expr(self.fold.start))
+        before_each = "concat(array(carry), slice(children.summary, 1, size(children) - 1)) AS summaries"
+        folded = self.fold.running(nodes.selectExpr(*self.keys, "children.block AS block", before_each))
+        return folded.selectExpr(*self.keys, "inline(arrays_zip(block, folded)) AS (block, carry)")
+
+    def _nodes(self, summaries: DataFrame, n_blocks: int) -> tuple[DataFrame, int]:
+        fan_in = self.fold.fan_in(Limits.of(summaries.sparkSession).fan_in)
         order = "r.block - l.block" if self.backward else "l.block - r.block"
-        children = f"array_sort(collect_list(struct(block, summary)), (l, r) -> int({order}))"
-        grouped = summaries.groupBy(*self.keys, F.expr(f"block div {self.fan_in}").alias("node"))
-        return grouped.agg(F.expr(children).alias("children")).withColumnRenamed("node", "block")
+        children = f"array_sort(collect_list(struct(block, summary)), (l, r) -> int({order})) AS children"
+        node = [*self.keys, "node"]
+        nodes = spread(summaries.selectExpr("*", f"block div {fan_in} AS node"), node).groupBy(*node).agg(F.expr(children))
+        return nodes.withColumnRenamed("node", "block"), -(-n_blocks // fan_in)
 
     def _summarise(self, nodes: DataFrame) -> DataFrame:
-        merged = self._fold("slice(children.summary, 2, size(children))", "children[0].summary")
-        return nodes.selectExpr(*self.keys, "block", f"{merged} AS summary")
-
-    def _fold(self, summaries: str, start: str) -> str:
-        return f"aggregate({summaries}, {start}, (a, b) -> {self.combine})"
+        listed = nodes.selectExpr(*self.keys, "block", "children.summary AS summaries")
+        return self.fold.total(listed).withColumnRenamed("folded", "summary")

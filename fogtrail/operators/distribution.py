@@ -4,12 +4,17 @@ from __future__ import annotations
 
 import functools
 from collections.abc import Callable, Iterable, Sequence
+from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.sql import Column, DataFrame, Row, Window
+import pyarrow as pa
+from pyspark import inheritable_thread_target
+from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from fogtrail.limits import Limits, task_count
-from fogtrail.sources.scratch import materialize
+from fogtrail.sources.scratch import materialize, materialize_with_totals
 
 ROW_OVERHEAD_BYTES = 32
 
@@ -21,6 +26,19 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return functools.reduce(DataFrame.unionByName, frames)
 
 
+def local_table(spark: SparkSession, rows: Sequence[tuple], schema: str) -> DataFrame:
+    """A few computed rows as a table that Spark can read without starting Python workers."""
+    struct = StructType.fromDDL(schema)
+    return spark.createDataFrame(pa.Table.from_pylist([dict(zip(struct.names, row)) for row in rows], to_arrow_schema(struct)))
+
+
+def concurrently(spark: SparkSession, *actions: Callable) -> list:
+    """Run independent Spark actions side by side, so that one fills the cores that another leaves idle."""
+    with ThreadPoolExecutor(len(actions)) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        return [action.result() for action in running]
+
+
 def totals(frame: DataFrame, **aggregates: str) -> Row:
     """Evaluate named SQL aggregates over the whole of ``frame``."""
     return frame.selectExpr(*(f"{sql} AS {name}" for name, sql in aggregates.items())).collect()[0]
@@ -44,9 +62,15 @@ def broadcast_if_small(frame: DataFrame, n_bytes: int | None = None) -> DataFram
     return F.broadcast(frame) if is_small(frame, n_bytes) else frame
 
 
+def join_side(frame: DataFrame) -> DataFrame:
+    """Compute a flat table once, measuring it on the way, and pass it through :func:`broadcast_if_small`."""
+    stored, size = materialize_with_totals(frame, n_bytes=f"coalesce(sum({row_bytes(frame)}), 0)")
+    return broadcast_if_small(stored, size.n_bytes)
+
+
 def distinct_keys(frame: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The distinct ``keys``, computed once and ready to filter other tables by a join."""
-    return broadcast_if_small(materialize(frame.select(*keys).distinct()))
+    return join_side(frame.select(*keys).distinct())
 
 
 def map_batches(frame: DataFrame, keep: Sequence[str], use: Sequence[str], task: Callable, added: str) -> DataFrame:
@@ -87,8 +111,9 @@ def tiled_join(
         F.expr(f"greatest(ceil(count_if(NOT is_left) / {tile_rows}), 1) AS grid_columns"),
     )
     if on:
-        grids = materialize(grids.where("grid_rows * grid_columns > 1"))
-        n_tiles, n_bytes = totals(grids, n_tiles="sum(grid_rows * grid_columns)", n_bytes=f"sum({row_bytes(grids)})")
+        grids, (n_tiles, n_bytes) = materialize_with_totals(
+            grids.where("grid_rows * grid_columns > 1"), n_tiles="sum(grid_rows * grid_columns)", n_bytes=f"sum({row_bytes(grids)})"
+        )
         if not n_tiles:
             return spread(left, on).join(spread(right, on), list(on))
         grids = broadcast_if_small(grids, n_bytes)

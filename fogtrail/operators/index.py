@@ -1,76 +1,78 @@
 """The occurrence index: where each pattern can start in each sequence, and how probable it is from there.
 
-The index of one length is built from that of the length before by joins, without reading the sequences
-again and without broadcasting anything, so it also serves pattern sets of any size.
+The index of one length is built from that of the length before, without reading the sequences again. It
+needs no broadcast, so it also serves pattern sets of any size.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
+from functools import partial
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fogtrail.functions import patterns as P
 from fogtrail.functions.evaluation import once
+from fogtrail.kernels import index as kernel
+from fogtrail.kernels import scans
 from fogtrail.operators.blocks import Blocks
-from fogtrail.operators.distribution import broadcast_if_small, spread
+from fogtrail.operators.distribution import is_small, map_batches, spread, tiled_join
+from fogtrail.operators.folds import SqlFold
 from fogtrail.operators.matching import match_patterns
-from fogtrail.operators.recurrence import PROGRESS, Recurrence
-
-# Read from the latest event back. Slot 1 is the probability of the rest of the pattern, which a step
-# with a ``rest_prob`` replaces; slot 2 is that of the whole pattern, which a step with a ``prob`` raises.
-PREPEND = Recurrence(
-    size="3",
-    slot="""CASE k
-        WHEN 0 THEN old
-        WHEN 1 THEN coalesce(s.rest_prob * x[0], old)
-        ELSE old + s.prob * (coalesce(s.rest_prob * x[0], x[1]) - old) END""",
+from fogtrail.operators.recurrence import PROGRESS
+from fogtrail.operators.scan import STARTS, SUPPORT, PatternScan, total_supports
+
+# Read from the latest block back: ``found`` is the pattern's probability from a stretch's own starts, and
+# ``quiet`` the probability that none of them exists, in which case the later stretches decide.
+OWN_STARTS = "struct(aggregate(starts, 1D, (quiet, s) -> quiet * (1 - s.prob)) AS quiet, starts[0].suffix_prob AS found)"
+LATER_STARTS = SqlFold(
+    start="struct(1D AS quiet, 0D AS found)",
+    combine="struct(a.quiet * b.quiet AS quiet, b.found + b.quiet * a.found AS found)",
 )
 
-# The steps of a child, from the starts of its parents. A sequence extension is a strict as-of join: at
-# an equal eid the left start sorts first. An itemset extension keeps the events where both parents start.
-CHILD_STEPS = """IF(is_later,
-    sort_array(concat(
-        transform(left_starts, s -> struct(s.eid AS eid, s.prob AS prob, double(NULL) AS rest_prob)),
-        transform(right_starts, s -> struct(s.eid AS eid, 0D AS prob, s.suffix_prob AS rest_prob))), false),
-    transform(
-        filter(right_starts, s -> array_contains(left_eids, s.eid)),
-        s -> struct(s.eid AS eid, s.prob AS prob, s.rest_prob AS rest_prob)))"""
-
 
 @dataclass(frozen=True)
 class OccurrenceIndex:
-    """Per sequence, block and ``pattern``, the ``starts`` from the latest to the earliest.
+    """Per sequence, block and ``pattern``, the list of ``starts`` in eid order.
 
     A start is an event that contains the first element while the other elements can occur later. It has
     its ``eid`` and ``prob``, the probability ``rest_prob`` that those other elements occur strictly after
     it, and the probability ``suffix_prob`` that the whole pattern occurs from it onward.
+
+    Attributes:
+        is_grouped: Whether each whole sequence's lists lie together, so that advancing needs no shuffle.
     """
 
     blocks: Blocks
+    is_grouped: bool = False
 
     @classmethod
     def of_items(cls, sequences: Blocks) -> OccurrenceIndex:
         """The index of every single item in the blocks of a sequence database."""
-        steps = F.expr("sort_array(collect_list(struct(eid, prob, 1D AS rest_prob)), false) AS steps")
-
-        def by_item(part: DataFrame) -> DataFrame:
-            events = part.select(*sequences.keys, "block", F.inline("events"))
-            return events.withColumn("pattern", F.explode("items")).groupBy(*sequences.keys, "block", "pattern").agg(steps)
-
-        return cls._of_steps(sequences.map(by_item, "pattern"))
+        block = [*sequences.keys, "block"]
+        lists = sequences.map(lambda part: map_batches(part, block, ["events"], scans.item_starts, f"pattern string, {STARTS}"), "pattern")
+        return cls(_add_later_blocks(lists), is_grouped=True)
 
     @classmethod
     def of_patterns(cls, sequences: Blocks, patterns: DataFrame) -> OccurrenceIndex:
-        """The index of arbitrary normal-form patterns, in one pass and without indexing their parents."""
-        mirrored = "transform(reverse(steps), s -> struct(s.eid AS eid, s.prob AS prob, reverse(s.hits) AS hits))"
-        runs = match_patterns(sequences, patterns).map(
-            lambda part: part.selectExpr("* EXCEPT (steps)", f"{once(mirrored)} AS steps")
-        )
+        """The index of arbitrary normal-form patterns, without storing that of their parents."""
+        scan = PatternScan.of(patterns)
+        if scan is not None:
+            return cls(scan.starts(sequences), is_grouped=len(scan.lattice.codes) == 1)
+        mirrored = once("transform(reverse(steps), s -> struct(s.eid AS eid, s.prob AS prob, reverse(s.hits) AS hits))")
+        runs = match_patterns(sequences, patterns).map(lambda part: part.selectExpr("* EXCEPT (steps)", f"{mirrored} AS steps"))
+        starts = """reverse(filter(
+            transform(steps, (s, i) -> struct(
+                s.eid AS eid,
+                s.prob AS prob,
+                IF(element_at(s.hits, -1), least(element_at(states[i], -2), 1D), 0D) AS rest_prob,
+                least(element_at(states[i + 1], -1), 1D) AS suffix_prob)),
+            s -> s.rest_prob > 0))"""
         traced = PROGRESS.running_states(runs, backward=True)
-        return cls._of_states(traced, is_start="element_at(s.hits, -1)", rest_prob="element_at(states[i], -2)")
+        return cls(traced.map(lambda part: part.selectExpr(*runs.keys, "block", f"{once(starts)} AS starts").where("size(starts) > 0")))
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> OccurrenceIndex:
@@ -79,9 +81,9 @@ class OccurrenceIndex:
     def save(self, path: str) -> None:
         self.blocks.save(path)
 
-    @property
-    def sequence_keys(self) -> list[str]:
-        return [key for key in self.blocks.keys if key != "pattern"]
+    def materialized(self) -> OccurrenceIndex:
+        """The same index, grouped by sequence and checkpointed, for use as the parent of the next length."""
+        return OccurrenceIndex(self.blocks.map_each(self._grouped, lambda split: split).materialized(), is_grouped=True)
 
     def starts(self) -> DataFrame:
         """One row per start: keys, ``pattern``, ``eid``, ``prob``, ``rest_prob`` and ``suffix_prob``."""
@@ -89,98 +91,74 @@ class OccurrenceIndex:
 
     def summary(self) -> DataFrame:
         """Per sequence and pattern: ``n_starts``, their ``first_eid`` and ``last_eid``, and the pattern's ``prob``."""
-        columns = ("bigint(size(starts)) AS n_starts", "element_at(starts, -1).eid AS first_eid", "starts[0].eid AS last_eid")
-        lists = self.blocks.map(lambda part: part.selectExpr(*self.blocks.keys, *columns, "element_at(starts, -1).suffix_prob AS prob"))
+        columns = ("bigint(size(starts)) AS n_starts", "starts[0].eid AS first_eid", "element_at(starts, -1).eid AS last_eid")
+        lists = self.blocks.map(lambda part: part.selectExpr(*self.blocks.keys, *columns, "starts[0].suffix_prob AS prob"))
         return lists.per_sequence("sum(n_starts)", "min(first_eid)", "max(last_eid)", "min_by(prob, first_eid)")
 
     def scores_from(self, eids: Sequence[int]) -> DataFrame:
         """Per sequence, pattern and ``from_eid``, the positive ``prob`` among the events from that eid on."""
-        cuts = ", ".join(
-            f"struct({eid}L AS from_eid, array_max(filter(starts, s -> s.eid >= {eid}L).suffix_prob) AS prob)" for eid in eids
-        )
+        cuts = ", ".join(f"struct({eid}L AS from_eid, get(filter(starts, s -> s.eid >= {eid}L), 0).suffix_prob AS prob)" for eid in eids)
         columns = (*self.blocks.keys, f"inline(array({cuts}))")
         return self.blocks.map(lambda part: part.selectExpr(*columns).where("prob > 0"), "from_eid").per_sequence("max(prob)")
 
-    def keep(self, patterns: DataFrame) -> OccurrenceIndex:
-        """The part of the index that belongs to the given patterns."""
-        patterns = broadcast_if_small(patterns.select("pattern"))
-        return OccurrenceIndex(self.blocks.map(lambda part: part.join(patterns, "pattern", "left_semi")))
-
     def advance(self, candidates: DataFrame) -> OccurrenceIndex:
-        """The index of distinct ``candidates`` whose two parents are both in this index."""
-        candidates = broadcast_if_small(candidates.select("pattern"))
-        pairs = self.blocks
-        if pairs.whole is not None:
-            pairs = replace(pairs, whole=self._pair_whole(allow_repeats=True).join(candidates, "pattern", "left_semi"))
-        if pairs.split is not None:
-            pairs = replace(pairs, split=self._pair_split(candidates))
-        return self._of_steps(pairs.map(self._child_steps))
+        """The index of distinct ``candidates`` whose two parents are both in this index.
+
+        A sequence extension such as ``a|b`` is a strict as-of join of the parents' starts, and an itemset
+        extension such as ``a,b`` keeps the events at which both start.
+        """
+        scan, keys = PatternScan.of(candidates), self._sequence_keys()
+        joined = self._advance_by_join(self.blocks if scan is None else self.blocks.only_split(), candidates.select("pattern"))
+        if scan is None or self.blocks.whole is None:
+            return OccurrenceIndex(joined)
+        task = partial(kernel.advance, keys=keys, lattice=scan.lattice, members=pa.array(scan.number, pa.string()), names=scan.names)
+        whole = map_batches(self._grouped(self.blocks.whole), [*keys, "block"], ["pattern", "starts"], task, f"pattern string, {STARTS}")
+        has_one_length = scan.names[: scan.lattice.offset(len(scan.lattice.codes))].drop_null().to_pylist() == []
+        return OccurrenceIndex(replace(joined, whole=whole), is_grouped=has_one_length)
 
     def extension_supports(self, allow_repeats: bool, by: Sequence[str] = ()) -> DataFrame:
-        """Supports, over the whole sequences, of the patterns whose two parents are both in this index."""
-        runs = Blocks(self.blocks.keys, self._child_steps(self._pair_whole(allow_repeats)))
-        return PREPEND.final_states(runs).groupBy(*by, "pattern").agg(F.expr("sum(state[2]) AS support"))
+        """Supports, over the whole sequences, of all children of an index whose patterns have one length."""
+        keys, lists = self._sequence_keys(), self._grouped(self.blocks.whole)
+        task = partial(kernel.extension_supports, keys=keys, by=list(by), allow_repeats=allow_repeats)
+        return total_supports(map_batches(lists, by, lists.drop(*by, "block").columns, task, SUPPORT))
+
+    def _sequence_keys(self) -> list[str]:
+        return [key for key in self.blocks.keys if key != "pattern"]
 
-    def _pair_whole(self, allow_repeats: bool) -> DataFrame:
-        """Join the lists of one sequence where the left pattern's end overlaps the right one's beginning.
+    def _grouped(self, whole: DataFrame) -> DataFrame:
+        keys = self._sequence_keys()
+        return whole if self.is_grouped else spread(whole, keys).sortWithinPartitions(*keys)
 
-        Single items overlap in the empty pattern. A whole sequence has a bounded number of them.
-        """
-        keys = self.sequence_keys
-        lists = spread(self.blocks.whole, keys)
-        left = lists.select(
-            *keys,
-            "block",
-            F.coalesce(P.drop_first(), F.lit("")).alias("overlap"),
-            F.col("pattern").alias("left_pattern"),
-            F.col("starts").alias("left_starts"),
-            F.col("starts.eid").alias("left_eids"),
-            P.head().alias("head"),
-        )
-        heads = "IF(head = '', array(concat(left_pattern, '|'), concat(left_pattern, ',')), array(head))"
-        left = left.selectExpr("* EXCEPT (head)", f"explode({heads}) AS head")
-        left = left.withColumn("is_later", F.expr("endswith(head, '|')"))
-        right = lists.select(
-            *keys,
-            F.coalesce(P.drop_last(), F.lit("")).alias("overlap"),
-            F.col("pattern").alias("right_pattern"),
-            F.col("starts").alias("right_starts"),
-        )
-        possible = f"""IF(is_later,
-            element_at(left_eids, -1) < right_starts[0].eid
-                AND (overlap != '' OR left_pattern != right_pattern OR {allow_repeats}),
-            (overlap != '' OR left_pattern < right_pattern) AND arrays_overlap(left_eids, right_starts.eid))"""
-        pairs = left.join(right.hint("merge"), [*keys, "overlap"]).where(possible)
-        return pairs.withColumn("pattern", F.concat("head", "right_pattern"))
-
-    def _pair_split(self, candidates: DataFrame) -> DataFrame:
-        """Line up both parents of each candidate. A block that holds only one of them still counts."""
-        run = [*self.blocks.keys, "block"]
-        lists = self.blocks.split.withColumnRenamed("pattern", "parent")
-        left, right = (
-            lists.join(candidates.withColumn("parent", parent), "parent").select(*run, F.col("starts").alias(name))
-            for parent, name in ((P.drop_last(), "left_starts"), (P.drop_first(), "right_starts"))
-        )
-        pairs = spread(left, run).join(spread(right, run), run, "full")
-        filled = (f"coalesce({name}, array()) AS {name}" for name in ("left_starts", "right_starts"))
-        pairs = pairs.selectExpr(*run, *filled).selectExpr("*", f"{once('left_starts.eid')} AS left_eids")
-        return pairs.withColumn("is_later", P.extension() == "sequence")
-
-    def _child_steps(self, pairs: DataFrame) -> DataFrame:
-        return pairs.selectExpr(*self.blocks.keys, "block", f"{CHILD_STEPS} AS steps")
+    @staticmethod
+    def _advance_by_join(lists: Blocks, candidates: DataFrame) -> Blocks:
+        """Bring both parents' lists to each candidate. The right parent may also lie in a later block."""
+        row = [*lists.keys, "block"]
 
-    @classmethod
-    def _of_steps(cls, runs: Blocks) -> OccurrenceIndex:
-        traced = PREPEND.running_states(runs, backward=True)
-        return cls._of_states(traced, is_start="s.prob > 0", rest_prob="states[i + 1][1]")
+        def pair_up(part: DataFrame, how: str) -> DataFrame:
+            part, sides = part.withColumnRenamed("pattern", "parent"), []
+            for parent, name in ((P.drop_last(), "left_starts"), (P.drop_first(), "right_starts")):
+                children = candidates.withColumn("parent", parent)
+                if is_small(children):
+                    side = part.join(F.broadcast(children), "parent")
+                else:
+                    side = tiled_join(part, children, ["parent"], ", ".join(part.drop("starts").columns), "pattern")
+                sides.append(spread(side.select(*row, F.col("starts").alias(name)), row))
+            return sides[0].join(sides[1], row, how).withColumn("gap", (P.extension() == "sequence").cast("int"))
 
-    @classmethod
-    def _of_states(cls, traced: Blocks, is_start: str, rest_prob: str) -> OccurrenceIndex:
-        start = f"""struct(
-            s.eid AS eid,
-            s.prob AS prob,
-            least({rest_prob}, 1D) AS rest_prob,
-            least(element_at(states[i + 1], -1), 1D) AS suffix_prob)"""
-        starts = f"filter(transform(steps, (s, i) -> IF({is_start}, {start}, NULL)), s -> s.rest_prob > 0)"
-        columns = (*traced.keys, "block", f"{once(starts)} AS starts")
-        return cls(traced.map(lambda part: part.selectExpr(*columns).where("size(starts) > 0")))
+        def join(pairs: DataFrame) -> DataFrame:
+            used = ["left_starts", "right_starts", "gap", "carry"]
+            return map_batches(pairs.where("left_starts IS NOT NULL"), row, used, kernel.join_rows, STARTS)
+
+        pairs = lists.map_each(partial(pair_up, how="inner"), partial(pair_up, how="full"))
+        pairs = pairs.with_carry("right_starts[0].suffix_prob", SqlFold("0D", "coalesce(b, a)"), backward=True)
+        return _add_later_blocks(pairs.map(join))
+
+
+def _add_later_blocks(lists: Blocks) -> Blocks:
+    """Complete lists whose ``suffix_prob`` counts only the starts in their own block."""
+
+    def refold(_: DataFrame) -> DataFrame:
+        entered = lists.only_split().with_carry(OWN_STARTS, LATER_STARTS, backward=True).split
+        return map_batches(entered.withColumn("carry", F.col("carry.found")), [*lists.keys, "block"], ["starts", "carry"], kernel.refold, STARTS)
+
+    return lists.map_each(lambda whole: whole, refold)

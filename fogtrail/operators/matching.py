@@ -1,27 +1,29 @@
 """Joins that bring a pattern together with the events of a sequence that matter to it.
 
-The result is a table of runs. A run's ``steps`` are the events of one block that hold an item of the
+The result is a table of runs. A run's ``steps`` are the events of one block that may matter to the
 pattern, as ``(eid, prob, hits)``, where ``hits[i]`` tells whether the event contains element ``i``.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import replace
+from functools import partial
 
-from pyspark.sql import Column, DataFrame
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fogtrail.functions import patterns as P
 from fogtrail.functions.evaluation import once
+from fogtrail.kernels import scans
+from fogtrail.kernels.lattice import build_lattice
+from fogtrail.limits import Limits
 from fogtrail.operators.blocks import Blocks
-from fogtrail.operators.distribution import (
-    ROW_OVERHEAD_BYTES,
-    broadcast_if_small,
-    is_small,
-    tiled_join,
-    totals,
-)
+from fogtrail.operators.distribution import broadcast_if_small, map_batches, tiled_join
+from fogtrail.operators.scan import small_patterns
+
+RUN = "pattern string, steps array<struct<eid: bigint, prob: double, hits: array<boolean>>>"
 
 STEPS = """transform(
     filter(events, e -> exists(wanted, item -> array_contains(e.items, item))),
@@ -34,21 +36,32 @@ STEPS = """transform(
 REQUEST_TILE_ROWS = 16
 
 
-def match_patterns(blocks: Blocks, patterns: DataFrame, required: Column | None = None) -> Blocks:
+def match_patterns(blocks: Blocks, patterns: DataFrame, optional: int = 0) -> Blocks:
     """Runs of every normal-form ``pattern`` in the sequences that might contain it.
 
-    A whole sequence qualifies if it holds all items of the pattern, or of the ``required`` part of it. A
-    block of a split sequence qualifies if it holds any. Both are found by an equi-join on the item.
+    A whole sequence qualifies if it holds all elements but the last ``optional`` ones, and a block of a
+    split sequence if it holds any. Small pattern sets are broadcast, and larger ones joined on their items.
     """
-    needed = F.array_distinct(F.split("pattern" if required is None else required, "[,|]"))
-    patterns = _with_elements(patterns.select("pattern").distinct()).withColumn("needed", needed)
-    size = f"coalesce(sum(size(wanted) * ({ROW_OVERHEAD_BYTES}L + 3 * octet_length(pattern))), 0)"
-    pair_up = _pair_by_broadcast if is_small(patterns, totals(patterns, n_bytes=size).n_bytes) else _pair_by_shuffle
-    whole, split = (
-        None if part is None else pair_up(part, blocks.keys, patterns, needs_all)
-        for part, needs_all in ((blocks.whole, True), (blocks.split, False))
-    )
-    return replace(blocks, whole=whole, split=split).map(_with_steps, "pattern")
+    names = small_patterns(patterns)
+    elements = [element for name in names or () for element in name.split("|")]
+    built = names is not None and build_lattice(elements, Limits.of(patterns.sparkSession).broadcast_bytes)
+    if not built:
+        patterns = patterns.select("pattern").distinct()
+        required = F.expr(f"substring_index(pattern, '|', size(split(pattern, '[|]')) - {optional})")
+        return blocks.map_each(
+            lambda whole: _match_by_join(whole, blocks.keys, patterns.withColumn("sought", required), needs_all=True),
+            lambda split: _match_by_join(split, blocks.keys, patterns.withColumn("sought", F.col("pattern")), needs_all=False),
+            "pattern",
+        )
+    lattice, number = built
+    n_elements = np.array([name.count("|") + 1 for name in names], int)
+    table = scans.Elements(pa.array(names, pa.string()), n_elements, np.array([number[e] for e in elements], int))
+
+    def match(part: DataFrame, n_required: np.ndarray) -> DataFrame:
+        task = partial(scans.steps, lattice=lattice, elements=table, n_required=n_required)
+        return map_batches(part, part.drop("events").columns, ["events"], task, RUN)
+
+    return blocks.map_each(partial(match, n_required=n_elements - optional), partial(match, n_required=n_elements * 0), "pattern")
 
 
 def match_requests(blocks: Blocks, requests: DataFrame) -> Blocks:
@@ -78,21 +91,12 @@ def _with_steps(paired: DataFrame) -> DataFrame:
     return paired.selectExpr("* EXCEPT (events, elements, wanted)", f"{once(STEPS)} AS steps")
 
 
-def _pair_by_broadcast(blocks: DataFrame, keys: Sequence[str], patterns: DataFrame, needs_all: bool) -> DataFrame:
-    """Leave the blocks in place. A pair is kept once, at the first of the pattern's items that the block holds."""
-    anchored = patterns.selectExpr("*", "element_at(needed, -1) AS item" if needs_all else "explode(wanted) AS item")
-    held = blocks.selectExpr("*", f"{once('array_distinct(flatten(events.items))')} AS held")
-    joined = held.selectExpr("*", "explode(held) AS item").join(F.broadcast(anchored), "item")
-    fits = "size(array_intersect(held, needed)) = size(needed)" if needs_all else "array_intersect(wanted, held)[0] = item"
-    return joined.where(fits).drop("held", "item", "needed")
-
-
-def _pair_by_shuffle(blocks: DataFrame, keys: Sequence[str], patterns: DataFrame, needs_all: bool) -> DataFrame:
-    """Find the pairs on narrow rows, and only then fetch each block's events."""
+def _match_by_join(blocks: DataFrame, keys: Sequence[str], patterns: DataFrame, needs_all: bool) -> DataFrame:
+    """Find the blocks with the ``sought`` items on narrow rows, and only then fetch their events."""
     block = [*keys, "block"]
     held = blocks.selectExpr(*block, "explode(array_distinct(flatten(events.items))) AS item")
-    sought = "needed" if needs_all else "wanted"
-    needed = patterns.selectExpr("pattern", f"size({sought}) AS n_wanted", f"explode({sought}) AS item")
-    shared = tiled_join(held, needed, ["item"], ", ".join(block), "pattern").groupBy(*block, "pattern", "n_wanted").count()
-    pairs = shared.where("count = n_wanted") if needs_all else shared
-    return blocks.join(_with_elements(pairs.select(*block, "pattern")), block)
+    sought = patterns.select("pattern", F.array_distinct(P.items("sought")).alias("sought"))
+    sought = sought.selectExpr("pattern", "size(sought) AS n_sought", "explode(sought) AS item")
+    shared = tiled_join(held, sought, ["item"], ", ".join(block), "pattern").groupBy(*block, "pattern", "n_sought").count()
+    pairs = shared.where("count = n_sought") if needs_all else shared
+    return _with_steps(blocks.join(_with_elements(pairs.select(*block, "pattern")), block))

@@ -20,12 +20,12 @@ from fogtrail.functions import patterns as P
 from fogtrail.functions.evaluation import double
 from fogtrail.functions.probability import DEFAULT_MIN_SUPPORT, Threshold, lowest_passing
 from fogtrail.operators import candidates
-from fogtrail.operators.distribution import broadcast_if_small, row_bytes, totals, union_all
+from fogtrail.operators.distribution import broadcast_if_small, row_bytes, union_all
 from fogtrail.operators.index import OccurrenceIndex
 from fogtrail.operators.scan import PatternScan, item_supports
 from fogtrail.operators.sequences import SequenceDatabase
 from fogtrail.operators.support import score_blocks
-from fogtrail.sources.scratch import materialize
+from fogtrail.sources.scratch import materialize, materialize_with_totals
 
 DEFAULT_MAX_LENGTH = 20
 METHODS = ("scan", "index")
@@ -78,9 +78,8 @@ class _Found:
 
     @classmethod
     def of(cls, rows: DataFrame, length: int) -> _Found:
-        rows = materialize(rows.withColumn("length", P.length()))
-        counts = totals(
-            rows,
+        rows, counts = materialize_with_totals(
+            rows.withColumn("length", P.length()),
             n_longest=f"count_if(length = {length})",
             n_doubtful=f"count_if(length = {length} AND support < bar)",
             n_bytes=f"coalesce(sum({row_bytes(rows.select('pattern'))}), 0)",
@@ -153,13 +152,8 @@ class Miner:
             self._index = None
             length = min(found.length + (2 if look_ahead else 1), self.max_length)
             return scan.extension_supports(whole.whole, length, self.allow_repeats, self.by), length
-        if self._index is not None:
-            index = self._index.advance(parents)
-        elif found.length == 1:
-            index = OccurrenceIndex.of_items(whole).keep(parents)
-        else:
-            index = OccurrenceIndex.of_patterns(whole, parents)
-        self._index = OccurrenceIndex(index.blocks.map(materialize))
+        index = OccurrenceIndex.of_patterns(whole, parents) if self._index is None else self._index.advance(parents)
+        self._index = index.materialized()
         return self._index.extension_supports(self.allow_repeats, self.by), found.length + 1
 
     def _split_candidates(self, found: _Found | None) -> DataFrame:
@@ -186,13 +180,13 @@ class Miner:
 
     def _set_bars(self) -> tuple[DataFrame | None, bool]:
         """The bar and slack of each group, and whether the slack of any reaches its bar."""
-        database, threshold = self.database, self.threshold
+        database = self.database
         if not self.by:
             return None, database.n_split > 0 and database.n_split >= self._bar(database.n_sequences)
-        bars = materialize(
-            database.sizes.groupBy(*self.by).agg(self._bar(F.count("*")).alias("bar"), F.expr("count_if(is_split) AS slack"))
+        bars = database.sizes.groupBy(*self.by).agg(self._bar(F.count("*")).alias("bar"), F.expr("count_if(is_split) AS slack"))
+        bars, size = materialize_with_totals(
+            bars, n_open="count_if(slack > 0 AND slack >= bar)", n_bytes=f"coalesce(sum({row_bytes(bars)}), 0)"
         )
-        size = totals(bars, n_open="count_if(slack > 0 AND slack >= bar)", n_bytes=f"coalesce(sum({row_bytes(bars)}), 0)")
         return broadcast_if_small(bars, size.n_bytes), size.n_open > 0
 
     def _bar(self, n_sequences):

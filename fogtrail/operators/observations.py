@@ -8,9 +8,8 @@ from pyspark.sql import functions as F
 from fogtrail.functions.evaluation import double
 from fogtrail.functions.patterns import is_item_sql
 from fogtrail.functions.probability import DEFAULT_PROBABILITY, check_probability
-from fogtrail.operators.distribution import broadcast_if_small
+from fogtrail.operators.distribution import join_side
 from fogtrail.operators.sequences import merge_events
-from fogtrail.sources.scratch import materialize
 
 # Spark orders NaN above every number, so the range checks reject it too.
 IS_USABLE = f"sid IS NOT NULL AND eid IS NOT NULL AND prob > 0 AND prob <= 1 AND {is_item_sql('item')}"
@@ -37,7 +36,7 @@ def unusable(rows: DataFrame) -> DataFrame:
 def flag_conflicts(rows: DataFrame) -> DataFrame:
     """Give usable rows the ``status`` ``conflict`` if their event's rows disagree on ``prob``, else ``ok``."""
     spread = rows.groupBy("sid", "eid").agg(F.expr("min(prob) < max(prob) AS in_conflict"))
-    conflicts = broadcast_if_small(materialize(spread.where("in_conflict")))
+    conflicts = join_side(spread.where("in_conflict"))
     flagged = rows.join(conflicts, ["sid", "eid"], "left")
     return flagged.selectExpr(*rows.columns, "IF(in_conflict, 'conflict', 'ok') AS status")
 

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from fogtrail.functions.evaluation import once
 from fogtrail.operators.blocks import Blocks
 from fogtrail.operators.distribution import union_all
+from fogtrail.operators.folds import SqlFold
 
 
 @dataclass(frozen=True)
@@ -45,7 +46,8 @@ class Recurrence:
         if runs.whole is not None:
             parts.append(runs.whole.selectExpr(*runs.keys, f"{once(self._fold(self._unit('0')))} AS state"))
         if runs.split is not None:
-            parts.append(self.multiply_split(runs, self._matrix()))
+            merged = runs.merge_split(self._matrix(), self._product())
+            parts.append(merged.selectExpr(*runs.keys, f"{once('merged[0]')} AS state"))
         return union_all(parts)
 
     def running_states(self, runs: Blocks, backward: bool = False) -> Blocks:
@@ -53,16 +55,11 @@ class Recurrence:
 
         With ``backward`` later blocks come first, and ``steps`` must descend as well.
         """
-        entered = runs.with_carry(self._matrix(), self._product(), f"array({self._unit('0')})", backward)
+        entered = runs.with_carry(self._matrix(), self._product(), backward)
         advance = self._fold("element_at(seen, -1)", "array(step)")
         states = f"aggregate(steps, carry, (seen, step) -> concat(seen, array({advance})))"
         return entered.map(lambda part: part.selectExpr("* EXCEPT (carry)", f"{once(states)} AS states"))
 
-    def multiply_split(self, runs: Blocks, matrix: str) -> DataFrame:
-        """The final ``state`` of each split sequence, given SQL for a block's transfer matrix."""
-        merged = runs.merge_split(matrix, self._product(), f"array({self._unit('0')})")
-        return merged.selectExpr(*runs.keys, f"{once('merged[0]')} AS state")
-
     def _unit(self, slot: str) -> str:
         return f"transform(sequence(0, {self.size} - 1), k -> IF(k = {slot}, {self.semiring.one}, {self.semiring.zero}))"
 
@@ -72,10 +69,11 @@ class Recurrence:
     def _matrix(self) -> str:
         return f"transform(sequence(0, {self.size} - 1), entry -> {self._fold(self._unit('entry'))})"
 
-    def _product(self) -> str:
+    def _product(self) -> SqlFold:
         ring = self.semiring
         terms = f"zip_with(a_row, transform(b, b_row -> b_row[j]), (u, v) -> {ring.times})"
-        return f"transform(a, a_row -> transform(a_row, (old, j) -> aggregate({terms}, {ring.zero}, (u, v) -> {ring.plus})))"
+        entry = f"aggregate({terms}, {ring.zero}, (u, v) -> {ring.plus})"
+        return SqlFold(f"array({self._unit('0')})", f"transform(a, a_row -> transform(a_row, (old, j) -> {entry}))")
 
 
 N_ELEMENTS = "size(split(pattern, '[|]'))"

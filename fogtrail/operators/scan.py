@@ -1,97 +1,96 @@
-"""The scan method: patterns are broadcast, sequences stay where they are, and only sums are shuffled."""
+"""The scan method: patterns are broadcast, sequences stay where they are, and only results are shuffled."""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fogtrail.kernels import scans
-from fogtrail.kernels.lattice import Lattice, build_lattice
+from fogtrail.kernels.lattice import Cuts, Lattice, build_lattice
 from fogtrail.limits import Limits
 from fogtrail.operators.blocks import Blocks
 from fogtrail.operators.distribution import is_small, map_batches, union_all
-from fogtrail.operators.recurrence import PROGRESS, completed
+from fogtrail.operators.folds import VectorFold
+
+SCORE = "pattern string, prob double"
+SUPPORT = "pattern string, support double"
+STARTS = "starts array<struct<eid: bigint, prob: double, rest_prob: double, suffix_prob: double>>"
+
+
+def small_patterns(patterns: DataFrame, n_bytes: int | None = None) -> list[str] | None:
+    """The distinct values of ``pattern`` if they fit the broadcast limit, else None."""
+    patterns = patterns.select("pattern")
+    return sorted({row.pattern for row in patterns.collect()}) if is_small(patterns, n_bytes) else None
+
+
+def total_supports(partial_sums: DataFrame) -> DataFrame:
+    return partial_sums.groupBy(*partial_sums.columns[:-1]).agg(F.expr("sum(support) AS support"))
 
 
 def item_supports(whole: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Expected ``support`` of every item over whole sequences, per ``by`` group."""
-    return _sum_supports(whole, by, scans.item_supports)
+    return total_supports(map_batches(whole, by, ["events"], scans.item_supports, SUPPORT))
 
 
 @dataclass(frozen=True)
 class PatternScan:
-    """Patterns that were measured to be small enough for every task to hold them."""
+    """Patterns that were measured to be small enough for every task to hold them, with their ancestors.
+
+    Attributes:
+        number: The lattice's members, in order.
+        names: The same with nulls for the members that are only ancestors.
+    """
 
-    patterns: list[str]
     lattice: Lattice
-    position: dict[str, int]
+    number: dict[str, int]
+    names: pa.Array
 
     @classmethod
     def of(cls, patterns: DataFrame, n_bytes: int | None = None) -> PatternScan | None:
         """Prepare a scan for normal-form patterns; None if they are too large and must be joined."""
-        patterns = patterns.select("pattern")
-        if not is_small(patterns, n_bytes):
+        wanted = small_patterns(patterns, n_bytes)
+        built = wanted is not None and build_lattice(wanted, Limits.of(patterns.sparkSession).broadcast_bytes)
+        if not built:
             return None
-        names = sorted({row.pattern for row in patterns.collect()})
-        built = build_lattice(names, Limits.of(patterns.sparkSession).broadcast_bytes)
-        return built and cls(names, *built)
+        wanted = set(wanted)
+        return cls(*built, pa.array([name if name in wanted else None for name in built[1]], pa.string()))
 
-    def extension_supports(
-        self, whole: DataFrame, last_length: int, allow_repeats: bool, by: Sequence[str] = ()
-    ) -> DataFrame:
+    def extension_supports(self, whole: DataFrame, last_length: int, allow_repeats: bool, by: Sequence[str] = ()) -> DataFrame:
         """Supports over whole sequences of what descends from the longest patterns, up to ``last_length``."""
-        lattice = self.lattice
-        return _sum_supports(
-            whole, by, lambda batches: scans.extension_supports(batches, lattice, allow_repeats, last_length)
-        )
+        task = partial(scans.extension_supports, lattice=self.lattice, allow_repeats=allow_repeats, last_length=last_length)
+        return total_supports(map_batches(whole, by, ["events"], task, SUPPORT))
 
     def scores(self, blocks: Blocks) -> DataFrame:
         """Keys, ``pattern`` and the positive ``prob`` that the sequence contains it."""
         parts = []
         if blocks.whole is not None:
-            parts.append(self._score_whole(blocks.whole, blocks.keys))
+            task = partial(scans.scores, lattice=self.lattice, names=self.names)
+            parts.append(map_batches(blocks.whole, blocks.keys, ["events"], task, SCORE))
         if blocks.split is not None:
-            parts.append(self._score_split(blocks.only_split()))
+            merged = self._block_scores(blocks).merge_split("scores", VectorFold(len(self.names), Cuts.of(self.number).concatenate))
+            parts.append(map_batches(merged, blocks.keys, ["merged"], partial(scans.name_scores, names=self.names), SCORE))
         return union_all(parts)
 
-    def _score_whole(self, whole: DataFrame, keys: Sequence[str]) -> DataFrame:
-        lattice, wanted = self.lattice, np.zeros(len(self.position), bool)
-        wanted[[self.position[pattern] for pattern in self.patterns]] = True
-        return map_batches(
-            whole, keys, ["events"], lambda batches: scans.scores(batches, lattice, wanted), "pattern string, prob double"
-        )
+    def starts(self, blocks: Blocks) -> Blocks:
+        """The rows of the patterns' occurrence index."""
+        block, added = [*blocks.keys, "block"], f"pattern string, {STARTS}"
+        task = partial(scans.starts, lattice=self.lattice, names=self.names)
+
+        def of_split(split: DataFrame) -> DataFrame:
+            cuts = Cuts.of(self.number)
+            prepend = VectorFold(len(self.names), lambda later, earlier: cuts.concatenate(earlier, later))
+            carries = self._block_scores(blocks).carries("scores", prepend, backward=True)
+            return map_batches(blocks.join_split(carries), block, ["events", "carry"], partial(task, with_carry=True), added)
+
+        return blocks.map_each(lambda whole: map_batches(whole, block, ["events"], task, added), of_split, "pattern")
 
-    def _score_split(self, blocks: Blocks) -> DataFrame:
-        lattice, infixes = self.lattice, self._infixes()
-        matrices = blocks.map(
-            lambda split: map_batches(
-                split,
-                [*blocks.keys, "block"],
-                ["events"],
-                lambda batches: scans.transfer_matrices(batches, lattice, infixes),
-                "pattern string, matrix array<array<double>>",
-            ),
-            "pattern",
+    def _block_scores(self, blocks: Blocks) -> Blocks:
+        task = partial(scans.score_vectors, lattice=self.lattice)
+        return blocks.only_split().map(
+            lambda split: map_batches(split, [*blocks.keys, "block"], ["events"], task, "scores array<double>")
         )
-        return completed(PROGRESS.multiply_split(matrices, "matrix"))
-
-    def _infixes(self) -> scans.Infixes:
-        sizes, cells = [], []
-        for pattern in self.patterns:
-            elements = pattern.split("|")
-            edges = range(len(elements) + 1)
-            sizes.append(len(edges))
-            for i in edges:
-                cells += [scans.NEVER] * i + [scans.ALWAYS]
-                cells += [self.position["|".join(elements[i:j])] for j in edges[i + 1 :]]
-        return scans.Infixes(pa.array(self.patterns, pa.string()), np.array(sizes, int), np.array(cells, int))
-
-
-def _sum_supports(whole: DataFrame, by: Sequence[str], task: Callable) -> DataFrame:
-    partial = map_batches(whole, by, ["events"], task, "pattern string, support double")
-    return partial.groupBy(*by, "pattern").agg(F.expr("sum(support) AS support"))

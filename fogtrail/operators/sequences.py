@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from fogtrail.limits import Limits, task_count
 from fogtrail.operators.blocks import Blocks
 from fogtrail.operators.distribution import POSITION_IN_PARTITION, broadcast_if_small, row_bytes, totals
-from fogtrail.sources.scratch import materialize
+from fogtrail.operators.folds import SqlFold
+from fogtrail.sources.scratch import materialize, materialize_with_totals
 
 # Long sequences with fewer eids per row than this are cut at fixed eids, which needs no sort.
 DENSE_EIDS_PER_ROW = 16
@@ -65,7 +66,7 @@ class SequenceDatabase:
         sizes = stored.selectExpr(
             *keys, "n_rows", "events[0].eid AS first_eid", "element_at(events, -1).eid AS last_eid", "is_split"
         )
-        census = _census(sizes, keys)
+        census = totals(sizes, **_census(sizes, keys))
         blocks = Blocks(tuple(keys), stored.where("NOT is_split").selectExpr(*keys, "0L AS block", "events"))
         if census.n_split:
             width = limits.block_events
@@ -83,12 +84,12 @@ class SequenceDatabase:
         """Count first, so that only sequences of proven size are shuffled by their key alone."""
         spark = rows.sparkSession
         rows = rows.withColumns({"eid": F.expr("bigint(eid)"), "prob": F.expr("double(prob)")})
-        sizes = materialize(
+        sizes = (
             rows.groupBy(*keys)
             .agg(F.expr(f"{n_rows} AS n_rows"), F.expr("min(eid) AS first_eid"), F.expr("max(eid) AS last_eid"))
             .withColumn("is_split", F.col("n_rows") > Limits.of(spark).whole_rows)
         )
-        census = _census(sizes, keys)
+        sizes, census = materialize_with_totals(sizes, **_census(sizes, keys))
         split, n_blocks = None, 1
         if census.n_split:
             long_ones = broadcast_if_small(sizes.where("is_split").select(*keys), census.split_key_bytes)
@@ -103,7 +104,7 @@ class SequenceDatabase:
         """Read a database that :meth:`save` wrote."""
         sizes = spark.read.parquet(f"{path}/sizes")
         keys = sizes.drop("n_rows", "first_eid", "last_eid", "is_split").columns
-        census = _census(sizes, keys)
+        census = totals(sizes, **_census(sizes, keys))
         return cls(Blocks.load(spark, f"{path}/blocks"), sizes, census.n_sequences, census.n_split, is_stored=True)
 
     def save(self, path: str) -> None:
@@ -121,12 +122,12 @@ class SequenceDatabase:
 
     def stored(self) -> SequenceDatabase:
         """The same database, checkpointed for jobs that read it more than once."""
-        return self if self.is_stored else replace(self, blocks=self.blocks.map(materialize), is_stored=True)
+        return self if self.is_stored else replace(self, blocks=self.blocks.materialized(), is_stored=True)
 
     def where(self, condition: Column | str) -> SequenceDatabase:
         """The sequences whose key columns satisfy ``condition``."""
         sizes = self.sizes.where(condition)
-        census = _census(sizes, self.keys)
+        census = totals(sizes, **_census(sizes, self.keys))
         blocks = self.blocks.map(lambda part: part.where(condition))
         blocks = blocks if census.n_split else blocks.only_whole()
         return SequenceDatabase(blocks, sizes, census.n_sequences, census.n_split, self.is_stored)
@@ -149,23 +150,23 @@ class SequenceDatabase:
 
     def numbered_events(self) -> DataFrame:
         """:meth:`events` with ``event_no``, which counts each sequence's events from 1."""
-        blocks = self.blocks.with_carry(summary="bigint(size(events))", combine="a + b", start="0L")
+        blocks = self.blocks.with_carry("bigint(size(events))", SqlFold("0L", "a + b"))
         placed = blocks.rows().selectExpr(*self.keys, "carry", "posexplode(events) AS (position, event)")
         return placed.selectExpr(*self.keys, "carry + position + 1 AS event_no", "event.*")
 
 
-def _census(sizes: DataFrame, keys: Sequence[str]) -> Row:
-    return totals(
-        sizes,
+def _census(sizes: DataFrame, keys: Sequence[str]) -> dict[str, str]:
+    """The aggregates over ``sizes`` that decide how sequences are laid out."""
+    return dict(
         n_sequences="count(*)",
         n_rows="coalesce(sum(n_rows), 0)",
         most_rows="max(n_rows)",
         n_split="count_if(is_split)",
-        split_rows="coalesce(sum(n_rows) FILTER (WHERE is_split), 0)",
-        split_key_bytes=f"sum({row_bytes(sizes.select(*keys))}) FILTER (WHERE is_split)",
-        split_eids="sum(double(last_eid) - first_eid) FILTER (WHERE is_split)",
-        first_eid="min(first_eid) FILTER (WHERE is_split)",
-        last_eid="max(last_eid) FILTER (WHERE is_split)",
+        split_rows="coalesce(sum(IF(is_split, n_rows, 0)), 0)",
+        split_key_bytes=f"sum(IF(is_split, {row_bytes(sizes.select(*keys))}, 0))",
+        split_eids="sum(IF(is_split, double(last_eid) - first_eid, 0))",
+        first_eid="min(IF(is_split, first_eid, NULL))",
+        last_eid="max(IF(is_split, last_eid, NULL))",
     )
 
 

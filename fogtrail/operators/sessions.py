@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fogtrail.operators.folds import SqlFold
 from fogtrail.operators.sequences import SequenceDatabase
 
 
@@ -37,11 +38,11 @@ def number_sessions(database: SequenceDatabase, max_pause: int = 30, max_events:
     joined = f"""IF({is_near("a.last_eid", "b.first_eid")},
         concat(slice(a.open, 1, size(a.open) - 1), array(element_at(a.open, -1) + b.open[0]), slice(b.open, 2, 1)),
         concat(a.open, b.open))"""
-    blocks = database.blocks.with_carry(
-        summary=stretch("events[0].eid", "element_at(events, -1).eid", own, "0L"),
-        combine=stretch("a.first_eid", "b.last_eid", joined, "a.closed + b.closed"),
+    fold = SqlFold(
         start="struct(bigint(NULL) AS first_eid, bigint(NULL) AS last_eid, array(0L) AS open, 0L AS closed)",
+        combine=stretch("a.first_eid", "b.last_eid", joined, "a.closed + b.closed"),
     )
+    blocks = database.blocks.with_carry(stretch("events[0].eid", "element_at(events, -1).eid", own, "0L"), fold)
     in_block = f"(PARTITION BY {', '.join(database.keys)}, block ORDER BY position)"
     so_far = in_block.replace(")", " ROWS UNBOUNDED PRECEDING)")
     follows = is_near(f"coalesce(lag(event.eid) OVER {in_block}, eid_before)", "event.eid")

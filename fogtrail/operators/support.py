@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from fogtrail.functions import patterns as P
 from fogtrail.functions.probability import DEFAULT_DECIMALS, DEFAULT_MIN_SUPPORT, at_least_one, reaches
 from fogtrail.operators.blocks import Blocks
-from fogtrail.operators.distribution import broadcast_if_small
+from fogtrail.operators.distribution import join_side
 from fogtrail.operators.matching import match_patterns, match_requests
 from fogtrail.operators.recurrence import PROGRESS, completed
 from fogtrail.operators.scan import PatternScan
@@ -45,8 +45,8 @@ def answer_lookups(database: SequenceDatabase, lookups: DataFrame) -> DataFrame:
     asked = lookups.withColumn("pattern", F.when(P.is_well_formed(), P.normal_form()))
     is_complete = F.expr(" AND ".join(f"{name} IS NOT NULL" for name in request))
     requests = materialize(asked.where(is_complete).select(*request).distinct())
-    scores = materialize(completed(PROGRESS.final_states(match_requests(database.stored().blocks, requests))))
-    answered = asked.where(is_complete).join(broadcast_if_small(scores), request, "left")
+    scores = join_side(completed(PROGRESS.final_states(match_requests(database.stored().blocks, requests))))
+    answered = asked.where(is_complete).join(scores, request, "left")
     everything = answered.unionByName(asked.where(~is_complete), allowMissingColumns=True)
     return everything.withColumn("prob", F.expr("IF(pattern IS NULL, NULL, coalesce(prob, 0D))"))
 

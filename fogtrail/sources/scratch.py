@@ -5,7 +5,8 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, Row, SparkSession
+from pyspark.sql import functions as F
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -31,3 +32,10 @@ def materialize(frame: DataFrame) -> DataFrame:
     """Compute ``frame`` now, once, and cut its lineage with a reliable checkpoint."""
     shared_folder(frame.sparkSession)
     return frame.checkpoint()
+
+
+def materialize_with_totals(frame: DataFrame, **aggregates: str) -> tuple[DataFrame, Row]:
+    """:func:`materialize`, evaluating named SQL aggregates over the rows as they are written."""
+    observation = Observation()
+    stored = materialize(frame.observe(observation, *(F.expr(f"{sql} AS {name}") for name, sql in aggregates.items())))
+    return stored, Row(**observation.get)

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from fogtrail.functions.evaluation import double, once
 from fogtrail.functions.probability import DEFAULT_PROBABILITY, check_probability
 from fogtrail.operators.distribution import with_min_partitions
+from fogtrail.operators.folds import SqlFold
 from fogtrail.operators.records import order_events
 from fogtrail.operators.sequences import SequenceDatabase
 
@@ -99,7 +100,7 @@ def list_sequences(database: SequenceDatabase) -> DataFrame:
     if blocks.split is not None:
         sums = (f"a.{name} + b.{name}" for name in ("n_events", "n_items", "expected_events"))
         joined = listing("concat_ws(';', a.line, b.line)", *sums)
-        listed = listed.union(blocks.merge_split(own, joined, listing("string(NULL)", "0L", "0L", "0D")))
+        listed = listed.union(blocks.merge_split(own, SqlFold(listing("string(NULL)", "0L", "0L", "0D"), joined)))
     return listed.select(*blocks.keys, "merged.*")
 
 

@@ -10,6 +10,7 @@ from typing import Any, NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fogtrail.operators.distribution import top_per_group
 from fogtrail.sources import folders
 
 MARKER = "_COMMITTED"
@@ -62,7 +63,7 @@ class VersionedTable:
         changes = load(chain[1:], f"{self.schema}, version bigint, is_deleted boolean")
         latest = changes
         if len(chain) > 2:
-            latest = changes.groupBy(*self.key).agg(F.max_by(F.struct("*"), "version").alias("row")).select("row.*")
+            latest = top_per_group(changes, self.key, [F.desc("version")], 1)
         untouched = snapshot.join(changes, self.key, "left_anti").select(snapshot.columns)
         return untouched.unionByName(latest.where("NOT is_deleted").select(snapshot.columns))
 
