@@ -1,0 +1 @@
+"""Variants of mining, and reports on mined or watched patterns."""

@@ -12,14 +12,19 @@ from fogtrail.operators.support import containment, expected_support
 
 
 def holdout_retention(
-    mined: SequenceDatabase, held_out: SequenceDatabase, min_support: Threshold | float, max_length: int = DEFAULT_MAX_LENGTH
+    mined: SequenceDatabase,
+    held_out: SequenceDatabase,
+    min_support: Threshold | float,
+    max_length: int = DEFAULT_MAX_LENGTH,
 ) -> DataFrame:
     """Mine one database and recount its patterns in another.
 
     ``retention`` is the ratio of the two rates: near 1 for a pattern that generalises, and null if
     nothing was held out.
     """
-    both = _mine_and_recount(mined, held_out, min_support, max_length).toDF("pattern", "mined_support", "holdout_support")
+    both = _mine_and_recount(mined, held_out, min_support, max_length).toDF(
+        "pattern", "mined_support", "holdout_support"
+    )
     retention = f"try_divide(holdout_support, {held_out.n_sequences}) / (mined_support / {mined.n_sequences})"
     return both.withColumn("retention", F.expr(retention))
 
@@ -32,7 +37,9 @@ def contrast_patterns(
     max_length: int = DEFAULT_MAX_LENGTH,
 ) -> DataFrame:
     """The patterns frequent among ``cases`` whose rate there is ``min_growth`` times that among ``controls``."""
-    both = _mine_and_recount(cases, controls, min_support, max_length).toDF("pattern", "case_support", "control_support")
+    both = _mine_and_recount(cases, controls, min_support, max_length).toDF(
+        "pattern", "case_support", "control_support"
+    )
     growth = _rate("case_support", cases.n_sequences) / _rate("control_support", controls.n_sequences)
     return both.withColumn("growth", growth).where(reaches("growth", min_growth))
 
@@ -54,7 +61,9 @@ def emerging_patterns(
     both = scores.groupBy("pattern").agg(
         F.expr(f"sum(IF({is_late}, 0, prob)) AS early_support"), F.expr(f"sum(IF({is_late}, prob, 0)) AS late_support")
     )
-    both = both.withColumn("growth", _rate("late_support", n_late) / _rate("early_support", database.n_sequences - n_late))
+    both = both.withColumn(
+        "growth", _rate("late_support", n_late) / _rate("early_support", database.n_sequences - n_late)
+    )
     return both.where(reaches("greatest(growth, 1 / growth)", min_change))
 
 

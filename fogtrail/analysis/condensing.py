@@ -6,10 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fogtrail.functions import patterns as P
-from fogtrail.functions.evaluation import once
 from fogtrail.functions.probability import reaches
-from fogtrail.operators.distribution import local_table, spread, union_all
-from fogtrail.sources.scratch import materialize
+from fogtrail.scaling.distribution import local_table, spread, union_all
+from fogtrail.scaling.scratch import materialize
 
 
 def closed_patterns(patterns: DataFrame, ratio: float = 0.95) -> DataFrame:
@@ -44,11 +43,11 @@ def representatives(scores: DataFrame, n: int) -> DataFrame:
     keys = scores.drop("pattern", "prob").columns
     held = spread(scores, keys).groupBy(*keys).agg(F.expr("collect_list(struct(pattern, prob)) AS held"))
     held = materialize(held.select("held"))
-    covered = once("aggregate(held, 0D, (best, h) -> IF(array_contains(picked, h.pattern), greatest(best, h.prob), best))")
     picks: list[tuple[str, int, float]] = []
     while len(picks) < n:
-        marked = held.withColumn("picked", F.split(F.lit("||".join(pick[0] for pick in picks)), r"\|\|"))
-        rises = marked.selectExpr("held", f"{covered} AS covered").selectExpr("covered", "inline(held)")
+        picked = F.filter("held", lambda score: score.pattern.isin([pattern for pattern, *_ in picks]))
+        covered = F.coalesce(F.array_max(picked.prob), F.lit(0.0)).alias("covered")
+        rises = held.select("held", covered).select("covered", F.inline("held"))
         gains = rises.where("prob > covered").groupBy("pattern").agg(F.expr("sum(prob - covered) AS gain"))
         best = gains.where("round(gain, 6) > 0").orderBy(F.round("gain", 6).desc(), "pattern").first()
         if best is None:

@@ -8,11 +8,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fogtrail.functions.probability import Threshold, lowest_passing, reaches
-from fogtrail.operators.distribution import broadcast_if_small
 from fogtrail.operators.mining import DEFAULT_MAX_LENGTH, mine
 from fogtrail.operators.sequences import SequenceDatabase
 from fogtrail.operators.support import containment
-from fogtrail.sources.scratch import materialize
+from fogtrail.scaling.distribution import broadcast_if_small
+from fogtrail.scaling.scratch import materialize
 
 # A count lies within ``reach`` of its mean but for less than 1e-7. On a window that wide, its
 # characteristic function has died away after this many harmonics, whatever the variance.
@@ -21,7 +21,10 @@ HARMONICS = 32
 
 
 def mine_probably_frequent(
-    database: SequenceDatabase, min_count: Threshold | float, confidence: float = 0.9, max_length: int = DEFAULT_MAX_LENGTH
+    database: SequenceDatabase,
+    min_count: Threshold | float,
+    confidence: float = 0.9,
+    max_length: int = DEFAULT_MAX_LENGTH,
 ) -> DataFrame:
     """``pattern``, ``support`` and ``frequentness`` where the count reaches ``min_count`` with ``confidence``.
 
@@ -45,7 +48,9 @@ def count_tails(scores: DataFrame, needed: int) -> DataFrame:
     aggregates. Inverting it gives the tail to about six decimals without gathering a pattern's scores.
     """
     scores = materialize(scores.select("pattern", "prob"))
-    moments = scores.groupBy("pattern").agg(F.expr("sum(prob) AS support"), F.expr("sum(prob * (1 - prob)) AS variance"))
+    moments = scores.groupBy("pattern").agg(
+        F.expr("sum(prob) AS support"), F.expr("sum(prob * (1 - prob)) AS variance")
+    )
     # Of the ``width`` counts in the window, the last ``n_enough`` are at least ``needed``.
     windows = materialize(
         moments.selectExpr(

@@ -7,6 +7,7 @@ one's. Any such choice of events counts, and other events may lie in between.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,29 +15,30 @@ from pyspark.sql import functions as F
 from fogtrail.functions import patterns as P
 from fogtrail.functions.probability import Threshold
 from fogtrail.kernels import gaps
-from fogtrail.limits import Limits
-from fogtrail.operators.distribution import join_side, map_batches, spread, top_per_group, union_all
+from fogtrail.operators.blocks import Blocks
 from fogtrail.operators.matching import match_patterns
 from fogtrail.operators.mining import mine
 from fogtrail.operators.recurrence import N_ELEMENTS
 from fogtrail.operators.sequences import SequenceDatabase
 from fogtrail.operators.support import filter_frequent, score_blocks, sum_scores
-from fogtrail.sources.scratch import materialize
+from fogtrail.scaling.distribution import join_side, map_batches, spread, top_per_group, union_all
+from fogtrail.scaling.limits import Limits
+from fogtrail.scaling.scratch import materialize, materialize_with_totals
 
+SCORE = "max_gap bigint, prob double"
 USEFUL_STEPS = "steps array<struct<eid: bigint, prob: double, reach: array<bigint>>>"
-WAITING = "array<struct<until: array<bigint>, weight: double>>"
+STATE = "prob double, waiting array<struct<until: array<bigint>, weight: double>>"
 
 
 def close_containment(database: SequenceDatabase, patterns: DataFrame, max_gaps: Sequence[int]) -> DataFrame:
     """Keys, ``pattern``, ``max_gap`` and the positive ``prob`` of at least one close occurrence."""
     if min(max_gaps) < 1:
         raise ValueError(f"a gap limit must be at least 1, got {min(max_gaps)}")
-    database, limit = database.stored(), F.explode(F.lit(sorted(set(max_gaps))))
-    runs = match_patterns(database.blocks, patterns).map(lambda part: part.withColumn("max_gap", limit), "max_gap")
-    scores = map_batches(runs.whole, runs.keys, ["steps"], gaps.run_probabilities, "prob double")
-    if runs.split is not None:
-        possible = join_side(score_blocks(database.blocks.only_split(), patterns).drop("prob"))
-        scores = scores.unionByName(_score_split(materialize(runs.split.join(possible, possible.columns, "left_semi")), list(runs.keys)))
+    blocks, max_gaps = database.blocks, sorted(set(max_gaps))
+    task = partial(gaps.run_probabilities, max_gaps=max_gaps)
+    scores = match_patterns(blocks.only_whole(), patterns, task, SCORE).whole.drop("block")
+    if blocks.split is not None:
+        scores = scores.unionByName(_score_split(blocks.only_split().materialized(), patterns, max_gaps))
     return scores.where("prob > 0")
 
 
@@ -54,16 +56,20 @@ def mine_close_patterns(
     return unlimited.where(P.n_elements() == 1).unionByName(frequent)
 
 
-def _score_split(runs: DataFrame, keys: list[str]) -> DataFrame:
+def _score_split(blocks: Blocks, patterns: DataFrame, max_gaps: list[int]) -> DataFrame:
     """Score runs that span blocks.
 
     Occurrences inside different blocks are independent, and in a long sequence they usually make the
     pattern certain already. The other runs have few close occurrences, which are followed in order.
     """
-    inside = map_batches(runs, keys, ["steps"], gaps.run_probabilities, "prob double")
-    missed = materialize(inside.groupBy(*keys).agg(F.product(1 - F.col("prob")).alias("missed")))
+    run_keys = [*blocks.keys, "pattern"]
+    keys = [*run_keys, "max_gap"]
+    inside = match_patterns(blocks, patterns, partial(gaps.run_probabilities, max_gaps=max_gaps, keys=keys), SCORE)
+    missed = materialize(inside.split.groupBy(*keys).agg(F.product(1 - F.col("prob")).alias("missed")))
     is_certain = F.col("missed") < gaps.NEGLIGIBLE
-    followed = _follow(_useful_cells(runs.join(missed.where(~is_certain), keys, "left_semi"), keys), keys)
+    undecided = join_side(missed.where(~is_certain).join(score_blocks(blocks, patterns), run_keys, "left_semi"))
+    runs = match_patterns(blocks, undecided).split.join(undecided, run_keys)
+    followed = _follow(_useful_cells(runs, keys), keys)
     return missed.where(is_certain).select(*keys, F.lit(1.0).alias("prob")).unionByName(followed)
 
 
@@ -71,7 +77,7 @@ def _useful_cells(runs: DataFrame, keys: list[str]) -> DataFrame:
     """The steps that are part of a close occurrence, in cells of eids that each see their neighbours."""
     span = f"bigint(max_gap) * ({N_ELEMENTS} - 1) AS span"
     steps = runs.selectExpr(*keys, span, f"8 * span + {Limits.of(runs.sparkSession).block_events} AS width", "steps")
-    near = "sequence((s.eid - span) div width, (s.eid + span) div width)"
+    near = "sequence(coalesce(try_add(s.eid, -span), s.eid) div width, coalesce(try_add(s.eid, span), s.eid) div width)"
     copies = steps.selectExpr("*", f"explode(array_distinct(flatten(transform(steps, s -> {near})))) AS cell")
     copies = copies.withColumn("steps", F.expr(f"filter(steps, s -> array_contains({near}, cell))"))
     cell = [*keys, "width", "cell"]
@@ -86,21 +92,21 @@ def _follow(cells: DataFrame, keys: list[str]) -> DataFrame:
     per_leg = Limits.of(cells.sparkSession).fan_in
     nothing_yet = f"array(struct(array_repeat(bigint(NULL), {N_ELEMENTS} - 1) AS until, 1D AS weight))"
     states, finished = None, []
-    while states is None or not states.isEmpty():
-        leg = top_per_group(cells, keys, ["cell"], per_leg).groupBy(*keys).agg(
-            F.expr("flatten(sort_array(collect_list(steps))) AS steps"),
-            F.expr(f"IF(count(*) = {per_leg}, max(cell), NULL) AS paused_at"),
+    while True:
+        leg = top_per_group(cells, keys, ["cell"], per_leg + 1).groupBy(*keys).agg(
+            F.expr(f"flatten(sort_array(collect_list(IF(place <= {per_leg}, steps, NULL)))) AS steps"),
+            F.expr(f"max(IF(place > {per_leg}, cell, NULL)) AS next_cell"),
         )
         if states is None:
             leg = leg.selectExpr("*", "0D AS prob", f"{nothing_yet} AS waiting")
         else:
-            leg = leg.join(states.drop("paused_at"), keys)
-        state = f"prob double, waiting {WAITING}"
-        moved = materialize(map_batches(leg, [*keys, "paused_at"], ["prob", "waiting", "steps"], gaps.continue_runs, state))
-        goes_on = F.expr("paused_at IS NOT NULL AND size(waiting) > 0")
-        finished.append(moved.where(~goes_on).select(*keys, "prob"))
+            leg = leg.join(states.drop("next_cell"), keys)
+        moved = map_batches(leg, [*keys, "next_cell"], ["prob", "waiting", "steps"], gaps.continue_runs, STATE)
+        goes_on = "next_cell IS NOT NULL AND size(waiting) > 0"
+        moved, (n_unfinished,) = materialize_with_totals(moved, n=f"count_if({goes_on})")
+        finished.append(moved.where(f"NOT ({goes_on})").select(*keys, "prob"))
+        if not n_unfinished:
+            return union_all(finished)
         states = moved.where(goes_on)
-        if not states.isEmpty():
-            ahead = cells.join(states.select(*keys, "paused_at"), keys).where("cell > paused_at")
-            cells = materialize(ahead.drop("paused_at"))
-    return union_all(finished)
+        ahead = cells.join(join_side(states.select(*keys, "next_cell")), keys).where("cell >= next_cell")
+        cells = materialize(ahead.drop("next_cell"))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fogtrail.functions.evaluation import double, once
+from fogtrail.functions.evaluation import double
 from fogtrail.functions.probability import lowest_passing
 from fogtrail.operators.folds import SqlFold
 from fogtrail.operators.matching import match_patterns
@@ -32,7 +32,8 @@ FIRST_COMPLETION = Recurrence(
     size=f"{PROGRESS.size} + 1",
     slot=f"""CASE
         WHEN k < size(x) - 1 THEN {PROGRESS.slot}
-        WHEN s.hits[k - 2] THEN old + s.prob * (x[k - 2] - x[k - 1]) * coalesce(try_subtract(s.eid, origin), double(s.eid) - origin)
+        WHEN s.hits[k - 2] THEN old + s.prob * (x[k - 2] - x[k - 1])
+            * coalesce(try_subtract(s.eid, origin), double(s.eid) - origin)
         ELSE old END""",
 )
 
@@ -60,7 +61,7 @@ def completion_times(database: SequenceDatabase, patterns: DataFrame) -> DataFra
     It is averaged over the cases in which the pattern occurs.
     """
     blocks = database.blocks.with_carry("events[0].eid", SqlFold("bigint(NULL)", "coalesce(a, b)"))
-    blocks = blocks.map(lambda part: part.selectExpr("* EXCEPT (carry)", "coalesce(carry, events[0].eid) AS origin"))
+    blocks = blocks.select("* EXCEPT (carry)", "coalesce(carry, events[0].eid) AS origin")
     states = FIRST_COMPLETION.final_states(match_patterns(blocks, patterns))
     sums = states.groupBy("pattern").agg(
         F.expr("sum(element_at(state, -2)) AS support"), F.expr("sum(element_at(state, -1)) AS total_wait")
@@ -78,7 +79,8 @@ def first_alerts(database: SequenceDatabase, patterns: DataFrame, level: float)
     """Per sequence and pattern, the first ``alert_eid`` by which it has a ``prob`` of at least ``level``."""
     if not 0 < level <= 1:
         raise ValueError(f"an alert level must lie in (0, 1], got {level}")
-    traced = PROGRESS.running_states(match_patterns(database.blocks, patterns))
+    is_past = f"element_at(x, -1) >= {double(level)}"
+    traced = PROGRESS.running_states(match_patterns(database.blocks, patterns), until=is_past)
     bar = double(max(lowest_passing(level, decimals=12), level / 2))
     alerts = f"""slice(filter(
         transform(steps, (s, i) -> struct(s.eid AS alert_eid, least(element_at(states[i + 1], -1), 1D) AS prob)),

@@ -7,12 +7,12 @@ from pyspark.sql import functions as F
 
 from fogtrail.functions import patterns as P
 from fogtrail.functions.probability import DEFAULT_MIN_SUPPORT, reaches
-from fogtrail.operators.distribution import join_side, tiled_join
 from fogtrail.operators.matching import match_requests
 from fogtrail.operators.recurrence import N_ELEMENTS, Recurrence, completed
 from fogtrail.operators.sequences import SequenceDatabase
 from fogtrail.operators.support import containment, filter_frequent, sum_scores
-from fogtrail.sources.scratch import materialize
+from fogtrail.scaling.distribution import join_side, tiled_join
+from fogtrail.scaling.scratch import materialize
 
 # The run's pattern is both patterns end to end, the first with ``n_left`` elements. Slot
 # ``j * (n_left + 1) + i`` is the probability that i elements of the first and j of the second have occurred.
@@ -27,7 +27,9 @@ JOINT_PROGRESS = Recurrence(
 CERTAIN = 1 - 1e-14
 
 
-def joint_support(database: SequenceDatabase, patterns: DataFrame, min_support: float = DEFAULT_MIN_SUPPORT) -> DataFrame:
+def joint_support(
+    database: SequenceDatabase, patterns: DataFrame, min_support: float = DEFAULT_MIN_SUPPORT
+) -> DataFrame:
     """``left_pattern <= right_pattern`` with the expected number of sequences that hold both, and ``jaccard``.
 
     Two patterns may use the same events, so in general they are followed through a sequence together.
@@ -37,8 +39,12 @@ def joint_support(database: SequenceDatabase, patterns: DataFrame, min_support:
     scores = materialize(containment(database, patterns))
     supports = join_side(filter_frequent(sum_scores(scores), min_support).drop("n_sids"))
     scores = scores.join(supports, "pattern", "left_semi")
-    left, right = (scores.selectExpr(*keys, f"pattern AS {side}_pattern", f"prob AS {side}_prob") for side in ("left", "right"))
-    pairs = materialize(tiled_join(left, right, keys, "left_pattern", "right_pattern").where("left_pattern <= right_pattern"))
+    left, right = (
+        scores.selectExpr(*keys, f"pattern AS {side}_pattern", f"prob AS {side}_prob") for side in ("left", "right")
+    )
+    pairs = materialize(
+        tiled_join(left, right, keys, "left_pattern", "right_pattern").where("left_pattern <= right_pattern")
+    )
 
     names = ["left_pattern", "right_pattern"]
     is_implied = F.expr(f"left_pattern = right_pattern OR greatest(left_prob, right_prob) >= {CERTAIN}D")

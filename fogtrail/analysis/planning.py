@@ -11,10 +11,10 @@ from pyspark.sql import functions as F
 from fogtrail.functions import patterns as P
 from fogtrail.functions.evaluation import double
 from fogtrail.functions.probability import Threshold, reaches
-from fogtrail.operators.distribution import concurrently, local_table
 from fogtrail.operators.mining import DEFAULT_MAX_LENGTH, mine
 from fogtrail.operators.sequences import SequenceDatabase
-from fogtrail.sources.scratch import materialize
+from fogtrail.scaling.distribution import concurrently, local_table
+from fogtrail.scaling.scratch import materialize
 
 
 def length_profile(database: SequenceDatabase) -> DataFrame:
@@ -39,7 +39,9 @@ def length_profile(database: SequenceDatabase) -> DataFrame:
     )
 
 
-def level_report(database: SequenceDatabase, min_support: Threshold | float, max_length: int = DEFAULT_MAX_LENGTH) -> DataFrame:
+def level_report(
+    database: SequenceDatabase, min_support: Threshold | float, max_length: int = DEFAULT_MAX_LENGTH
+) -> DataFrame:
     """Per ``length`` that has candidates: ``n_candidates``, ``n_frequent`` and their ``max_support``.
 
     Candidates are counted without being listed: F frequent items give 3F(F-1)/2 pairs, and later each
@@ -48,9 +50,13 @@ def level_report(database: SequenceDatabase, min_support: Threshold | float, max
     database = database.stored()
     patterns = mine(database, min_support, max_length)
     frequent = patterns.groupBy("length").agg(F.expr("count(*) AS n_frequent"), F.expr("max(support) AS max_support"))
-    items = database.events().selectExpr("explode(items) AS item").selectExpr("1 AS length", "count(DISTINCT item) AS n_candidates")
+    items = database.events().selectExpr("explode(items) AS item").selectExpr(
+        "1 AS length", "count(DISTINCT item) AS n_candidates"
+    )
     pairs = frequent.where("length = 1").selectExpr("2", "3 * n_frequent * (n_frequent - 1) div 2")
-    sides = patterns.where("length > 1").select("length", F.posexplode(F.array(P.drop_first(), P.drop_last())).alias("side", "overlap"))
+    sides = patterns.where("length > 1").select(
+        "length", F.posexplode(F.array(P.drop_first(), P.drop_last())).alias("side", "overlap")
+    )
     joins = sides.groupBy("length", "overlap").agg(F.expr("count_if(side = 0) * count_if(side = 1) AS n"))
     longer = joins.groupBy(F.expr("length + 1")).agg(F.sum("n"))
     levels = items.union(pairs).union(longer).where(f"n_candidates > 0 AND length <= {max_length}")
@@ -63,7 +69,9 @@ def threshold_sweep(
     """Per ``label`` of a threshold and ``length``, how many patterns reach it. Only the lowest is mined."""
     levels = {label: Threshold.of(threshold).at(database.n_sequences) for label, threshold in thresholds.items()}
     listed = ", ".join(f"struct({label} AS label, {double(level)} AS min_support)" for label, level in levels.items())
-    patterns = mine(database, min(levels.values()), max_length).selectExpr("length", "support", f"inline(array({listed}))")
+    patterns = mine(database, min(levels.values()), max_length).selectExpr(
+        "length", "support", f"inline(array({listed}))"
+    )
     return (
         patterns.where(reaches("support", F.col("min_support")))
         .groupBy("label", "length", "min_support")
@@ -88,7 +96,9 @@ def mine_sample(
         raise ValueError(f"the sampling rate must lie in (0, 1], got {rate}")
     n_sequences = rows.select("sid").distinct().count()
     rate = min(1.0, max(rate, min_sequences / max(n_sequences, 1)))
-    sample = SequenceDatabase.from_rows(rows.where(f"pmod(xxhash64(sid, {seed}), {1 << 40}) < {double(rate * (1 << 40))}"))
+    sample = SequenceDatabase.from_rows(
+        rows.where(f"pmod(xxhash64(sid, {seed}), {1 << 40}) < {double(rate * (1 << 40))}")
+    )
     patterns = mine(sample, Threshold.of(min_support).at(n_sequences) * rate, max_length)
     return patterns.select("pattern", (F.col("support") / rate).alias("est_support"))
 
@@ -102,7 +112,9 @@ def pair_volume(rows: DataFrame, sample_pairs: int = 10_000) -> DataFrame:
     spark = rows.sparkSession
     spans, members, n_items = concurrently(
         spark,
-        lambda: materialize(rows.groupBy("sid", "item").agg(F.expr("min(eid) AS first_eid"), F.expr("max(eid) AS last_eid"))),
+        lambda: materialize(
+            rows.groupBy("sid", "item").agg(F.expr("min(eid) AS first_eid"), F.expr("max(eid) AS last_eid"))
+        ),
         lambda: materialize(rows.select("sid", "eid", "item").distinct()),
         rows.select("item").distinct().count,
     )
@@ -111,7 +123,9 @@ def pair_volume(rows: DataFrame, sample_pairs: int = 10_000) -> DataFrame:
         lambda: _count_pairs(members, ["sid", "eid"], "a.item < b.item", n_items, sample_pairs),
         lambda: _count_pairs(spans, ["sid"], "a.item != b.item AND a.first_eid < b.last_eid", n_items, sample_pairs),
     )
-    return local_table(spark, [("item", n_items), ("itemset", n_itemsets), ("sequence", n_sequences)], "kind string, n_estimate bigint")
+    return local_table(
+        spark, [("item", n_items), ("itemset", n_itemsets), ("sequence", n_sequences)], "kind string, n_estimate bigint"
+    )
 
 
 def _count_pairs(held: DataFrame, group: Sequence[str], is_pair: str, n_items: int, sample_pairs: int) -> int:

@@ -24,7 +24,9 @@ def sequential_rules(patterns: DataFrame, n_sequences: int, min_confidence: floa
         rules = rules.join(patterns.selectExpr(f"pattern AS {part}", f"support AS {part}_support"), part)
     rules = rules.withColumn("confidence", F.expr("support / antecedent_support"))
     lift = f"confidence * {n_sequences} / consequent_support AS lift"
-    return rules.where(reaches("confidence", min_confidence)).selectExpr("antecedent", "consequent", "support", "confidence", lift)
+    return rules.where(reaches("confidence", min_confidence)).selectExpr(
+        "antecedent", "consequent", "support", "confidence", lift
+    )
 
 
 def mine_precursors(

@@ -14,11 +14,11 @@ from fogtrail.functions import patterns as P
 from fogtrail.functions.evaluation import double
 from fogtrail.functions.probability import Threshold
 from fogtrail.operators.blocks import Blocks
-from fogtrail.operators.distribution import totals, with_rank
 from fogtrail.operators.mining import DEFAULT_MAX_LENGTH, mine
-from fogtrail.operators.sequences import SequenceDatabase
+from fogtrail.operators.sequences import SequenceDatabase, events_with
 from fogtrail.operators.support import containment, score_blocks
-from fogtrail.sources.scratch import materialize
+from fogtrail.scaling.distribution import totals, with_rank
+from fogtrail.scaling.scratch import materialize
 
 
 def significant_patterns(
@@ -77,8 +77,8 @@ def log_normal_tail(z: str) -> str:
 def _shuffled_scores(database: SequenceDatabase, patterns: DataFrame, n_shuffles: int, seed: int) -> DataFrame:
     """Scores after giving every event a hash as its eid. Only long sequences need a shuffle for that."""
     keys = (*database.keys, "shuffle_no")
-    copies = database.blocks.map(lambda part: part.withColumn("shuffle_no", F.expr(f"explode(sequence(1, {n_shuffles}))")))
-    moved = f"transform(events, e -> struct(xxhash64({', '.join(keys)}, e.eid, {seed}) AS eid, e.items AS items, e.prob AS prob))"
+    copies = database.blocks.select("*", f"explode(sequence(1, {n_shuffles})) AS shuffle_no")
+    moved = events_with(eid=f"xxhash64({', '.join(keys)}, e.eid, {seed})")
     scores = score_blocks(Blocks(keys, copies.whole.withColumn("events", F.expr(f"sort_array({moved})"))), patterns)
     if copies.split is None:
         return scores

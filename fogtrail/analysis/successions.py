@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 from fogtrail.functions.probability import DEFAULT_MIN_SUPPORT, reaches
 from fogtrail.kernels.successions import succession_counts
 from fogtrail.operators.blocks import Blocks
-from fogtrail.operators.distribution import map_batches
 from fogtrail.operators.folds import SqlFold
 from fogtrail.operators.sequences import SequenceDatabase
+from fogtrail.scaling.distribution import map_batches
 
 # The end of a stretch of events: ``quiet`` is the probability that none of them exists, and ``latest``
 # gives each item's probability of being in the latest one that does.
@@ -64,11 +64,15 @@ def _latest_in_block(part: DataFrame, keys: Sequence[str]) -> DataFrame:
     later = Window.partitionBy(*keys, "block").orderBy(F.desc("eid")).rowsBetween(Window.unboundedPreceding, -1)
     blocks = part.selectExpr("*", "aggregate(events, 1D, (quiet, e) -> quiet * (1 - e.prob)) AS quiet")
     events = blocks.select(*keys, "block", "quiet", F.inline("events"))
-    events = events.withColumn("weight", F.col("prob") * F.coalesce(F.product(1 - F.col("prob")).over(later), F.lit(1.0)))
+    events = events.withColumn(
+        "weight", F.col("prob") * F.coalesce(F.product(1 - F.col("prob")).over(later), F.lit(1.0))
+    )
     held = events.where("weight > 0").withColumn("item", F.explode("items"))
     return held.groupBy(*keys, "block", "quiet", "item").agg(F.expr("sum(weight) AS weight"))
 
 
 def _endings(blocks: Blocks) -> Blocks:
     ending = F.expr("struct(first(quiet) AS quiet, map_from_entries(collect_list((item, weight))) AS latest) AS ending")
-    return blocks.only_split().map(lambda part: _latest_in_block(part, blocks.keys).groupBy(*blocks.keys, "block").agg(ending))
+    return blocks.only_split().map(
+        lambda part: _latest_in_block(part, blocks.keys).groupBy(*blocks.keys, "block").agg(ending)
+    )

@@ -6,17 +6,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fogtrail.functions import patterns as P
-from fogtrail.operators.distribution import totals, with_rank
 from fogtrail.operators.mining import DEFAULT_MAX_LENGTH, mine
 from fogtrail.operators.sequences import SequenceDatabase
 from fogtrail.operators.support import expected_support
-from fogtrail.sources.scratch import materialize
+from fogtrail.scaling.distribution import totals, with_rank
+from fogtrail.scaling.scratch import materialize
 
 DECIMALS = 6
 TIE_WIDTH = 10.0**-DECIMALS
 
 
-def mine_top_k(database: SequenceDatabase, k: int, min_length: int = 3, max_length: int = DEFAULT_MAX_LENGTH) -> DataFrame:
+def mine_top_k(
+    database: SequenceDatabase, k: int, min_length: int = 3, max_length: int = DEFAULT_MAX_LENGTH
+) -> DataFrame:
     """The first ``k`` patterns by support, rounded to six decimals, and then by spelling, with their ``place``.
 
     A pattern without its last item has no less support and is spelled earlier. So beyond the shortest
@@ -33,7 +35,9 @@ def mine_top_k(database: SequenceDatabase, k: int, min_length: int = 3, max_leng
     leaders = materialize(shortest.orderBy(*order).limit(k))
     for length in range(min_length, max_length):
         growing = P.length() == length
-        state = totals(leaders.withColumn("grows", growing), n="count(*)", n_growing="count_if(grows)", last="min(support)")
+        state = totals(
+            leaders.withColumn("grows", growing), n="count(*)", n_growing="count_if(grows)", last="min(support)"
+        )
         if not state.n_growing:
             break
         promising = endings.where(F.col("support") >= (state.last - TIE_WIDTH if state.n == k else 0))

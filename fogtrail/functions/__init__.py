@@ -1,0 +1 @@
+"""Column expressions over patterns and probabilities."""

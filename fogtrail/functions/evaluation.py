@@ -1,4 +1,4 @@
-"""Control over how often Spark evaluates an expression."""
+"""Small helpers for expressions that are written as SQL text."""
 
 
 def once(sql: str) -> str:
@@ -10,6 +10,11 @@ def once(sql: str) -> str:
     return f"explode(array({sql}))"
 
 
+def let(name: str, value: str, body: str) -> str:
+    """SQL that evaluates ``value`` once, and then ``body`` with that value bound to ``name``."""
+    return f"transform(array({value}), {name} -> {body})[0]"
+
+
 def double(value: float) -> str:
     """A Python number as an exact SQL double."""
     return f"double('{float(value)!r}')"

@@ -1,0 +1 @@
+"""Batch jobs that take paths, write their results and set bad input aside."""

@@ -7,16 +7,21 @@ from pyspark.sql import DataFrame, SparkSession
 from fogtrail.functions.probability import Threshold
 from fogtrail.jobs.event_stores import EventStore
 from fogtrail.jobs.maintenance import MaintainedPatterns
-from fogtrail.operators.distribution import distinct_keys
 from fogtrail.operators.mining import DEFAULT_MAX_LENGTH
 from fogtrail.operators.sequences import SequenceDatabase
+from fogtrail.scaling.distribution import distinct_keys
 
 
 class GrowingDatabase:
     """An event ``store`` and its frequent ``patterns``, which always equal those of mining afresh."""
 
     def __init__(
-        self, spark: SparkSession, path: str, min_support: Threshold | float, max_length: int = DEFAULT_MAX_LENGTH, margin: float = 0.1
+        self,
+        spark: SparkSession,
+        path: str,
+        min_support: Threshold | float,
+        max_length: int = DEFAULT_MAX_LENGTH,
+        margin: float = 0.1,
     ) -> None:
         self.store = EventStore(spark, f"{path}/events")
         self.patterns = MaintainedPatterns(spark, f"{path}/patterns", min_support, max_length, margin)

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from fogtrail.operators.reviews import latest_reviews, unusable_reviews
 from fogtrail.operators.sequences import merge_events
+from fogtrail.scaling.distribution import distinct_keys
 from fogtrail.sources.tables import SCHEMAS
 from fogtrail.sources.versioned import VersionedTable
 
@@ -37,9 +38,11 @@ class EventStore:
 
     def merge(self, version: int, rows: DataFrame) -> None:
         """Insert the new events among usable item rows, and update the known ones."""
+        if version in self.table.versions:
+            return
         key = self.table.key
         arrived = merge_events(rows, self.keys, F.expr("count(*) AS n_rows"))
-        known = self.events(version, rows.select(*key)).select(*key, F.struct("*").alias("known"))
+        known = self.events(version, arrived.select(*key)).select(*key, F.struct("*").alias("known"))
         merged = arrived.join(known, key, "left").selectExpr(
             *key,
             "IF(known IS NULL, items, sort_array(array_union(known.items, items))) AS items",
@@ -78,7 +81,7 @@ class ReviewedEvents:
 
     def apply(self, version: int, reviews: DataFrame) -> None:
         """Apply each event's latest valid review, unless a later one applies already."""
-        judged = self.table.read(version, reviews.select("sid", "eid"))
+        judged = self.table.read(version, distinct_keys(reviews, ["sid", "eid"]))
         self.set_aside.replace(version, unusable_reviews(reviews, judged))
         newer = judged.withColumnRenamed("review", "applied").join(latest_reviews(reviews), ["sid", "eid"])
         newer = newer.where("applied IS NULL OR review > applied")

@@ -9,8 +9,8 @@ from fogtrail.functions.probability import DEFAULT_MIN_SUPPORT, DEFAULT_PROBABIL
 from fogtrail.operators.mining import DEFAULT_MAX_LENGTH, METHODS, check_options, mine
 from fogtrail.operators.observations import with_probability
 from fogtrail.operators.sequences import SequenceDatabase
+from fogtrail.scaling.scratch import materialize
 from fogtrail.sources import folders, text
-from fogtrail.sources.scratch import materialize
 from fogtrail.sources.tables import write_table
 
 DEFAULT_SPLITS = 10
@@ -81,11 +81,11 @@ def audit_sequence_lines(lines: DataFrame, quarantine: str, strict: bool = False
 
     Malformed lines are written to ``quarantine``. With ``strict``, any such line then fails the audit.
     """
-    judged = text.judge_sequence_lines(lines)
-    malformed = write_table(judged.where(F.col("status").isin(*text.MALFORMED)), quarantine)
+    malformed = write_table(text.parse_sequence_lines(lines).malformed, quarantine)
     if strict and not malformed.isEmpty():
         raise ValueError(f"{malformed.count()} lines are malformed; see {quarantine}")
-    return judged.groupBy("file_name", "status").agg(F.expr("count(*) AS n_lines"), F.expr("min(line_id) AS first_line_id"))
+    judged = text.judge_sequence_lines(lines).groupBy("file_name", "status")
+    return judged.agg(F.expr("count(*) AS n_lines"), F.expr("min(line_id) AS first_line_id"))
 
 
 def _read_triples(spark: SparkSession, source: str, quarantine: str) -> DataFrame:

@@ -16,7 +16,7 @@ from fogtrail.functions.probability import Threshold, lowest_passing
 from fogtrail.operators.mining import DEFAULT_MAX_LENGTH, mine
 from fogtrail.operators.sequences import SequenceDatabase
 from fogtrail.operators.support import containment, filter_frequent
-from fogtrail.sources.scratch import materialize
+from fogtrail.scaling.scratch import materialize
 from fogtrail.sources.versioned import VersionedTable
 
 
@@ -44,7 +44,9 @@ class WatchedScores:
 
     def __init__(self, spark: SparkSession, path: str, patterns: DataFrame) -> None:
         self.patterns = patterns
-        self.scores = VersionedTable(spark, f"{path}/scores", "sid bigint, pattern string, prob double", ["sid", "pattern"])
+        self.scores = VersionedTable(
+            spark, f"{path}/scores", "sid bigint, pattern string, prob double", ["sid", "pattern"]
+        )
         self._running = RunningSupport(spark, f"{path}/supports")
 
     def supports(self, before: int | None = None) -> DataFrame:
@@ -90,7 +92,8 @@ class MaintainedPatterns:
 
     def changes(self, version: int) -> DataFrame:
         """What a version did: ``old_support``, ``new_support`` and a ``status`` of added, dropped or kept."""
-        old, new = self.frequent(version).toDF("pattern", "old_support"), self.frequent(version + 1).toDF("pattern", "new_support")
+        old = self.frequent(version).toDF("pattern", "old_support")
+        new = self.frequent(version + 1).toDF("pattern", "new_support")
         status = "CASE WHEN old_support IS NULL THEN 'added' WHEN new_support IS NULL THEN 'dropped' ELSE 'kept' END"
         return old.join(new, "pattern", "full").withColumn("status", F.expr(status))
 

@@ -7,9 +7,9 @@ from dataclasses import astuple
 from pyspark.sql import DataFrame
 
 from fogtrail.functions.probability import DEFAULT_MIN_SUPPORT, Threshold
-from fogtrail.operators.distribution import totals
 from fogtrail.operators.mining import DEFAULT_MAX_LENGTH, Miner
 from fogtrail.operators.sequences import SequenceDatabase
+from fogtrail.scaling.distribution import totals
 from fogtrail.sources.versioned import VersionedTable
 
 

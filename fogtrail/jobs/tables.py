@@ -10,13 +10,18 @@ from fogtrail.operators.index import OccurrenceIndex
 from fogtrail.operators.mining import DEFAULT_MAX_LENGTH, check_options, mine
 from fogtrail.operators.observations import flag_conflicts, unusable, usable
 from fogtrail.operators.sequences import SequenceDatabase
+from fogtrail.scaling.distribution import concurrently
 from fogtrail.sources.tables import SCHEMAS, require_schema, write_table
 
 
 def ingest(observations: DataFrame, target: str) -> SequenceDatabase:
     """The sequences of the usable rows. The others are written to the quarantine with their ``status``."""
-    unusable(observations).write.parquet(f"{target}/quarantine")
-    return SequenceDatabase.from_rows(usable(observations))
+    database, _ = concurrently(
+        observations.sparkSession,
+        lambda: SequenceDatabase.from_rows(usable(observations)),
+        lambda: unusable(observations).write.parquet(f"{target}/quarantine"),
+    )
+    return database
 
 
 def mine_table(

@@ -9,12 +9,12 @@ a distribution over the eids until which each prefix stays usable.
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Sequence
 
 import numpy as np
 import pyarrow as pa
 
-from fogtrail.kernels.segments import nest, owners, ranges
+from fogtrail.kernels.segments import Batches, nest, owners, ranges, structs, with_columns
 
 # Below this, the probability of no occurrence no longer changes that of an occurrence in a double.
 NEGLIGIBLE = 2.0**-54
@@ -22,32 +22,44 @@ NEGLIGIBLE = 2.0**-54
 Waiting = dict[tuple, float]
 
 
-def run_probabilities(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Replace ``steps`` by ``prob``, the probability of a close occurrence among them."""
-    for batch in batches:
+def run_probabilities(batches: Batches, max_gaps: Sequence[int], keys: Sequence[str] = ()) -> Batches:
+    """Replace ``steps`` by each ``max_gap`` and the ``prob`` of a close occurrence among them.
+
+    Rows that agree on ``keys``, if given, are blocks of one run. Once those seen so far make an occurrence
+    certain, the rest get a mere lower bound.
+    """
+    missed: dict[tuple, float] = {}
+    for batch, max_gap in ((batch, max_gap) for batch in batches for max_gap in max_gaps):
+        batch = with_columns(batch, max_gap=np.full(len(batch), max_gap))
         run, eid, prob, reach, n_elements = _useful_steps(batch)
         n_steps = np.bincount(run, minlength=len(batch))
+        ends = np.cumsum(n_steps)
+
+        # A run with a single occurrence needs all of its steps. Only the others are followed one by one.
         found = (n_steps > 0).astype(float)
         np.multiply.at(found, run, prob)
-        ends = np.cumsum(n_steps)
-        # A run with a single occurrence is done: it needs all of its steps.
+        key_of = list(zip(*batch.select(keys).to_pydict().values()))
         for i in np.flatnonzero(n_steps > n_elements):
+            if keys and missed.setdefault(key_of[i], 1.0) < NEGLIGIBLE:
+                continue
             own = slice(ends[i] - n_steps[i], ends[i])
             steps = zip(eid[own].tolist(), prob[own].tolist(), reach[own, : n_elements[i]].tolist())
             found[i], _ = _follow(steps, 0.0, {(None,) * (n_elements[i] - 1): 1.0})
-        yield batch.drop_columns(["steps"]).append_column("prob", pa.array(found))
+            if keys:
+                missed[key_of[i]] *= 1 - found[i]
+        yield with_columns(batch.drop_columns(["steps"]), prob=found)
 
 
-def keep_useful_steps(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def keep_useful_steps(batches: Batches) -> Batches:
     """Replace ``steps`` by the ``(eid, prob, reach)`` of those that are part of a close occurrence."""
     for batch in batches:
         run, eid, prob, reach, n_elements = _useful_steps(batch)
         reach = nest(reach[np.arange(reach.shape[1]) < n_elements[run, None]], n_elements[run])
-        steps = pa.StructArray.from_arrays([eid, prob, reach], ["eid", "prob", "reach"])
-        yield batch.drop_columns(["steps"]).append_column("steps", nest(steps, np.bincount(run, minlength=len(batch))))
+        steps = nest(structs(eid=eid, prob=prob, reach=reach), np.bincount(run, minlength=len(batch)))
+        yield with_columns(batch.drop_columns(["steps"]), steps=steps)
 
 
-def continue_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def continue_runs(batches: Batches) -> Batches:
     """Carry ``prob`` and the ``waiting`` prefixes of each run over its next useful ``steps``."""
     for batch in batches:
         schema, rows = batch.drop_columns(["steps"]).schema, []
@@ -80,7 +92,7 @@ def _follow(steps: Iterable, found: float, waiting: Waiting) -> tuple[float, Wai
 def _useful_steps(batch: pa.RecordBatch) -> tuple[np.ndarray, ...]:
     """Run, eid, prob and reach of each useful step, and each run's number of elements."""
     steps, run = batch["steps"].flatten(), owners(batch["steps"])
-    eid, gap = steps.field("eid").to_numpy(), batch["max_gap"].to_numpy().astype(np.int64)[run]
+    eid, gap = steps.field("eid").to_numpy(), batch["max_gap"].to_numpy()[run]
     widths = steps.field("hits").value_lengths().to_numpy()
     n_elements = np.zeros(len(batch), int)
     n_elements[run] = widths

@@ -11,8 +11,8 @@ import pyarrow.compute as pc
 
 from fogtrail.kernels.lattice import Lattice, build_lattice
 from fogtrail.kernels.occurrences import Occurrences, Parents
-from fogtrail.kernels.scans import Batches, partial_sums, start_lists
-from fogtrail.kernels.segments import with_columns
+from fogtrail.kernels.scans import named_starts, partial_sums, start_lists
+from fogtrail.kernels.segments import Batches, with_columns
 
 # Lists that are gathered before they are joined, so that more terms are summed at once.
 GATHERED_LISTS = 1 << 16
@@ -27,7 +27,8 @@ def extension_supports(batches: Batches, keys: Sequence[str], by: Sequence[str],
         length = len(lattice.codes)
         place = np.array([number[name] for name in names])[coded.indices.to_numpy()] - lattice.offset(length)
         parents, _ = _read(batch["starts"], sequence, lattice.codes[-1][place])
-        yield from partial_sums(batch.select(by), lattice, length + 1, Parents(parents).all_children(lattice, length + 1, allow_repeats))
+        children = Parents(parents).all_children(lattice, length + 1, allow_repeats)
+        yield from partial_sums(batch.select(by), lattice, length + 1, children)
 
 
 def advance(batches: Batches, keys: Sequence[str], lattice: Lattice, members: pa.Array, names: pa.Array) -> Batches:
@@ -40,12 +41,11 @@ def advance(batches: Batches, keys: Sequence[str], lattice: Lattice, members: pa
             parents, eids = _read(batch["starts"].take(row), sequence[row], codes[place[row]])
             for found in Parents(parents).listed_children(lattice, length + 1):
                 pattern = names.take(lattice.members(length + 1, found.code))
-                rows = batch.drop_columns(["pattern", "starts"]).take(found.block)
-                yield with_columns(rows, pattern=pattern, starts=start_lists(found, eids)).filter(pattern.is_valid())
+                yield named_starts(batch.drop_columns(["pattern", "starts"]), found, pattern, eids)
 
 
 def join_rows(batches: Batches) -> Batches:
-    """A child's ``starts`` from a row with both parents' starts and, as ``carry``, the right one's later probability."""
+    """A child's ``starts`` from both parents' starts and ``carry``, the right one's probability in later blocks."""
     for batch in batches:
         both = pa.concat_arrays([batch["left_starts"], batch["right_starts"].drop_null()])
         row = np.arange(len(batch))

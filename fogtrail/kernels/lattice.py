@@ -5,7 +5,7 @@ from __future__ import annotations
 import math
 import re
 from collections import defaultdict
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -47,6 +47,18 @@ class Lattice(NamedTuple):
             codes = self.codes[k - 2][self.decode(k, codes)[0]]
         return codes
 
+    def descendant_counts(self) -> Iterator[float]:
+        """How many candidates the longest members give rise to at each further length, if none fails."""
+        length = len(self.codes)
+        if length == 1:
+            yield 1.5 * len(self.items) ** 2
+            return
+        drop_last, drop_first, _ = self.decode(length, self.codes[-1])
+        chains = np.ones(len(drop_last))
+        while True:
+            chains = np.bincount(drop_first, chains, len(self.codes[-2]))[drop_last]
+            yield chains.sum()
+
     def spell(self, length: int, codes: np.ndarray) -> pa.Array:
         codes, repeat = np.unique(codes, return_inverse=True)
         parts = []
@@ -98,11 +110,12 @@ class Cuts(NamedTuple):
 
     @classmethod
     def of(cls, number: dict[str, int]) -> Cuts:
-        cuts = [
-            (member, number.get("|".join(elements[:i]), -1), number["|".join(elements[: i + 1])], number["|".join(elements[i:])])
-            for member, elements in enumerate(pattern.split("|") for pattern in number)
-            for i in range(len(elements))
-        ]
+        cuts = []
+        for pattern, member in number.items():
+            elements = pattern.split("|")
+            prefixes = [number["|".join(elements[: i + 1])] for i in range(len(elements))]
+            suffixes = [number["|".join(elements[i:])] for i in range(len(elements))]
+            cuts += zip([member] * len(elements), [-1, *prefixes], prefixes, suffixes)
         return cls(*np.array(cuts, int).reshape(-1, 4).T)
 
     def concatenate(self, earlier: np.ndarray, later: np.ndarray) -> np.ndarray:

@@ -75,6 +75,7 @@ class Parents:
             left, right = left + part.start, order[right]
             lead = self.last_start[right] - self.first_start[left]
             if length == 2:
+                # Two items give both kinds of child; longer parents fix the kind by their first separator.
                 apart = np.flatnonzero((lead > 0) & (allow_repeats | (left != right)))
                 together = np.flatnonzero((lead >= 0) & (place[left] < place[right]))
                 together = together[self.first_start[right[together]] <= self.last_start[left[together]]]
@@ -86,7 +87,10 @@ class Parents:
             yield self.join(left, right, gap, lattice.encode(length, place[left], place[right], gap))
 
     def listed_children(self, lattice: Lattice, length: int, beyond: np.ndarray | None = None) -> Iterator[Occurrences]:
-        """Join only for the lattice's own patterns. ``beyond`` holds, per block and member, the probability in later blocks."""
+        """Join only for the lattice's own patterns.
+
+        For blocks of split sequences, ``beyond`` holds each member's probability in the later blocks.
+        """
         level, codes = lattice.codes[length - 2 : length]
         place, block = np.searchsorted(level, self.lists.code), self.lists.block
         drop_last, drop_first, later = lattice.decode(length, codes)
@@ -104,7 +108,8 @@ class Parents:
             else:
                 right = np.where(held[at] == sought, np.append(order, -1)[at], -1)
                 rest = beyond[block[left], lattice.offset(length - 1) + drop_first[child]]
-                yield self.join(left, right, later[child], codes[child], rest, beyond[block[left], lattice.offset(length) + child])
+                own = beyond[block[left], lattice.offset(length) + child]
+                yield self.join(left, right, later[child], codes[child], rest, own)
 
     def join(self, left, right, gap, code, rest_beyond=None, child_beyond=None) -> Occurrences:
         """Continue each left start at the right parent's next start, or at its start in the same event.
@@ -135,7 +140,9 @@ def item_lattice(events: pa.ListArray) -> Lattice:
     return Lattice(items, [np.arange(len(items))])
 
 
-def by_length(events: pa.ListArray, lattice: Lattice, beyond: np.ndarray | None = None) -> Iterator[tuple[int, Occurrences]]:
+def by_length(
+    events: pa.ListArray, lattice: Lattice, beyond: np.ndarray | None = None
+) -> Iterator[tuple[int, Occurrences]]:
     """The occurrences of the lattice's patterns in blocks of ``events``, one length after another."""
     flat, n_items = events.flatten(), len(lattice.items)
     item = pc.index_in(flat.field("items").flatten(), lattice.items).fill_null(-1).to_numpy()
@@ -145,7 +152,8 @@ def by_length(events: pa.ListArray, lattice: Lattice, beyond: np.ndarray | None
     event, bounds = event[order], bounds_of(key[order])
     block, code = np.divmod(key[order[bounds[:-1]]], n_items)
     prob = flat.field("prob").to_numpy()[event]
-    found = Occurrences.folded(block, code, bounds, event, prob, np.ones(len(event)), 0.0 if beyond is None else beyond[block, code])
+    later = 0.0 if beyond is None else beyond[block, code]
+    found = Occurrences.folded(block, code, bounds, event, prob, np.ones(len(event)), later)
     yield 1, found
     for length in range(2, len(lattice.codes) + 1):
         if not len(found.code):

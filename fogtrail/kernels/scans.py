@@ -11,9 +11,7 @@ import pyarrow as pa
 
 from fogtrail.kernels.lattice import Lattice
 from fogtrail.kernels.occurrences import Occurrences, Parents, by_length, item_lattice
-from fogtrail.kernels.segments import equal_ranges, nest, owners, ranges, slices, with_columns
-
-Batches = Iterator[pa.RecordBatch]
+from fogtrail.kernels.segments import Batches, equal_ranges, nest, owners, ranges, slices, structs, with_columns
 
 # Starts that one length may hold in the worst case, and terms that are summed before they are sent on.
 LEVEL_STARTS = 1 << 24
@@ -46,16 +44,18 @@ def extension_supports(batches: Batches, lattice: Lattice, allow_repeats: bool,
 
 def partial_sums(groups: pa.RecordBatch, lattice: Lattice, length: int, parts: Iterable[Occurrences]) -> Batches:
     """Sum the lists' probabilities by pattern and by the columns of ``groups``, which has a row per block."""
+    names = groups.schema.names
 
     def summed(terms: list[pa.RecordBatch]) -> Batches:
-        sums = pa.Table.from_batches(terms).group_by([*groups.schema.names, "code"], use_threads=False).aggregate([("term", "sum")])
-        for batch in sums.combine_chunks().to_batches():
-            pattern = lattice.spell(length, batch["code"].to_numpy())
-            yield with_columns(batch.select(groups.schema.names), pattern=pattern, support=batch["term_sum"])
+        grouped = pa.Table.from_batches(terms).group_by([*names, "code"], use_threads=False)
+        for sums in grouped.aggregate([("term", "sum")]).combine_chunks().to_batches():
+            pattern = lattice.spell(length, sums["code"].to_numpy())
+            yield with_columns(sums.select(names), pattern=pattern, support=sums["term_sum"])
 
     pending = []
     for found in parts:
-        pending.append(with_columns(groups.take(found.block) if groups.num_columns else groups, code=found.code, term=found.probabilities()))
+        group = {name: groups[name].take(found.block) for name in names}
+        pending.append(pa.record_batch(group | {"code": found.code, "term": found.probabilities()}))
         if sum(map(len, pending)) >= SUMMED_TERMS:
             yield from summed(pending)
             pending = []
@@ -99,20 +99,25 @@ def item_starts(batches: Batches) -> Batches:
         yield from starts(iter([batch]), lattice, lattice.items)
 
 
-def starts(batches: Batches, lattice: Lattice, names: pa.Array, with_carry: bool = False) -> Batches:
-    """``(pattern, starts)`` of the named members. A ``carry`` holds their probabilities in later blocks."""
-    for batch in _portions(batches, lattice, per_block=len(names) * with_carry):
-        beyond = batch["carry"].flatten().to_numpy().reshape(len(batch), len(names)) if with_carry else None
-        eids, kept = batch["events"].flatten().field("eid").to_numpy(), batch.drop_columns(["events", "carry"][: 1 + with_carry])
+def starts(batches: Batches, lattice: Lattice, names: pa.Array) -> Batches:
+    """``(pattern, starts)`` of the named members. A ``carry`` column holds their probabilities in later blocks."""
+    for batch in _portions(batches, lattice):
+        eids, kept, beyond = batch["events"].flatten().field("eid").to_numpy(), batch.drop_columns(["events"]), None
+        if "carry" in batch.schema.names:
+            kept, beyond = kept.drop_columns(["carry"]), batch["carry"].flatten().to_numpy().reshape(len(batch), -1)
         for found in _by_member(batch, lattice, beyond):
-            pattern = names.take(found.code)
-            if pattern.null_count < len(pattern):
-                yield with_columns(kept.take(found.block), pattern=pattern, starts=start_lists(found, eids)).filter(pattern.is_valid())
+            yield named_starts(kept, found, names.take(found.code), eids)
+
+
+def named_starts(blocks: pa.RecordBatch, found: Occurrences, pattern: pa.Array, eids: np.ndarray) -> pa.RecordBatch:
+    """The lists whose ``pattern`` is not null as index rows, each after the columns of its block."""
+    rows = with_columns(blocks.take(found.block), pattern=pattern, starts=start_lists(found, eids))
+    return rows.filter(pattern.is_valid())
 
 
 def start_lists(found: Occurrences, eids: np.ndarray) -> pa.ListArray:
-    columns = {"eid": eids[found.event], "prob": found.prob, "rest_prob": found.rest_prob, "suffix_prob": found.suffix_prob}
-    return nest(pa.record_batch(columns).to_struct_array(), np.diff(found.bounds))
+    entries = structs(eid=eids[found.event], prob=found.prob, rest_prob=found.rest_prob, suffix_prob=found.suffix_prob)
+    return nest(entries, np.diff(found.bounds))
 
 
 class Elements(NamedTuple):
@@ -123,29 +128,33 @@ class Elements(NamedTuple):
     member: np.ndarray
 
 
-def steps(batches: Batches, lattice: Lattice, elements: Elements, n_required: np.ndarray) -> Batches:
-    """``(pattern, steps)`` where a block holds some element of a pattern, and all of its first ``n_required``."""
+def steps(batches: Batches, lattice: Lattice, elements: Elements, needs_all: bool) -> Batches:
+    """``(pattern, steps)`` where a block holds some element of a pattern, or with ``needs_all`` every one."""
     pattern_of, position_of = ranges(np.zeros_like(elements.n_elements), elements.n_elements)
     for batch in _portions(batches, lattice, per_start=np.bincount(elements.member, minlength=1).max()):
         events, found = batch["events"].flatten(), Occurrences.concatenate(list(_by_member(batch, lattice)))
+
+        # Join each list to the places where patterns use its item set. A run is one block and pattern.
         order, begin, n_uses = equal_ranges(elements.member, found.code)
         held, use = ranges(begin, n_uses)
         pattern, position = pattern_of[order[use]], position_of[order[use]]
-        runs, run = np.unique(found.block[held] * len(n_required) + pattern, return_inverse=True)
-        run_block, run_pattern = np.divmod(runs, len(n_required))
-        is_kept = np.bincount(run, position < n_required[pattern], len(runs)) == n_required[run_pattern]
+        runs, run = np.unique(found.block[held] * len(elements.patterns) + pattern, return_inverse=True)
+        run_block, run_pattern = np.divmod(runs, len(elements.patterns))
+        is_kept = np.bincount(run) >= elements.n_elements[run_pattern] * needs_all
 
+        # Merge a run's lists by event, noting which elements each event holds.
         use, start = ranges(found.bounds[held], np.diff(found.bounds)[held] * is_kept[run])
         step_keys, step = np.unique(run[use] * len(events) + found.event[start], return_inverse=True)
         step_run, event = np.divmod(step_keys, len(events))
         widths = elements.n_elements[run_pattern[step_run]]
         hits = np.zeros(widths.sum(), bool)
         hits[(np.cumsum(widths) - widths)[step] + position[use]] = True
-        columns = {"eid": events.field("eid").take(event), "prob": events.field("prob").take(event), "hits": nest(hits, widths)}
+        eid, prob = events.field("eid").take(event), events.field("prob").take(event)
+        n_steps = np.bincount(step_run, minlength=len(runs))[is_kept]
         yield with_columns(
             batch.drop_columns(["events"]).take(run_block[is_kept]),
             pattern=elements.patterns.take(run_pattern[is_kept]),
-            steps=nest(pa.record_batch(columns).to_struct_array(), np.bincount(step_run, minlength=len(runs))[is_kept]),
+            steps=nest(structs(eid=eid, prob=prob, hits=nest(hits, widths)), n_steps),
         )
 
 
@@ -158,7 +167,8 @@ def _by_member(batch: pa.RecordBatch, lattice: Lattice, beyond: np.ndarray | Non
 def _portions(batches: Batches, lattice: Lattice, per_start: int = 1, per_block: int = 0) -> Batches:
     """Cut batches so that a length stays in memory even if every item starts every pattern it can."""
     per_item = per_start * max(
-        np.bincount(lattice.first_items(length, codes), minlength=1).max() for length, codes in enumerate(lattice.codes, 1)
+        np.bincount(lattice.first_items(length, codes), minlength=1).max()
+        for length, codes in enumerate(lattice.codes, 1)
     )
     for batch in batches:
         events = batch["events"]

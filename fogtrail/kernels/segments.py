@@ -8,6 +8,8 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 
+Batches = Iterator[pa.RecordBatch]
+
 
 def owners(lists: pa.ListArray) -> np.ndarray:
     """For each value of the flattened ``lists``, the position of its list."""
@@ -57,11 +59,15 @@ def equal_ranges(keys: np.ndarray, sought: np.ndarray) -> tuple[np.ndarray, np.n
     return order, begin, np.searchsorted(ordered, sought, side="right") - begin
 
 
+def structs(**fields: np.ndarray | pa.Array) -> pa.StructArray:
+    return pa.record_batch(fields).to_struct_array()
+
+
 def with_columns(batch: pa.RecordBatch, **columns: np.ndarray | pa.Array) -> pa.RecordBatch:
     return pa.record_batch(dict(zip(batch.schema.names, batch.columns)) | columns)
 
 
-def fold_vectors(batches: Iterator[pa.RecordBatch], combine: Callable, running: bool) -> Iterator[pa.RecordBatch]:
+def fold_vectors(batches: Batches, combine: Callable, running: bool) -> Batches:
     """Replace each row's list of vectors, ``summaries``, by ``folded``: their total, or all running totals."""
     for batch in batches:
         folded = []

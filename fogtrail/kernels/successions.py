@@ -8,12 +8,12 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from fogtrail.kernels.segments import owners, ranges, slices
+from fogtrail.kernels.segments import Batches, owners, ranges, slices
 
 SLICE_TERMS = 1 << 21
 
 
-def succession_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def succession_counts(batches: Batches) -> Batches:
     """Partial ``(from_item, to_item, expected_count)`` sums over blocks of ``events``.
 
     ``latest`` lists, for the time before the block, each item's probability of being in the latest

@@ -1,0 +1 @@
+"""Models that are built on pattern probabilities."""

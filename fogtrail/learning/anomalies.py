@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fogtrail.functions import patterns as P
-from fogtrail.operators.distribution import join_side, with_rank
 from fogtrail.operators.sequences import SequenceDatabase
 from fogtrail.operators.support import containment, item_scores, sum_scores
-from fogtrail.sources.scratch import materialize
+from fogtrail.scaling.distribution import join_side, with_rank
+from fogtrail.scaling.scratch import materialize
 
 # Items' worth of benefit of the doubt, so that a single odd item does not put a tiny sequence on top.
 PRIOR_ITEMS = 5

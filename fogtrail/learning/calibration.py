@@ -2,28 +2,48 @@
 
 from __future__ import annotations
 
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import IsotonicRegression
+from dataclasses import dataclass
+
+from pyspark.ml.regression import IsotonicRegression, IsotonicRegressionModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fogtrail.operators.reviews import latest_reviews
-from fogtrail.sources.scratch import materialize
+from fogtrail.scaling.scratch import materialize
 
 
-def calibration_curve(rows: DataFrame, reviews: DataFrame) -> DataFrame:
-    """Per reported ``prob`` of the labelled events: ``n_events``, ``n_confirmed`` and ``calibrated``.
+@dataclass(frozen=True)
+class Calibration:
+    """The non-decreasing function of reported probability with the least squared error against the labels.
 
-    An event's label is its latest ``confirm`` or ``reject``. ``calibrated`` is the non-decreasing function
-    of ``prob`` with the least squared error against the labels.
+    Attributes:
+        counts: Per reported ``prob`` of the labelled events, ``n_events`` and ``n_confirmed``.
+        model: The fitted function; None if no event has a label, which leaves probabilities as they are.
     """
-    labels = latest_reviews(reviews.where("verdict IN ('confirm', 'reject')"))
-    events = rows.join(labels, ["sid", "eid"]).groupBy("sid", "eid", "review").agg(F.expr("max(prob) AS prob"))
-    counts = materialize(
-        events.groupBy("prob").agg(F.expr("count(*) AS n_events"), F.expr("count_if(review.prob = 1) AS n_confirmed"))
-    )
-    points = counts.withColumns({"features": array_to_vector(F.array("prob")), "label": F.expr("n_confirmed / n_events")})
-    if counts.isEmpty():
-        return points.selectExpr(*counts.columns, "label AS calibrated")
-    model = IsotonicRegression(weightCol="n_events", predictionCol="calibrated").fit(points)
-    return model.transform(points).select(*counts.columns, "calibrated")
+
+    counts: DataFrame
+    model: IsotonicRegressionModel | None
+
+    @classmethod
+    def fit(cls, rows: DataFrame, reviews: DataFrame) -> Calibration:
+        """Label the events of usable item rows by their latest ``confirm`` or ``reject``, and fit."""
+        labels = latest_reviews(reviews.where("verdict IN ('confirm', 'reject')"))
+        events = rows.join(labels, ["sid", "eid"]).groupBy("sid", "eid", "review").agg(F.expr("max(prob) AS prob"))
+        tallies = (F.expr("count(*) AS n_events"), F.expr("count_if(review.prob = 1) AS n_confirmed"))
+        counts = materialize(events.groupBy("prob").agg(*tallies))
+        if counts.isEmpty():
+            return cls(counts, None)
+        regression = IsotonicRegression(featuresCol="prob", weightCol="n_events", predictionCol="calibrated")
+        return cls(counts, regression.fit(counts.withColumn("label", F.expr("n_confirmed / n_events"))))
+
+    def curve(self) -> DataFrame:
+        """The ``counts`` with each probability's ``calibrated`` value."""
+        return self._with_calibrated(self.counts)
+
+    def apply(self, rows: DataFrame) -> DataFrame:
+        """Replace ``prob`` by its calibrated value, interpolating between labelled ones; drop what falls to 0."""
+        calibrated = self._with_calibrated(rows).withColumn("prob", F.col("calibrated"))
+        return calibrated.drop("calibrated").where("prob > 0")
+
+    def _with_calibrated(self, rows: DataFrame) -> DataFrame:
+        return rows.withColumn("calibrated", F.col("prob")) if self.model is None else self.model.transform(rows)

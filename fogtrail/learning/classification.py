@@ -12,11 +12,11 @@ from pyspark.sql import functions as F
 from fogtrail.functions.evaluation import double
 from fogtrail.functions.probability import Threshold
 from fogtrail.learning.features import feature_entries, number_features, with_vector
-from fogtrail.operators.distribution import broadcast_if_small, local_table
 from fogtrail.operators.mining import mine
 from fogtrail.operators.sequences import SequenceDatabase
 from fogtrail.operators.support import containment
-from fogtrail.sources.scratch import materialize
+from fogtrail.scaling.distribution import broadcast_if_small, local_table
+from fogtrail.scaling.scratch import materialize
 
 
 @dataclass(frozen=True)
@@ -46,15 +46,20 @@ class PatternClassifier:
         elastic-net ``penalty`` silences the many patterns that say nothing about the label.
         """
         training = training.stored()
-        features = materialize(number_features(mine(training, min_support, max_length, by=[label]).select("pattern").distinct()))
+        features = materialize(
+            number_features(mine(training, min_support, max_length, by=[label]).select("pattern").distinct())
+        )
         n_features, n_positive = features.count(), training.sizes.where(F.col(label) == 1).count()
         if not n_features or n_positive in (0, training.n_sequences):
             prior = math.log((n_positive + 1) / (training.n_sequences - n_positive + 1))
             return cls(features.withColumn("weight", F.lit(0.0)), prior)
         examples = materialize(with_vector(feature_entries(training, features), n_features).select(label, "features"))
-        model = LogisticRegression(labelCol=label, regParam=penalty, elasticNetParam=0.5, maxIter=20, tol=1e-4).fit(examples)
-        fitted = local_table(training.spark, list(enumerate(model.coefficients.toArray())), "slot int, weight double")
-        return cls(features.join(fitted, "slot"), model.intercept)
+        regression = LogisticRegression(labelCol=label, regParam=penalty, elasticNetParam=0.5, maxIter=20, tol=1e-4)
+        model = regression.fit(examples)
+        # The last digits depend on the order in which tasks finish. Dropping them makes the fit repeatable.
+        weights = list(enumerate(model.coefficients.toArray().round(6)))
+        fitted = local_table(training.spark, weights, "slot int, weight double")
+        return cls(features.join(fitted, "slot"), round(model.intercept, 6))
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> PatternClassifier:
@@ -62,7 +67,8 @@ class PatternClassifier:
 
     def save(self, path: str) -> None:
         self.weights.write.parquet(f"{path}/weights")
-        self.weights.sparkSession.sql(f"SELECT {double(self.intercept)} AS intercept").write.parquet(f"{path}/intercept")
+        intercept = local_table(self.weights.sparkSession, [(self.intercept,)], "intercept double")
+        intercept.write.parquet(f"{path}/intercept")
 
     def score(self, database: SequenceDatabase) -> DataFrame:
         """Keys and ``score``, the estimated probability of label 1, for every sequence."""

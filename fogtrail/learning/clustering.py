@@ -9,9 +9,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fogtrail.learning.features import feature_entries, number_features, with_vector
-from fogtrail.operators.distribution import broadcast_if_small, with_rank
 from fogtrail.operators.sequences import SequenceDatabase
-from fogtrail.sources.scratch import materialize
+from fogtrail.scaling.distribution import broadcast_if_small, with_rank
+from fogtrail.scaling.scratch import materialize
 
 
 class Segmentation(NamedTuple):
@@ -35,7 +35,7 @@ def segment_sequences(database: SequenceDatabase, patterns: DataFrame, n_segment
     if vectors.isEmpty():
         members = sequences.withColumn("segment", F.lit(0))
     else:
-        model = KMeans(k=n_segments, seed=seed, weightCol="count", predictionCol="segment", maxIter=50, tol=5e-3).fit(vectors)
+        model = KMeans(k=n_segments, seed=seed, weightCol="count", predictionCol="segment", maxIter=30).fit(vectors)
         members = model.transform(with_vector(sequences, n_slots)).drop("features")
         sizes = model.summary.clusterSizes
         vacant = [segment for segment in range(n_segments) if segment >= len(sizes) or not sizes[segment]]
@@ -59,6 +59,8 @@ def _fill(members: DataFrame, vacant: list[int]) -> DataFrame:
     vectors = members.select("segment", "entries").distinct()
     staying = vectors.groupBy("segment").agg(F.expr("min(entries) AS entries"))
     spare = vectors.join(staying, ["segment", "entries"], "left_anti").orderBy(F.desc("entries")).limit(len(vacant))
-    moves = with_rank(spare, ["entries"], "rank").select("entries", F.element_at(F.lit(vacant), F.expr("int(rank)")).alias("to"))
+    moves = with_rank(spare, ["entries"], "rank").select(
+        "entries", F.element_at(F.lit(vacant), F.expr("int(rank)")).alias("to")
+    )
     moved = members.join(F.broadcast(moves.limit(len(vacant))), "entries", "left")
     return moved.withColumn("segment", F.coalesce("to", "segment")).drop("to")

@@ -7,9 +7,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from fogtrail.operators.distribution import broadcast_if_small, spread, with_rank
 from fogtrail.operators.sequences import SequenceDatabase
 from fogtrail.operators.support import containment
+from fogtrail.scaling.distribution import broadcast_if_small, spread, with_rank
 
 
 def number_features(patterns: DataFrame) -> DataFrame:

@@ -10,10 +10,10 @@ from pyspark.sql import functions as F
 from fogtrail.analysis.successions import direct_successions, latest_items
 from fogtrail.functions.evaluation import double
 from fogtrail.operators.blocks import Blocks
-from fogtrail.operators.distribution import broadcast_if_small, top_per_group
 from fogtrail.operators.folds import SqlFold
-from fogtrail.operators.sequences import SequenceDatabase
-from fogtrail.sources.scratch import materialize
+from fogtrail.operators.sequences import SequenceDatabase, events_with
+from fogtrail.scaling.distribution import broadcast_if_small, top_per_group
+from fogtrail.scaling.scratch import materialize
 
 # A succession must be seen about this often to be believed, and rates are shrunk by as many idle chances.
 MIN_SUCCESSIONS = 1.5
@@ -43,17 +43,21 @@ class NextItemModel:
             "from_item", "to_item AS item", f"expected_count / (expected_count / rate + {IDLE_CHANCES}) AS rate"
         )
         successors = top_per_group(rates, ["from_item"], [F.round("rate", 9).desc(), "item"], 2 * n_items)
-        held = training.blocks.rows().selectExpr(*training.keys, "explode(array_distinct(flatten(events.items))) AS item")
+        held = training.blocks.rows().selectExpr(
+            *training.keys, "explode(array_distinct(flatten(events.items))) AS item"
+        )
         common = held.distinct().groupBy("item").count().orderBy(F.desc("count"), "item").take(n_items)
         return cls(materialize(successors.drop("place")), [row.item for row in common])
 
     def predict(self, histories: Blocks) -> DataFrame:
         """Keys, ``place`` and ``item`` of the likeliest items in each sequence's next event."""
         keys = list(histories.keys)
-        faded = f"transform(events, e -> struct(e.eid AS eid, e.items AS items, e.prob * {double(RECENCY)} AS prob))"
-        recent = latest_items(histories.map(lambda part: part.withColumn("events", F.expr(faded))))
+        faded = events_with(prob=f"e.prob * {double(RECENCY)}")
+        recent = latest_items(histories.select("* EXCEPT (events)", f"{faded} AS events"))
         votes = recent.withColumnRenamed("item", "from_item").join(broadcast_if_small(self.successors), "from_item")
-        fallback = histories.rows().select(*keys).distinct().select(*keys, F.posexplode(F.lit(self.common).cast("array<string>")).alias("rank", "item"))
+        fallback = histories.rows().select(*keys).distinct().select(
+            *keys, F.posexplode(F.lit(self.common).cast("array<string>")).alias("rank", "item")
+        )
         tally = (
             votes.selectExpr(*keys, "item", "weight * rate AS vote")
             .unionByName(fallback, allowMissingColumns=True)
@@ -67,5 +71,5 @@ class NextItemModel:
 def without_last_event(sequences: Blocks) -> Blocks:
     """The histories from which each sequence's last event is to be guessed. A lone event leaves none."""
     marked = sequences.with_carry("true", SqlFold("false", "b"), backward=True)
-    shortened = ("* EXCEPT (events, carry)", "IF(carry, events, slice(events, 1, size(events) - 1)) AS events")
-    return marked.map(lambda part: part.selectExpr(*shortened).where("size(events) > 0"))
+    shortened = "IF(carry, events, slice(events, 1, size(events) - 1)) AS events"
+    return marked.select("* EXCEPT (events, carry)", shortened).where("size(events) > 0")

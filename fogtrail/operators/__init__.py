@@ -1,0 +1 @@
+"""The core DataFrame operators: building sequences, scoring patterns, indexing and mining."""

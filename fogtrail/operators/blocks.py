@@ -10,13 +10,13 @@ from __future__ import annotations
 from collections.abc import Callable
 from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fogtrail.limits import Limits
-from fogtrail.operators.distribution import concurrently, spread, totals, union_all
 from fogtrail.operators.folds import Fold
-from fogtrail.sources.scratch import materialize
+from fogtrail.scaling.distribution import concurrently, spread, totals, union_all
+from fogtrail.scaling.limits import Limits
+from fogtrail.scaling.scratch import materialize
 
 Change = Callable[[DataFrame], DataFrame]
 
@@ -30,12 +30,14 @@ class Blocks:
         whole: Sequences held in a single row, with ``block`` 0; None if they were set aside.
         split: Sequences held in several rows that are ordered by ``block``; None if there are none.
         n_blocks: An upper bound on block numbers, which count from 0 and may skip values.
+        split_rows: The item rows behind ``split``, if known. They set the number of its partitions.
     """
 
     keys: tuple[str, ...]
     whole: DataFrame | None
     split: DataFrame | None = None
     n_blocks: int = 1
+    split_rows: int | None = None
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> Blocks:
@@ -50,7 +52,8 @@ class Blocks:
         """Write all rows as one new Parquet table, marked by ``is_split``."""
 
         def mark(part: DataFrame, is_split: bool) -> DataFrame:
-            return part.select(*self.keys, "block", F.lit(is_split).alias("is_split"), *part.drop(*self.keys, "block").columns)
+            payload = part.drop(*self.keys, "block").columns
+            return part.select(*self.keys, "block", F.lit(is_split).alias("is_split"), *payload)
 
         self.map_each(lambda whole: mark(whole, False), lambda split: mark(split, True)).rows().write.parquet(path)
 
@@ -67,12 +70,20 @@ class Blocks:
     def map_each(self, of_whole: Change, of_split: Change, *more_keys: str) -> Blocks:
         whole = None if self.whole is None else of_whole(self.whole)
         split = None if self.split is None else of_split(self.split)
-        return Blocks((*self.keys, *more_keys), whole, split, self.n_blocks)
+        return replace(self, keys=(*self.keys, *more_keys), whole=whole, split=split)
+
+    def select(self, *expressions: str) -> Blocks:
+        return self.map(lambda part: part.selectExpr(*expressions))
+
+    def where(self, condition: Column | str) -> Blocks:
+        return self.map(lambda part: part.where(condition))
 
     def materialized(self) -> Blocks:
         if self.whole is None or self.split is None:
             return self.map(materialize)
-        whole, split = concurrently(self.whole.sparkSession, lambda: materialize(self.whole), lambda: materialize(self.split))
+        whole, split = concurrently(
+            self.whole.sparkSession, lambda: materialize(self.whole), lambda: materialize(self.split)
+        )
         return replace(self, whole=whole, split=split)
 
     def rows(self) -> DataFrame:
@@ -88,11 +99,11 @@ class Blocks:
 
     def merge_split(self, summary: str, fold: Fold) -> DataFrame:
         """Fold every split sequence into one row of keys and ``merged``, given SQL that summarises a block."""
-        return _Tree(self.keys, fold, backward=False).merge(self._summaries(summary), self.n_blocks)
+        return _Tree(self.keys, fold, False, self.split_rows).merge(self._summaries(summary), self.n_blocks)
 
     def carries(self, summary: str, fold: Fold, backward: bool = False) -> DataFrame:
         """Keys, ``block`` and ``carry``, the fold of all earlier blocks, or with ``backward`` all later ones."""
-        return _Tree(self.keys, fold, backward).carries(self._summaries(summary), self.n_blocks)
+        return _Tree(self.keys, fold, backward, self.split_rows).carries(self._summaries(summary), self.n_blocks)
 
     def with_carry(self, summary: str, fold: Fold, backward: bool = False) -> Blocks:
         """Add the ``carry`` of :meth:`carries` to every row. For a whole sequence it is the fold's start."""
@@ -106,7 +117,7 @@ class Blocks:
     def join_split(self, other: DataFrame) -> DataFrame:
         """Join the split rows to a table with one row for each, leaving them evenly spread."""
         block = [*self.keys, "block"]
-        return spread(self.split, block).join(spread(other, block), block)
+        return spread(self.split, block, self.split_rows).join(spread(other, block, self.split_rows), block)
 
     def _summaries(self, summary: str) -> DataFrame:
         return self.split.selectExpr(*self.keys, "block", f"{summary} AS summary")
@@ -119,6 +130,7 @@ class _Tree:
     keys: tuple[str, ...]
     fold: Fold
     backward: bool
+    n_rows: int | None
 
     def merge(self, summaries: DataFrame, n_blocks: int) -> DataFrame:
         nodes, n_nodes = self._nodes(summaries, n_blocks)
@@ -143,7 +155,8 @@ class _Tree:
         order = "r.block - l.block" if self.backward else "l.block - r.block"
         children = f"array_sort(collect_list(struct(block, summary)), (l, r) -> int({order})) AS children"
         node = [*self.keys, "node"]
-        nodes = spread(summaries.selectExpr("*", f"block div {fan_in} AS node"), node).groupBy(*node).agg(F.expr(children))
+        placed = spread(summaries.selectExpr("*", f"block div {fan_in} AS node"), node, self.n_rows)
+        nodes = placed.groupBy(*node).agg(F.expr(children))
         return nodes.withColumnRenamed("node", "block"), -(-n_blocks // fan_in)
 
     def _summarise(self, nodes: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fogtrail.functions import patterns as P
-from fogtrail.operators.distribution import tiled_join
+from fogtrail.scaling.distribution import tiled_join
 
 
 def normalize(patterns: DataFrame) -> DataFrame:

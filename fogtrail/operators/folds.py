@@ -10,7 +10,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 
 from fogtrail.kernels.segments import fold_vectors
-from fogtrail.operators.distribution import map_batches
+from fogtrail.scaling.distribution import map_batches
 
 # The most doubles that the vectors of one row should add up to.
 ROW_DOUBLES = 1 << 21

@@ -11,7 +11,7 @@ from dataclasses import dataclass, replace
 from functools import partial
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fogtrail.functions import patterns as P
@@ -19,19 +19,22 @@ from fogtrail.functions.evaluation import once
 from fogtrail.kernels import index as kernel
 from fogtrail.kernels import scans
 from fogtrail.operators.blocks import Blocks
-from fogtrail.operators.distribution import is_small, map_batches, spread, tiled_join
 from fogtrail.operators.folds import SqlFold
 from fogtrail.operators.matching import match_patterns
 from fogtrail.operators.recurrence import PROGRESS
-from fogtrail.operators.scan import STARTS, SUPPORT, PatternScan, total_supports
+from fogtrail.operators.scan import START_LIST, STARTS, SUPPORT, PatternScan, total_supports
+from fogtrail.scaling.distribution import is_small, map_batches, spread, tiled_join
 
 # Read from the latest block back: ``found`` is the pattern's probability from a stretch's own starts, and
 # ``quiet`` the probability that none of them exists, in which case the later stretches decide.
-OWN_STARTS = "struct(aggregate(starts, 1D, (quiet, s) -> quiet * (1 - s.prob)) AS quiet, starts[0].suffix_prob AS found)"
+OWN_STARTS = """struct(
+    aggregate(starts, 1D, (quiet, s) -> quiet * (1 - s.prob)) AS quiet,
+    starts[0].suffix_prob AS found)"""
 LATER_STARTS = SqlFold(
     start="struct(1D AS quiet, 0D AS found)",
     combine="struct(a.quiet * b.quiet AS quiet, b.found + b.quiet * a.found AS found)",
 )
+NEAREST_VALUE = SqlFold(start="0D", combine="coalesce(b, a)")
 
 
 @dataclass(frozen=True)
@@ -52,27 +55,19 @@ class OccurrenceIndex:
     @classmethod
     def of_items(cls, sequences: Blocks) -> OccurrenceIndex:
         """The index of every single item in the blocks of a sequence database."""
-        block = [*sequences.keys, "block"]
-        lists = sequences.map(lambda part: map_batches(part, block, ["events"], scans.item_starts, f"pattern string, {STARTS}"), "pattern")
-        return cls(_add_later_blocks(lists), is_grouped=True)
+
+        def by_item(part: DataFrame) -> DataFrame:
+            return map_batches(part, [*sequences.keys, "block"], ["events"], scans.item_starts, START_LIST)
+
+        return cls(_add_later_blocks(sequences.map(by_item, "pattern")), is_grouped=True)
 
     @classmethod
     def of_patterns(cls, sequences: Blocks, patterns: DataFrame) -> OccurrenceIndex:
         """The index of arbitrary normal-form patterns, without storing that of their parents."""
         scan = PatternScan.of(patterns)
-        if scan is not None:
-            return cls(scan.starts(sequences), is_grouped=len(scan.lattice.codes) == 1)
-        mirrored = once("transform(reverse(steps), s -> struct(s.eid AS eid, s.prob AS prob, reverse(s.hits) AS hits))")
-        runs = match_patterns(sequences, patterns).map(lambda part: part.selectExpr("* EXCEPT (steps)", f"{mirrored} AS steps"))
-        starts = """reverse(filter(
-            transform(steps, (s, i) -> struct(
-                s.eid AS eid,
-                s.prob AS prob,
-                IF(element_at(s.hits, -1), least(element_at(states[i], -2), 1D), 0D) AS rest_prob,
-                least(element_at(states[i + 1], -1), 1D) AS suffix_prob)),
-            s -> s.rest_prob > 0))"""
-        traced = PROGRESS.running_states(runs, backward=True)
-        return cls(traced.map(lambda part: part.selectExpr(*runs.keys, "block", f"{once(starts)} AS starts").where("size(starts) > 0")))
+        if scan is None:
+            return cls(_trace_starts(match_patterns(sequences, patterns)))
+        return cls(scan.starts(sequences), is_grouped=scan.has_one_length())
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> OccurrenceIndex:
@@ -83,38 +78,45 @@ class OccurrenceIndex:
 
     def materialized(self) -> OccurrenceIndex:
         """The same index, grouped by sequence and checkpointed, for use as the parent of the next length."""
-        return OccurrenceIndex(self.blocks.map_each(self._grouped, lambda split: split).materialized(), is_grouped=True)
+        grouped = self.blocks.map_each(self._grouped, lambda split: split)
+        return OccurrenceIndex(grouped.materialized(), is_grouped=True)
 
     def starts(self) -> DataFrame:
         """One row per start: keys, ``pattern``, ``eid``, ``prob``, ``rest_prob`` and ``suffix_prob``."""
         return self.blocks.rows().select(*self.blocks.keys, F.inline("starts"))
 
     def summary(self) -> DataFrame:
-        """Per sequence and pattern: ``n_starts``, their ``first_eid`` and ``last_eid``, and the pattern's ``prob``."""
-        columns = ("bigint(size(starts)) AS n_starts", "starts[0].eid AS first_eid", "element_at(starts, -1).eid AS last_eid")
-        lists = self.blocks.map(lambda part: part.selectExpr(*self.blocks.keys, *columns, "starts[0].suffix_prob AS prob"))
+        """Per sequence and pattern: ``n_starts``, their ``first_eid`` and ``last_eid``, and its ``prob``."""
+        lists = self.blocks.select(
+            *self.blocks.keys,
+            "bigint(size(starts)) AS n_starts",
+            "starts[0].eid AS first_eid",
+            "element_at(starts, -1).eid AS last_eid",
+            "starts[0].suffix_prob AS prob",
+        )
         return lists.per_sequence("sum(n_starts)", "min(first_eid)", "max(last_eid)", "min_by(prob, first_eid)")
 
     def scores_from(self, eids: Sequence[int]) -> DataFrame:
         """Per sequence, pattern and ``from_eid``, the positive ``prob`` among the events from that eid on."""
-        cuts = ", ".join(f"struct({eid}L AS from_eid, get(filter(starts, s -> s.eid >= {eid}L), 0).suffix_prob AS prob)" for eid in eids)
-        columns = (*self.blocks.keys, f"inline(array({cuts}))")
-        return self.blocks.map(lambda part: part.selectExpr(*columns).where("prob > 0"), "from_eid").per_sequence("max(prob)")
+        cut = "struct({0}L AS from_eid, get(filter(starts, s -> s.eid >= {0}L), 0).suffix_prob AS prob)"
+        cuts = self.blocks.select(*self.blocks.keys, f"inline(array({', '.join(map(cut.format, eids))}))")
+        return cuts.map(lambda part: part.where("prob > 0"), "from_eid").per_sequence("max(prob)")
 
     def advance(self, candidates: DataFrame) -> OccurrenceIndex:
-        """The index of distinct ``candidates`` whose two parents are both in this index.
+        """The index of ``candidates`` whose two parents are both in this index.
 
         A sequence extension such as ``a|b`` is a strict as-of join of the parents' starts, and an itemset
         extension such as ``a,b`` keeps the events at which both start.
         """
         scan, keys = PatternScan.of(candidates), self._sequence_keys()
-        joined = self._advance_by_join(self.blocks if scan is None else self.blocks.only_split(), candidates.select("pattern"))
         if scan is None or self.blocks.whole is None:
-            return OccurrenceIndex(joined)
-        task = partial(kernel.advance, keys=keys, lattice=scan.lattice, members=pa.array(scan.number, pa.string()), names=scan.names)
-        whole = map_batches(self._grouped(self.blocks.whole), [*keys, "block"], ["pattern", "starts"], task, f"pattern string, {STARTS}")
-        has_one_length = scan.names[: scan.lattice.offset(len(scan.lattice.codes))].drop_null().to_pylist() == []
-        return OccurrenceIndex(replace(joined, whole=whole), is_grouped=has_one_length)
+            return OccurrenceIndex(_advance_by_join(self.blocks, candidates))
+        members = pa.array(scan.number, pa.string())
+        task = partial(kernel.advance, keys=keys, lattice=scan.lattice, members=members, names=scan.names)
+        lists = self._grouped(self.blocks.whole)
+        whole = map_batches(lists, [*keys, "block"], ["pattern", "starts"], task, START_LIST)
+        split = _advance_by_join(self.blocks.only_split(), candidates)
+        return OccurrenceIndex(replace(split, whole=whole), is_grouped=scan.has_one_length())
 
     def extension_supports(self, allow_repeats: bool, by: Sequence[str] = ()) -> DataFrame:
         """Supports, over the whole sequences, of all children of an index whose patterns have one length."""
@@ -129,36 +131,49 @@ class OccurrenceIndex:
         keys = self._sequence_keys()
         return whole if self.is_grouped else spread(whole, keys).sortWithinPartitions(*keys)
 
-    @staticmethod
-    def _advance_by_join(lists: Blocks, candidates: DataFrame) -> Blocks:
-        """Bring both parents' lists to each candidate. The right parent may also lie in a later block."""
-        row = [*lists.keys, "block"]
 
-        def pair_up(part: DataFrame, how: str) -> DataFrame:
-            part, sides = part.withColumnRenamed("pattern", "parent"), []
-            for parent, name in ((P.drop_last(), "left_starts"), (P.drop_first(), "right_starts")):
-                children = candidates.withColumn("parent", parent)
-                if is_small(children):
-                    side = part.join(F.broadcast(children), "parent")
-                else:
-                    side = tiled_join(part, children, ["parent"], ", ".join(part.drop("starts").columns), "pattern")
-                sides.append(spread(side.select(*row, F.col("starts").alias(name)), row))
-            return sides[0].join(sides[1], row, how).withColumn("gap", (P.extension() == "sequence").cast("int"))
+def _trace_starts(runs: Blocks) -> Blocks:
+    """Follow each run backwards, so that a state's slot ``k`` is the probability of the last ``k`` elements."""
+    mirrored = "transform(reverse(steps), s -> struct(s.eid AS eid, s.prob AS prob, reverse(s.hits) AS hits))"
+    starts = """reverse(filter(
+        transform(steps, (s, i) -> struct(
+            s.eid AS eid,
+            s.prob AS prob,
+            IF(element_at(s.hits, -1), least(element_at(states[i], -2), 1D), 0D) AS rest_prob,
+            least(element_at(states[i + 1], -1), 1D) AS suffix_prob)),
+        s -> s.rest_prob > 0))"""
+    traced = PROGRESS.running_states(runs.select("* EXCEPT (steps)", f"{once(mirrored)} AS steps"), backward=True)
+    return traced.select(*runs.keys, "block", f"{once(starts)} AS starts").where("size(starts) > 0")
 
-        def join(pairs: DataFrame) -> DataFrame:
-            used = ["left_starts", "right_starts", "gap", "carry"]
-            return map_batches(pairs.where("left_starts IS NOT NULL"), row, used, kernel.join_rows, STARTS)
 
-        pairs = lists.map_each(partial(pair_up, how="inner"), partial(pair_up, how="full"))
-        pairs = pairs.with_carry("right_starts[0].suffix_prob", SqlFold("0D", "coalesce(b, a)"), backward=True)
-        return _add_later_blocks(pairs.map(join))
+def _advance_by_join(lists: Blocks, candidates: DataFrame) -> Blocks:
+    """Bring both parents' lists to each candidate. The right parent may also lie in a later block."""
+    row, candidates = [*lists.keys, "block"], candidates.select("pattern").distinct()
 
+    def starts_of(parent: Column, part: DataFrame, name: str) -> DataFrame:
+        part, children = part.withColumnRenamed("pattern", "parent"), candidates.withColumn("parent", parent)
+        if is_small(children):
+            joined = part.join(F.broadcast(children), "parent")
+        else:
+            joined = tiled_join(part, children, ["parent"], ", ".join(part.drop("starts").columns), "pattern")
+        return spread(joined.select(*row, F.col("starts").alias(name)), row)
 
-def _add_later_blocks(lists: Blocks) -> Blocks:
-    """Complete lists whose ``suffix_prob`` counts only the starts in their own block."""
+    def pair_up(part: DataFrame, how: str) -> DataFrame:
+        left, right = starts_of(P.drop_last(), part, "left_starts"), starts_of(P.drop_first(), part, "right_starts")
+        return left.join(right, row, how).withColumn("gap", (P.extension() == "sequence").cast("int"))
 
-    def refold(_: DataFrame) -> DataFrame:
-        entered = lists.only_split().with_carry(OWN_STARTS, LATER_STARTS, backward=True).split
-        return map_batches(entered.withColumn("carry", F.col("carry.found")), [*lists.keys, "block"], ["starts", "carry"], kernel.refold, STARTS)
+    pairs = lists.map_each(partial(pair_up, how="inner"), partial(pair_up, how="full"))
+    pairs = pairs.with_carry("right_starts[0].suffix_prob", NEAREST_VALUE, backward=True)
+    used = ["left_starts", "right_starts", "gap", "carry"]
+    joinable = pairs.where("left_starts IS NOT NULL")
+    return _add_later_blocks(joinable.map(lambda part: map_batches(part, row, used, kernel.join_rows, STARTS)))
 
-    return lists.map_each(lambda whole: whole, refold)
+
+def _add_later_blocks(lists: Blocks) -> Blocks:
+    """Complete lists whose ``suffix_prob`` counts only the starts in their own block."""
+    if lists.split is None:
+        return lists
+    entered = lists.only_split().with_carry(OWN_STARTS, LATER_STARTS, backward=True).split
+    entered = entered.withColumn("carry", F.col("carry.found"))
+    refolded = map_batches(entered, [*lists.keys, "block"], ["starts", "carry"], kernel.refold, STARTS)
+    return replace(lists, split=refolded)

@@ -6,7 +6,7 @@ pattern, as ``(eid, prob, hits)``, where ``hits[i]`` tells whether the event con
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import partial
 
 import numpy as np
@@ -18,12 +18,13 @@ from fogtrail.functions import patterns as P
 from fogtrail.functions.evaluation import once
 from fogtrail.kernels import scans
 from fogtrail.kernels.lattice import build_lattice
-from fogtrail.limits import Limits
+from fogtrail.kernels.segments import Batches
 from fogtrail.operators.blocks import Blocks
-from fogtrail.operators.distribution import broadcast_if_small, map_batches, tiled_join
 from fogtrail.operators.scan import small_patterns
+from fogtrail.scaling.distribution import broadcast_if_small, map_batches, tiled_join
+from fogtrail.scaling.limits import Limits
 
-RUN = "pattern string, steps array<struct<eid: bigint, prob: double, hits: array<boolean>>>"
+RUN = "steps array<struct<eid: bigint, prob: double, hits: array<boolean>>>"
 
 STEPS = """transform(
     filter(events, e -> exists(wanted, item -> array_contains(e.items, item))),
@@ -36,32 +37,35 @@ STEPS = """transform(
 REQUEST_TILE_ROWS = 16
 
 
-def match_patterns(blocks: Blocks, patterns: DataFrame, optional: int = 0) -> Blocks:
+def match_patterns(
+    blocks: Blocks, patterns: DataFrame, then: Callable[[Batches], Batches] = iter, added: str = RUN
+) -> Blocks:
     """Runs of every normal-form ``pattern`` in the sequences that might contain it.
 
-    A whole sequence qualifies if it holds all elements but the last ``optional`` ones, and a block of a
-    split sequence if it holds any. Small pattern sets are broadcast, and larger ones joined on their items.
+    A whole sequence qualifies if it holds all parts of the pattern, and a block of a split sequence if it
+    holds any. Small pattern sets are broadcast, and larger ones joined on their items.
+
+    Args:
+        then: A task that replaces ``steps`` by the DDL columns ``added``, where the runs are found.
     """
     names = small_patterns(patterns)
     elements = [element for name in names or () for element in name.split("|")]
     built = names is not None and build_lattice(elements, Limits.of(patterns.sparkSession).broadcast_bytes)
-    if not built:
-        patterns = patterns.select("pattern").distinct()
-        required = F.expr(f"substring_index(pattern, '|', size(split(pattern, '[|]')) - {optional})")
-        return blocks.map_each(
-            lambda whole: _match_by_join(whole, blocks.keys, patterns.withColumn("sought", required), needs_all=True),
-            lambda split: _match_by_join(split, blocks.keys, patterns.withColumn("sought", F.col("pattern")), needs_all=False),
-            "pattern",
-        )
-    lattice, number = built
-    n_elements = np.array([name.count("|") + 1 for name in names], int)
-    table = scans.Elements(pa.array(names, pa.string()), n_elements, np.array([number[e] for e in elements], int))
 
-    def match(part: DataFrame, n_required: np.ndarray) -> DataFrame:
-        task = partial(scans.steps, lattice=lattice, elements=table, n_required=n_required)
-        return map_batches(part, part.drop("events").columns, ["events"], task, RUN)
+    def by_join(part: DataFrame, needs_all: bool) -> DataFrame:
+        runs = _match_by_join(part, blocks.keys, patterns, needs_all)
+        return runs if then is iter else map_batches(runs, runs.drop("steps").columns, ["steps"], then, added)
+
+    def by_scan(part: DataFrame, needs_all: bool) -> DataFrame:
+        lattice, number = built
+        n_elements = np.array([name.count("|") + 1 for name in names], int)
+        table = scans.Elements(pa.array(names, pa.string()), n_elements, np.array([number[e] for e in elements], int))
+        find = partial(scans.steps, lattice=lattice, elements=table, needs_all=needs_all)
+        kept = part.drop("events").columns
+        return map_batches(part, kept, ["events"], lambda batches: then(find(batches)), f"pattern string, {added}")
 
-    return blocks.map_each(partial(match, n_required=n_elements - optional), partial(match, n_required=n_elements * 0), "pattern")
+    match = by_scan if built else by_join
+    return blocks.map_each(partial(match, needs_all=True), partial(match, needs_all=False), "pattern")
 
 
 def match_requests(blocks: Blocks, requests: DataFrame) -> Blocks:
@@ -69,34 +73,37 @@ def match_requests(blocks: Blocks, requests: DataFrame) -> Blocks:
 
     Further columns of ``requests`` become keys of the runs.
     """
-    keys, more_keys = list(blocks.keys), requests.drop(*blocks.keys).columns
-    paired = blocks.map(lambda part: tiled_join(part, requests, keys, "block", "pattern", REQUEST_TILE_ROWS), *more_keys)
-    return paired.map(lambda part: _with_steps(_with_elements(part)))
+
+    def match(part: DataFrame) -> DataFrame:
+        paired = tiled_join(part, requests, blocks.keys, "block", "pattern", REQUEST_TILE_ROWS)
+        return _with_steps(paired)
+
+    return blocks.map(match, *requests.drop(*blocks.keys).columns)
 
 
 def match_itemsets(events: DataFrame, itemsets: DataFrame) -> DataFrame:
     """Join each row with ``items`` to every distinct normal-form ``itemset`` that they contain."""
     itemsets = broadcast_if_small(itemsets.select("itemset").distinct())
-    anchored = itemsets.selectExpr("itemset", "split(itemset, ',') AS wanted", "substring_index(itemset, ',', 1) AS anchor")
+    anchored = itemsets.selectExpr("itemset", "split(itemset, ',') AS wanted", "wanted[0] AS anchor")
     joined = events.withColumn("anchor", F.explode("items")).join(anchored, "anchor")
-    return joined.where("size(wanted) = 1 OR size(array_intersect(items, wanted)) = size(wanted)").drop("anchor", "wanted")
-
-
-def _with_elements(patterns: DataFrame) -> DataFrame:
-    parsed = F.struct(P.elements().alias("elements"), F.array_distinct(P.items()).alias("wanted"))
-    return patterns.select("*", F.inline(F.array(parsed)))
+    contained = joined.where("size(wanted) = 1 OR size(array_intersect(items, wanted)) = size(wanted)")
+    return contained.drop("anchor", "wanted")
 
 
 def _with_steps(paired: DataFrame) -> DataFrame:
+    """Replace the ``events`` of each row by the ``steps`` of its ``pattern``."""
+    parsed = F.struct(P.elements().alias("elements"), F.array_distinct(P.items()).alias("wanted"))
+    paired = paired.select("*", F.inline(F.array(parsed)))
     return paired.selectExpr("* EXCEPT (events, elements, wanted)", f"{once(STEPS)} AS steps")
 
 
 def _match_by_join(blocks: DataFrame, keys: Sequence[str], patterns: DataFrame, needs_all: bool) -> DataFrame:
-    """Find the blocks with the ``sought`` items on narrow rows, and only then fetch their events."""
+    """Find the blocks that hold a pattern's items on narrow rows, and only then fetch their events."""
     block = [*keys, "block"]
     held = blocks.selectExpr(*block, "explode(array_distinct(flatten(events.items))) AS item")
-    sought = patterns.select("pattern", F.array_distinct(P.items("sought")).alias("sought"))
+    sought = patterns.select("pattern").distinct().withColumn("sought", F.array_distinct(P.items()))
     sought = sought.selectExpr("pattern", "size(sought) AS n_sought", "explode(sought) AS item")
-    shared = tiled_join(held, sought, ["item"], ", ".join(block), "pattern").groupBy(*block, "pattern", "n_sought").count()
+    shared = tiled_join(held, sought, ["item"], ", ".join(block), "pattern")
+    shared = shared.groupBy(*block, "pattern", "n_sought").count()
     pairs = shared.where("count = n_sought") if needs_all else shared
-    return _with_steps(blocks.join(_with_elements(pairs.select(*block, "pattern")), block))
+    return _with_steps(blocks.join(pairs.select(*block, "pattern"), block))

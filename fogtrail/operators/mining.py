@@ -10,22 +10,23 @@ afterwards, block by block, for the survivors alone. The result is exact.
 
 from __future__ import annotations
 
+import itertools
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fogtrail.functions import patterns as P
 from fogtrail.functions.evaluation import double
 from fogtrail.functions.probability import DEFAULT_MIN_SUPPORT, Threshold, lowest_passing
 from fogtrail.operators import candidates
-from fogtrail.operators.distribution import broadcast_if_small, row_bytes, union_all
 from fogtrail.operators.index import OccurrenceIndex
 from fogtrail.operators.scan import PatternScan, item_supports
 from fogtrail.operators.sequences import SequenceDatabase
 from fogtrail.operators.support import score_blocks
-from fogtrail.sources.scratch import materialize, materialize_with_totals
+from fogtrail.scaling.distribution import broadcast_if_small, total_bytes, union_all
+from fogtrail.scaling.scratch import materialize, materialize_with_totals
 
 DEFAULT_MAX_LENGTH = 20
 METHODS = ("scan", "index")
@@ -33,6 +34,9 @@ METHODS = ("scan", "index")
 # Patterns that survive on slack alone are tolerated up to this many beyond the certain ones.
 SPARE_DOUBTFUL = 200
 
+# The most candidates of a pass that counts several lengths at once.
+LOOK_AHEAD_CANDIDATES = 50_000
+
 
 def mine(
     database: SequenceDatabase,
@@ -74,6 +78,7 @@ class _Found:
     length: int
     n_longest: int
     n_doubtful: int
+    n_unsettled: int
     n_bytes: int
 
     @classmethod
@@ -82,7 +87,8 @@ class _Found:
             rows.withColumn("length", P.length()),
             n_longest=f"count_if(length = {length})",
             n_doubtful=f"count_if(length = {length} AND support < bar)",
-            n_bytes=f"coalesce(sum({row_bytes(rows.select('pattern'))}), 0)",
+            n_unsettled="count_if(slack > 0)",
+            n_bytes=total_bytes(rows.select("pattern")),
         )
         return cls(rows, length, *counts)
 
@@ -112,12 +118,13 @@ class Miner:
         self.database = database.stored()
         self.max_length, self.method, self.allow_repeats, self.by = max_length, method, allow_repeats, list(by)
         self._index: OccurrenceIndex | None = None
+        self._n_candidates = 0.0
         self._bars, self._split_suffices = self._set_bars()
 
     def run(self) -> DataFrame:
         passes = list(self._passes(None, exact=False))
         rows = union_all(found.rows for found in passes)
-        if self.database.n_split:
+        if any(found.n_unsettled for found in passes):
             rows = materialize(self._settle(rows, sum(found.n_bytes for found in passes)))
         return self._result(rows)
 
@@ -128,21 +135,23 @@ class Miner:
             yield found.length, self._result(found.rows)
 
     def _passes(self, found: _Found | None, exact: bool) -> Iterator[_Found]:
-        n_before = 0
+        """With ``exact``, every pass covers one length and leaves no slack."""
+        exact = exact or self._split_suffices
         while found is None or (found.n_longest and found.length < self.max_length):
-            is_fading = not exact and found is not None and found.length > 2 and found.n_longest < n_before
-            n_before = found.n_longest if found else 0
-            supports, length = self._grow(found, look_ahead=is_fading and not self._split_suffices)
+            supports, length = self._grow(found, look_ahead=not exact)
+            if supports is None:
+                return
             if self._split_suffices:
-                supports = supports.join(self._split_candidates(found), [*self.by, "pattern"], "full").fillna(0, "support")
+                unseen = self._split_candidates(found)
+                supports = supports.join(unseen, [*self.by, "pattern"], "full").fillna(0, "support")
             found = _Found.of(self._with_bars(supports).where("support + slack >= bar"), length)
             too_doubtful = found.n_doubtful > found.n_longest - found.n_doubtful + SPARE_DOUBTFUL
-            if self.database.n_split and (exact or self._split_suffices or too_doubtful):
+            if found.n_unsettled and (exact or too_doubtful):
                 found = _Found.of(self._settle(found.rows, found.n_bytes), length)
             yield found
 
-    def _grow(self, found: _Found | None, look_ahead: bool) -> tuple[DataFrame, int]:
-        """Supports over the whole sequences for the next lengths, and the last of those lengths."""
+    def _grow(self, found: _Found | None, look_ahead: bool) -> tuple[DataFrame | None, int]:
+        """Supports over the whole sequences for the next lengths, if any can exist, and the last of them."""
         whole = self.database.blocks.only_whole()
         if found is None:
             return item_supports(whole.whole, self.by), 1
@@ -150,12 +159,22 @@ class Miner:
         scan = PatternScan.of(parents, found.n_bytes) if self.method == "scan" else None
         if scan is not None:
             self._index = None
-            length = min(found.length + (2 if look_ahead else 1), self.max_length)
+            length = found.length + self._lengths_in_pass(scan, self.max_length - found.length if look_ahead else 1)
+            if length == found.length:
+                return None, length
             return scan.extension_supports(whole.whole, length, self.allow_repeats, self.by), length
         index = OccurrenceIndex.of_patterns(whole, parents) if self._index is None else self._index.advance(parents)
         self._index = index.materialized()
         return self._index.extension_supports(self.allow_repeats, self.by), found.length + 1
 
+    def _lengths_in_pass(self, scan: PatternScan, most: int) -> int:
+        """Once the search narrows, one pass over the data counts several lengths, up to the last pass's effort."""
+        counts = list(itertools.takewhile(bool, itertools.islice(scan.lattice.descendant_counts(), most)))
+        budget = min(self._n_candidates, LOOK_AHEAD_CANDIDATES)
+        n_lengths = max(bool(counts), sum(total <= budget for total in itertools.accumulate(counts)))
+        self._n_candidates = sum(counts[:n_lengths])
+        return int(n_lengths)
+
     def _split_candidates(self, found: _Found | None) -> DataFrame:
         """Candidates whose parents occur in long sequences, for when those can reach the bar alone."""
         split = self.database.blocks.only_split()
@@ -169,8 +188,6 @@ class Miner:
 
     def _settle(self, rows: DataFrame, n_bytes: int) -> DataFrame:
         """Replace each row's slack by what the long sequences really add, and apply the bar."""
-        if self._split_suffices and rows.where("slack > 0").isEmpty():
-            return rows
         scores = score_blocks(self.database.blocks.only_split(), rows.where("slack > 0"), n_bytes)
         added = scores.groupBy(*self.by, "pattern").agg(F.expr("sum(prob) AS added"))
         settled = rows.join(added, [*self.by, "pattern"], "left").withColumns(
@@ -183,13 +200,15 @@ class Miner:
         database = self.database
         if not self.by:
             return None, database.n_split > 0 and database.n_split >= self._bar(database.n_sequences)
-        bars = database.sizes.groupBy(*self.by).agg(self._bar(F.count("*")).alias("bar"), F.expr("count_if(is_split) AS slack"))
+        bars = database.sizes.groupBy(*self.by).agg(
+            self._bar(F.count("*")).alias("bar"), F.expr("count_if(is_split) AS slack")
+        )
         bars, size = materialize_with_totals(
-            bars, n_open="count_if(slack > 0 AND slack >= bar)", n_bytes=f"coalesce(sum({row_bytes(bars)}), 0)"
+            bars, n_open="count_if(slack > 0 AND slack >= bar)", n_bytes=total_bytes(bars)
         )
         return broadcast_if_small(bars, size.n_bytes), size.n_open > 0
 
-    def _bar(self, n_sequences):
+    def _bar(self, n_sequences: Column | int) -> Column | float:
         return lowest_passing(self.threshold.at(n_sequences), self.threshold.decimals)
 
     def _with_bars(self, supports: DataFrame) -> DataFrame:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from fogtrail.functions.evaluation import once
+from fogtrail.functions.evaluation import let, once
 from fogtrail.functions.patterns import is_item_sql
 from fogtrail.sources.tables import require_schema
 
@@ -24,15 +24,15 @@ def order_events(rows: DataFrame, entries: str) -> DataFrame:
 
     Entries with equal eids become one event with their largest probability and their distinct items.
     """
+    event = "struct({} AS eid, sort_array(array_distinct({})) AS items, {} AS prob)".format
     cuts = "filter(sequence(0, size(entries)), i -> NOT get(entries, i).eid <=> get(entries, i - 1).eid)"
-    groups = "transform(slice(cuts, 2, size(cuts)), (cut, i) -> slice(entries, cuts[i] + 1, cut - cuts[i]))"
-    event = """struct(
-        same[0].eid AS eid, sort_array(array_distinct(flatten(same.items))) AS items, array_max(same.prob) AS prob)"""
-    return (
-        rows.selectExpr("*", f"{once(f'sort_array({entries})')} AS entries")
-        .selectExpr("*", f"{once(cuts)} AS cuts")
-        .selectExpr("* EXCEPT (entries, cuts)", f"{once(f'transform({groups}, same -> {event})')} AS events")
-    )
+    between_cuts = "transform(slice(cuts, 2, size(cuts)), (cut, i) -> slice(entries, cuts[i] + 1, cut - cuts[i]))"
+    groups = let("cuts", cuts, between_cuts)
+    events = f"""IF(size(array_distinct(entries.eid)) = size(entries),
+        transform(entries, e -> {event("e.eid", "e.items", "e.prob")}),
+        transform({groups}, same -> {event("same[0].eid", "flatten(same.items)", "array_max(same.prob)")}))"""
+    ordered = rows.selectExpr("*", f"{once(f'sort_array({entries})')} AS entries")
+    return ordered.selectExpr("* EXCEPT (entries)", f"{once(events)} AS events")
 
 
 def tidy_records(records: DataFrame, column: str = "event_list") -> DataFrame:

@@ -13,8 +13,8 @@ from pyspark.sql import DataFrame
 
 from fogtrail.functions.evaluation import once
 from fogtrail.operators.blocks import Blocks
-from fogtrail.operators.distribution import union_all
 from fogtrail.operators.folds import SqlFold
+from fogtrail.scaling.distribution import union_all
 
 
 @dataclass(frozen=True)
@@ -50,18 +50,21 @@ class Recurrence:
             parts.append(merged.selectExpr(*runs.keys, f"{once('merged[0]')} AS state"))
         return union_all(parts)
 
-    def running_states(self, runs: Blocks, backward: bool = False) -> Blocks:
+    def running_states(self, runs: Blocks, backward: bool = False, until: str = "false") -> Blocks:
         """Add ``states``: entry ``i`` is the state before ``steps[i]``, and the last is that after them all.
 
-        With ``backward`` later blocks come first, and ``steps`` must descend as well.
+        With ``backward`` later blocks come first, and ``steps`` must descend as well. Blocks whose
+        entering state ``x`` satisfies the SQL ``until`` are left out.
         """
         entered = runs.with_carry(self._matrix(), self._product(), backward)
+        entered = entered.where(f"NOT exists(carry, x -> {until})")
         advance = self._fold("element_at(seen, -1)", "array(step)")
         states = f"aggregate(steps, carry, (seen, step) -> concat(seen, array({advance})))"
-        return entered.map(lambda part: part.selectExpr("* EXCEPT (carry)", f"{once(states)} AS states"))
+        return entered.select("* EXCEPT (carry)", f"{once(states)} AS states")
 
     def _unit(self, slot: str) -> str:
-        return f"transform(sequence(0, {self.size} - 1), k -> IF(k = {slot}, {self.semiring.one}, {self.semiring.zero}))"
+        ring = self.semiring
+        return f"transform(sequence(0, {self.size} - 1), k -> IF(k = {slot}, {ring.one}, {ring.zero}))"
 
     def _fold(self, state: str, steps: str = "steps") -> str:
         return f"aggregate({steps}, {state}, (x, s) -> transform(x, (old, k) -> {self.slot}))"

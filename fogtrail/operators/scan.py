@@ -12,14 +12,15 @@ from pyspark.sql import functions as F
 
 from fogtrail.kernels import scans
 from fogtrail.kernels.lattice import Cuts, Lattice, build_lattice
-from fogtrail.limits import Limits
 from fogtrail.operators.blocks import Blocks
-from fogtrail.operators.distribution import is_small, map_batches, union_all
 from fogtrail.operators.folds import VectorFold
+from fogtrail.scaling.distribution import is_small, map_batches, union_all
+from fogtrail.scaling.limits import Limits
 
 SCORE = "pattern string, prob double"
 SUPPORT = "pattern string, support double"
 STARTS = "starts array<struct<eid: bigint, prob: double, rest_prob: double, suffix_prob: double>>"
+START_LIST = f"pattern string, {STARTS}"
 
 
 def small_patterns(patterns: DataFrame, n_bytes: int | None = None) -> list[str] | None:
@@ -60,9 +61,17 @@ class PatternScan:
         wanted = set(wanted)
         return cls(*built, pa.array([name if name in wanted else None for name in built[1]], pa.string()))
 
-    def extension_supports(self, whole: DataFrame, last_length: int, allow_repeats: bool, by: Sequence[str] = ()) -> DataFrame:
+    def has_one_length(self) -> bool:
+        n_shorter = self.lattice.offset(len(self.lattice.codes))
+        return self.names[:n_shorter].null_count == n_shorter
+
+    def extension_supports(
+        self, whole: DataFrame, last_length: int, allow_repeats: bool, by: Sequence[str] = ()
+    ) -> DataFrame:
         """Supports over whole sequences of what descends from the longest patterns, up to ``last_length``."""
-        task = partial(scans.extension_supports, lattice=self.lattice, allow_repeats=allow_repeats, last_length=last_length)
+        task = partial(
+            scans.extension_supports, lattice=self.lattice, allow_repeats=allow_repeats, last_length=last_length
+        )
         return total_supports(map_batches(whole, by, ["events"], task, SUPPORT))
 
     def scores(self, blocks: Blocks) -> DataFrame:
@@ -72,22 +81,27 @@ class PatternScan:
             task = partial(scans.scores, lattice=self.lattice, names=self.names)
             parts.append(map_batches(blocks.whole, blocks.keys, ["events"], task, SCORE))
         if blocks.split is not None:
-            merged = self._block_scores(blocks).merge_split("scores", VectorFold(len(self.names), Cuts.of(self.number).concatenate))
-            parts.append(map_batches(merged, blocks.keys, ["merged"], partial(scans.name_scores, names=self.names), SCORE))
+            append = VectorFold(len(self.names), Cuts.of(self.number).concatenate)
+            merged = self._block_scores(blocks).merge_split("scores", append)
+            task = partial(scans.name_scores, names=self.names)
+            parts.append(map_batches(merged, blocks.keys, ["merged"], task, SCORE))
         return union_all(parts)
 
     def starts(self, blocks: Blocks) -> Blocks:
         """The rows of the patterns' occurrence index."""
-        block, added = [*blocks.keys, "block"], f"pattern string, {STARTS}"
+        block = [*blocks.keys, "block"]
         task = partial(scans.starts, lattice=self.lattice, names=self.names)
 
-        def of_split(split: DataFrame) -> DataFrame:
+        def of_whole(whole: DataFrame) -> DataFrame:
+            return map_batches(whole, block, ["events"], task, START_LIST)
+
+        def of_split(_: DataFrame) -> DataFrame:
             cuts = Cuts.of(self.number)
             prepend = VectorFold(len(self.names), lambda later, earlier: cuts.concatenate(earlier, later))
             carries = self._block_scores(blocks).carries("scores", prepend, backward=True)
-            return map_batches(blocks.join_split(carries), block, ["events", "carry"], partial(task, with_carry=True), added)
+            return map_batches(blocks.join_split(carries), block, ["events", "carry"], task, START_LIST)
 
-        return blocks.map_each(lambda whole: map_batches(whole, block, ["events"], task, added), of_split, "pattern")
+        return blocks.map_each(of_whole, of_split, "pattern")
 
     def _block_scores(self, blocks: Blocks) -> Blocks:
         task = partial(scans.score_vectors, lattice=self.lattice)

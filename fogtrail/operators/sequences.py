@@ -8,11 +8,11 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from fogtrail.limits import Limits, task_count
 from fogtrail.operators.blocks import Blocks
-from fogtrail.operators.distribution import POSITION_IN_PARTITION, broadcast_if_small, row_bytes, totals
 from fogtrail.operators.folds import SqlFold
-from fogtrail.sources.scratch import materialize, materialize_with_totals
+from fogtrail.scaling.distribution import POSITION_IN_PARTITION, broadcast_if_small, spread, total_bytes, totals
+from fogtrail.scaling.limits import Limits, task_count
+from fogtrail.scaling.scratch import materialize, materialize_with_totals
 
 # Long sequences with fewer eids per row than this are cut at fixed eids, which needs no sort.
 DENSE_EIDS_PER_ROW = 16
@@ -24,6 +24,11 @@ def merge_events(rows: DataFrame, keys: Sequence[str] = ("sid",), *more: Column)
     return rows.groupBy(*keys, "eid").agg(items, F.expr("max(prob) AS prob"), *more)
 
 
+def events_with(eid: str = "e.eid", prob: str = "e.prob") -> str:
+    """SQL for a block's ``events`` with other eids or probabilities, given as SQL over each event ``e``."""
+    return f"transform(events, e -> struct({eid} AS eid, e.items AS items, {prob} AS prob))"
+
+
 @dataclass(frozen=True)
 class SequenceDatabase:
     """Sequences of uncertain events, in rows of bounded size.
@@ -57,8 +62,7 @@ class SequenceDatabase:
     @classmethod
     def from_sequences(cls, sequences: DataFrame, keys: Sequence[str] = ("sid",)) -> SequenceDatabase:
         """Build, without a shuffle, from one row per sequence whose ``events`` are already in order."""
-        spark = sequences.sparkSession
-        limits = Limits.of(spark)
+        limits = Limits.of(sequences.sparkSession)
         stored = materialize(
             sequences.selectExpr(*keys, "events", "bigint(size(flatten(events.items))) AS n_rows")
         ).where("n_rows > 0")
@@ -73,8 +77,8 @@ class SequenceDatabase:
             slices = f"transform(sequence(1, size(events), {width}), i -> slice(events, i, {width}))"
             split = stored.where("is_split").selectExpr(*keys, f"posexplode({slices}) AS (block, events)")
             split = split.withColumn("block", F.expr("bigint(block)"))
-            split = materialize(split.repartition(task_count(spark, census.split_rows), *keys, "block"))
-            blocks = replace(blocks, split=split, n_blocks=census.most_rows // width + 1)
+            split = materialize(spread(split, [*keys, "block"], census.split_rows))
+            blocks = replace(blocks, split=split, n_blocks=census.most_rows // width + 1, split_rows=census.split_rows)
         return cls(blocks, sizes, census.n_sequences, census.n_split, is_stored=True)
 
     @classmethod
@@ -95,9 +99,9 @@ class SequenceDatabase:
             long_ones = broadcast_if_small(sizes.where("is_split").select(*keys), census.split_key_bytes)
             split, n_blocks = _cut(to_events(rows.join(long_ones, list(keys), "left_semi")), keys, census)
             rows = rows.join(long_ones, list(keys), "left_anti")
-        rows = rows.repartition(task_count(spark, census.n_rows - census.split_rows), *keys)
+        rows = spread(rows, keys, census.n_rows - census.split_rows)
         whole = _pack(to_events(rows), keys).selectExpr(*keys, "0L AS block", "events")
-        return cls(Blocks(keys, whole, split, n_blocks), sizes, census.n_sequences, census.n_split)
+        return cls(Blocks(keys, whole, split, n_blocks, census.split_rows), sizes, census.n_sequences, census.n_split)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> SequenceDatabase:
@@ -128,7 +132,7 @@ class SequenceDatabase:
         """The sequences whose key columns satisfy ``condition``."""
         sizes = self.sizes.where(condition)
         census = totals(sizes, **_census(sizes, self.keys))
-        blocks = self.blocks.map(lambda part: part.where(condition))
+        blocks = self.blocks.where(condition)
         blocks = blocks if census.n_split else blocks.only_whole()
         return SequenceDatabase(blocks, sizes, census.n_sequences, census.n_split, self.is_stored)
 
@@ -142,7 +146,11 @@ class SequenceDatabase:
         def add(part: DataFrame) -> DataFrame:
             return part.join(register, list(self.keys), "left").selectExpr(*part.columns, f"{value} AS {name}")
 
-        return replace(self, blocks=self.blocks.map(add, name), sizes=materialize(add(self.sizes)), is_stored=False)
+        def add_to_split(split: DataFrame) -> DataFrame:
+            return split.join(broadcast_if_small(sizes.where("is_split").select(*self.keys, name)), list(self.keys))
+
+        sizes = materialize(add(self.sizes))
+        return replace(self, blocks=self.blocks.map_each(add, add_to_split, name), sizes=sizes, is_stored=False)
 
     def events(self) -> DataFrame:
         """One row per event: keys, ``eid``, ``items`` and ``prob``."""
@@ -163,7 +171,7 @@ def _census(sizes: DataFrame, keys: Sequence[str]) -> dict[str, str]:
         most_rows="max(n_rows)",
         n_split="count_if(is_split)",
         split_rows="coalesce(sum(IF(is_split, n_rows, 0)), 0)",
-        split_key_bytes=f"sum(IF(is_split, {row_bytes(sizes.select(*keys))}, 0))",
+        split_key_bytes=total_bytes(sizes.select(*keys), where="is_split"),
         split_eids="sum(IF(is_split, double(last_eid) - first_eid, 0))",
         first_eid="min(IF(is_split, first_eid, NULL))",
         last_eid="max(IF(is_split, last_eid, NULL))",

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fogtrail.functions.evaluation import let
 from fogtrail.operators.folds import SqlFold
 from fogtrail.operators.sequences import SequenceDatabase
 
@@ -27,14 +28,15 @@ def number_sessions(database: SequenceDatabase, max_pause: int = 30, max_events:
 
     def stretch(first_eid: str, last_eid: str, bursts: str, closed: str) -> str:
         """Only the outer bursts of a stretch can still grow. The inner ones are reduced to a count."""
-        return f"""transform(array({bursts}), bursts -> struct(
+        summary = f"""struct(
             {first_eid} AS first_eid,
             {last_eid} AS last_eid,
             filter(bursts, (n, i) -> i IN (0, size(bursts) - 1)) AS open,
-            {closed} + {sessions_in("slice(bursts, 2, greatest(size(bursts) - 2, 0))")} AS closed))[0]"""
+            {closed} + {sessions_in("slice(bursts, 2, greatest(size(bursts) - 2, 0))")} AS closed)"""
+        return let("bursts", bursts, summary)
 
     cuts = f"filter(sequence(0, size(events)), i -> NOT {is_near('get(events, i - 1).eid', 'get(events, i).eid')})"
-    own = f"transform(array({cuts}), cuts -> transform(slice(cuts, 2, size(cuts)), (cut, i) -> bigint(cut - cuts[i])))[0]"
+    own = let("cuts", cuts, "transform(slice(cuts, 2, size(cuts)), (cut, i) -> bigint(cut - cuts[i]))")
     joined = f"""IF({is_near("a.last_eid", "b.first_eid")},
         concat(slice(a.open, 1, size(a.open) - 1), array(element_at(a.open, -1) + b.open[0]), slice(b.open, 2, 1)),
         concat(a.open, b.open))"""

@@ -14,12 +14,15 @@ from pyspark.sql import functions as F
 from fogtrail.functions import patterns as P
 from fogtrail.functions.probability import DEFAULT_DECIMALS, DEFAULT_MIN_SUPPORT, at_least_one, reaches
 from fogtrail.operators.blocks import Blocks
-from fogtrail.operators.distribution import join_side
 from fogtrail.operators.matching import match_patterns, match_requests
 from fogtrail.operators.recurrence import PROGRESS, completed
 from fogtrail.operators.scan import PatternScan
 from fogtrail.operators.sequences import SequenceDatabase
-from fogtrail.sources.scratch import materialize
+from fogtrail.scaling.distribution import broadcast_if_small, join_side
+from fogtrail.scaling.scratch import materialize, materialize_with_totals
+
+# About how many patterns the scan scores in a block for the cost of joining and folding one.
+SCAN_ADVANTAGE = 100
 
 
 def containment(database: SequenceDatabase, patterns: DataFrame) -> DataFrame:
@@ -45,7 +48,7 @@ def answer_lookups(database: SequenceDatabase, lookups: DataFrame) -> DataFrame:
     asked = lookups.withColumn("pattern", F.when(P.is_well_formed(), P.normal_form()))
     is_complete = F.expr(" AND ".join(f"{name} IS NOT NULL" for name in request))
     requests = materialize(asked.where(is_complete).select(*request).distinct())
-    scores = join_side(completed(PROGRESS.final_states(match_requests(database.stored().blocks, requests))))
+    scores = join_side(_score_requests(database.stored(), requests))
     answered = asked.where(is_complete).join(scores, request, "left")
     everything = answered.unionByName(asked.where(~is_complete), allowMissingColumns=True)
     return everything.withColumn("prob", F.expr("IF(pattern IS NULL, NULL, coalesce(prob, 0D))"))
@@ -77,3 +80,16 @@ def item_scores(events: DataFrame, keys: Sequence[str] = ("sid",)) -> DataFrame:
 def count_items(events: DataFrame) -> DataFrame:
     """For each ``item`` the number ``n`` of events that hold it, however probable they are."""
     return events.selectExpr("explode(items) AS item").groupBy("item").agg(F.expr("count(*) AS n"))
+
+
+def _score_requests(database: SequenceDatabase, requests: DataFrame) -> DataFrame:
+    """Fold each request over its own sequence, unless the long sequences are cheaper to scan for all of theirs."""
+    blocks, keys = database.blocks, list(database.keys)
+    if database.n_split:
+        of_split, (n_requests,) = materialize_with_totals(
+            requests.join(broadcast_if_small(database.sizes.where("is_split")), keys, "left_semi"), n="count(*)"
+        )
+        if database.n_split * of_split.select("pattern").distinct().count() <= SCAN_ADVANTAGE * n_requests:
+            scanned = score_blocks(blocks.only_split(), of_split).join(of_split, [*keys, "pattern"], "left_semi")
+            return scanned.unionByName(completed(PROGRESS.final_states(match_requests(blocks.only_whole(), requests))))
+    return completed(PROGRESS.final_states(match_requests(blocks, requests)))

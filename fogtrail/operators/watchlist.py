@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from fogtrail.operators.candidates import normalize
-from fogtrail.operators.distribution import broadcast_if_small
+from fogtrail.scaling.distribution import broadcast_if_small
 
 
 class Watchlist:

@@ -12,7 +12,7 @@ from fogtrail.operators.mining import mine
 from fogtrail.operators.support import filter_frequent, sum_scores
 from fogtrail.operators.watchlist import Watchlist
 from fogtrail.plans.inputs import FREQUENT, observed_sequences, read_watchlist
-from fogtrail.sources.scratch import scratch_path
+from fogtrail.scaling.scratch import scratch_path
 from fogtrail.sources.tables import read_table
 
 # The eids, in minutes, at which the four weeks of the observations begin.
@@ -58,7 +58,9 @@ def frequent_from_index(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def mine_with_occurrence_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the frequent patterns and their index, and count each pattern's sequences and starts."""
-    patterns, index = mine_and_index(read_table(spark, data_dir, "observations"), scratch_path(spark, "mined"), FREQUENT)
+    patterns, index = mine_and_index(
+        read_table(spark, data_dir, "observations"), scratch_path(spark, "mined"), FREQUENT
+    )
     counts = index.summary().groupBy("pattern").agg(F.count("*").alias("n_sids"), F.sum("n_starts").alias("n_starts"))
     return patterns.drop("length").join(counts, "pattern")
 

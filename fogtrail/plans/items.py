@@ -12,7 +12,7 @@ from fogtrail.operators.records import tidy_records
 from fogtrail.operators.sequences import merge_events
 from fogtrail.operators.support import count_items, filter_frequent, item_scores, sum_scores
 from fogtrail.plans.inputs import FREQUENT, observed_rows, observed_sequences, read_watchlist
-from fogtrail.sources.scratch import scratch_path
+from fogtrail.scaling.scratch import scratch_path
 from fogtrail.sources.tables import read_table
 
 PARENTS = ("pattern", "drop_last", "drop_first", "extension")
@@ -36,7 +36,8 @@ def frequent_items(spark: SparkSession, data_dir: str) -> DataFrame:
 def match_itemsets(spark: SparkSession, data_dir: str) -> DataFrame:
     """The events of the nested records that contain an element of a watched pattern."""
     wanted = read_watchlist(spark, data_dir).patterns.selectExpr("explode(split(pattern, '[|]')) AS itemset")
-    return matching.match_itemsets(_record_events(spark, data_dir), wanted).select("record_id", "eid", "itemset", "prob")
+    matches = matching.match_itemsets(_record_events(spark, data_dir), wanted)
+    return matches.select("record_id", "eid", "itemset", "prob")
 
 
 def direct_successions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,4 +65,5 @@ def extend_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _record_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    return tidy_records(read_table(spark, data_dir, "sequence_records", spread=True)).select("record_id", F.inline("events"))
+    records = read_table(spark, data_dir, "sequence_records", spread=True)
+    return tidy_records(records).select("record_id", F.inline("events"))

@@ -5,20 +5,22 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from fogtrail.learning.anomalies import rank_unusual
-from fogtrail.learning.calibration import calibration_curve
+from fogtrail.learning.calibration import Calibration
 from fogtrail.learning.classification import PatternClassifier
 from fogtrail.learning.clustering import segment_sequences
 from fogtrail.learning.prediction import NextItemModel, without_last_event
 from fogtrail.operators.mining import mine
+from fogtrail.operators.sequences import SequenceDatabase
 from fogtrail.plans.inputs import FREQUENT, IS_HELD_OUT, observed_rows, observed_sequences, read_watchlist
-from fogtrail.sources.scratch import scratch_path
+from fogtrail.scaling.scratch import scratch_path
 from fogtrail.sources.tables import read_table
 
 
 def classify_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every device's probability of failing, from a stored model that saw only the training labels."""
     outcomes = read_table(spark, data_dir, "subjects").select("sid", "failed")
-    database = observed_sequences(spark, data_dir).with_key("failed", "IF(failed IN (0, 1), failed, -1)", outcomes).stored()
+    label = "IF(failed IN (0, 1), failed, -1)"
+    database = observed_sequences(spark, data_dir).with_key("failed", label, outcomes).stored()
     split = f"CASE WHEN failed < 0 THEN 'unlabelled' WHEN {IS_HELD_OUT} THEN 'test' ELSE 'train' END"
     path = scratch_path(spark, "classifier")
     PatternClassifier.fit(database.where(f"{split} = 'train'"), label="failed").save(path)
@@ -41,7 +43,14 @@ def cluster_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def calibrate_probabilities(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each reported probability is really worth, judging by the confirmed and rejected events."""
-    return calibration_curve(observed_rows(spark, data_dir), read_table(spark, data_dir, "event_reviews"))
+    return Calibration.fit(observed_rows(spark, data_dir), read_table(spark, data_dir, "event_reviews")).curve()
+
+
+def mine_calibrated(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The frequent patterns once every reported probability is replaced by what the reviews say it is worth."""
+    rows = observed_rows(spark, data_dir)
+    calibration = Calibration.fit(rows, read_table(spark, data_dir, "event_reviews"))
+    return mine(SequenceDatabase.from_rows(calibration.apply(rows)), FREQUENT)
 
 
 def unusual_sequences(spark: SparkSession, data_dir: str) -> DataFrame:

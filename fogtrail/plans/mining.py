@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from fogtrail.analysis import frequentness, top_k
 from fogtrail.analysis.gaps import mine_close_patterns
@@ -19,8 +18,8 @@ from fogtrail.operators.records import record_faults, tidy_records
 from fogtrail.operators.sequences import SequenceDatabase, merge_events
 from fogtrail.operators.sessions import number_sessions
 from fogtrail.plans.inputs import FREQUENT, observed_rows, observed_sequences
+from fogtrail.scaling.scratch import materialize, scratch_path
 from fogtrail.sources.histories import purchase_rows
-from fogtrail.sources.scratch import materialize, scratch_path
 from fogtrail.sources.tables import read_checked_table, read_table
 from fogtrail.sources.text import number_sequences, parse_sequence_lines
 
@@ -30,6 +29,12 @@ def mine_observations(spark: SparkSession, data_dir: str) -> DataFrame:
     return mine_table(read_table(spark, data_dir, "observations"), scratch_path(spark, "mined"), FREQUENT)
 
 
+def mine_observations_by_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same patterns by the index method, which grows each length from the last one's occurrence lists."""
+    observations = read_table(spark, data_dir, "observations")
+    return mine_table(observations, scratch_path(spark, "mined"), FREQUENT, method="index")
+
+
 def mine_sequence_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """The frequent patterns of nested sequences whose events each carry their own probability."""
     records = read_checked_table(spark, data_dir, "sequence_records", spread=True)

@@ -13,7 +13,7 @@ from fogtrail.operators.observations import fill_probabilities
 from fogtrail.operators.sequences import SequenceDatabase
 from fogtrail.operators.sessions import number_sessions, summarize_sessions
 from fogtrail.plans.inputs import observed_rows, observed_sequences
-from fogtrail.sources.scratch import scratch_path
+from fogtrail.scaling.scratch import scratch_path
 from fogtrail.sources.tables import read_checked_table, read_table, write_table
 
 ITEMSET = "array_join(items, ',') AS itemset"
@@ -21,7 +21,9 @@ ITEMSET = "array_join(items, ',') AS itemset"
 
 def audit_sequence_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per sequence file, how many lines are sound, repairable, blank or malformed, before a long run."""
-    return audit_sequence_lines(read_table(spark, data_dir, "sequence_lines", spread=True), scratch_path(spark, "quarantine"))
+    return audit_sequence_lines(
+        read_table(spark, data_dir, "sequence_lines", spread=True), scratch_path(spark, "quarantine")
+    )
 
 
 def validate_observations(spark: SparkSession, data_dir: str) -> DataFrame:

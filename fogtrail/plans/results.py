@@ -11,7 +11,7 @@ from fogtrail.operators.mining import mine
 from fogtrail.operators.sequences import SequenceDatabase
 from fogtrail.operators.support import containment, filter_frequent
 from fogtrail.plans.inputs import FREQUENT, IS_HELD_OUT, observed_rows, observed_sequences
-from fogtrail.sources.scratch import scratch_path
+from fogtrail.scaling.scratch import scratch_path
 from fogtrail.sources.tables import read_table
 from fogtrail.sources.text import read_pattern_lines, write_pattern_lines
 
@@ -29,7 +29,8 @@ def mining_level_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the number of frequent patterns grows as the threshold falls from 4% to 0.25% of the sequences."""
     thresholds = {divisor: Threshold(5, one_in=divisor) for divisor in (25, 50, 100, 200, 400)}
-    return planning.threshold_sweep(observed_sequences(spark, data_dir), thresholds).withColumnRenamed("label", "divisor")
+    sweep = planning.threshold_sweep(observed_sequences(spark, data_dir), thresholds)
+    return sweep.withColumnRenamed("label", "divisor")
 
 
 def raise_stored_threshold(spark: SparkSession, data_dir: str) -> DataFrame:

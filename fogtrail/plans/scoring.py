@@ -12,11 +12,11 @@ from fogtrail.functions import patterns as P
 from fogtrail.jobs.event_stores import ReviewedEvents
 from fogtrail.jobs.maintenance import WatchedScores
 from fogtrail.operators import candidates
-from fogtrail.operators.distribution import distinct_keys
 from fogtrail.operators.sequences import SequenceDatabase
 from fogtrail.operators.support import answer_lookups, containment, expected_support, filter_frequent, sum_scores
 from fogtrail.plans.inputs import observed_rows, observed_sequences, read_watchlist
-from fogtrail.sources.scratch import scratch_path
+from fogtrail.scaling.distribution import distinct_keys
+from fogtrail.scaling.scratch import scratch_path
 from fogtrail.sources.tables import read_table
 
 MAX_GAPS = [5, 30, 240, 1440]
@@ -38,7 +38,8 @@ def frequent_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The distinct watched patterns whose expected support reaches the default threshold of 1.2."""
     typed = read_table(spark, data_dir, "watchlist")
     candidates.malformed(typed).write.parquet(scratch_path(spark, "quarantine"))
-    return filter_frequent(expected_support(observed_sequences(spark, data_dir), candidates.normalize(typed))).drop("n_sids")
+    supports = expected_support(observed_sequences(spark, data_dir), candidates.normalize(typed))
+    return filter_frequent(supports).drop("n_sids")
 
 
 def probability_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -122,7 +123,8 @@ def pattern_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     watchlist = read_watchlist(spark, data_dir)
     joint = joint_support(observed_sequences(spark, data_dir), watchlist.patterns)
     joint = joint.withColumn("is_same", F.expr("left_pattern = right_pattern"))
-    pairs = watchlist.label(watchlist.label(joint, "left_pattern", "a"), "right_pattern", "b").where("a < b OR NOT is_same")
+    pairs = watchlist.label(watchlist.label(joint, "left_pattern", "a"), "right_pattern", "b")
+    pairs = pairs.where("a < b OR NOT is_same")
     return pairs.selectExpr("least(a, b) AS left_id", "greatest(a, b) AS right_id", "joint_support", "jaccard")
 
 
@@ -137,4 +139,6 @@ def refresh_support_after_reviews(spark: SparkSession, data_dir: str) -> DataFra
     reviewed = distinct_keys(reviews, ["sid"])
     scores.refresh(1, store.events(only=reviewed), reviewed)
     before = scores.supports(before=1).selectExpr("pattern", "support AS support_before")
-    return watchlist.label_all(before.join(scores.supports().selectExpr("pattern", "support AS support_after"), "pattern", "full"))
+    return watchlist.label_all(
+        before.join(scores.supports().selectExpr("pattern", "support AS support_after"), "pattern", "full")
+    )

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import functools
+import itertools
 from collections.abc import Callable, Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 
@@ -13,8 +14,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from fogtrail.limits import Limits, task_count
-from fogtrail.sources.scratch import materialize, materialize_with_totals
+from fogtrail.scaling.limits import Limits, task_count
+from fogtrail.scaling.scratch import materialize, materialize_with_totals
 
 ROW_OVERHEAD_BYTES = 32
 
@@ -29,7 +30,8 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
 def local_table(spark: SparkSession, rows: Sequence[tuple], schema: str) -> DataFrame:
     """A few computed rows as a table that Spark can read without starting Python workers."""
     struct = StructType.fromDDL(schema)
-    return spark.createDataFrame(pa.Table.from_pylist([dict(zip(struct.names, row)) for row in rows], to_arrow_schema(struct)))
+    named = [dict(zip(struct.names, row)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(named, to_arrow_schema(struct)))
 
 
 def concurrently(spark: SparkSession, *actions: Callable) -> list:
@@ -44,16 +46,16 @@ def totals(frame: DataFrame, **aggregates: str) -> Row:
     return frame.selectExpr(*(f"{sql} AS {name}" for name, sql in aggregates.items())).collect()[0]
 
 
-def row_bytes(frame: DataFrame) -> str:
-    """SQL for the size in memory of one row of a flat table."""
+def total_bytes(frame: DataFrame, where: str = "true") -> str:
+    """The SQL aggregate for the size in memory of a flat table's rows."""
     widths = (f"coalesce(octet_length({name}), 0)" if kind == "string" else "8" for name, kind in frame.dtypes)
-    return " + ".join([f"{ROW_OVERHEAD_BYTES}L", *widths])
+    return f"coalesce(sum(IF({where}, {ROW_OVERHEAD_BYTES}L + {' + '.join(widths)}, 0)), 0)"
 
 
 def is_small(frame: DataFrame, n_bytes: int | None = None) -> bool:
     """Whether a flat table fits the broadcast limit. It is measured unless ``n_bytes`` is known."""
     if n_bytes is None:
-        n_bytes = totals(frame, n_bytes=f"coalesce(sum({row_bytes(frame)}), 0)").n_bytes
+        n_bytes = totals(frame, n_bytes=total_bytes(frame)).n_bytes
     return n_bytes <= Limits.of(frame.sparkSession).broadcast_bytes
 
 
@@ -64,7 +66,7 @@ def broadcast_if_small(frame: DataFrame, n_bytes: int | None = None) -> DataFram
 
 def join_side(frame: DataFrame) -> DataFrame:
     """Compute a flat table once, measuring it on the way, and pass it through :func:`broadcast_if_small`."""
-    stored, size = materialize_with_totals(frame, n_bytes=f"coalesce(sum({row_bytes(frame)}), 0)")
+    stored, size = materialize_with_totals(frame, n_bytes=total_bytes(frame))
     return broadcast_if_small(stored, size.n_bytes)
 
 
@@ -88,11 +90,14 @@ def with_min_partitions(scan: DataFrame, min_partitions: int) -> DataFrame:
     return scan if is_enough else scan.repartition(min_partitions)
 
 
-def spread(frame: DataFrame, keys: Sequence[str], n_rows: int = 0) -> DataFrame:
-    """Partition by ``keys`` ahead of costly work, in a number of tasks that is not shrunk to fit the bytes."""
+def spread(frame: DataFrame, keys: Sequence[str], n_rows: int | None = None) -> DataFrame:
+    """Partition by ``keys`` ahead of costly work, in a number of tasks that is not shrunk to fit the bytes.
+
+    That number follows ``n_rows`` if the amount of work is known, and the session's setting otherwise.
+    """
     spark = frame.sparkSession
-    n_tasks = max(task_count(spark, n_rows), int(spark.conf.get("spark.sql.shuffle.partitions")))
-    return frame.repartition(n_tasks, *keys)
+    configured = int(spark.conf.get("spark.sql.shuffle.partitions")) if n_rows is None else 1
+    return frame.repartition(max(configured, task_count(spark, n_rows or 0)), *keys)
 
 
 def tiled_join(
@@ -102,26 +107,26 @@ def tiled_join(
 
     Adaptive execution looks at the bytes that enter a join, so it misses a key whose few rows multiply.
     Here ``left_id`` picks a left row's grid row and ``right_id`` a right row's grid column, so every
-    pair meets in exactly one tile of about ``tile_rows`` rows a side.
+    pair meets in exactly one tile of about ``tile_rows`` rows a side. Without keys there is one grid.
     """
-    tile_rows = tile_rows or Limits.of(left.sparkSession).tile_rows
+    on, tile_rows = list(on), tile_rows or Limits.of(left.sparkSession).tile_rows
     sides = left.select(*on, F.lit(True).alias("is_left")).union(right.select(*on, F.lit(False)))
     grids = sides.groupBy(*on).agg(
         F.expr(f"greatest(ceil(count_if(is_left) / {tile_rows}), 1) AS grid_rows"),
         F.expr(f"greatest(ceil(count_if(NOT is_left) / {tile_rows}), 1) AS grid_columns"),
     )
     if on:
-        grids, (n_tiles, n_bytes) = materialize_with_totals(
-            grids.where("grid_rows * grid_columns > 1"), n_tiles="sum(grid_rows * grid_columns)", n_bytes=f"sum({row_bytes(grids)})"
+        crowded = grids.where("grid_rows > 1 OR grid_columns > 1")
+        crowded, size = materialize_with_totals(crowded, n_bytes=total_bytes(crowded))
+        if not size.n_bytes:
+            return spread(left, on).join(spread(right, on), on)
+        crowded = broadcast_if_small(crowded, size.n_bytes)
+        left, right = (
+            side.join(crowded, on, "left").fillna(1, ["grid_rows", "grid_columns"]) for side in (left, right)
         )
-        if not n_tiles:
-            return spread(left, on).join(spread(right, on), list(on))
-        grids = broadcast_if_small(grids, n_bytes)
-        left, right = (side.join(grids, list(on), "left").fillna(1, ["grid_rows", "grid_columns"]) for side in (left, right))
     else:
-        grid = grids.first()
-        n_tiles = grid.grid_rows * grid.grid_columns
-        left, right = (side.withColumns({name: F.lit(n) for name, n in grid.asDict().items()}) for side in (left, right))
+        grid = {name: F.lit(n) for name, n in grids.first().asDict().items()}
+        left, right = left.withColumns(grid), right.withColumns(grid)
     left = left.selectExpr(
         "* EXCEPT (grid_rows, grid_columns)",
         f"pmod(xxhash64({left_id}), grid_rows) AS tile_row",
@@ -132,20 +137,19 @@ def tiled_join(
         "explode(sequence(0L, grid_rows - 1)) AS tile_row",
         f"pmod(xxhash64({right_id}), grid_columns) AS tile_column",
     )
-    tile, n_pairs = [*on, "tile_row", "tile_column"], n_tiles * tile_rows**2
-    return spread(left, tile, n_pairs).join(spread(right, tile, n_pairs), tile).drop("tile_row", "tile_column")
+    tile = [*on, "tile_row", "tile_column"]
+    return spread(left, tile).join(spread(right, tile), tile).drop("tile_row", "tile_column")
 
 
 def with_rank(frame: DataFrame, order: Sequence[Column | str], name: str) -> DataFrame:
-    """Number all rows from 1 in the given order, by a range sort instead of a single-partition window."""
-    placed = materialize(
-        frame.orderBy(*order).selectExpr("*", "spark_partition_id() AS part", f"{POSITION_IN_PARTITION} AS {name}")
-    )
-    earlier_parts = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = placed.groupBy("part").count().select("part", F.sum("count").over(earlier_parts).alias("offset"))
-    offsets = broadcast_if_small(offsets, placed.rdd.getNumPartitions() * ROW_OVERHEAD_BYTES)
-    ranked = placed.join(offsets, "part").withColumn(name, F.expr(f"{name} + coalesce(offset, 0) + 1"))
-    return ranked.drop("part", "offset")
+    """Number all rows from 1 in the given order, by a range sort and one offset per partition."""
+    ordered = frame.orderBy(*order)
+    placed = materialize(ordered.selectExpr("*", "spark_partition_id() AS part", f"{POSITION_IN_PARTITION} AS {name}"))
+    sizes = dict(sorted(placed.groupBy("part").count().collect()))
+    firsts = list(zip(sizes, itertools.accumulate(sizes.values(), initial=1)))
+    offsets = local_table(frame.sparkSession, firsts, "part int, offset bigint")
+    ranked = placed.join(broadcast_if_small(offsets, len(firsts) * ROW_OVERHEAD_BYTES), "part")
+    return ranked.withColumn(name, F.expr(f"{name} + offset")).drop("part", "offset")
 
 
 def top_per_group(frame: DataFrame, group: Sequence[str], order: Sequence[Column | str], n: int) -> DataFrame:

@@ -27,7 +27,7 @@ class Limits:
     block_events: int = 512
     fan_in: int = 512
     tile_rows: int = 512
-    task_rows: int = 2_000_000
+    task_rows: int = 8_000_000
     broadcast_bytes: int = 64 << 20
 
     def __post_init__(self) -> None:

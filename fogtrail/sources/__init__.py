@@ -1,0 +1 @@
+"""Reading and writing: Parquet tables, the text formats and versioned state."""

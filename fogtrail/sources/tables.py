@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from fogtrail.operators.distribution import with_min_partitions
+from fogtrail.scaling.distribution import with_min_partitions
 
 LINES = "line_id bigint, file_name string, line string"
 

@@ -11,6 +11,7 @@ Pattern lines   ``(A,B|C,0.5)``             a pattern and its support
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,16 +19,22 @@ from pyspark.sql import functions as F
 
 from fogtrail.functions.evaluation import double, once
 from fogtrail.functions.probability import DEFAULT_PROBABILITY, check_probability
-from fogtrail.operators.distribution import with_min_partitions
 from fogtrail.operators.folds import SqlFold
 from fogtrail.operators.records import order_events
 from fogtrail.operators.sequences import SequenceDatabase
+from fogtrail.scaling.distribution import with_min_partitions
 
 LINE_FEED = "\n"
 LINE_COLUMNS = ("_metadata.file_path AS file_name", "value AS line")
 
 IS_BLANK = "coalesce(trim(line), '') = ''"
 
+# Lines of these shapes are certainly sound, which spares them a second parse when the others are set aside.
+_ITEM = r"[^,;:|\r\n ]++"
+_EVENT = rf"[0-9]{{1,9}}:{_ITEM}(?:,{_ITEM})*+"
+PLAIN_TRIPLE = rf"\A{_ITEM} [0-9]{{1,9}} {_ITEM}\z"
+PLAIN_SEQUENCE = rf"\A{_EVENT}(?:;{_EVENT})*+\z"
+
 MALFORMED = ("bad_character", "bad_sid", "bad_eid", "bad_item")
 
 
@@ -46,18 +53,8 @@ def read_lines(spark: SparkSession, path: str, min_partitions: int = 1) -> DataF
 
 def parse_triples(lines: DataFrame) -> Parsed:
     """Split each ``line`` at single spaces into text ``sid``, numeric ``eid`` and ``item``; ignore the rest."""
-    fields = lines.selectExpr("*", f"""{once("split(line, ' ', 4)")} AS fields""").selectExpr(
-        "* EXCEPT (fields)", "get(fields, 0) AS sid", f"{once(_eid('get(fields, 1)'))} AS eid", "get(fields, 2) AS item"
-    )
-    status = rf"""CASE
-        WHEN {IS_BLANK} THEN 'blank'
-        WHEN contains(line, '\r') OR contains(line, '\n') THEN 'bad_character'
-        WHEN sid = '' THEN 'bad_sid'
-        WHEN eid IS NULL THEN 'bad_eid'
-        WHEN coalesce(item, '') = '' OR item RLIKE '[,|:;]' THEN 'bad_item'
-        ELSE 'ok' END"""
-    judged = fields.withColumn("status", F.expr(status))
-    return Parsed(judged.where("status = 'ok'").select("sid", "eid", "item"), _malformed(judged, lines))
+    accepted = _split_triples(lines).where("status = 'ok'").select("sid", "eid", "item")
+    return Parsed(accepted, _malformed(lines, PLAIN_TRIPLE, _split_triples))
 
 
 def judge_sequence_lines(lines: DataFrame) -> DataFrame:
@@ -70,10 +67,10 @@ def judge_sequence_lines(lines: DataFrame) -> DataFrame:
 
 def parse_sequence_lines(lines: DataFrame, prob: float = DEFAULT_PROBABILITY) -> Parsed:
     """Turn each ``line`` into ordered ``events`` that all exist with probability ``prob``."""
-    entries = f"transform(written, e -> struct(e.eid AS eid, e.items AS items, {double(check_probability(prob))} AS prob))"
-    judged = _split_sequence_lines(lines)
-    accepted = order_events(judged.where("status = 'ok'").select("written"), entries).select("events")
-    return Parsed(accepted, _malformed(judged, lines))
+    entry = f"struct(e.eid AS eid, e.items AS items, {double(check_probability(prob))} AS prob)"
+    sound = _split_sequence_lines(lines).where("status = 'ok'")
+    accepted = order_events(sound, f"transform(written, e -> {entry})").select("events")
+    return Parsed(accepted, _malformed(lines, PLAIN_SEQUENCE, _split_sequence_lines))
 
 
 def number_sequences(sequences: DataFrame) -> SequenceDatabase:
@@ -139,5 +136,21 @@ def _split_sequence_lines(lines: DataFrame) -> DataFrame:
     return lines.selectExpr("*", f"{once(written)} AS written").withColumn("status", F.expr(status))
 
 
-def _malformed(judged: DataFrame, lines: DataFrame) -> DataFrame:
+def _split_triples(lines: DataFrame) -> DataFrame:
+    """Add ``sid``, ``eid``, ``item`` and a ``status``."""
+    fields = lines.selectExpr("*", f"""{once("split(line, ' ', 4)")} AS fields""").selectExpr(
+        "* EXCEPT (fields)", "get(fields, 0) AS sid", f"{once(_eid('get(fields, 1)'))} AS eid", "get(fields, 2) AS item"
+    )
+    status = rf"""CASE
+        WHEN {IS_BLANK} THEN 'blank'
+        WHEN contains(line, '\r') OR contains(line, '\n') THEN 'bad_character'
+        WHEN sid = '' THEN 'bad_sid'
+        WHEN eid IS NULL THEN 'bad_eid'
+        WHEN coalesce(item, '') = '' OR item RLIKE '[,|:;]' THEN 'bad_item'
+        ELSE 'ok' END"""
+    return fields.withColumn("status", F.expr(status))
+
+
+def _malformed(lines: DataFrame, plain: str, split: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    judged = split(lines.where(~F.col("line").rlike(plain)))
     return judged.where(F.col("status").isin(*MALFORMED)).select(*lines.columns, "status")

@@ -10,7 +10,7 @@ from typing import Any, NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fogtrail.operators.distribution import top_per_group
+from fogtrail.scaling.distribution import top_per_group
 from fogtrail.sources import folders
 
 MARKER = "_COMMITTED"

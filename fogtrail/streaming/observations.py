@@ -9,12 +9,13 @@ from fogtrail.analysis.occurrences import first_alerts
 from fogtrail.functions.probability import DEFAULT_MIN_SUPPORT, Threshold
 from fogtrail.jobs.event_stores import EventStore
 from fogtrail.jobs.maintenance import RunningSupport, WatchedScores
-from fogtrail.operators.distribution import distinct_keys
 from fogtrail.operators.mining import mine
 from fogtrail.operators.observations import unusable, usable
 from fogtrail.operators.sequences import SequenceDatabase
 from fogtrail.operators.support import filter_frequent, item_scores
 from fogtrail.operators.watchlist import Watchlist
+from fogtrail.scaling.distribution import concurrently, distinct_keys
+from fogtrail.scaling.scratch import materialize
 from fogtrail.sources.tables import SCHEMAS
 from fogtrail.sources.versioned import VersionedTable
 from fogtrail.streaming.feeds import StreamJob
@@ -34,12 +35,15 @@ class EventTable(StreamJob):
         self.quarantine = VersionedTable(spark, f"{path}/quarantine", f"{SCHEMAS['observations']}, status string")
 
     def apply(self, batch: DataFrame, batch_no: int) -> None:
-        self.quarantine.replace(batch_no, unusable(batch))
         rows = usable(batch)
         if self.period:
             name, sql = self.period
             rows = rows.withColumn(name, F.expr(sql)).dropna(subset=name)
-        self.store.merge(batch_no, rows)
+        concurrently(
+            self.spark,
+            lambda: self.store.merge(batch_no, rows),
+            lambda: self.quarantine.replace(batch_no, unusable(batch)),
+        )
         self.refresh(rows, batch_no)
 
     def refresh(self, rows: DataFrame, batch_no: int) -> None:
@@ -77,7 +81,7 @@ class WatchlistSupport(EventTable):
 
     def refresh(self, rows: DataFrame, batch_no: int) -> None:
         touched = distinct_keys(rows, ["sid"])
-        self.scores.refresh(batch_no, self.store.events(batch_no + 1, touched), touched)
+        self.scores.refresh(batch_no, materialize(self.store.events(batch_no + 1, touched)), touched)
 
     def result(self) -> DataFrame:
         return self.watchlist.label_all(self.scores.supports())
@@ -96,7 +100,9 @@ class PatternAlerts(EventTable):
         self.alerts = VersionedTable(spark, f"{path}/alerts", schema, ["sid", "pattern"])
 
     def refresh(self, rows: DataFrame, batch_no: int) -> None:
-        touched = SequenceDatabase.from_events(self.store.events(batch_no + 1, distinct_keys(rows, ["sid"])))
+        touched = SequenceDatabase.from_events(
+            materialize(self.store.events(batch_no + 1, distinct_keys(rows, ["sid"])))
+        )
         self.alerts.upsert(batch_no, first_alerts(touched, self.watchlist.patterns, self.level))
 
     def result(self) -> DataFrame:
@@ -112,15 +118,20 @@ class SlidingPatterns(EventTable):
     def __init__(
         self, spark: SparkSession, path: str, min_support: Threshold | float, max_length: int, weeks: int = 2
     ) -> None:
-        mondays = f"explode(transform(sequence(0, {weeks - 1}), back -> trunc(to_date(observed_at), 'week') - 7 * back))"
-        super().__init__(spark, path, ("window_start", mondays))
+        super().__init__(spark, path, ("week_start", "trunc(to_date(observed_at), 'week')"))
+        self.weeks = weeks
         self.min_support, self.max_length = min_support, max_length
         schema = "window_start date, pattern string, support double"
         self.patterns = VersionedTable(spark, f"{path}/patterns", schema, ["window_start", "pattern"])
 
     def refresh(self, rows: DataFrame, batch_no: int) -> None:
-        windows = distinct_keys(rows, ["window_start"])
-        database = SequenceDatabase.from_events(self.store.events(batch_no + 1, windows), self.store.keys)
+        window_start = F.explode(F.array(*(F.date_sub("week_start", 7 * back) for back in range(self.weeks))))
+        windows = distinct_keys(rows.withColumn("window_start", window_start), ["window_start"])
+        events = self.store.events(batch_no + 1).withColumn("window_start", window_start)
+        events = materialize(
+            events.join(windows, "window_start", "left_semi").select("window_start", "sid", "eid", "items", "prob")
+        )
+        database = SequenceDatabase.from_rows(events.withColumn("item", F.explode("items")), ["window_start", "sid"])
         mined = mine(database, self.min_support, self.max_length, by=["window_start"]).drop("length")
         self.patterns.upsert(batch_no, mined, replaces=self.patterns.read(batch_no, windows))
 

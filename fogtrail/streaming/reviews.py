@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from fogtrail.functions.probability import DEFAULT_MIN_SUPPORT
 from fogtrail.jobs.event_stores import ReviewedEvents
 from fogtrail.jobs.maintenance import RunningSupport
-from fogtrail.operators.distribution import distinct_keys
 from fogtrail.operators.support import filter_frequent, item_scores
+from fogtrail.scaling.distribution import distinct_keys
 from fogtrail.streaming.feeds import StreamJob
 
 

@@ -4,10 +4,20 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterable
+from pathlib import Path
 
+import duckdb
 from pyspark.sql import DataFrame
 
 
+def run_sql(statement: str, data_dir: str) -> list[tuple]:
+    """Run DuckDB SQL over the tables of a folder."""
+    with duckdb.connect() as connection:
+        for table in Path(data_dir).glob("*.parquet"):
+            connection.read_parquet(str(table)).create_view(table.stem)
+        return connection.sql(statement).fetchall()
+
+
 def assert_rows(actual: DataFrame | Iterable, expected: DataFrame | Iterable) -> None:
     got, wanted = _sorted(actual), _sorted(expected)
     for row, other in zip(got, wanted):

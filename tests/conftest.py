@@ -5,7 +5,7 @@ from contextlib import contextmanager
 
 import pytest
 
-from fogtrail.limits import SETTING_PREFIX
+from fogtrail.scaling.limits import SETTING_PREFIX
 from fogtrail.session import build_session
 from tests import samples
 from tests.expected import Expected

@@ -8,6 +8,7 @@ from collections import Counter, defaultdict
 from datetime import datetime, timedelta
 from functools import cache, cached_property
 
+import numpy as np
 import pyarrow.parquet as pq
 
 from tests import model
@@ -74,7 +75,9 @@ class Tables:
         return self.sequences_by(lambda row: row["sid"], keep)
 
     def periods(self, period) -> dict:
-        return by_group(self.sequences_by(lambda row: (period(row["observed_at"]), row["sid"]), lambda row: row["observed_at"]))
+        return by_group(
+            self.sequences_by(lambda row: (period(row["observed_at"]), row["sid"]), lambda row: row["observed_at"])
+        )
 
     def latest_reviews(self, verdicts=("confirm", "reject", "rescore")) -> dict:
         latest = {}
@@ -99,7 +102,9 @@ class Tables:
     @cached_property
     def reviewed(self) -> dict:
         return model.group(
-            (sid, eid, item, prob) for sid, eid, items, prob, _ in self.apply_event_reviews() for item in items.split(",")
+            (sid, eid, item, prob)
+            for sid, eid, items, prob, _ in self.apply_event_reviews()
+            for item in items.split(",")
         )
 
     @cached_property
@@ -147,7 +152,9 @@ class Tables:
         backward = self.sequences[sid][::-1]
         rest, whole = model.history(backward, pattern[:0:-1]), model.history(backward, pattern[::-1])
         found = zip(backward, rest, whole[1:])
-        return [(e.eid, e.prob, after, onward) for e, after, onward in found if after and e.items.issuperset(pattern[0])]
+        return [
+            (e.eid, e.prob, after, onward) for e, after, onward in found if after and e.items.issuperset(pattern[0])
+        ]
 
     def apply_event_reviews(self):
         latest = self.latest_reviews()
@@ -268,6 +275,9 @@ class Mining(Tables):
     def mine_observations(self):
         return [(spell(pattern), length(pattern), support) for pattern, support in self.mined.items()]
 
+    def mine_observations_by_index(self):
+        return self.mine_observations()
+
     def mine_sequence_records(self):
         return listed(frequent(self.records))
 
@@ -284,8 +294,12 @@ class Mining(Tables):
     def mine_order_baskets(self):
         orders = {row["o_orderkey"]: (row["o_custkey"], row["o_orderdate"]) for row in self.table("orders")}
         types = {row["p_partkey"]: row["p_type"] for row in self.table("part")}
-        bought = ((*orders.get(r["l_orderkey"], (None, None)), types.get(r["l_partkey"])) for r in self.table("lineitem"))
-        rows = ((c, day.toordinal(), kind, 0.5) for c, day, kind in bought if c is not None and day and model.is_item(kind))
+        bought = (
+            (*orders.get(r["l_orderkey"], (None, None)), types.get(r["l_partkey"])) for r in self.table("lineitem")
+        )
+        rows = (
+            (c, day.toordinal(), kind, 0.5) for c, day, kind in bought if c is not None and day and model.is_item(kind)
+        )
         return listed(frequent(model.group(rows), one_in=2, base=0, max_length=4))
 
     def mine_large_alphabet_pairs(self):
@@ -301,7 +315,9 @@ class Mining(Tables):
 
     def mine_categories(self):
         known = {row["item"]: row["category"] for row in self.table("item_catalog") if model.is_item(row["category"])}
-        rolled = model.group((sid, e.eid, known.get(item, "other"), e.prob) for sid, e in self.events for item in e.items)
+        rolled = model.group(
+            (sid, e.eid, known.get(item, "other"), e.prob) for sid, e in self.events for item in e.items
+        )
         return listed(frequent(rolled, 50, max_length=5))
 
     def mine_fault_precursors(self):
@@ -380,7 +396,9 @@ class Scoring(Mining):
                     yield sid, i, prefix, pending
 
     def support_by_max_gap(self):
-        return [(i, gap, self.close_support(p, gap)) for i, p in self.watched if len(p) == 2 for gap in (5, 30, 240, 1440)]
+        return [
+            (i, gap, self.close_support(p, gap)) for i, p in self.watched if len(p) == 2 for gap in (5, 30, 240, 1440)
+        ]
 
     def pattern_completion_time(self):
         waits = Counter()
@@ -415,10 +433,20 @@ class Indexing(Tables):
                 yield sid, item, event.eid, event.prob, onward[sid, item]
 
     def sequence_extension(self):
-        return [(sid, i, *start) for i, p, sid, _ in self.watched_runs() if parents(p)[2] == "sequence" for start in self.starts(sid, p)]
+        return [
+            (sid, i, *start)
+            for i, p, sid, _ in self.watched_runs()
+            if parents(p)[2] == "sequence"
+            for start in self.starts(sid, p)
+        ]
 
     def itemset_extension(self):
-        return [(sid, i, *start) for i, p, sid, _ in self.watched_runs() if parents(p)[2] == "itemset" for start in self.starts(sid, p)]
+        return [
+            (sid, i, *start)
+            for i, p, sid, _ in self.watched_runs()
+            if parents(p)[2] == "itemset"
+            for start in self.starts(sid, p)
+        ]
 
     def advance_index(self):
         triples = [pattern for pattern in self.mined if length(pattern) == 3]
@@ -487,7 +515,8 @@ class Results(Items):
     def sequential_rules(self):
         for p, support in self.mined.items():
             if len(p) > 1 and (confidence := support / self.mined[p[:-1]]) >= 0.3 - TIE:
-                yield spell(p[:-1]), spell(p[-1:]), support, confidence, confidence * len(self.sequences) / self.mined[p[-1:]]
+                lift = confidence * len(self.sequences) / self.mined[p[-1:]]
+                yield spell(p[:-1]), spell(p[-1:]), support, confidence, lift
 
     def validate_patterns_on_holdout(self):
         mined, held = (self.sequences_where(lambda row, out=out: (row["sid"] % 5 == 0) == out) for out in (False, True))
@@ -497,7 +526,9 @@ class Results(Items):
 
     def contrast_patterns(self):
         outcome = {row["sid"]: row["failed"] for row in self.table("subjects")}
-        sound, failed = (self.sequences_where(lambda row, label=label: outcome.get(row["sid"]) == label) for label in (0, 1))
+        sound, failed = (
+            self.sequences_where(lambda row, label=label: outcome.get(row["sid"]) == label) for label in (0, 1)
+        )
         for pattern, support in frequent(failed, 100).items():
             other = model.support(sound, pattern)
             if (growth := (support + 1) / (len(failed) + 1) / ((other + 1) / (len(sound) + 1))) >= 2 - TIE:
@@ -542,7 +573,9 @@ class Streams(Tables):
     def sliding_patterns(self):
         for start in {week - timedelta(back) for week in self.periods(monday) for back in (0, 7)}:
             days = {start + timedelta(n) for n in range(14)}
-            window = self.sequences_where(lambda row, days=days: row["observed_at"] and row["observed_at"].date() in days)
+            window = self.sequences_where(
+                lambda row, days=days: row["observed_at"] and row["observed_at"].date() in days
+            )
             yield from ((start, *row) for row in listed(frequent(window, 100, max_length=3)))
 
     def sequence_files(self):
@@ -566,3 +599,10 @@ class Expected(Preparation, Scoring, Indexing, Results, Streams):
             ends = range(k + 1, len(n))
             fitted = max(min((hits[j] - hits[i]) / (n[j] - n[i]) for j in ends) for i in range(k + 1))
             yield prob, len(labels[prob]), sum(labels[prob]), fitted
+
+    def mine_calibrated(self):
+        reported, _, _, real = zip(*self.calibrate_probabilities())
+        rows = (
+            (row["sid"], row["eid"], row["item"], float(np.interp(row["prob"], reported, real))) for row in self.rows
+        )
+        return [(spell(pattern), length(pattern), support) for pattern, support in frequent(model.group(rows)).items()]

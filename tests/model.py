@@ -60,7 +60,9 @@ def group(rows: Iterable[tuple]) -> dict:
     for key, eid, item, prob in rows:
         found[key][eid].append((item, prob))
     return {
-        key: [Event(eid, frozenset(i for i, _ in held), max(p for _, p in held)) for eid, held in sorted(events.items())]
+        key: [
+            Event(eid, frozenset(i for i, _ in held), max(p for _, p in held)) for eid, held in sorted(events.items())
+        ]
         for key, events in found.items()
     }
 
@@ -71,7 +73,8 @@ def read_eid(text: str) -> int | None:
 
 def read_triple(line: str | None) -> tuple | None:
     sid, eid, item, *_ = (line or "").split(" ") + ["", ""]
-    is_sound = sid and item and read_eid(eid) is not None and not set(item) & set(",|:;") and not set(line) & set("\r\n")
+    is_complete = sid and item and read_eid(eid) is not None
+    is_sound = is_complete and not set(item) & set(",|:;") and not set(line) & set("\r\n")
     return (sid, read_eid(eid), item) if is_sound else None
 
 

@@ -11,8 +11,8 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
-from fogtrail.operators.distribution import local_table
 from fogtrail.operators.sequences import SequenceDatabase
+from fogtrail.scaling.distribution import local_table
 from tests import model
 
 START = datetime(2025, 3, 3)
@@ -72,7 +72,9 @@ def write_tables(folder: Path, tables: dict[str, list[tuple]]) -> None:
 
 
 def parse_sequences(*lines: str, prob: float = 0.5) -> dict:
-    return model.group((sid, eid, item, prob) for sid, line in enumerate(lines) for eid, item in model.read_line(line)[1])
+    return model.group(
+        (sid, eid, item, prob) for sid, line in enumerate(lines) for eid, item in model.read_line(line)[1]
+    )
 
 
 def random_sequences(seed: int, n: int = 14, items: str = "abc", most_events: int = 8) -> dict:
@@ -128,18 +130,36 @@ def odd_tables(seed: int = 7) -> dict[str, list[tuple]]:
         "sequence_lines": _numbered_lines(rng, lines + lines[:3] + SEQUENCE_LINES),
         "triple_lines": _numbered_lines(rng, triples + triples[:9] + TRIPLE_LINES),
         "sequence_records": list(enumerate(records)),
-        "subjects": [(sid, rng.choice(["mill", "mill", "Mill", None]), [1, 0, 0, 1, 0, None, 2][sid % 3 + 3 * (sid % 7 == 0)]) for sid in sids[3:]],
-        "pattern_lookups": [(i, rng.choice([*sids[:25], None, 999, *[GATEWAY] * 9]), rng.choice(WATCHLIST)) for i in range(300)],
+        "subjects": [
+            (sid, rng.choice(["mill", "mill", "Mill", None]), [1, 0, 0, 1, 0, None, 2][sid % 3 + 3 * (sid % 7 == 0)])
+            for sid in sids[3:]
+        ],
+        "pattern_lookups": [
+            (i, rng.choice([*sids[:25], None, 999, *[GATEWAY] * 9]), rng.choice(WATCHLIST)) for i in range(300)
+        ],
         "watchlist": list(enumerate(WATCHLIST + ["10|9"])),
         "item_catalog": [
-            *(("p", "pump", "info"), ("q", "pump", None), ("r", "a,b", "FAULT"), ("s", "seal", "fault"), ("u", "", "warn")),
+            *(
+                ("p", "pump", "info"),
+                ("q", "pump", None),
+                ("r", "a,b", "FAULT"),
+                ("s", "seal", "fault"),
+                ("u", "", "warn"),
+            ),
             *(("v", None, "fault"), ("w", "seal", "fault"), ("10", "Pump", "info"), ("9", "other", "fault")),
         ],
         "events": [
-            (rng.choice([None, *range(-3, 9)]), rng.choice([None, *[START + timedelta(hours=rng.randrange(72))] * 9]), kind)
+            (
+                rng.choice([None, *range(-3, 9)]),
+                rng.choice([None, *[START + timedelta(hours=rng.randrange(72))] * 9]),
+                kind,
+            )
             for kind in rng.choices(["view", "view", "click", "buy", "", "a|b", None], k=250)
         ],
-        "orders": [(i, rng.choice([None, *range(8)]), rng.choice([None, *[START + timedelta(hours=7 * (i % 40))] * 9])) for i in range(110)],
+        "orders": [
+            (i, rng.choice([None, *range(8)]), rng.choice([None, *[START + timedelta(hours=7 * (i % 40))] * 9]))
+            for i in range(110)
+        ],
         "lineitem": [(rng.randrange(115), rng.choice([None, *range(9)])) for _ in range(500)],
         "part": list(enumerate(["TIN", "TIN", "BRASS", "BRASS", "STEEL", "", "A,B", None])),
     }
@@ -161,12 +181,16 @@ def _story(rng: random.Random, number: int) -> list[tuple]:
 def _observations(rng: random.Random) -> list[tuple]:
     stories = {sid: _story(rng, sid) for sid in range(-2, 66)}
     burst = [*range(10_000, 10_130), *rng.sample(range(10_200, 10_900), 40)]
-    stories[GATEWAY] = [(eid, rng.choices(ITEMS[:5], [9, 6, 3, 1, 1], k=2), rng.choice([0.01, 0.05, 0.2])) for eid in burst]
+    stories[GATEWAY] = [
+        (eid, rng.choices(ITEMS[:5], [9, 6, 3, 1, 1], k=2), rng.choice([0.01, 0.05, 0.2])) for eid in burst
+    ]
     rows = [(sid, eid, item, prob) for sid, story in stories.items() for eid, items, prob in story for item in items]
     for sid, eid, item, prob in rng.sample(rows, 4):
         rows += [(sid, eid, item, odd) for odd in (None, 0.0, -0.5, 1.5, math.nan, prob / 2, prob, prob)]
         rows += [(sid, eid, odd, 1.0) for odd in (None, "", "a,b", "a|b", " 9", "a:b;c", "a\nb")]
-        rows += [(None, eid, item, prob), (sid, None, item, prob), (sid, eid + 3, item, None), (sid, eid + 4, item, 0.0)]
+        rows += [
+            (None, eid, item, prob), (sid, None, item, prob), (sid, eid + 3, item, None), (sid, eid + 4, item, 0.0)
+        ]
     rows += [(66, 5, "10", 0.5), (67, 5, None, 0.5)]
     timed = [
         (*row, moment if rng.random() > 0.02 else None, moment + timedelta(rng.choice([0, 0, 0, 0, 3, 9])))

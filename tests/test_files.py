@@ -6,8 +6,8 @@ import pytest
 
 from fogtrail import cli
 from fogtrail.jobs import files
-from fogtrail.operators.distribution import local_table
 from fogtrail.operators.sequences import SequenceDatabase
+from fogtrail.scaling.distribution import local_table
 from fogtrail.sources import text
 from fogtrail.sources.tables import read_table
 from tests import model, samples
@@ -91,7 +91,9 @@ def test_an_existing_target_is_left_alone(spark, folder):
 
 def test_pattern_lines_survive_a_trip_through_text(spark, tmp_path):
     patterns = [("a,b|c", 1 / 3), (" (x), | \U0001f525", 1e-4), ("1.5", 1.2e21)]
-    text.write_pattern_lines(local_table(spark, patterns, "pattern string, support double"), f"{tmp_path}/out", single_file=False)
+    text.write_pattern_lines(
+        local_table(spark, patterns, "pattern string, support double"), f"{tmp_path}/out", single_file=False
+    )
     assert sorted(map(tuple, text.read_pattern_lines(spark, f"{tmp_path}/out").collect())) == sorted(patterns)
 
 

@@ -30,11 +30,19 @@ def blocks(spark, layout):
 
 
 def test_worked_example(spark):
-    sequence = [model.Event(1, frozenset("ABC"), 0.4), model.Event(2, frozenset("AC"), 0.8), model.Event(3, frozenset("BD"), 0.5)]
+    sequence = [
+        model.Event(1, frozenset("ABC"), 0.4),
+        model.Event(2, frozenset("AC"), 0.8),
+        model.Event(3, frozenset("BD"), 0.5),
+    ]
     items = OccurrenceIndex.of_items(samples.database(spark, {1: sequence}).blocks)
-    both = items.starts().where("pattern < 'C'").union(items.advance(samples.pattern_table(spark, ["A|B", "A,C"])).starts())
+    both = items.starts().where("pattern < 'C'").union(
+        items.advance(samples.pattern_table(spark, ["A|B", "A,C"])).starts()
+    )
     wanted = {"A": {1: 0.88, 2: 0.8}, "B": {1: 0.7, 3: 0.5}, "A|B": {1: 0.44, 2: 0.4}, "A,C": {1: 0.88, 2: 0.8}}
-    assert_rows(both.select("pattern", "eid", "suffix_prob"), [(p, *start) for p in wanted for start in wanted[p].items()])
+    assert_rows(
+        both.select("pattern", "eid", "suffix_prob"), [(p, *start) for p in wanted for start in wanted[p].items()]
+    )
 
 
 def test_each_length_follows_from_the_one_before(spark, blocks):

@@ -23,7 +23,9 @@ def test_failures_are_predicted_on_held_out_devices(spark, devices):
     failed = {row["sid"]: row["failed"] for row in devices.table("subjects")}
     scored = learning.classify_sequences(spark, devices.data_dir).collect()
     assert sorted(row.sid for row in scored) == sorted(devices.sequences)
-    sound, broken = (np.array([r.score for r in scored if r.split == "test" and failed[r.sid] == label]) for label in (0, 1))
+    sound, broken = (
+        np.array([r.score for r in scored if r.split == "test" and failed[r.sid] == label]) for label in (0, 1)
+    )
     area_under_curve = (np.sign(broken[:, None] - sound).mean() + 1) / 2
     assert area_under_curve >= 0.7
 
@@ -37,18 +39,24 @@ def test_held_out_labels_do_not_reach_the_model(spark, odd_dir, split_gateway, t
 
 def test_next_items_beat_naming_the_commonest(spark, devices):
     hidden = {sid: s[-1].items for sid, s in devices.sequences.items() if sid % 5 == 0 and len(s) > 1}
-    held = Counter(item for sid, s in devices.sequences.items() if sid % 5 for item in set().union(*(e.items for e in s)))
+    held = Counter(
+        item for sid, s in devices.sequences.items() if sid % 5 for item in set().union(*(e.items for e in s))
+    )
     commonest, named = {item for item, _ in held.most_common(5)}, defaultdict(set)
     for row in learning.predict_next_items(spark, devices.data_dir).collect():
         named[row.sid].add(row.item)
     assert {sid: len(items & held.keys()) for sid, items in named.items()} == dict.fromkeys(hidden, 5)
-    assert sum(bool(hidden[sid] & named[sid]) for sid in hidden) >= 1.2 * sum(bool(items & commonest) for items in hidden.values())
+    assert sum(bool(hidden[sid] & named[sid]) for sid in hidden) >= 1.2 * sum(
+        bool(items & commonest) for items in hidden.values()
+    )
 
 
 def test_the_hidden_event_does_not_reach_the_prediction(spark, odd_dir, expected, limits, tmp_path):
     hidden = {(sid, sequence[-1].eid) for sid, sequence in expected.sequences.items() if sid % 5 == 0}
     tables = samples.odd_tables()
-    tables["observations"] = [(*row[:2], "p", 1.0, *row[4:]) if row[:2] in hidden else row for row in tables["observations"]]
+    tables["observations"] = [
+        (*row[:2], "p", 1.0, *row[4:]) if row[:2] in hidden else row for row in tables["observations"]
+    ]
     samples.write_tables(tmp_path, tables)
     wanted = learning.predict_next_items(spark, odd_dir).collect()
     with limits(whole_rows=6, block_events=2):
@@ -58,7 +66,9 @@ def test_the_hidden_event_does_not_reach_the_prediction(spark, odd_dir, expected
 def test_segments_gather_around_their_means(spark, odd_dir, expected, split_gateway):
     members = learning.cluster_sequences(spark, odd_dir).collect()
     assert sorted(row.sid for row in members) == sorted(expected.sequences)
-    vectors = np.array([[expected.scores(pattern).get(row.sid, 0) for _, pattern in expected.watched] for row in members])
+    vectors = np.array(
+        [[expected.scores(pattern).get(row.sid, 0) for _, pattern in expected.watched] for row in members]
+    )
     segments = np.array([row.segment for row in members])
     assert set(segments) == set(range(8))
     distances = ((vectors[:, None] - [vectors[segments == s].mean(axis=0) for s in range(8)]) ** 2).sum(axis=2)
@@ -75,7 +85,9 @@ def test_rare_vectors_get_segments_of_their_own(spark, n_segments):
 
 
 def test_strange_items_and_strange_order_are_the_most_unusual(spark):
-    database = samples.database(spark, samples.parse_sequences("1:x;2:y;3:z", "1:c;2:b;3:a", *["1:a;2:b;3:c"] * 20, prob=0.9))
+    database = samples.database(
+        spark, samples.parse_sequences("1:x;2:y;3:z", "1:c;2:b;3:a", *["1:a;2:b;3:c"] * 20, prob=0.9)
+    )
     ranked = rank_unusual(database, mine(database, 5)).orderBy("place").collect()
     assert [(row.place, row.sid) for row in ranked] == [(sid + 1, sid) for sid in range(22)]
     assert [row.explained_share for row in ranked[:3]] == pytest.approx([0, 0, 0.9])

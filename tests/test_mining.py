@@ -59,7 +59,11 @@ def test_slack_does_not_let_hopeless_patterns_multiply(spark, limits):
 @pytest.mark.parametrize("whole_rows", [11, 5])
 def test_groups_are_mined_with_their_own_thresholds(spark, limits, whole_rows):
     groups = [{sid: s for sid, s in SEQUENCES.items() if (sid % 3 == 0) == flag} for flag in (False, True)]
-    wanted = [(bool(flag), *row) for flag, group in enumerate(groups) for row in rows(model.mine(group, 1 + len(group) / 4, 3))]
+    wanted = [
+        (bool(flag), *row)
+        for flag, group in enumerate(groups)
+        for row in rows(model.mine(group, 1 + len(group) / 4, 3))
+    ]
     with limits(whole_rows=whole_rows, block_events=4):
         grouped = samples.item_rows(spark, SEQUENCES).withColumn("flag", F.expr("sid % 3 = 0"))
         assert_rows(mine(SequenceDatabase.from_rows(grouped, ["flag", "sid"]), Threshold(1, 4), 3, by=["flag"]), wanted)
@@ -68,7 +72,9 @@ def test_groups_are_mined_with_their_own_thresholds(spark, limits, whole_rows):
 def test_certain_events_give_the_counts_of_prefixspan(spark):
     certain = {sid: [event._replace(prob=1.0) for event in sequence] for sid, sequence in SEQUENCES.items()}
     database = samples.database(spark, certain)
-    classic = PrefixSpan(minSupport=0.5).findFrequentSequentialPatterns(database.blocks.whole.selectExpr("events.items AS sequence"))
+    classic = PrefixSpan(minSupport=0.5).findFrequentSequentialPatterns(
+        database.blocks.whole.selectExpr("events.items AS sequence")
+    )
     wanted = [(model.spell(map(sorted, row.sequence)), float(row.freq)) for row in classic.collect()]
     assert_rows(mine(database, 15, allow_repeats=True).drop("length"), wanted)
 
@@ -83,7 +89,9 @@ def test_bad_options_are_refused(spark, options):
 def test_top_k_breaks_ties_by_spelling_and_may_return_fewer(spark, k):
     sequences = samples.parse_sequences("1:b;2:a,c;3:b;4:d", prob=1.0)
     longer = sorted(model.spell(pattern) for pattern in model.mine(sequences, 0) if model.length(pattern) >= 3)
-    assert_rows(mine_top_k(samples.database(spark, sequences), k), [(p, place, 1.0) for place, p in enumerate(longer[:k], 1)])
+    assert_rows(
+        mine_top_k(samples.database(spark, sequences), k), [(p, place, 1.0) for place, p in enumerate(longer[:k], 1)]
+    )
 
 
 def test_candidates(spark, layout):
@@ -94,4 +102,6 @@ def test_candidates(spark, layout):
     assert len(set(spelled(candidates.pair_up(samples.pattern_table(spark, "abcdefg"), allow_repeats=True)))) == 70
     assert spelled(candidates.extend(samples.pattern_table(spark, ["b|c", "a|b", "a,b"]))) == ["a,b|c", "a|b|c"]
     hub = [f"{item}|m" for item in "abcde"] + [f"m,{item}" for item in "vwxyz"]
-    assert spelled(candidates.extend(samples.pattern_table(spark, hub))) == [f"{a}|m,{z}" for a in "abcde" for z in "vwxyz"]
+    assert spelled(candidates.extend(samples.pattern_table(spark, hub))) == [
+        f"{a}|m,{z}" for a in "abcde" for z in "vwxyz"
+    ]

@@ -4,9 +4,9 @@ import inspect
 
 import pytest
 
-from fogtrail.plans import indexing, items, learning, mining, preparation, results, scoring
+from fogtrail.plans import equivalent_sql, indexing, items, learning, mining, preparation, results, scoring
 from tests import samples
-from tests.comparing import assert_rows
+from tests.comparing import assert_rows, run_sql
 from tests.expected import Expected
 
 QUERIES = {
@@ -25,10 +25,13 @@ def empty_dir(tmp_path_factory):
 
 
 @pytest.mark.parametrize("name", [name for name in QUERIES if hasattr(Expected, name)])
-def test_query_matches_the_model(spark, odd_dir, expected, split_gateway, name):
+def test_query_matches_the_model_and_its_sql(spark, odd_dir, expected, split_gateway, name):
     wanted = list(getattr(expected, name)())
     assert wanted
-    assert_rows(QUERIES[name](spark, odd_dir), wanted)
+    found = QUERIES[name](spark, odd_dir).collect()
+    assert_rows(found, wanted)
+    if hasattr(equivalent_sql, name.upper()):
+        assert_rows(found, run_sql(getattr(equivalent_sql, name.upper()), odd_dir))
 
 
 @pytest.mark.parametrize("name", QUERIES)

@@ -19,7 +19,11 @@ PATTERNS = {text: model.parse(text) for text in ("a", "a,b", "a|a", "b|c", "a,c|
 
 def per_run(value) -> list[tuple]:
     """``(sid, pattern, value)`` wherever the value is not zero."""
-    rows = ((sid, text, value(sequence, pattern)) for sid, sequence in SEQUENCES.items() for text, pattern in PATTERNS.items())
+    rows = (
+        (sid, text, value(sequence, pattern))
+        for sid, sequence in SEQUENCES.items()
+        for text, pattern in PATTERNS.items()
+    )
     return [row for row in rows if row[2]]
 
 
@@ -29,7 +33,11 @@ def given(spark, layout):
 
 
 def test_worked_example(spark):
-    sequence = [model.Event(1, frozenset("ABC"), 0.4), model.Event(2, frozenset("AC"), 0.8), model.Event(3, frozenset("BD"), 0.5)]
+    sequence = [
+        model.Event(1, frozenset("ABC"), 0.4),
+        model.Event(2, frozenset("AC"), 0.8),
+        model.Event(3, frozenset("BD"), 0.5),
+    ]
     wanted = {"D": 0.5, "C|D": 0.44, "B,C": 0.4, "A|C|D": 0.16, "A,B|C": 0.32, "A,C": 0.88, "A|B": 0.44}
     scores = containment(samples.database(spark, {1: sequence}), samples.pattern_table(spark, [*wanted, "E|A"]))
     assert_rows(scores.drop("sid"), wanted.items())
@@ -45,8 +53,9 @@ def test_no_patterns_give_no_scores(spark, given):
 
 def test_tiny_probabilities_do_not_cancel(spark):
     database = samples.database(spark, samples.parse_sequences("1:a;2:a;3:b", prob=1e-30))
-    assert item_scores(database.events()).where("pattern = 'a'").first().prob == pytest.approx(2e-30, abs=0)
-    assert containment(database, samples.pattern_table(spark, ["a|b"])).first().prob == pytest.approx(2e-60, abs=0)
+    assert item_scores(database.events()).where("pattern = 'a'").first().prob == pytest.approx(2e-30, rel=1e-12, abs=0)
+    scores = containment(database, samples.pattern_table(spark, ["a|b"]))
+    assert scores.first().prob == pytest.approx(2e-60, rel=1e-12, abs=0)
 
 
 def test_likeliest_matches_name_real_events(given):
@@ -72,7 +81,9 @@ def test_completion_times(given):
         )
         return sum(waits) / model.support(SEQUENCES, pattern)
 
-    wanted = [(text, model.support(SEQUENCES, p), mean_wait(p)) for text, p in PATTERNS.items() if model.support(SEQUENCES, p)]
+    wanted = [
+        (text, model.support(SEQUENCES, p), mean_wait(p)) for text, p in PATTERNS.items() if model.support(SEQUENCES, p)
+    ]
     assert_rows(occurrences.completion_times(*given), wanted)
 
 
@@ -89,7 +100,9 @@ def test_pending_completions(given):
         rest = prefix - model.probability(sequence, pattern)
         return len(pattern) > 1 and rest >= 0.22 and (prefix, rest)
 
-    assert_rows(monitoring.pending_completions(*given, 0.22), [(sid, text, *probs) for sid, text, probs in per_run(pending)])
+    assert_rows(
+        monitoring.pending_completions(*given, 0.22), [(sid, text, *probs) for sid, text, probs in per_run(pending)]
+    )
 
 
 def test_close_containment(given):
@@ -104,8 +117,12 @@ def test_close_containment(given):
 def test_close_occurrences_are_followed_over_many_legs(spark, limits):
     sequences = model.group((1, eid, "abc"[eid * eid % 7 % 3], 0.1) for eid in range(-70, 90))
     with limits(whole_rows=10, block_events=4, fan_in=4):
-        found = close_containment(samples.database(spark, sequences), samples.pattern_table(spark, ["a|b", "b|c|b"]), [2])
-        assert_rows(found, [(1, p, 2, model.close_probability(sequences[1], model.parse(p), 2)) for p in ("a|b", "b|c|b")])
+        found = close_containment(
+            samples.database(spark, sequences), samples.pattern_table(spark, ["a|b", "b|c|b"]), [2]
+        )
+        assert_rows(
+            found, [(1, p, 2, model.close_probability(sequences[1], model.parse(p), 2)) for p in ("a|b", "b|c|b")]
+        )
 
 
 def test_joint_support(given):

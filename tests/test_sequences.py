@@ -5,10 +5,10 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from fogtrail.operators.distribution import local_table
 from fogtrail.operators.records import ENTRY_LIST, record_faults, tidy_records
 from fogtrail.operators.sequences import SequenceDatabase
 from fogtrail.operators.sessions import number_sessions
+from fogtrail.scaling.distribution import local_table
 from fogtrail.sources.text import list_sequences
 from tests import model, samples
 from tests.comparing import assert_rows
@@ -47,7 +47,9 @@ def test_a_saved_database_loads_unchanged(spark, layout, tmp_path):
     assert (loaded.keys, loaded.n_sequences) == (("sid",), len(sequences))
     assert_rows(loaded.numbered_events(), numbered(sequences))
     for row in list_sequences(loaded).collect():
-        assert model.read_line(row.line) == ("ok", [(e.eid, item) for e in sequences[row.sid] for item in sorted(e.items)])
+        assert model.read_line(row.line) == (
+            "ok", [(e.eid, item) for e in sequences[row.sid] for item in sorted(e.items)]
+        )
 
 
 def test_nested_records_give_the_same_database_as_rows(spark, layout):
@@ -61,7 +63,10 @@ def test_faults_in_records_are_listed(spark):
     entries = [None, (None, ["a"], 0.5), (1, ["a"], 0.0), (1, [""], 0.5), (1, ["a", None], 0.5), (2, ["b"], 1.0)]
     records = local_table(spark, [(1, entries), (2, None)], f"record_id bigint, event_list {ENTRY_LIST}")
     faults = [(0, None, "no_entry"), (1, None, "no_eid"), (2, None, "bad_prob"), (3, None, "no_items")]
-    assert_rows(record_faults(records).select("entry_no", "item_no", "status"), [*faults, (3, 0, "bad_item"), (4, 1, "bad_item")])
+    assert_rows(
+        record_faults(records).select("entry_no", "item_no", "status"),
+        [*faults, (3, 0, "bad_item"), (4, 1, "bad_item")],
+    )
 
 
 def test_records_of_another_shape_are_refused(spark):

@@ -10,9 +10,9 @@ import pytest
 from fogtrail.analysis import planning, significance
 from fogtrail.analysis.condensing import maximal_patterns
 from fogtrail.analysis.frequentness import count_tails
-from fogtrail.operators.distribution import local_table
 from fogtrail.plans import mining, results, scoring
 from fogtrail.plans.inputs import observed_rows
+from fogtrail.scaling.distribution import local_table
 from tests import model, samples
 from tests.comparing import assert_rows
 from tests.expected import Expected, listed
@@ -47,7 +47,9 @@ def test_count_tails_match_the_exact_distribution(spark, needed):
         "rare": [needed / (needed + 3000)] * 3000,
         **{f"mixed {extra}": [rng.random() for _ in range(2 * needed + extra)] for extra in (0, 9, 60)},
     }
-    scores = local_table(spark, [(name, p) for name, probs in cases.items() for p in probs], "pattern string, prob double")
+    scores = local_table(
+        spark, [(name, p) for name, probs in cases.items() for p in probs], "pattern string, prob double"
+    )
     found = {row.pattern: row.frequentness for row in count_tails(scores, needed).collect()}
     assert found == pytest.approx({name: tail(probs, needed) for name, probs in cases.items()}, abs=1e-6)
 
@@ -91,12 +93,9 @@ def test_quantiles_lie_at_the_right_ranks(spark, odd_dir, expected):
 
 
 def test_only_planted_order_is_significant(spark, limits):
-    rng, lines = random.Random(14), []
-    for _ in range(200):
-        items = rng.sample("abcdef", 4) + ["x", "y"]
-        rng.shuffle(items)
-        planted = iter("xy")
-        lines.append(";".join(f"{eid}:{next(planted) if item in 'xy' else item}" for eid, item in enumerate(items)))
+    rng = random.Random(14)
+    lines = [";".join(f"{eid}:{item}" for eid, item in enumerate(rng.sample("abcdef", 4))) for _ in range(200)]
+    lines += ["1:x;2:y"] * 100
     lines.append(";".join(f"{eid}:{rng.choice('abxy')}" for eid in range(40)))
     with limits(whole_rows=20, block_events=8):
         database = samples.database(spark, samples.parse_sequences(*lines, prob=0.9))

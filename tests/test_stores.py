@@ -8,7 +8,7 @@ from fogtrail.jobs.appending import GrowingDatabase
 from fogtrail.jobs.event_stores import EventStore, ReviewedEvents
 from fogtrail.jobs.resumable import mine_resumably
 from fogtrail.jobs.tables import mine_table, validate
-from fogtrail.operators.distribution import local_table
+from fogtrail.scaling.distribution import local_table
 from fogtrail.sources.tables import read_table
 from fogtrail.sources.versioned import VersionedTable
 from tests import model, samples
@@ -48,7 +48,9 @@ def test_versions_must_ascend(spark, tmp_path):
 
 def test_deliveries_merge_into_the_same_events_as_all_rows_at_once(spark, tmp_path):
     def deliver(version, *lines, prob=0.5):
-        EventStore(spark, str(tmp_path)).merge(version, samples.item_rows(spark, samples.parse_sequences(*lines, prob=prob)))
+        EventStore(spark, str(tmp_path)).merge(
+            version, samples.item_rows(spark, samples.parse_sequences(*lines, prob=prob))
+        )
 
     deliver(1, "1:a", "1:a", "1:a", "1:a,b")
     with stop_before_commit(), pytest.raises(Stopped):
@@ -71,7 +73,8 @@ def test_the_same_reviews_change_nothing_the_second_time(spark, odd_dir, expecte
     store.apply(2, reviews)
     assert_rows(store.events(), store.events(before=2))
     set_aside = store.set_aside.written_at(1).collect()
-    assert {row.sid for row in set_aside if row.status == "unknown_event"} == {999}
+    unknown = expected.latest_reviews().keys() - {(sid, event.eid) for sid, event in expected.events}
+    assert {(row.sid, row.eid) for row in set_aside if row.status == "unknown_event"} == unknown != set()
     assert {row.verdict for row in set_aside if row.status == "invalid"} == {None, "CONFIRM", "unsure", "rescore"}
 
 
@@ -102,7 +105,10 @@ def test_a_stopped_run_goes_on_after_its_last_finished_length(spark, tmp_path):
     with stop_before_commit(), pytest.raises(Stopped):
         mine_resumably(database, state, 5)
     result = mine_resumably(database, state, 5, method="index")
-    assert_rows(result, [(model.spell(p), model.length(p), s, min(model.length(p), 2)) for p, s in model.mine(sequences, 5).items()])
+    assert_rows(
+        result,
+        [(model.spell(p), model.length(p), s, min(model.length(p), 2)) for p, s in model.mine(sequences, 5).items()],
+    )
 
     finished = listing(tmp_path)
     assert_rows(mine_resumably(database, state, 5), result)

@@ -40,7 +40,8 @@ def replay(spark, expected, tmp_path):
             else:
                 samples.write_rows(inbox / f"{number}.parquet", table, rows[number::3])
             if number == 1:
-                with stop_before_commit(f"state/{last_table}/"), pytest.raises(StreamingQueryException, match="Stopped"):
+                stop = stop_before_commit(f"state/{last_table}/")
+                with stop, pytest.raises(StreamingQueryException, match="Stopped"):
                     catch_up()
             result = catch_up()
         return result
