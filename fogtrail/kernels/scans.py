@@ -83,15 +83,6 @@ def score_vectors(batches: Batches, lattice: Lattice) -> Batches:
         yield with_columns(batch.drop_columns(["events"]), scores=nest(held.ravel(), np.full(len(batch), n_members)))
 
 
-def name_scores(batches: Batches, names: pa.Array) -> Batches:
-    """Turn each ``merged`` vector of member probabilities into rows like those of :func:`scores`."""
-    is_wanted = names.is_valid().to_numpy(zero_copy_only=False)
-    for batch in batches:
-        held = batch["merged"].flatten().to_numpy().reshape(len(batch), len(names))
-        row, member = np.nonzero(held * is_wanted)
-        yield with_columns(batch.drop_columns(["merged"]).take(row), pattern=names.take(member), prob=held[row, member])
-
-
 def item_starts(batches: Batches) -> Batches:
     """``(pattern, starts)`` of every item, as if each block were the last of its sequence."""
     for batch in batches:

@@ -6,6 +6,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,7 +15,7 @@ from fogtrail.kernels import scans
 from fogtrail.kernels.lattice import Cuts, Lattice, build_lattice
 from fogtrail.operators.blocks import Blocks
 from fogtrail.operators.folds import VectorFold
-from fogtrail.scaling.distribution import is_small, map_batches, union_all
+from fogtrail.scaling.distribution import broadcast_if_small, is_small, map_batches, union_all
 from fogtrail.scaling.limits import Limits
 
 SCORE = "pattern string, prob double"
@@ -81,10 +82,7 @@ class PatternScan:
             task = partial(scans.scores, lattice=self.lattice, names=self.names)
             parts.append(map_batches(blocks.whole, blocks.keys, ["events"], task, SCORE))
         if blocks.split is not None:
-            append = VectorFold(len(self.names), Cuts.of(self.number).concatenate)
-            merged = self._block_scores(blocks).merge_split("scores", append)
-            task = partial(scans.name_scores, names=self.names)
-            parts.append(map_batches(merged, blocks.keys, ["merged"], task, SCORE))
+            parts.append(self._score_split(blocks))
         return union_all(parts)
 
     def starts(self, blocks: Blocks) -> Blocks:
@@ -103,7 +101,16 @@ class PatternScan:
 
         return blocks.map_each(of_whole, of_split, "pattern")
 
+    def _score_split(self, blocks: Blocks) -> DataFrame:
+        append = VectorFold(len(self.names), Cuts.of(self.number).concatenate)
+        merged = self._block_scores(blocks).merge_split("scores", append)
+        members = pa.table({"member": np.arange(len(self.names), dtype=np.int32), "pattern": self.names})
+        named = broadcast_if_small(merged.sparkSession.createDataFrame(members.drop_null()), members.nbytes)
+        scores = merged.selectExpr(*blocks.keys, "posexplode(merged) AS (member, prob)").where("prob > 0")
+        return scores.join(named, "member").select(*blocks.keys, "pattern", "prob")
+
     def _block_scores(self, blocks: Blocks) -> Blocks:
+        """Each split block's vector of ``scores``: the probability of every member in that block alone."""
         task = partial(scans.score_vectors, lattice=self.lattice)
         return blocks.only_split().map(
             lambda split: map_batches(split, [*blocks.keys, "block"], ["events"], task, "scores array<double>")
