@@ -81,8 +81,8 @@ class ReviewedEvents:
 
     def apply(self, version: int, reviews: DataFrame) -> None:
         """Apply each event's latest valid review, unless a later one applies already."""
-        judged = self.table.read(version, distinct_keys(reviews, ["sid", "eid"]))
-        self.set_aside.replace(version, unusable_reviews(reviews, judged))
-        newer = judged.withColumnRenamed("review", "applied").join(latest_reviews(reviews), ["sid", "eid"])
+        checked = self.table.read(version, distinct_keys(reviews, ["sid", "eid"]))
+        self.set_aside.replace(version, unusable_reviews(reviews, checked))
+        newer = checked.withColumnRenamed("review", "applied").join(latest_reviews(reviews), ["sid", "eid"])
         newer = newer.where("applied IS NULL OR review > applied")
         self.table.upsert(version, newer.select("sid", "eid", "items", "review.prob", "review"))

@@ -84,8 +84,8 @@ def audit_sequence_lines(lines: DataFrame, quarantine: str, strict: bool = False
     malformed = write_table(text.parse_sequence_lines(lines).malformed, quarantine)
     if strict and not malformed.isEmpty():
         raise ValueError(f"{malformed.count()} lines are malformed; see {quarantine}")
-    judged = text.judge_sequence_lines(lines).groupBy("file_name", "status")
-    return judged.agg(F.expr("count(*) AS n_lines"), F.expr("min(line_id) AS first_line_id"))
+    checked = text.check_sequence_lines(lines).groupBy("file_name", "status")
+    return checked.agg(F.expr("count(*) AS n_lines"), F.expr("min(line_id) AS first_line_id"))
 
 
 def _read_triples(spark: SparkSession, source: str, quarantine: str) -> DataFrame:

@@ -57,9 +57,9 @@ def validate(observations: DataFrame, target: str, strict: bool = False) -> Data
     """
     require_schema(observations, SCHEMAS["observations"])
     accepted = write_table(flag_conflicts(usable(observations)), f"{target}/accepted")
-    judged = accepted.unionByName(write_table(unusable(observations), f"{target}/quarantine"))
-    faulty = judged.where("status NOT IN ('ok', 'impossible')")
+    checked = accepted.unionByName(write_table(unusable(observations), f"{target}/quarantine"))
+    faulty = checked.where("status NOT IN ('ok', 'impossible')")
     if strict and not faulty.isEmpty():
         raise ValueError(f"{faulty.count()} rows break the input rules; see {target}")
-    days = judged.groupBy(F.to_date("received_at").alias("received_on"), "status")
+    days = checked.groupBy(F.to_date("received_at").alias("received_on"), "status")
     return days.agg(F.expr("count(*) AS n_rows"), F.expr("count(DISTINCT sid) AS n_sids"))

@@ -17,7 +17,7 @@ def succession_counts(batches: Batches) -> Batches:
     """Partial ``(from_item, to_item, expected_count)`` sums over blocks of ``events``.
 
     ``latest`` lists, for the time before the block, each item's probability of being in the latest
-    existing event.
+    existing event. A block's counts are scaled by its ``share``.
     """
     for batch in batches:
         held, latest = batch["events"].flatten().field("items"), batch["latest"].flatten()
@@ -41,6 +41,7 @@ def _arrivals(batch: pa.RecordBatch, item: np.ndarray, n_names: int) -> Iterator
     """
     events, n_events = batch["events"].flatten(), batch["events"].value_lengths().to_numpy()
     first_event, prob = np.cumsum(n_events) - n_events, events.field("prob").to_numpy()
+    share = np.repeat(batch["share"].to_numpy(), n_events)
     event_of = owners(events.field("items"))
     block_of = owners(batch["events"])[event_of]
     slots, slot_of = np.unique(np.append(block_of, owners(batch["latest"])) * n_names + item, return_inverse=True)
@@ -54,7 +55,7 @@ def _arrivals(batch: pa.RecordBatch, item: np.ndarray, n_names: int) -> Iterator
     for step, fresh in enumerate(entering):
         live = live[n_events[slot_block[live]] > step]
         event = first_event[slot_block[live]] + step
-        pending.append((slot_item[live], event, weight[live] * prob[event]))
+        pending.append((slot_item[live], event, weight[live] * prob[event] * share[event]))
         n_pending += len(live)
         weight[live] *= 1 - prob[event]
         live = np.append(live[weight[live] > 0], fresh[weight[fresh] == 0])

@@ -26,11 +26,15 @@ from fogtrail.operators.scan import PatternScan, item_supports
 from fogtrail.operators.sequences import SequenceDatabase
 from fogtrail.operators.support import score_blocks
 from fogtrail.scaling.distribution import broadcast_if_small, total_bytes, union_all
+from fogtrail.scaling.limits import Limits
 from fogtrail.scaling.scratch import materialize, materialize_with_totals
 
 DEFAULT_MAX_LENGTH = 20
 METHODS = ("scan", "index")
 
+# Slack beyond this share of the threshold costs more than holding moderately long sequences whole.
+CHEAP_SLACK = 0.25
+
 # Patterns that survive on slack alone are tolerated up to this many beyond the certain ones.
 SPARE_DOUBTFUL = 200
 
@@ -115,11 +119,14 @@ class Miner:
     ) -> None:
         check_options(method, max_length)
         self.threshold = Threshold.of(min_support)
-        self.database = database.stored()
         self.max_length, self.method, self.allow_repeats, self.by = max_length, method, allow_repeats, list(by)
         self._index: OccurrenceIndex | None = None
         self._n_candidates = 0.0
-        self._bars, self._split_suffices = self._set_bars()
+        self._bars, slack_share = self._measure_bars(database)
+        if slack_share > CHEAP_SLACK:
+            database = database.rejoined(Limits.of(database.spark).rejoin_rows)
+            self._bars, slack_share = self._measure_bars(database)
+        self.database, self._split_suffices = database.stored(), slack_share >= 1
 
     def run(self) -> DataFrame:
         passes = list(self._passes(None, exact=False))
@@ -195,18 +202,15 @@ class Miner:
         )
         return settled.drop("added").where("support >= bar AND support > 0")
 
-    def _set_bars(self) -> tuple[DataFrame | None, bool]:
-        """The bar and slack of each group, and whether the slack of any reaches its bar."""
-        database = self.database
+    def _measure_bars(self, database: SequenceDatabase) -> tuple[DataFrame | None, float]:
+        """The bar and slack of each group, if there are groups, and the largest share of a bar that is slack."""
         if not self.by:
-            return None, database.n_split > 0 and database.n_split >= self._bar(database.n_sequences)
-        bars = database.sizes.groupBy(*self.by).agg(
-            self._bar(F.count("*")).alias("bar"), F.expr("count_if(is_split) AS slack")
-        )
-        bars, size = materialize_with_totals(
-            bars, n_open="count_if(slack > 0 AND slack >= bar)", n_bytes=total_bytes(bars)
-        )
-        return broadcast_if_small(bars, size.n_bytes), size.n_open > 0
+            return None, database.n_split / max(self._bar(database.n_sequences), 1)
+        groups = database.sizes.groupBy(*self.by)
+        bars = groups.agg(self._bar(F.count("*")).alias("bar"), F.expr("count_if(is_split) AS slack"))
+        share = "coalesce(max(slack / greatest(bar, 1)), 0)"
+        bars, measured = materialize_with_totals(bars, share=share, n_bytes=total_bytes(bars))
+        return broadcast_if_small(bars, measured.n_bytes), measured.share
 
     def _bar(self, n_sequences: Column | int) -> Column | float:
         return lowest_passing(self.threshold.at(n_sequences), self.threshold.decimals)

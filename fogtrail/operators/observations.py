@@ -60,12 +60,12 @@ def fill_probabilities(rows: DataFrame, default: float = DEFAULT_PROBABILITY) ->
         One row per event and item with ``prob`` and ``defaulted``, and the rejected rows with a ``status``.
     """
     default = double(check_probability(default))
-    judged = rows.withColumn("status", F.expr(STATUS))
+    checked = rows.withColumn("status", F.expr(STATUS))
     is_used = F.expr("status IN ('ok', 'impossible', 'no_prob')")
-    filled = merge_events(judged.where(is_used)).selectExpr(
+    filled = merge_events(checked.where(is_used)).selectExpr(
         "sid", "eid", "explode(items) AS item", f"coalesce(prob, {default}) AS prob", "prob IS NULL AS defaulted"
     )
-    return filled, judged.where(~is_used)
+    return filled, checked.where(~is_used)
 
 
 def roll_up(rows: DataFrame, catalog: DataFrame, fallback: str = "other") -> DataFrame:

@@ -1,4 +1,4 @@
-"""Later judgements on events: ``confirm`` makes one certain, ``reject`` impossible, ``rescore`` anything between."""
+"""Later verdicts on events: ``confirm`` makes one certain, ``reject`` impossible, ``rescore`` anything between."""
 
 from __future__ import annotations
 

@@ -42,7 +42,7 @@ def cluster_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def calibrate_probabilities(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What each reported probability is really worth, judging by the confirmed and rejected events."""
+    """What each reported probability is really worth, going by the confirmed and rejected events."""
     return Calibration.fit(observed_rows(spark, data_dir), read_table(spark, data_dir, "event_reviews")).curve()
 
 

@@ -16,6 +16,7 @@ class Limits:
 
     Attributes:
         whole_rows: Most item rows of a sequence that is kept in one row. Longer ones are split.
+        rejoin_rows: Most item rows of a split sequence that mining puts together again when it pays.
         block_events: Most events in one block of a split sequence.
         fan_in: Most block summaries that are merged in one row.
         tile_rows: Rows per side of one tile of a many-to-many join.
@@ -24,6 +25,7 @@ class Limits:
     """
 
     whole_rows: int = 2048
+    rejoin_rows: int = 32_768
     block_events: int = 512
     fan_in: int = 512
     tile_rows: int = 512

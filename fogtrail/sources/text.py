@@ -57,7 +57,7 @@ def parse_triples(lines: DataFrame) -> Parsed:
     return Parsed(accepted, _malformed(lines, PLAIN_TRIPLE, _split_triples))
 
 
-def judge_sequence_lines(lines: DataFrame) -> DataFrame:
+def check_sequence_lines(lines: DataFrame) -> DataFrame:
     """Add a ``status``: ``blank``, a kind of malformation, ``repairable`` (unordered or repeated) or ``ok``."""
     untidy = """array_contains(transform(written, (event, i) ->
         event.eid <= get(written, i - 1).eid OR size(array_distinct(event.items)) < size(event.items)), true)"""
@@ -152,5 +152,5 @@ def _split_triples(lines: DataFrame) -> DataFrame:
 
 
 def _malformed(lines: DataFrame, plain: str, split: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    judged = split(lines.where(~F.col("line").rlike(plain)))
-    return judged.where(F.col("status").isin(*MALFORMED)).select(*lines.columns, "status")
+    checked = split(lines.where(~F.col("line").rlike(plain)))
+    return checked.where(F.col("status").isin(*MALFORMED)).select(*lines.columns, "status")

@@ -97,7 +97,7 @@ class VersionedTable:
         elif len(chain) > self.max_deltas:
             self._write(version, "snapshot", self.read().join(changes, self.key, "left_anti").unionByName(rows), note)
         else:
-            self._write(version, "changes", changes.withColumn("version", F.lit(version).cast("bigint")), note)
+            self._write(version, "changes", changes.selectExpr("*", f"{version}L AS version").hint("rebalance"), note)
 
     def _is_new(self, version: int) -> bool:
         if version not in self.versions and version < max(self.versions, default=0):

@@ -35,10 +35,11 @@ def spark():
 
 @pytest.fixture(scope="session")
 def limits(spark):
-    """A context manager that overrides size limits."""
+    """A context manager that overrides size limits. Unless told otherwise, split sequences stay split."""
 
     @contextmanager
     def override(**values):
+        values.setdefault("rejoin_rows", 0)
         for name, value in values.items():
             spark.conf.set(SETTING_PREFIX + name, value)
         try:

@@ -35,9 +35,9 @@ def test_mining_a_file_writes_one_pattern_file_and_a_quarantine(spark, folder, o
     assert len(list((folder / "out").glob("part-*"))) == 1
     wanted = listed(model.mine(samples.parse_sequences(*SEQUENCE_LINES, prob=0.8), 1.2))
     assert_rows(text.read_pattern_lines(spark, f"{folder}/out"), wanted)
-    judged = [(line, model.read_line(line)[0]) for line in SEQUENCE_LINES]
+    checked = [(line, model.read_line(line)[0]) for line in SEQUENCE_LINES]
     quarantine = spark.read.parquet(f"{folder}/out-quarantine").select("line", "status")
-    assert_rows(quarantine, [row for row in judged if row[1].startswith("bad")])
+    assert_rows(quarantine, [row for row in checked if row[1].startswith("bad")])
 
 
 @pytest.mark.parametrize("options", [{"min_support": 99}, {"prob": 0, "min_support": 0}])

@@ -1,4 +1,4 @@
-"""The learned models, judged on sequences that they have not seen."""
+"""The learned models, evaluated on sequences that they have not seen."""
 
 from collections import Counter, defaultdict
 

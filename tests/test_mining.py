@@ -49,6 +49,12 @@ def test_patterns_that_only_long_sequences_hold_are_found(spark, limits):
         assert_rows(mine(samples.database(spark, sequences), 1.5), rows(model.mine(sequences, 1.5)))
 
 
+@pytest.mark.parametrize("rejoin_rows", [10, 99])
+def test_rejoining_many_split_sequences_changes_nothing(spark, limits, rejoin_rows):
+    with limits(whole_rows=4, block_events=2, rejoin_rows=rejoin_rows):
+        assert_rows(mine(samples.database(spark, SEQUENCES), 9, 3), rows(model.mine(SEQUENCES, 9, 3)))
+
+
 def test_slack_does_not_let_hopeless_patterns_multiply(spark, limits):
     twin = ";".join(f"{eid}:i{eid}" for eid in range(40))
     sequences = samples.parse_sequences(twin, twin, ";".join(f"{eid}:i0" for eid in range(60)), prob=1.0)
