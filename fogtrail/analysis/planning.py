@@ -19,7 +19,7 @@ from fogtrail.scaling.scratch import materialize
 
 def length_profile(database: SequenceDatabase) -> DataFrame:
     """Totals per ``size_class``, the largest power of two that is not above a sequence's number of events."""
-    blocks, keys = database.blocks, list(database.keys)
+    blocks, keys = database.stored().blocks, list(database.keys)
     sized = blocks.whole.selectExpr("events", "bigint(size(events)) AS length", "true AS is_first")
     if blocks.split is not None:
         lengths = blocks.split.groupBy(*keys).agg(F.expr("sum(size(events)) AS length"), F.expr("min(block) AS first"))

@@ -20,13 +20,14 @@ def parser() -> argparse.ArgumentParser:
     def command(name: str, job, summary: str) -> argparse.ArgumentParser:
         options = commands.add_parser(name, help=summary, formatter_class=argparse.ArgumentDefaultsHelpFormatter)
         options.set_defaults(job=job)
-        options.add_argument("source", help="a file, folder or glob of text lines")
+        options.add_argument("source", help="a file, folder or glob")
         options.add_argument("target", help="the folder to create")
         options.add_argument("--quarantine", help="where malformed lines go, if not to TARGET-quarantine")
         return options
 
-    mine = command("mine", files.mine_files, "write the frequent patterns of sequence lines")
+    mine = command("mine", files.mine_files, "write the frequent patterns of sequence files")
     mine.add_argument("--method", choices=files.FILE_METHODS, default="scan", help="store only saves the database")
+    mine.add_argument("--source-format", choices=files.SOURCE_FORMATS, default="lines", help="what SOURCE holds")
     mine.add_argument("--min-support", type=float, default=DEFAULT_MIN_SUPPORT, help="an absolute expected count")
     mine.add_argument("--max-length", type=int, default=DEFAULT_MAX_LENGTH, help="the most items in a pattern")
     mine.add_argument("--prob", type=float, default=DEFAULT_PROBABILITY, help="the probability of every event")

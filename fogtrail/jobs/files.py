@@ -9,12 +9,14 @@ from fogtrail.functions.probability import DEFAULT_MIN_SUPPORT, DEFAULT_PROBABIL
 from fogtrail.operators.mining import DEFAULT_MAX_LENGTH, METHODS, check_options, mine
 from fogtrail.operators.observations import with_probability
 from fogtrail.operators.sequences import SequenceDatabase
+from fogtrail.scaling.distribution import concurrently
 from fogtrail.scaling.scratch import materialize
 from fogtrail.sources import folders, text
 from fogtrail.sources.tables import write_table
 
 DEFAULT_SPLITS = 10
 FILE_METHODS = (*METHODS, "store")
+SOURCE_FORMATS = ("lines", "triples", "database")
 
 
 def mine_files(
@@ -27,29 +29,36 @@ def mine_files(
     prob: float = DEFAULT_PROBABILITY,
     splits: int = DEFAULT_SPLITS,
     *,
+    source_format: str = "lines",
     allow_repeats: bool = False,
     single_file: bool = True,
     quarantine: str | None = None,
 ) -> None:
-    """Read sequence lines and write their frequent patterns as pattern lines.
+    """Read sequences from files and write their frequent patterns as pattern lines.
 
     Args:
-        source: A file, folder or glob of sequence lines.
+        source: A file, folder or glob.
         target: The folder to create.
         method: ``scan`` or ``index`` to mine; ``store`` to save the parsed database at ``target`` instead.
         min_support: An absolute expected count, or a threshold relative to the accepted lines.
         max_length: The most items in a pattern.
         prob: The probability of every event.
         splits: The least number of input partitions.
+        source_format: Sequence ``lines``, ``triples``, or a stored ``database``, which keeps its probabilities.
         single_file: Write one part file instead of one per task.
         quarantine: Where malformed lines go; by default ``<target>-quarantine``.
     """
     check_options(method, max_length, FILE_METHODS)
     threshold = Threshold.of(min_support)
     quarantine = _check_paths(spark, source, target, quarantine)
-    parsed = text.parse_sequence_lines(text.read_lines(spark, source, splits), prob)
-    parsed.malformed.write.parquet(quarantine)
-    database = text.number_sequences(parsed.accepted)
+    if source_format == "lines":
+        database = read_line_database(spark, source, quarantine, prob, splits)
+    elif source_format == "triples":
+        database = read_triple_database(spark, source, quarantine, prob)
+    elif source_format == "database":
+        database = SequenceDatabase.load(spark, source)
+    else:
+        raise ValueError(f"unknown source format {source_format!r}; choose from {', '.join(SOURCE_FORMATS)}")
     if method == "store":
         database.save(target)
     else:
@@ -68,6 +77,17 @@ def load_triples(spark: SparkSession, source: str, target: str, quarantine: str
     return write_table(_read_triples(spark, source, _check_paths(spark, source, target, quarantine)), target)
 
 
+def read_line_database(
+    spark: SparkSession, source: str, quarantine: str, prob: float = DEFAULT_PROBABILITY, splits: int = DEFAULT_SPLITS
+) -> SequenceDatabase:
+    """The sequences of ``eid:item,item;eid:item`` lines, with the probability ``prob`` for every event."""
+    parsed = text.parse_sequence_lines(text.read_lines(spark, source, splits), prob)
+    database, _ = concurrently(
+        spark, lambda: text.number_sequences(parsed.accepted), lambda: parsed.malformed.write.parquet(quarantine)
+    )
+    return database
+
+
 def read_triple_database(
     spark: SparkSession, source: str, quarantine: str, prob: float = DEFAULT_PROBABILITY
 ) -> SequenceDatabase:

@@ -49,9 +49,7 @@ def mine_resumably(
         if note["job"] != job:
             raise ValueError(f"the run in {state} was started as {note['job']} and cannot go on as {job}")
         run_no = note["run_no"] + 1
-    if stop_after is None or done < stop_after:
-        for length, level in miner.levels(done, levels.written_at(done).drop("run_no") if done else None):
-            levels.replace(length, level.selectExpr("*", f"{run_no} AS run_no"), job=job, run_no=run_no)
-            if length == stop_after:
-                break
+    last_level = levels.written_at(done).drop("run_no") if done else None
+    for length, level in miner.levels(done, last_level, until=stop_after):
+        levels.replace(length, level.selectExpr("*", f"{run_no} AS run_no"), job=job, run_no=run_no)
     return levels.history()

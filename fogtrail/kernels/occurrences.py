@@ -62,7 +62,11 @@ class Parents:
         self.lists, self.n_starts = lists, np.diff(lists.bounds)
         self.first_start, self.last_start = lists.event[lists.bounds[:-1]], lists.event[lists.bounds[1:] - 1]
         self.stride = lists.event.max(initial=0) + 2
-        self.start_keys = np.repeat(np.arange(len(self.n_starts)) * self.stride, self.n_starts) + lists.event
+        # One ascending key per start, and what it is worth to a child in the same or in an earlier event.
+        # A last entry that nothing matches keeps every search in range.
+        keys = np.repeat(np.arange(len(self.n_starts)) * self.stride, self.n_starts) + lists.event
+        self.start_keys = np.append(keys, np.iinfo(np.int64).max)
+        self.continuations = np.append(np.column_stack([lists.rest_prob, lists.suffix_prob]), [0.0, 0.0])
 
     def all_children(self, lattice: Lattice, length: int, allow_repeats: bool) -> Iterator[Occurrences]:
         """Join every two lists of a block where the left without its first item is the right without its last."""
@@ -116,16 +120,16 @@ class Parents:
 
         Past the right parent's last start, or where ``right`` is -1, it goes on with ``rest_beyond``.
         """
-        lists = self.lists
-        pair, start = ranges(lists.bounds[left], self.n_starts[left])
-        right, is_later = right[pair], gap[pair] == 1
-        sought = right * self.stride + lists.event[start] + is_later
-        onward = np.minimum(np.searchsorted(self.start_keys, sought), len(self.start_keys) - 1)
-        found = self.start_keys[onward]
-        fits = np.where(is_later, (found >= sought) & (found < (right + 1) * self.stride), found == sought)
-        rest_prob = np.where(is_later, lists.suffix_prob[onward], lists.rest_prob[onward])
-        rest_prob = np.where(fits, rest_prob, 0.0 if rest_beyond is None else rest_beyond[pair] * is_later)
-        keep = np.flatnonzero(rest_prob)
+        lists, n_starts = self.lists, self.n_starts[left]
+        pair, start = ranges(lists.bounds[left], n_starts)
+        sought = np.repeat(right * self.stride + gap, n_starts) + lists.event[start]
+        onward = np.searchsorted(self.start_keys, sought)
+        is_later = np.repeat(gap == 1, n_starts)
+        fits = self.start_keys[onward] <= np.where(is_later, np.repeat((right + 1) * self.stride - 1, n_starts), sought)
+        rest_prob = np.where(
+            fits, self.continuations[2 * onward + is_later], 0.0 if rest_beyond is None else (rest_beyond * gap)[pair]
+        )
+        keep = np.flatnonzero(rest_prob > 0)
         start, bounds = start[keep], bounds_of(pair[keep])
         pair = pair[keep[bounds[:-1]]]
         beyond = 0.0 if child_beyond is None else child_beyond[pair]

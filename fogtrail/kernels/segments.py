@@ -19,12 +19,12 @@ def owners(lists: pa.ListArray) -> np.ndarray:
 def ranges(begin: np.ndarray, count: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Lay the ranges ``begin .. begin + count`` end to end; return each value's range and the value."""
     owner = np.repeat(np.arange(len(count)), count)
-    return owner, np.arange(len(owner)) + (begin - np.cumsum(count) + count)[owner]
+    return owner, np.arange(len(owner)) + np.repeat(begin - np.cumsum(count) + count, count)
 
 
 def bounds_of(owner: np.ndarray) -> np.ndarray:
     """Where each stretch of equal non-negative values begins, followed by the total length."""
-    return np.append(np.flatnonzero(np.diff(owner, prepend=-1)), len(owner))
+    return np.append(np.flatnonzero(np.diff(owner, prepend=-1) != 0), len(owner))
 
 
 def slices(cost: np.ndarray, budget: float) -> Iterator[slice]:
@@ -37,7 +37,13 @@ def fold_backward(gain: np.ndarray, keep: np.ndarray, bounds: np.ndarray) -> np.
     """Solve ``x[i] = gain[i] + keep[i] * x[i + 1]`` within each list, doubling the stride each time."""
     x, keep = gain.copy(), keep.copy()
     keep[bounds[1:] - 1] = 0
-    pending, stride = np.flatnonzero(keep), 1
+    stride = 1
+    # Whole-array steps are cheaper while many entries are unfinished; the last few are picked out.
+    while 8 * np.count_nonzero(keep > 0) > len(keep):
+        x[:-stride] += keep[:-stride] * x[stride:]
+        keep[:-stride] = keep[:-stride] * keep[stride:]
+        stride *= 2
+    pending = np.flatnonzero(keep > 0)
     while pending.size:
         factor, ahead = keep[pending], pending + stride
         x[pending] += factor * x[ahead]

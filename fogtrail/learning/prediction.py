@@ -19,6 +19,9 @@ from fogtrail.scaling.scratch import materialize
 MIN_SUCCESSIONS = 1.5
 IDLE_CHANCES = 10
 
+# No sequence weighs more than one of this many item rows, so a single chatty source cannot dominate.
+FULL_WEIGHT_ROWS = 200
+
 # Each event shields the earlier ones with this share of its probability, so older items count for less.
 RECENCY = 0.6
 
@@ -38,7 +41,7 @@ class NextItemModel:
     @classmethod
     def fit(cls, training: SequenceDatabase, n_items: int) -> NextItemModel:
         training = training.stored()
-        graph = direct_successions(training, MIN_SUCCESSIONS)
+        graph = direct_successions(training, MIN_SUCCESSIONS, FULL_WEIGHT_ROWS)
         rates = graph.selectExpr(
             "from_item", "to_item AS item", f"expected_count / (expected_count / rate + {IDLE_CHANCES}) AS rate"
         )

@@ -116,8 +116,7 @@ class Blocks:
 
     def join_split(self, other: DataFrame) -> DataFrame:
         """Join the split rows to a table with one row for each, leaving them evenly spread."""
-        block = [*self.keys, "block"]
-        return spread(self.split, block, self.split_rows).join(spread(other, block, self.split_rows), block)
+        return _join_evenly(self.split, other, self.keys, self.split_rows)
 
     def _summaries(self, summary: str) -> DataFrame:
         return self.split.selectExpr(*self.keys, "block", f"{summary} AS summary")
@@ -143,7 +142,7 @@ class _Tree:
         nodes, n_nodes = self._nodes(summaries, n_blocks)
         if n_nodes > 1:
             nodes = materialize(nodes)
-            nodes = nodes.join(self.carries(self._summarise(nodes), n_nodes), [*self.keys, "block"])
+            nodes = _join_evenly(nodes, self.carries(self._summarise(nodes), n_nodes), self.keys, self.n_rows)
         else:
             nodes = nodes.withColumn("carry", F.expr(self.fold.start))
         before_each = "concat(array(carry), slice(children.summary, 1, size(children) - 1)) AS summaries"
@@ -162,3 +161,8 @@ class _Tree:
     def _summarise(self, nodes: DataFrame) -> DataFrame:
         listed = nodes.selectExpr(*self.keys, "block", "children.summary AS summaries")
         return self.fold.total(listed).withColumnRenamed("folded", "summary")
+
+
+def _join_evenly(left: DataFrame, right: DataFrame, keys: tuple[str, ...], n_rows: int | None) -> DataFrame:
+    block = [*keys, "block"]
+    return spread(left, block, n_rows).join(spread(right, block, n_rows), block)

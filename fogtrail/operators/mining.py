@@ -76,7 +76,15 @@ def check_options(method: str, max_length: int, methods: Sequence[str] = METHODS
 
 @dataclass(frozen=True)
 class _Found:
-    """The checkpointed survivors of one pass, and counts of the longest among them."""
+    """The checkpointed survivors of one pass.
+
+    Attributes:
+        length: The last length that the pass covered.
+        n_longest: The survivors of that length.
+        n_doubtful: Those among them that reach the bar only with their slack.
+        n_unsettled: The rows, of any length, that still have slack.
+        n_bytes: The size of all their patterns.
+    """
 
     rows: DataFrame
     length: int
@@ -129,23 +137,27 @@ class Miner:
         self.database, self._split_suffices = database.stored(), slack_share >= 1
 
     def run(self) -> DataFrame:
-        passes = list(self._passes(None, exact=False))
+        passes = list(self._passes(None, self.max_length, exact=False))
         rows = union_all(found.rows for found in passes)
         if any(found.n_unsettled for found in passes):
             rows = materialize(self._settle(rows, sum(found.n_bytes for found in passes)))
         return self._result(rows)
 
-    def levels(self, done: int = 0, last_level: DataFrame | None = None) -> Iterator[tuple[int, DataFrame]]:
-        """Each length with its final rows as soon as it is finished, going on after length ``done``."""
+    def levels(
+        self, done: int = 0, last_level: DataFrame | None = None, until: int | None = None
+    ) -> Iterator[tuple[int, DataFrame]]:
+        """Each length after ``done`` and up to ``until`` with its final rows, as soon as it is finished."""
         found = _Found.of(self._with_bars(last_level), done) if done else None
-        for found in self._passes(found, exact=True):
-            yield found.length, self._result(found.rows)
+        for found in self._passes(found, min(until or self.max_length, self.max_length), exact=True):
+            for length in range(done + 1, found.length + 1):
+                yield length, self._result(found.rows).where(F.col("length") == length)
+            done = found.length
 
-    def _passes(self, found: _Found | None, exact: bool) -> Iterator[_Found]:
-        """With ``exact``, every pass covers one length and leaves no slack."""
+    def _passes(self, found: _Found | None, last_length: int, exact: bool) -> Iterator[_Found]:
+        """Go on from ``found``, one pass over the data at a time. With ``exact``, no pass leaves any slack."""
         exact = exact or self._split_suffices
-        while found is None or (found.n_longest and found.length < self.max_length):
-            supports, length = self._grow(found, look_ahead=not exact)
+        while found is None or (found.n_longest and found.length < last_length):
+            supports, length = self._grow(found, last_length)
             if supports is None:
                 return
             if self._split_suffices:
@@ -157,7 +169,7 @@ class Miner:
                 found = _Found.of(self._settle(found.rows, found.n_bytes), length)
             yield found
 
-    def _grow(self, found: _Found | None, look_ahead: bool) -> tuple[DataFrame | None, int]:
+    def _grow(self, found: _Found | None, last_length: int) -> tuple[DataFrame | None, int]:
         """Supports over the whole sequences for the next lengths, if any can exist, and the last of them."""
         whole = self.database.blocks.only_whole()
         if found is None:
@@ -166,7 +178,9 @@ class Miner:
         scan = PatternScan.of(parents, found.n_bytes) if self.method == "scan" else None
         if scan is not None:
             self._index = None
-            length = found.length + self._lengths_in_pass(scan, self.max_length - found.length if look_ahead else 1)
+            length = found.length + self._lengths_in_pass(
+                scan, 1 if self._split_suffices else last_length - found.length
+            )
             if length == found.length:
                 return None, length
             return scan.extension_supports(whole.whole, length, self.allow_repeats, self.by), length

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from urllib.parse import urlparse
 
 from pyspark.sql import DataFrame, Observation, Row, SparkSession
 from pyspark.sql import functions as F
@@ -14,12 +15,14 @@ def shared_folder(spark: SparkSession) -> str:
 
     Only a single-machine session may leave the setting out; it then gets a temporary folder.
     """
-    context = spark.sparkContext
-    if context.getCheckpointDir() is None:
-        folder = spark.conf.get("spark.checkpoint.dir", None)
-        if not folder and not context.master.startswith("local"):
+    context, folder = spark.sparkContext, spark.conf.get("spark.checkpoint.dir", None)
+    current = context.getCheckpointDir()
+    if folder and not (current and urlparse(folder).path.strip("./") in current):
+        context.setCheckpointDir(folder)
+    elif not current:
+        if not context.master.startswith("local"):
             raise ValueError("set spark.checkpoint.dir to a folder that every executor can reach")
-        context.setCheckpointDir(folder or tempfile.mkdtemp(prefix="fogtrail-"))
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="fogtrail-"))
     return context.getCheckpointDir()
 
 

@@ -22,7 +22,7 @@ LAYOUTS = {
 def spark():
     session = build_session(
         {
-            "spark.master": "local[2]",
+            "spark.master": "local[2,2]",
             "spark.driver.memory": "3g",
             "spark.sql.shuffle.partitions": "2",
             "spark.sql.execution.arrow.maxRecordsPerBatch": "50",

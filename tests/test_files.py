@@ -53,6 +53,13 @@ def test_a_stored_database_spells_each_accepted_line_in_normal_form(spark, folde
     assert Counter(map(tuple, stored.collect())) == {(line, line.count(":") / 2): 2 * n for line, n in lines.items()}
 
 
+def test_triples_can_be_stored_and_mined_later(spark, folder):
+    cli.main(["mine", f"{folder}/triples.txt", f"{folder}/stored", "--source-format=triples", "--method=store"])
+    cli.main(["mine", f"{folder}/stored", f"{folder}/out", "--source-format=database", "--min-support=0.6"])
+    sequences = model.group((*triple, 0.8) for triple in filter(None, map(model.read_triple, TRIPLE_LINES)))
+    assert_rows(text.read_pattern_lines(spark, f"{folder}/out"), listed(model.mine(sequences, 0.6)))
+
+
 def test_triples_are_converted_to_one_line_per_sid(spark, folder, layout):
     cli.main(["convert", f"{folder}/triples.txt", f"{folder}/out"])
     assert written_lines(folder / "out") == ["-1:a;1:a\tb,b,c;3:a", "1:a", "2:a"]
@@ -75,6 +82,7 @@ def test_loaded_blank_and_quarantined_triples_add_up(spark, folder):
         ({"max_length": 0}, ValueError),
         ({"prob": 1.5}, ValueError),
         ({"splits": 0}, ValueError),
+        ({"source_format": "csv"}, ValueError),
     ],
 )
 def test_bad_arguments_are_refused_before_anything_is_written(spark, folder, options, error):
