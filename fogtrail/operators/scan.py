@@ -27,7 +27,7 @@ START_LIST = f"pattern string, {STARTS}"
 def small_patterns(patterns: DataFrame, n_bytes: int | None = None) -> list[str] | None:
     """The distinct values of ``pattern`` if they fit the broadcast limit, else None."""
     patterns = patterns.select("pattern")
-    return sorted({row.pattern for row in patterns.collect()}) if is_small(patterns, n_bytes) else None
+    return sorted({pattern for (pattern,) in patterns.collect()}) if is_small(patterns, n_bytes) else None
 
 
 def total_supports(partial_sums: DataFrame) -> DataFrame:

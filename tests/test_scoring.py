@@ -47,6 +47,12 @@ def test_containment(given):
     assert_rows(containment(*given), per_run(model.probability))
 
 
+def test_patterns_beyond_the_broadcast_limit_are_scanned_in_shares(spark, limits):
+    with limits(whole_rows=8, block_events=3, broadcast_bytes=200):
+        scores = containment(samples.database(spark, SEQUENCES), samples.pattern_table(spark, PATTERNS))
+        assert_rows(scores, per_run(model.probability))
+
+
 def test_no_patterns_give_no_scores(spark, given):
     assert containment(given[0], samples.pattern_table(spark, [])).count() == 0
 
