@@ -7,7 +7,6 @@ and adds what they add now. As in the event stores, applying a version again doe
 from __future__ import annotations
 
 from collections.abc import Callable
-from dataclasses import astuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,7 +15,9 @@ from fogtrail.functions.probability import Threshold, lowest_passing
 from fogtrail.operators.mining import DEFAULT_MAX_LENGTH, mine
 from fogtrail.operators.sequences import SequenceDatabase
 from fogtrail.operators.support import containment, filter_frequent
+from fogtrail.scaling.distribution import checksum, concurrently
 from fogtrail.scaling.scratch import materialize
+from fogtrail.sources.folders import pin_parameters
 from fogtrail.sources.versioned import VersionedTable
 
 
@@ -48,18 +49,22 @@ class WatchedScores:
             spark, f"{path}/scores", "sid bigint, pattern string, prob double", ["sid", "pattern"]
         )
         self._running = RunningSupport(spark, f"{path}/supports")
+        pin_parameters(spark, self.scores.path, patterns=checksum(patterns.select("pattern").distinct()))
 
     def supports(self, before: int | None = None) -> DataFrame:
         return self._running.table.read(before)
 
     def refresh(self, version: int, events: DataFrame, changed: DataFrame | None = None) -> None:
         """Score the ``changed`` sids, by default all, again. ``events`` are all that they have now."""
-        if version in self.scores.versions:
+        if version in self.scores.versions and version in self._running.table.versions:
             return
         old = self.scores.read(version, changed)
         new = materialize(containment(SequenceDatabase.from_events(events), self.patterns))
-        self._running.update(version, old, new)
-        self.scores.upsert(version, new, replaces=old)
+        concurrently(
+            events.sparkSession,
+            lambda: self._running.update(version, old, new),
+            lambda: self.scores.upsert(version, new, replaces=old),
+        )
 
 
 class MaintainedPatterns:
@@ -82,9 +87,7 @@ class MaintainedPatterns:
             raise ValueError(f"the margin must lie in [0, 1), got {margin}")
         self.threshold, self.max_length, self.margin = Threshold.of(min_support), max_length, margin
         self.table = VersionedTable(spark, path, "pattern string, support double", ["pattern"])
-        self._job = [*astuple(self.threshold), max_length]
-        if self._state()["job"] != self._job:
-            raise ValueError(f"the patterns in {path} were mined with other parameters")
+        pin_parameters(spark, path, threshold=self.threshold, max_length=max_length)
 
     def frequent(self, before: int | None = None) -> DataFrame:
         min_support = self.threshold.at(self._state(before)["n_sequences"])
@@ -120,9 +123,9 @@ class MaintainedPatterns:
         else:
             ceiling = max(0.0, (1 - self.margin) * bar)
             current = mine(everything(), ceiling, self.max_length).select("pattern", "support")
-        self.table.upsert(version, current, tracked, job=self._job, n_sequences=n_sequences, ceiling=ceiling)
+        self.table.upsert(version, current, tracked, n_sequences=n_sequences, ceiling=ceiling)
 
     def _state(self, before: int | None = None) -> dict:
         """The number of sequences, and the ``ceiling`` on the support of any untracked pattern."""
         versions = [version for version in self.table.versions if before is None or version < before]
-        return self.table.note(versions[-1]) if versions else {"job": self._job, "n_sequences": 0, "ceiling": 0.0}
+        return self.table.note(versions[-1]) if versions else {"n_sequences": 0, "ceiling": 0.0}

@@ -2,14 +2,13 @@
 
 from __future__ import annotations
 
-from dataclasses import astuple
-
 from pyspark.sql import DataFrame
 
 from fogtrail.functions.probability import DEFAULT_MIN_SUPPORT, Threshold
 from fogtrail.operators.mining import DEFAULT_MAX_LENGTH, Miner
 from fogtrail.operators.sequences import SequenceDatabase
-from fogtrail.scaling.distribution import totals
+from fogtrail.scaling.distribution import checksum
+from fogtrail.sources.folders import pin_parameters
 from fogtrail.sources.versioned import VersionedTable
 
 
@@ -37,19 +36,17 @@ def mine_resumably(
     database = database.stored()
     miner = Miner(database, min_support, max_length, method=method, allow_repeats=allow_repeats)
     levels = VersionedTable(database.spark, state, "pattern string, length int, support double, run_no int")
-    job = {
-        "threshold": list(astuple(miner.threshold)),
-        "max_length": max_length,
-        "allow_repeats": allow_repeats,
-        "events": totals(database.events(), checksum="bit_xor(xxhash64(*))").checksum,
-    }
-    done, run_no = max(levels.versions, default=0), 1
+    pin_parameters(
+        database.spark,
+        state,
+        threshold=miner.threshold,
+        max_length=max_length,
+        allow_repeats=allow_repeats,
+        events=checksum(database.events()),
+    )
+    done, last_level, run_no = max(levels.versions, default=0), None, 1
     if done:
-        note = levels.note(done)
-        if note["job"] != job:
-            raise ValueError(f"the run in {state} was started as {note['job']} and cannot go on as {job}")
-        run_no = note["run_no"] + 1
-    last_level = levels.written_at(done).drop("run_no") if done else None
+        last_level, run_no = levels.written_at(done).drop("run_no"), levels.note(done)["run_no"] + 1
     for length, level in miner.levels(done, last_level, until=stop_after):
-        levels.replace(length, level.selectExpr("*", f"{run_no} AS run_no"), job=job, run_no=run_no)
+        levels.replace(length, level.selectExpr("*", f"{run_no} AS run_no"), run_no=run_no)
     return levels.history()

@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from fogtrail.operators.blocks import Blocks
+from fogtrail.functions.patterns import is_item_sql
+from fogtrail.operators.blocks import Blocks, Change
 from fogtrail.operators.folds import SqlFold
 from fogtrail.scaling.distribution import POSITION_IN_PARTITION, broadcast_if_small, spread, total_bytes, totals
 from fogtrail.scaling.limits import Limits, task_count
@@ -49,15 +50,18 @@ class SequenceDatabase:
 
     @classmethod
     def from_rows(cls, rows: DataFrame, keys: Sequence[str] = ("sid",)) -> SequenceDatabase:
-        """Build from valid rows of keys, ``eid``, ``item`` and ``prob``, in any order and with repeats."""
+        """Build from rows of keys, ``eid``, ``item`` and ``prob``, in any order and with repeats.
+
+        Nulls, items that a pattern cannot spell and probabilities outside [0, 1] are an error.
+        """
         rows = rows.select(*keys, "eid", "item", "prob")
-        return cls._assemble(rows, tuple(keys), "count(*)", lambda part: merge_events(part, keys))
+        return cls._assemble(rows, tuple(keys), "1", is_item_sql("item"), lambda part: merge_events(part, keys))
 
     @classmethod
     def from_events(cls, events: DataFrame, keys: Sequence[str] = ("sid",)) -> SequenceDatabase:
         """Build from one row per event, as :func:`merge_events` returns them."""
         events = events.select(*keys, "eid", "items", "prob")
-        return cls._assemble(events, tuple(keys), "sum(size(items))", lambda part: part)
+        return cls._assemble(events, tuple(keys), "size(items)", "size(items) > 0", lambda part: part)
 
     @classmethod
     def from_sequences(cls, sequences: DataFrame, keys: Sequence[str] = ("sid",)) -> SequenceDatabase:
@@ -83,17 +87,23 @@ class SequenceDatabase:
 
     @classmethod
     def _assemble(
-        cls, rows: DataFrame, keys: tuple[str, ...], n_rows: str, to_events: Callable[[DataFrame], DataFrame]
+        cls, rows: DataFrame, keys: tuple[str, ...], n_items: str, has_items: str, to_events: Change
     ) -> SequenceDatabase:
         """Count first, so that only sequences of proven size are shuffled by their key alone."""
         spark = rows.sparkSession
         rows = rows.withColumns({"eid": F.expr("bigint(eid)"), "prob": F.expr("double(prob)")})
-        sizes = (
-            rows.groupBy(*keys)
-            .agg(F.expr(f"{n_rows} AS n_rows"), F.expr("min(eid) AS first_eid"), F.expr("max(eid) AS last_eid"))
-            .withColumn("is_split", F.col("n_rows") > Limits.of(spark).whole_rows)
+        rules = [has_items, "prob BETWEEN 0 AND 1", *(f"{name} IS NOT NULL" for name in (*keys, "eid"))]
+        sizes = rows.groupBy(*keys).agg(
+            F.expr(f"sum({n_items}) AS n_rows"),
+            F.expr("min(eid) AS first_eid"),
+            F.expr("max(eid) AS last_eid"),
+            F.expr(f"sum({n_items}) > {Limits.of(spark).whole_rows} AS is_split"),
+            F.expr(f"count(*) - count_if({' AND '.join(rules)}) AS n_invalid"),
         )
-        sizes, census = materialize_with_totals(sizes, **_census(sizes, keys))
+        sizes, census = materialize_with_totals(sizes, n_invalid="sum(n_invalid)", **_census(sizes, keys))
+        if census.n_invalid:
+            raise ValueError(f"{census.n_invalid} rows break the input rules; keep only the usable ones")
+        sizes = sizes.drop("n_invalid")
         split, n_blocks = None, 1
         if census.n_split:
             long_ones = broadcast_if_small(sizes.where("is_split").select(*keys), census.split_key_bytes)

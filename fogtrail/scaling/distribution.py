@@ -46,6 +46,11 @@ def totals(frame: DataFrame, **aggregates: str) -> Row:
     return frame.selectExpr(*(f"{sql} AS {name}" for name, sql in aggregates.items())).collect()[0]
 
 
+def checksum(distinct_rows: DataFrame) -> int | None:
+    """A fingerprint of a set of rows that does not depend on their order."""
+    return totals(distinct_rows, checksum="bit_xor(xxhash64(*))").checksum
+
+
 def total_bytes(frame: DataFrame, where: str = "true") -> str:
     """The SQL aggregate for the size in memory of a flat table's rows."""
     widths = (f"coalesce(octet_length({name}), 0)" if kind == "string" else "8" for name, kind in frame.dtypes)

@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+import json
+import uuid
+from typing import Any
+
 from pyspark.sql import SparkSession
 
 
@@ -23,7 +27,7 @@ def read_text(spark: SparkSession, name: str) -> str:
 def publish_text(spark: SparkSession, name: str, text: str) -> None:
     """Create a file that appears complete or not at all."""
     system, path = _resolve(spark, name)
-    draft = path.suffix(".draft")
+    draft = path.suffix(f".{uuid.uuid4().hex}")
     stream = system.create(draft, False)
     try:
         stream.write(bytearray(text.encode()))
@@ -33,6 +37,15 @@ def publish_text(spark: SparkSession, name: str, text: str) -> None:
         raise OSError(f"could not publish {name}")
 
 
+def pin_parameters(spark: SparkSession, folder: str, **parameters: Any) -> None:
+    """Record the parameters that the state in ``folder`` is built with, and refuse any others from then on."""
+    name, wanted = f"{folder}/_PARAMETERS", json.dumps(parameters, sort_keys=True, default=vars)
+    if not matching(spark, name):
+        publish_text(spark, name, wanted)
+    elif json.loads(pinned := read_text(spark, name)) != json.loads(wanted):
+        raise ValueError(f"{folder} was built with other parameters, {pinned}, and cannot go on with {wanted}")
+
+
 def _resolve(spark: SparkSession, name: str):
     path = spark._jvm.org.apache.hadoop.fs.Path(name)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path

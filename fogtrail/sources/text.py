@@ -46,8 +46,8 @@ class Parsed(NamedTuple):
 
 
 def read_lines(spark: SparkSession, path: str, min_partitions: int = 1) -> DataFrame:
-    """``file_name`` and ``line`` of text files. Only a line feed ends a line."""
-    lines = spark.read.text(path, lineSep=LINE_FEED).selectExpr(*LINE_COLUMNS)
+    """``file_name`` and ``line`` of the text files at or below ``path``. Only a line feed ends a line."""
+    lines = spark.read.text(path, lineSep=LINE_FEED, recursiveFileLookup=True).selectExpr(*LINE_COLUMNS)
     return with_min_partitions(lines, min_partitions)
 
 

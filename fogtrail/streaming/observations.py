@@ -14,8 +14,9 @@ from fogtrail.operators.observations import unusable, usable
 from fogtrail.operators.sequences import SequenceDatabase
 from fogtrail.operators.support import filter_frequent, item_scores
 from fogtrail.operators.watchlist import Watchlist
-from fogtrail.scaling.distribution import concurrently, distinct_keys
+from fogtrail.scaling.distribution import checksum, concurrently, distinct_keys
 from fogtrail.scaling.scratch import materialize
+from fogtrail.sources.folders import pin_parameters
 from fogtrail.sources.tables import SCHEMAS
 from fogtrail.sources.versioned import VersionedTable
 from fogtrail.streaming.feeds import StreamJob
@@ -98,6 +99,7 @@ class PatternAlerts(EventTable):
         self.watchlist, self.level = watchlist, level
         schema = "sid bigint, pattern string, alert_eid bigint, prob double"
         self.alerts = VersionedTable(spark, f"{path}/alerts", schema, ["sid", "pattern"])
+        pin_parameters(spark, self.alerts.path, patterns=checksum(watchlist.patterns.distinct()), level=level)
 
     def refresh(self, rows: DataFrame, batch_no: int) -> None:
         touched = SequenceDatabase.from_events(
@@ -119,10 +121,10 @@ class SlidingPatterns(EventTable):
         self, spark: SparkSession, path: str, min_support: Threshold | float, max_length: int, weeks: int = 2
     ) -> None:
         super().__init__(spark, path, ("week_start", "trunc(to_date(observed_at), 'week')"))
-        self.weeks = weeks
-        self.min_support, self.max_length = min_support, max_length
+        self.threshold, self.max_length, self.weeks = Threshold.of(min_support), max_length, weeks
         schema = "window_start date, pattern string, support double"
         self.patterns = VersionedTable(spark, f"{path}/patterns", schema, ["window_start", "pattern"])
+        pin_parameters(spark, self.patterns.path, threshold=self.threshold, max_length=max_length, weeks=weeks)
 
     def refresh(self, rows: DataFrame, batch_no: int) -> None:
         window_start = F.explode(F.array(*(F.date_sub("week_start", 7 * back) for back in range(self.weeks))))
@@ -132,7 +134,7 @@ class SlidingPatterns(EventTable):
             events.join(windows, "window_start", "left_semi").select("window_start", "sid", "eid", "items", "prob")
         )
         database = SequenceDatabase.from_rows(events.withColumn("item", F.explode("items")), ["window_start", "sid"])
-        mined = mine(database, self.min_support, self.max_length, by=["window_start"]).drop("length")
+        mined = mine(database, self.threshold, self.max_length, by=["window_start"]).drop("length")
         self.patterns.upsert(batch_no, mined, replaces=self.patterns.read(batch_no, windows))
 
     def result(self) -> DataFrame:

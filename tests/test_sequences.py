@@ -5,6 +5,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
+from fogtrail.operators.observations import fill_probabilities, with_probability
 from fogtrail.operators.records import ENTRY_LIST, record_faults, tidy_records
 from fogtrail.operators.sequences import SequenceDatabase
 from fogtrail.operators.sessions import number_sessions
@@ -40,6 +41,23 @@ def test_copies_of_one_row_become_one_event(spark, limits):
         assert_rows(SequenceDatabase.from_rows(copies).events(), [(1, 7, ["a"], 0.75)])
 
 
+@pytest.mark.parametrize("change", ["sid = NULL", "eid = NULL", "item = 'a|b'", "prob = 1.5", "prob = double('nan')"])
+def test_invalid_rows_are_refused(spark, change):
+    name, value = change.split(" = ")
+    rows = samples.item_rows(spark, samples.parse_sequences("1:a;2:b"))
+    with pytest.raises(ValueError, match="1 rows break the input rules"):
+        SequenceDatabase.from_rows(rows.withColumn(name, F.expr(f"IF(eid = 2, {value}, {name})")))
+
+
+def test_probabilities_outside_the_range_are_refused(spark):
+    rows = samples.item_rows(spark, samples.parse_sequences("1:a"))
+    for assign in (with_probability, fill_probabilities):
+        with pytest.raises(ValueError, match="must lie in"):
+            assign(rows, -0.1)
+    with pytest.raises(Exception, match="must lie in"):
+        with_probability(rows, F.col("eid") + 1).collect()
+
+
 def test_a_saved_database_loads_unchanged(spark, layout, tmp_path):
     sequences = samples.random_sequences(seed=2)
     samples.database(spark, sequences).save(str(tmp_path / "database"))

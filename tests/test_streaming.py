@@ -6,7 +6,9 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from fogtrail.functions.probability import Threshold
+from fogtrail.operators.watchlist import Watchlist
 from fogtrail.plans.inputs import observed_rows, read_watchlist
+from fogtrail.sources.tables import read_table
 from fogtrail.streaming import observations
 from fogtrail.streaming.feeds import line_feed, table_feed
 from fogtrail.streaming.reviews import ReviewCorrections
@@ -82,3 +84,12 @@ def test_sequence_files(replay, expected):
 def test_review_corrections(spark, replay, odd_dir, expected, tmp_path):
     ReviewCorrections(spark, str(tmp_path / "state")).create(observed_rows(spark, odd_dir))
     assert_rows(replay("event_reviews", ReviewCorrections, "supports"), expected.review_corrections())
+
+
+def test_a_restart_with_other_parameters_is_refused(spark, odd_dir, tmp_path):
+    table = read_table(spark, odd_dir, "watchlist")
+    observations.PatternAlerts(spark, str(tmp_path), Watchlist(table))
+    observations.PatternAlerts(spark, str(tmp_path), Watchlist(table.union(table)))
+    for watchlist, level in ((Watchlist(table.where("pattern_id > 3")), 0.9), (Watchlist(table), 0.5)):
+        with pytest.raises(ValueError, match="other parameters"):
+            observations.PatternAlerts(spark, str(tmp_path), watchlist, level)
