@@ -23,7 +23,7 @@ def components(links: DataFrame, task_links: int = TASK_LINKS, seed: int = 0) ->
     if size.n_links <= task_links:
         return materialize(links.groupBy().applyInArrow(_finish, "node bigint, component bigint"))
     neighbours = links.selectExpr("stack(4, a, b, b, a, a, a, b, b) AS (node, other)")
-    merged = materialize(neighbours.groupBy("node").agg(F.min_by("other", F.xxhash64("other", F.lit(seed))).alias("target")))
+    merged = materialize(neighbours.groupBy("node").agg(F.expr(f"min_by(other, xxhash64(other, {seed})) AS target")))
     shrunk = links.join(merged.toDF("a", "new_a"), "a").join(merged.toDF("b", "new_b"), "b").where("new_a != new_b")
     shrunk = shrunk.selectExpr("least(new_a, new_b) AS a", "greatest(new_a, new_b) AS b").distinct()
     named = merged.join(components(shrunk, task_links, seed + 1).toDF("target", "component"), "target", "left")

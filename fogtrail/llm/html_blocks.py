@@ -5,12 +5,14 @@ from __future__ import annotations
 import html
 import re
 from collections import Counter, defaultdict
-from collections.abc import Container
+from collections.abc import Container, Iterator
 
 from xxhash import xxh3_64_intdigest
 
 # Elements that start a new line, those of them that cannot hold anything, and those that make up running text.
-PROSE_TAGS = frozenset("p h1 h2 h3 h4 h5 h6 blockquote pre section ul ol li dl dt dd table thead tbody tr td th".split())
+PROSE_TAGS = frozenset(
+    "p h1 h2 h3 h4 h5 h6 blockquote pre section ul ol li dl dt dd table thead tbody tr td th".split()
+)
 BREAK_TAGS = frozenset("br hr".split())
 BLOCK_TAGS = PROSE_TAGS | frozenset(
     "address article aside body caption center details dialog div fieldset figcaption figure footer form header "
@@ -19,7 +21,14 @@ BLOCK_TAGS = PROSE_TAGS | frozenset(
 VOID_TAGS = frozenset("area base col embed img input link meta param source track wbr html head".split())
 
 # The open elements that a start tag closes, besides a paragraph.
-CLOSED_BY = {"li": ("li",), "dt": ("dt", "dd"), "dd": ("dt", "dd"), "td": ("td", "th"), "th": ("td", "th"), "tr": ("td", "th", "tr")}
+CLOSED_BY = {
+    "li": ("li",),
+    "dt": ("dt", "dd"),
+    "dd": ("dt", "dd"),
+    "td": ("td", "th"),
+    "th": ("td", "th"),
+    "tr": ("td", "th", "tr"),
+}
 
 # Tags, and words in a class, id or role, by which a page marks what is not its article.
 FURNITURE_TAGS = frozenset("aside button dialog footer form header menu nav select".split())
@@ -201,7 +210,7 @@ def _is_furniture(element: Element, page_chars: int) -> bool:
     return element.is_marked or is_menu and not element.has_lead
 
 
-def _lineage(element: Element | None):
+def _lineage(element: Element | None) -> Iterator[Element]:
     while element:
         yield element
         element = element.parent

@@ -41,9 +41,11 @@ END_TOKEN = GOLDEN_64
 PSEUDO_COUNT = 0.1
 
 # A context that was seen c times leaves BACK_OFF * c ** BACK_OFF_POWER counts' worth to the next shorter one.
-BACK_OFF, BACK_OFF_POWER = 4.0, 0.75
+BACK_OFF, BACK_OFF_POWER = 6.0, 0.75
 
 COUNT_BYTES, BLOCK_BYTES, FETCH_BYTES = 1 << 23, 1 << 21, 1 << 24
+SHARDS = "shard bigint, bits binary, words binary, counts binary, n_tokens bigint"
+ANSWERS = "shard bigint, block bigint, found binary"
 SCORES = "doc_id bigint, n_tokens bigint, n_known bigint, base_score double, score double"
 
 LookUp = Callable[[np.ndarray], np.ndarray]
@@ -57,7 +59,7 @@ class Scorer:
     n_tokens: int
     n_words: int
 
-    def scores(self, rows: pa.RecordBatch | pa.Table, look_up: LookUp) -> pa.RecordBatch:
+    def scores(self, rows: pa.RecordBatch, look_up: LookUp) -> pa.RecordBatch:
         """``look_up`` gives the filter's count and the exact word count of each of some sorted keys."""
         keys, offsets = ngram_keys(rows["text"], self.order)
         distinct, places = np.unique(keys, return_inverse=True)
@@ -71,9 +73,9 @@ class Scorer:
             counts[length] = np.minimum(counts[length], np.minimum(counts[length - 1], context))
             reserve = BACK_OFF * np.maximum(context, 1) ** BACK_OFF_POWER
             probability = (counts[length] + reserve * probability) / (context + reserve)
-        terms = {"n_known": (exact > 0).astype(np.int64), "base_score": np.log10(self._unigram(exact)), "score": np.log10(probability)}
-        sums = {name: np.add.reduceat(values, offsets[:-1]) for name, values in terms.items()}
-        return pa.table({"doc_id": rows["doc_id"], "n_tokens": np.diff(offsets), **sums}).combine_chunks().to_batches()[0]
+        terms = (exact > 0).astype(np.int64), np.log10(self._unigram(exact)), np.log10(probability)
+        columns = [rows["doc_id"], np.diff(offsets), *(np.add.reduceat(values, offsets[:-1]) for values in terms)]
+        return pa.record_batch(columns, ["doc_id", "n_tokens", "n_known", "base_score", "score"])
 
     def _unigram(self, counts: np.ndarray) -> np.ndarray:
         return (counts + PSEUDO_COUNT) / (self.n_tokens + PSEUDO_COUNT * (self.n_words + 1))
@@ -104,13 +106,12 @@ class LanguageModel:
                 for is_word, chosen in ((True, keys[0]), (False, keys[1:])):
                     distinct, counts = np.unique(chosen, return_counts=True)
                     shard, offsets = _by_shard(distinct, n_shards)
-                    columns = [shard, np.full(len(shard), is_word), pack(distinct, offsets), pack(counts.astype(np.uint32), offsets)]
-                    yield pa.record_batch(columns, ["shard", "is_word", "keys", "counts"])
+                    cells = {"keys": pack(distinct, offsets), "counts": pack(counts.astype(np.uint32), offsets)}
+                    yield pa.record_batch({"shard": shard, "is_word": np.full(len(shard), is_word), **cells})
 
         sums = texts.mapInArrow(count, "shard bigint, is_word boolean, keys binary, counts binary")
-        built = sums.groupBy("shard").applyInArrow(_build, "shard bigint, bits binary, words binary, counts binary, n_tokens bigint")
         shards, size = materialize_with_totals(
-            built,
+            sums.groupBy("shard").applyInArrow(_build, SHARDS),
             n_bytes="coalesce(sum(length(bits) + 2L * length(words)), 0)",
             n_tokens="coalesce(sum(n_tokens), 0)",
             n_words="coalesce(sum(length(words) div 8), 0)",
@@ -155,17 +156,18 @@ class LanguageModel:
         def ask(block: pa.Table) -> pa.Table:
             keys = np.sort(np.unique(ngram_keys(block["text"], scorer.order)[0]))
             shard, offsets = _by_shard(keys, n_shards)
-            return pa.table({"shard": shard, "block": pa.repeat(block["block"][0], len(shard)), "keys": pack(keys, offsets)})
+            sender = pa.repeat(block["block"][0], len(shard))
+            return pa.table({"shard": shard, "block": sender, "keys": pack(keys, offsets)})
 
         def score(block: pa.Table, answers: pa.Table) -> pa.Table:
             found = unpack(answers.sort_by("shard")["found"], np.float64)[0].reshape(-1, 2)
-            return pa.table(scorer.scores(block, lambda _: found))
+            return pa.table(scorer.scores(block.combine_chunks().to_batches()[0], lambda _: found))
 
         block = F.pmod(F.xxhash64("doc_id", "text"), count_shares(rows, BLOCK_BYTES))
         blocks = spread(rows.withColumn("block", block), ["block"]).groupBy("block")
         questions = blocks.applyInArrow(ask, "shard bigint, block bigint, keys binary")
         mixed = spread(questions.unionByName(self.shards, allowMissingColumns=True), ["shard"])
-        answers = mixed.sortWithinPartitions("shard", "block").mapInArrow(_answer, "shard bigint, block bigint, found binary")
+        answers = mixed.sortWithinPartitions("shard", "block").mapInArrow(_answer, ANSWERS)
         return blocks.cogroup(answers.groupBy("block")).applyInArrow(score, SCORES)
 
 

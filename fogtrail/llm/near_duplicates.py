@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fogtrail.llm.alignment import Spans, within_edits
-from fogtrail.llm.arrays import list_array, owners, pack, run_offsets, slices, unpack
+from fogtrail.llm.arrays import list_array, offsets_of, owners, pack, run_offsets, slices, unpack
 from fogtrail.llm.components import components
 from fogtrail.llm.frames import text_function, text_of, unused_name
 from fogtrail.llm.order_minhash import label_occurrences, shingles, sketches
@@ -76,10 +76,10 @@ def _digest() -> Column:
 
 
 def _classes(documents: DataFrame, nearness: Nearness) -> DataFrame:
-    """Per distinct text: its ``digest``, first ``doc_id``, ``is_repeated``, ``class_id`` and ``is_first`` in its class."""
+    """Per distinct text: its ``digest``, first ``doc_id``, ``is_repeated``, ``class_id`` and ``is_first``."""
     rows = documents.select("doc_id", _digest().alias("digest"), "text")
-    texts = rows.withColumn("buckets", _sketches(nearness)).groupBy("digest")
-    texts = texts.agg(F.min("doc_id").alias("doc_id"), F.expr("count(*) > 1 AS is_repeated"), F.first("buckets").alias("buckets"))
+    merged = map(F.expr, ("min(doc_id) AS doc_id", "count(*) > 1 AS is_repeated", "first(buckets) AS buckets"))
+    texts = rows.withColumn("buckets", _sketches(nearness)).groupBy("digest").agg(*merged)
     texts = materialize(texts.withColumn("node", F.monotonically_increasing_id()))
     members = _shared_buckets(texts)
     needed = texts.join(members, "node", "left_semi").select("digest", F.col("doc_id").alias("first_id"), "node")
@@ -89,7 +89,8 @@ def _classes(documents: DataFrame, nearness: Nearness) -> DataFrame:
     to_centres = members.where("node != centre").selectExpr("node AS a", "centre AS b")
     stars = components(_similar(to_centres, sequences, nearness))
     more = _similar(_remaining_pairs(members, stars, sequences, nearness), sequences, nearness)
-    classed = texts.join(components(more.union(stars)), "node", "left").withColumn("component", F.coalesce("component", "node"))
+    classed = texts.join(components(more.union(stars)), "node", "left")
+    classed = classed.withColumn("component", F.coalesce("component", "node"))
     heads = classed.groupBy("component").agg(F.expr("min(struct(doc_id IS NULL, doc_id, digest)) AS head"))
     return classed.join(heads, "component").selectExpr(
         "digest", "doc_id", "is_repeated", "head.doc_id AS class_id", "digest = head.digest AS is_first"
@@ -109,11 +110,13 @@ def _remaining_pairs(members: DataFrame, stars: DataFrame, sequences: DataFrame,
     """The pairs ``a, b`` within buckets that could still join two of the components ``stars``."""
     others = members.where("node != centre").join(stars, "node", "left")
     others = others.selectExpr("bucket", "node", "coalesce(component, node) AS component")
-    mixed = others.groupBy("bucket").agg(F.count("*").alias("size"), F.expr("min(component) < max(component) AS is_mixed"))
-    undecided, largest = materialize_with_totals(others.join(mixed.where("is_mixed"), "bucket"), size="max(size)")
+    is_mixed = F.expr("min(component) < max(component) AS is_mixed")
+    mixed = others.groupBy("bucket").agg(F.count("*").alias("size"), is_mixed).where("is_mixed")
+    undecided, largest = materialize_with_totals(others.join(mixed, "bucket"), size="max(size)")
     few = undecided.where(F.col("size") <= nearness.crowd).groupBy("bucket")
     few = few.agg(F.collect_list(F.struct("node", "component")).alias("members"))
-    pairs = few.selectExpr("members", "inline(members) AS (a, own)").selectExpr("a", "own", "inline(members) AS (b, other)")
+    pairs = few.selectExpr("members", "inline(members) AS (a, own)")
+    pairs = pairs.selectExpr("a", "own", "inline(members) AS (b, other)")
     if (largest.size or 0) > nearness.crowd:
         crowded = distinct_keys(undecided.where(F.col("size") > nearness.crowd), ["node", "component"])
         pairs = pairs.unionByName(_pairs_by_rare_shingles(sequences.join(crowded, "node"), nearness))
@@ -128,17 +131,18 @@ def _pairs_by_rare_shingles(sequences: DataFrame, nearness: Nearness) -> DataFra
         parts = (unpack(cells[rows], np.uint32) for rows in slices(cells))
         return pa.concat_arrays([list_array(label_occurrences(*part).view(np.int64), part[1]) for part in parts])
 
-    length = F.expr("length(shingles) div 4 AS length")
-    labels = sequences.select("node", "component", length, F.explode(labelled.asNondeterministic()("shingles")).alias("label"))
+    label = F.explode(labelled("shingles")).alias("label")
+    labels = sequences.select("node", "component", F.expr("length(shingles) div 4 AS length"), label)
     shared = labels.join(labels.groupBy("label").count().where("count > 1"), "label")
     from_commonest = F.row_number().over(Window.partitionBy("node").orderBy(F.desc("count"), "label"))
-    rare = shared.withColumn("n_rarer", F.col("length") - from_commonest).where(f"n_rarer <= length * {nearness.edit_rate}D")
-    rare = materialize(rare.select("label", "node", "component"))
+    rare = shared.withColumn("n_rarer", F.col("length") - from_commonest)
+    rare = materialize(rare.where(f"n_rarer <= length * {nearness.edit_rate}D").select("label", "node", "component"))
     # The largest component at a label need not meet itself.
     sizes = rare.groupBy("label", "component").count()
     largest = sizes.groupBy("label").agg(F.expr("max(struct(count, component)).component AS largest"))
-    outsiders = rare.join(largest, "label").where("component != largest").selectExpr("label", "node AS a", "component AS own")
-    return tiled_join(materialize(outsiders), rare.toDF("label", "b", "other"), ["label"], "a", "b").drop("label")
+    outsiders = rare.join(largest, "label").where("component != largest")
+    outsiders = materialize(outsiders.selectExpr("label", "node AS a", "component AS own"))
+    return tiled_join(outsiders, rare.toDF("label", "b", "other"), ["label"], "a", "b").drop("label")
 
 
 def _similar(pairs: DataFrame, sequences: DataFrame, nearness: Nearness) -> DataFrame:
@@ -160,15 +164,16 @@ def are_near(left: pa.Array, right: pa.Array, nearness: Nearness) -> np.ndarray:
     runs = run_offsets(tagged >> 1)
     in_right = np.add.reduceat(tagged & 1, runs[:-1])
     n_shared = np.bincount(tagged[runs[:-1]] >> 33, np.minimum(in_right, np.diff(runs) - in_right), len(longer))
-    return within_edits(Spans.of(a, a_offsets), Spans.of(b, b_offsets), np.where(longer - n_shared > budgets, -1, budgets))
+    budgets[longer - n_shared > budgets] = -1
+    return within_edits(Spans.of(a, a_offsets), Spans.of(b, b_offsets), budgets)
 
 
 def _sketches(nearness: Nearness) -> Column:
     def compute(texts: pa.Array) -> pa.Array:
         symbols, offsets = shingles(texts, nearness.shingle_words)
-        worded = np.flatnonzero(np.diff(offsets))
-        found = sketches(symbols, offsets, nearness.n_sketches, nearness.n_samples)[worded]
-        return list_array(found.ravel().view(np.int64), np.searchsorted(worded, np.arange(len(offsets))) * found.shape[1])
+        has_words = np.diff(offsets) > 0
+        found = sketches(symbols, offsets, nearness.n_sketches, nearness.n_samples)[has_words]
+        return list_array(found.ravel().view(np.int64), offsets_of(has_words * nearness.n_sketches))
 
     return text_function(compute, "array<bigint>")("text")
 

@@ -57,9 +57,6 @@ class Format:
         """``value`` with other symbols in the place of its own."""
         raise NotImplementedError
 
-    def speller(self, value: Column) -> Callable[[Column], Column]:
-        return lambda values: self.spell(value, values)
-
 
 class CardNumber(Format):
     """Keeps the first digit, which names the network, and gets a new Luhn check digit."""
@@ -127,7 +124,8 @@ class SocialSecurityNumber(Format):
 
     def symbols(self, value: Column) -> Column:
         area, group, serial = (_numbers(value, r"\d+")[place] for place in range(3))
-        return F.array(_symbol(area - 1 - (area > 666).cast("int"), 898), _symbol(group - 1, 99), _symbol(serial - 1, 9999))
+        area -= (area > 666).cast("int")
+        return F.array(_symbol(area - 1, 898), _symbol(group - 1, 99), _symbol(serial - 1, 9999))
 
     def spell(self, value: Column, values: Column) -> Column:
         area = values[0] + 1 + (values[0] >= 665).cast("int")
@@ -208,6 +206,7 @@ class CalendarDate(Format):
         return F.try_to_timestamp(value, F.lit(layout)).cast("date")
 
 
+_NUMERIC_LAYOUTS = ("yyyy-MM-dd", "MM/dd/yyyy", "M/d/yyyy", "dd/MM/yyyy", "d/M/yyyy", "dd.MM.yyyy", "d.M.yyyy")
 _YEAR = r"(?:19|20)\d\d"
 _MONTH = "(?:January|February|March|April|May|June|July|August|September|October|November|December)"
 
@@ -223,6 +222,6 @@ FORMATS = (
     CalendarDate(
         "date",
         rf"{_YEAR}-\d\d-\d\d|\d\d?(?:/\d\d?/|\.\d\d?\.| {_MONTH} ){_YEAR}|(?=[A-S]){_MONTH} \d\d?, {_YEAR}",
-        ("yyyy-MM-dd", "MM/dd/yyyy", "M/d/yyyy", "dd/MM/yyyy", "d/M/yyyy", "dd.MM.yyyy", "d.M.yyyy", "d MMMM yyyy", "MMMM d, yyyy"),
+        (*_NUMERIC_LAYOUTS, "d MMMM yyyy", "MMMM d, yyyy"),
     ),
 )

@@ -41,12 +41,11 @@ def pseudonyms_in(text: Column, key: str, formats: Sequence[Format] = FORMATS, u
     if not key:
         raise ValueError("pseudonyms need a key")
 
+    def pseudonym(value: Column, form: Format) -> Column:
+        return let(_permute(form.symbols(value), f"{key}|{form.kind}", undo), lambda values: form.spell(value, values))
+
     def replace(value: Column) -> Column:
-        replacements = (
-            F.when(form.accepts(value), let(_permute(form.symbols(value), f"{key}|{form.kind}", undo), form.speller(value)))
-            for form in formats
-        )
-        return F.coalesce(*replacements, value)
+        return F.coalesce(*(F.when(form.accepts(value), pseudonym(value, form)) for form in formats), value)
 
     rewritten = interleave(F.split(text, _pattern(formats)), F.transform(_candidates(text, formats), replace))
     return F.when(_may_hold_values(text), rewritten).otherwise(text)

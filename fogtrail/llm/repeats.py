@@ -54,7 +54,9 @@ PAGE_BYTES, TILE_BYTES, SORT_BYTES = 1 << 12, 1 << 14, 1 << 18
 BLOCKS_PER_SHARD = 4
 
 
-def remove_repeats(documents: DataFrame, min_bytes: int = 50, block_bytes: int = 1 << 21, crowd: int = 512) -> DataFrame:
+def remove_repeats(
+    documents: DataFrame, min_bytes: int = 50, block_bytes: int = 1 << 21, crowd: int = 512
+) -> DataFrame:
     """Cut out each byte of ``text`` that lies in ``min_bytes`` which also start in a document with a smaller id.
 
     Returns per row ``doc_id``, ``n_bytes``, the maximal removed ``spans`` and the ``kept`` bytes, which need not
@@ -69,10 +71,12 @@ def remove_repeats(documents: DataFrame, min_bytes: int = 50, block_bytes: int =
     rows = documents.selectExpr("CAST(doc_id AS bigint)", "CAST(coalesce(text, '') AS binary) AS text")
     n_blocks = count_shares(rows, block_bytes)
     steps = _Steps(min_bytes, -(-n_blocks // BLOCKS_PER_SHARD), crowd)
-    blocks = spread(rows.withColumn("block", F.pmod(F.xxhash64("doc_id", "text"), n_blocks)), ["block"]).groupBy("block")
+    rows = rows.withColumn("block", F.pmod(F.xxhash64("doc_id", "text"), n_blocks))
+    blocks = spread(rows, ["block"]).groupBy("block")
     anchors = blocks.applyInArrow(lambda block: steps.list_anchors(block), ANCHORS)
     families = anchors.groupBy("shard").applyInArrow(lambda shard: steps.name_families(shard), FAMILIES)
-    stretches = blocks.cogroup(families.groupBy("block")).applyInArrow(lambda a, b: steps.cut_stretches(a, b), STRETCHES)
+    with_families = blocks.cogroup(families.groupBy("block"))
+    stretches = with_families.applyInArrow(lambda block, named: steps.cut_stretches(block, named), STRETCHES)
     marks = spread(stretches, ["family"]).sortWithinPartitions("family").mapInArrow(steps.mark_repeats, MARKS)
     # A mark with a window holds only if another family saw that window earlier. Each sends it once per block.
     rivals = Window.partitionBy("window", F.when(F.col("window").isNull(), F.xxhash64("block", "spans")))
@@ -114,7 +118,8 @@ class _Steps:
         weights = np.bincount(places, 1 + (ends - starts) // self.width)
         offsets = run_offsets(anchors >> 32)
         cells = anchors.astype(np.uint32), weights.astype(np.uint32), (starts[firsts] // PAGE_BYTES).astype(np.uint16)
-        columns = [anchors[offsets[:-1]] >> 32, np.full(len(offsets) - 1, block.number), *(pack(c, offsets) for c in cells)]
+        shards = anchors[offsets[:-1]] >> 32
+        columns = [shards, np.full(len(shards), block.number), *(pack(values, offsets) for values in cells)]
         return pa.table(columns, ["shard", "block", "keys", "weights", "pages"])
 
     def name_families(self, shard: pa.Table) -> pa.Table:
@@ -153,7 +158,7 @@ class _Steps:
     def mark_repeats(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for stretches in _whole_families(batches):
             data, offsets = flat_bytes(stretches["text"])
-            family, block, start, doc_id = (stretches[name].to_numpy() for name in ("family", "block", "start", "doc_id"))
+            family, block, start, doc_id = (column.to_numpy() for column in stretches.columns[:4])
             ordered = suffix_order(data, ranges(offsets[:-1], np.diff(offsets) - self.width + 1), self.width)
             runs, stretch = equal_runs(data, ordered, self.width), owners(offsets)[ordered]
             is_repeat = doc_id[stretch] > np.repeat(np.minimum.reduceat(doc_id[stretch], runs[:-1]), np.diff(runs))

@@ -30,7 +30,9 @@ class Recurrence:
 AROUND_TEXT, WITHIN_TEXT = Recurrence(0.02, 2), Recurrence(0.8, 5)
 
 
-def extract_main_text(pages: DataFrame, around: Recurrence = AROUND_TEXT, within: Recurrence = WITHIN_TEXT) -> DataFrame:
+def extract_main_text(
+    pages: DataFrame, around: Recurrence = AROUND_TEXT, within: Recurrence = WITHIN_TEXT
+) -> DataFrame:
     """Add the ``text`` of the article in ``html``: one line per block, with single spaces and references decoded.
 
     One scan hashes the subtrees of every page and counts them per host of ``url``. A second deletes those

@@ -63,7 +63,8 @@ def write_token_files(
         for doc_ids, ids, lengths in _encoded_shards(batches, encoder, shard_tokens):
             name = uuid.uuid4().hex
             Shard.write(f"{shards}/{name}", doc_ids, ids, lengths)
-            yield pa.record_batch({"name": [name], "start": [start], "n_documents": [len(lengths)], "n_tokens": [len(ids)]})
+            listed = {"name": name, "start": start, "n_documents": len(lengths), "n_tokens": len(ids)}
+            yield pa.RecordBatch.from_pylist([listed])
             start += len(ids)
 
     rows = documents.select(F.col("doc_id").cast("bigint"), text_of().alias("text"))
@@ -71,7 +72,8 @@ def write_token_files(
     ordered = rows.orderBy("doc_id", "tie", "origin").select("doc_id", "text")
     written = materialize(ordered.mapInArrow(write, MANIFEST).withColumn("part", F.spark_partition_id()))
     sizes = dict(sorted(written.groupBy("part").sum("n_tokens").collect()))
-    before = local_table(spark, list(zip(sizes, itertools.accumulate(sizes.values(), initial=0))), "part int, before bigint")
+    starts = list(zip(sizes, itertools.accumulate(sizes.values(), initial=0)))
+    before = local_table(spark, starts, "part int, before bigint")
     placed = written.join(broadcast_if_small(before, len(sizes) * ROW_OVERHEAD_BYTES), "part")
     manifest = placed.selectExpr("name", "before + start AS start", "n_documents", "n_tokens")
     return write_table(manifest, f"{folder}/manifest")

@@ -126,7 +126,8 @@ def _word_features(words: Words, disguised_bytes: np.ndarray, flags: np.ndarray)
     text = np.repeat(np.arange(len(n_words)), count(abuse))
 
     def around_abuse(others: np.ndarray, reach: int) -> np.ndarray:
-        first, end = np.maximum(abuse - reach, words.offsets[text]), np.minimum(abuse + reach + 1, words.offsets[text + 1])
+        first = np.maximum(abuse - reach, words.offsets[text])
+        end = np.minimum(abuse + reach + 1, words.offsets[text + 1])
         return np.searchsorted(others, end) - np.searchsorted(others, first)
 
     burst = np.zeros(len(n_words), np.int64)
