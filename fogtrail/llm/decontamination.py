@@ -48,10 +48,10 @@ def _with_leaks(documents: DataFrame, name: str, benchmark: DataFrame, rule: Mat
         leaks = _searcher(items.where(F.pmod(F.xxhash64("item_id", "text"), n_shares) == share), rule)("text")
         if share:
             # A stage of its own for each share, so that a worker holds one index at a time.
-            documents = materialize(documents).withColumn(name, F.array_sort(F.concat(name, leaks)))
-            leaks = F.expr(f"filter({name}, (leak, i) -> i = 0 OR NOT leak.item_id <=> {name}[i - 1].item_id)")
-        documents = documents.withColumn(name, leaks)
-    return documents
+            documents, leaks = materialize(documents), F.concat(name, leaks)
+        documents = documents.withColumn(name, F.array_sort(leaks))
+    closest = f"filter({name}, (leak, i) -> i = 0 OR NOT leak.item_id <=> {name}[i - 1].item_id)"
+    return documents.withColumn(name, F.expr(closest))
 
 
 def _searcher(items: DataFrame, rule: MatchRule) -> Callable:
