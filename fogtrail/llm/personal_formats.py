@@ -218,7 +218,8 @@ FORMATS = (
     CardNumber("card", r"[1-9]\d{3}(?:\d{9,15}|(?:[ -]\d{4}){3}|[ -]\d{6}[ -]\d{4,5})"),
     SocialSecurityNumber("ssn", r"\d{3}-\d\d-\d{4}"),
     NetworkAddress("ipv4", r"\d{1,3}(?:\.\d{1,3}){3}"),
-    PhoneNumber("phone", r"(?:\+?1[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}|\+[1-9](?:[ .()-]{0,2}\d){7,14}"),
+    PhoneNumber("phone", r"(?:\+?1[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}"),
+    PhoneNumber("phone", r"\+[1-9](?:[ .()-]{0,2}\d){7,14}(?![-/]\d)"),
     CalendarDate(
         "date",
         rf"{_YEAR}-\d\d-\d\d|\d\d?(?:/\d\d?/|\.\d\d?\.| {_MONTH} ){_YEAR}|(?=[A-S]){_MONTH} \d\d?, {_YEAR}",
