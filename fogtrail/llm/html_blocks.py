@@ -97,7 +97,9 @@ class Page:
         for element in self._content:
             if element.parent not in kept or element.hash in everywhere:
                 continue
-            if element.hash not in recurring or element in (prose := prose or self._running_text(recurring)):
+            if element.hash in recurring and prose is None:
+                prose = self._running_text(recurring, everywhere)
+            if element.hash not in recurring or element in prose:
                 kept.add(element)
         return "\n".join(line for element, line in self._lines if element in kept)
 
@@ -121,11 +123,11 @@ class Page:
         above = set(_lineage(article))
         return [element for element in content if element and (article_of[element] is article or element in above)]
 
-    def _running_text(self, recurring: Container[int]) -> set[Element]:
+    def _running_text(self, recurring: Container[int], everywhere: Container[int]) -> set[Element]:
         """The siblings that carry most of the page's own words, all prose beside them, and what encloses them."""
         weights = defaultdict(float)
         for element in self._content:
-            own = sum(len(part) for part in element.parts if isinstance(part, str))
+            own = 0 if element.hash in everywhere else sum(len(part) for part in element.parts if isinstance(part, str))
             weights[element.parent, element.tag, element.style] += own / (1000 if element.hash in recurring else 1)
         container, tag, style = max(weights, key=weights.get)
         prose = {container}
