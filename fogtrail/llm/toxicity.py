@@ -12,12 +12,12 @@ from pyspark.sql import functions as F
 from fogtrail.llm.arrays import pack, unpack
 from fogtrail.llm.boosting import Boosting, CalibratedForest
 from fogtrail.llm.frames import text_function, text_of
-from fogtrail.llm.toxicity_features import FEATURES, STEM_BYTES, TIERS, Lexicon, distinct_terms, feature_table
-from fogtrail.scaling.distribution import join_side, union_all
-from fogtrail.scaling.scratch import materialize
+from fogtrail.llm.toxicity_features import FEATURES, TERMS, TIERS, Lexicon, distinct_terms, feature_table
+from fogtrail.scaling.distribution import join_side, totals, union_all
+from fogtrail.scaling.scratch import materialize_with_totals
 
 N_FOLDS = 4
-MIN_TOXIC_TEXTS = 3
+MIN_TOXIC_TEXTS = 2
 
 
 @dataclass(frozen=True)
@@ -72,31 +72,33 @@ class ToxicityModel:
 
 
 def _examples(documents: DataFrame, labels: DataFrame, max_rows: int) -> DataFrame:
-    known = labels.selectExpr("doc_id", "try_cast(toxic AS int) AS toxic").where("doc_id IS NOT NULL AND toxic IN (0, 1)")
-    chosen = known.groupBy("doc_id").agg(F.max("toxic").alias("toxic")).orderBy(F.xxhash64("doc_id")).limit(max_rows)
+    """Distinct labelled texts with their ``hash``, ``toxic`` and ``fold``."""
+    known = labels.selectExpr("doc_id", "try_cast(toxic AS int) AS toxic").dropna().where("toxic IN (0, 1)")
+    any_toxic = F.max("toxic").alias("toxic")
+    chosen = known.groupBy("doc_id").agg(any_toxic).orderBy(F.xxhash64("doc_id")).limit(max_rows)
     texts = documents.select("doc_id", text_of().alias("text")).join(join_side(chosen), "doc_id")
-    distinct = texts.groupBy(F.xxhash64("text").alias("hash")).agg(F.min("text").alias("text"), F.max("toxic").alias("toxic"))
-    examples = materialize(distinct.withColumn("fold", F.pmod("hash", F.lit(N_FOLDS))))
-    # Ids that are shared by several texts could take the sample past its bound.
-    last = examples.select("hash").orderBy("hash").limit(max_rows).agg(F.max("hash")).first()[0]
-    return examples.where(F.col("hash") <= F.lit(last)).coalesce(documents.sparkSession.sparkContext.defaultParallelism)
+    distinct = texts.groupBy(F.xxhash64("text").alias("hash")).agg(F.min("text").alias("text"), any_toxic)
+    examples, size = materialize_with_totals(distinct.withColumn("fold", F.pmod("hash", N_FOLDS)), n_rows="count(*)")
+    # Ids that several texts share can take the sample past its bound.
+    if size.n_rows > max_rows:
+        last = totals(examples.select("hash").orderBy("hash").limit(max_rows), last="max(hash)").last
+        examples = examples.where(F.col("hash") <= last)
+    return examples.coalesce(documents.sparkSession.sparkContext.defaultParallelism)
 
 
 def _learn_lexicons(examples: DataFrame, max_terms: int) -> list[Lexicon]:
     """One lexicon without each fold, and last the one from all folds."""
     sizes = examples.groupBy("fold", "toxic").count().collect()
-    words = examples.select("fold", "toxic", text_function(distinct_terms, "array<binary>")("text").alias("words"))
-    stems = f"array_distinct(transform(words, word -> string(substring(word, 1, {STEM_BYTES}))))"
-    terms = words.selectExpr("fold", "toxic", f"posexplode(array(words, CAST({stems} AS array<binary>))) AS (is_stem, terms)")
 
     def factor(left_out: int) -> Column:
-        """How much commoner a term is among toxic texts than among clean ones, outside one fold."""
-        n_clean, n_toxic = (sum(n for fold, toxic, n in sizes if fold != left_out and toxic == label) for label in (0, 1))
-        clean, toxic = (F.count_if((F.col("fold") != left_out) & (F.col("toxic") == label)) for label in (0, 1))
-        return F.when(toxic >= MIN_TOXIC_TEXTS, toxic / (clean + 1) * (n_clean / max(n_toxic, 1))).otherwise(0)
-
-    counted = terms.select("*", F.explode("terms").alias("term")).groupBy("is_stem", "term")
-    rated = counted.agg(F.array(*map(factor, range(N_FOLDS + 1))).alias("factors"))
+        """How much commoner a term is in toxic texts than in clean ones, outside one fold."""
+        n_clean, n_toxic = (sum(n for fold, toxic, n in sizes if fold != left_out and toxic == y) for y in (0, 1))
+        clean, toxic = (F.when((F.col("fold") != left_out) & (F.col("toxic") == y), F.col("forms")) for y in (0, 1))
+        ratio = F.sum(toxic) / (F.zeroifnull(F.sum(clean)) + 1) * (n_clean / max(n_toxic, 1))
+        return F.when(F.count(toxic) >= MIN_TOXIC_TEXTS, ratio).otherwise(0)
+
+    terms = examples.select("fold", "toxic", F.inline(text_function(distinct_terms, TERMS)("text")))
+    rated = terms.groupBy("is_stem", "term").agg(F.array(*map(factor, range(N_FOLDS + 1))).alias("factors"))
     telling = rated.where(F.array_max("factors") >= TIERS[0]).orderBy(F.array_max("factors").desc(), "is_stem", "term")
     learned = [({}, {}) for _ in range(N_FOLDS + 1)]
     for is_stem, term, factors in telling.limit(max_terms).collect():

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import string
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
 
 import numpy as np
 import pyarrow as pa
@@ -17,6 +17,7 @@ from fogtrail.llm.arrays import (
     list_array,
     mix,
     owners,
+    struct_array,
     take_spans,
     translate,
 )
@@ -27,7 +28,7 @@ SEED_LEXICONS = {
     "insult": "clown coward creep disgusting dumb fool freak idiot idiots imbecile jerk liar loser losers moron "
     "morons pathetic scum stupid trash ugly useless worthless",
     "profanity": "ass asshole bastard bitch bullshit crap cunt damn dick fuck fucked fucking piss shit slut whore",
-    "threat": "choke destroy die hate hurt kill murder punch shoot stab strangle",
+    "threat": "choke destroy hate hurt kill murder punch shoot stab strangle",
 }
 
 # Ways to say "you" in English, German, French and Spanish.
@@ -37,12 +38,16 @@ SECOND_PERSON = "you your yours yourself u ur du dich dir dein deine tu toi te v
 DISGUISES, DISGUISED = b"013457@$", b"oieastas"
 UNDISGUISE = bytes.maketrans(DISGUISES, DISGUISED)
 
-# A learned term is in each tier whose factor it reaches: its rate in toxic texts over its rate in clean ones.
-TIERS = (24, 72, 216, 648)
+# A learned term, a word or a stem, is in each tier that its rate in toxic texts over that in clean ones reaches.
+TIERS = (8, 24, 72, 216, 648)
 
-STEM_BYTES, NEAR_WORDS, BURST_WORDS = 4, 3, 50
+# Stems are the starts of longer words. They carry what is learned about a word over to its other forms.
+STEM_BYTES = (4, 5, 6, 7)
 
-LEXICONS = (*SEED_LEXICONS, *(f"{unit}_{tier}" for unit in ("word", "stem") for tier in TIERS), "second_person")
+NEAR_WORDS, BURST_WORDS = 3, 50
+TERMS = "array<struct<is_stem: boolean, term: binary, forms: bigint>>"
+
+LEXICONS = (*SEED_LEXICONS, *(f"{unit}_{tier}" for unit in ("word", "term") for tier in TIERS), "second_person")
 FEATURES = (
     *(f"{lexicon}_{measure}" for lexicon in LEXICONS for measure in ("count", "density")),
     *("abuse_near_second_person", "abuse_burst", "disguised_abuse", "disguise_rate", "stretch_rate"),
@@ -59,11 +64,28 @@ def split_words(texts: pa.Array) -> tuple[Words, np.ndarray]:
 
 
 def distinct_terms(texts: pa.Array) -> pa.Array:
-    """For each text, its distinct words as bytes."""
+    """For each text, its distinct words and stems as ``TERMS``. ``forms`` counts the distinct words behind a term."""
     words, _ = split_words(texts)
-    firsts = np.sort(np.unique(words.hashes() + mix(owners(words.offsets)), return_index=True)[1])
-    terms = take_spans(words.data, words.starts[firsts], words.ends[firsts])
-    return list_array(terms, np.searchsorted(firsts, words.offsets))
+    salt = mix(owners(words.offsets))
+    distinct = np.unique(words.hashes() + salt, return_index=True)[1]
+    found = [(distinct, words.ends[distinct], np.ones_like(distinct))]
+    for longer, ends, hashes in _stems(words, distinct):
+        _, firsts, forms = np.unique(hashes + salt[longer], return_index=True, return_counts=True)
+        found.append((longer[firsts], ends[firsts], forms))
+    word, ends, forms = np.concatenate(found, axis=1)
+    order = np.argsort(word)
+    terms = take_spans(words.data, words.starts[word[order]], ends[order])
+    listed = struct_array(is_stem=order >= len(distinct), term=terms, forms=forms[order])
+    return list_array(listed, np.searchsorted(word[order], words.offsets))
+
+
+def _stems(words: Words, chosen: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """For each stem length: the chosen words that are longer, where their stems end, and the stems' hashes."""
+    lengths = words.ends - words.starts
+    for n_bytes in STEM_BYTES:
+        chosen = chosen[lengths[chosen] > n_bytes]
+        starts = words.starts[chosen]
+        yield chosen, starts + n_bytes, hash_spans(words.data, starts, starts + n_bytes)
 
 
 class Lexicon:
@@ -71,18 +93,20 @@ class Lexicon:
 
     def __init__(self, words: Mapping[bytes, int], stems: Mapping[bytes, int]) -> None:
         self.words, self.stems = dict(words), dict(stems)
-        first_tier = len(SEED_LEXICONS)
-        word_flags = {word: (1 << tiers) - 1 << first_tier for word, tiers in words.items()}
+        as_word, as_term = (1 << LEXICONS.index(f"{unit}_{TIERS[0]}") for unit in ("word", "term"))
+        word_flags = {word: (2**tiers - 1) * (as_word + as_term) for word, tiers in words.items()}
         for name, listed in (SEED_LEXICONS | {"second_person": SECOND_PERSON}).items():
             for word in listed.encode().split():
                 word_flags[word] = word_flags.get(word, 0) | 1 << LEXICONS.index(name)
         self._words = _FlagTable(word_flags)
-        self._stems = _FlagTable({stem: (1 << tiers) - 1 << first_tier + len(TIERS) for stem, tiers in stems.items()})
+        self._stems = _FlagTable({stem: (2**tiers - 1) * as_term for stem, tiers in stems.items()})
 
     def flags(self, words: Words) -> np.ndarray:
         """For each word, one bit per entry of ``LEXICONS``."""
-        stems = hash_spans(words.data, words.starts, np.minimum(words.ends, words.starts + STEM_BYTES))
-        return self._words.look_up(words.hashes()) | self._stems.look_up(stems)
+        flags = self._words.look_up(words.hashes())
+        for longer, _, hashes in _stems(words, np.arange(len(flags))):
+            flags[longer] |= self._stems.look_up(hashes)
+        return flags
 
 
 class _FlagTable:
