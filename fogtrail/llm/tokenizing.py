@@ -8,17 +8,18 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-from fogtrail.llm.arrays import flat_bytes, is_one_of, pack
+from fogtrail.llm.arrays import find, flat_bytes, hash_spans, is_one_of, list_array, offsets_of, pack
 from fogtrail.llm.frames import per_worker
 
 # Ids travel between operators as binary cells of this type.
 TOKEN_ID = np.dtype("<u4")
 
 ENCODE_BYTES = 1 << 22
-CACHED_WORDS = 400_000
+CACHED_WORDS, ASKED_AT_ONCE = 1_000_000, 256
 PROBE = "It's a  test of the\n\n split , e.g. at 12 345 café ́ Σ   in the end.\nNew York...  "
 
 
@@ -47,8 +48,7 @@ class Encoder:
         self._tokenizer.encode_special_tokens = True
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._end_id, self._cached_words = end_id, cached_words
-        self._words, self._ids, self._uses = pa.array([], pa.binary()), self._ask([]), np.zeros(0, np.int64)
+        self._end_id, self._cache = end_id, _WordCache(self._ask, cached_words)
         self._cuts_words = self._by_word(pa.array([PROBE]))[0].tolist() == self._ask([PROBE])[0].as_py()
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -63,26 +63,52 @@ class Encoder:
     def _by_word(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         data, offsets = flat_bytes(texts)
         cuts = _cuts(data, offsets)
-        ids = self._look_up(pack(data, cuts))
+        coded = pack(data, cuts).dictionary_encode()
+        ids = self._cache.look_up(coded.dictionary).take(coded.indices)
         return ids.values.to_numpy(), ids.offsets.to_numpy()[np.searchsorted(cuts, offsets)]
 
-    def _look_up(self, words: pa.Array) -> pa.ListArray:
-        if len(self._words) > self._cached_words:
-            kept = np.argsort(-self._uses)[: self._cached_words * 3 // 4]
-            self._words, self._ids, self._uses = self._words.take(kept), self._ids.take(kept), self._uses[kept]
-        n_known = len(self._words)
-        coded = pa.concat_arrays([self._words, words]).dictionary_encode()
-        self._words, codes = coded.dictionary, coded.indices[n_known:]
-        self._ids = pa.concat_arrays([self._ids, self._ask(self._words[n_known:].cast(pa.string()).to_pylist())])
-        uses = np.bincount(codes.to_numpy(), minlength=len(self._words))
-        uses[:n_known] += self._uses
-        self._uses = uses
-        return self._ids.take(codes)
-
     def _ask(self, texts: list[str]) -> pa.ListArray:
-        batches = (texts[first : first + 1024] for first in range(0, len(texts), 1024))
-        encoded = (self._tokenizer.encode_batch_fast(batch, add_special_tokens=False) for batch in batches)
-        return pa.array([encoding.ids for batch in encoded for encoding in batch], pa.list_(pa.uint32()))
+        """Each text's own ids. As parts of one pre-split input they cost far less than as inputs of their own."""
+        ids, owner = [np.zeros(0, TOKEN_ID)], [np.zeros(0, np.int64)]
+        for first in range(0, len(texts), ASKED_AT_ONCE):
+            parts = texts[first : first + ASKED_AT_ONCE]
+            encoding = self._tokenizer.encode(parts, is_pretokenized=True, add_special_tokens=False)
+            ids.append(np.array(encoding.ids, TOKEN_ID))
+            owner.append(np.array(encoding.word_ids, np.int64) + first)
+        return list_array(np.concatenate(ids), offsets_of(np.bincount(np.concatenate(owner), minlength=len(texts))))
+
+
+class _WordCache:
+    """The ids of up to about ``limit`` words. A hash finds a word's entry, and its bytes confirm it."""
+
+    def __init__(self, ask: Callable[[list[str]], pa.ListArray], limit: int) -> None:
+        self._ask, self._limit = ask, limit
+        self._words, self._ids = pa.array([], pa.binary()), ask([])
+        self._hashes, self._entries = np.zeros(0, np.uint64), np.zeros(0, np.int32)
+
+    def look_up(self, words: pa.Array) -> pa.ListArray:
+        if len(self._words) > self._limit:
+            # Common words turn up early, so the older half is the one worth keeping.
+            n_kept = self._limit // 2
+            self._words, self._ids, is_kept = self._words[:n_kept], self._ids[:n_kept], self._entries < n_kept
+            self._hashes, self._entries = self._hashes[is_kept], self._entries[is_kept]
+        data, offsets = flat_bytes(words)
+        hashes = hash_spans(data, offsets[:-1], offsets[1:])
+        order, entries = np.argsort(hashes), np.full(len(words), -1)
+        found, places = find(self._hashes, hashes[order])
+        is_same = pc.equal(words.take(order[found]), self._words.take(self._entries[places]))
+        entries[order[found]] = np.where(is_same.to_numpy(zero_copy_only=False), self._entries[places], -1)
+        new = order[entries[order] < 0]
+        entries[new] = len(self._words) + np.arange(len(new))
+        self._add(words.take(new), hashes[new], entries[new])
+        return self._ids.take(entries)
+
+    def _add(self, words: pa.Array, sorted_hashes: np.ndarray, entries: np.ndarray) -> None:
+        places = np.searchsorted(self._hashes, sorted_hashes)
+        self._hashes = np.insert(self._hashes, places, sorted_hashes)
+        self._entries = np.insert(self._entries, places, entries)
+        self._words = pa.concat_arrays([self._words, words])
+        self._ids = pa.concat_arrays([self._ids, self._ask(words.cast(pa.string()).to_pylist())])
 
 
 def _cuts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
