@@ -8,11 +8,13 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fogtrail.functions.probability import DEFAULT_MIN_SUPPORT, reaches
-from fogtrail.kernels.successions import succession_counts
+from fogtrail.kernels.successions import block_counts, sequence_counts
 from fogtrail.operators.blocks import Blocks
 from fogtrail.operators.folds import SqlFold
 from fogtrail.operators.sequences import SequenceDatabase
-from fogtrail.scaling.distribution import join_side, map_batches
+from fogtrail.scaling.distribution import map_batches
+
+COUNT = "from_item string, to_item string, expected_count double"
 
 # The end of a stretch of events: ``quiet`` is the probability that none of them exists, and ``latest``
 # gives each item's probability of being in the latest one that does.
@@ -26,36 +28,21 @@ ENDING = SqlFold(
 )
 
 
-def direct_successions(
-    database: SequenceDatabase, min_count: float = DEFAULT_MIN_SUPPORT, full_weight_rows: int | None = None
-) -> DataFrame:
+def direct_successions(database: SequenceDatabase, min_count: float = DEFAULT_MIN_SUPPORT) -> DataFrame:
     """The directly-follows graph: ``from_item``, ``to_item``, ``expected_count`` and ``rate``.
 
     One event directly follows another if both exist and none between them does. ``rate`` divides the
     count by the expected number of events that hold ``from_item``.
-
-    Args:
-        full_weight_rows: If given, a sequence with more item rows weighs only as much as one of that size.
     """
     blocks = database.stored().blocks
-    if full_weight_rows is None:
-        blocks = blocks.select("*", "1D AS share")
-    else:
-        heavy = database.sizes.where(f"n_rows > {full_weight_rows}")
-        shares = join_side(heavy.selectExpr(*blocks.keys, f"{full_weight_rows} / n_rows AS share"))
-        blocks = blocks.map(lambda part: part.join(shares, list(database.keys), "left").fillna(1, "share"))
-    entered = blocks.map_each(
-        lambda whole: whole.withColumn("carry", F.expr(ENDING.start)),
-        lambda _: blocks.join_split(_endings(blocks).carries("ending", ENDING)),
-    )
-    latest = "cast(map_entries(carry.latest) AS array<struct<item: string, weight: double>>) AS latest"
-    entered = entered.rows().selectExpr("events", "share", latest)
-    partial = map_batches(
-        entered, [], entered.columns, succession_counts, "from_item string, to_item string, expected_count double"
-    )
+    partial = map_batches(blocks.whole, [], ["events"], sequence_counts, COUNT)
+    if blocks.split is not None:
+        latest = "cast(map_entries(carry.latest) AS array<struct<item: string, weight: double>>) AS latest"
+        entered = blocks.join_split(_endings(blocks).carries("ending", ENDING)).selectExpr("events", latest)
+        partial = partial.union(map_batches(entered, [], entered.columns, block_counts, COUNT))
     counts = partial.groupBy("from_item", "to_item").agg(F.expr("sum(expected_count) AS expected_count"))
-    held = blocks.rows().select("share", F.inline("events")).withColumn("from_item", F.explode("items"))
-    chances = held.groupBy("from_item").agg(F.expr("sum(share * prob) AS chances"))
+    held = blocks.rows().select(F.inline("events")).withColumn("from_item", F.explode("items"))
+    chances = held.groupBy("from_item").agg(F.expr("sum(prob) AS chances"))
     graph = counts.where(reaches("expected_count", min_count)).join(chances, "from_item")
     return graph.selectExpr("from_item", "to_item", "expected_count", "least(expected_count / chances, 1D) AS rate")
 

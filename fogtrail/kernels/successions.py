@@ -12,50 +12,84 @@ from fogtrail.kernels.segments import Batches, owners, ranges, slices
 
 SLICE_TERMS = 1 << 21
 
+# Item rows of the blocks whose counts are added up before they are sent on.
+SUMMED_ROWS = 1 << 15
 
-def succession_counts(batches: Batches) -> Batches:
-    """Partial ``(from_item, to_item, expected_count)`` sums over blocks of ``events``.
+NAMES = ["from_item", "to_item", "expected_count"]
 
-    ``latest`` lists, for the time before the block, each item's probability of being in the latest
-    existing event. A block's counts are scaled by its ``share``.
-    """
+
+def sequence_counts(batches: Batches) -> Batches:
+    """Partial ``(from_item, to_item, expected_count)`` sums over the ``events`` of whole sequences."""
     for batch in batches:
-        held, latest = batch["events"].flatten().field("items"), batch["latest"].flatten()
-        coded = pc.dictionary_encode(pa.concat_arrays([held.flatten(), latest.field("item")]))
+        held = batch["events"].flatten().field("items")
+        coded = pc.dictionary_encode(held.flatten())
         names, item = coded.dictionary, coded.indices.to_numpy().astype(np.int64)
         n_items = held.value_lengths().to_numpy()
         first_item = np.cumsum(n_items) - n_items
-        for source, event, weight in _arrivals(batch, item, len(names)):
+        for source, event, weight in _arrivals(batch["events"], item, len(names)):
             for part in slices(n_items[event], SLICE_TERMS):
                 term, target = ranges(first_item[event[part]], n_items[event[part]])
                 pairs, pair = np.unique(source[part][term] * len(names) + item[target], return_inverse=True)
                 columns = [*map(names.take, np.divmod(pairs, len(names))), np.bincount(pair, weight[part][term])]
-                yield pa.record_batch(columns, ["from_item", "to_item", "expected_count"])
+                yield pa.record_batch(columns, NAMES)
+
+
+def block_counts(batches: Batches) -> Batches:
+    """The same over blocks of long sequences, which repeat their items and so suit dense matrices.
+
+    ``latest`` lists, for the time before the block, each item's probability of being in the latest existing event.
+    """
+    for batch in batches:
+        n_items = batch["events"].flatten().field("items").value_lengths().to_numpy()
+        for part in slices(np.bincount(owners(batch["events"]), n_items), SUMMED_ROWS):
+            targets = pc.unique(batch["events"][part].flatten().field("items").flatten())
+            sources = pc.unique(pa.concat_arrays([targets, batch["latest"][part].flatten().field("item")]))
+            for some in slices(np.full(len(targets), len(sources)), 4 * SLICE_TERMS):
+                counts = np.zeros((len(sources), len(targets[some])))
+                for events, latest in zip(batch["events"][part], batch["latest"][part]):
+                    _add_block(counts, events.values, latest.values, sources, some)
+                source, target = counts.nonzero()
+                yield pa.record_batch([sources.take(source), targets[some].take(target), counts[source, target]], NAMES)
+
+
+def _add_block(counts: np.ndarray, events: pa.StructArray, latest: pa.StructArray, names: pa.Array, to: slice) -> None:
+    """Add one block's successions from all ``names`` to those in the range ``to``."""
+    prob, items = events.field("prob").to_numpy(), events.field("items")
+    own, column = np.unique(pc.index_in(items.flatten(), names).to_numpy(), return_inverse=True)
+    holds = np.zeros((len(prob), len(own)))
+    holds[owners(items), column] = 1
+    # Entry (i, j) is the probability that event j is the first that exists from event i on.
+    is_ahead = np.triu(np.ones((len(prob) + 1, len(prob)), bool))
+    is_next = is_ahead * prob
+    is_next[:, 1:] *= np.cumprod(1 - is_next, axis=1)[:, :-1]
+    is_wanted = (own >= to.start) & (own < to.stop)
+    in_next, targets = is_next @ holds[:, is_wanted], own[is_wanted] - to.start
+    counts[np.ix_(own, targets)] += (holds.T * prob) @ in_next[1:]
+    earlier = pc.index_in(latest.field("item"), names).to_numpy()
+    counts[np.ix_(earlier, targets)] += np.outer(latest.field("weight").to_numpy(), in_next[0])
 
 
-def _arrivals(batch: pa.RecordBatch, item: np.ndarray, n_names: int) -> Iterator[tuple[np.ndarray, ...]]:
+def _arrivals(sequences: pa.ListArray, item: np.ndarray, n_names: int) -> Iterator[tuple[np.ndarray, ...]]:
     """Item, event and the probability that the event exists and directly follows one with that item.
 
-    All blocks advance together, one event at a time, with one weight per block and distinct item. No
+    All sequences advance together, one event at a time, with one weight per sequence and distinct item. No
     pairs of events are formed.
     """
-    events, n_events = batch["events"].flatten(), batch["events"].value_lengths().to_numpy()
+    events, n_events = sequences.flatten(), sequences.value_lengths().to_numpy()
     first_event, prob = np.cumsum(n_events) - n_events, events.field("prob").to_numpy()
-    share = np.repeat(batch["share"].to_numpy(), n_events)
     event_of = owners(events.field("items"))
-    block_of = owners(batch["events"])[event_of]
-    slots, slot_of = np.unique(np.append(block_of, owners(batch["latest"])) * n_names + item, return_inverse=True)
+    block_of = owners(sequences)[event_of]
+    slots, slot_of = np.unique(block_of * n_names + item, return_inverse=True)
     slot_block, slot_item = np.divmod(slots, n_names)
     position = event_of - first_event[block_of]
     entering = np.split(slot_of[np.argsort(position, kind="stable")], np.cumsum(np.bincount(position))[:-1])
 
-    live, weight = slot_of[len(event_of) :], np.zeros(len(slots))
-    weight[live] = batch["latest"].flatten().field("weight").to_numpy()
+    live, weight = slot_of[:0], np.zeros(len(slots))
     pending, n_pending = [], 0
     for step, fresh in enumerate(entering):
         live = live[n_events[slot_block[live]] > step]
         event = first_event[slot_block[live]] + step
-        pending.append((slot_item[live], event, weight[live] * prob[event] * share[event]))
+        pending.append((slot_item[live], event, weight[live] * prob[event]))
         n_pending += len(live)
         weight[live] *= 1 - prob[event]
         live = np.append(live[weight[live] > 0], fresh[weight[fresh] == 0])

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fogtrail.operators.reviews import latest_reviews
+from fogtrail.operators.sequences import merge_events
 from fogtrail.scaling.scratch import materialize
 
 
@@ -41,8 +42,11 @@ class Calibration:
         return self._with_calibrated(self.counts)
 
     def apply(self, rows: DataFrame) -> DataFrame:
-        """Replace ``prob`` by its calibrated value, interpolating between labelled ones; drop what falls to 0."""
-        calibrated = self._with_calibrated(rows).withColumn("prob", F.col("calibrated"))
+        """The events of item rows with calibrated probabilities, without those that fall to 0.
+
+        Probability belongs to the event, so its items stay or go together. Between labelled values it is linear.
+        """
+        calibrated = self._with_calibrated(merge_events(rows)).withColumn("prob", F.col("calibrated"))
         return calibrated.drop("calibrated").where("prob > 0")
 
     def _with_calibrated(self, rows: DataFrame) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import warnings
 from dataclasses import dataclass
 
 from pyspark.ml.classification import LogisticRegression
@@ -12,7 +13,7 @@ from pyspark.sql import functions as F
 from fogtrail.functions.evaluation import double
 from fogtrail.functions.probability import Threshold
 from fogtrail.learning.features import feature_entries, number_features, with_vector
-from fogtrail.operators.mining import mine
+from fogtrail.operators.mining import DEFAULT_MAX_LENGTH, mine
 from fogtrail.operators.sequences import SequenceDatabase
 from fogtrail.operators.support import containment
 from fogtrail.scaling.distribution import broadcast_if_small, local_table
@@ -37,13 +38,15 @@ class PatternClassifier:
         training: SequenceDatabase,
         label: str,
         min_support: Threshold | float = Threshold(5, one_in=100),
-        max_length: int = 3,
+        max_length: int = DEFAULT_MAX_LENGTH,
         penalty: float = 0.01,
+        max_iterations: int = 200,
     ) -> PatternClassifier:
         """Learn from a database whose key column ``label`` is 0 or 1.
 
         Each class is mined with its own threshold, so that the patterns of a rare one are not missed. The
-        elastic-net ``penalty`` silences the many patterns that say nothing about the label.
+        elastic-net ``penalty`` silences the many patterns that say nothing about the label. A fit that has not
+        converged after ``max_iterations`` is returned with a warning.
         """
         training = training.stored()
         features = materialize(
@@ -54,8 +57,10 @@ class PatternClassifier:
             prior = math.log((n_positive + 1) / (training.n_sequences - n_positive + 1))
             return cls(features.withColumn("weight", F.lit(0.0)), prior)
         examples = materialize(with_vector(feature_entries(training, features), n_features).select(label, "features"))
-        regression = LogisticRegression(labelCol=label, regParam=penalty, elasticNetParam=0.5, maxIter=20, tol=1e-4)
-        model = regression.fit(examples)
+        regression = LogisticRegression(labelCol=label, regParam=penalty, elasticNetParam=0.5, tol=1e-4)
+        model = regression.setMaxIter(max_iterations).fit(examples)
+        if model.summary.totalIterations >= max_iterations:
+            warnings.warn(f"the classifier has not converged in {max_iterations} iterations", stacklevel=2)
         # The last digits depend on the order in which tasks finish. Dropping them makes the fit repeatable.
         weights = list(enumerate(model.coefficients.toArray().round(6)))
         fitted = local_table(training.spark, weights, "slot int, weight double")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import warnings
 from typing import NamedTuple
 
 from pyspark.ml.clustering import KMeans
@@ -21,11 +22,14 @@ class Segmentation(NamedTuple):
     means: DataFrame
 
 
-def segment_sequences(database: SequenceDatabase, patterns: DataFrame, n_segments: int, seed: int = 0) -> Segmentation:
+def segment_sequences(
+    database: SequenceDatabase, patterns: DataFrame, n_segments: int, seed: int = 0, max_iterations: int = 300
+) -> Segmentation:
     """Cluster the sequences by k-means on their probabilities of the given patterns.
 
     The model is fitted on distinct vectors weighted by their counts, since many sequences share one,
     above all the empty one. Segments are numbered from 0, and none is empty if there are enough vectors.
+    Segments that have not settled after ``max_iterations`` are returned with a warning.
     """
     keys = list(database.keys)
     features = materialize(number_features(patterns))
@@ -35,7 +39,10 @@ def segment_sequences(database: SequenceDatabase, patterns: DataFrame, n_segment
     if vectors.isEmpty():
         members = sequences.withColumn("segment", F.lit(0))
     else:
-        model = KMeans(k=n_segments, seed=seed, weightCol="count", predictionCol="segment", maxIter=30).fit(vectors)
+        k_means = KMeans(k=n_segments, seed=seed, weightCol="count", predictionCol="segment", maxIter=max_iterations)
+        model = k_means.fit(vectors)
+        if model.summary.numIter >= max_iterations:
+            warnings.warn(f"the segments have not converged in {max_iterations} iterations", stacklevel=2)
         members = model.transform(with_vector(sequences, n_slots)).drop("features")
         sizes = model.summary.clusterSizes
         vacant = [segment for segment in range(n_segments) if segment >= len(sizes) or not sizes[segment]]

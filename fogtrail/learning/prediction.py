@@ -15,20 +15,16 @@ from fogtrail.operators.sequences import SequenceDatabase, events_with
 from fogtrail.scaling.distribution import broadcast_if_small, top_per_group
 from fogtrail.scaling.scratch import materialize
 
-# A succession must be seen about this often to be believed, and rates are shrunk by as many idle chances.
-MIN_SUCCESSIONS = 1.5
+# Rates are shrunk by this many idle chances, so that the successors of a rare item get small votes.
 IDLE_CHANCES = 10
 
-# No sequence weighs more than one of this many item rows, so a single chatty source cannot dominate.
-FULL_WEIGHT_ROWS = 200
-
 # Each event shields the earlier ones with this share of its probability, so older items count for less.
 RECENCY = 0.6
 
 
 @dataclass(frozen=True)
 class NextItemModel:
-    """The strongest direct successors of every item, and the commonest items to fall back on.
+    """All direct successors of every item, and the commonest items to fall back on.
 
     Attributes:
         successors: ``from_item``, ``item`` and the ``rate`` at which it follows.
@@ -41,16 +37,14 @@ class NextItemModel:
     @classmethod
     def fit(cls, training: SequenceDatabase, n_items: int) -> NextItemModel:
         training = training.stored()
-        graph = direct_successions(training, MIN_SUCCESSIONS, FULL_WEIGHT_ROWS)
-        rates = graph.selectExpr(
+        successors = direct_successions(training, min_count=0).selectExpr(
             "from_item", "to_item AS item", f"expected_count / (expected_count / rate + {IDLE_CHANCES}) AS rate"
         )
-        successors = top_per_group(rates, ["from_item"], [F.round("rate", 9).desc(), "item"], 2 * n_items)
         held = training.blocks.rows().selectExpr(
             *training.keys, "explode(array_distinct(flatten(events.items))) AS item"
         )
         common = held.distinct().groupBy("item").count().orderBy(F.desc("count"), "item").take(n_items)
-        return cls(materialize(successors.drop("place")), [row.item for row in common])
+        return cls(materialize(successors), [row.item for row in common])
 
     def predict(self, histories: Blocks) -> DataFrame:
         """Keys, ``place`` and ``item`` of the likeliest items in each sequence's next event."""

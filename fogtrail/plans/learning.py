@@ -12,7 +12,7 @@ from fogtrail.learning.prediction import NextItemModel, without_last_event
 from fogtrail.operators.mining import mine
 from fogtrail.operators.sequences import SequenceDatabase
 from fogtrail.plans.inputs import FREQUENT, IS_HELD_OUT, observed_rows, observed_sequences, read_watchlist
-from fogtrail.scaling.scratch import scratch_path
+from fogtrail.scaling.scratch import materialize, scratch_path
 from fogtrail.sources.tables import read_table
 
 
@@ -50,7 +50,7 @@ def mine_calibrated(spark: SparkSession, data_dir: str) -> DataFrame:
     """The frequent patterns once every reported probability is replaced by what the reviews say it is worth."""
     rows = observed_rows(spark, data_dir)
     calibration = Calibration.fit(rows, read_table(spark, data_dir, "event_reviews"))
-    return mine(SequenceDatabase.from_rows(calibration.apply(rows)), FREQUENT)
+    return mine(SequenceDatabase.from_events(materialize(calibration.apply(rows))), FREQUENT)
 
 
 def unusual_sequences(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,5 +1,6 @@
 """The learned models, evaluated on sequences that they have not seen."""
 
+import random
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -7,8 +8,9 @@ import pytest
 
 from fogtrail.learning.anomalies import rank_unusual
 from fogtrail.learning.clustering import segment_sequences
+from fogtrail.learning.prediction import NextItemModel
 from fogtrail.operators.mining import mine
-from fogtrail.plans import learning
+from fogtrail.plans import learning, results
 from tests import samples
 from tests.comparing import assert_rows
 from tests.expected import Expected
@@ -63,6 +65,36 @@ def test_the_hidden_event_does_not_reach_the_prediction(spark, odd_dir, expected
         assert_rows(learning.predict_next_items(spark, str(tmp_path)), wanted)
 
 
+def test_an_item_wins_through_several_weak_successors(spark):
+    lines = [f"1:{before};2:{before}{i}" for before in "abc" for i in range(12)] * 2
+    training = samples.parse_sequences(*lines, *(f"1:{before};2:shared" for before in "abc"), prob=1.0)
+    history = samples.database(spark, samples.parse_sequences("1:a,b,c", prob=1.0))
+    guesses = NextItemModel.fit(samples.database(spark, training), n_items=5).predict(history.blocks)
+    assert guesses.where("place = 1").first().item == "shared"
+
+
+def test_calibration_keeps_or_drops_the_items_of_an_event_together(spark, tmp_path):
+    now, reports = samples.START, ((1, "a", 0.1), (1, "b", 0.9), (2, "c", 0.1))
+    observations = [(sid, *report, now, now) for sid in range(10) for report in reports]
+    reviews = [(1, 0, 1, "confirm", None, now), (2, 0, 2, "reject", None, now)]
+    samples.write_tables(tmp_path, {"observations": observations, "event_reviews": reviews})
+    assert_rows(learning.mine_calibrated(spark, str(tmp_path)), [("a", 1, 10.0), ("b", 1, 10.0), ("a,b", 2, 10.0)])
+
+
+def test_queries_find_a_planted_order_and_planted_odd_sequences(spark, tmp_path):
+    chance, observations = random.Random(3), []
+    for sid in range(150):
+        items = ["first", "second"] if sid >= 3 else [f"odd{sid}-{i}" for i in range(12)]
+        for item in "xy":
+            items.insert(chance.randint(0, len(items)), item)
+        observations += [(sid, eid, item, 0.9, samples.START, samples.START) for eid, item in enumerate(items)]
+    samples.write_tables(tmp_path, {"observations": observations})
+    discovered = {row.pattern for row in results.significant_patterns(spark, str(tmp_path)).collect()}
+    assert "first|second" in discovered and not discovered & {"x|y", "y|x"}
+    ranked = learning.unusual_sequences(spark, str(tmp_path)).where("place <= 3")
+    assert {row.sid for row in ranked.collect()} == {0, 1, 2}
+
+
 def test_segments_gather_around_their_means(spark, odd_dir, expected, split_gateway):
     members = learning.cluster_sequences(spark, odd_dir).collect()
     assert sorted(row.sid for row in members) == sorted(expected.sequences)
