@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 
 from fogtrail.functions.probability import DEFAULT_MIN_SUPPORT, Threshold
 from fogtrail.operators.index import OccurrenceIndex
+from fogtrail.operators.index_mining import index_levels
 from fogtrail.operators.mining import DEFAULT_MAX_LENGTH, check_options, mine
 from fogtrail.operators.observations import flag_conflicts, unusable, usable
 from fogtrail.operators.sequences import SequenceDatabase
-from fogtrail.scaling.distribution import concurrently
+from fogtrail.scaling.distribution import concurrently, union_all
 from fogtrail.sources.tables import SCHEMAS, require_schema, write_table
 
 
@@ -42,12 +43,15 @@ def mine_and_index(
     min_support: Threshold | float = DEFAULT_MIN_SUPPORT,
     max_length: int = DEFAULT_MAX_LENGTH,
 ) -> tuple[DataFrame, OccurrenceIndex]:
-    """Write the frequent patterns to ``patterns`` and all their starts to ``index``, and return both."""
-    check_options("scan", max_length)
-    database = ingest(observations, target).stored()
-    patterns = write_table(mine(database, min_support, max_length), f"{target}/patterns")
-    OccurrenceIndex.of_patterns(database.blocks, patterns).save(f"{target}/index")
-    return patterns, OccurrenceIndex.load(database.spark, f"{target}/index")
+    """Mine by index: write the frequent patterns to ``patterns`` and each length's starts below ``index``."""
+    check_options("index", max_length)
+    database, threshold, found = ingest(observations, target), Threshold.of(min_support), []
+    levels = index_levels(database, threshold.at(database.n_sequences), decimals=threshold.decimals)
+    for length, level in zip(range(1, max_length + 1), levels):
+        level.index.save(f"{target}/index/{length}")
+        found.append(level.patterns.selectExpr("pattern", f"{length} AS length", "support"))
+    patterns = write_table(union_all(found), f"{target}/patterns")
+    return patterns, OccurrenceIndex.load(database.spark, f"{target}/index/*")
 
 
 def validate(observations: DataFrame, target: str, strict: bool = False) -> DataFrame:

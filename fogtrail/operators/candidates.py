@@ -38,8 +38,8 @@ def describe(patterns: DataFrame) -> DataFrame:
 def pair_up(items: DataFrame, allow_repeats: bool = False, by: Sequence[str] = ()) -> DataFrame:
     """The two-item candidates of distinct items: ``a|b``, ``b|a``, ``a,b``, and ``a|a`` with repeats.
 
-    This lists the pairs of each ``by`` group whether or not they occur, tile by tile. The miners form
-    only those that do.
+    This lists the pairs of each ``by`` group whether or not they occur, tile by tile. The miners pair
+    only items that share a sequence.
     """
     left, right = (items.select(*by, F.col("pattern").alias(name)) for name in ("a", "b"))
     spellings = f"array(IF(a != b OR {allow_repeats}, concat(a, '|', b), NULL), IF(a < b, concat(a, ',', b), NULL))"

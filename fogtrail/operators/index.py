@@ -81,6 +81,13 @@ class OccurrenceIndex:
         grouped = self.blocks.map_each(self._grouped, lambda split: split)
         return OccurrenceIndex(grouped.materialized(), is_grouped=True)
 
+    def only(self, wanted: DataFrame) -> OccurrenceIndex:
+        """The lists that match a row of ``wanted`` on all its columns."""
+        stays_in_place = is_small(wanted)
+        side = F.broadcast(wanted) if stays_in_place else wanted
+        kept = self.blocks.map(lambda part: part.join(side, wanted.columns, "left_semi").select(part.columns))
+        return OccurrenceIndex(kept, self.is_grouped and stays_in_place)
+
     def starts(self) -> DataFrame:
         """One row per start: keys, ``pattern``, ``eid``, ``prob``, ``rest_prob`` and ``suffix_prob``."""
         return self.blocks.rows().select(*self.blocks.keys, F.inline("starts"))
@@ -108,8 +115,8 @@ class OccurrenceIndex:
         A sequence extension such as ``a|b`` is a strict as-of join of the parents' starts, and an itemset
         extension such as ``a,b`` keeps the events at which both start.
         """
-        scan, keys = PatternScan.of(candidates), self._sequence_keys()
-        if scan is None or self.blocks.whole is None:
+        scan, keys = None if self.blocks.whole is None else PatternScan.of(candidates), self._sequence_keys()
+        if scan is None:
             return OccurrenceIndex(_advance_by_join(self.blocks, candidates))
         members = pa.array(scan.number, pa.string())
         task = partial(kernel.advance, keys=keys, lattice=scan.lattice, members=members, names=scan.names)

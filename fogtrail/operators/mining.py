@@ -5,14 +5,15 @@ length before. Candidates are only formed inside sequences that hold both parent
 
 Long sequences get special care, because they hold nearly every candidate and yet add at most 1 to any
 support. The search runs on the other sequences with that much slack, and the long ones are scored
-afterwards, block by block, for the survivors alone. The result is exact.
+afterwards, block by block, for the survivors alone. At a low threshold that slack would let too much through,
+so they are followed length by length instead, still in blocks. The result is exact either way.
 """
 
 from __future__ import annotations
 
 import itertools
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -20,19 +21,18 @@ from pyspark.sql import functions as F
 from fogtrail.functions import patterns as P
 from fogtrail.functions.evaluation import double
 from fogtrail.functions.probability import DEFAULT_MIN_SUPPORT, Threshold, lowest_passing
-from fogtrail.operators import candidates
 from fogtrail.operators.index import OccurrenceIndex
+from fogtrail.operators.long_sequences import SplitCounter
 from fogtrail.operators.scan import PatternScan, item_supports
 from fogtrail.operators.sequences import SequenceDatabase
 from fogtrail.operators.support import score_blocks
 from fogtrail.scaling.distribution import broadcast_if_small, total_bytes, union_all
-from fogtrail.scaling.limits import Limits
 from fogtrail.scaling.scratch import materialize, materialize_with_totals
 
 DEFAULT_MAX_LENGTH = 20
 METHODS = ("scan", "index")
 
-# Slack beyond this share of the threshold costs more than holding moderately long sequences whole.
+# Slack beyond this share of the threshold costs more than following the long sequences at every length.
 CHEAP_SLACK = 0.25
 
 # Patterns that survive on slack alone are tolerated up to this many beyond the certain ones.
@@ -50,6 +50,7 @@ def mine(
     method: str = "scan",
     allow_repeats: bool = False,
     by: Sequence[str] = (),
+    items: DataFrame | None = None,
 ) -> DataFrame:
     """All frequent patterns as ``pattern``, ``length`` and ``support``.
 
@@ -63,8 +64,9 @@ def mine(
             predecessor ends with.
         by: Key columns of the database whose groups are mined separately, in the same passes. They lead
             the result's columns.
+        items: A table of ``item``. If given, only patterns of these items are grown.
     """
-    return Miner(database, min_support, max_length, method=method, allow_repeats=allow_repeats, by=by).run()
+    return Miner(database, min_support, max_length, method=method, allow_repeats=allow_repeats, by=by).run(items)
 
 
 def check_options(method: str, max_length: int, methods: Sequence[str] = METHODS) -> None:
@@ -84,6 +86,7 @@ class _Found:
         n_doubtful: Those among them that reach the bar only with their slack.
         n_unsettled: The rows, of any length, that still have slack.
         n_bytes: The size of all their patterns.
+        split_index: The longest ones' index over the split sequences, if the pass has built it.
     """
 
     rows: DataFrame
@@ -92,6 +95,7 @@ class _Found:
     n_doubtful: int
     n_unsettled: int
     n_bytes: int
+    split_index: OccurrenceIndex | None = None
 
     @classmethod
     def of(cls, rows: DataFrame, length: int) -> _Found:
@@ -129,15 +133,15 @@ class Miner:
         self.threshold = Threshold.of(min_support)
         self.max_length, self.method, self.allow_repeats, self.by = max_length, method, allow_repeats, list(by)
         self._index: OccurrenceIndex | None = None
-        self._n_candidates = 0.0
+        self._n_candidates, self._has_slack = 0.0, True
         self._bars, slack_share = self._measure_bars(database)
-        if slack_share > CHEAP_SLACK:
-            database = database.rejoined(Limits.of(database.spark).rejoin_rows)
-            self._bars, slack_share = self._measure_bars(database)
-        self.database, self._split_suffices = database.stored(), slack_share >= 1
+        self.database, self._follows_split = database.stored(), slack_share > CHEAP_SLACK
 
-    def run(self) -> DataFrame:
-        passes = list(self._passes(None, self.max_length, exact=False))
+    def run(self, items: DataFrame | None = None) -> DataFrame:
+        first = next(self._passes(None, 1, exact=False))
+        if items is not None:
+            first = _Found.of(first.rows.join(items.selectExpr("item AS pattern"), "pattern", "left_semi"), 1)
+        passes = [first, *self._passes(first, self.max_length, exact=False)]
         rows = union_all(found.rows for found in passes)
         if any(found.n_unsettled for found in passes):
             rows = materialize(self._settle(rows, sum(found.n_bytes for found in passes)))
@@ -155,20 +159,37 @@ class Miner:
 
     def _passes(self, found: _Found | None, last_length: int, exact: bool) -> Iterator[_Found]:
         """Go on from ``found``, one pass over the data at a time. With ``exact``, no pass leaves any slack."""
-        exact = exact or self._split_suffices
         while found is None or (found.n_longest and found.length < last_length):
             supports, length = self._grow(found, last_length)
             if supports is None:
                 return
-            if self._split_suffices:
-                unseen = self._split_candidates(found)
-                supports = supports.join(unseen, [*self.by, "pattern"], "full").fillna(0, "support")
-            found = _Found.of(self._with_bars(supports).where("support + slack >= bar"), length)
-            too_doubtful = found.n_doubtful > found.n_longest - found.n_doubtful + SPARE_DOUBTFUL
-            if found.n_unsettled and (exact or too_doubtful):
-                found = _Found.of(self._settle(found.rows, found.n_bytes), length)
+            if self._follows_split:
+                found = self._add_split(supports, found)
+            else:
+                found = self._add_slack(supports, length, exact)
             yield found
 
+    def _add_slack(self, supports: DataFrame, length: int, exact: bool) -> _Found:
+        found = _Found.of(self._with_bars(supports).where("support + slack >= bar"), length)
+        too_doubtful = found.n_doubtful > found.n_longest - found.n_doubtful + SPARE_DOUBTFUL
+        if found.n_unsettled and (exact or too_doubtful):
+            return _Found.of(self._settle(found.rows, found.n_bytes), length)
+        return found
+
+    def _add_split(self, supports: DataFrame, parents: _Found | None) -> _Found:
+        split = self.database.blocks.only_split()
+        counter = SplitCounter(lambda rows: self._with_bars(rows, with_slack=False), self.allow_repeats, self.by)
+        if parents is None:
+            rows, index = counter.items(supports, split)
+        else:
+            held = parents.split_index or OccurrenceIndex.of_patterns(split, parents.longest()).materialized()
+            rows, index = counter.children(supports, held)
+        if index is None:
+            # The split sequences hold no frequent pattern of this length, and so none that is longer.
+            self._follows_split, self._has_slack = False, False
+        rows = self._with_bars(rows, with_slack=False).withColumn("slack", F.expr("0L"))
+        return replace(_Found.of(rows, parents.length + 1 if parents else 1), split_index=index)
+
     def _grow(self, found: _Found | None, last_length: int) -> tuple[DataFrame | None, int]:
         """Supports over the whole sequences for the next lengths, if any can exist, and the last of them."""
         whole = self.database.blocks.only_whole()
@@ -178,9 +199,8 @@ class Miner:
         scan = PatternScan.of(parents, found.n_bytes) if self.method == "scan" else None
         if scan is not None:
             self._index = None
-            length = found.length + self._lengths_in_pass(
-                scan, 1 if self._split_suffices else last_length - found.length
-            )
+            most = 1 if self._follows_split else last_length - found.length
+            length = found.length + self._lengths_in_pass(scan, most)
             if length == found.length:
                 return None, length
             return scan.extension_supports(whole.whole, length, self.allow_repeats, self.by), length
@@ -196,17 +216,6 @@ class Miner:
         self._n_candidates = sum(counts[:n_lengths])
         return int(n_lengths)
 
-    def _split_candidates(self, found: _Found | None) -> DataFrame:
-        """Candidates whose parents occur in long sequences, for when those can reach the bar alone."""
-        split = self.database.blocks.only_split()
-        if found is None:
-            held = split.split.selectExpr(*self.by, "explode(array_distinct(flatten(events.items))) AS pattern")
-            return held.distinct()
-        present = materialize(score_blocks(split, found.longest()).select(*self.by, "pattern").distinct())
-        if found.length == 1:
-            return candidates.pair_up(present, self.allow_repeats, self.by)
-        return candidates.extend(present, self.by)
-
     def _settle(self, rows: DataFrame, n_bytes: int) -> DataFrame:
         """Replace each row's slack by what the long sequences really add, and apply the bar."""
         scores = score_blocks(self.database.blocks.only_split(), rows.where("slack > 0"), n_bytes)
@@ -221,19 +230,23 @@ class Miner:
         if not self.by:
             return None, database.n_split / max(self._bar(database.n_sequences), 1)
         groups = database.sizes.groupBy(*self.by)
-        bars = groups.agg(self._bar(F.count("*")).alias("bar"), F.expr("count_if(is_split) AS slack"))
-        share = "coalesce(max(slack / greatest(bar, 1)), 0)"
+        bars = groups.agg(self._bar(F.count("*")).alias("bar"), F.expr("count_if(is_split) AS n_split"))
+        share = "coalesce(max(n_split / greatest(bar, 1)), 0)"
         bars, measured = materialize_with_totals(bars, share=share, n_bytes=total_bytes(bars))
         return broadcast_if_small(bars, measured.n_bytes), measured.share
 
     def _bar(self, n_sequences: Column | int) -> Column | float:
         return lowest_passing(self.threshold.at(n_sequences), self.threshold.decimals)
 
-    def _with_bars(self, supports: DataFrame) -> DataFrame:
+    def _with_bars(self, supports: DataFrame, with_slack: bool = True) -> DataFrame:
         if self.by:
-            return supports.join(self._bars, self.by)
-        bar, slack = self._bar(self.database.n_sequences), self.database.n_split
-        return supports.selectExpr("*", f"{double(bar)} AS bar", f"{slack}L AS slack")
+            rows = supports.join(self._bars, self.by)
+        else:
+            bar = double(self._bar(self.database.n_sequences))
+            rows = supports.selectExpr("*", f"{bar} AS bar", f"{self.database.n_split}L AS n_split")
+        if with_slack:
+            rows = rows.withColumn("slack", F.expr("n_split" if self._has_slack else "0L"))
+        return rows.drop("n_split")
 
     def _result(self, rows: DataFrame) -> DataFrame:
         return rows.where("support > 0").select(*self.by, "pattern", "length", "support")

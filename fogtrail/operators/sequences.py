@@ -146,19 +146,6 @@ class SequenceDatabase:
         blocks = blocks if census.n_split else blocks.only_whole()
         return SequenceDatabase(blocks, sizes, census.n_sequences, census.n_split, self.is_stored)
 
-    def rejoined(self, max_rows: int) -> SequenceDatabase:
-        """The same database, with the split sequences of at most ``max_rows`` item rows held whole."""
-        sizes = self.sizes.withColumn("is_split", F.expr(f"is_split AND n_rows > {max_rows}"))
-        n_split, keys = sizes.where("is_split").count(), list(self.keys)
-        if n_split == self.n_split:
-            return self
-        medium = broadcast_if_small(self.sizes.where(f"is_split AND n_rows <= {max_rows}").select(*keys))
-        pieces = spread(self.blocks.split.join(medium, keys, "left_semi"), keys, self.blocks.split_rows)
-        joined = pieces.groupBy(*keys).agg(F.expr("flatten(sort_array(collect_list(events))) AS events"))
-        whole = self.blocks.whole.unionByName(joined.withColumn("block", F.expr("0L")))
-        split = self.blocks.split.join(medium, keys, "left_anti") if n_split else None
-        return SequenceDatabase(replace(self.blocks, whole=whole, split=split), sizes, self.n_sequences, n_split)
-
     def with_key(self, name: str, value: str, register: DataFrame) -> SequenceDatabase:
         """Add a key column to group or filter by, such as a cohort or a label.
 

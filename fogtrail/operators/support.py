@@ -6,7 +6,6 @@ existing events with strictly increasing eids. Expected support sums that probab
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -19,16 +18,12 @@ from fogtrail.operators.matching import match_patterns, match_requests
 from fogtrail.operators.recurrence import PROGRESS, completed
 from fogtrail.operators.scan import PatternScan
 from fogtrail.operators.sequences import SequenceDatabase
-from fogtrail.scaling.distribution import broadcast_if_small, join_side, total_bytes, totals, union_all
-from fogtrail.scaling.limits import Limits
+from fogtrail.scaling.distribution import broadcast_if_small, join_side
 from fogtrail.scaling.scratch import materialize, materialize_with_totals
 
 # About how many patterns the scan scores in a block for the cost of joining and folding one.
 SCAN_ADVANTAGE = 100
 
-# The most scans that are made for one set of patterns. Each takes about half of the broadcast limit.
-MAX_SHARES = 32
-
 
 def containment(database: SequenceDatabase, patterns: DataFrame) -> DataFrame:
     """Keys, ``pattern`` and ``prob`` for every sequence in which a normal-form pattern can occur."""
@@ -36,18 +31,11 @@ def containment(database: SequenceDatabase, patterns: DataFrame) -> DataFrame:
 
 
 def score_blocks(blocks: Blocks, patterns: DataFrame, n_bytes: int | None = None) -> DataFrame:
-    """:func:`containment` by the cheapest plan that the measured size of the patterns allows.
-
-    That is one broadcast scan, a few scans with a share of the patterns each, or else joins.
-    """
-    patterns, limit = patterns.select("pattern"), Limits.of(patterns.sparkSession).broadcast_bytes
-    if n_bytes is None:
-        n_bytes = totals(patterns, n_bytes=total_bytes(patterns)).n_bytes
-    if not limit < n_bytes <= MAX_SHARES * limit // 2:
-        return _scan_or_join(blocks, patterns, n_bytes)
-    blocks, n_shares = blocks.materialized(), math.ceil(2 * n_bytes / limit)
-    shares = (patterns.where(f"pmod(xxhash64(pattern), {n_shares}) = {share}") for share in range(n_shares))
-    return union_all(materialize(_scan_or_join(blocks, share)) for share in shares)
+    """:func:`containment` by one broadcast scan if the patterns are measured to be small, and else by joins."""
+    scan = PatternScan.of(patterns, n_bytes)
+    if scan is not None:
+        return scan.scores(blocks)
+    return completed(PROGRESS.final_states(match_patterns(blocks, patterns.select("pattern"))))
 
 
 def answer_lookups(database: SequenceDatabase, lookups: DataFrame) -> DataFrame:
@@ -94,13 +82,6 @@ def count_items(events: DataFrame) -> DataFrame:
     return events.selectExpr("explode(items) AS item").groupBy("item").agg(F.expr("count(*) AS n"))
 
 
-def _scan_or_join(blocks: Blocks, patterns: DataFrame, n_bytes: int | None = None) -> DataFrame:
-    scan = PatternScan.of(patterns, n_bytes)
-    if scan is not None:
-        return scan.scores(blocks)
-    return completed(PROGRESS.final_states(match_patterns(blocks, patterns)))
-
-
 def _score_requests(database: SequenceDatabase, requests: DataFrame) -> DataFrame:
     """Fold each request over its own sequence, unless the long sequences are cheaper to scan for all of theirs."""
     blocks, keys = database.blocks, list(database.keys)

@@ -16,24 +16,25 @@ class Limits:
 
     Attributes:
         whole_rows: Most item rows of a sequence that is kept in one row. Longer ones are split.
-        rejoin_rows: Most item rows of a split sequence that mining puts together again when it pays.
         block_events: Most events in one block of a split sequence.
         fan_in: Most block summaries that are merged in one row.
         tile_rows: Rows per side of one tile of a many-to-many join.
         task_rows: Item rows that one task should hold.
         broadcast_bytes: Largest measured table that is sent to every executor.
+        store_buckets: Hash buckets of a new stored table, per period if it has one. A table keeps its number.
     """
 
     whole_rows: int = 2048
-    rejoin_rows: int = 32_768
     block_events: int = 512
     fan_in: int = 512
     tile_rows: int = 512
     task_rows: int = 8_000_000
     broadcast_bytes: int = 64 << 20
+    store_buckets: int = 8
 
     def __post_init__(self) -> None:
-        if min(self.whole_rows, self.block_events, self.tile_rows, self.task_rows) < 1 or self.fan_in < 2:
+        sizes = self.whole_rows, self.block_events, self.tile_rows, self.task_rows, self.store_buckets
+        if min(sizes) < 1 or self.fan_in < 2:
             raise ValueError(f"limits must be positive and fan_in at least 2, got {self}")
 
     @classmethod

@@ -5,7 +5,7 @@ from contextlib import contextmanager
 
 import pytest
 
-from fogtrail.scaling.limits import SETTING_PREFIX
+from fogtrail.scaling.limits import SETTING_PREFIX, Limits
 from fogtrail.session import build_session
 from tests import samples
 from tests.expected import Expected
@@ -19,10 +19,12 @@ LAYOUTS = {
 
 
 @pytest.fixture(scope="session")
-def spark():
+def spark(tmp_path_factory):
     session = build_session(
         {
             "spark.master": "local[2,2]",
+            "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
+            "spark.fogtrail.store_buckets": "2",
             "spark.driver.memory": "3g",
             "spark.sql.shuffle.partitions": "2",
             "spark.sql.execution.arrow.maxRecordsPerBatch": "50",
@@ -35,18 +37,18 @@ def spark():
 
 @pytest.fixture(scope="session")
 def limits(spark):
-    """A context manager that overrides size limits. Unless told otherwise, split sequences stay split."""
+    """A context manager that overrides size limits."""
 
     @contextmanager
     def override(**values):
-        values.setdefault("rejoin_rows", 0)
+        before = {SETTING_PREFIX + name: str(getattr(Limits.of(spark), name)) for name in values}
         for name, value in values.items():
             spark.conf.set(SETTING_PREFIX + name, value)
         try:
             yield
         finally:
-            for name in values:
-                spark.conf.unset(SETTING_PREFIX + name)
+            for name, value in before.items():
+                spark.conf.set(name, value)
 
     return override
 
@@ -59,7 +61,7 @@ def layout(request, limits):
 
 @pytest.fixture(scope="session")
 def data_root() -> str:
-    return os.environ["TEST_DATA_DIR"]
+    return os.environ.get("TEST_DATA_DIR") or pytest.skip("TEST_DATA_DIR does not name the sample tables")
 
 
 @pytest.fixture(scope="session")

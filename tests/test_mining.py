@@ -1,5 +1,7 @@
 """Both mining methods and the candidate joins."""
 
+import itertools
+
 import pytest
 from pyspark.ml.fpm import PrefixSpan
 from pyspark.sql import functions as F
@@ -7,10 +9,13 @@ from pyspark.sql import functions as F
 from fogtrail.analysis.top_k import mine_top_k
 from fogtrail.functions.probability import Threshold
 from fogtrail.operators import candidates
-from fogtrail.operators.mining import METHODS, mine
+from fogtrail.operators.index_mining import index_levels
+from fogtrail.operators.long_sequences import SplitCounter
+from fogtrail.operators.mining import METHODS, Miner, mine
 from fogtrail.operators.sequences import SequenceDatabase
 from tests import model, samples
 from tests.comparing import assert_rows
+from tests.expected import listed
 
 EXAMPLE = samples.parse_sequences("1:A,B;2:C,A;3:D", "1:A,B;2:C;3:D")
 SEQUENCES = samples.random_sequences(seed=8, n=30)
@@ -49,12 +54,54 @@ def test_patterns_that_only_long_sequences_hold_are_found(spark, limits):
         assert_rows(mine(samples.database(spark, sequences), 1.5), rows(model.mine(sequences, 1.5)))
 
 
-@pytest.mark.parametrize("rejoin_rows", [10, 99])
-def test_rejoining_many_split_sequences_changes_nothing(spark, limits, rejoin_rows):
-    with limits(whole_rows=4, block_events=2, rejoin_rows=rejoin_rows):
+@pytest.mark.parametrize("whole_rows", [4, 10])
+def test_many_split_sequences_change_nothing(spark, limits, whole_rows):
+    with limits(whole_rows=whole_rows, block_events=2):
         assert_rows(mine(samples.database(spark, SEQUENCES), 9, 3), rows(model.mine(SEQUENCES, 9, 3)))
 
 
+@pytest.mark.parametrize(("n_long", "n_candidates"), [(1, 1), (2, 4)])
+def test_long_wide_sequences_stay_split_and_add_only_candidates_that_they_hold(
+    spark, limits, monkeypatch, n_long, n_candidates
+):
+    own = [[f"{name}{i}" for i in range(300)] for name in "pq"[:n_long]]
+    lines = [";".join(f"{eid}:{item}" for eid, item in enumerate(["x", *items, "y", "z"])) for items in own]
+    lines += [*(f"1:{item}" for items in own for item in items), "1:p3;2:p250"]
+    sequences = samples.parse_sequences(*lines, prob=0.8)
+    counted, list_candidates = [], SplitCounter.candidates
+
+    def counting(*arguments):
+        counted.append((hopeful := list_candidates(*arguments)).count())
+        return hopeful
+
+    monkeypatch.setattr(SplitCounter, "candidates", counting)
+    with limits(whole_rows=50, block_events=10):
+        miner = Miner(samples.database(spark, sequences))
+        found = {row.pattern: row.support for row in miner.run().collect()}
+        loads = miner.database.blocks.split.groupBy(F.spark_partition_id()).count().collect()
+    shared = ["x", "y", "z", "x|y", "x|z", "y|z"] * (n_long - 1)
+    wanted = [*(item for items in own for item in items), "p3|p250", *shared]
+    assert found == pytest.approx({pattern: model.support(sequences, model.parse(pattern)) for pattern in wanted})
+    assert counted[0] == n_candidates
+    assert miner.database.n_split == n_long and max(n for _, n in loads) < 0.7 * sum(n for _, n in loads)
+
+
+@pytest.mark.parametrize("min_support", [2, 9])
+def test_index_levels_deliver_the_patterns_with_their_lists(spark, limits, min_support):
+    wanted = model.mine(SEQUENCES, min_support, 3)
+    with limits(whole_rows=8, block_events=3):
+        levels = list(itertools.islice(index_levels(samples.database(spark, SEQUENCES), min_support), 3))
+        assert_rows([row for level in levels for row in level.patterns.collect()], listed(wanted))
+        scores = [row for level in levels for row in level.index.summary().select("sid", "pattern", "prob").collect()]
+    assert_rows(scores, [(sid, model.spell(p), x) for p in wanted for sid, x in model.scores(SEQUENCES, p).items()])
+
+
+def test_mining_can_be_confined_to_some_items(spark):
+    items = samples.pattern_table(spark, "ac").toDF("item")
+    wanted = [row for row in rows(model.mine(SEQUENCES, 5, 3)) if "b" not in row[0]]
+    assert_rows(mine(samples.database(spark, SEQUENCES), 5, 3, items=items), wanted)
+
+
 def test_slack_does_not_let_hopeless_patterns_multiply(spark, limits):
     twin = ";".join(f"{eid}:i{eid}" for eid in range(40))
     sequences = samples.parse_sequences(twin, twin, ";".join(f"{eid}:i0" for eid in range(60)), prob=1.0)
