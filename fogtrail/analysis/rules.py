@@ -9,6 +9,8 @@ from fogtrail.functions import patterns as P
 from fogtrail.functions.probability import Threshold, reaches
 from fogtrail.operators.mining import mine
 from fogtrail.operators.sequences import SequenceDatabase
+from fogtrail.operators.support import expected_support, filter_frequent
+from fogtrail.scaling.scratch import materialize
 
 
 def sequential_rules(patterns: DataFrame, n_sequences: int, min_confidence: float = 0.0) -> DataFrame:
@@ -32,8 +34,22 @@ def sequential_rules(patterns: DataFrame, n_sequences: int, min_confidence: floa
 def mine_precursors(
     database: SequenceDatabase, targets: DataFrame, min_support: Threshold | float, max_length: int
 ) -> DataFrame:
-    """The rules that lead from up to ``max_length`` other items to one of the ``targets``, a table of ``item``."""
-    rules = sequential_rules(mine(database, min_support, max_length + 1), database.n_sequences)
-    rules = rules.join(targets.selectExpr("item AS consequent"), "consequent", "left_semi")
-    held = rules.select("antecedent", F.explode(P.items("antecedent")).alias("item"))
-    return rules.join(held.join(targets, "item", "left_semi"), "antecedent", "left_anti")
+    """The rules that lead from up to ``max_length`` other items to one of the ``targets``, a table of ``item``.
+
+    Every item of such an antecedent is frequent before the target by itself. Antecedents are mined from those
+    items alone, so no pattern grows past a target. Returns ``antecedent, consequent, support, confidence``.
+    """
+    database, threshold = database.stored(), Threshold.of(min_support)
+    pairs = mine(database, threshold, 2).where(P.n_elements() == 2)
+    leads = pairs.select(P.drop_last().alias("item"), P.last_element().alias("consequent"))
+    leads = leads.join(targets.selectExpr("item AS consequent"), "consequent", "left_semi")
+    leads = materialize(leads.join(targets, "item", "left_anti"))
+    antecedents = mine(database, threshold, max_length, items=leads).selectExpr(
+        "pattern AS antecedent", "length", "support AS antecedent_support"
+    )
+    led = antecedents.withColumn("item", F.explode(P.items("antecedent"))).join(leads, "item")
+    rules = led.groupBy(*antecedents.columns, "consequent").count().where("count = length")
+    rules = materialize(rules.withColumn("pattern", F.concat_ws("|", "antecedent", "consequent")))
+    supports = expected_support(database, rules)
+    frequent = filter_frequent(supports, threshold.at(database.n_sequences), threshold.decimals).join(rules, "pattern")
+    return frequent.selectExpr("antecedent", "consequent", "support", "support / antecedent_support AS confidence")

@@ -6,11 +6,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fogtrail.functions import patterns as P
-from fogtrail.operators.mining import DEFAULT_MAX_LENGTH, mine
+from fogtrail.operators.index import OccurrenceIndex
+from fogtrail.operators.mining import DEFAULT_MAX_LENGTH, Miner
 from fogtrail.operators.sequences import SequenceDatabase
-from fogtrail.operators.support import expected_support
+from fogtrail.operators.support import expected_support, item_scores, sum_scores
 from fogtrail.scaling.distribution import totals, with_rank
-from fogtrail.scaling.scratch import materialize
+from fogtrail.scaling.scratch import materialize, materialize_with_totals
 
 DECIMALS = 6
 TIE_WIDTH = 10.0**-DECIMALS
@@ -48,10 +49,26 @@ def mine_top_k(
 
 
 def _enough_patterns(database: SequenceDatabase, k: int, length: int) -> DataFrame:
-    """Lower a threshold until ``k`` patterns of this length clear it together with all that tie with them."""
-    min_support = database.n_sequences / 128
+    """The best ``k`` patterns of this length and all that tie with them, mined once from the counted items."""
+    items = materialize(sum_scores(item_scores(database.events(), database.keys)).drop("n_sids"))
+    min_support = max(_reached_by_k(database, items, k, length) - 2 * TIE_WIDTH, 0.0)
+    levels = dict(Miner(database, min_support, length).levels(1, items.where(F.col("support") >= min_support)))
+    return levels.get(length, items.limit(0)).select("pattern", "support")
+
+
+def _reached_by_k(database: SequenceDatabase, items: DataFrame, k: int, length: int) -> float:
+    """A support that ``k`` patterns of this length have in the whole sequences alone; 0 if those hold fewer.
+
+    Any ``k`` patterns give a bound, so only the best few of each length are extended to find them.
+    """
+    whole, width = database.blocks.only_whole(), 2 * k
     while True:
-        found = mine(database, min_support, length).where(F.col("length") == length).select("pattern", "support")
-        if min_support == 0 or found.where(F.col("support") >= min_support + TIE_WIDTH).count() >= k:
-            return found
-        min_support = min_support / 4 if min_support > 0.01 else 0
+        best, was_cut = items, False
+        for _ in range(1, length):
+            best, kept = materialize_with_totals(best.orderBy(F.desc("support"), "pattern").limit(width), n="count(*)")
+            best = OccurrenceIndex.of_patterns(whole, best).extension_supports(allow_repeats=False)
+            was_cut |= kept.n == width
+        leaders = totals(best.orderBy(F.desc("support")).limit(k), n="count(*)", last="min(support)")
+        if leaders.n == k or not was_cut:
+            return leaders.last if leaders.n == k else 0.0
+        width *= 8
