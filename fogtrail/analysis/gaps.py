@@ -9,15 +9,15 @@ from __future__ import annotations
 from collections.abc import Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fogtrail.functions import patterns as P
-from fogtrail.functions.probability import Threshold
+from fogtrail.functions.probability import Threshold, at_least_one
 from fogtrail.kernels import gaps
 from fogtrail.operators.blocks import Blocks
 from fogtrail.operators.matching import match_patterns
-from fogtrail.operators.mining import mine
+from fogtrail.operators.mining import Miner, mine
 from fogtrail.operators.recurrence import N_ELEMENTS
 from fogtrail.operators.sequences import SequenceDatabase
 from fogtrail.operators.support import filter_frequent, score_blocks, sum_scores
@@ -26,7 +26,7 @@ from fogtrail.scaling.limits import Limits
 from fogtrail.scaling.scratch import materialize, materialize_with_totals
 
 SCORE = "max_gap bigint, prob double"
-USEFUL_STEPS = "steps array<struct<eid: bigint, prob: double, reach: array<bigint>>>"
+USEFUL_STEPS = "array<struct<eid: bigint, prob: double, reach: array<bigint>>>"
 STATE = "prob double, waiting array<struct<until: array<bigint>, weight: double>>"
 
 
@@ -47,34 +47,43 @@ def mine_close_patterns(
 ) -> DataFrame:
     """``pattern`` and ``support`` of the patterns that are frequent when only close occurrences count.
 
-    A gap limit never raises a support, so only the patterns that are frequent without it are scored.
+    A close occurrence holds close occurrences of both parents, so each length grows from the patterns that
+    were frequent under the limit. Of their children, only those that are frequent without it are scored.
     """
     database, threshold = database.stored(), Threshold.of(min_support)
-    unlimited = mine(database, threshold, max_length).select("pattern", "support")
-    close = sum_scores(close_containment(database, unlimited.where(P.n_elements() > 1), [max_gap])).drop("n_sids")
-    frequent = filter_frequent(close, threshold.at(database.n_sequences), threshold.decimals)
-    return unlimited.where(P.n_elements() == 1).unionByName(frequent)
+    levels = [mine(database, threshold, 1).drop("length")]
+    while len(levels) < max_length and not levels[-1].isEmpty():
+        grown = dict(Miner(database, threshold, len(levels) + 1).levels(len(levels), levels[-1]))
+        unlimited = grown.get(len(levels) + 1, levels[-1].limit(0)).drop("length")
+        close = sum_scores(close_containment(database, unlimited.where(P.n_elements() > 1), [max_gap])).drop("n_sids")
+        frequent = filter_frequent(close, threshold.at(database.n_sequences), threshold.decimals)
+        levels.append(materialize(unlimited.where(P.n_elements() == 1).unionByName(frequent)))
+    return union_all(levels)
 
 
 def _score_split(blocks: Blocks, patterns: DataFrame, max_gaps: list[int]) -> DataFrame:
     """Score runs that span blocks.
 
-    Occurrences inside different blocks are independent, and in a long sequence they usually make the
-    pattern certain already. The other runs have few close occurrences, which are followed in order.
+    Occurrences inside different blocks are independent, and in a long sequence they often make the pattern
+    certain already. The other runs fall into independent pieces, most of which lie within one cell of eids.
     """
     run_keys = [*blocks.keys, "pattern"]
     keys = [*run_keys, "max_gap"]
-    inside = match_patterns(blocks, patterns, partial(gaps.run_probabilities, max_gaps=max_gaps, keys=keys), SCORE)
+    inside = match_patterns(blocks, patterns, partial(gaps.run_probabilities, max_gaps=max_gaps), SCORE)
     missed = materialize(inside.split.groupBy(*keys).agg(F.product(1 - F.col("prob")).alias("missed")))
     is_certain = F.col("missed") < gaps.NEGLIGIBLE
+    certain = missed.where(is_certain).select(*keys, F.lit(1.0).alias("prob"))
     undecided = join_side(missed.where(~is_certain).join(score_blocks(blocks, patterns), run_keys, "left_semi"))
-    runs = match_patterns(blocks, undecided).split.join(undecided, run_keys)
-    followed = _follow(_useful_cells(runs, keys), keys)
-    return missed.where(is_certain).select(*keys, F.lit(1.0).alias("prob")).unionByName(followed)
+    if undecided.isEmpty():
+        return certain
+    cells = _cells(match_patterns(blocks, undecided).split.join(undecided, run_keys), keys)
+    pieces = [cells, _follow(_crossing_pieces(cells, keys), [*keys, "piece"])]
+    combined = union_all(part.select(*keys, "prob") for part in pieces).groupBy(*keys).agg(at_least_one().alias("prob"))
+    return certain.unionByName(combined)
 
 
-def _useful_cells(runs: DataFrame, keys: list[str]) -> DataFrame:
-    """The steps that are part of a close occurrence, in cells of eids that each see their neighbours."""
+def _cells(runs: DataFrame, keys: list[str]) -> DataFrame:
+    """The runs in cells of eids that each see their neighbours; see :func:`gaps.split_cells`."""
     span = f"bigint(max_gap) * ({N_ELEMENTS} - 1) AS span"
     steps = runs.selectExpr(*keys, span, f"8 * span + {Limits.of(runs.sparkSession).block_events} AS width", "steps")
     near = "sequence(coalesce(try_add(s.eid, -span), s.eid) div width, coalesce(try_add(s.eid, span), s.eid) div width)"
@@ -82,18 +91,28 @@ def _useful_cells(runs: DataFrame, keys: list[str]) -> DataFrame:
     copies = copies.withColumn("steps", F.expr(f"filter(steps, s -> array_contains({near}, cell))"))
     cell = [*keys, "width", "cell"]
     cells = spread(copies, cell).groupBy(*cell).agg(F.expr("flatten(sort_array(collect_list(steps))) AS steps"))
-    useful = map_batches(cells, [*keys, "width", "cell"], ["steps"], gaps.keep_useful_steps, USEFUL_STEPS)
-    own = useful.selectExpr(*keys, "cell", "filter(steps, s -> s.eid div width = cell) AS steps")
-    return materialize(own.where("size(steps) > 0"))
+    cells = cells.withColumn("own", F.expr("filter(steps.eid, eid -> eid div width = cell)")).where("size(own) > 0")
+    cells = cells.withColumn("own", F.expr("struct(array_min(own) AS first, array_max(own) AS last)"))
+    parts = f"prob double, head {USEFUL_STEPS}, tail {USEFUL_STEPS}"
+    return materialize(map_batches(cells, [*keys, "cell"], ["steps", "own"], gaps.split_cells, parts))
+
+
+def _crossing_pieces(cells: DataFrame, keys: list[str]) -> DataFrame:
+    """The ``steps`` per ``cell`` of each ``piece`` that spans cells, named by the cell in which it begins."""
+    earlier = Window.partitionBy(*keys).orderBy("cell").rowsBetween(Window.unboundedPreceding, -1)
+    begun = cells.select(*keys, "cell", F.max(F.expr("IF(size(tail) > 0, cell, NULL)")).over(earlier).alias("piece"))
+    heads = cells.join(begun, [*keys, "cell"]).selectExpr(*keys, "piece", "cell", "head AS steps")
+    tails = cells.selectExpr(*keys, "cell AS piece", "cell", "tail AS steps")
+    return heads.union(tails).where("size(steps) > 0")
 
 
 def _follow(cells: DataFrame, keys: list[str]) -> DataFrame:
-    """Take each run through its cells, a bounded number at a time, handing on its state in a table."""
+    """Take each piece through its cells, a bounded number at a time, handing on its state in a table."""
     per_leg = Limits.of(cells.sparkSession).fan_in
-    nothing_yet = f"array(struct(array_repeat(bigint(NULL), {N_ELEMENTS} - 1) AS until, 1D AS weight))"
+    nothing_yet = "array(struct(cast(array() AS array<bigint>) AS until, 1D AS weight))"
     states, finished = None, []
     while True:
-        leg = top_per_group(cells, keys, ["cell"], per_leg + 1).groupBy(*keys).agg(
+        leg = top_per_group(spread(cells, keys), keys, ["cell"], per_leg + 1).groupBy(*keys).agg(
             F.expr(f"flatten(sort_array(collect_list(IF(place <= {per_leg}, steps, NULL)))) AS steps"),
             F.expr(f"max(IF(place > {per_leg}, cell, NULL)) AS next_cell"),
         )
@@ -101,7 +120,7 @@ def _follow(cells: DataFrame, keys: list[str]) -> DataFrame:
             leg = leg.selectExpr("*", "0D AS prob", f"{nothing_yet} AS waiting")
         else:
             leg = leg.join(states.drop("next_cell"), keys)
-        moved = map_batches(leg, [*keys, "next_cell"], ["prob", "waiting", "steps"], gaps.continue_runs, STATE)
+        moved = map_batches(leg, [*keys, "next_cell"], ["prob", "waiting", "steps"], gaps.continue_pieces, STATE)
         goes_on = "next_cell IS NOT NULL AND size(waiting) > 0"
         moved, (n_unfinished,) = materialize_with_totals(moved, n=f"count_if({goes_on})")
         finished.append(moved.where(f"NOT ({goes_on})").select(*keys, "prob"))

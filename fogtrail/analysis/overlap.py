@@ -2,26 +2,28 @@
 
 from __future__ import annotations
 
+import math
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fogtrail.functions import patterns as P
 from fogtrail.functions.probability import DEFAULT_MIN_SUPPORT, reaches
-from fogtrail.operators.matching import match_requests
-from fogtrail.operators.recurrence import N_ELEMENTS, Recurrence, completed
+from fogtrail.kernels import overlap
+from fogtrail.operators.blocks import Blocks
+from fogtrail.operators.matching import match_patterns
+from fogtrail.operators.recurrence import completed, multiply_out
 from fogtrail.operators.sequences import SequenceDatabase
-from fogtrail.operators.support import containment, filter_frequent, sum_scores
-from fogtrail.scaling.distribution import join_side, tiled_join
-from fogtrail.scaling.scratch import materialize
-
-# The run's pattern is both patterns end to end, the first with ``n_left`` elements. Slot
-# ``j * (n_left + 1) + i`` is the probability that i elements of the first and j of the second have occurred.
-JOINT_PROGRESS = Recurrence(
-    size=f"(n_left + 1) * ({N_ELEMENTS} - n_left + 1)",
-    slot="""old + s.prob * (x[k
-        - IF(k % (n_left + 1) > 0 AND s.hits[k % (n_left + 1) - 1], 1, 0)
-        - IF(k > n_left AND s.hits[n_left + k div (n_left + 1) - 1], n_left + 1, 0)] - old)""",
-)
+from fogtrail.operators.support import expected_support, filter_frequent, score_blocks
+from fogtrail.scaling.distribution import broadcast_if_small, join_side, map_batches, spread, tiled_join, union_all
+from fogtrail.scaling.limits import Limits
+from fogtrail.scaling.scratch import materialize_with_totals
+
+PAIR = ["left_pattern", "right_pattern"]
+NAMES = "left_pattern string, right_pattern string"
+
+# Patterns per side of the tile of pairs that one task follows through a stretch of a long sequence.
+TILE_PATTERNS = 24
 
 # A pattern this probable occurs whenever the other one does, up to the precision of a sum of doubles.
 CERTAIN = 1 - 1e-14
@@ -33,30 +35,60 @@ def joint_support(
     """``left_pattern <= right_pattern`` with the expected number of sequences that hold both, and ``jaccard``.
 
     Two patterns may use the same events, so in general they are followed through a sequence together.
-    Only patterns that reach the threshold alone are paired, and only in sequences where both can occur.
+    Only patterns that reach the threshold alone are paired, only in sequences where both can occur, and
+    inside the tasks, which send on sums.
     """
     database, keys = database.stored(), list(database.keys)
-    scores = materialize(containment(database, patterns))
-    supports = join_side(filter_frequent(sum_scores(scores), min_support).drop("n_sids"))
-    scores = scores.join(supports, "pattern", "left_semi")
-    left, right = (
-        scores.selectExpr(*keys, f"pattern AS {side}_pattern", f"prob AS {side}_prob") for side in ("left", "right")
-    )
-    pairs = materialize(
-        tiled_join(left, right, keys, "left_pattern", "right_pattern").where("left_pattern <= right_pattern")
-    )
-
-    names = ["left_pattern", "right_pattern"]
-    is_implied = F.expr(f"left_pattern = right_pattern OR greatest(left_prob, right_prob) >= {CERTAIN}D")
-    implied = pairs.where(is_implied).selectExpr(*names, "least(left_prob, right_prob) AS prob")
-    requests = pairs.where(~is_implied).select(
-        *keys, *names, F.concat_ws("|", *names).alias("pattern"), P.n_elements("left_pattern").alias("n_left")
-    )
-    followed = completed(JOINT_PROGRESS.final_states(match_requests(database.blocks, requests)))
-
-    joint = implied.union(followed.select(*names, "prob")).groupBy(*names).agg(F.expr("sum(prob) AS joint_support"))
+    supports = join_side(filter_frequent(expected_support(database, patterns), min_support).drop("n_sids"))
+    runs = spread(match_patterns(database.blocks.only_whole(), supports).whole, keys)
+    runs, task = runs.sortWithinPartitions(*keys, "pattern"), partial(overlap.pair_sums, keys=keys)
+    terms = [
+        supports.selectExpr("pattern AS left_pattern", "pattern AS right_pattern", "support AS prob"),
+        map_batches(runs, [], [*keys, "pattern", "steps"], task, f"{NAMES}, prob double"),
+    ]
+    if database.n_split:
+        terms += _split_terms(database.blocks.only_split(), supports)
+    joint = union_all(terms).groupBy(*PAIR).agg(F.expr("sum(prob) AS joint_support"))
     joint = joint.where(reaches("joint_support", min_support))
     for side in ("left", "right"):
         joint = joint.join(supports.toDF(f"{side}_pattern", f"{side}_support"), f"{side}_pattern")
     jaccard = "IF(left_pattern = right_pattern, 1D, joint_support / (left_support + right_support - joint_support))"
-    return joint.selectExpr(*names, "joint_support", f"least({jaccard}, 1D) AS jaccard")
+    return joint.selectExpr(*PAIR, "joint_support", f"least({jaccard}, 1D) AS jaccard")
+
+
+def _split_terms(blocks: Blocks, patterns: DataFrame) -> list[DataFrame]:
+    """The probabilities of pairs of different patterns in the split sequences."""
+    keys, is_open = list(blocks.keys), f"prob < {CERTAIN}D"
+    n_open = f"approx_count_distinct(IF({is_open}, pattern, NULL))"
+    scores, size = materialize_with_totals(score_blocks(blocks, patterns), n_open=n_open)
+    left, right = (scores.toDF(*keys, f"{side}_pattern", f"{side}_prob") for side in ("left", "right"))
+    pairs = tiled_join(left, right, keys, *PAIR).where("left_pattern < right_pattern")
+    implied = pairs.where(f"greatest(left_prob, right_prob) >= {CERTAIN}D")
+    terms = [implied.selectExpr(*PAIR, "least(left_prob, right_prob) AS prob")]
+    if size.n_open:
+        undecided = scores.where(is_open).drop("prob")
+        terms.append(_follow_split(blocks, undecided, math.ceil(size.n_open / TILE_PATTERNS)).select(*PAIR, "prob"))
+    return terms
+
+
+def _follow_split(blocks: Blocks, undecided: DataFrame, n_tiles: int) -> DataFrame:
+    """Multiply each pair's transfer matrices, one per stretch of blocks. A task has one stretch and tile of pairs."""
+    keys, width = list(blocks.keys), Limits.of(undecided.sparkSession).fan_in
+    stretch, undecided = F.expr(f"block div {width} AS block"), broadcast_if_small(undecided)
+    matched = match_patterns(blocks, undecided).split.join(undecided, [*keys, "pattern"], "left_semi")
+    # A pattern waits in the stretches where it has no step, while its partner may move on.
+    waiting = blocks.split.select(*keys, stretch).distinct().join(undecided, keys)
+    runs = matched.select(*keys, stretch, "pattern", "steps").unionByName(waiting, allowMissingColumns=True)
+    runs = runs.groupBy(*keys, "block", "pattern").agg(F.expr("flatten(sort_array(collect_list(steps))) AS steps"))
+    tiles = f"pmod(hash(pattern), {n_tiles}) AS tile", f"explode(sequence(0, {n_tiles - 1})) AS partner"
+    runs = runs.selectExpr("*", *tiles).withColumn("meeting", F.expr("string(sort_array(array(tile, partner)))"))
+    group = [*keys, "block", "meeting"]
+    transfers = map_batches(
+        spread(runs, group).sortWithinPartitions(*group, "pattern"),
+        [*keys, "block"],
+        ["meeting", "tile", "partner", "pattern", "steps"],
+        partial(overlap.pair_transfers, keys=group),
+        f"{NAMES}, size int, matrix array<array<double>>",
+    )
+    stretches = Blocks((*keys, *PAIR, "size"), None, transfers, math.ceil(blocks.n_blocks / width))
+    return completed(multiply_out(stretches, "matrix", "size"))

@@ -2,102 +2,141 @@
 
 Under a gap limit it matters when each prefix of the pattern last ended. Steps are first given a
 ``reach``: per element, the distance to the last step that could continue a close occurrence from here,
-0 for the last element, and -1 where the step is part of no close occurrence. The state of a run is then
-a distribution over the eids until which each prefix stays usable.
+0 for the last element, and -1 where the step is part of no close occurrence. Where no step reaches across,
+a run falls into independent pieces. The state of a piece is a distribution over the eids until which each
+prefix stays usable, and the states of all pieces advance together as arrays.
 """
 
 from __future__ import annotations
 
-from collections import defaultdict
-from collections.abc import Iterable, Sequence
+from collections.abc import Sequence
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 
-from fogtrail.kernels.segments import Batches, nest, owners, ranges, structs, with_columns
+from fogtrail.kernels.segments import Batches, as_matrix, bounds_of, nest, owners, structs, with_columns
 
 # Below this, the probability of no occurrence no longer changes that of an occurrence in a double.
 NEGLIGIBLE = 2.0**-54
 
-Waiting = dict[tuple, float]
+NEVER = np.iinfo(np.int64).min
 
 
-def run_probabilities(batches: Batches, max_gaps: Sequence[int], keys: Sequence[str] = ()) -> Batches:
-    """Replace ``steps`` by each ``max_gap`` and the ``prob`` of a close occurrence among them.
+class _Steps(NamedTuple):
+    run: np.ndarray
+    piece: np.ndarray
+    eid: np.ndarray
+    prob: np.ndarray
+    reach: np.ndarray
 
-    Rows that agree on ``keys``, if given, are blocks of one run. Once those seen so far make an occurrence
-    certain, the rest get a mere lower bound.
-    """
-    missed: dict[tuple, float] = {}
+    def where(self, chosen: np.ndarray) -> _Steps:
+        return _Steps(*(values[chosen] for values in self))
+
+
+class _States(NamedTuple):
+    piece: np.ndarray
+    until: np.ndarray
+    weight: np.ndarray
+
+    def where(self, chosen: np.ndarray) -> _States:
+        return _States(*(values[chosen] for values in self))
+
+
+def run_probabilities(batches: Batches, max_gaps: Sequence[int]) -> Batches:
+    """Replace ``steps`` by each ``max_gap`` and the ``prob`` of a close occurrence among them."""
     for batch, max_gap in ((batch, max_gap) for batch in batches for max_gap in max_gaps):
         batch = with_columns(batch, max_gap=np.full(len(batch), max_gap))
-        run, eid, prob, reach, n_elements = _useful_steps(batch)
-        n_steps = np.bincount(run, minlength=len(batch))
-        ends = np.cumsum(n_steps)
-
-        # A run with a single occurrence needs all of its steps. Only the others are followed one by one.
-        found = (n_steps > 0).astype(float)
-        np.multiply.at(found, run, prob)
-        key_of = list(zip(*batch.select(keys).to_pydict().values()))
-        for i in np.flatnonzero(n_steps > n_elements):
-            if keys and missed.setdefault(key_of[i], 1.0) < NEGLIGIBLE:
-                continue
-            own = slice(ends[i] - n_steps[i], ends[i])
-            steps = zip(eid[own].tolist(), prob[own].tolist(), reach[own, : n_elements[i]].tolist())
-            found[i], _ = _follow(steps, 0.0, {(None,) * (n_elements[i] - 1): 1.0})
-            if keys:
-                missed[key_of[i]] *= 1 - found[i]
-        yield with_columns(batch.drop_columns(["steps"]), prob=found)
-
-
-def keep_useful_steps(batches: Batches) -> Batches:
-    """Replace ``steps`` by the ``(eid, prob, reach)`` of those that are part of a close occurrence."""
+        yield with_columns(batch.drop_columns(["steps"]), prob=_in_any_piece(_useful_steps(batch), len(batch)))
+
+
+def split_cells(batches: Batches) -> Batches:
+    """Divide the ``steps`` that are ``own`` to each cell, the others being its neighbours', by their pieces.
+
+    ``prob`` settles the pieces that lie inside the cell. ``head`` lists the steps that continue a piece from
+    an earlier cell, and ``tail`` those of a piece that begins here and goes on.
+    """
     for batch in batches:
-        run, eid, prob, reach, n_elements = _useful_steps(batch)
-        reach = nest(reach[np.arange(reach.shape[1]) < n_elements[run, None]], n_elements[run])
-        steps = nest(structs(eid=eid, prob=prob, reach=reach), np.bincount(run, minlength=len(batch)))
-        yield with_columns(batch.drop_columns(["steps"]), steps=steps)
+        steps, (first, last) = _useful_steps(batch), (eids.to_numpy() for eids in batch["own"].flatten())
+        is_earlier, is_later = steps.eid < first[steps.run], steps.eid > last[steps.run]
+        began, goes_on = (np.bincount(steps.piece, outside)[steps.piece] > 0 for outside in (is_earlier, is_later))
+
+        def listed(chosen: np.ndarray) -> pa.ListArray:
+            run, _, eid, prob, reach = steps.where(chosen & ~is_earlier & ~is_later)
+            return nest(structs(eid=eid, prob=prob, reach=_rows(reach)), np.bincount(run, minlength=len(batch)))
+
+        prob = _in_any_piece(steps.where(~began & ~goes_on), len(batch))
+        kept = batch.drop_columns(["steps", "own"])
+        yield with_columns(kept, prob=prob, head=listed(began), tail=listed(goes_on & ~began))
 
 
-def continue_runs(batches: Batches) -> Batches:
-    """Carry ``prob`` and the ``waiting`` prefixes of each run over its next useful ``steps``."""
+def continue_pieces(batches: Batches) -> Batches:
+    """Carry ``prob`` and the ``waiting`` prefixes of each piece over its next ``steps``."""
     for batch in batches:
-        schema, rows = batch.drop_columns(["steps"]).schema, []
-        for i in range(len(batch)):
-            row = batch[i : i + 1].to_pylist()[0]
-            waiting = {tuple(state["until"]): state["weight"] for state in row["waiting"]}
-            row["prob"], waiting = _follow(map(dict.values, row.pop("steps")), row["prob"], waiting)
-            rows.append(row | {"waiting": [{"until": until, "weight": weight} for until, weight in waiting.items()]})
-        yield pa.RecordBatch.from_pylist(rows, schema)
-
-
-def _follow(steps: Iterable, found: float, waiting: Waiting) -> tuple[float, Waiting]:
-    for eid, prob, reach in steps:
-        after: Waiting = defaultdict(float)
-        for until, weight in waiting.items():
-            until = tuple(end if end is not None and end >= eid else None for end in until)
-            extends = [far >= 0 and end is not None for far, end in zip(reach, (eid, *until))]
-            if prob < 1:
-                after[until] += weight * (1 - prob)
-            if extends[-1]:
-                found += weight * prob
-            else:
-                after[tuple(eid + far if new else end for new, far, end in zip(extends, reach, until))] += weight * prob
-        waiting = after
-        if sum(waiting.values()) < NEGLIGIBLE:
-            return 1.0, {}
-    return min(found, 1.0), waiting
-
-
-def _useful_steps(batch: pa.RecordBatch) -> tuple[np.ndarray, ...]:
-    """Run, eid, prob and reach of each useful step, and each run's number of elements."""
+        piece, (eid, prob, reach) = owners(batch["steps"]), batch["steps"].flatten().flatten()
+        until, weight = batch["waiting"].flatten().flatten()
+        width = max(reach.value_lengths().to_numpy().max(), until.value_lengths().to_numpy().max() + 1)
+        steps = _Steps(piece, piece, eid.to_numpy(), prob.to_numpy(), as_matrix(reach, width, -1))
+        found = batch["prob"].to_numpy().copy()
+        states = _States(owners(batch["waiting"]), as_matrix(until, width - 1, NEVER), weight.to_numpy())
+        states = _follow(steps, states, found)
+        waiting = structs(until=_rows(states.until), weight=states.weight)
+        waiting = nest(waiting, np.bincount(states.piece, minlength=len(batch)))
+        yield with_columns(batch.drop_columns(["steps"]), prob=found, waiting=waiting)
+
+
+def _in_any_piece(steps: _Steps, n_runs: int) -> np.ndarray:
+    firsts = bounds_of(steps.piece)[:-1]
+    found, nothing_yet = np.zeros(len(firsts)), np.full((len(firsts), steps.reach.shape[1] - 1), NEVER)
+    _follow(steps, _States(np.arange(len(firsts)), nothing_yet, np.ones(len(firsts))), found)
+    with np.errstate(divide="ignore"):
+        return 0.0 - np.expm1(np.bincount(steps.run[firsts], np.log1p(-found), n_runs))
+
+
+def _follow(steps: _Steps, states: _States, found: np.ndarray) -> _States:
+    """Take every piece's ``states`` through its steps, adding to ``found`` what completes the pattern."""
+    bounds, finished, position = bounds_of(steps.piece), [states.where(slice(0))], 0
+    while len(states.piece):
+        piece, until, weight = states
+        at, position = bounds[piece] + position, position + 1
+        eid, prob, reach = steps.eid[at, None], steps.prob[at], steps.reach[at]
+        until = np.where(until >= eid, until, NEVER)
+        extends = reach >= 0
+        extends[:, 1:] &= until != NEVER
+        completes = (extends & (reach == 0)).any(axis=1)
+        np.add.at(found, piece, weight * prob * completes)
+        absent = _States(piece, until, weight * (1 - prob))
+        present = _States(piece, np.where(extends[:, :-1], eid + reach[:, :-1], until), weight * prob * ~completes)
+        states = _merged(absent, present)
+        states = states.where(states.weight > found[states.piece] * NEGLIGIBLE / 1024)
+        is_finished = bounds[states.piece] + position == bounds[states.piece + 1]
+        if is_finished.any():
+            finished.append(states.where(is_finished))
+            states = states.where(~is_finished)
+    np.minimum(found, 1.0, out=found)
+    return _merged(*finished)
+
+
+def _merged(*parts: _States) -> _States:
+    """All states in the order of their pieces, with equal ones added up."""
+    states = _States(*map(np.concatenate, zip(*parts)))
+    piece, until, weight = states.where(np.lexsort((*states.until.T, states.piece)))
+    is_new = np.ones(len(piece), bool)
+    is_new[1:] = (piece[1:] != piece[:-1]) | (until[1:] != until[:-1]).any(axis=1)
+    firsts = np.flatnonzero(is_new)
+    return _States(piece[firsts], until[firsts], np.add.reduceat(weight, firsts))
+
+
+def _rows(matrix: np.ndarray) -> pa.ListArray:
+    return nest(matrix.ravel(), np.full(len(matrix), matrix.shape[1]))
+
+
+def _useful_steps(batch: pa.RecordBatch) -> _Steps:
+    """The steps that are part of a close occurrence."""
     steps, run = batch["steps"].flatten(), owners(batch["steps"])
     eid, gap = steps.field("eid").to_numpy(), batch["max_gap"].to_numpy()[run]
     widths = steps.field("hits").value_lengths().to_numpy()
-    n_elements = np.zeros(len(batch), int)
-    n_elements[run] = widths
-    hits = np.zeros((len(run), widths.max(initial=1)), bool)
-    hits[ranges(np.zeros_like(widths), widths)] = steps.field("hits").flatten().to_numpy(zero_copy_only=False)
+    hits = as_matrix(steps.field("hits"), widths.max(initial=1), False)
 
     # One clock serves all runs: pauses that no gap can bridge, and changes of run, count the same.
     unbridgeable = int(gap.max(initial=0)) + 1
@@ -111,5 +150,6 @@ def _useful_steps(batch: pa.RecordBatch) -> tuple[np.ndarray, ...]:
         onward = np.append(0, clock[reach[:, i + 1] >= 0])
         far = onward[np.searchsorted(onward, clock + gap, side="right") - 1] - clock
         reach[:, i] = np.where(hits[:, i] & (i < widths - 1), np.where(far > 0, far, -1), reach[:, i])
-    useful = (reach >= 0).any(axis=1)
-    return run[useful], eid[useful], steps.field("prob").to_numpy()[useful], reach[useful], n_elements
+    reached = np.maximum.accumulate(np.append(0, clock + reach.max(axis=1)))[:-1]
+    every = _Steps(run, np.cumsum(reached < clock), eid, steps.field("prob").to_numpy(), reach)
+    return every.where((reach >= 0).any(axis=1))

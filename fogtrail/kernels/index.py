@@ -20,7 +20,7 @@ GATHERED_LISTS = 1 << 16
 
 def extension_supports(batches: Batches, keys: Sequence[str], by: Sequence[str], allow_repeats: bool) -> Batches:
     """Partial ``(pattern, support)`` sums of all children of lists whose patterns have one length."""
-    for batch, sequence in _whole_sequences(batches, keys):
+    for batch, sequence in whole_groups(batches, keys):
         coded = pc.dictionary_encode(batch["pattern"])
         names = coded.dictionary.to_pylist()
         lattice, number = build_lattice(names)
@@ -33,7 +33,7 @@ def extension_supports(batches: Batches, keys: Sequence[str], by: Sequence[str],
 
 def advance(batches: Batches, keys: Sequence[str], lattice: Lattice, members: pa.Array, names: pa.Array) -> Batches:
     """``(pattern, starts)`` of the ``members`` that have a name, from the lists of their parents."""
-    for batch, sequence in _whole_sequences(batches, keys):
+    for batch, sequence in whole_groups(batches, keys):
         member = pc.index_in(batch["pattern"], members).fill_null(-1).to_numpy()
         for length, codes in enumerate(lattice.codes[:-1], 1):
             place = member - lattice.offset(length)
@@ -73,7 +73,7 @@ def _read(starts: pa.ListArray, block: np.ndarray, code: np.ndarray) -> tuple[Oc
     return Occurrences(block, code, np.append(0, np.cumsum(starts.value_lengths().to_numpy())), event, *probs), eids
 
 
-def _whole_sequences(batches: Batches, keys: Sequence[str]) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
+def whole_groups(batches: Batches, keys: Sequence[str]) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
     """Recut batches of rows that are grouped by ``keys`` between groups; add each row's group's first row."""
 
     def first_rows(batch: pa.RecordBatch) -> np.ndarray:

@@ -57,6 +57,13 @@ def nest(values: np.ndarray | pa.Array, lengths: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(np.append(0, np.cumsum(lengths)), values)
 
 
+def as_matrix(lists: pa.ListArray, width: int, padding) -> np.ndarray:
+    """One row per list, filled up to ``width`` with ``padding``."""
+    lengths, matrix = lists.value_lengths().to_numpy(), np.full((len(lists), width), padding)
+    matrix[ranges(np.zeros_like(lengths), lengths)] = lists.flatten().to_numpy(zero_copy_only=False)
+    return matrix
+
+
 def equal_ranges(keys: np.ndarray, sought: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The order that sorts ``keys``, and for each sought value where its equals begin in it and their count."""
     order = np.argsort(keys, kind="stable")

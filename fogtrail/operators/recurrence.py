@@ -46,8 +46,7 @@ class Recurrence:
         if runs.whole is not None:
             parts.append(runs.whole.selectExpr(*runs.keys, f"{once(self._fold(self._unit('0')))} AS state"))
         if runs.split is not None:
-            merged = runs.merge_split(self._matrix(), self._product())
-            parts.append(merged.selectExpr(*runs.keys, f"{once('merged[0]')} AS state"))
+            parts.append(multiply_out(runs, self._matrix(), self.size, self.semiring))
         return union_all(parts)
 
     def running_states(self, runs: Blocks, backward: bool = False, until: str = "false") -> Blocks:
@@ -56,15 +55,14 @@ class Recurrence:
         With ``backward`` later blocks come first, and ``steps`` must descend as well. Blocks whose
         entering state ``x`` satisfies the SQL ``until`` are left out.
         """
-        entered = runs.with_carry(self._matrix(), self._product(), backward)
+        entered = runs.with_carry(self._matrix(), _product(self.size, self.semiring), backward)
         entered = entered.where(f"NOT exists(carry, x -> {until})")
         advance = self._fold("element_at(seen, -1)", "array(step)")
         states = f"aggregate(steps, carry, (seen, step) -> concat(seen, array({advance})))"
         return entered.select("* EXCEPT (carry)", f"{once(states)} AS states")
 
     def _unit(self, slot: str) -> str:
-        ring = self.semiring
-        return f"transform(sequence(0, {self.size} - 1), k -> IF(k = {slot}, {ring.one}, {ring.zero}))"
+        return _unit(slot, self.size, self.semiring)
 
     def _fold(self, state: str, steps: str = "steps") -> str:
         return f"aggregate({steps}, {state}, (x, s) -> transform(x, (old, k) -> {self.slot}))"
@@ -72,11 +70,21 @@ class Recurrence:
     def _matrix(self) -> str:
         return f"transform(sequence(0, {self.size} - 1), entry -> {self._fold(self._unit('entry'))})"
 
-    def _product(self) -> SqlFold:
-        ring = self.semiring
-        terms = f"zip_with(a_row, transform(b, b_row -> b_row[j]), (u, v) -> {ring.times})"
-        entry = f"aggregate({terms}, {ring.zero}, (u, v) -> {ring.plus})"
-        return SqlFold(f"array({self._unit('0')})", f"transform(a, a_row -> transform(a_row, (old, j) -> {entry}))")
+
+def multiply_out(blocks: Blocks, matrix: str, size: str, semiring: Semiring = Semiring()) -> DataFrame:
+    """Keys and the final ``state`` of each split sequence, given SQL for a block's transfer matrix and its size."""
+    merged = blocks.merge_split(matrix, _product(size, semiring))
+    return merged.selectExpr(*blocks.keys, f"{once('merged[0]')} AS state")
+
+
+def _unit(slot: str, size: str, ring: Semiring) -> str:
+    return f"transform(sequence(0, {size} - 1), k -> IF(k = {slot}, {ring.one}, {ring.zero}))"
+
+
+def _product(size: str, ring: Semiring) -> SqlFold:
+    terms = f"zip_with(a_row, transform(b, b_row -> b_row[j]), (u, v) -> {ring.times})"
+    entry = f"aggregate({terms}, {ring.zero}, (u, v) -> {ring.plus})"
+    return SqlFold(f"array({_unit('0', size, ring)})", f"transform(a, a_row -> transform(a_row, (old, j) -> {entry}))")
 
 
 N_ELEMENTS = "size(split(pattern, '[|]'))"

@@ -47,7 +47,7 @@ def test_containment(given):
     assert_rows(containment(*given), per_run(model.probability))
 
 
-def test_patterns_beyond_the_broadcast_limit_are_scanned_in_shares(spark, limits):
+def test_patterns_beyond_the_broadcast_limit_are_joined(spark, limits):
     with limits(whole_rows=8, block_events=3, broadcast_bytes=200):
         scores = containment(samples.database(spark, SEQUENCES), samples.pattern_table(spark, PATTERNS))
         assert_rows(scores, per_run(model.probability))
@@ -131,6 +131,17 @@ def test_close_occurrences_are_followed_over_many_legs(spark, limits):
         )
 
 
+def test_pieces_of_a_long_run_are_independent_wherever_the_cells_cut(spark, limits):
+    eids = [eid for eid in range(-150, 150) if eid % 23 < 15]
+    sequences = model.group((1, eid, "abc"[eid * eid % 11 % 3], 0.07) for eid in eids)
+    patterns, gaps = ("a", "a|b", "b|b", "b|c|a"), (1, 4, 10**6)
+    with limits(whole_rows=10, block_events=5):
+        found = close_containment(samples.database(spark, sequences), samples.pattern_table(spark, patterns), gaps)
+        wanted = [(1, p, g, model.close_probability(sequences[1], model.parse(p), g)) for p in patterns for g in (1, 4)]
+        wanted += [(1, p, gaps[2], model.probability(sequences[1], model.parse(p))) for p in patterns]
+        assert_rows(found, [row for row in wanted if row[-1]])
+
+
 def test_joint_support(given):
     wanted = []
     for left, right in itertools.combinations_with_replacement(sorted(PATTERNS), 2):
