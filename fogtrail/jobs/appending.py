@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fogtrail.functions.probability import Threshold
 from fogtrail.jobs.event_stores import EventStore
-from fogtrail.jobs.maintenance import MaintainedPatterns
+from fogtrail.jobs.maintenance import DEFAULT_MARGIN, MaintainedPatterns
 from fogtrail.operators.mining import DEFAULT_MAX_LENGTH
 from fogtrail.operators.sequences import SequenceDatabase
 from fogtrail.scaling.distribution import distinct_keys
@@ -21,7 +21,7 @@ class GrowingDatabase:
         path: str,
         min_support: Threshold | float,
         max_length: int = DEFAULT_MAX_LENGTH,
-        margin: float = 0.1,
+        margin: float = DEFAULT_MARGIN,
     ) -> None:
         self.store = EventStore(spark, f"{path}/events")
         self.patterns = MaintainedPatterns(spark, f"{path}/patterns", min_support, max_length, margin)

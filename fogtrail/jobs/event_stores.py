@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from fogtrail.operators.reviews import latest_reviews, unusable_reviews
 from fogtrail.operators.sequences import merge_events
 from fogtrail.scaling.distribution import distinct_keys
+from fogtrail.scaling.scratch import materialize
 from fogtrail.sources.tables import SCHEMAS
 from fogtrail.sources.versioned import VersionedTable
 
@@ -31,7 +32,7 @@ class EventStore:
     def __init__(self, spark: SparkSession, path: str, period: str | None = None) -> None:
         self.keys = [period, "sid"] if period else ["sid"]
         schema = f"{period} date, " * bool(period) + f"{EVENT}, n_rows bigint, changed_in bigint"
-        self.table = VersionedTable(spark, path, schema, [*self.keys, "eid"])
+        self.table = VersionedTable(spark, path, schema, [*self.keys, "eid"], period=period, hashed="sid")
 
     def events(self, before: int | None = None, only: DataFrame | None = None) -> DataFrame:
         return self.table.read(before, only)
@@ -41,7 +42,7 @@ class EventStore:
         if version in self.table.versions:
             return
         key = self.table.key
-        arrived = merge_events(rows, self.keys, F.expr("count(*) AS n_rows"))
+        arrived = materialize(merge_events(rows, self.keys, F.expr("count(*) AS n_rows")))
         known = self.events(version, arrived.select(*key)).select(*key, F.struct("*").alias("known"))
         merged = arrived.join(known, key, "left").selectExpr(
             *key,
@@ -68,7 +69,7 @@ class ReviewedEvents:
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         review = "review struct<reviewed_at: timestamp_ntz, review_id: bigint, prob: double>"
-        self.table = VersionedTable(spark, f"{path}/events", f"{EVENT}, {review}", ["sid", "eid"])
+        self.table = VersionedTable(spark, f"{path}/events", f"{EVENT}, {review}", ["sid", "eid"], hashed="sid")
         self.set_aside = VersionedTable(spark, f"{path}/set_aside", f"{SCHEMAS['event_reviews']}, status string")
 
     def events(self, before: int | None = None, only: DataFrame | None = None) -> DataFrame:

@@ -11,33 +11,38 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fogtrail.functions.probability import Threshold, lowest_passing
+from fogtrail.functions.probability import Threshold, lowest_passing, reaches
 from fogtrail.operators.mining import DEFAULT_MAX_LENGTH, mine
 from fogtrail.operators.sequences import SequenceDatabase
-from fogtrail.operators.support import containment, filter_frequent
+from fogtrail.operators.support import containment, expected_support, filter_frequent
 from fogtrail.scaling.distribution import checksum, concurrently
 from fogtrail.scaling.scratch import materialize
 from fogtrail.sources.folders import pin_parameters
 from fogtrail.sources.versioned import VersionedTable
 
+DEFAULT_MARGIN = 0.25
+
+# A batch is not mined at a lower threshold than this, where a few similar sequences make everything frequent.
+LEAST_BATCH_SUPPORT = 5.0
+
 
 class RunningSupport:
     """``support`` and ``n_sids`` per pattern, and per value of the date column ``period`` if one is named."""
 
     def __init__(self, spark: SparkSession, path: str, period: str | None = None) -> None:
         schema = f"{period} date, " * bool(period) + "pattern string, support double, n_sids bigint"
-        self.table = VersionedTable(spark, path, schema, [period, "pattern"] if period else ["pattern"])
+        self.table = VersionedTable(spark, path, schema, [period, "pattern"] if period else ["pattern"], period=period)
 
     def update(self, version: int, old_scores: DataFrame, new_scores: DataFrame) -> None:
-        """Exchange the changed sequences' old per-sequence scores for their new ones."""
-        key = self.table.key
-        terms = (
-            self.table.read(version)
-            .union(old_scores.selectExpr(*key, "-prob", "-1L"))
-            .union(new_scores.selectExpr(*key, "prob", "1L"))
-        )
-        sums = terms.groupBy(*key).agg(F.expr("greatest(sum(support), 0D) AS support"), F.expr("sum(n_sids) AS n_sids"))
-        self.table.replace(version, sums.where("n_sids > 0"))
+        """Exchange the changed sequences' old per-sequence scores for their new ones. Other rows are not written."""
+        if version in self.table.versions:
+            return
+        key, sums = self.table.key, (F.expr("sum(support) AS support"), F.expr("sum(n_sids) AS n_sids"))
+        terms = new_scores.selectExpr(*key, "prob AS support", "1L AS n_sids")
+        gains = materialize(terms.union(old_scores.selectExpr(*key, "-prob", "-1L")).groupBy(*key).agg(*sums))
+        changed = gains.select(*key)
+        totals = gains.union(self.table.read(version, changed)).groupBy(*key).agg(*sums).where("n_sids > 0")
+        self.table.upsert(version, totals.withColumn("support", F.expr("greatest(support, 0D)")), replaces=changed)
 
 
 class WatchedScores:
@@ -46,7 +51,7 @@ class WatchedScores:
     def __init__(self, spark: SparkSession, path: str, patterns: DataFrame) -> None:
         self.patterns = patterns
         self.scores = VersionedTable(
-            spark, f"{path}/scores", "sid bigint, pattern string, prob double", ["sid", "pattern"]
+            spark, f"{path}/scores", "sid bigint, pattern string, prob double", ["sid", "pattern"], hashed="sid"
         )
         self._running = RunningSupport(spark, f"{path}/supports")
         pin_parameters(spark, self.scores.path, patterns=checksum(patterns.select("pattern").distinct()))
@@ -70,9 +75,10 @@ class WatchedScores:
 class MaintainedPatterns:
     """A stored mining result for a database that only grows.
 
-    Patterns are tracked from ``margin`` below the threshold. No other pattern can gain more than 1 per
-    changed sequence, so while the changes since the last full run fit into that margin, recounting the
-    tracked patterns in the changed sequences is exact. Only then is everything mined again.
+    Every pattern whose support reaches a ``ceiling``, at first ``margin`` below the threshold, is tracked
+    exactly. A batch raises the ceiling by an allowance in proportion to its size. A pattern can pass it only by
+    gaining that allowance, so only the changed sequences are mined, and the history is scanned for just the
+    patterns that did gain so much. Everything is mined again only when the ceiling reaches the threshold.
     """
 
     def __init__(
@@ -81,7 +87,7 @@ class MaintainedPatterns:
         path: str,
         min_support: Threshold | float,
         max_length: int = DEFAULT_MAX_LENGTH,
-        margin: float = 0.1,
+        margin: float = DEFAULT_MARGIN,
     ) -> None:
         if not 0 <= margin < 1:
             raise ValueError(f"the margin must lie in [0, 1), got {margin}")
@@ -113,19 +119,39 @@ class MaintainedPatterns:
         if version in self.table.versions:
             return
         state, tracked = self._state(), self.table.read()
-        n_sequences, ceiling = state["n_sequences"] + n_new, state["ceiling"] + n_changed
+        n_sequences = state["n_sequences"] + n_new
         bar = lowest_passing(self.threshold.at(n_sequences), self.threshold.decimals)
-        if ceiling < bar:
-            terms = tracked.union(containment(changed_now(), tracked).select("pattern", "prob"))
-            if changed_before is not None:
-                terms = terms.union(containment(changed_before(), tracked).selectExpr("pattern", "-prob"))
-            current = terms.groupBy("pattern").agg(F.expr("sum(support) AS support"))
-        else:
+        allowance = self._allowance(bar - state["ceiling"], bar * n_changed / max(n_sequences, 1), n_changed)
+        if allowance is None or not state["n_sequences"]:
             ceiling = max(0.0, (1 - self.margin) * bar)
             current = mine(everything(), ceiling, self.max_length).select("pattern", "support")
+        else:
+            ceiling, now, watched = state["ceiling"] + allowance, changed_now().stored(), tracked.select("pattern")
+            if allowance < n_changed:
+                watched = materialize(watched.union(mine(now, allowance, self.max_length).select("pattern")).distinct())
+            gains = _gains(watched, now, changed_before and changed_before())
+            current = tracked.join(gains, "pattern", "left").selectExpr("pattern", "support + coalesce(gain, 0)")
+            promoted = materialize(gains.where(reaches("gain", allowance)).join(tracked, "pattern", "left_anti"))
+            if not promoted.isEmpty():
+                current = current.union(expected_support(everything(), promoted).drop("n_sids"))
+            current = materialize(filter_frequent(current.toDF("pattern", "support"), ceiling))
         self.table.upsert(version, current, tracked, n_sequences=n_sequences, ceiling=ceiling)
 
+    def _allowance(self, room: float, share_of_bar: float, n_changed: int) -> float | None:
+        """How much of the ``room`` below the threshold a batch gets; None if too little is left for it."""
+        wanted = max((1 - self.margin) * share_of_bar, LEAST_BATCH_SUPPORT)
+        least = min(n_changed, max(wanted / 2, LEAST_BATCH_SUPPORT))
+        return min(n_changed, wanted, room) if least < room else None
+
     def _state(self, before: int | None = None) -> dict:
         """The number of sequences, and the ``ceiling`` on the support of any untracked pattern."""
         versions = [version for version in self.table.versions if before is None or version < before]
         return self.table.note(versions[-1]) if versions else {"n_sequences": 0, "ceiling": 0.0}
+
+
+def _gains(patterns: DataFrame, now: SequenceDatabase, before: SequenceDatabase | None) -> DataFrame:
+    """Each pattern's ``gain`` in support between two states of the same sequences."""
+    terms = containment(now, patterns).select("pattern", "prob")
+    if before is not None:
+        terms = terms.union(containment(before, patterns).selectExpr("pattern", "-prob"))
+    return materialize(terms.groupBy("pattern").agg(F.expr("sum(prob) AS gain")))

@@ -2,118 +2,146 @@
 
 from __future__ import annotations
 
+import itertools
 import json
 import uuid
-from collections.abc import Sequence
-from typing import Any, NamedTuple
+from collections.abc import Iterable, Sequence
+from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fogtrail.scaling.distribution import top_per_group
+from fogtrail.scaling.limits import Limits
+from fogtrail.scaling.scratch import materialize
 from fogtrail.sources import folders
 
 MARKER = "_COMMITTED"
 
-
-class _Commit(NamedTuple):
-    version: int
-    is_snapshot: bool
-    folder: str
+# For each partition, the versions whose folders make it up: a snapshot, then the changes since.
+Layout = dict[str, list[int]]
 
 
 class VersionedTable:
-    """A table with one writer, in which each version is a snapshot or the changed rows alone.
+    """A table with one writer, in which a version holds only the changed rows of the partitions it touches.
 
     Every attempt writes a folder of its own and counts only once its marker file exists. A stopped write
     is therefore invisible, and writing a version that exists does nothing, so a step can be replayed.
-    Nothing is ever deleted; folders before the latest snapshot can be left to a retention rule.
+    Nothing is ever deleted; folders that the latest marker does not name can be left to a retention rule.
 
     Args:
         schema: The columns, as DDL.
         key: The non-null columns that name a row in :meth:`upsert`.
-        max_deltas: How many versions of changes may pile up before the next is written as a snapshot.
+        max_deltas: How many versions of changes may pile up in a partition before it is written anew.
+        period: A date column of the key, each of whose values gets partitions of its own.
+        hashed: A ``bigint`` column of the key whose values are dealt over ``store_buckets`` partitions.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, schema: str, key: Sequence[str] = (), max_deltas: int = 16
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str,
+        key: Sequence[str] = (),
+        max_deltas: int = 16,
+        period: str | None = None,
+        hashed: str | None = None,
     ) -> None:
         self.spark, self.path, self.schema, self.key, self.max_deltas = spark, path, schema, list(key), max_deltas
-        self._commits: list[_Commit] = []
+        self._folders: dict[int, str] = {}
         for marker in folders.matching(spark, f"{path}/*/{MARKER}"):
             folder = marker.removesuffix(f"/{MARKER}")
-            version, kind, _ = folder.rpartition("/")[2].split("-")
-            self._commits.append(_Commit(int(version), kind == "snapshot", folder))
+            self._folders[int(folder.rpartition("/")[2].partition("-")[0])] = folder
+        latest = self._marker(self.versions[-1]) if self._folders else {}
+        self._n_buckets = latest.get("n_buckets") or Limits.of(spark).store_buckets
+        parts = {period: f"unix_date({period})", hashed: f"pmod(xxhash64(bigint({hashed})), {self._n_buckets})"}
+        self._parts = {column: F.expr(f"string({sql})") for column, sql in parts.items() if column}
 
     @property
     def versions(self) -> list[int]:
-        return [commit.version for commit in self._commits]
+        return list(self._folders)
 
     def read(self, before: int | None = None, only: DataFrame | None = None) -> DataFrame:
-        """The current rows, or those before a version; ``only`` keeps the rows that match on its columns."""
-        chain = self._chain(before)
-
-        def load(commits: list[_Commit], schema: str) -> DataFrame:
-            rows = self.spark.read.schema(schema).parquet(*(commit.folder for commit in commits))
-            return rows if only is None else rows.join(only, only.columns, "left_semi").select(rows.columns)
-
-        snapshot = load(chain[:1], self.schema)
-        if len(chain) < 2:
-            return snapshot if chain else snapshot.limit(0)
-        changes = load(chain[1:], f"{self.schema}, version bigint, is_deleted boolean")
-        latest = changes
-        if len(chain) > 2:
-            latest = top_per_group(changes, self.key, [F.desc("version")], 1)
-        untouched = snapshot.join(changes, self.key, "left_anti").select(snapshot.columns)
-        return untouched.unionByName(latest.where("NOT is_deleted").select(snapshot.columns))
+        """The current rows, or those before a version.
+
+        ``only`` keeps the rows that match on its columns, and partitions that cannot hold any are not opened.
+        """
+        layout = self._layout(before)
+        if only is not None and layout and self._parts.keys() & set(only.columns):
+            is_known = [column in only.columns for column in self._parts]
+            wanted = set(only.select(*itertools.compress(self._parts.values(), is_known)).distinct().collect())
+            names = (name for name in layout if tuple(itertools.compress(name.split("_")[1:], is_known)) in wanted)
+            layout = {name: layout[name] for name in names}
+        return self._rows(layout, only)
 
     def written_at(self, version: int) -> DataFrame:
         """The rows of a version that :meth:`replace` wrote."""
-        return self.spark.read.schema(self.schema).parquet(self._commit(version).folder)
+        return self._load([self._folders[version]], self.schema)
 
     def history(self) -> DataFrame:
         """The rows of all versions together, for a table that :meth:`replace` uses as a log."""
-        return self.spark.read.schema(self.schema).parquet(*(commit.folder for commit in self._commits))
+        return self._load(self._folders.values(), self.schema)
 
     def note(self, version: int) -> dict[str, Any]:
-        return json.loads(folders.read_text(self.spark, f"{self._commit(version).folder}/{MARKER}"))
+        return self._marker(version)["note"]
 
     def replace(self, version: int, rows: DataFrame, **note: Any) -> None:
         """Make ``rows`` the table's content. ``note`` is stored with the version."""
         if self._is_new(version):
-            self._write(version, "snapshot", rows, note)
+            self._write(version, rows, {}, note)
 
     def upsert(self, version: int, rows: DataFrame, replaces: DataFrame | None = None, **note: Any) -> None:
         """Insert or update ``rows`` by key, and delete the rows of ``replaces`` whose key is not among them."""
         if not self._is_new(version):
             return
-        chain = self._chain(None)
-        changes = rows.withColumn("is_deleted", F.lit(False))
-        if replaces is not None:
+        changes, layout = rows.withColumn("is_deleted", F.lit(False)), self._layout(None)
+        if replaces is not None and layout:
             gone = replaces.select(*self.key).join(rows, self.key, "left_anti")
             changes = changes.unionByName(gone.withColumn("is_deleted", F.lit(True)), allowMissingColumns=True)
-        if not chain:
-            self._write(version, "snapshot", rows, note)
-        elif len(chain) > self.max_deltas:
-            self._write(version, "snapshot", self.read().join(changes, self.key, "left_anti").unionByName(rows), note)
-        else:
-            self._write(version, "changes", changes.selectExpr("*", f"{version}L AS version").hint("rebalance"), note)
+        if full := [name for name, versions in layout.items() if len(versions) > self.max_deltas]:
+            changes, is_full = materialize(changes), self._partition().isin(full)
+            touched = changes.where(is_full).select(self._partition()).distinct().collect()
+            unchanged = self._rows({name: layout.pop(name) for (name,) in touched}).join(changes, self.key, "left_anti")
+            changes = changes.where(~(is_full & F.col("is_deleted"))).unionByName(unchanged, allowMissingColumns=True)
+        self._write(version, changes.selectExpr("*", f"{version}L AS version"), layout, note)
 
     def _is_new(self, version: int) -> bool:
         if version not in self.versions and version < max(self.versions, default=0):
             raise ValueError(f"version {version} of {self.path} comes too late; versions must ascend from 0")
         return version not in self.versions
 
-    def _write(self, version: int, kind: str, rows: DataFrame, note: dict[str, Any]) -> None:
-        folder = f"{self.path}/{version:019d}-{kind}-{uuid.uuid4().hex}"
-        rows.write.parquet(folder)
-        folders.publish_text(self.spark, f"{folder}/{MARKER}", json.dumps(note))
-        self._commits.append(_Commit(version, kind == "snapshot", folder))
+    def _partition(self) -> Column:
+        return F.concat_ws("_", F.lit("p"), *self._parts.values())
+
+    def _write(self, version: int, rows: DataFrame, layout: Layout, note: dict[str, Any]) -> None:
+        folder, rows = f"{self.path}/{version:019d}-{uuid.uuid4().hex}", rows.withColumn("part", self._partition())
+        (rows.hint("rebalance", "part") if self._parts or layout else rows).write.partitionBy("part").parquet(folder)
+        for written in folders.matching(self.spark, f"{folder}/part=*"):
+            layout.setdefault(written.rpartition("=")[2], []).append(version)
+        marker = {"note": note, "layout": layout, "n_buckets": self._n_buckets}
+        folders.publish_text(self.spark, f"{folder}/{MARKER}", json.dumps(marker))
+        self._folders[version] = folder
 
-    def _commit(self, version: int) -> _Commit:
-        return self._commits[self.versions.index(version)]
+    def _marker(self, version: int) -> dict[str, Any]:
+        return json.loads(folders.read_text(self.spark, f"{self._folders[version]}/{MARKER}"))
+
+    def _layout(self, before: int | None) -> Layout:
+        versions = [version for version in self.versions if before is None or version < before]
+        return self._marker(versions[-1])["layout"] if versions else {}
+
+    def _load(self, paths: Iterable[str], schema: str) -> DataFrame:
+        return self.spark.read.schema(schema).parquet(*paths, recursiveFileLookup=True)
+
+    def _rows(self, layout: Layout, only: DataFrame | None = None) -> DataFrame:
+        def load(which: slice) -> DataFrame:
+            paths = [f"{self._folders[v]}/part={name}" for name, versions in layout.items() for v in versions[which]]
+            rows = self._load(paths, f"{self.schema}, version bigint, is_deleted boolean")
+            return rows if only is None else rows.join(only, only.columns, "left_semi").select(rows.columns)
 
-    def _chain(self, before: int | None) -> list[_Commit]:
-        """The latest snapshot and the changes after it."""
-        commits = [commit for commit in self._commits if before is None or commit.version < before]
-        return commits[max((i for i, commit in enumerate(commits) if commit.is_snapshot), default=0) :]
+        rows, depth = load(slice(1)), max(map(len, layout.values()), default=0)
+        if depth > 1:
+            changes = load(slice(1, None))
+            latest = top_per_group(changes, self.key, [F.desc("version")], 1).drop("place") if depth > 2 else changes
+            rows = latest.unionByName(rows.join(changes, self.key, "left_anti"))
+        rows = rows.where("is_deleted IS NOT true").drop("version", "is_deleted")
+        return rows if depth else rows.limit(0)

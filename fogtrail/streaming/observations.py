@@ -98,7 +98,7 @@ class PatternAlerts(EventTable):
         super().__init__(spark, path)
         self.watchlist, self.level = watchlist, level
         schema = "sid bigint, pattern string, alert_eid bigint, prob double"
-        self.alerts = VersionedTable(spark, f"{path}/alerts", schema, ["sid", "pattern"])
+        self.alerts = VersionedTable(spark, f"{path}/alerts", schema, ["sid", "pattern"], hashed="sid")
         pin_parameters(spark, self.alerts.path, patterns=checksum(watchlist.patterns.distinct()), level=level)
 
     def refresh(self, rows: DataFrame, batch_no: int) -> None:
@@ -123,13 +123,16 @@ class SlidingPatterns(EventTable):
         super().__init__(spark, path, ("week_start", "trunc(to_date(observed_at), 'week')"))
         self.threshold, self.max_length, self.weeks = Threshold.of(min_support), max_length, weeks
         schema = "window_start date, pattern string, support double"
-        self.patterns = VersionedTable(spark, f"{path}/patterns", schema, ["window_start", "pattern"])
+        key = ["window_start", "pattern"]
+        self.patterns = VersionedTable(spark, f"{path}/patterns", schema, key, period="window_start")
         pin_parameters(spark, self.patterns.path, threshold=self.threshold, max_length=max_length, weeks=weeks)
 
     def refresh(self, rows: DataFrame, batch_no: int) -> None:
         window_start = F.explode(F.array(*(F.date_sub("week_start", 7 * back) for back in range(self.weeks))))
         windows = distinct_keys(rows.withColumn("window_start", window_start), ["window_start"])
-        events = self.store.events(batch_no + 1).withColumn("window_start", window_start)
+        weeks = f"explode(sequence(window_start, window_start + {7 * self.weeks - 1}, INTERVAL 7 DAYS)) AS week_start"
+        needed = distinct_keys(windows.selectExpr(weeks), ["week_start"])
+        events = self.store.events(batch_no + 1, needed).withColumn("window_start", window_start)
         events = materialize(
             events.join(windows, "window_start", "left_semi").select("window_start", "sid", "eid", "items", "prob")
         )

@@ -8,6 +8,7 @@ from fogtrail.functions.probability import DEFAULT_PROBABILITY, Threshold
 from fogtrail.jobs.maintenance import MaintainedPatterns
 from fogtrail.operators.mining import DEFAULT_MAX_LENGTH
 from fogtrail.operators.records import ENTRY_LIST
+from fogtrail.sources.folders import pin_parameters
 from fogtrail.sources.text import number_sequences, parse_sequence_lines
 from fogtrail.sources.versioned import VersionedTable
 from fogtrail.streaming.feeds import StreamJob
@@ -29,6 +30,7 @@ class SequenceFilePatterns(StreamJob):
         self.sequences = VersionedTable(spark, f"{path}/sequences", f"events {ENTRY_LIST}")
         self.quarantine = VersionedTable(spark, f"{path}/quarantine", "file_name string, line string, status string")
         self.patterns = MaintainedPatterns(spark, f"{path}/patterns", min_support, max_length)
+        pin_parameters(spark, self.sequences.path, prob=prob)
 
     def apply(self, batch: DataFrame, batch_no: int) -> None:
         parsed = parse_sequence_lines(batch, self.prob)

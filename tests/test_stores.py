@@ -6,8 +6,11 @@ from fogtrail.functions.probability import Threshold
 from fogtrail.jobs import maintenance
 from fogtrail.jobs.appending import GrowingDatabase
 from fogtrail.jobs.event_stores import EventStore, ReviewedEvents
+from fogtrail.jobs.maintenance import RunningSupport
 from fogtrail.jobs.resumable import mine_resumably
 from fogtrail.jobs.tables import mine_table, validate
+from fogtrail.operators.mining import mine
+from fogtrail.operators.support import item_scores
 from fogtrail.scaling.distribution import local_table
 from fogtrail.sources.tables import read_table
 from fogtrail.sources.versioned import VersionedTable
@@ -39,6 +42,32 @@ def test_upserts_insert_update_and_delete(spark, tmp_path, max_deltas):
     assert_rows(table().read(before=3, only=local_table(spark, [("b",)], "name string")), [("b", 3)])
 
 
+def test_a_batch_reads_and_rewrites_only_its_own_partitions(spark, limits, tmp_path):
+    def rows(sids, days, prob):
+        table = spark.range(sids).selectExpr("id AS sid", "1L AS eid", "'a' AS item", f"{prob}D AS prob")
+        return table.selectExpr("*", f"explode(sequence(DATE'2025-03-01', DATE'2025-03-0{days}')) AS day")
+
+    def partitions(files):
+        return {str(name).split("/")[-2] for name in files}
+
+    with limits(store_buckets=4):
+        EventStore(spark, f"{tmp_path}/events", "day").merge(0, rows(40, 3, 0.25))
+    store, supports = EventStore(spark, f"{tmp_path}/events", "day"), RunningSupport(spark, f"{tmp_path}/sums", "day")
+    store.table.max_deltas = 2
+    for version in range(4):
+        batch = rows(1, 1, (version + 1) / 4) if version else rows(40, 3, 0.25)
+        store.merge(version, batch)
+        old, new = (store.events(before, batch.select("day", "sid")) for before in (version, version + 1))
+        supports.update(version, item_scores(old, store.keys), item_scores(new, store.keys))
+        if version:
+            assert len(partitions(new.inputFiles())) == 1
+            assert len(partitions(tmp_path.glob(f"*/*{version}-*/*/*.parquet"))) == 2
+    assert len(partitions(store.events().inputFiles())) == 12
+    # The third change has compacted its partition, and only that one.
+    assert len(new.inputFiles()) == 1
+    assert_rows(supports.table.read().select("support", "n_sids"), [(10.75, 40), (10.0, 40), (10.0, 40)])
+
+
 def test_versions_must_ascend(spark, tmp_path):
     table, rows = VersionedTable(spark, str(tmp_path), SCHEMA), local_table(spark, [("a", 1)], SCHEMA)
     table.replace(5, rows)
@@ -98,6 +127,18 @@ def test_small_deliveries_update_the_patterns_without_mining(spark, tmp_path, mo
         GrowingDatabase(spark, str(tmp_path), 3.0)
 
 
+def test_a_tenth_more_adds_and_drops_patterns_without_mining_the_history(spark, tmp_path, monkeypatch):
+    history = ["1:old"] * 42 + ["1:new;2:too"] * 28 + ["1:kept"] * 130
+    sequences, mined = samples.parse_sequences(*history, *["1:new;2:too"] * 20, prob=1.0), []
+    monkeypatch.setattr(maintenance, "mine", lambda *args: mined.append(args[0].n_sequences) or mine(*args))
+    database, rows = GrowingDatabase(spark, str(tmp_path), Threshold(0, one_in=5)), samples.item_rows(spark, sequences)
+    database.append(0, rows.where("sid < 200"))
+    changes = database.append(1, rows.where("sid >= 200")).select("pattern", "status").collect()
+    assert dict(changes) == {"old": "dropped", "kept": "kept", "new": "added", "too": "added", "new|too": "added"}
+    assert_rows(database.patterns.frequent(), listed(model.mine(sequences, 44)))
+    assert mined == [200, 20]
+
+
 def test_a_stopped_run_goes_on_after_its_last_finished_length(spark, tmp_path):
     sequences = samples.random_sequences(seed=10, n=20)
     database, state = samples.database(spark, sequences).stored(), str(tmp_path)

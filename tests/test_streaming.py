@@ -93,3 +93,9 @@ def test_a_restart_with_other_parameters_is_refused(spark, odd_dir, tmp_path):
     for watchlist, level in ((Watchlist(table.where("pattern_id > 3")), 0.9), (Watchlist(table), 0.5)):
         with pytest.raises(ValueError, match="other parameters"):
             observations.PatternAlerts(spark, str(tmp_path), watchlist, level)
+
+
+def test_a_restart_with_another_probability_is_refused(spark, tmp_path):
+    SequenceFilePatterns(spark, str(tmp_path), ONE_PERCENT, prob=0.8)
+    with pytest.raises(ValueError, match="other parameters"):
+        SequenceFilePatterns(spark, str(tmp_path), ONE_PERCENT, prob=0.5)
