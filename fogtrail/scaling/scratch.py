@@ -2,27 +2,30 @@
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 from urllib.parse import urlparse
 
 from pyspark.sql import DataFrame, Observation, Row, SparkSession
 from pyspark.sql import functions as F
 
+from fogtrail.sources.folders import temporary_folder
+
 
 def shared_folder(spark: SparkSession) -> str:
     """This application's folder below ``spark.checkpoint.dir``.
 
-    Only a single-machine session may leave the setting out; it then gets a temporary folder.
+    Without that setting it gets a new folder in the session's warehouse, which is removed when it ends. A
+    cluster whose warehouse is a local folder is refused.
     """
     context, folder = spark.sparkContext, spark.conf.get("spark.checkpoint.dir", None)
     current = context.getCheckpointDir()
     if folder and not (current and urlparse(folder).path.strip("./") in current):
         context.setCheckpointDir(folder)
     elif not current:
-        if not context.master.startswith("local"):
+        warehouse = spark.conf.get("spark.sql.warehouse.dir") or ""
+        if urlparse(warehouse).scheme in ("", "file") and not context.master.startswith("local"):
             raise ValueError("set spark.checkpoint.dir to a folder that every executor can reach")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="fogtrail-"))
+        context.setCheckpointDir(temporary_folder(spark, warehouse))
     return context.getCheckpointDir()
 
 

@@ -37,6 +37,15 @@ def publish_text(spark: SparkSession, name: str, text: str) -> None:
         raise OSError(f"could not publish {name}")
 
 
+def temporary_folder(spark: SparkSession, parent: str) -> str:
+    """Make a new folder in ``parent`` that is removed when the application ends."""
+    name = f"{parent}/_fogtrail-{uuid.uuid4().hex}"
+    system, path = _resolve(spark, name)
+    system.mkdirs(path)
+    system.deleteOnExit(path)
+    return name
+
+
 def pin_parameters(spark: SparkSession, folder: str, **parameters: Any) -> None:
     """Record the parameters that the state in ``folder`` is built with, and refuse any others from then on."""
     name, wanted = f"{folder}/_PARAMETERS", json.dumps(parameters, sort_keys=True, default=vars)

@@ -101,3 +101,10 @@ def test_a_cluster_must_name_a_shared_folder():
     cluster.sparkContext.master = "yarn"
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):
         shared_folder(cluster)
+
+
+def test_a_shared_warehouse_stands_in_for_a_missing_checkpoint_folder():
+    cluster = mock.Mock(**{"sparkContext.getCheckpointDir.return_value": None, "sparkContext.master": "yarn"})
+    cluster.conf = {"spark.sql.warehouse.dir": "hdfs://store/warehouse"}
+    shared_folder(cluster)
+    assert cluster.sparkContext.setCheckpointDir.call_args.args[0].startswith("hdfs://store/warehouse/_fogtrail-")
