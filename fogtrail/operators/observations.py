@@ -9,7 +9,7 @@ from fogtrail.functions.evaluation import double
 from fogtrail.functions.patterns import is_item_sql
 from fogtrail.functions.probability import DEFAULT_PROBABILITY, check_probability
 from fogtrail.operators.sequences import merge_events
-from fogtrail.scaling.distribution import join_side
+from fogtrail.scaling.distribution import broadcast_if_small, join_side
 
 # Spark orders NaN above every number, so the range checks reject it too.
 IS_USABLE = f"sid IS NOT NULL AND eid IS NOT NULL AND prob > 0 AND prob <= 1 AND {is_item_sql('item')}"
@@ -71,5 +71,5 @@ def fill_probabilities(rows: DataFrame, default: float = DEFAULT_PROBABILITY) ->
 def roll_up(rows: DataFrame, catalog: DataFrame, fallback: str = "other") -> DataFrame:
     """Replace each ``item`` by its ``category`` in the catalog, or by ``fallback`` if it has no usable one."""
     categories = catalog.where(is_item_sql("category")).select("item", "category")
-    listed = rows.join(categories, "item", "left")
+    listed = rows.join(broadcast_if_small(categories), "item", "left")
     return listed.withColumn("item", F.coalesce("category", F.lit(fallback))).drop("category")

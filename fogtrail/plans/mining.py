@@ -93,7 +93,8 @@ def mine_per_cohort(spark: SparkSession, data_dir: str) -> DataFrame:
 def mine_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     """The frequent patterns after rolling every item up to its catalog category."""
     rows = roll_up(observed_rows(spark, data_dir), read_table(spark, data_dir, "item_catalog"))
-    return mine(SequenceDatabase.from_rows(rows), Threshold(5, one_in=50), max_length=5).drop("length")
+    database = SequenceDatabase.from_rows(materialize(rows.select("sid", "eid", "item", "prob")))
+    return mine(database, Threshold(5, one_in=50), max_length=5).drop("length")
 
 
 def mine_fault_precursors(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from fogtrail.functions.patterns import is_item
 
@@ -11,8 +12,8 @@ def purchase_rows(orders: DataFrame, lineitem: DataFrame, part: DataFrame) -> Da
     """A sequence per customer, with an event per order day that holds the product types bought."""
     days = orders.selectExpr("o_orderkey AS l_orderkey", "o_custkey AS sid", "unix_date(to_date(o_orderdate)) AS eid")
     types = part.where(is_item("p_type")).selectExpr("p_partkey AS l_partkey", "p_type AS item")
-    bought = lineitem.join(types, "l_partkey").select("l_orderkey", "item").distinct()
-    return bought.join(days.dropna(), "l_orderkey").select("sid", "eid", "item")
+    bought = lineitem.join(types, "l_partkey").groupBy("l_orderkey").agg(F.collect_set("item").alias("items"))
+    return bought.join(days.dropna(), "l_orderkey").selectExpr("sid", "eid", "explode(items) AS item")
 
 
 def visit_rows(actions: DataFrame, slot_hours: int = 4) -> DataFrame:
