@@ -8,24 +8,27 @@ together first, and its suffixes are ordered there, by prefix-free parsing:
 2. Anchors are counted. One that recurs names a *family*: the place where it was first seen. A passage and all
    its copies thus go to one family in long stretches, which is the repetitive text that the parsing is made for.
 3. In each family's suffix order, equal windows are neighbours. Their bytes are compared, so hashes decide nothing.
-4. A very common anchor is dealt over several families. The windows that are first in theirs meet once more.
+4. The commoner a passage, the shorter the pieces of it that make a family. Only an anchor that is too common
+   by itself is dealt over several, and the windows that are first in theirs then meet once more.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fogtrail.llm.arrays import (
     GOLDEN_64,
     eight_bytes,
     flat_bytes,
+    hash_spans,
     list_array,
     mix,
     offsets_of,
@@ -44,15 +47,18 @@ from fogtrail.llm.frames import count_shares
 from fogtrail.llm.prefix_free import equal_runs, suffix_order
 from fogtrail.scaling.distribution import spread
 
-ANCHORS = "shard bigint, block bigint, keys binary, weights binary, pages binary"
+ANCHORS = "shard bigint, block bigint, keys binary, weights binary, lines binary"
 FAMILIES = "block bigint, anchors binary, families binary"
 STRETCHES = "family bigint, block bigint, start bigint, doc_id bigint, text binary"
-MARKS = "block bigint, doc_id bigint, window binary, spans binary"
+MARKS = "shard bigint, spans binary, claims binary"
 RESULT = "doc_id bigint, n_bytes bigint, spans array<struct<start: bigint, end: bigint>>, kept binary"
 
-PAGE_BYTES, TILE_BYTES, SORT_BYTES = 1 << 12, 1 << 14, 1 << 18
+TILE_BYTES, SORT_BYTES = 1 << 14, 1 << 18
 BLOCKS_PER_SHARD = 4
 
+# Places in a block are counted in lines. A family is named by up to 2 ** LINE_BITS consecutive ones.
+LINE_BYTES, LINE_BITS = 64, 6
+
 
 def remove_repeats(
     documents: DataFrame, min_bytes: int = 50, block_bytes: int = 1 << 21, crowd: int = 512
@@ -61,7 +67,7 @@ def remove_repeats(
 
     Returns per row ``doc_id``, ``n_bytes``, the maximal removed ``spans`` and the ``kept`` bytes, which need not
     be valid UTF-8. Matches never cross documents and are judged on the input. ``block_bytes`` and ``crowd``,
-    the occurrences of an anchor that one family takes, change only the cost.
+    the copies of a passage that one family takes whole, change only the cost.
 
     A null text is empty. Rows with the same ``doc_id`` all stay and take nothing from each other. A null id is
     neither earlier nor later than any. Other columns are ignored, and no rows give no rows.
@@ -78,10 +84,8 @@ def remove_repeats(
     with_families = blocks.cogroup(families.groupBy("block"))
     stretches = with_families.applyInArrow(lambda block, named: steps.cut_stretches(block, named), STRETCHES)
     marks = spread(stretches, ["family"]).sortWithinPartitions("family").mapInArrow(steps.mark_repeats, MARKS)
-    # A mark with a window holds only if another family saw that window earlier. Each sends it once per block.
-    rivals = Window.partitionBy("window", F.when(F.col("window").isNull(), F.xxhash64("block", "spans")))
-    marks = marks.withColumn("first_id", F.min("doc_id").over(rivals)).where("window IS NULL OR doc_id > first_id")
-    return blocks.cogroup(marks.select("block", "spans").groupBy("block")).applyInArrow(_cut_out, RESULT)
+    spans = marks.groupBy("shard").applyInArrow(lambda shard: steps.settle_claims(shard), "block bigint, spans binary")
+    return blocks.cogroup(spans.groupBy("block")).applyInArrow(_cut_out, RESULT)
 
 
 class _Block:
@@ -111,16 +115,16 @@ class _Steps:
         return runs[inside], runs[inside + 1], scale(hashes, self.n_shards) << 32 | hashes.astype(np.uint32)
 
     def list_anchors(self, rows: pa.Table) -> pa.Table:
-        """Per shard, a block's distinct anchors, with how much text each has and on which page it first is."""
+        """Per shard, a block's distinct anchors, with how much text each has and on which line it first is."""
         block = _Block(rows)
         starts, ends, anchors = self.anchor_runs(block)
         anchors, firsts, places = np.unique(anchors, return_index=True, return_inverse=True)
         weights = np.bincount(places, 1 + (ends - starts) // self.width)
         offsets = run_offsets(anchors >> 32)
-        cells = anchors.astype(np.uint32), weights.astype(np.uint32), (starts[firsts] // PAGE_BYTES).astype(np.uint16)
+        cells = anchors.astype(np.uint32), weights.astype(np.uint32), (starts[firsts] // LINE_BYTES).astype(np.uint16)
         shards = anchors[offsets[:-1]] >> 32
         columns = [shards, np.full(len(shards), block.number), *(pack(values, offsets) for values in cells)]
-        return pa.table(columns, ["shard", "block", "keys", "weights", "pages"])
+        return pa.table(columns, ["shard", "block", "keys", "weights", "lines"])
 
     def name_families(self, shard: pa.Table) -> pa.Table:
         """Tell each block the families of its recurring anchors. An odd family has only a share of its anchor."""
@@ -133,9 +137,10 @@ class _Steps:
         weights = np.bincount(run, unpack(shard["weights"], np.uint32)[0])[run]
         block, recurring = np.repeat(shard["block"].to_numpy(), np.diff(offsets)), np.flatnonzero(weights > 1)
         first = order[runs[run[recurring]]]
-        home = block[first] << 16 | unpack(shard["pages"], np.uint16)[0][first]
-        # Powers of two, so that the neighbouring anchors of a passage are dealt alike.
-        n_shares = 1 << np.ceil(np.log2(np.maximum(weights[recurring] / self.crowd, 1))).astype(np.int64)
+        # Halving, so that the neighbouring anchors of a passage are treated alike.
+        halvings = np.ceil(np.log2(np.maximum(weights[recurring] / self.crowd, 1))).astype(np.int64)
+        spare_bits, n_shares = np.maximum(LINE_BITS - halvings, 0), 1 << np.maximum(halvings - LINE_BITS, 0)
+        home = (block[first] << 16 | unpack(shard["lines"], np.uint16)[0][first] >> spare_bits) << 8 | halvings
         families = mix(mix(home) + (block[recurring] % n_shares).astype(np.uint64)) << 1 | (n_shares > 1)
         anchors, offsets = np.int64(shard["shard"][0].as_py() << 32) | keys[recurring], run_offsets(block[recurring])
         columns = [block[recurring][offsets[:-1]], pack(anchors, offsets), pack(families, offsets)]
@@ -156,27 +161,53 @@ class _Steps:
         return pa.table(columns, ["family", "block", "start", "doc_id", "text"])
 
     def mark_repeats(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """The ``spans`` to remove, as block, start and end. Those that come with ``claims`` may yet be spared."""
         for stretches in _whole_families(batches):
             data, offsets = flat_bytes(stretches["text"])
             family, block, start, doc_id = (column.to_numpy() for column in stretches.columns[:4])
             ordered = suffix_order(data, ranges(offsets[:-1], np.diff(offsets) - self.width + 1), self.width)
             runs, stretch = equal_runs(data, ordered, self.width), owners(offsets)[ordered]
             is_repeat = doc_id[stretch] > np.repeat(np.minimum.reduceat(doc_id[stretch], runs[:-1]), np.diff(runs))
-            to_block = start - offsets[:-1]
+
+            def in_blocks(starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+                at = owner_at(offsets, starts)
+                shift = start[at] - offsets[at]
+                return np.column_stack([block[at], starts + shift, ends + shift]).astype(np.uint32)
 
             is_marked = np.zeros(len(data), bool)
             is_marked[ordered[is_repeat]] = True
             starts, ends = true_runs(is_marked, offsets)
-            at = owner_at(offsets, starts)
-            spans, firsts = _gather_spans(starts + to_block[at], ends + self.width - 1 + to_block[at], block[at])
-            yield _marks(block[at[firsts]], doc_id[at[firsts]], pa.nulls(len(firsts), pa.binary()), spans)
-
-            unsure = np.flatnonzero(~is_repeat & (family & 1 == 1)[stretch])
-            starts, at = ordered[unsure], stretch[unsure]
-            placed = starts + to_block[at]
-            spans, firsts = _gather_spans(placed, placed + self.width, block[at], owner_at(runs, unsure))
-            windows = take_spans(data, starts[firsts], starts[firsts] + self.width)
-            yield _marks(block[at[firsts]], doc_id[at[firsts]], windows, spans)
+            spans = in_blocks(starts, ends + self.width - 1)
+            shards, cells = _deal(spans, spans[:, 0] // BLOCKS_PER_SHARD)
+            yield pa.record_batch({"shard": shards, "spans": cells, "claims": pa.nulls(len(shards), pa.binary())})
+            if len(unsure := np.flatnonzero(~is_repeat & (family & 1 == 1)[stretch])):
+                starts, equal = ordered[unsure], run_offsets(owner_at(runs, unsure))
+                yield self._claim(data, starts, equal, doc_id[stretch[unsure]], in_blocks(starts, starts + self.width))
+
+    def settle_claims(self, marks: pa.Table) -> pa.Table:
+        """Per block, the spans without a claim and those whose window another family saw earlier."""
+        sure, claimed = (marks.filter(test(marks["claims"])) for test in (pc.is_null, pc.is_valid))
+        claims = unpack(claimed["claims"], self._claim_type())[0]
+        window = pack(claims["window"], np.arange(len(claims) + 1)).dictionary_encode().indices.to_numpy()
+        first_id = np.full(len(claims), np.iinfo(np.int64).max)
+        np.minimum.at(first_id, window, claims["doc_id"])
+        is_lost = np.repeat(claims["doc_id"] > first_id[window], claims["n_spans"])
+        spans = np.vstack([_spans(sure), _spans(claimed)[is_lost]])
+        return pa.table(list(_deal(spans, spans[:, 0])), ["block", "spans"])
+
+    def _claim(
+        self, data: np.ndarray, starts: np.ndarray, equal: np.ndarray, doc_ids: np.ndarray, spans: np.ndarray
+    ) -> pa.RecordBatch:
+        """One claim to be first for each run of ``equal`` windows, sent to the shard of its hash."""
+        firsts, claims = starts[equal[:-1]], np.empty(len(equal) - 1, self._claim_type())
+        claims["window"] = data[firsts[:, None] + np.arange(self.width)].ravel().view(claims.dtype["window"])
+        claims["doc_id"], claims["n_spans"] = doc_ids[equal[:-1]], np.diff(equal)
+        shard = scale(hash_spans(data, firsts, firsts + self.width), self.n_shards)
+        shards, cells = _deal(spans, np.repeat(shard, np.diff(equal)))
+        return pa.record_batch({"shard": shards, "spans": cells, "claims": _deal(claims, shard)[1]})
+
+    def _claim_type(self) -> np.dtype:
+        return np.dtype([("window", f"V{self.width}"), ("doc_id", "<i8"), ("n_spans", "<i4")])
 
 
 def _smallest_hashes(data: np.ndarray, width: int) -> np.ndarray:
@@ -207,20 +238,21 @@ def _whole_families(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
     yield from rest
 
 
-def _gather_spans(starts: np.ndarray, ends: np.ndarray, *keys: np.ndarray) -> tuple[pa.Array, np.ndarray]:
-    """One cell of start and end pairs per distinct key, and for each cell the index of a span in it."""
-    order = np.lexsort(keys)
-    runs = run_offsets(*(key[order] for key in keys))
-    return pack(np.column_stack([starts, ends])[order].astype(np.uint32).ravel(), 2 * runs), order[runs[:-1]]
+def _deal(records: np.ndarray, targets: np.ndarray) -> tuple[np.ndarray, pa.Array]:
+    """The distinct targets, and for each a cell with its records in their order."""
+    order = np.argsort(targets, kind="stable")
+    offsets = run_offsets(targets[order])
+    cells = pack(records[order].ravel(), offsets * math.prod(records.shape[1:]))
+    return targets[order[offsets[:-1]]].astype(np.int64), cells
 
 
-def _marks(*columns) -> pa.RecordBatch:
-    return pa.record_batch(list(columns), ["block", "doc_id", "window", "spans"])
+def _spans(rows: pa.Table) -> np.ndarray:
+    return unpack(rows["spans"], np.uint32)[0].reshape(-1, 3)
 
 
 def _cut_out(rows: pa.Table, marks: pa.Table) -> pa.Table:
     block = _Block(rows)
-    starts, ends = np.sort(unpack(marks["spans"], np.uint32)[0].astype(np.int64).reshape(-1, 2), axis=0).T
+    starts, ends = np.sort(_spans(marks)[:, 1:].astype(np.int64), axis=0).T
     starts[1:] = np.maximum(starts[1:], ends[:-1])
     is_removed = np.zeros(len(block.data), bool)
     is_removed[ranges(starts, ends - starts)] = True
