@@ -18,6 +18,10 @@ def run_sql(statement: str, data_dir: str) -> list[tuple]:
         return connection.sql(statement).fetchall()
 
 
+def columns_of(frame: DataFrame) -> str:
+    return ", ".join(map(" ".join, frame.dtypes))
+
+
 def assert_rows(actual: DataFrame | Iterable, expected: DataFrame | Iterable) -> None:
     got, wanted = _sorted(actual), _sorted(expected)
     for row, other in zip(got, wanted):

@@ -6,7 +6,8 @@ import pytest
 
 from fogtrail.plans import equivalent_sql, indexing, items, learning, mining, preparation, results, scoring
 from tests import samples
-from tests.comparing import assert_rows, run_sql
+from tests.columns import COLUMNS
+from tests.comparing import assert_rows, columns_of, run_sql
 from tests.expected import Expected
 
 QUERIES = {
@@ -28,12 +29,16 @@ def empty_dir(tmp_path_factory):
 def test_query_matches_the_model_and_its_sql(spark, odd_dir, expected, split_gateway, name):
     wanted = list(getattr(expected, name)())
     assert wanted
-    found = QUERIES[name](spark, odd_dir).collect()
+    result = QUERIES[name](spark, odd_dir)
+    assert columns_of(result) == COLUMNS[name]
+    found = result.collect()
     assert_rows(found, wanted)
     if hasattr(equivalent_sql, name.upper()):
         assert_rows(found, run_sql(getattr(equivalent_sql, name.upper()), odd_dir))
 
 
 @pytest.mark.parametrize("name", QUERIES)
-def test_query_runs_on_empty_tables(spark, empty_dir, name):
-    assert QUERIES[name](spark, empty_dir).count() == (3 if name == "estimate_pair_volume" else 0)
+def test_query_runs_on_empty_tables_and_has_its_columns(spark, empty_dir, name):
+    result = QUERIES[name](spark, empty_dir)
+    assert columns_of(result) == COLUMNS[name]
+    assert result.count() == (3 if name == "estimate_pair_volume" else 0)
