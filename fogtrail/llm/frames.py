@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from typing import Any
 
 import pyarrow as pa
@@ -29,6 +29,11 @@ def text_function(compute: Callable[[pa.Array], pa.Array], returns: str, slice_b
     return lambda column: function(text_of(column))
 
 
+def in_slices(batches: Iterator[pa.RecordBatch], slice_bytes: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches with about ``slice_bytes`` of ``text`` each."""
+    return (batch[rows] for batch in batches for rows in slices(batch["text"], slice_bytes))
+
+
 def per_worker(spark: SparkSession, value: Any, build: Callable[[Any], Any]) -> Callable[[], Any]:
     """Broadcast plain data of bounded size. The returned function gives ``build(value)``, built once per worker."""
     shared = spark.sparkContext.broadcast({"value": value})

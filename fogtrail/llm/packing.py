@@ -10,8 +10,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from fogtrail.llm.arrays import pack, ranges, slices
-from fogtrail.llm.frames import text_of
+from fogtrail.llm.arrays import pack, ranges
+from fogtrail.llm.frames import in_slices, text_of
 from fogtrail.llm.packing_plan import Plan, plan_sequences
 from fogtrail.llm.tokenizing import ENCODE_BYTES, shared_encoder
 from fogtrail.scaling.distribution import broadcast_if_small, local_table
@@ -32,7 +32,7 @@ def cut_pieces(documents: DataFrame, tokenizer_path: str, end_id: int, capacity:
     encoder = shared_encoder(documents.sparkSession, tokenizer_path, end_id)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in (batch[part] for batch in batches for part in slices(batch["text"], ENCODE_BYTES)):
+        for rows in in_slices(batches, ENCODE_BYTES):
             ids, offsets = encoder().encode(rows["text"])
             n_tokens = np.diff(offsets)
             n_pieces = -(-n_tokens // capacity)

@@ -25,9 +25,9 @@ from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fogtrail.llm.arrays import offsets_of, pack, run_offsets, slices
+from fogtrail.llm.arrays import offsets_of, pack, run_offsets
 from fogtrail.llm.elias_fano import EliasFano
-from fogtrail.llm.frames import text_of
+from fogtrail.llm.frames import in_slices, text_of
 from fogtrail.llm.tokenizing import ENCODE_BYTES, TOKEN_ID, Encoder, shared_encoder
 from fogtrail.scaling.distribution import ROW_OVERHEAD_BYTES, broadcast_if_small, local_table
 from fogtrail.scaling.scratch import materialize
@@ -155,7 +155,7 @@ def _encoded_shards(
     batches: Iterator[pa.RecordBatch], encoder: Callable[[], Encoder], shard_tokens: int
 ) -> Iterator[tuple[pa.Array, np.ndarray, np.ndarray]]:
     """The ``doc_id`` values, ids and document lengths of consecutive shards."""
-    pieces = (batch[part] for batch in batches for part in slices(batch["text"], min(ENCODE_BYTES, shard_tokens)))
+    pieces = in_slices(batches, min(ENCODE_BYTES, shard_tokens))
     for first in pieces:
         doc_ids, ids, lengths = [], [], []
         for rows in itertools.chain([first], pieces):

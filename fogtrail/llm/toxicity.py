@@ -2,22 +2,27 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fogtrail.llm.arrays import pack, unpack
 from fogtrail.llm.boosting import Boosting, CalibratedForest
-from fogtrail.llm.frames import text_function, text_of
-from fogtrail.llm.toxicity_features import FEATURES, TERMS, TIERS, Lexicon, distinct_terms, feature_table
-from fogtrail.scaling.distribution import join_side, totals, union_all
+from fogtrail.llm.frames import in_slices, text_function, text_of
+from fogtrail.llm.toxicity_features import FEATURES, TIERS, Lexicon, distinct_terms, feature_table
+from fogtrail.scaling.distribution import join_side, totals
 from fogtrail.scaling.scratch import materialize_with_totals
 
-N_FOLDS = 4
-MIN_TOXIC_TEXTS = 2
+# Lexicons leave out one fold each. Forests cost more, so each leaves out several.
+N_FOLDS, N_FORESTS = 8, 4
+
+# The least evidence for a term: toxic texts that hold it, and its forms summed over them.
+MIN_TOXIC_TEXTS, MIN_TOXIC_FORMS = 2, 6
 
 
 @dataclass(frozen=True)
@@ -45,13 +50,10 @@ class ToxicityModel:
         """
         examples = _examples(documents, labels, max_rows)
         *held_out_lexicons, lexicon = _learn_lexicons(examples, max_terms)
-        described = union_all(
-            examples.where(F.col("fold") == fold).select("toxic", "fold", "hash", _features(others).alias("features"))
-            for fold, others in enumerate(held_out_lexicons)
-        )
-        rows = described.toArrow().sort_by("hash")
+        rows = _describe(examples, held_out_lexicons).toArrow().sort_by("hash")
         table = unpack(rows["features"], np.float64)[0].reshape(-1, len(FEATURES))
-        return cls(lexicon, CalibratedForest.fit(table, rows["toxic"].to_numpy(), rows["fold"].to_numpy(), boosting))
+        folds = rows["fold"].to_numpy() % N_FORESTS
+        return cls(lexicon, CalibratedForest.fit(table, rows["toxic"].to_numpy(), folds, boosting))
 
     def probability(self, text: Column | str = "text") -> Column:
         """How likely the whole text is toxic. A null text is scored as an empty one."""
@@ -95,9 +97,14 @@ def _learn_lexicons(examples: DataFrame, max_terms: int) -> list[Lexicon]:
         n_clean, n_toxic = (sum(n for fold, toxic, n in sizes if fold != left_out and toxic == y) for y in (0, 1))
         clean, toxic = (F.when((F.col("fold") != left_out) & (F.col("toxic") == y), F.col("forms")) for y in (0, 1))
         ratio = F.sum(toxic) / (F.zeroifnull(F.sum(clean)) + 1) * (n_clean / max(n_toxic, 1))
-        return F.when(F.count(toxic) >= MIN_TOXIC_TEXTS, ratio).otherwise(0)
+        return F.when((F.count(toxic) >= MIN_TOXIC_TEXTS) & (F.sum(toxic) >= MIN_TOXIC_FORMS), ratio).otherwise(0)
+
+    def list_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in in_slices(batches):
+            text, terms = distinct_terms(rows["text"])
+            yield pa.record_batch({"fold": rows["fold"].take(text), "toxic": rows["toxic"].take(text), **terms})
 
-    terms = examples.select("fold", "toxic", F.inline(text_function(distinct_terms, TERMS)("text")))
+    terms = examples.mapInArrow(list_terms, "fold bigint, toxic int, is_stem boolean, term binary, forms bigint")
     rated = terms.groupBy("is_stem", "term").agg(F.array(*map(factor, range(N_FOLDS + 1))).alias("factors"))
     telling = rated.where(F.array_max("factors") >= TIERS[0]).orderBy(F.array_max("factors").desc(), "is_stem", "term")
     learned = [({}, {}) for _ in range(N_FOLDS + 1)]
@@ -108,8 +115,15 @@ def _learn_lexicons(examples: DataFrame, max_terms: int) -> list[Lexicon]:
     return [Lexicon(*tables) for tables in learned]
 
 
-def _features(lexicon: Lexicon) -> Column:
-    def describe(texts: pa.Array) -> pa.Array:
-        return pack(feature_table(texts, lexicon).ravel(), np.arange(len(texts) + 1) * len(FEATURES))
+def _describe(examples: DataFrame, lexicons: list[Lexicon]) -> DataFrame:
+    """Replace each example's ``text`` by its ``features`` under the lexicon for its fold."""
+
+    def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in in_slices(batches):
+            for fold in pc.unique(batch["fold"]):
+                rows = batch.filter(pc.equal(batch["fold"], fold))
+                table = feature_table(rows["text"], lexicons[fold.as_py()])
+                features = pack(table.ravel(), np.arange(len(rows) + 1) * len(FEATURES))
+                yield rows.select(["hash", "toxic", "fold"]).append_column("features", features)
 
-    return text_function(describe, "binary")("text")
+    return examples.mapInArrow(describe, "hash bigint, toxic int, fold bigint, features binary")

@@ -9,18 +9,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from fogtrail.llm.arrays import (
-    find,
-    flat_bytes,
-    hash_spans,
-    is_one_of,
-    list_array,
-    mix,
-    owners,
-    struct_array,
-    take_spans,
-    translate,
-)
+from fogtrail.llm.arrays import find, flat_bytes, hash_spans, is_one_of, mix, owner_at, owners, take_spans, translate
 from fogtrail.llm.words import Words
 
 # Common English abuse, by kind. Other words and languages are learned from the labels.
@@ -44,13 +33,14 @@ TIERS = (8, 24, 72, 216, 648)
 # Stems are the starts of longer words. They carry what is learned about a word over to its other forms.
 STEM_BYTES = (4, 5, 6, 7)
 
-NEAR_WORDS, BURST_WORDS = 3, 50
-TERMS = "array<struct<is_stem: boolean, term: binary, forms: bigint>>"
+NEAR_WORDS, BURST_WORDS = 3, 100
 
 LEXICONS = (*SEED_LEXICONS, *(f"{unit}_{tier}" for unit in ("word", "term") for tier in TIERS), "second_person")
+
+# Of features that split equally well the trees take the first, so stricter tiers come before looser ones.
 FEATURES = (
-    *(f"{lexicon}_{measure}" for lexicon in LEXICONS for measure in ("count", "density")),
-    *("abuse_near_second_person", "abuse_burst", "disguised_abuse", "disguise_rate", "stretch_rate"),
+    *(f"{lexicon}_{measure}" for lexicon in reversed(LEXICONS) for measure in ("burst", "density")),
+    *("abuse_near_second_person", "disguised_abuse", "disguise_rate", "stretch_rate"),
     *("spaced_letter_rate", "capital_rate", "exclamation_rate", "punctuation_rate", "n_words"),
 )
 
@@ -63,20 +53,22 @@ def split_words(texts: pa.Array) -> tuple[Words, np.ndarray]:
     return Words(plain, words.starts, words.ends, words.offsets), disguised
 
 
-def distinct_terms(texts: pa.Array) -> pa.Array:
-    """For each text, its distinct words and stems as ``TERMS``. ``forms`` counts the distinct words behind a term."""
+def distinct_terms(texts: pa.Array) -> tuple[np.ndarray, dict]:
+    """One row per text and distinct word or stem: the text's number, and ``is_stem``, ``term`` and ``forms``.
+
+    ``forms`` counts the distinct words behind the term.
+    """
     words, _ = split_words(texts)
-    salt = mix(owners(words.offsets))
+    text = owners(words.offsets)
+    salt = mix(text)
     distinct = np.unique(words.hashes() + salt, return_index=True)[1]
     found = [(distinct, words.ends[distinct], np.ones_like(distinct))]
     for longer, ends, hashes in _stems(words, distinct):
         _, firsts, forms = np.unique(hashes + salt[longer], return_index=True, return_counts=True)
         found.append((longer[firsts], ends[firsts], forms))
     word, ends, forms = np.concatenate(found, axis=1)
-    order = np.argsort(word)
-    terms = take_spans(words.data, words.starts[word[order]], ends[order])
-    listed = struct_array(is_stem=order >= len(distinct), term=terms, forms=forms[order])
-    return list_array(listed, np.searchsorted(word[order], words.offsets))
+    terms = take_spans(words.data, words.starts[word], ends)
+    return text[word], {"is_stem": np.arange(len(word)) >= len(distinct), "term": terms, "forms": forms}
 
 
 def _stems(words: Words, chosen: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
@@ -144,27 +136,29 @@ def _word_features(words: Words, disguised_bytes: np.ndarray, flags: np.ndarray)
     def rate(chosen: np.ndarray) -> np.ndarray:
         return count(chosen) / np.maximum(n_words, 1)
 
+    def around(chosen: np.ndarray, others: np.ndarray, reach: int) -> np.ndarray:
+        text = owner_at(words.offsets, chosen)
+        first = np.maximum(chosen - reach, words.offsets[text])
+        end = np.minimum(chosen + reach + 1, words.offsets[text + 1])
+        return np.searchsorted(others, end) - np.searchsorted(others, first)
+
+    def burst(chosen: np.ndarray) -> np.ndarray:
+        """The most within one passage. Unlike a density or a count, it ignores how long the rest of the text is."""
+        most = np.zeros(len(n_words), np.int64)
+        np.maximum.at(most, owner_at(words.offsets, chosen), around(chosen, chosen, BURST_WORDS // 2))
+        return most
+
     listed = np.flatnonzero(flags)
     members = {name: listed[flags[listed] >> bit & 1 > 0] for bit, name in enumerate(LEXICONS)}
     abuse = listed[flags[listed] != 1 << LEXICONS.index("second_person")]
-    text = np.repeat(np.arange(len(n_words)), count(abuse))
-
-    def around_abuse(others: np.ndarray, reach: int) -> np.ndarray:
-        first = np.maximum(abuse - reach, words.offsets[text])
-        end = np.minimum(abuse + reach + 1, words.offsets[text + 1])
-        return np.searchsorted(others, end) - np.searchsorted(others, first)
-
-    burst = np.zeros(len(n_words), np.int64)
-    np.maximum.at(burst, text, around_abuse(abuse, BURST_WORDS // 2))
     lengths = words.ends - words.starts
     touched, n_disguises = np.unique(np.searchsorted(words.ends, disguised_bytes, "right"), return_counts=True)
     disguised = touched[2 * n_disguises <= lengths[touched] + 1]
     is_single = lengths == 1
     return {
-        **{f"{name}_count": count(chosen) for name, chosen in members.items()},
+        **{f"{name}_burst": burst(chosen) for name, chosen in members.items()},
         **{f"{name}_density": rate(chosen) for name, chosen in members.items()},
-        "abuse_near_second_person": count(abuse[around_abuse(members["second_person"], NEAR_WORDS) > 0]),
-        "abuse_burst": burst,
+        "abuse_near_second_person": count(abuse[around(abuse, members["second_person"], NEAR_WORDS) > 0]),
         "disguised_abuse": count(np.intersect1d(abuse, disguised)),
         "disguise_rate": rate(disguised),
         "spaced_letter_rate": rate(_triples(is_single[2:] & is_single[1:-1] & is_single[:-2], words.offsets)),
