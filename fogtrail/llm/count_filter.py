@@ -3,6 +3,9 @@
 A key whose count reaches level ``j`` of a geometric scale is inserted once for each of the levels ``1..j``.
 Reading a count means probing level after level until one is absent. Keys are not stored, and since most
 n-grams are rare, most take a single insertion. A false positive can raise a count; nothing can lower one.
+
+A key's high half picks its shard, and within a shard only the low half is used. In a shard of a million keys that
+confuses far fewer of them than false positives do.
 """
 
 from __future__ import annotations
@@ -52,7 +55,7 @@ class CountFilter:
 
 def _probe(keys: np.ndarray, level: int) -> tuple[np.ndarray, np.ndarray]:
     """A hash that picks a word, and the bits within it. Keeping them in one word costs one memory access."""
-    hashes = mix(keys + np.uint64(level))
+    hashes = mix(keys.astype(np.uint32) | np.uint64(level << 32))
     masks = np.zeros(len(keys), np.uint64)
     for bit in range(BITS_SET):
         masks |= np.uint64(1) << (hashes >> 6 * bit & 63)

@@ -7,6 +7,7 @@ counts are kept beside the filter, as a baseline to hold the model against. Word
 
 from __future__ import annotations
 
+import itertools
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
@@ -32,7 +33,7 @@ from fogtrail.llm.arrays import (
     unpack,
 )
 from fogtrail.llm.count_filter import CountFilter, build_shard
-from fogtrail.llm.frames import count_shares, per_worker, text_of
+from fogtrail.llm.frames import count_shares, in_slices, per_worker, text_of
 from fogtrail.scaling.distribution import spread
 from fogtrail.scaling.scratch import materialize_with_totals
 
@@ -101,11 +102,12 @@ class LanguageModel:
         n_shards = count_shares(texts, shard_bytes)
 
         def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for part in (batch["text"][rows] for batch in batches for rows in slices(batch["text"], COUNT_BYTES)):
+            for part in (batch["text"] for batch in in_slices(batches, COUNT_BYTES)):
                 keys = np.hstack([ngram_keys(part[rows], order)[0] for rows in slices(part)])
                 for is_word, chosen in ((True, keys[0]), (False, keys[1:])):
                     distinct, counts = np.unique(chosen, return_counts=True)
                     shard, offsets = _by_shard(distinct, n_shards)
+                    distinct = distinct if is_word else distinct.astype(np.uint32)
                     cells = {"keys": pack(distinct, offsets), "counts": pack(counts.astype(np.uint32), offsets)}
                     yield pa.record_batch({"shard": shard, "is_word": np.full(len(shard), is_word), **cells})
 
@@ -131,24 +133,34 @@ class LanguageModel:
         return self._score_nearby(rows) if self.n_bytes <= broadcast_bytes else self._score_by_shard(rows)
 
     def _score_nearby(self, rows: DataFrame) -> DataFrame:
-        look_up, scorer = per_worker(rows.sparkSession, self._fetch(), lambda arrays: _look_up(*arrays)), self.scorer
+        look_up, scorer = self._broadcast(), self.scorer
 
         def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            return (scorer.scores(batch[part], look_up()) for batch in batches for part in slices(batch["text"]))
+            return (scorer.scores(batch, look_up()) for batch in in_slices(batches))
 
         return rows.mapInArrow(score, SCORES)
 
-    def _fetch(self) -> list[np.ndarray]:
-        """All shards side by side, filled in a few at a time so that they are held only once."""
-        sizes = np.zeros((3, self.n_shards), np.int64)
-        for shard, *lengths in self.shards.select("shard", *map(F.length, ("bits", "words", "counts"))).collect():
-            sizes[:, shard] = lengths
-        offsets = [offsets_of(lengths // 8) for lengths in sizes]
-        arrays = [np.empty(ends[-1], np.uint64) for ends in offsets]
-        for shard, *cells, _ in self.shards.coalesce(self.n_bytes // FETCH_BYTES + 1).toLocalIterator():
-            for array, ends, cell in zip(arrays, offsets, cells):
-                array[ends[shard] : ends[shard + 1]] = np.frombuffer(cell, np.uint64)
-        return [*arrays, offsets[0]]
+    def _broadcast(self) -> Callable[[], LookUp]:
+        """Send the shards out a few at a time. Only the workers hold them all, side by side and once."""
+        spark, sizes = self.shards.sparkSession, np.zeros((3, self.n_shards), np.int64)
+        cells = self.shards.select("shard", "bits", "words", "counts")
+        n_lots, lots = self.n_bytes // FETCH_BYTES + 1, []
+        for lot in itertools.batched(cells.coalesce(n_lots).toLocalIterator(), self.n_shards // n_lots + 1):
+            lots.append(spark.sparkContext.broadcast(list(map(tuple, lot))))
+            for shard, *parts in lot:
+                sizes[:, shard] = [len(part) // 8 for part in parts]
+        types = np.uint64, np.uint64, np.min_scalar_type(self.scorer.n_tokens)
+
+        def assemble(offsets: list[np.ndarray]) -> LookUp:
+            arrays = [np.empty(ends[-1], dtype) for ends, dtype in zip(offsets, types)]
+            for lot in lots:
+                while lot.value:
+                    shard, *parts = lot.value.pop()
+                    for array, ends, part in zip(arrays, offsets, parts):
+                        array[ends[shard] : ends[shard + 1]] = np.frombuffer(part, np.uint64)
+            return _look_up(*arrays, offsets[0])
+
+        return per_worker(spark, list(map(offsets_of, sizes)), assemble)
 
     def _score_by_shard(self, rows: DataFrame) -> DataFrame:
         scorer, n_shards = self.scorer, self.n_shards
@@ -192,11 +204,12 @@ def _by_shard(sorted_keys: np.ndarray, n_shards: int) -> tuple[np.ndarray, np.nd
 
 
 def _build(sums: pa.Table) -> pa.Table:
-    def total(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-        keys, places = np.unique(unpack(rows["keys"], np.uint64)[0], return_inverse=True)
+    def total(chosen: pa.ChunkedArray, key_type: type) -> tuple[np.ndarray, np.ndarray]:
+        rows = sums.filter(chosen)
+        keys, places = np.unique(unpack(rows["keys"], key_type)[0], return_inverse=True)
         return keys, np.bincount(places, unpack(rows["counts"], np.uint32)[0]).astype(np.int64)
 
-    words, longer = total(sums.filter(sums["is_word"])), total(sums.filter(pc.invert(sums["is_word"])))
+    words, longer = total(sums["is_word"], np.uint64), total(pc.invert(sums["is_word"]), np.uint32)
     bits = build_shard(*map(np.concatenate, zip(words, longer)))
     cells = {"bits": [bits.tobytes()], "words": [words[0].tobytes()], "counts": [words[1].tobytes()]}
     return pa.table({"shard": sums["shard"][:1], **cells, "n_tokens": [words[1].sum()]})
