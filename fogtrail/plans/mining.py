@@ -18,6 +18,7 @@ from fogtrail.operators.records import record_faults, tidy_records
 from fogtrail.operators.sequences import SequenceDatabase, merge_events
 from fogtrail.operators.sessions import number_sessions
 from fogtrail.plans.inputs import FREQUENT, observed_rows, observed_sequences
+from fogtrail.scaling.distribution import concurrently
 from fogtrail.scaling.scratch import materialize, scratch_path
 from fogtrail.sources.histories import purchase_rows
 from fogtrail.sources.tables import read_checked_table, read_table
@@ -38,8 +39,13 @@ def mine_observations_by_index(spark: SparkSession, data_dir: str) -> DataFrame:
 def mine_sequence_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """The frequent patterns of nested sequences whose events each carry their own probability."""
     records = read_checked_table(spark, data_dir, "sequence_records", spread=True)
-    record_faults(records).write.parquet(scratch_path(spark, "quarantine"))
-    return mine(SequenceDatabase.from_sequences(tidy_records(records), ["record_id"]), FREQUENT).drop("length")
+    quarantine = scratch_path(spark, "quarantine")
+    database, _ = concurrently(
+        spark,
+        lambda: SequenceDatabase.from_sequences(tidy_records(records), ["record_id"]),
+        lambda: record_faults(records).write.parquet(quarantine),
+    )
+    return mine(database, FREQUENT).drop("length")
 
 
 def mine_resume_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
