@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
+import itertools
 import os
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from pathlib import Path
 
 import numpy as np
@@ -19,7 +20,11 @@ from fogtrail.llm.frames import per_worker
 TOKEN_ID = np.dtype("<u4")
 
 ENCODE_BYTES = 1 << 22
-CACHED_WORDS, ASKED_AT_ONCE = 1_000_000, 256
+CACHED_WORDS, ASKED_AT_ONCE = 1_000_000, 64
+
+# Between any two such words there is a cut, so they can be encoded as one text, which is the cheapest way.
+PLAIN_WORD = r"^ .*[!-~\x{c0}-\x{7ff}]$"
+
 PROBE = "It's a  test of the\n\n split , e.g. at 12 345 café ́ Σ   in the end.\nNew York...  "
 
 
@@ -48,15 +53,15 @@ class Encoder:
         self._tokenizer.encode_special_tokens = True
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._end_id, self._cache = end_id, _WordCache(self._ask, cached_words)
-        self._cuts_words = self._by_word(pa.array([PROBE]))[0].tolist() == self._ask([PROBE])[0].as_py()
+        self._end_id, self._cache = end_id, _WordCache(self._ask_words, cached_words)
+        self._cuts_words = self._by_word(pa.array([PROBE]))[0].tolist() == self._encode_apart([PROBE])[0]
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all ``texts`` and their offsets."""
         if self._cuts_words:
             ids, offsets = self._by_word(texts)
         else:
-            whole = self._ask(texts.to_pylist())
+            whole = _in_lots(texts.to_pylist(), self._encode_apart)
             ids, offsets = whole.values.to_numpy(), whole.offsets.to_numpy()
         return np.insert(ids, offsets[1:], self._end_id), offsets + np.arange(len(offsets))
 
@@ -67,23 +72,29 @@ class Encoder:
         ids = self._cache.look_up(coded.dictionary).take(coded.indices)
         return ids.values.to_numpy(), ids.offsets.to_numpy()[np.searchsorted(cuts, offsets)]
 
-    def _ask(self, texts: list[str]) -> pa.ListArray:
-        """Each text's own ids. As parts of one pre-split input they cost far less than as inputs of their own."""
-        ids, owner = [np.zeros(0, TOKEN_ID)], [np.zeros(0, np.int64)]
-        for first in range(0, len(texts), ASKED_AT_ONCE):
-            parts = texts[first : first + ASKED_AT_ONCE]
-            encoding = self._tokenizer.encode(parts, is_pretokenized=True, add_special_tokens=False)
-            ids.append(np.array(encoding.ids, TOKEN_ID))
-            owner.append(np.array(encoding.word_ids, np.int64) + first)
-        return list_array(np.concatenate(ids), offsets_of(np.bincount(np.concatenate(owner), minlength=len(texts))))
+    def _ask_words(self, words: pa.Array) -> pa.ListArray:
+        words = words.cast(pa.string())
+        is_plain = pc.match_substring_regex(words, PLAIN_WORD).to_numpy(zero_copy_only=False)
+        plain, others = words.filter(is_plain).to_pylist(), words.filter(~is_plain).to_pylist()
+        ids = pa.concat_arrays([_in_lots(others, self._encode_apart), _in_lots(plain, self._encode_joined)])
+        return ids.take(np.argsort(np.argsort(is_plain, kind="stable")))
+
+    def _encode_apart(self, texts: list[str]) -> tuple[list[int], Sequence[int]]:
+        encoding = self._tokenizer.encode(texts, is_pretokenized=True, add_special_tokens=False)
+        return encoding.ids, encoding.word_ids
+
+    def _encode_joined(self, words: list[str]) -> tuple[list[int], Sequence[int]]:
+        encoding = self._tokenizer.encode("".join(words), add_special_tokens=False)
+        ends = list(itertools.accumulate(map(len, words)))
+        return encoding.ids, np.searchsorted(ends, [start for start, _ in encoding.offsets], "right")
 
 
 class _WordCache:
     """The ids of up to about ``limit`` words. A hash finds a word's entry, and its bytes confirm it."""
 
-    def __init__(self, ask: Callable[[list[str]], pa.ListArray], limit: int) -> None:
+    def __init__(self, ask: Callable[[pa.Array], pa.ListArray], limit: int) -> None:
         self._ask, self._limit = ask, limit
-        self._words, self._ids = pa.array([], pa.binary()), ask([])
+        self._words, self._ids = pa.array([], pa.binary()), pa.array([], pa.list_(pa.uint32()))
         self._hashes, self._entries = np.zeros(0, np.uint64), np.zeros(0, np.int32)
 
     def look_up(self, words: pa.Array) -> pa.ListArray:
@@ -108,7 +119,17 @@ class _WordCache:
         self._hashes = np.insert(self._hashes, places, sorted_hashes)
         self._entries = np.insert(self._entries, places, entries)
         self._words = pa.concat_arrays([self._words, words])
-        self._ids = pa.concat_arrays([self._ids, self._ask(words.cast(pa.string()).to_pylist())])
+        self._ids = pa.concat_arrays([self._ids, self._ask(words)])
+
+
+def _in_lots(texts: list[str], encode: Callable) -> pa.ListArray:
+    """Each text's ids. ``encode`` takes several texts and returns their ids and, for each id, whose it is."""
+    ids, counts = [], [np.zeros(0, np.int64)]
+    for lot in map(list, itertools.batched(texts, ASKED_AT_ONCE)):
+        found, whose = encode(lot)
+        ids += found
+        counts.append(np.bincount(np.asarray(whose, np.int64), minlength=len(lot)))
+    return list_array(np.array(ids, TOKEN_ID), offsets_of(np.concatenate(counts)))
 
 
 def _cuts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
