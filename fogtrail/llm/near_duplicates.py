@@ -92,18 +92,23 @@ def _classes(documents: DataFrame, nearness: Nearness) -> DataFrame:
     classed = texts.join(components(more.union(stars)), "node", "left")
     classed = classed.withColumn("component", F.coalesce("component", "node"))
     heads = classed.groupBy("component").agg(F.expr("min(struct(doc_id IS NULL, doc_id, digest)) AS head"))
-    return classed.join(heads, "component").selectExpr(
+    return _with_summary(classed, heads).selectExpr(
         "digest", "doc_id", "is_repeated", "head.doc_id AS class_id", "digest = head.digest AS is_first"
     )
 
 
+def _with_summary(rows: DataFrame, summary: DataFrame) -> DataFrame:
+    """Join rows to an aggregate by its first column. It is stored first, or a hot key could not be split."""
+    return rows.join(materialize(summary), summary.columns[0])
+
+
 def _shared_buckets(texts: DataFrame) -> DataFrame:
     """``bucket, node, centre`` for buckets of two or more. The centre is the member that meets most texts overall."""
     members = texts.select("node", "doc_id", F.explode("buckets").alias("bucket"))
-    shared = members.join(members.groupBy("bucket").count().where("count > 1"), "bucket")
+    shared = _with_summary(members, members.groupBy("bucket").count().where("count > 1"))
     shared = materialize(shared.withColumn("met", F.sum(F.col("count") - 1).over(Window.partitionBy("node"))))
     centres = shared.groupBy("bucket").agg(F.expr("min(struct(-met, doc_id, node)).node AS centre"))
-    return materialize(shared.join(centres, "bucket").select("bucket", "node", "centre"))
+    return materialize(_with_summary(shared, centres).select("bucket", "node", "centre"))
 
 
 def _remaining_pairs(members: DataFrame, stars: DataFrame, sequences: DataFrame, nearness: Nearness) -> DataFrame:
@@ -112,7 +117,7 @@ def _remaining_pairs(members: DataFrame, stars: DataFrame, sequences: DataFrame,
     others = others.selectExpr("bucket", "node", "coalesce(component, node) AS component")
     is_mixed = F.expr("min(component) < max(component) AS is_mixed")
     mixed = others.groupBy("bucket").agg(F.count("*").alias("size"), is_mixed).where("is_mixed")
-    undecided, largest = materialize_with_totals(others.join(mixed, "bucket"), size="max(size)")
+    undecided, largest = materialize_with_totals(_with_summary(others, mixed), size="max(size)")
     few = undecided.where(F.col("size") <= nearness.crowd).groupBy("bucket")
     few = few.agg(F.collect_list(F.struct("node", "component")).alias("members"))
     pairs = few.selectExpr("members", "inline(members) AS (a, own)")
@@ -133,14 +138,14 @@ def _pairs_by_rare_shingles(sequences: DataFrame, nearness: Nearness) -> DataFra
 
     label = F.explode(labelled("shingles")).alias("label")
     labels = sequences.select("node", "component", F.expr("length(shingles) div 4 AS length"), label)
-    shared = labels.join(labels.groupBy("label").count().where("count > 1"), "label")
+    shared = _with_summary(labels, labels.groupBy("label").count().where("count > 1"))
     from_commonest = F.row_number().over(Window.partitionBy("node").orderBy(F.desc("count"), "label"))
     rare = shared.withColumn("n_rarer", F.col("length") - from_commonest)
     rare = materialize(rare.where(f"n_rarer <= length * {nearness.edit_rate}D").select("label", "node", "component"))
     # The largest component at a label need not meet itself.
     sizes = rare.groupBy("label", "component").count()
     largest = sizes.groupBy("label").agg(F.expr("max(struct(count, component)).component AS largest"))
-    outsiders = rare.join(largest, "label").where("component != largest")
+    outsiders = _with_summary(rare, largest).where("component != largest")
     outsiders = materialize(outsiders.selectExpr("label", "node AS a", "component AS own"))
     return tiled_join(outsiders, rare.toDF("label", "b", "other"), ["label"], "a", "b").drop("label")
 
