@@ -27,9 +27,10 @@ ROW_BYTES = 64
 
 
 def slices(texts: pa.Array, n_bytes: int = SLICE_BYTES) -> Iterator[slice]:
-    """Consecutive row ranges of about ``n_bytes`` each. No text is cut."""
-    ends = np.cumsum(pc.binary_length(texts).fill_null(0).to_numpy() + ROW_BYTES, dtype=np.int64)
-    return itertools.starmap(slice, itertools.pairwise([*run_starts(ends // n_bytes).tolist(), len(texts)]))
+    """Consecutive row ranges of equal weight, at most about ``n_bytes`` each. No text is cut."""
+    starts = offsets_of(pc.binary_length(texts).fill_null(0).to_numpy() + ROW_BYTES)
+    n_slices = -(-starts[-1] // n_bytes)
+    return itertools.starmap(slice, itertools.pairwise(run_offsets(starts[:-1] * n_slices // starts[-1]).tolist()))
 
 
 def flat_bytes(texts: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:

@@ -13,6 +13,18 @@ from pyspark.sql import functions as F
 from fogtrail.llm.arrays import SLICE_BYTES, slices
 from fogtrail.scaling.distribution import ROW_OVERHEAD_BYTES, totals
 
+BATCH_SETTING, BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 7 << 20
+
+
+def bound_batches(spark: SparkSession) -> None:
+    """Make the session's Arrow batches small, unless its user has chosen their size.
+
+    Spark's default suits short rows. With whole documents, the JVM and each worker would hold tens of megabytes
+    several times over, and keep that memory afterwards.
+    """
+    if spark.conf.get(BATCH_SETTING, None) is None:
+        spark.conf.set(BATCH_SETTING, BATCH_BYTES)
+
 
 def text_of(column: Column | str = "text") -> Column:
     """A text as the operators read it: null is empty, and a malformed byte is U+FFFD."""
@@ -25,13 +37,20 @@ def text_function(compute: Callable[[pa.Array], pa.Array], returns: str, slice_b
     def over_slices(texts: pa.Array) -> pa.Array:
         return pa.concat_arrays([compute(texts[rows]) for rows in slices(texts, slice_bytes)])
 
+    bound_batches(SparkSession.active())
     function = F.arrow_udf(over_slices, returns)
     return lambda column: function(text_of(column))
 
 
-def in_slices(batches: Iterator[pa.RecordBatch], slice_bytes: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
-    """The same rows in batches with about ``slice_bytes`` of ``text`` each."""
-    return (batch[rows] for batch in batches for rows in slices(batch["text"], slice_bytes))
+def map_texts(rows: DataFrame, task: Callable, schema: str, slice_bytes: int = SLICE_BYTES) -> DataFrame:
+    """``mapInArrow`` over batches with about ``slice_bytes`` of ``text`` each."""
+
+    def over_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from task(batch[part] for batch in batches for part in slices(batch["text"], slice_bytes))
+        pa.default_memory_pool().release_unused()
+
+    bound_batches(rows.sparkSession)
+    return rows.mapInArrow(over_slices, schema)
 
 
 def per_worker(spark: SparkSession, value: Any, build: Callable[[Any], Any]) -> Callable[[], Any]:

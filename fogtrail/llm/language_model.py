@@ -33,7 +33,7 @@ from fogtrail.llm.arrays import (
     unpack,
 )
 from fogtrail.llm.count_filter import CountFilter, build_shard
-from fogtrail.llm.frames import count_shares, in_slices, per_worker, text_of
+from fogtrail.llm.frames import count_shares, map_texts, per_worker, text_of
 from fogtrail.scaling.distribution import spread
 from fogtrail.scaling.scratch import materialize_with_totals
 
@@ -102,7 +102,7 @@ class LanguageModel:
         n_shards = count_shares(texts, shard_bytes)
 
         def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for part in (batch["text"] for batch in in_slices(batches, COUNT_BYTES)):
+            for part in (batch["text"] for batch in batches):
                 keys = np.hstack([ngram_keys(part[rows], order)[0] for rows in slices(part)])
                 for is_word, chosen in ((True, keys[0]), (False, keys[1:])):
                     distinct, counts = np.unique(chosen, return_counts=True)
@@ -111,7 +111,7 @@ class LanguageModel:
                     cells = {"keys": pack(distinct, offsets), "counts": pack(counts.astype(np.uint32), offsets)}
                     yield pa.record_batch({"shard": shard, "is_word": np.full(len(shard), is_word), **cells})
 
-        sums = texts.mapInArrow(count, "shard bigint, is_word boolean, keys binary, counts binary")
+        sums = map_texts(texts, count, "shard bigint, is_word boolean, keys binary, counts binary", COUNT_BYTES)
         shards, size = materialize_with_totals(
             sums.groupBy("shard").applyInArrow(_build, SHARDS),
             n_bytes="coalesce(sum(length(bits) + 2L * length(words)), 0)",
@@ -136,9 +136,9 @@ class LanguageModel:
         look_up, scorer = self._broadcast(), self.scorer
 
         def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            return (scorer.scores(batch, look_up()) for batch in in_slices(batches))
+            return (scorer.scores(batch, look_up()) for batch in batches)
 
-        return rows.mapInArrow(score, SCORES)
+        return map_texts(rows, score, SCORES)
 
     def _broadcast(self) -> Callable[[], LookUp]:
         """Send the shards out a few at a time. Only the workers hold them all, side by side and once."""

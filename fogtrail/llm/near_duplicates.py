@@ -23,7 +23,7 @@ from fogtrail.llm.order_minhash import label_occurrences, shingles, sketches
 from fogtrail.scaling.distribution import distinct_keys, join_side, tiled_join
 from fogtrail.scaling.scratch import materialize, materialize_with_totals
 
-ALIGN_BYTES = 1 << 22
+ALIGN_BYTES = 1 << 20
 
 
 @dataclass(frozen=True)

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fogtrail.llm.arrays import pack, ranges
-from fogtrail.llm.frames import in_slices, text_of
+from fogtrail.llm.frames import map_texts, text_of
 from fogtrail.llm.packing_plan import Plan, plan_sequences
 from fogtrail.llm.tokenizing import ENCODE_BYTES, shared_encoder
 from fogtrail.scaling.distribution import broadcast_if_small, local_table
@@ -32,7 +32,7 @@ def cut_pieces(documents: DataFrame, tokenizer_path: str, end_id: int, capacity:
     encoder = shared_encoder(documents.sparkSession, tokenizer_path, end_id)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in in_slices(batches, ENCODE_BYTES):
+        for rows in batches:
             ids, offsets = encoder().encode(rows["text"])
             n_tokens = np.diff(offsets)
             n_pieces = -(-n_tokens // capacity)
@@ -42,7 +42,8 @@ def cut_pieces(documents: DataFrame, tokenizer_path: str, end_id: int, capacity:
             columns = [rows["doc_id"].take(row), piece.astype(np.int32), start, np.diff(bounds), pack(ids, bounds)]
             yield pa.record_batch(columns, ["doc_id", "piece", "start", "length", "ids"])
 
-    return documents.select(F.col("doc_id").cast("bigint"), text_of().alias("text")).mapInArrow(cut, PIECES)
+    texts = documents.select(F.col("doc_id").cast("bigint"), text_of().alias("text"))
+    return map_texts(texts, cut, PIECES, ENCODE_BYTES)
 
 
 def pack_pieces(pieces: DataFrame, capacity: int, depth: int = 3) -> DataFrame:

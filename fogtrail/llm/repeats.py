@@ -43,7 +43,7 @@ from fogtrail.llm.arrays import (
     true_runs,
     unpack,
 )
-from fogtrail.llm.frames import count_shares
+from fogtrail.llm.frames import bound_batches, count_shares
 from fogtrail.llm.prefix_free import equal_runs, suffix_order
 from fogtrail.scaling.distribution import spread
 
@@ -74,6 +74,7 @@ def remove_repeats(
     """
     if min_bytes < 8:
         raise ValueError(f"min_bytes must be at least 8, got {min_bytes}")
+    bound_batches(documents.sparkSession)
     rows = documents.selectExpr("CAST(doc_id AS bigint)", "CAST(coalesce(text, '') AS binary) AS text")
     n_blocks = count_shares(rows, block_bytes)
     steps = _Steps(min_bytes, -(-n_blocks // BLOCKS_PER_SHARD), crowd)

@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from fogtrail.llm.arrays import offsets_of, pack, run_offsets
 from fogtrail.llm.elias_fano import EliasFano
-from fogtrail.llm.frames import in_slices, text_of
+from fogtrail.llm.frames import map_texts, text_of
 from fogtrail.llm.tokenizing import ENCODE_BYTES, TOKEN_ID, Encoder, shared_encoder
 from fogtrail.scaling.distribution import ROW_OVERHEAD_BYTES, broadcast_if_small, local_table
 from fogtrail.scaling.scratch import materialize
@@ -70,7 +70,8 @@ def write_token_files(
     rows = documents.select(F.col("doc_id").cast("bigint"), text_of().alias("text"))
     rows = rows.withColumns({"tie": F.xxhash64("text"), "origin": F.spark_partition_id()})
     ordered = rows.orderBy("doc_id", "tie", "origin").select("doc_id", "text")
-    written = materialize(ordered.mapInArrow(write, MANIFEST).withColumn("part", F.spark_partition_id()))
+    written = map_texts(ordered, write, MANIFEST, min(ENCODE_BYTES, shard_tokens))
+    written = materialize(written.withColumn("part", F.spark_partition_id()))
     sizes = dict(sorted(written.groupBy("part").sum("n_tokens").collect()))
     starts = list(zip(sizes, itertools.accumulate(sizes.values(), initial=0)))
     before = local_table(spark, starts, "part int, before bigint")
@@ -155,10 +156,9 @@ def _encoded_shards(
     batches: Iterator[pa.RecordBatch], encoder: Callable[[], Encoder], shard_tokens: int
 ) -> Iterator[tuple[pa.Array, np.ndarray, np.ndarray]]:
     """The ``doc_id`` values, ids and document lengths of consecutive shards."""
-    pieces = in_slices(batches, min(ENCODE_BYTES, shard_tokens))
-    for first in pieces:
+    for first in batches:
         doc_ids, ids, lengths = [], [], []
-        for rows in itertools.chain([first], pieces):
+        for rows in itertools.chain([first], batches):
             encoded, offsets = encoder().encode(rows["text"])
             doc_ids.append(pa.concat_arrays([rows["doc_id"]]))
             ids.append(encoded)

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from fogtrail.llm.arrays import pack, unpack
 from fogtrail.llm.boosting import Boosting, CalibratedForest
-from fogtrail.llm.frames import in_slices, text_function, text_of
+from fogtrail.llm.frames import map_texts, text_function, text_of
 from fogtrail.llm.toxicity_features import FEATURES, TIERS, Lexicon, distinct_terms, feature_table
 from fogtrail.scaling.distribution import join_side, totals
 from fogtrail.scaling.scratch import materialize_with_totals
@@ -100,11 +100,11 @@ def _learn_lexicons(examples: DataFrame, max_terms: int) -> list[Lexicon]:
         return F.when((F.count(toxic) >= MIN_TOXIC_TEXTS) & (F.sum(toxic) >= MIN_TOXIC_FORMS), ratio).otherwise(0)
 
     def list_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in in_slices(batches):
+        for rows in batches:
             text, terms = distinct_terms(rows["text"])
             yield pa.record_batch({"fold": rows["fold"].take(text), "toxic": rows["toxic"].take(text), **terms})
 
-    terms = examples.mapInArrow(list_terms, "fold bigint, toxic int, is_stem boolean, term binary, forms bigint")
+    terms = map_texts(examples, list_terms, "fold bigint, toxic int, is_stem boolean, term binary, forms bigint")
     rated = terms.groupBy("is_stem", "term").agg(F.array(*map(factor, range(N_FOLDS + 1))).alias("factors"))
     telling = rated.where(F.array_max("factors") >= TIERS[0]).orderBy(F.array_max("factors").desc(), "is_stem", "term")
     learned = [({}, {}) for _ in range(N_FOLDS + 1)]
@@ -119,11 +119,11 @@ def _describe(examples: DataFrame, lexicons: list[Lexicon]) -> DataFrame:
     """Replace each example's ``text`` by its ``features`` under the lexicon for its fold."""
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in in_slices(batches):
+        for batch in batches:
             for fold in pc.unique(batch["fold"]):
                 rows = batch.filter(pc.equal(batch["fold"], fold))
                 table = feature_table(rows["text"], lexicons[fold.as_py()])
                 features = pack(table.ravel(), np.arange(len(rows) + 1) * len(FEATURES))
                 yield rows.select(["hash", "toxic", "fold"]).append_column("features", features)
 
-    return examples.mapInArrow(describe, "hash bigint, toxic int, fold bigint, features binary")
+    return map_texts(examples, describe, "hash bigint, toxic int, fold bigint, features binary")
