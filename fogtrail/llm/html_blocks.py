@@ -108,7 +108,8 @@ class Page:
         total, content, article_of, sizes = self._elements[0].n_chars, {None: None}, {None: None}, Counter()
         for element in self._elements:
             parent = element.parent
-            if element.tag == "h1" and parent not in content and article_of.get(parent.parent):
+            # An article's own header goes, with its byline and date, but its title stays.
+            if element.tag == "h1" and "header" in parent.tag + parent.style and article_of.get(parent.parent):
                 element.parent = parent = parent.parent
             if parent in content and element.n_chars and not _is_furniture(element, total):
                 content[element] = None
