@@ -7,12 +7,14 @@ from collections.abc import Callable, Iterator
 from typing import Any
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
 from fogtrail.llm.arrays import SLICE_BYTES, slices
-from fogtrail.scaling.distribution import ROW_OVERHEAD_BYTES, totals
+from fogtrail.scaling.distribution import ROW_OVERHEAD_BYTES, broadcast_if_small, spread, totals
+from fogtrail.scaling.scratch import materialize, materialize_with_totals
 
+TEXT_BYTES = f"sum({ROW_OVERHEAD_BYTES}L + coalesce(octet_length(text), 0))"
 BATCH_SETTING, BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 7 << 20
 
 
@@ -76,5 +78,28 @@ def unused_name(frame: DataFrame, name: str) -> str:
 
 def count_shares(frame: DataFrame, share_bytes: int) -> int:
     """Into how many shares the ``text`` column must be dealt for each to hold about ``share_bytes``."""
-    n_bytes = totals(frame, n_bytes=f"sum({ROW_OVERHEAD_BYTES}L + coalesce(octet_length(text), 0))").n_bytes
-    return max(1, math.ceil((n_bytes or 0) / share_bytes))
+    return math.ceil((totals(frame, n_bytes=TEXT_BYTES).n_bytes or 1) / share_bytes)
+
+
+def over_blocks(rows: DataFrame, block_bytes: int, work: Callable[[GroupedData, int], DataFrame]) -> DataFrame:
+    """Deal ``doc_id, text`` rows by their hash, ``key``, into blocks that are the same in every pass and retry.
+
+    ``work`` gets them grouped by ``block``, and the number of blocks, and returns one row with ``key`` per row.
+    A row that is repeated often enough to overfill a block goes through once, and its result is copied.
+    """
+    rows = rows.withColumn("key", F.xxhash64("doc_id", "text"))
+    is_heavy = F.expr(f"count(*) > 1 AND {TEXT_BYTES} > {block_bytes} AS is_heavy")
+    sizes = rows.groupBy("key").agg(F.expr(f"{TEXT_BYTES} AS n_bytes"), is_heavy)
+    sizes, total = materialize_with_totals(sizes, n_bytes="coalesce(sum(n_bytes), 1)", n_heavy="count_if(is_heavy)")
+    n_blocks = math.ceil(total.n_bytes / block_bytes)
+
+    def run(dealt: DataFrame) -> DataFrame:
+        return work(spread(dealt.withColumn("block", F.pmod("key", n_blocks)), ["block"]).groupBy("block"), n_blocks)
+
+    if not total.n_heavy:
+        return run(rows).drop("key")
+    heavy = broadcast_if_small(sizes.where("is_heavy").select("key"))
+    copies = rows.join(heavy, "key", "left_semi")
+    once = materialize(run(rows.join(heavy, "key", "left_anti").unionByName(copies.distinct())))
+    copied = copies.select("key").join(once.join(heavy, "key", "left_semi"), "key")
+    return once.join(heavy, "key", "left_anti").unionByName(copied).drop("key")

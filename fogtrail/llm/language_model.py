@@ -33,7 +33,7 @@ from fogtrail.llm.arrays import (
     unpack,
 )
 from fogtrail.llm.count_filter import CountFilter, build_shard
-from fogtrail.llm.frames import count_shares, map_texts, per_worker, text_of
+from fogtrail.llm.frames import count_shares, map_texts, over_blocks, per_worker, text_of
 from fogtrail.scaling.distribution import spread
 from fogtrail.scaling.scratch import materialize_with_totals
 
@@ -130,7 +130,9 @@ class LanguageModel:
         A null or empty text is the end token alone. Null and repeated ids are kept, other columns ignored.
         """
         rows = documents.select(F.col("doc_id").cast("bigint"), text_of().alias("text"))
-        return self._score_nearby(rows) if self.n_bytes <= broadcast_bytes else self._score_by_shard(rows)
+        if self.n_bytes > broadcast_bytes:
+            return over_blocks(rows, BLOCK_BYTES, self._score_by_shard)
+        return self._score_nearby(rows)
 
     def _score_nearby(self, rows: DataFrame) -> DataFrame:
         look_up, scorer = self._broadcast(), self.scorer
@@ -162,7 +164,7 @@ class LanguageModel:
 
         return per_worker(spark, list(map(offsets_of, sizes)), assemble)
 
-    def _score_by_shard(self, rows: DataFrame) -> DataFrame:
+    def _score_by_shard(self, blocks: GroupedData, _n_blocks: int) -> DataFrame:
         scorer, n_shards = self.scorer, self.n_shards
 
         def ask(block: pa.Table) -> pa.Table:
@@ -173,14 +175,13 @@ class LanguageModel:
 
         def score(block: pa.Table, answers: pa.Table) -> pa.Table:
             found = unpack(answers.sort_by("shard")["found"], np.float64)[0].reshape(-1, 2)
-            return pa.table(scorer.scores(block.combine_chunks().to_batches()[0], lambda _: found))
+            scores = scorer.scores(block.combine_chunks().to_batches()[0], lambda _: found)
+            return pa.table(scores).append_column("key", block["key"])
 
-        block = F.pmod(F.xxhash64("doc_id", "text"), count_shares(rows, BLOCK_BYTES))
-        blocks = spread(rows.withColumn("block", block), ["block"]).groupBy("block")
         questions = blocks.applyInArrow(ask, "shard bigint, block bigint, keys binary")
         mixed = spread(questions.unionByName(self.shards, allowMissingColumns=True), ["shard"])
         answers = mixed.sortWithinPartitions("shard", "block").mapInArrow(_answer, ANSWERS)
-        return blocks.cogroup(answers.groupBy("block")).applyInArrow(score, SCORES)
+        return blocks.cogroup(answers.groupBy("block")).applyInArrow(score, f"{SCORES}, key bigint")
 
 
 def ngram_keys(texts: pa.Array, order: int) -> tuple[np.ndarray, np.ndarray]:

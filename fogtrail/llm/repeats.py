@@ -17,12 +17,12 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, GroupedData
 
 from fogtrail.llm.arrays import (
     GOLDEN_64,
@@ -43,7 +43,7 @@ from fogtrail.llm.arrays import (
     true_runs,
     unpack,
 )
-from fogtrail.llm.frames import bound_batches, count_shares
+from fogtrail.llm.frames import bound_batches, over_blocks
 from fogtrail.llm.prefix_free import equal_runs, suffix_order
 from fogtrail.scaling.distribution import spread
 
@@ -51,7 +51,7 @@ ANCHORS = "shard bigint, block bigint, keys binary, weights binary, lines binary
 FAMILIES = "block bigint, anchors binary, families binary"
 STRETCHES = "family bigint, block bigint, start bigint, doc_id bigint, text binary"
 MARKS = "shard bigint, spans binary, claims binary"
-RESULT = "doc_id bigint, n_bytes bigint, spans array<struct<start: bigint, end: bigint>>, kept binary"
+RESULT = "key bigint, doc_id bigint, n_bytes bigint, spans array<struct<start: bigint, end: bigint>>, kept binary"
 
 TILE_BYTES, SORT_BYTES = 1 << 14, 1 << 18
 BLOCKS_PER_SHARD = 4
@@ -76,10 +76,11 @@ def remove_repeats(
         raise ValueError(f"min_bytes must be at least 8, got {min_bytes}")
     bound_batches(documents.sparkSession)
     rows = documents.selectExpr("CAST(doc_id AS bigint)", "CAST(coalesce(text, '') AS binary) AS text")
-    n_blocks = count_shares(rows, block_bytes)
+    return over_blocks(rows, block_bytes, partial(_remove_in_blocks, min_bytes=min_bytes, crowd=crowd))
+
+
+def _remove_in_blocks(blocks: GroupedData, n_blocks: int, min_bytes: int, crowd: int) -> DataFrame:
     steps = _Steps(min_bytes, -(-n_blocks // BLOCKS_PER_SHARD), crowd)
-    rows = rows.withColumn("block", F.pmod(F.xxhash64("doc_id", "text"), n_blocks))
-    blocks = spread(rows, ["block"]).groupBy("block")
     anchors = blocks.applyInArrow(lambda block: steps.list_anchors(block), ANCHORS)
     families = anchors.groupBy("shard").applyInArrow(lambda shard: steps.name_families(shard), FAMILIES)
     with_families = blocks.cogroup(families.groupBy("block"))
@@ -94,7 +95,7 @@ class _Block:
 
     def __init__(self, rows: pa.Table) -> None:
         rows = rows.sort_by([("doc_id", "ascending"), ("text", "ascending")])
-        self.number, self.doc_ids = rows["block"][0].as_py(), rows["doc_id"]
+        self.number, self.keys, self.doc_ids = rows["block"][0].as_py(), rows["key"], rows["doc_id"]
         self.data, self.offsets = flat_bytes(rows["text"])
 
 
@@ -261,4 +262,5 @@ def _cut_out(rows: pa.Table, marks: pa.Table) -> pa.Table:
     span_offsets, origin = np.searchsorted(starts, block.offsets), block.offsets[owner_at(block.offsets, starts)]
     spans = list_array(struct_array(start=starts - origin, end=ends - origin), span_offsets)
     kept = pack(block.data[~is_removed], block.offsets - offsets_of(ends - starts)[span_offsets])
-    return pa.table({"doc_id": block.doc_ids, "n_bytes": np.diff(block.offsets), "spans": spans, "kept": kept})
+    columns = [block.keys, block.doc_ids, np.diff(block.offsets), spans, kept]
+    return pa.table(columns, ["key", "doc_id", "n_bytes", "spans", "kept"])

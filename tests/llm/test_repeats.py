@@ -49,6 +49,7 @@ def test_exactly_the_bytes_of_earlier_windows_go(spark, width, block_bytes, crow
     chance, passage, footer = random.Random(width), prose(0, 120), prose(-999, 12)
     rows = [(500, "x" * 49), (501, "x" * 49), (502, "y" * 50), (503, "y" * 300), (504, "ab" * 90), (505, "ba" * 40)]
     rows += [(1000, "a" * 70), (None, passage), (1001, prose(909, 40)), (1002, prose(905, 30_000)[-5000:]), *ODD_ROWS]
+    rows += [(600, passage[:200])] * 100 + [(None, None)] * 700
     for doc_id in chance.sample(range(300), 300):
         quotes = (passage[start : start + chance.randrange(30, 150)] for start in chance.sample(range(600), doc_id % 3))
         rows.append((doc_id, prose(doc_id % 200 + 1, 15).join([footer[doc_id % 7 :], *quotes, footer])))
