@@ -23,14 +23,20 @@ def plan_sequences(histogram: np.ndarray, depth: int = 3) -> Plan:
 
     ``histogram[n]`` counts the pieces of length ``n``, and its last index is the capacity.
     """
-    capacity, left = len(histogram) - 1, histogram.astype(np.int64)
-    patterns = exact_patterns(capacity, depth)
-    patterns = patterns[((left[patterns] > 0) | (patterns == 0)).all(axis=1)]
+    patterns = exact_patterns(len(histogram) - 1, depth)
+    patterns = patterns[((histogram[patterns] > 0) | (patterns == 0)).all(axis=1)]
     repeats = fit_repeats(patterns, histogram)
-    plan: Plan = Counter()
-    for chosen in np.flatnonzero(repeats >= 0.5):
+    # Rounding further down leaves best fit more to work with, which pays where the counts are small.
+    roundings = (np.floor(repeats + shift).astype(np.int64) for shift in (0.5, 0.0, -1.0))
+    return min((_with_residuals(patterns, rounded, histogram) for rounded in roundings), key=Counter.total)
+
+
+def _with_residuals(patterns: np.ndarray, repeats: np.ndarray, histogram: np.ndarray) -> Plan:
+    """Use the patterns as far as the pieces last, and pack what is left by best fit."""
+    plan, left = Counter(), histogram.astype(np.int64)
+    for chosen in np.flatnonzero(repeats > 0):
         lengths, uses = np.unique(patterns[chosen][patterns[chosen] > 0], return_counts=True)
-        if count := int(min(np.floor(repeats[chosen] + 0.5), (left[lengths] // uses).min())):
+        if count := int(min(repeats[chosen], (left[lengths] // uses).min())):
             left[lengths] -= count * uses
             plan[tuple(np.repeat(lengths, uses)[::-1].tolist())] = count
     return plan + best_fit(left)
