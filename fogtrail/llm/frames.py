@@ -3,10 +3,13 @@
 from __future__ import annotations
 
 import math
+import os
+import re
 from collections.abc import Callable, Iterator
 from typing import Any
 
 import pyarrow as pa
+from pyarrow.fs import FileSystem
 from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
@@ -62,12 +65,17 @@ def per_worker(spark: SparkSession, value: Any, build: Callable[[Any], Any]) ->
     def built():
         held = shared.value
         if "built" not in held:
-            held["built"] = build(held["value"])
+            held.update(built=build(held["value"]), value=None)
         return held["built"]
 
     return built
 
 
+def file_system(path: str) -> tuple[FileSystem, str]:
+    """How a task reaches a path as Spark spells it: PyArrow's file system, and the name there."""
+    return FileSystem.from_uri(re.sub("^s3[an]:", "s3:", path) if ":/" in path else os.path.abspath(path))
+
+
 def unused_name(frame: DataFrame, name: str) -> str:
     """A name for a working column that cannot clash with the caller's."""
     taken = {column.lower() for column in frame.columns}

@@ -7,13 +7,14 @@ counts are kept beside the filter, as a baseline to hold the model against. Word
 
 from __future__ import annotations
 
-import itertools
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -33,9 +34,10 @@ from fogtrail.llm.arrays import (
     unpack,
 )
 from fogtrail.llm.count_filter import CountFilter, build_shard
-from fogtrail.llm.frames import count_shares, map_texts, over_blocks, per_worker, text_of
-from fogtrail.scaling.distribution import spread
-from fogtrail.scaling.scratch import materialize_with_totals
+from fogtrail.llm.frames import count_shares, file_system, map_texts, over_blocks, per_worker, text_of
+from fogtrail.scaling.distribution import is_small, spread, totals
+from fogtrail.scaling.scratch import scratch_path
+from fogtrail.sources.tables import write_table
 
 WHITE_SPACE = b" \t\n\v\f\r"
 END_TOKEN = GOLDEN_64
@@ -44,8 +46,8 @@ PSEUDO_COUNT = 0.1
 # A context that was seen c times leaves BACK_OFF * c ** BACK_OFF_POWER counts' worth to the next shorter one.
 BACK_OFF, BACK_OFF_POWER = 6.0, 0.75
 
-COUNT_BYTES, BLOCK_BYTES, FETCH_BYTES = 1 << 23, 1 << 21, 1 << 24
-SHARDS = "shard bigint, bits binary, words binary, counts binary, n_tokens bigint"
+COUNT_BYTES, BLOCK_BYTES = 1 << 23, 1 << 21
+SHARDS = "shard bigint, bits binary, words binary, counts binary, n_cells bigint, n_words bigint, n_tokens bigint"
 ANSWERS = "shard bigint, block bigint, found binary"
 SCORES = "doc_id bigint, n_tokens bigint, n_known bigint, base_score double, score double"
 
@@ -112,57 +114,35 @@ class LanguageModel:
                     yield pa.record_batch({"shard": shard, "is_word": np.full(len(shard), is_word), **cells})
 
         sums = map_texts(texts, count, "shard bigint, is_word boolean, keys binary, counts binary", COUNT_BYTES)
-        shards, size = materialize_with_totals(
-            sums.groupBy("shard").applyInArrow(_build, SHARDS),
-            n_bytes="coalesce(sum(length(bits) + 2L * length(words)), 0)",
-            n_tokens="coalesce(sum(n_tokens), 0)",
-            n_words="coalesce(sum(length(words) div 8), 0)",
-        )
-        return cls(shards, n_shards, size.n_bytes, Scorer(order, size.n_tokens, size.n_words))
-
-    def score(self, documents: DataFrame, broadcast_bytes: int = 256 << 20) -> DataFrame:
+        built = sums.groupBy("shard").applyInArrow(_build, SHARDS)
+        shards = write_table(built, scratch_path(documents.sparkSession, "language-model"))
+        size = totals(shards, n_bytes="sum(8 * n_cells + 16 * n_words)", tokens="sum(n_tokens)", words="sum(n_words)")
+        return cls(shards, n_shards, size.n_bytes or 0, Scorer(order, size.tokens or 0, size.words or 0))
+
+    def score(self, documents: DataFrame, worker_bytes: int = 256 << 20) -> DataFrame:
         """Per row: ``doc_id, n_tokens, n_known``, and the log10 probabilities ``base_score`` and ``score``.
 
         ``score`` interpolates all orders and comes from the filter alone. ``base_score`` is that of the exact
-        word counts with additive smoothing. A model up to ``broadcast_bytes`` is sent to every worker. A larger
+        word counts with additive smoothing. A model up to ``worker_bytes`` is sent to every worker. A larger
         one stays in its shards and the probes travel instead, with the same results.
 
         A null or empty text is the end token alone. Null and repeated ids are kept, other columns ignored.
         """
         rows = documents.select(F.col("doc_id").cast("bigint"), text_of().alias("text"))
-        if self.n_bytes > broadcast_bytes:
+        if self.n_bytes > worker_bytes:
             return over_blocks(rows, BLOCK_BYTES, self._score_by_shard)
-        return self._score_nearby(rows)
-
-    def _score_nearby(self, rows: DataFrame) -> DataFrame:
         look_up, scorer = self._broadcast(), self.scorer
-
-        def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            return (scorer.scores(batch, look_up()) for batch in batches)
-
-        return map_texts(rows, score, SCORES)
+        return map_texts(rows, lambda batches: (scorer.scores(batch, look_up()) for batch in batches), SCORES)
 
     def _broadcast(self) -> Callable[[], LookUp]:
-        """Send the shards out a few at a time. Only the workers hold them all, side by side and once."""
-        spark, sizes = self.shards.sparkSession, np.zeros((3, self.n_shards), np.int64)
-        cells = self.shards.select("shard", "bits", "words", "counts")
-        n_lots, lots = self.n_bytes // FETCH_BYTES + 1, []
-        for lot in itertools.batched(cells.coalesce(n_lots).toLocalIterator(), self.n_shards // n_lots + 1):
-            lots.append(spark.sparkContext.broadcast(list(map(tuple, lot))))
-            for shard, *parts in lot:
-                sizes[:, shard] = [len(part) // 8 for part in parts]
-        types = np.uint64, np.uint64, np.min_scalar_type(self.scorer.n_tokens)
-
-        def assemble(offsets: list[np.ndarray]) -> LookUp:
-            arrays = [np.empty(ends[-1], dtype) for ends, dtype in zip(offsets, types)]
-            for lot in lots:
-                while lot.value:
-                    shard, *parts = lot.value.pop()
-                    for array, ends, part in zip(arrays, offsets, parts):
-                        array[ends[shard] : ends[shard + 1]] = np.frombuffer(part, np.uint64)
-            return _look_up(*arrays, offsets[0])
-
-        return per_worker(spark, list(map(offsets_of, sizes)), assemble)
+        """Give every worker all shards. Beyond the session's broadcast limit they fetch the files themselves."""
+        spark, sizes = self.shards.sparkSession, np.zeros((2, self.n_shards), np.int64)
+        for shard, *lengths in self.shards.select("shard", "n_cells", "n_words").collect():
+            sizes[:, shard] = lengths
+        assemble = partial(_assemble, sizes=sizes, count_type=np.min_scalar_type(self.scorer.n_tokens))
+        if is_small(self.shards, self.n_bytes):
+            return per_worker(spark, [self.shards.toArrow()], assemble)
+        return per_worker(spark, self.shards.inputFiles(), lambda paths: assemble(map(_read_shards, paths)))
 
     def _score_by_shard(self, blocks: GroupedData, _n_blocks: int) -> DataFrame:
         scorer, n_shards = self.scorer, self.n_shards
@@ -213,7 +193,26 @@ def _build(sums: pa.Table) -> pa.Table:
     words, longer = total(sums["is_word"], np.uint64), total(pc.invert(sums["is_word"]), np.uint32)
     bits = build_shard(*map(np.concatenate, zip(words, longer)))
     cells = {"bits": [bits.tobytes()], "words": [words[0].tobytes()], "counts": [words[1].tobytes()]}
-    return pa.table({"shard": sums["shard"][:1], **cells, "n_tokens": [words[1].sum()]})
+    sizes = {"n_cells": [len(bits)], "n_words": [len(words[0])], "n_tokens": [words[1].sum()]}
+    return pa.table({"shard": sums["shard"][:1], **cells, **sizes})
+
+
+def _read_shards(path: str) -> pa.Table:
+    files, name = file_system(path)
+    with files.open_input_file(name) as stream:
+        return pq.ParquetFile(stream).read(use_threads=False)
+
+
+def _assemble(tables: Iterable[pa.Table], sizes: np.ndarray, count_type: np.dtype) -> LookUp:
+    """Lay all shards side by side, given each one's numbers of filter cells and of words."""
+    cell_offsets, word_offsets = map(offsets_of, sizes)
+    bits, words = np.empty(cell_offsets[-1], np.uint64), np.empty(word_offsets[-1], np.uint64)
+    counts = np.empty(len(words), count_type)
+    for row in (table[i : i + 1].to_pylist()[0] for table in tables for i in range(len(table))):
+        cells, listed = (slice(*offsets[row["shard"] :][:2]) for offsets in (cell_offsets, word_offsets))
+        stored = (np.frombuffer(row[name], np.uint64) for name in ("bits", "words", "counts"))
+        bits[cells], words[listed], counts[listed] = stored
+    return _look_up(bits, words, counts, cell_offsets)
 
 
 def _look_up(bits: np.ndarray, words: np.ndarray, counts: np.ndarray, offsets: np.ndarray) -> LookUp:

@@ -13,7 +13,6 @@ from __future__ import annotations
 
 import itertools
 import os
-import re
 import struct
 import uuid
 from collections.abc import Callable, Iterator
@@ -21,13 +20,12 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fogtrail.llm.arrays import offsets_of, pack, run_offsets
 from fogtrail.llm.elias_fano import EliasFano
-from fogtrail.llm.frames import map_texts, text_of
+from fogtrail.llm.frames import file_system, map_texts, text_of
 from fogtrail.llm.tokenizing import ENCODE_BYTES, TOKEN_ID, Encoder, shared_encoder
 from fogtrail.scaling.distribution import ROW_OVERHEAD_BYTES, broadcast_if_small, local_table
 from fogtrail.scaling.scratch import materialize
@@ -113,7 +111,7 @@ class Shard:
     def write(path: str, doc_ids: pa.Array, ids: np.ndarray, lengths: np.ndarray) -> None:
         named = doc_ids.drop_null().to_numpy()
         first_doc_id, id_bytes = int(named[0]) if len(named) else 0, 2 if ids.max(initial=0) < 1 << 16 else 4
-        files, name = _resolve(path)
+        files, name = file_system(path)
         files.create_dir(name.rpartition("/")[0])
         with files.open_output_stream(f"{name}.ids") as stream:
             stream.write(ids.astype(f"<u{id_bytes}").view(np.uint8))
@@ -124,7 +122,7 @@ class Shard:
     @classmethod
     def open(cls, path: str) -> Shard:
         """``path`` is that of the two files, without their endings."""
-        files, name = _resolve(path)
+        files, name = file_system(path)
         with files.open_input_stream(f"{name}.index") as stream:
             index = stream.readall()
         if not index.startswith(MAGIC):
@@ -142,7 +140,7 @@ class Shard:
     def ids(self, first: int, end: int) -> np.ndarray:
         """The ids of the documents ``first`` up to ``end``, by one read."""
         low, high = self.boundaries.take(np.array([first, end])).tolist()
-        files, name = _resolve(self.path)
+        files, name = file_system(self.path)
         with files.open_input_file(f"{name}.ids") as stream:
             stored = stream.read_at((high - low) * self.id_bytes, low * self.id_bytes)
         return np.frombuffer(stored, f"<u{self.id_bytes}", high - low).astype(TOKEN_ID)
@@ -170,7 +168,3 @@ def _encoded_shards(
 
 def _shard_folder(folder: str) -> str:
     return f"{folder if ':/' in folder else os.path.abspath(folder)}/shards"
-
-
-def _resolve(path: str) -> tuple[FileSystem, str]:
-    return FileSystem.from_uri(re.sub("^s3[an]:", "s3:", path) if ":/" in path else os.path.abspath(path))

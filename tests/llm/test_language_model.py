@@ -12,7 +12,7 @@ from tests.comparing import assert_rows
 from tests.llm.samples import ODD_ROWS, documents, prose
 
 TRAINING = [(i, " ".join(prose(seed, 6) for seed in random.Random(i).choices(range(60), k=8))) for i in range(150)]
-UNSEEN = [(200, f"{prose(3, 6).upper()}\t{prose(9, 6)} x"), (201, " ".join(prose(s, 6) for s in range(20)))]
+UNSEEN = [(200, f"{prose(3, 6).upper()}\t{prose(9, 6)}\u00a0x"), (201, " ".join(prose(s, 6) for s in range(20)))]
 
 
 def tokens(text):
@@ -53,9 +53,12 @@ def test_the_baseline_is_exact_and_the_model_is_close_to_exact_counts(spark):
 
 
 @pytest.mark.parametrize(("order", "training"), [(3, TRAINING), (2, [(1, "a " * 5000)]), (1, [])])
-def test_a_model_too_large_to_broadcast_scores_alike(spark, order, training):
+def test_a_model_too_large_to_broadcast_scores_alike(spark, limits, order, training):
     model, table = LanguageModel.fit(documents(spark, training), order, 1000), documents(spark, UNSEEN + ODD_ROWS)
-    assert_rows(model.score(table, broadcast_bytes=-1), model.score(table))
+    broadcast = model.score(table).collect()
+    with limits(broadcast_bytes=-1):
+        assert_rows(model.score(table), broadcast)
+    assert_rows(model.score(table, worker_bytes=-1), broadcast)
 
 
 def test_word_order_counts_for_the_model_but_not_for_the_baseline(spark):
