@@ -25,7 +25,7 @@ CACHED_WORDS, ASKED_AT_ONCE = 1_000_000, 64
 # Between any two such words there is a cut, so they can be encoded as one text, which is the cheapest way.
 PLAIN_WORD = r"^ .*[!-~\x{c0}-\x{7ff}]$"
 
-PROBE = "It's a  test of the\n\n split , e.g. at 12 345 café ́ Σ   in the end.\nNew York...  "
+PROBE = "It's a  test of the\n\n split , e.g. at 12 345 café \u0301 Σ   in the end.\nNew York...  "
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:

@@ -29,7 +29,7 @@ ODD_ROWS = [
     (901, ""),
     (902, " \n\t "),
     (903, "…¡!"),
-    (904, "日本語 🙂 İ ǅ é \x00 <|endoftext|>"),
+    (904, "日本語 🙂 İ ǅ e\u0301 \x00 <|endoftext|>"),
     (905, prose(905, 30_000)),
     (906, "a" * 20_000),
     (907, prose(907, 40)),

@@ -17,7 +17,7 @@ from fogtrail.llm.tokenizing import Encoder, tokenizer_file
 from fogtrail.scaling.distribution import local_table
 from tests.llm.samples import ODD_ROWS, documents, prose
 
-FRAGMENTS = [*" \n\t.,'sT1é \u0085 ́Σ日", "  ", "the", "'ll", "<|endoftext|>"]
+FRAGMENTS = [*" \n\t.,'sT1é\u00a0\u0085\u2003\u0301Σ日", "  ", "the", "'ll", "<|endoftext|>"]
 
 
 def library_ids(name: str):
