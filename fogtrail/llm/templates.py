@@ -11,8 +11,8 @@ from xxhash import xxh3_64_intdigest
 
 from fogtrail.llm.frames import text_function, text_of, unused_name
 from fogtrail.llm.html_blocks import Page
-from fogtrail.scaling.distribution import ROW_OVERHEAD_BYTES, broadcast_if_small
-from fogtrail.scaling.scratch import materialize_with_totals
+from fogtrail.scaling.distribution import ROW_OVERHEAD_BYTES, broadcast_if_small, join_side
+from fogtrail.scaling.scratch import materialize, materialize_with_totals
 
 
 @dataclass(frozen=True)
@@ -74,13 +74,13 @@ def site_templates(pages: DataFrame, around: Recurrence = AROUND_TEXT, within: R
     outline = text_function(outlines, "content bigint, subtrees array<bigint>")("html")
     hosted = pages.select(_host().alias("host"), "html").where("host != ''").select("host", outline.alias("outline"))
     distinct = hosted.groupBy("host", "outline.content").agg(F.min("outline.subtrees").alias("subtrees"))
-    counts = distinct.select("host", F.explode_outer("subtrees").alias("subtree")).groupBy("host", "subtree").count()
-    counts = counts.where(F.col("count") >= min(around.pages, within.pages))
-    sizes = distinct.groupBy("host").agg(F.count("subtrees").alias("n_pages"))
-    return counts.join(sizes, "host").groupBy("host").agg(
-        F.collect_list(F.when(around.holds(), F.col("subtree"))).alias("recurring"),
-        F.collect_list(F.when(within.holds(), F.col("subtree"))).alias("everywhere"),
-    )
+    distinct = materialize(distinct.drop("content"))
+    sizes = join_side(distinct.groupBy("host").agg(F.count("*").alias("n_pages")))
+    counts = distinct.select("host", F.explode("subtrees").alias("subtree")).groupBy("host", "subtree").count()
+    common = counts.where(F.col("count") >= min(around.pages, within.pages)).join(sizes, "host")
+    common = materialize(common.where(around.holds() | within.holds()))
+    everywhere = F.collect_list(F.when(within.holds(), F.col("subtree"))).alias("everywhere")
+    return common.groupBy("host").agg(F.collect_list("subtree").alias("recurring"), everywhere)
 
 
 def _host() -> Column:
