@@ -46,6 +46,7 @@ MARKUP = re.compile(
     r"|[!?][^>]*+>?)",
     re.DOTALL | re.IGNORECASE,
 )
+OUT_OF_RANGE = re.compile(r"&#\d{20,};?")
 NAMING = re.compile(r"""\s(class|id|role)\s*=\s*("[^"]*"|'[^']*'|\S+)""")
 HIDING = re.compile(r"""\shidden(?:=|\s*/?$|\s+[\w-]+=)|aria-hidden=["']?true|display:\s*none""")
 
@@ -140,7 +141,7 @@ class Page:
 
     def _add_text(self, text: str) -> None:
         if not self._mute_depth:
-            self._pending.append(html.unescape(text))
+            self._pending.append(html.unescape(OUT_OF_RANGE.sub("\ufffd", text)) if "&" in text else text)
             if self._in_link:
                 self._top.n_link_chars += len(" ".join(self._pending[-1].split()))
 

@@ -18,6 +18,7 @@ MARKUP = {
     "<ul><li><a href=a>one</a><li><a href=b>two</a></ul><ul><li>eggs<li>see <a href=c>it</a></ul>": "eggs\nsee it",
     "<p>a <span class=ad>buy <span>it</span> now</span>b<button>ok</button></p><p hidden>x</p>": "a b",
     "<table><tr><td>a<td>b<tr><td>c</table></div></p>d<script>never closed": "a\nb\nc\nd",
+    f"&#{'9' * 5000};": "\ufffd",
     "<div>" * 20_000 + "deep": "deep",
 }
 NAMES = "p div li h1 header article main nav a button script".split()
