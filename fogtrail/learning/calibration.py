@@ -27,7 +27,10 @@ class Calibration:
 
     @classmethod
     def fit(cls, rows: DataFrame, reviews: DataFrame) -> Calibration:
-        """Label the events of usable item rows by their latest ``confirm`` or ``reject``, and fit."""
+        """Label the events of usable item rows by their latest ``confirm`` or ``reject``, and fit.
+
+        Events are counted per probability and pooled per partition, so only the pooled steps leave the cluster.
+        """
         labels = latest_reviews(reviews.where("verdict IN ('confirm', 'reject')"))
         events = rows.join(labels, ["sid", "eid"]).groupBy("sid", "eid", "review").agg(F.expr("max(prob) AS prob"))
         tallies = (F.expr("count(*) AS n_events"), F.expr("count_if(review.prob = 1) AS n_confirmed"))
