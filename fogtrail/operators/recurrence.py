@@ -55,7 +55,7 @@ class Recurrence:
         With ``backward`` later blocks come first, and ``steps`` must descend as well. Blocks whose
         entering state ``x`` satisfies the SQL ``until`` are left out.
         """
-        entered = runs.with_carry(self._matrix(), _product(self.size, self.semiring), backward)
+        entered = runs.with_carry(self._matrix(), matrix_product(self.size, self.semiring), backward)
         entered = entered.where(f"NOT exists(carry, x -> {until})")
         advance = self._fold("element_at(seen, -1)", "array(step)")
         states = f"aggregate(steps, carry, (seen, step) -> concat(seen, array({advance})))"
@@ -73,7 +73,7 @@ class Recurrence:
 
 def multiply_out(blocks: Blocks, matrix: str, size: str, semiring: Semiring = Semiring()) -> DataFrame:
     """Keys and the final ``state`` of each split sequence, given SQL for a block's transfer matrix and its size."""
-    merged = blocks.merge_split(matrix, _product(size, semiring))
+    merged = blocks.merge_split(matrix, matrix_product(size, semiring))
     return merged.selectExpr(*blocks.keys, f"{once('merged[0]')} AS state")
 
 
@@ -81,7 +81,8 @@ def _unit(slot: str, size: str, ring: Semiring) -> str:
     return f"transform(sequence(0, {size} - 1), k -> IF(k = {slot}, {ring.one}, {ring.zero}))"
 
 
-def _product(size: str, ring: Semiring) -> SqlFold:
+def matrix_product(size: str, ring: Semiring = Semiring()) -> SqlFold:
+    """The fold that multiplies transfer matrices, from a single row that is one in slot 0."""
     terms = f"zip_with(a_row, transform(b, b_row -> b_row[j]), (u, v) -> {ring.times})"
     entry = f"aggregate({terms}, {ring.zero}, (u, v) -> {ring.plus})"
     return SqlFold(f"array({_unit('0', size, ring)})", f"transform(a, a_row -> transform(a_row, (old, j) -> {entry}))")

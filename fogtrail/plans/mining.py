@@ -20,7 +20,7 @@ from fogtrail.operators.sessions import number_sessions
 from fogtrail.plans.inputs import FREQUENT, observed_rows, observed_sequences
 from fogtrail.scaling.distribution import concurrently
 from fogtrail.scaling.scratch import materialize, scratch_path
-from fogtrail.sources.histories import purchase_rows
+from fogtrail.sources.histories import part_rows, purchase_rows
 from fogtrail.sources.tables import read_checked_table, read_table
 from fogtrail.sources.text import number_sequences, parse_sequence_lines
 
@@ -75,6 +75,12 @@ def mine_order_baskets(spark: SparkSession, data_dir: str) -> DataFrame:
     return mine(database, Threshold(0, one_in=2), max_length=4).drop("length")
 
 
+def mine_with_defaults(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The single parts that customers buy together or in turn, at the default threshold, length and probability."""
+    purchases = part_rows(*(read_table(spark, data_dir, name) for name in ("orders", "lineitem")))
+    return mine(SequenceDatabase.from_rows(with_probability(materialize(purchases))), Threshold(decimals=6))
+
+
 def mine_large_alphabet_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Items and pairs of the sequence lines at the default threshold, where few possible pairs occur."""
     parsed = parse_sequence_lines(read_table(spark, data_dir, "sequence_lines", spread=True))

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from fogtrail.analysis import monitoring, occurrences
 from fogtrail.analysis.gaps import close_containment
+from fogtrail.analysis.influence import review_priorities
 from fogtrail.analysis.overlap import joint_support
 from fogtrail.functions import patterns as P
 from fogtrail.jobs.event_stores import ReviewedEvents
@@ -128,6 +129,11 @@ def pattern_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     return pairs.selectExpr("least(a, b) AS left_id", "greatest(a, b) AS right_id", "joint_support", "jaccard")
 
 
+def prioritize_event_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The events most worth a review: their verdict removes at least 0.01 of variance from the watched supports."""
+    return review_priorities(observed_sequences(spark, data_dir), read_watchlist(spark, data_dir).patterns, 0.01)
+
+
 def refresh_support_after_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each watched pattern's support before and after the reviews; only reviewed sequences are scored twice."""
     watchlist, reviews = read_watchlist(spark, data_dir), read_table(spark, data_dir, "event_reviews")

@@ -10,13 +10,23 @@ from fogtrail.functions.patterns import is_item
 
 def purchase_rows(orders: DataFrame, lineitem: DataFrame, part: DataFrame) -> DataFrame:
     """A sequence per customer, with an event per order day that holds the product types bought."""
-    days = orders.selectExpr("o_orderkey AS l_orderkey", "o_custkey AS sid", "unix_date(to_date(o_orderdate)) AS eid")
     types = part.where(is_item("p_type")).selectExpr("p_partkey AS l_partkey", "p_type AS item")
-    bought = lineitem.join(types, "l_partkey").groupBy("l_orderkey").agg(F.collect_set("item").alias("items"))
-    return bought.join(days.dropna(), "l_orderkey").selectExpr("sid", "eid", "explode(items) AS item")
+    return _by_customer_and_day(orders, lineitem.join(types, "l_partkey"))
+
+
+def part_rows(orders: DataFrame, lineitem: DataFrame) -> DataFrame:
+    """A sequence per customer, with an event per order day that holds the keys of the parts bought, as text."""
+    lines = lineitem.selectExpr("l_orderkey", "string(l_partkey) AS item")
+    return _by_customer_and_day(orders, lines.where("item IS NOT NULL"))
 
 
 def visit_rows(actions: DataFrame, slot_hours: int = 4) -> DataFrame:
     """A sequence per ``user_id`` and ``day``, with an event per time slot that holds the kinds of action."""
     rows = actions.where(is_item("event_type")).dropna(subset=["user_id", "ts"])
     return rows.selectExpr("user_id", "to_date(ts) AS day", f"hour(ts) div {slot_hours} AS eid", "event_type AS item")
+
+
+def _by_customer_and_day(orders: DataFrame, lines: DataFrame) -> DataFrame:
+    days = orders.selectExpr("o_orderkey AS l_orderkey", "o_custkey AS sid", "unix_date(to_date(o_orderdate)) AS eid")
+    bought = lines.groupBy("l_orderkey").agg(F.collect_set("item").alias("items"))
+    return bought.join(days.dropna(), "l_orderkey").selectExpr("sid", "eid", "explode(items) AS item")

@@ -41,6 +41,7 @@ COLUMNS = {
     "mine_large_alphabet_pairs": "pattern string, support double",
     "mine_observations": "pattern string, length int, support double",
     "mine_observations_by_index": "pattern string, length int, support double",
+    "mine_with_defaults": "pattern string, length int, support double",
     "mine_order_baskets": "pattern string, support double",
     "mine_per_cohort": "cohort string, pattern string, support double, rate double",
     "mine_probably_frequent": "pattern string, support double, frequentness double",
@@ -54,6 +55,7 @@ COLUMNS = {
     "pair_candidates": "pattern string, drop_last string, drop_first string, extension string",
     "pattern_completion_time": "pattern_id bigint, support double, mean_wait double",
     "pattern_funnel": "pattern_id bigint, step_no int, support double, step_rate double",
+    "prioritize_event_reviews": "sid bigint, eid bigint, prob double, support_swing double, variance_drop double",
     "pattern_overlap": "left_id bigint, right_id bigint, joint_support double, jaccard double",
     "pending_pattern_completions": "sid bigint, pattern_id bigint, prefix_prob double, pending_prob double",
     "predict_next_items": "sid bigint, place int, item string",

@@ -420,6 +420,17 @@ class Scoring(Mining):
             if joint >= 1.2 - TIE:
                 yield i, j, joint, joint / (self.support(left) + self.support(right) - joint)
 
+    def prioritize_event_reviews(self):
+        swings = defaultdict(list)
+        for _, pattern in self.watched:
+            for sid in self.scores(pattern):
+                for event, swing in model.swings(self.sequences[sid], pattern):
+                    swings[sid, event.eid, event.prob].append(swing)
+        for (sid, eid, prob), values in swings.items():
+            drop = prob * (1 - prob) * sum(value**2 for value in values)
+            if drop >= 0.01 - TIE:
+                yield sid, eid, prob, sum(values), drop
+
     def refresh_support_after_reviews(self):
         return [(i, self.support(pattern), model.support(self.reviewed, pattern)) for i, pattern in self.watched]
 

@@ -145,6 +145,14 @@ def probability(sequence: list[Event], pattern: tuple) -> float:
     return at[-1]
 
 
+def swings(sequence: list[Event], pattern: tuple) -> Iterator[tuple[Event, float]]:
+    """Each event with the pattern's probability if it is certain, minus that if it is left out."""
+    for place, event in enumerate(sequence):
+        before, after = sequence[:place], sequence[place + 1 :]
+        certain = probability([*before, event._replace(prob=1.0), *after], pattern)
+        yield event, certain - probability(before + after, pattern)
+
+
 def joint_probability(sequence: list[Event], left: tuple, right: tuple) -> float:
     moves = advance(left), advance(right)
     *_, states = run(sequence, (0, 0), lambda state, event: (moves[0](state[0], event), moves[1](state[1], event)))

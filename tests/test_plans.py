@@ -1,11 +1,13 @@
 """Every ready-made query with one right answer, on small tables full of odd rows."""
 
 import inspect
+import random
+from datetime import timedelta
 
 import pytest
 
 from fogtrail.plans import equivalent_sql, indexing, items, learning, mining, preparation, results, scoring
-from tests import samples
+from tests import model, samples
 from tests.columns import COLUMNS
 from tests.comparing import assert_rows, columns_of, run_sql
 from tests.expected import Expected
@@ -42,3 +44,17 @@ def test_query_runs_on_empty_tables_and_has_its_columns(spark, empty_dir, name):
     result = QUERIES[name](spark, empty_dir)
     assert columns_of(result) == COLUMNS[name]
     assert result.count() == (3 if name == "estimate_pair_volume" else 0)
+
+
+def test_default_mining_finds_what_two_customers_share(spark, tmp_path):
+    rng = random.Random(3)
+    # Orders lie nine hours apart, so several fall on one day. Some lack a customer or a date.
+    orders = [(i, rng.choice([None, *range(12)]), samples.START + timedelta(hours=9 * (i % 14))) for i in range(70)]
+    orders.append((70, 1, None))
+    lineitem = [(rng.randrange(73), rng.choice([None, *range(40)])) for _ in range(170)]
+    samples.write_tables(tmp_path, {"orders": orders, "lineitem": lineitem * 2})
+    bought = [(*orders[key][1:], part) for key, part in lineitem if key < len(orders)]
+    rows = [(sid, day.toordinal(), str(part), 0.8) for sid, day, part in bought if None not in (sid, day, part)]
+    wanted = [(model.spell(p), model.length(p), support) for p, support in model.mine(model.group(rows), 1.2).items()]
+    assert any("," in pattern for pattern, _, _ in wanted) and any(length > 2 for _, length, _ in wanted)
+    assert_rows(mining.mine_with_defaults(spark, str(tmp_path)), wanted)

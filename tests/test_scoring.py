@@ -7,6 +7,7 @@ import pytest
 
 from fogtrail.analysis import monitoring, occurrences
 from fogtrail.analysis.gaps import close_containment
+from fogtrail.analysis.influence import event_swings, review_priorities
 from fogtrail.analysis.overlap import joint_support
 from fogtrail.analysis.successions import direct_successions, latest_items
 from fogtrail.operators.support import containment, item_scores
@@ -163,3 +164,22 @@ def test_successions_match_the_possible_worlds(given):
                 latest[sid, item] = latest.get((sid, item), 0) + weight
     assert_rows(direct_successions(given[0], 0).drop("rate"), [(*pair, count) for pair, count in counts.items()])
     assert_rows(latest_items(given[0].blocks), [(*key, weight) for key, weight in latest.items()])
+
+
+def test_swings_equal_forcing_each_event_in_and_out(given):
+    wanted = [
+        (sid, text, event.eid, event.prob, swing)
+        for sid, sequence in SEQUENCES.items()
+        for text, pattern in PATTERNS.items()
+        for event, swing in model.swings(sequence, pattern)
+        if swing > 1e-11
+    ]
+    assert_rows(event_swings(*given).where("swing > 1e-11"), wanted)
+
+
+def test_review_priorities_count_repeated_patterns_and_skip_certain_events(spark):
+    sequence = [model.Event(eid, frozenset(item), p) for eid, item, p in [(1, "a", 0.5), (2, "a", 0.8), (3, "b", 1.0)]]
+    database, patterns = samples.database(spark, {1: sequence}), samples.pattern_table(spark, ["a|b", "a|b"])
+    first, second = (1, 1, 0.5, 0.4, 0.02), (1, 2, 0.8, 1.0, 0.08)
+    assert_rows(review_priorities(database, patterns), [first, second])
+    assert_rows(review_priorities(database, patterns, min_drop=0.08), [second])
