@@ -70,8 +70,8 @@ def _permute(symbols: Column, secret: str, undo: bool) -> Column:
 
 
 def _pattern(formats: Sequence[Format]) -> str:
-    """Any of the formats, unless it is part of a longer word or decimal number."""
-    return rf"(?<!\w)(?<!\d\.)(?:{'|'.join(form.pattern for form in formats)})(?!\w|\.\d)"
+    """Any of the formats, unless it is part of a longer word or decimal number. A timestamp's ``T`` ends a word."""
+    return rf"(?<!\w)(?<!\d\.)(?:{'|'.join(form.pattern for form in formats)})(?!(?!T\d\d:\d\d)\w|\.\d)"
 
 
 def _candidates(text: Column, formats: Sequence[Format]) -> Column:

@@ -63,6 +63,11 @@ def test_the_key_alone_undoes_them(spark):
     assert rewritten(spark, [hidden], undo=True) == [text] != rewritten(spark, [hidden], "other key", undo=True)
 
 
+def test_the_date_of_a_timestamp_is_linked_to_the_plain_date(spark):
+    day, moment, code = rewritten(spark, ["1987-03-05", "1987-03-05T08:30:00Z", "1987-03-05TX"])
+    assert day != "1987-03-05" and moment == f"{day}T08:30:00Z" and code == "1987-03-05TX"
+
+
 def test_a_whole_domain_is_permuted(spark):
     addresses = [".".join(f"{number:04d}") for number in range(10_000)]
     permuted = rewritten(spark, [" ".join(addresses)])[0].split()
