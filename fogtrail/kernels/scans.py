@@ -42,15 +42,38 @@ def extension_supports(batches: Batches, lattice: Lattice, allow_repeats: bool,
             yield from partial_sums(groups, grown, length, parts)
 
 
+def coded_child_supports(batches: Batches, lattice: Lattice, allow_repeats: bool) -> Batches:
+    """Partial ``(code, support)`` sums of the longest patterns' children. A code means the same in every task."""
+    for batch in _portions(batches, lattice):
+        for length, found in by_length(batch["events"], lattice):
+            if length == len(lattice.codes):
+                children = Parents(found).all_children(lattice, length + 1, allow_repeats)
+                yield from _coded_sums(batch.drop_columns(["events"]), children)
+
+
+def spell_children(batches: Batches, lattice: Lattice) -> Batches:
+    """Replace each ``code`` of :func:`coded_child_supports` by its ``pattern``."""
+    return _spelled(batches, lattice, len(lattice.codes) + 1)
+
+
 def partial_sums(groups: pa.RecordBatch, lattice: Lattice, length: int, parts: Iterable[Occurrences]) -> Batches:
     """Sum the lists' probabilities by pattern and by the columns of ``groups``, which has a row per block."""
+    return _spelled(_coded_sums(groups, parts), lattice, length)
+
+
+def _spelled(batches: Batches, lattice: Lattice, length: int) -> Batches:
+    for sums in batches:
+        pattern = lattice.spell(length, sums["code"].to_numpy())
+        yield sums.set_column(sums.schema.get_field_index("code"), "pattern", pattern)
+
+
+def _coded_sums(groups: pa.RecordBatch, parts: Iterable[Occurrences]) -> Batches:
     names = groups.schema.names
 
     def summed(terms: list[pa.RecordBatch]) -> Batches:
         grouped = pa.Table.from_batches(terms).group_by([*names, "code"], use_threads=False)
         for sums in grouped.aggregate([("term", "sum")]).combine_chunks().to_batches():
-            pattern = lattice.spell(length, sums["code"].to_numpy())
-            yield with_columns(sums.select(names), pattern=pattern, support=sums["term_sum"])
+            yield with_columns(sums.select([*names, "code"]), support=sums["term_sum"])
 
     pending = []
     for found in parts:

@@ -41,6 +41,9 @@ SPARE_DOUBTFUL = 200
 # The most candidates of a pass that counts several lengths at once.
 LOOK_AHEAD_CANDIDATES = 50_000
 
+# A length with more candidates than this is counted under integer codes, at the cost of one more Python step.
+SPELLED_CANDIDATES = 10_000_000
+
 
 def mine(
     database: SequenceDatabase,
@@ -203,6 +206,8 @@ class Miner:
             length = found.length + self._lengths_in_pass(scan, most)
             if length == found.length:
                 return None, length
+            if length == found.length + 1 and self._n_candidates > SPELLED_CANDIDATES and not self.by:
+                return scan.child_supports(whole.whole, self._floor(), self.allow_repeats), length
             return scan.extension_supports(whole.whole, length, self.allow_repeats, self.by), length
         index = OccurrenceIndex.of_patterns(whole, parents) if self._index is None else self._index.advance(parents)
         self._index = index.materialized()
@@ -238,6 +243,10 @@ class Miner:
     def _bar(self, n_sequences: Column | int) -> Column | float:
         return lowest_passing(self.threshold.at(n_sequences), self.threshold.decimals)
 
+    def _floor(self) -> float:
+        """What the whole sequences must give a frequent pattern, even if every long one holds it for certain."""
+        return self._bar(self.database.n_sequences) - (self.database.n_split if self._has_slack else 0)
+
     def _with_bars(self, supports: DataFrame, with_slack: bool = True) -> DataFrame:
         if self.by:
             rows = supports.join(self._bars, self.by)

@@ -15,7 +15,7 @@ from fogtrail.kernels import scans
 from fogtrail.kernels.lattice import Cuts, Lattice, build_lattice
 from fogtrail.operators.blocks import Blocks
 from fogtrail.operators.folds import VectorFold
-from fogtrail.scaling.distribution import broadcast_if_small, is_small, map_batches, union_all
+from fogtrail.scaling.distribution import broadcast_if_small, is_small, map_batches, spread, union_all
 from fogtrail.scaling.limits import Limits
 
 SCORE = "pattern string, prob double"
@@ -27,7 +27,7 @@ START_LIST = f"pattern string, {STARTS}"
 def small_patterns(patterns: DataFrame, n_bytes: int | None = None) -> list[str] | None:
     """The distinct values of ``pattern`` if they fit the broadcast limit, else None."""
     patterns = patterns.select("pattern")
-    return sorted({pattern for (pattern,) in patterns.collect()}) if is_small(patterns, n_bytes) else None
+    return sorted(patterns.toArrow()["pattern"].unique().to_pylist()) if is_small(patterns, n_bytes) else None
 
 
 def total_supports(partial_sums: DataFrame) -> DataFrame:
@@ -75,6 +75,17 @@ class PatternScan:
         )
         return total_supports(map_batches(whole, by, ["events"], task, SUPPORT))
 
+    def child_supports(self, whole: DataFrame, floor: float, allow_repeats: bool) -> DataFrame:
+        """Supports over whole sequences, from ``floor`` up, of the longest patterns' children.
+
+        This suits very many candidates of which few survive: they are shuffled as integers, however long their
+        items are, and only the survivors are spelled. The tasks have summed already, so Spark does not combine again.
+        """
+        count = partial(scans.coded_child_supports, lattice=self.lattice, allow_repeats=allow_repeats)
+        sums = spread(map_batches(whole, [], ["events"], count, "code bigint, support double"), ["code"])
+        survivors = total_supports(sums).where(F.col("support") >= floor)
+        return survivors.mapInArrow(partial(scans.spell_children, lattice=self.lattice), SUPPORT)
+
     def scores(self, blocks: Blocks) -> DataFrame:
         """Keys, ``pattern`` and the positive ``prob`` that the sequence contains it."""
         parts = []

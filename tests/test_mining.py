@@ -158,3 +158,14 @@ def test_candidates(spark, layout):
     assert spelled(candidates.extend(samples.pattern_table(spark, hub))) == [
         f"{a}|m,{z}" for a in "abcde" for z in "vwxyz"
     ]
+
+
+@pytest.mark.parametrize("min_support, whole_rows", [(7, 2048), (7, 8), (14, 19)])
+def test_counting_under_codes_gives_the_same_patterns(spark, limits, monkeypatch, min_support, whole_rows):
+    monkeypatch.setattr("fogtrail.operators.mining.SPELLED_CANDIDATES", 0)
+    monkeypatch.setattr("fogtrail.operators.mining.LOOK_AHEAD_CANDIDATES", 0)
+    sequences = SEQUENCES | {1000: [model.Event(eid, frozenset("abc"), 0.5) for eid in range(12)]}
+    wanted = rows(model.mine(sequences, min_support, 3))
+    assert any(length > 1 for _, length, _ in wanted)
+    with limits(whole_rows=whole_rows):
+        assert_rows(mine(samples.database(spark, sequences), min_support, 3), wanted)
