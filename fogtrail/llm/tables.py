@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 SCHEMAS = {
     "documents": "doc_id bigint, text string, lang string, source string, n_chars bigint",
-    "labels": "doc_id bigint, toxic int",
+    "labels": "doc_id bigint, toxic int, quality int",
     "benchmark": "item_id bigint, text string",
     "pages": "page_id bigint, url string, html string",
+    "conversations": "conv_id bigint, turn bigint, role string, text string",
 }
 
 
