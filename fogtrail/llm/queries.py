@@ -12,6 +12,7 @@ from fogtrail.llm.language_model import LanguageModel
 from fogtrail.llm.near_duplicates import with_classes
 from fogtrail.llm.packing import cut_pieces, pack_pieces
 from fogtrail.llm.pseudonyms import pseudonymize
+from fogtrail.llm.quality import QualityModel
 from fogtrail.llm.repeats import remove_repeats
 from fogtrail.llm.tables import read_corpus_table
 from fogtrail.llm.templates import extract_main_text
@@ -21,7 +22,7 @@ from fogtrail.llm.toxicity import ToxicityModel
 from fogtrail.scaling.scratch import scratch_path
 
 SEQUENCE_TOKENS = 1024
-TOXIC_FROM = 0.3
+TOXIC_FROM = GOOD_FROM = 0.3
 KEY_SETTING, SAMPLE_KEY = "spark.fogtrail.pseudonym_secret", "sample key"
 
 
@@ -71,6 +72,14 @@ def score_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.select("doc_id", held_out.alias("held_out"), "score", "predicted")
 
 
+def score_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quality scores for all documents, from the labels of four fifths of the ids."""
+    documents, labels = (read_corpus_table(spark, data_dir, name) for name in ("documents", "labels"))
+    held_out = _fold(5) == 0
+    scored = QualityModel.fit(documents, labels.where(~held_out)).score(documents, GOOD_FROM)
+    return scored.select("doc_id", held_out.alias("held_out"), "score", "predicted")
+
+
 def export_token_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write all documents as token files in the shared folder, and describe each from what is read back."""
     documents, folder = read_corpus_table(spark, data_dir, "documents"), scratch_path(spark, "tokens")

@@ -19,6 +19,7 @@ COLUMNS = {
     queries.find_benchmark_leaks: "doc_id bigint, contaminated boolean, n_items int, item_id bigint, edits bigint",
     queries.pseudonymize_documents: "doc_id bigint, text string, n_replaced int",
     queries.score_toxicity: "doc_id bigint, held_out boolean, score double, predicted int",
+    queries.score_quality: "doc_id bigint, held_out boolean, score double, predicted int",
     queries.export_token_files: "doc_id bigint, start bigint, n_tokens bigint, ids_crc32 bigint",
     queries.group_near_duplicates: "doc_id bigint, class_id bigint, is_duplicate boolean",
     queries.extract_articles: "page_id bigint, url string, text string, n_chars bigint",
