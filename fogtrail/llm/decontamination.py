@@ -6,25 +6,31 @@ from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fogtrail.llm.arrays import list_array, struct_array
-from fogtrail.llm.frames import count_shares, per_worker, text_function, text_of, unused_name
+from fogtrail.llm.frames import count_shares, digest_of, per_worker, text_function, text_of, unused_name
 from fogtrail.llm.qgrams import MatchRule, PassageIndex
-from fogtrail.scaling.scratch import materialize
+from fogtrail.scaling.distribution import ROW_OVERHEAD_BYTES, broadcast_if_small, union_all
+from fogtrail.scaling.scratch import materialize, materialize_with_totals
 
-LEAKS = "array<struct<item_id: bigint, edits: bigint>>"
-SHARE_BYTES = 1 << 21
+LEAKS = "array<struct<item_id: bigint, edits: bigint, n_bytes: bigint>>"
+SHARE_BYTES = 1 << 22
+
+# About three words, or six Chinese characters. Any corpus holds shorter items, such as "yes", by chance.
+EVIDENCE_BYTES = 16
 
 
 def find_leaks(
     documents: DataFrame, benchmark: DataFrame, rule: MatchRule = MatchRule(), share_bytes: int = SHARE_BYTES
 ) -> DataFrame:
-    """Add ``leaks``: the ``item_id`` and fewest ``edits`` of each ``benchmark`` item with a passage in ``text``.
+    """Add ``leaks``: for each ``benchmark`` item with a passage in ``text``, its ``item_id``, the fewest ``edits``
+    and that passage's ``n_bytes``. Items of every length are found; :func:`telling` sorts out the trivial ones.
 
-    The corpus is scanned, not shuffled. The benchmark is measured and broadcast; its index takes about 100
-    times its size in each worker, so one above ``share_bytes`` is searched share by share, with equal results.
+    The corpus is scanned, never copied. The benchmark is measured and broadcast; its index takes about 40 times
+    its size in each worker, so one above ``share_bytes`` is searched share by share. Only the hits of each share
+    are kept, and they are joined back once, with equal results.
 
     Null and empty texts and items match nothing, and so does an empty benchmark. Each row is judged alone,
     whatever its id. Items that share an ``item_id``, null included, are one item. Other columns pass through;
@@ -33,25 +39,54 @@ def find_leaks(
     return _with_leaks(documents, "leaks", benchmark, rule, share_bytes)
 
 
+def telling(leaks: Column | str, min_bytes: int = EVIDENCE_BYTES) -> Column:
+    """Those of the ``leaks`` whose passage is too long to be a coincidence."""
+    return F.filter(leaks, lambda leak: leak["n_bytes"] >= min_bytes)
+
+
 def decontaminate(
-    documents: DataFrame, benchmark: DataFrame, rule: MatchRule = MatchRule(), share_bytes: int = SHARE_BYTES
+    documents: DataFrame,
+    benchmark: DataFrame,
+    rule: MatchRule = MatchRule(),
+    share_bytes: int = SHARE_BYTES,
+    min_bytes: int = EVIDENCE_BYTES,
 ) -> DataFrame:
-    """The rows in which :func:`find_leaks` finds nothing, with all their columns unchanged."""
+    """The rows in which :func:`find_leaks` finds no passage of ``min_bytes``, with all their columns unchanged."""
     leaks = unused_name(documents, "leaks")
-    return _with_leaks(documents, leaks, benchmark, rule, share_bytes).where(F.size(leaks) == 0).drop(leaks)
+    searched = _with_leaks(documents, leaks, benchmark, rule, share_bytes)
+    return searched.where(F.size(telling(leaks, min_bytes)) == 0).drop(leaks)
 
 
 def _with_leaks(documents: DataFrame, name: str, benchmark: DataFrame, rule: MatchRule, share_bytes: int) -> DataFrame:
     items = benchmark.select(F.col("item_id").cast("bigint"), text_of().alias("text")).distinct()
     n_shares = count_shares(items, share_bytes)
-    for share in range(n_shares):
-        leaks = _searcher(items.where(F.pmod(F.xxhash64("item_id", "text"), n_shares) == share), rule)("text")
-        if share:
-            # A stage of its own for each share, so that a worker holds one index at a time.
-            documents, leaks = materialize(documents), F.concat(name, leaks)
-        documents = documents.withColumn(name, F.array_sort(leaks))
-    closest = f"filter({name}, (leak, i) -> i = 0 OR NOT leak.item_id <=> {name}[i - 1].item_id)"
-    return documents.withColumn(name, F.expr(closest))
+    if n_shares == 1:
+        return documents.withColumn(name, _closest(_searcher(items, rule)("text")))
+
+    def hits(share: int) -> DataFrame:
+        """A job of its own, so that a worker holds one index at a time."""
+        search = _searcher(items.where(F.pmod(F.xxhash64("item_id", "text"), n_shares) == share), rule)
+        leaking = documents.select("text", search("text").alias("leaks")).where("size(leaks) > 0")
+        return materialize(leaking.select(digest_of().alias("digest"), "leaks").distinct())
+
+    per_text = union_all(map(hits, range(n_shares))).groupBy("digest")
+    merged = per_text.agg(F.expr("flatten(collect_list(leaks)) AS leaks"))
+    merged, size = materialize_with_totals(merged, n_entries="coalesce(sum(2L + size(leaks)), 0)")
+    names = digest, found = unused_name(documents, "digest"), unused_name(documents, "found")
+    merged = broadcast_if_small(merged.toDF(*names), 2 * ROW_OVERHEAD_BYTES * size.n_entries)
+    joined = documents.join(merged, digest_of() == F.col(digest), "left")
+    return joined.withColumn(name, _closest(F.coalesce(found, F.array().cast(LEAKS)))).drop(*names)
+
+
+def _closest(leaks: Column) -> Column:
+    """One leak per ``item_id``, in their order: that with the fewest edits, and then with the longest passage."""
+
+    def add(kept: Column, leak: Column) -> Column:
+        is_known = (F.size(kept) > 0) & F.element_at(kept, -1)["item_id"].eqNullSafe(leak["item_id"])
+        return F.when(is_known, kept).otherwise(F.array_append(kept, leak["leak"]))
+
+    ranked = F.transform(leaks, lambda x: F.struct(x["item_id"], x["edits"], -x["n_bytes"], x.alias("leak")))
+    return F.aggregate(F.array_sort(ranked), F.array().cast(LEAKS), add)
 
 
 def _searcher(items: DataFrame, rule: MatchRule) -> Callable:
@@ -62,8 +97,8 @@ def _searcher(items: DataFrame, rule: MatchRule) -> Callable:
 
     def search(texts: pa.Array) -> pa.Array:
         item_ids, index = shared()
-        text, item, edits = index.search(texts)
-        leaks = struct_array(item_id=item_ids.take(item), edits=edits)
+        text, item, edits, n_bytes = index.search(texts)
+        leaks = struct_array(item_id=item_ids.take(item), edits=edits, n_bytes=n_bytes)
         return list_array(leaks, np.searchsorted(text, np.arange(len(texts) + 1)))
 
     return text_function(search, LEAKS)

@@ -36,6 +36,11 @@ def text_of(column: Column | str = "text") -> Column:
     return F.coalesce(F.make_valid_utf8(column), F.lit(""))
 
 
+def digest_of(column: Column | str = "text") -> Column:
+    """128 bits that stand for a text in joins."""
+    return F.substring(F.sha2(text_of(column), 256), 1, 32)
+
+
 def text_function(compute: Callable[[pa.Array], pa.Array], returns: str, slice_bytes: int = SLICE_BYTES) -> Callable:
     """A column function that hands ``compute`` whole texts, about ``slice_bytes`` at a time."""
 

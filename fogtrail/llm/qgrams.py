@@ -7,7 +7,7 @@ with the text, all on ``k + 1`` neighbouring diagonals. Bands with fewer need no
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -17,7 +17,10 @@ from fogtrail.llm.alignment import Spans, banded_distance
 from fogtrail.llm.arrays import flat_bytes, offsets_of, owner_at, ranges, rolling_hash, run_offsets, run_starts
 
 SPACE = 0x20
-HITS_AT_ONCE = 1 << 20
+HITS_AT_ONCE = 1 << 18
+
+# The first code points that take one, two, three and four bytes.
+UTF8_WIDTHS_FROM = (0, 0x80, 0x800, 0x10000)
 
 
 @dataclass(frozen=True)
@@ -29,7 +32,7 @@ class MatchRule:
         stride: Distance between the starts of those passages.
         edit_rate: Edits allowed per character of a passage.
         q: Length of the counted q-grams. It changes the cost, never the result.
-        min_chars: Shorter items, such as "yes", are no evidence of a leak and match nothing.
+        min_chars: Shorter items are allowed no edits, and so match only exactly.
     """
 
     passage_chars: int = 100
@@ -70,44 +73,67 @@ def fold(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 class PassageIndex:
-    """The passages of some items, with a hash table of where each q-gram occurs in them."""
+    """Every item with a letter or digit, however short. Those below ``min_chars`` have tables with smaller q."""
 
     def __init__(self, items: pa.Array, rule: MatchRule) -> None:
-        points, offsets = fold(items)
-        lengths = np.diff(offsets)
+        folded = Spans.of(*fold(items))
+        rules, is_left = [rule], folded.lengths > 0
+        for halvings in range(rule.q.bit_length()):
+            rules.append(replace(rule, edit_rate=0, q=rule.q >> halvings, min_chars=rule.q >> halvings))
+        self._tables = []
+        for own in rules:
+            if len(chosen := np.flatnonzero(is_left & (folded.lengths >= own.min_chars))):
+                self._tables.append(_QgramTable(folded, chosen, own))
+                is_left[chosen] = False
+
+    def search(self, texts: pa.Array) -> tuple[np.ndarray, ...]:
+        """``(text, item, edits, n_bytes)`` for each text that holds a passage of an item, in order.
+
+        The last two are the fewest edits, and the size in UTF-8 of the largest folded passage that needs no more.
+        """
+        points, offsets = fold(texts)
+        found = [lot for table in self._tables for lot in table.matches(points, offsets)]
+        text, item, edits, n_bytes = matches = np.concatenate([np.zeros((4, 0), np.int64), *found], axis=1)
+        matches = matches[:, np.lexsort((-n_bytes, edits, item, text))]
+        return tuple(matches[:, run_starts(*matches[:2])])
+
+
+class _QgramTable:
+    """The passages of the ``chosen`` items, and a hash table that lists each q-gram of an item once."""
+
+    def __init__(self, items: Spans, chosen: np.ndarray, rule: MatchRule) -> None:
+        points, starts, lengths = items.take(chosen)
         spare = np.maximum(lengths - rule.passage_chars, 0)
-        n_passages = np.where(lengths >= rule.min_chars, 1 - (-spare // rule.stride), 0)
-        self._item = np.repeat(np.arange(len(lengths)), n_passages)
-        starts = offsets[self._item] + np.minimum(ranges(0, n_passages) * rule.stride, spare[self._item])
-        self._rule, self._passages = rule, Spans(points, starts, (lengths - spare)[self._item])
-        self._bin = int(rule.edits(rule.passage_chars)) + 1
-
-        n_qgrams = self._passages.lengths - rule.q + 1
-        hashes = rolling_hash(points, rule.q)[ranges(starts, n_qgrams)]
+        n_passages = 1 - (-spare // rule.stride)
+        own = np.repeat(np.arange(len(chosen)), n_passages)
+        firsts = starts[own] + np.minimum(ranges(0, n_passages) * rule.stride, spare[own])
+        self._rule, self._item, self._passages = rule, chosen[own], Spans(points, firsts, (lengths - spare)[own])
+        self._ends, self._bin = firsts + self._passages.lengths, int(rule.edits(rule.passage_chars)) + 1
+        byte_offsets = offsets_of(np.searchsorted(UTF8_WIDTHS_FROM, points, "right"))
+        self._n_bytes = byte_offsets[self._ends] - byte_offsets[firsts]
+
+        places = ranges(starts, lengths - rule.q + 1)
+        hashes = rolling_hash(points, rule.q)[places]
         order = np.argsort(hashes)
-        self._hashes, self._place = hashes[order], ranges(0, n_qgrams)[order].astype(np.int32)
-        self._passage = np.repeat(np.arange(len(starts), dtype=np.int32), n_qgrams)[order]
-        self._shift = 32 - min(24, len(hashes).bit_length() + 3)
+        self._hashes, self._place = hashes[order], places[order].astype(np.int32)
+        self._shift = 32 - min(24, len(hashes).bit_length() + 5)
         per_slot = np.bincount(self._hashes >> self._shift, minlength=1 << 32 - self._shift)
         self._is_used, self._slots = per_slot > 0, offsets_of(per_slot).astype(np.int32)
 
-    def search(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """``(text, item, edits)`` for each text that holds a passage of an item, with the fewest edits, in order."""
-        points, offsets = fold(texts)
-        found = [np.zeros((3, 0), np.int64)]
-        for positions, entries in self._hits(points):
-            text = owner_at(offsets, positions)
-            diagonal = positions - offsets[text] - self._place[entries]
-            text, passage, first_diagonal = self._full_bands(text, self._passage[entries], diagonal)
+    def matches(self, points: np.ndarray, offsets: np.ndarray) -> Iterator[np.ndarray]:
+        for positions, places in self._hits(points):
+            first = np.searchsorted(self._ends, places + self._rule.q)
+            n_holding = np.maximum(np.searchsorted(self._passages.starts, places, "right") - first, 0)
+            passage, text = ranges(first, n_holding), np.repeat(owner_at(offsets, positions), n_holding)
+            diagonal = np.repeat(positions - places, n_holding) - offsets[text] + self._passages.starts[passage]
+            text, passage, first_diagonal = self._full_bands(text, passage, diagonal)
             wanted, around = self._passages.take(passage), Spans.of(points, offsets).take(text)
             edits = banded_distance(wanted, around, first_diagonal, 2 * self._bin, inside=True)
-            found.append(np.stack([text, self._item[passage], edits])[:, edits <= self._rule.edits(wanted.lengths)])
-        matches = np.concatenate(found, axis=1)
-        matches = matches[:, np.lexsort(matches[::-1])]
-        return tuple(matches[:, run_starts(*matches[:2])])
+            found = np.stack([text, self._item[passage], edits, self._n_bytes[passage]])
+            yield found[:, edits <= self._rule.edits(wanted.lengths)]
 
     def _hits(self, points: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """Text positions and table entries with equal q-grams, in bounded lots that overlap by a whole match."""
+        """Positions in the texts and the items with equal q-grams, in bounded lots that overlap by a whole match."""
         hashes = rolling_hash(points, self._rule.q)
         slots = hashes >> self._shift
         positions = np.flatnonzero(self._is_used.take(slots))
@@ -118,7 +144,7 @@ class PassageIndex:
         for lot in map(slice, lots[:-1], np.searchsorted(positions, reach)):
             at, entries = np.repeat(positions[lot], counts[lot]), ranges(first[lot], counts[lot])
             is_equal = self._hashes[entries] == hashes[at]
-            yield at[is_equal], entries[is_equal]
+            yield at[is_equal], self._place[entries[is_equal]]
 
     def _full_bands(self, text: np.ndarray, passage: np.ndarray, diagonal: np.ndarray) -> tuple[np.ndarray, ...]:
         """The bands that meet the lemma's bound. Each is two bins of diagonals, so that neighbours overlap by one."""

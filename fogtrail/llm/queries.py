@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import os
+import secrets
 import warnings
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fogtrail.llm.decontamination import find_leaks
+from fogtrail.llm.decontamination import find_leaks, telling
 from fogtrail.llm.language_model import LanguageModel
 from fogtrail.llm.near_duplicates import with_classes
 from fogtrail.llm.packing import cut_pieces, pack_pieces
@@ -21,9 +23,9 @@ from fogtrail.llm.tokenizing import tokenizer_file
 from fogtrail.llm.toxicity import ToxicityModel
 from fogtrail.scaling.scratch import scratch_path
 
-SEQUENCE_TOKENS = 1024
+PACKING_TOKENIZER, PACKING_END_ID, SEQUENCE_TOKENS = "byte_bpe_50k.json", 2, 1024
 TOXIC_FROM = GOOD_FROM = 0.3
-KEY_SETTING, SAMPLE_KEY = "spark.fogtrail.pseudonym_secret", "sample key"
+KEY_SETTING, KEY_VARIABLE = "spark.fogtrail.pseudonym_secret", "FOGTRAIL_PSEUDONYM_SECRET"
 
 
 def pack_documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -33,20 +35,19 @@ def pack_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def packing_layout(documents: DataFrame) -> DataFrame:
     """The packed pieces of ``documents``, each with a checksum in place of its ids."""
-    pieces = cut_pieces(documents, tokenizer_file("byte_bpe_50k.json"), end_id=2, capacity=SEQUENCE_TOKENS)
+    pieces = cut_pieces(documents, tokenizer_file(PACKING_TOKENIZER), PACKING_END_ID, SEQUENCE_TOKENS)
     return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_TOKENS)
 
 
 def find_benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether each document leaks benchmark items, how many, and which most closely."""
+    """Whether each document leaks benchmark items, how many it holds, and the one with the most matching bytes."""
     documents, benchmark = (read_corpus_table(spark, data_dir, name) for name in ("documents", "benchmark"))
-    closest = "array_min(transform(leaks, leak -> named_struct('edits', leak.edits, 'item_id', leak.item_id)))"
-    return find_leaks(documents, benchmark).selectExpr(
+    ranked = F.expr("transform(leaks, leak -> struct(leak.edits - leak.n_bytes AS rank, leak AS leak))")
+    return find_leaks(documents, benchmark).select(
         "doc_id",
-        "size(leaks) > 0 AS contaminated",
-        "size(leaks) AS n_items",
-        f"{closest}.item_id AS item_id",
-        f"{closest}.edits AS edits",
+        (F.size(telling("leaks")) > 0).alias("contaminated"),
+        F.size("leaks").alias("n_items"),
+        *(F.array_min(ranked)["leak"][field].alias(field) for field in ("item_id", "edits", "n_bytes")),
     )
 
 
@@ -57,11 +58,12 @@ def pseudonymize_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def pseudonym_key(spark: SparkSession) -> str:
-    """The session's key. Without one, a public key is used so that samples run, and a warning says so."""
-    if key := spark.conf.get(KEY_SETTING, None):
+    """The key in the session's setting or in the environment. Without one, the session gets a random key."""
+    if key := spark.conf.get(KEY_SETTING, None) or os.environ.get(KEY_VARIABLE):
         return key
-    warnings.warn(f"{KEY_SETTING} is not set, so anyone can undo these pseudonyms", stacklevel=2)
-    return SAMPLE_KEY
+    warnings.warn(f"{KEY_SETTING} is not set, so these pseudonyms will match no other session's", stacklevel=2)
+    spark.conf.set(KEY_SETTING, key := secrets.token_hex())
+    return key
 
 
 def score_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,7 +8,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from fogtrail.llm import qgrams
+from fogtrail.llm import decontamination, qgrams
 from fogtrail.llm.alignment import Spans, within_edits
 from fogtrail.llm.arrays import flat_bytes
 from fogtrail.llm.decontamination import decontaminate, find_leaks
@@ -26,9 +26,10 @@ def brute_force(texts, items, rule):
         for i, item in enumerate(items):
             length = min(len(item), rule.passage_chars)
             starts = [*range(0, len(item) - length, rule.stride), len(item) - length]
-            edits = min(edit_distance(item[start : start + length], text, inside=True) for start in starts)
-            if length >= rule.min_chars and edits <= rule.edits(length):
-                yield t, i, edits
+            passages = [item[start : start + length] for start in starts]
+            edits, fewer = min((edit_distance(part, text, inside=True), -len(part.encode())) for part in passages)
+            if length and edits <= rule.edits(length) * (length >= rule.min_chars):
+                yield t, i, edits, -fewer
 
 
 def search(texts, items, rule):
@@ -78,11 +79,31 @@ def test_whole_edited_and_partial_leaks_are_found_and_nothing_else(spark, share_
     ]
     table, benchmark = documents(spark, rows + ODD_ROWS), local_table(spark, items, ITEMS)
     found = find_leaks(table, benchmark, share_bytes=share_bytes).where("size(leaks) > 0").collect()
-    leaks = {row.doc_id: set(map(tuple, row.leaks)) for row in found}
+    leaks = {row.doc_id: {leak[:2] for leak in row.leaks} for row in found}
     assert leaks == {1: {(1, 0)}, 2: {(1, 0)}, 3: {(1, 3)}, 4: {(2, 0), (None, 0)}}
     kept = decontaminate(table, benchmark, share_bytes=share_bytes).collect()
     assert Counter(row[:2] for row in kept) == Counter(rows[4:] + ODD_ROWS) and keeps_clashing_columns(kept)
 
 
+def test_short_items_are_found_and_only_trivial_ones_are_discounted(spark):
+    question = "中国古代四大发明分别是什么以及它们对世界有什么影响"
+    benchmark = local_table(spark, [(1, "Who wrote the novel Emma?"), (2, question), (3, "Yes"), (4, "7")], ITEMS)
+    texts = ["Quiz: who wrote the novel 'Emma'", f"问题{question}吗", "yes, 7", "Who wrote the novel Dune?"]
+    table = documents(spark, list(enumerate(texts)))
+    found = {row.doc_id: list(map(tuple, row.leaks)) for row in find_leaks(table, benchmark).collect()}
+    assert found == {0: [(1, 0, 24)], 1: [(2, 0, 75)], 2: [(3, 0, 3), (4, 0, 1)], 3: []}
+    assert {row.doc_id for row in decontaminate(table, benchmark).collect()} == {2, 3}
+
+
+def test_a_large_benchmark_stores_hits_but_no_text(spark, monkeypatch):
+    stored, materialize = [], decontamination.materialize
+    monkeypatch.setattr(decontamination, "materialize", lambda frame: stored.append(materialize(frame)) or stored[-1])
+    benchmark = local_table(spark, [(i, prose(i, 16)) for i in range(6)], ITEMS)
+    table = documents(spark, [(i, prose(i, 40)) for i in range(3, 50)] * 2)
+    assert decontaminate(table, benchmark, share_bytes=400).count() == 88
+    assert len(stored) > 1 and {tuple(frame.columns) for frame in stored} == {("digest", "leaks")}
+    assert sum(frame.count() for frame in stored) == 3
+
+
 def test_an_empty_benchmark_leaks_nowhere(spark):
     assert decontaminate(documents(spark, ODD_ROWS), local_table(spark, [], ITEMS)).count() == len(ODD_ROWS)
