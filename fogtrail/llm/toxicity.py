@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import itertools
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -13,9 +14,10 @@ from pyspark.sql import functions as F
 
 from fogtrail.llm.arrays import pack, unpack
 from fogtrail.llm.boosting import Boosting, CalibratedForest
-from fogtrail.llm.frames import map_texts, text_function, text_of
+from fogtrail.llm.frames import map_texts, text_function
+from fogtrail.llm.labelled import labelled_texts, usable_labels
 from fogtrail.llm.toxicity_features import FEATURES, TIERS, Lexicon, distinct_terms, feature_table
-from fogtrail.scaling.distribution import join_side, totals
+from fogtrail.scaling.distribution import ROW_OVERHEAD_BYTES, totals
 from fogtrail.scaling.scratch import materialize_with_totals
 
 # Lexicons leave out one fold each. Forests cost more, so each leaves out several.
@@ -24,6 +26,8 @@ N_FOLDS, N_FORESTS = 8, 4
 # The least evidence for a term: toxic texts that hold it, and its forms summed over them.
 MIN_TOXIC_TEXTS, MIN_TOXIC_FORMS = 2, 6
 
+LEXICON_BYTES = f"coalesce(sum({ROW_OVERHEAD_BYTES}L + length(term) + 8 * size(factors)), 0)"
+
 
 @dataclass(frozen=True)
 class ToxicityModel:
@@ -36,20 +40,26 @@ class ToxicityModel:
         documents: DataFrame,
         labels: DataFrame,
         max_rows: int = 40_000,
-        max_terms: int = 50_000,
+        max_lexicon_bytes: int = 32 << 20,
         boosting: Boosting = Boosting(),
     ) -> ToxicityModel:
         """Learn from the ``text`` of the ``documents`` that ``labels`` marks with ``doc_id, toxic``.
 
-        Training uses at most ``max_rows`` labelled texts, chosen by a hash of their ids, and the model holds
-        at most the ``max_terms`` most telling words and stems. Only these and a table of features leave the
-        cluster. A text's features come from terms learned without it, or the trees would trust them too much.
+        Training uses at most ``max_rows`` labelled texts, chosen by a hash of their ids. Every telling word and stem
+        of these is learned; they are measured first, and the sample is halved while they exceed
+        ``max_lexicon_bytes``. Only they and a table of features leave the cluster. A text's features come from
+        terms learned without it, or the trees would trust them too much.
 
         Labels other than 0 and 1, and those of null or unknown ids, are ignored. Copies of a text count once,
         and where labels disagree toxic wins. With one class every score is that class; with no labels it is 0.
         """
         examples = _examples(documents, labels, max_rows)
-        *held_out_lexicons, lexicon = _learn_lexicons(examples, max_terms)
+        for halvings in itertools.count():
+            terms, size = materialize_with_totals(_telling_terms(examples), n_bytes=LEXICON_BYTES)
+            if size.n_bytes <= max(max_lexicon_bytes, 0):
+                break
+            examples = examples.where(F.xxhash64("hash", F.lit(halvings)) < 0)
+        *held_out_lexicons, lexicon = _lexicons(terms)
         rows = _describe(examples, held_out_lexicons).toArrow().sort_by("hash")
         table = unpack(rows["features"], np.float64)[0].reshape(-1, len(FEATURES))
         folds = rows["fold"].to_numpy() % N_FORESTS
@@ -75,11 +85,9 @@ class ToxicityModel:
 
 def _examples(documents: DataFrame, labels: DataFrame, max_rows: int) -> DataFrame:
     """Distinct labelled texts with their ``hash``, ``toxic`` and ``fold``."""
-    known = labels.selectExpr("doc_id", "try_cast(toxic AS int) AS toxic").dropna().where("toxic IN (0, 1)")
-    any_toxic = F.max("toxic").alias("toxic")
-    chosen = known.groupBy("doc_id").agg(any_toxic).orderBy(F.xxhash64("doc_id")).limit(max_rows)
-    texts = documents.select("doc_id", text_of().alias("text")).join(join_side(chosen), "doc_id")
-    distinct = texts.groupBy(F.xxhash64("text").alias("hash")).agg(F.min("text").alias("text"), any_toxic)
+    present = usable_labels(labels, "toxic", prevailing=1).join(documents.select("doc_id"), "doc_id", "left_semi")
+    chosen = present.orderBy(F.xxhash64("doc_id")).limit(max_rows)
+    distinct = labelled_texts(documents, chosen, prevailing=1).withColumnRenamed("label", "toxic")
     examples, size = materialize_with_totals(distinct.withColumn("fold", F.pmod("hash", N_FOLDS)), n_rows="count(*)")
     # Ids that several texts share can take the sample past its bound.
     if size.n_rows > max_rows:
@@ -88,8 +96,8 @@ def _examples(documents: DataFrame, labels: DataFrame, max_rows: int) -> DataFra
     return examples.coalesce(documents.sparkSession.sparkContext.defaultParallelism)
 
 
-def _learn_lexicons(examples: DataFrame, max_terms: int) -> list[Lexicon]:
-    """One lexicon without each fold, and last the one from all folds."""
+def _telling_terms(examples: DataFrame) -> DataFrame:
+    """``is_stem, term`` and their ``factors``: one without each fold, and last the one from all folds."""
     sizes = examples.groupBy("fold", "toxic").count().collect()
 
     def factor(left_out: int) -> Column:
@@ -106,9 +114,12 @@ def _learn_lexicons(examples: DataFrame, max_terms: int) -> list[Lexicon]:
 
     terms = map_texts(examples, list_terms, "fold bigint, toxic int, is_stem boolean, term binary, forms bigint")
     rated = terms.groupBy("is_stem", "term").agg(F.array(*map(factor, range(N_FOLDS + 1))).alias("factors"))
-    telling = rated.where(F.array_max("factors") >= TIERS[0]).orderBy(F.array_max("factors").desc(), "is_stem", "term")
+    return rated.where(F.array_max("factors") >= TIERS[0])
+
+
+def _lexicons(terms: DataFrame) -> list[Lexicon]:
     learned = [({}, {}) for _ in range(N_FOLDS + 1)]
-    for is_stem, term, factors in telling.limit(max_terms).collect():
+    for is_stem, term, factors in sorted(terms.collect()):
         for tables, tiers in zip(learned, np.searchsorted(TIERS, factors, "right").tolist()):
             if tiers:
                 tables[is_stem][bytes(term)] = tiers

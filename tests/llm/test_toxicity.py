@@ -1,9 +1,11 @@
+import itertools
 import random
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
+from fogtrail.llm import toxicity
 from fogtrail.llm.boosting import Boosting, CalibratedForest, isotonic
 from fogtrail.llm.toxicity import ToxicityModel
 from fogtrail.llm.toxicity_features import FEATURES, Lexicon, feature_table
@@ -65,3 +67,17 @@ def test_without_both_classes_all_scores_are_equal(spark, labels, score):
     table = documents(spark, ODD_ROWS)
     scored = ToxicityModel.fit(table, local_table(spark, labels, LABELS)).score(table, 0.3)
     assert {row.score for row in scored.collect()} == {score}
+
+
+def test_labels_of_absent_documents_do_not_use_up_the_sample(spark):
+    labels = spark.range(100_000).selectExpr("id AS doc_id", "int(id % 2) AS toxic")
+    assert toxicity._examples(documents(spark, [(i, prose(i, 9)) for i in range(80)]), labels, 100).count() == 80
+
+
+def test_every_telling_term_is_learned_and_only_the_sample_gives_way(spark):
+    terms = ["zq" + "".join(letters) for letters in itertools.product("bcdfghjklmnpqrst", repeat=4)][:52_000]
+    rows = [(i, " ".join(terms[i % 10 :: 10]) + f" {i}") for i in range(80)]
+    table = documents(spark, rows + [(i, prose(i, 9)) for i in range(80, 1000)])
+    labels = local_table(spark, [(i, int(i < 80)) for i in range(1000)], LABELS)
+    assert {term.encode() for term in terms} <= ToxicityModel.fit(table, labels).lexicon.words.keys()
+    assert len(ToxicityModel.fit(table, labels, max_lexicon_bytes=3 << 20).lexicon.words) < 30_000
