@@ -8,6 +8,7 @@ import numpy as np
 
 UNREACHABLE = 1 << 30
 CELLS_AT_ONCE = 1 << 18
+ROWS_PER_LOOK = 128
 
 
 class Spans(NamedTuple):
@@ -25,22 +26,26 @@ class Spans(NamedTuple):
         return Spans(self.symbols, self.starts[rows], self.lengths[rows])
 
 
-def banded_distance(patterns: Spans, texts: Spans, first_diagonal: np.ndarray, width: int, inside: bool) -> np.ndarray:
+def banded_distance(
+    patterns: Spans, texts: Spans, first_diagonal: np.ndarray, width: int, inside: bool, most: np.ndarray | None = None
+) -> np.ndarray:
     """The fewest edits that turn each pattern into its text or, with ``inside``, into any part of it.
 
     Only ``width`` diagonals are used, a diagonal being a text position minus a pattern position. The result
-    is never too small, and it is exact if a best alignment stays in the band.
+    is never too small, and it is exact if a best alignment stays in the band. Pairs are given up once their whole
+    band is beyond their entry in ``most``.
     """
     distances = np.empty(len(first_diagonal), np.int64)
+    most = np.full(len(distances), UNREACHABLE) if most is None else most
     longest_first, at_once = np.argsort(-patterns.lengths), max(1, CELLS_AT_ONCE // width)
     for first in range(0, len(distances), at_once):
         rows = longest_first[first : first + at_once]
         columns = first_diagonal[rows, None] + np.arange(width)
-        distances[rows] = _fill(patterns.take(rows), texts.take(rows), columns, inside)
+        distances[rows] = _fill(patterns.take(rows), texts.take(rows), columns, inside, most[rows])
     return distances
 
 
-def _fill(patterns: Spans, texts: Spans, columns: np.ndarray, inside: bool) -> np.ndarray:
+def _fill(patterns: Spans, texts: Spans, columns: np.ndarray, inside: bool, most: np.ndarray) -> np.ndarray:
     # Cells hold the distance minus their place in the band, which turns insertions into a running minimum.
     place = np.arange(columns.shape[1])
     cells = (np.where(columns < 0, UNREACHABLE, 0 if inside else columns) - place).astype(np.int32)
@@ -51,6 +56,9 @@ def _fill(patterns: Spans, texts: Spans, columns: np.ndarray, inside: bool) -> n
         best = cells[:n] + (symbols.take(in_text[:n] + row, mode="clip") != patterns.symbols[row:][in_pattern[:n]])
         np.minimum(best[:, :-1], cells[:n, 1:] + 2, out=best[:, :-1])
         np.minimum.accumulate(best, axis=1, out=cells[:n])
+        if row % ROWS_PER_LOOK == 0 and ((cells[:n] + place).min(axis=1) > most[:n]).all():
+            cells[:n] = UNREACHABLE
+            break
     beyond = columns + (patterns.lengths - texts.lengths)[:, None]
     return np.where(beyond <= 0 if inside else beyond == 0, cells + place, UNREACHABLE).min(axis=1)
 
@@ -62,8 +70,8 @@ def within_edits(left: Spans, right: Spans, budgets: np.ndarray) -> np.ndarray:
     while is_open.any():
         rows = np.flatnonzero(is_open & (np.abs(shift) < width))
         first_diagonal = (shift[rows] - width) // 2 + 1
-        distances = banded_distance(left.take(rows), right.take(rows), first_diagonal, width, inside=False)
+        distances = banded_distance(left.take(rows), right.take(rows), first_diagonal, width, False, budgets[rows])
         is_within[rows] = distances <= budgets[rows]
         is_open[rows] = ~is_within[rows] & (width < budgets[rows] + 2)
-        width *= 4
+        width = min(4 * width, budgets[is_open].max(initial=0) + 2)
     return is_within

@@ -16,10 +16,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fogtrail.llm.alignment import Spans, within_edits
-from fogtrail.llm.arrays import list_array, offsets_of, owners, pack, run_offsets, slices, unpack
+from fogtrail.llm.arrays import list_array, mix, offsets_of, owners, pack, ranges, slices, unpack
 from fogtrail.llm.components import components
-from fogtrail.llm.frames import text_function, text_of, unused_name
-from fogtrail.llm.order_minhash import label_occurrences, shingles, sketches
+from fogtrail.llm.frames import digest_of, text_function, unused_name
+from fogtrail.llm.order_minhash import label_occurrences, shingles, shingles_of, sketches
+from fogtrail.llm.words import Words
 from fogtrail.scaling.distribution import distinct_keys, join_side, tiled_join
 from fogtrail.scaling.scratch import materialize, materialize_with_totals
 
@@ -28,20 +29,23 @@ ALIGN_BYTES = 1 << 20
 
 @dataclass(frozen=True)
 class Nearness:
-    """Two texts are near if few edits turn one's sequence of shingles into the other's.
+    """Two texts are near if their words align with few edits, and lie mostly in shingles that both hold.
+
+    Both are counted in words, so one changed word costs one, although it spoils five shingles.
 
     Attributes:
-        similarity: Least value of one minus the edit distance over the longer length.
+        similarity: The least share of the longer text's number of words that the edits must leave, and that
+            shared shingles must cover in each text.
         shingle_words: Words per shingle. Case, punctuation and spacing are ignored.
-        n_sketches: Chances for a pair to meet. With the defaults, one at the very threshold is missed once
-            in 4,000 times, and one at 0.9 once in 100 million.
+        n_sketches: Chances for a pair to meet. With the defaults, one whose shingles have a Jaccard similarity
+            of 0.6 is missed once in 100,000 times, and one with a random tenth of its words changed once in 40.
         n_samples: Shingles per sketch.
         crowd: Larger buckets are searched by rare shingles. This changes the cost and loses no link.
     """
 
     similarity: float = 0.8
     shingle_words: int = 5
-    n_sketches: int = 24
+    n_sketches: int = 48
     n_samples: int = 3
     crowd: int = 12
 
@@ -49,6 +53,9 @@ class Nearness:
     def edit_rate(self) -> float:
         return 1 - self.similarity + 1e-9
 
+    def edits(self, n_words: np.ndarray | int) -> np.ndarray:
+        return np.multiply(n_words, self.edit_rate).astype(np.int64)
+
 
 def with_classes(documents: DataFrame, nearness: Nearness = Nearness()) -> DataFrame:
     """Add ``class_id``: the smallest ``doc_id`` among the documents that chains of near texts connect.
@@ -59,32 +66,33 @@ def with_classes(documents: DataFrame, nearness: Nearness = Nearness()) -> DataF
     """
     digest = unused_name(documents, "digest")
     classes = _classes(documents, nearness).select(F.col("digest").alias(digest), "class_id")
-    return documents.drop("class_id").withColumn(digest, _digest()).join(classes, digest).drop(digest)
+    return documents.drop("class_id").withColumn(digest, digest_of()).join(classes, digest).drop(digest)
 
 
 def drop_near_duplicates(documents: DataFrame, nearness: Nearness = Nearness()) -> DataFrame:
-    """Exactly one unchanged row of each class of :func:`with_classes`: one with the smallest ``doc_id``."""
+    """Exactly one unchanged row of each class of :func:`with_classes`: one with the smallest ``doc_id``.
+
+    Among rows that tie, the text's digest decides, and then the row's spelling as JSON.
+    """
     firsts = _classes(documents, nearness).where("is_first")
     names = digest, doc_id, is_repeated = [unused_name(documents, name) for name in ("digest", "first_id", "repeated")]
     firsts = join_side(firsts.select("digest", "doc_id", "is_repeated").toDF(*names))
-    kept = documents.join(firsts, (_digest() == F.col(digest)) & F.col("doc_id").eqNullSafe(F.col(doc_id)))
-    return kept.where(~F.col(is_repeated)).union(kept.where(is_repeated).dropDuplicates([digest])).drop(*names)
-
-
-def _digest() -> Column:
-    return F.substring(F.sha2(text_of(), 256), 1, 32)
+    kept = documents.join(firsts, (digest_of() == F.col(digest)) & F.col("doc_id").eqNullSafe(F.col(doc_id)))
+    tied = kept.where(is_repeated).select(digest, F.struct("*").alias("row")).groupBy(digest)
+    chosen = tied.agg(F.expr("min_by(row, to_json(row)) AS row")).select("row.*")
+    return kept.where(~F.col(is_repeated)).union(chosen).drop(*names)
 
 
 def _classes(documents: DataFrame, nearness: Nearness) -> DataFrame:
     """Per distinct text: its ``digest``, first ``doc_id``, ``is_repeated``, ``class_id`` and ``is_first``."""
-    rows = documents.select("doc_id", _digest().alias("digest"), "text")
+    rows = documents.select("doc_id", digest_of().alias("digest"), "text")
     merged = map(F.expr, ("min(doc_id) AS doc_id", "count(*) > 1 AS is_repeated", "first(buckets) AS buckets"))
     texts = rows.withColumn("buckets", _sketches(nearness)).groupBy("digest").agg(*merged)
     texts = materialize(texts.withColumn("node", F.monotonically_increasing_id()))
     members = _shared_buckets(texts)
     needed = texts.join(members, "node", "left_semi").select("digest", F.col("doc_id").alias("first_id"), "node")
     sequences = rows.join(join_side(needed), "digest").where("doc_id <=> first_id")
-    sequences = materialize(sequences.select("node", _shingles(nearness).alias("shingles")).dropDuplicates(["node"]))
+    sequences = materialize(sequences.select("node", _words().alias("words")).dropDuplicates(["node"]))
 
     to_centres = members.where("node != centre").selectExpr("node AS a", "centre AS b")
     stars = components(_similar(to_centres, sequences, nearness))
@@ -129,25 +137,41 @@ def _remaining_pairs(members: DataFrame, stars: DataFrame, sequences: DataFrame,
 
 
 def _pairs_by_rare_shingles(sequences: DataFrame, nearness: Nearness) -> DataFrame:
-    """Prefix filtering: texts at most ``k`` edits apart share one of the ``k + 1`` rarest labelled shingles of each."""
+    """Prefix filtering: the rarest shingle that two near texts share is among the rarest of each.
+
+    It and all commoner ones cover enough of either text. So the commonest, up to that point, need not be joined.
+    """
 
     @F.arrow_udf("array<bigint>")
     def labelled(cells: pa.Array) -> pa.Array:
-        parts = (unpack(cells[rows], np.uint32) for rows in slices(cells))
-        return pa.concat_arrays([list_array(label_occurrences(*part).view(np.int64), part[1]) for part in parts])
+        parts = (_labels(*unpack(cells[rows], np.uint32), nearness) for rows in slices(cells))
+        return pa.concat_arrays([list_array(labels.view(np.int64), offsets) for labels, offsets in parts])
+
+    @F.arrow_udf("int")
+    def n_insufficient(commonest_first: pa.Array, lengths: pa.Array) -> pa.Array:
+        def count(places: np.ndarray, n_words: int) -> int:
+            first_cover = np.full(n_words + nearness.shingle_words, len(places))
+            for shift in range(nearness.shingle_words):
+                np.minimum.at(first_cover, places + shift, np.arange(len(places)))
+            return np.sort(first_cover[:n_words])[max(n_words - nearness.edits(n_words) - 1, 0)]
 
-    label = F.explode(labelled("shingles")).alias("label")
-    labels = sequences.select("node", "component", F.expr("length(shingles) div 4 AS length"), label)
+        return pa.array(map(count, (row.values.to_numpy() for row in commonest_first), lengths.to_pylist()), pa.int32())
+
+    placed = F.posexplode(labelled("words")).alias("place", "label")
+    labels = sequences.select("node", "component", F.expr("length(words) div 4 AS length"), placed)
     shared = _with_summary(labels, labels.groupBy("label").count().where("count > 1"))
-    from_commonest = F.row_number().over(Window.partitionBy("node").orderBy(F.desc("count"), "label"))
-    rare = shared.withColumn("n_rarer", F.col("length") - from_commonest)
-    rare = materialize(rare.where(f"n_rarer <= length * {nearness.edit_rate}D").select("label", "node", "component"))
+    ranked = F.expr("sort_array(collect_list(struct(count, label, place)), false) AS ranked")
+    texts = shared.groupBy("node", "component", "length").agg(ranked)
+    rarest = F.slice("ranked.label", n_insufficient("ranked.place", "length") + 1, F.size("ranked"))
+    rare = materialize(texts.select(F.explode(rarest).alias("label"), "node", "component", "length"))
     # The largest component at a label need not meet itself.
     sizes = rare.groupBy("label", "component").count()
     largest = sizes.groupBy("label").agg(F.expr("max(struct(count, component)).component AS largest"))
     outsiders = _with_summary(rare, largest).where("component != largest")
-    outsiders = materialize(outsiders.selectExpr("label", "node AS a", "component AS own"))
-    return tiled_join(outsiders, rare.toDF("label", "b", "other"), ["label"], "a", "b").drop("label")
+    outsiders = materialize(outsiders.selectExpr("label", "node AS a", "component AS own", "length AS own_length"))
+    pairs = tiled_join(outsiders, rare.toDF("label", "b", "other", "length"), ["label"], "a", "b")
+    alike = pairs.where(f"abs(length - own_length) <= greatest(length, own_length) * {nearness.edit_rate}D")
+    return alike.select("a", "own", "b", "other")
 
 
 def _similar(pairs: DataFrame, sequences: DataFrame, nearness: Nearness) -> DataFrame:
@@ -161,16 +185,25 @@ def _similar(pairs: DataFrame, sequences: DataFrame, nearness: Nearness) -> Data
 
 
 def are_near(left: pa.Array, right: pa.Array, nearness: Nearness) -> np.ndarray:
-    """Align pairs of packed shingle sequences, except those that lack too many of each other's shingles anyway."""
-    (a, a_offsets), (b, b_offsets) = unpack(left, np.uint32), unpack(right, np.uint32)
-    longer = np.maximum(np.diff(a_offsets), np.diff(b_offsets))
-    budgets = (longer * nearness.edit_rate).astype(np.int64)
-    tagged = np.sort(np.concatenate([(owners(a_offsets) << 32 | a) << 1, (owners(b_offsets) << 32 | b) << 1 | 1]))
-    runs = run_offsets(tagged >> 1)
-    in_right = np.add.reduceat(tagged & 1, runs[:-1])
-    n_shared = np.bincount(tagged[runs[:-1]] >> 33, np.minimum(in_right, np.diff(runs) - in_right), len(longer))
-    budgets[longer - n_shared > budgets] = -1
-    return within_edits(Spans.of(a, a_offsets), Spans.of(b, b_offsets), budgets)
+    """Align pairs of packed word sequences, except those that shared shingles cover too little of."""
+    sides = unpack(left, np.uint32), unpack(right, np.uint32)
+    longer = np.maximum(*(np.diff(offsets) for _, offsets in sides))
+    budgets, labelled = nearness.edits(longer), [_labels(*side, nearness) for side in sides]
+    keys = np.concatenate([labels + mix(owners(offsets)) for labels, offsets in labelled])
+    order, is_shared = np.argsort(keys), np.zeros(len(keys), bool)
+    twins = np.flatnonzero(np.diff(keys[order]) == 0)
+    is_shared[order[twins]] = is_shared[order[twins + 1]] = True
+    for (words, offsets), (_, bounds), shared in zip(sides, labelled, np.split(is_shared, [len(labelled[0][0])])):
+        starts, reach = ranges(offsets[:-1], np.diff(bounds))[shared], np.zeros(len(words), np.int64)
+        reach[starts] = np.minimum(starts + nearness.shingle_words, offsets[1:][owners(bounds)[shared]])
+        n_covered = np.diff(offsets_of(np.maximum.accumulate(reach) > np.arange(len(words)))[offsets])
+        budgets[longer - n_covered > budgets] = -1
+    return within_edits(*(Spans.of(*side) for side in sides), budgets)
+
+
+def _labels(words: np.ndarray, offsets: np.ndarray, nearness: Nearness) -> tuple[np.ndarray, np.ndarray]:
+    symbols, offsets = shingles_of(words, offsets, nearness.shingle_words)
+    return label_occurrences(symbols, offsets), offsets
 
 
 def _sketches(nearness: Nearness) -> Column:
@@ -183,9 +216,9 @@ def _sketches(nearness: Nearness) -> Column:
     return text_function(compute, "array<bigint>")("text")
 
 
-def _shingles(nearness: Nearness) -> Column:
+def _words() -> Column:
     def compute(texts: pa.Array) -> pa.Array:
-        symbols, offsets = shingles(texts, nearness.shingle_words)
-        return pack(symbols.astype(np.uint32), offsets)
+        words = Words.of(texts)
+        return pack(words.hashes().astype(np.uint32), words.offsets)
 
     return text_function(compute, "binary")("text")

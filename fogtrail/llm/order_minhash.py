@@ -19,10 +19,15 @@ SORTED_PER_SAMPLE = 8
 def shingles(texts: pa.Array, n_words: int) -> tuple[np.ndarray, np.ndarray]:
     """A 64-bit hash of every ``n_words`` consecutive words, and offsets. A text with fewer words is one shingle."""
     words = Words.of(texts)
-    lengths = np.diff(words.offsets)
-    padded = np.insert(words.hashes(), np.repeat(words.offsets[1:], n_words), 0)
+    return shingles_of(words.hashes(), words.offsets, n_words)
+
+
+def shingles_of(words: np.ndarray, offsets: np.ndarray, n_words: int) -> tuple[np.ndarray, np.ndarray]:
+    """:func:`shingles` of words that are hashed already. A text's shingle ``i`` starts at its word ``i``."""
+    lengths = np.diff(offsets)
+    padded = np.insert(words, np.repeat(offsets[1:], n_words), 0)
     counts = np.maximum(lengths - n_words + 1, lengths > 0)
-    starts = words.offsets[:-1] + n_words * np.arange(len(lengths))
+    starts = offsets[:-1] + n_words * np.arange(len(lengths))
     return mix(rolling_hash(padded, n_words, GOLDEN_64)[ranges(starts, counts)]), offsets_of(counts)
 
 

@@ -3,10 +3,12 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
 import pyarrow as pa
 import pytest
 
 from fogtrail.llm import near_duplicates
+from fogtrail.llm.alignment import Spans, within_edits
 from fogtrail.llm.components import components
 from fogtrail.llm.near_duplicates import Nearness, drop_near_duplicates, with_classes
 from fogtrail.llm.order_minhash import shingles, sketches
@@ -22,10 +24,19 @@ def smallest_connected(nodes, links):
     return smallest
 
 
+def labelled_shingles(words):
+    seen = Counter()
+    for shingle in zip(*(words[i:] for i in range(5))):
+        seen[shingle] += 1
+        yield shingle, seen[shingle]
+
+
 def is_near(*texts):
-    a, b = (list(zip(*(words[i:] for i in range(5)))) for words in (re.findall(r"\w+", t.lower()) for t in texts))
-    longer = max(len(a), len(b))
-    return 2 * len(set(a) & set(b)) > longer and 5 * edit_distance(a, b) <= longer
+    a, b = (re.findall(r"\w+", text.lower()) for text in texts)
+    longer, shared = max(len(a), len(b)), set(labelled_shingles(a)) & set(labelled_shingles(b))
+    starts = ([i for i, label in enumerate(labelled_shingles(words)) if label in shared] for words in (a, b))
+    n_covered = min(len({i + shift for i in own for shift in range(5)}) for own in starts)
+    return 5 * n_covered >= 4 * longer and 5 * edit_distance(a, b) <= longer
 
 
 def agreement(a, b):
@@ -62,6 +73,31 @@ def test_classes_are_those_of_comparing_all_pairs(spark, crowd):
     assert keeps_clashing_columns(found)
 
 
+def test_copies_with_up_to_a_twelfth_of_their_words_changed_are_found(spark):
+    originals = [prose(seed, 120 + seed) for seed in range(300)]
+    copies = [with_replaced_words(text, (120 + i) // (12, 20, 40)[i % 3], i) for i, text in enumerate(originals)]
+    classed = with_classes(documents(spark, list(enumerate(originals + copies))))
+    found = dict(classed.select("doc_id", "class_id").collect())
+    assert all(found[i] == i and found[300 + i] in (i, 300 + i) for i in range(300))
+    assert sum(found[300 + i] == i for i in range(300)) >= 294
+
+
+def test_a_long_reordered_pair_is_given_up_early():
+    class Counting(np.ndarray):
+        def take(self, *arguments, **options):
+            rows.append(1)
+            return np.asarray(self).take(*arguments, **options)
+
+    rows, words, whole = [], np.arange(5000), np.array([0, 5000])
+    left, right = Spans.of(words, whole), Spans.of(np.roll(words, 2500).view(Counting), whole)
+    assert not within_edits(left, right, np.array([1000]))[0] and len(rows) < 6000
+
+
+def test_rows_that_tie_in_id_and_text_are_settled_by_their_other_columns(spark):
+    tied = spark.range(30, 0, -1, 3).selectExpr("5L AS doc_id", "'same' AS text", "map('k', id + 100) AS `odd.name`")
+    assert [tuple(row) for row in drop_near_duplicates(tied).collect()] == [(5, "same", {"k": 101})]
+
+
 def test_large_groups_cost_alignments_in_proportion_to_their_size(spark, monkeypatch):
     near = [with_replaced_words(prose(0, 150), seed % 4, seed) for seed in range(1000)]
     sharing = [f"{prose(seed, 40)} {prose(1, 90)}" for seed in range(2, 1002)]
