@@ -4,15 +4,13 @@ from __future__ import annotations
 
 import html
 import re
-from collections import Counter, defaultdict
-from collections.abc import Container, Iterator
+from collections import Counter
 
 from xxhash import xxh3_64_intdigest
 
 # Elements that start a new line, those of them that cannot hold anything, and those that make up running text.
-PROSE_TAGS = frozenset(
-    "p h1 h2 h3 h4 h5 h6 blockquote pre section ul ol li dl dt dd table thead tbody tr td th".split()
-)
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+PROSE_TAGS = HEADINGS | frozenset("p blockquote pre section ul ol li dl dt dd table thead tbody tr td th".split())
 BREAK_TAGS = frozenset("br hr".split())
 BLOCK_TAGS = PROSE_TAGS | frozenset(
     "address article aside body caption center details dialog div fieldset figcaption figure footer form header "
@@ -30,13 +28,28 @@ CLOSED_BY = {
     "tr": ("td", "th", "tr"),
 }
 
-# Tags, and words in a class, id or role, by which a page marks what is not its article.
-FURNITURE_TAGS = frozenset("aside button dialog footer form header menu nav select".split())
-FURNITURE_WORDS = frozenset(
-    "ad ads advert advertisement adverts alert banner breadcrumb breadcrumbs comment comments complementary consent "
-    "contentinfo cookie cookies dialog footer header masthead menu modal nav navbar navigation newsletter notice "
-    "pagination popup promo related replies search share sidebar social sponsor sponsored subscribe widget".split()
+# How plainly an element's markup says that it is not the article.
+UNMARKED, LAYOUT, ASIDE, FURNITURE = range(4)
+
+# Tags and roles that say so outright.
+FURNITURE_TAGS = frozenset("aside button dialog footer header menu nav select".split())
+FURNITURE_ROLES = frozenset("alert banner complementary contentinfo dialog menu navigation search".split())
+
+# Words of classes and ids: for other people's text, for parts of a layout, and those that say nothing by themselves.
+ASIDE_WORDS = frozenset(
+    "ad ads advert advertisement adverts comment comments consent cookie cookies newsletter promo replies sponsor "
+    "sponsored subscribe".split()
+)
+LAYOUT_WORDS = frozenset(
+    "alert banner breadcrumb breadcrumbs dialog footer header masthead menu modal nav navbar navigation notice "
+    "pagination popup related search share sidebar social widget".split()
+)
+NEUTRAL_WORDS = frozenset(
+    "area article articles bar block body bottom box buttons container content entry form global icons inline inner "
+    "item js left links list main page panel post posts primary reader right secondary section signup site slot "
+    "sticky stories text top unit user wrap wrapper".split()
 )
+KNOWN_WORDS = ASIDE_WORDS | LAYOUT_WORDS | NEUTRAL_WORDS
 
 _ATTRIBUTES = r"""(?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?)*+"""
 MARKUP = re.compile(
@@ -52,24 +65,30 @@ HIDING = re.compile(r"""\shidden(?:=|\s*/?$|\s+[\w-]+=)|aria-hidden=["']?true|di
 
 
 class Element:
-    """``parts`` are its lines and child elements in page order. The sizes count characters at any depth."""
+    """``parts`` are its lines and child elements in page order.
 
-    __slots__ = ("tag", "style", "is_marked", "parent", "parts", "n_chars", "n_link_chars", "has_lead", "hash")
+    ``n_chars`` and ``n_link_chars`` count characters at any depth, and ``n_own`` those of its own lines outside links.
+    """
 
-    def __init__(self, tag: str, style: str, is_marked: bool, parent: Element | None) -> None:
-        self.tag, self.style, self.is_marked, self.parent, self.parts = tag, style, is_marked, parent, []
-        self.n_chars = self.n_link_chars = self.hash = 0
-        self.has_lead = False
+    __slots__ = ("tag", "style", "mark", "parent", "parts", "n_chars", "n_link_chars", "n_own", "heading", "hash")
 
+    def __init__(self, tag: str, style: str, mark: int, parent: Element | None) -> None:
+        self.tag, self.style, self.mark, self.parent, self.parts = tag, style, mark, parent, []
+        self.n_chars = self.n_link_chars = self.n_own = self.hash = 0
+        self.heading: Element | None = self if tag in HEADINGS else None
 
-class Page:
-    """Reads any string: tags may be left open or closed without cause, and nesting may be of any depth."""
+
+class Tree:
+    """Reads any string: tags may be left open or closed without cause, and nesting may be of any depth.
+
+    ``elements`` has those with text, parents first, and ``lines`` each line with its element, in page order.
+    """
 
     def __init__(self, source: str) -> None:
-        self._top = Element("", "", False, None)
-        self._elements, self._lines = [self._top], []
-        self._open, self._pending, self._in_link = Counter(), [], False
-        self._muting, self._mute_depth, self._muted_in, self._has_article = "", 0, None, False
+        self._top = Element("", "", UNMARKED, None)
+        self.elements, self.lines = [self._top], []
+        self._open, self._pending, self._in_link, self._in_code = Counter(), [], False, False
+        self._muting, self._mute_depth, self._muted_in = "", 0, None
         pieces = MARKUP.split(source)
         self._add_text(pieces[0])
         for slash, tag, attributes, text in zip(pieces[2::5], pieces[3::5], pieces[4::5], pieces[5::5]):
@@ -82,94 +101,37 @@ class Page:
         self._end_line()
         while self._top:
             self._close()
-        self._content = self._without_furniture()
-
-    def subtree_hashes(self) -> set[int]:
-        """The hashes of the elements with text that the markup alone does not rule out."""
-        return {element.hash for element in self._content}
-
-    def main_text(self, recurring: Container[int] = (), everywhere: Container[int] = ()) -> str:
-        """The lines outside the site's template, given as hashes.
-
-        A ``recurring`` subtree is spared if it is part of the running text, where articles may well repeat
-        each other's sentences. One that is also ``everywhere`` is not.
-        """
-        kept, prose = {None}, None
-        for element in self._content:
-            if element.parent not in kept or element.hash in everywhere:
-                continue
-            if element.hash in recurring and prose is None:
-                prose = self._running_text(recurring, everywhere)
-            if element.hash not in recurring or element in prose:
-                kept.add(element)
-        return "\n".join(line for element, line in self._lines if element in kept)
-
-    def _without_furniture(self) -> list[Element]:
-        """The elements that can hold the article, by tags, names and the share of links."""
-        total, content, article_of, sizes = self._elements[0].n_chars, {None: None}, {None: None}, Counter()
-        for element in self._elements:
-            parent = element.parent
-            # An article's own header goes, with its byline and date, but its title stays.
-            if element.tag == "h1" and "header" in parent.tag + parent.style and article_of.get(parent.parent):
-                element.parent = parent = parent.parent
-            if parent in content and element.n_chars and not _is_furniture(element, total):
-                content[element] = None
-                outer = article_of[parent]
-                starts = element.tag in ("article", "main") and (not outer or outer.tag == "main")
-                article_of[element] = element if starts else outer
-        for element, line in self._lines:
-            if element in content:
-                sizes[article_of[element]] += len(line)
-        # Text outside any article element counts little against one, so that only teasers lose to it.
-        article = max(sizes, key=lambda found: sizes[found] * (20 if found else 1), default=None)
-        above = set(_lineage(article))
-        return [element for element in content if element and (article_of[element] is article or element in above)]
-
-    def _running_text(self, recurring: Container[int], everywhere: Container[int]) -> set[Element]:
-        """The siblings that carry most of the page's own words, all prose beside them, and what encloses them."""
-        weights = defaultdict(float)
-        for element in self._content:
-            own = 0 if element.hash in everywhere else sum(len(part) for part in element.parts if isinstance(part, str))
-            weights[element.parent, element.tag, element.style] += own / (1000 if element.hash in recurring else 1)
-        container, tag, style = max(weights, key=weights.get)
-        prose = {container}
-        for element in self._content:
-            is_plain = element.tag in PROSE_TAGS and not element.style
-            if element.parent in prose and (is_plain or (element.tag, element.style) == (tag, style)):
-                prose.add(element)
-        return prose.union(_lineage(container), (element for element in self._content if element.has_lead))
+        self.elements = [element for element in self.elements if element.n_chars]
 
     def _add_text(self, text: str) -> None:
         if not self._mute_depth:
             self._pending.append(html.unescape(OUT_OF_RANGE.sub("\ufffd", text)) if "&" in text else text)
             if self._in_link:
-                self._top.n_link_chars += len(" ".join(self._pending[-1].split()))
+                n_chars = len(" ".join(self._pending[-1].split()))
+                self._top.n_link_chars += n_chars
+                self._top.n_own -= n_chars
 
     def _start_tag(self, tag: str, attributes: str) -> None:
         if tag in BREAK_TAGS:
             self._end_line()
             return
         names = dict(NAMING.findall(attributes)) if attributes else {}
-        is_marked = tag in FURNITURE_TAGS or bool(attributes and HIDING.search(attributes))
-        if names and not is_marked:
-            # The id of a heading tends to be made of its words.
-            telling = (name for kind, name in names.items() if kind != "id" or tag[0] != "h")
-            is_marked = not FURNITURE_WORDS.isdisjoint(re.findall("[a-z]+", " ".join(telling)))
+        mark = _mark(tag, attributes, {} if self._in_code or self._open["pre"] else names)
         if tag in BLOCK_TAGS:
             self._end_line()
             while self._top.tag == "p" or self._top.tag in CLOSED_BY.get(tag, ()):
                 self._close()
-            self._top = Element(tag, names.get("class", ""), is_marked, self._top)
-            self._top.has_lead = tag in ("h1", "main") or tag == "article" and not self._has_article
-            self._has_article |= self._top.has_lead and tag != "h1"
-            self._elements.append(self._top)
+            self._top = Element(tag, names.get("class", ""), mark, self._top)
+            self.elements.append(self._top)
             self._open[tag] += 1
         elif self._mute_depth:
             self._mute_depth += tag == self._muting
-        elif is_marked and tag not in VOID_TAGS and not attributes.endswith("/"):
+        elif mark and tag not in VOID_TAGS and not attributes.endswith("/"):
             self._muting, self._mute_depth, self._muted_in = tag, 1, self._top
         elif tag == "a":
             self._in_link = "href" in attributes
+        elif tag == "code":
+            self._in_code = True
 
     def _end_tag(self, tag: str) -> None:
         if tag in BLOCK_TAGS:
@@ -180,13 +142,16 @@ class Page:
             self._mute_depth -= tag == self._muting
         elif tag == "a":
             self._in_link = False
+        elif tag == "code":
+            self._in_code = False
 
     def _end_line(self) -> None:
         if self._pending:
             if line := " ".join("".join(self._pending).split()):
-                self._lines.append((self._top, line))
+                self.lines.append((self._top, line))
                 self._top.parts.append(line)
                 self._top.n_chars += len(line)
+                self._top.n_own += len(line)
             self._pending = []
 
     def _close(self) -> Element:
@@ -201,20 +166,19 @@ class Page:
                 parent.parts.append(element)
                 parent.n_chars += element.n_chars
                 parent.n_link_chars += element.n_link_chars
-                parent.has_lead |= element.has_lead
+                parent.heading = parent.heading or element.heading
         return element
 
 
-def _is_furniture(element: Element, page_chars: int) -> bool:
-    if element.has_lead and 2 * element.n_chars > page_chars and element.tag not in ("header", "nav"):
-        return False
-    if element.tag in ("", "body", "main"):
-        return False
-    is_menu = element.tag in ("ul", "ol", "div", "td") and element.n_link_chars > 0.8 * element.n_chars
-    return element.is_marked or is_menu and not element.has_lead
-
-
-def _lineage(element: Element | None) -> Iterator[Element]:
-    while element:
-        yield element
-        element = element.parent
+def _mark(tag: str, attributes: str, names: dict[str, str]) -> int:
+    """A class or id counts only as a whole: ``site-footer`` does, ``has-sidebar`` and ``related-work`` do not."""
+    if tag in ("body", "main"):
+        return UNMARKED
+    if tag in FURNITURE_TAGS or names.get("role", "").strip("\"'") in FURNITURE_ROLES or HIDING.search(attributes):
+        return FURNITURE
+    mark = LAYOUT if tag == "form" else UNMARKED
+    # The id of a heading tends to be made of its words.
+    for token in f"{names.get('class', '')} {'' if tag in HEADINGS else names.get('id', '')}".split():
+        if (words := set(re.findall("[a-z]+", token))) <= KNOWN_WORDS:
+            mark = max(mark, ASIDE * bool(words & ASIDE_WORDS), LAYOUT * bool(words & LAYOUT_WORDS))
+    return mark

@@ -2,15 +2,17 @@
 
 from __future__ import annotations
 
+import re
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
+from fogtrail.llm.articles import EVERYWHERE, OFTEN, SOMETIMES, Page
 from fogtrail.llm.frames import text_function, text_of, unused_name
-from fogtrail.llm.html_blocks import Page
 from fogtrail.scaling.distribution import ROW_OVERHEAD_BYTES, broadcast_if_small, join_side
 from fogtrail.scaling.scratch import materialize, materialize_with_totals
 
@@ -26,50 +28,60 @@ class Recurrence:
         return F.col("count") >= F.greatest(F.col("n_pages") * self.share, F.lit(self.pages))
 
 
-# Adverts and notices rotate, so a small share gives them away. Running text has to be on nearly every page.
-AROUND_TEXT, WITHIN_TEXT = Recurrence(0.02, 2), Recurrence(0.8, 5)
+class Evidence(NamedTuple):
+    """The recurrence that deletes a subtree, by where it lies.
+
+    Attributes:
+        around: Outside the running text. Adverts and notices rotate, so a small share gives them away.
+        longest: Even if it is the page's longest text, which a story at a few addresses would be.
+        within: Even inside the running text, or in an element that the page calls its article.
+    """
+
+    around: Recurrence = Recurrence(0.02, 2)
+    longest: Recurrence = Recurrence(0.02, 10)
+    within: Recurrence = Recurrence(0.8, 5)
 
 
-def extract_main_text(
-    pages: DataFrame, around: Recurrence = AROUND_TEXT, within: Recurrence = WITHIN_TEXT
-) -> DataFrame:
+def extract_main_text(pages: DataFrame, evidence: Evidence = Evidence()) -> DataFrame:
     """Add the ``text`` of the article in ``html``: one line per block, with single spaces and references decoded.
 
-    One scan hashes the subtrees of every page and counts them per host of ``url``. A second deletes those
-    that recur, along with what the markup itself marks as menus, adverts, forms, comments and the like.
+    One scan hashes all subtrees of every page and counts them per host of ``url``. A second deletes those that
+    recur, and then what differs on every page but is marked as an advert, a form, comments or the like.
 
-    A null or empty page gives an empty text. A page whose ``url`` is null or has no host is judged by its
-    markup alone. Pages with the same text count once, so copies do not turn an article into a template. Every
-    row stays, other columns pass through, and one named ``text`` is replaced.
+    A null or empty page gives an empty text. A page whose ``url`` is null or has no host is judged by its markup
+    alone. Pages whose texts differ only in digits count once, so copies do not turn an article into a template.
+    Pages of any length and depth are read whole. Every row stays, other columns pass through, and one named
+    ``text`` is replaced.
     """
-    names = host, recurring, everywhere = [unused_name(pages, name) for name in ("host", "recurring", "everywhere")]
-    size = f"coalesce(sum({ROW_OVERHEAD_BYTES}L + octet_length(host) + 8 * size(recurring || everywhere)), 0)"
-    templates, measured = materialize_with_totals(site_templates(pages, around, within), n_bytes=size)
+    names = host, subtrees, levels = [unused_name(pages, name) for name in ("host", "subtrees", "levels")]
+    size = f"coalesce(sum({ROW_OVERHEAD_BYTES}L + octet_length(host) + 12 * size(subtrees)), 0)"
+    templates, measured = materialize_with_totals(site_templates(pages, evidence), n_bytes=size)
     templates = broadcast_if_small(templates.toDF(*names), measured.n_bytes)
 
     @F.arrow_udf("string")
-    def main_text(sources: pa.Array, often: pa.Array, always: pa.Array) -> pa.Array:
-        def members(hashes: pa.ListScalar) -> set[int]:
-            return set(hashes.values.to_numpy().tolist()) if hashes.is_valid else set()
+    def main_text(sources: pa.Array, hashes: pa.Array, recurrences: pa.Array) -> pa.Array:
+        def template(*lists: pa.ListScalar) -> dict[int, int]:
+            return dict(zip(*(entries.values.to_numpy().tolist() for entries in lists if entries.is_valid)))
 
-        texts = (Page(source.as_py()).main_text(*map(members, known)) for source, *known in zip(sources, often, always))
-        return pa.array(texts, pa.string())
+        rows = zip(sources, hashes, recurrences)
+        return pa.array((Page(source.as_py()).main_text(template(*known)) for source, *known in rows), pa.string())
 
     matched = pages.join(templates, _host() == F.col(host), "left")
-    return matched.withColumn("text", main_text(text_of("html"), recurring, everywhere)).drop(*names)
+    return matched.withColumn("text", main_text(text_of("html"), subtrees, levels)).drop(*names)
 
 
-def site_templates(pages: DataFrame, around: Recurrence = AROUND_TEXT, within: Recurrence = WITHIN_TEXT) -> DataFrame:
-    """Per ``host``, the hashes of the subtrees that are ``recurring`` and of those that are ``everywhere``.
+def site_templates(pages: DataFrame, evidence: Evidence = Evidence()) -> DataFrame:
+    """Per ``host``, the hashes of the ``subtrees`` that recur, and the ``levels`` of evidence that they reach.
 
     A host has at most its mean number of subtrees per page over ``share`` of them, however many pages it has.
     """
-    outline_type = pa.struct({"content": pa.int64(), "subtrees": pa.list_(pa.int64())})
 
     def outlines(sources: pa.Array) -> pa.Array:
-        parsed = map(Page, sources.to_pylist())
-        found = [(xxh3_64_intdigest(page.main_text().encode()) >> 1, list(page.subtree_hashes())) for page in parsed]
-        return pa.array(found, outline_type)
+        found = [
+            (xxh3_64_intdigest(re.sub("[0-9]+", "", page.main_text()).encode()) >> 1, sorted(page.subtree_hashes()))
+            for page in map(Page, sources.to_pylist())
+        ]
+        return pa.array(found, pa.struct({"content": pa.int64(), "subtrees": pa.list_(pa.int64())}))
 
     outline = text_function(outlines, "content bigint, subtrees array<bigint>")("html")
     hosted = pages.select(_host().alias("host"), "html").where("host != ''").select("host", outline.alias("outline"))
@@ -77,10 +89,11 @@ def site_templates(pages: DataFrame, around: Recurrence = AROUND_TEXT, within: R
     distinct = materialize(distinct.drop("content"))
     sizes = join_side(distinct.groupBy("host").agg(F.count("*").alias("n_pages")))
     counts = distinct.select("host", F.explode("subtrees").alias("subtree")).groupBy("host", "subtree").count()
-    common = counts.where(F.col("count") >= min(around.pages, within.pages)).join(sizes, "host")
-    common = materialize(common.where(around.holds() | within.holds()))
-    everywhere = F.collect_list(F.when(within.holds(), F.col("subtree"))).alias("everywhere")
-    return common.groupBy("host").agg(F.collect_list("subtree").alias("recurring"), everywhere)
+    common = counts.where(F.col("count") >= min(rule.pages for rule in evidence)).join(sizes, "host")
+    level = F.greatest(*(F.when(rule.holds(), level) for rule, level in zip(evidence, (SOMETIMES, OFTEN, EVERYWHERE))))
+    common = materialize(common.select("host", "subtree", level.alias("level")).dropna())
+    listed = common.groupBy("host").agg(F.expr("collect_list(struct(subtree, level)) AS entries"))
+    return listed.selectExpr("host", "entries.subtree AS subtrees", "entries.level AS levels")
 
 
 def _host() -> Column:

@@ -1,9 +1,14 @@
+import re
+from collections import Counter
+from xml.etree import ElementTree
+
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from fogtrail.llm.html_blocks import Page
-from fogtrail.llm.templates import extract_main_text
+from fogtrail.llm.articles import Page
+from fogtrail.llm.html_blocks import Tree
+from fogtrail.llm.templates import Evidence, extract_main_text, site_templates
 from fogtrail.scaling.distribution import local_table
 from tests.llm.samples import prose
 
@@ -13,7 +18,20 @@ MARKUP = {
     "<title>t</title><style>p{}</style><script>a='</p>'</script><!-- <p>x --><p title='a>b'>text": "text",
     "<nav>menu</nav><div class='ad top'>buy</div><p>text</p><form>send</form><footer>legal": "text",
     "<p>site</p><article><header><h1>Title</h1>by me</header><p>text</article><div id=comments>hi</div>": "Title\ntext",
-    "<article><p>the long story</p></article><article><p>teaser</p></article>": "the long story",
+    "<article><p>the long story</p></article><article><h2><a href=b>more</a></h2><p>teaser": "the long story",
+    "<article><p>the longer first part</p></article><article><p>part two</p>": "the longer first part\npart two",
+    f"<div><p>{prose(1, 24)}</div><article><p>a teaser</article>": f"{prose(1, 24)}\na teaser",
+    f"<article class='post category-social'><p>story</article><div id=comments><h2>9</h2><p>{prose(1, 900)}": "story",
+    f"<div><h2>Title</h2><p>story</div><div class=comment-list><h2>Replies</h2><p>{prose(1, 900)}": "Title\nstory",
+    "<div class='content has-sidebar'><h2>Title</h2><p>story</div><div class=site-footer>legal": "Title\nstory",
+    "<div class='sidebar'><h2>Title</h2><p>story</div><nav>a long menu": "Title\nstory",
+    "<div class='post ads'><h2>Title</h2><p>story</div>": "Title\nstory",
+    "<nav>menu</nav><div class=cookie-notice>We use cookies.</div><article></article>": "",
+    "<form><nav>menu</nav><h2>Title</h2><p>the story</p><div class=ad>buy it now, really</div>": "Title\nthe story",
+    "<article><p>long intro<section id=related-work>a</section><section id=binary-search>b": "long intro\na\nb",
+    "<pre>x <span class=hljs-comment># a</span></pre><p><code>y <span class=comment># b</span></code>": "x # a\ny # b",
+    "<article><p>Sources:<ul><li><a href=a>one</a><li><a href=b>two</a></ul></article>": "Sources:\none\ntwo",
+    "<ul><li><a href=/>home</a></ul><p>Sources:<ul><li><a href=a>one</a></ul>": "Sources:\none",
     "<div class='with-sidebar'><main><p>the story</p></main><aside>tip</aside></div>": "the story",
     "<ul><li><a href=a>one</a><li><a href=b>two</a></ul><ul><li>eggs<li>see <a href=c>it</a></ul>": "eggs\nsee it",
     "<p>a <span class=ad>buy <span>it</span> now</span>b<button>ok</button></p><p hidden>x</p>": "a b",
@@ -34,7 +52,7 @@ def test_markup_alone(source):
 @given(st.lists(st.sampled_from([*TAGS, "word", "<", "&#xD800;", "<!--", "<i class='"])), st.integers(1, 4))
 def test_any_tag_soup_gives_trimmed_lines(pieces, one_in):
     page = Page("".join(pieces))
-    text = page.main_text({value for value in page.subtree_hashes() if value % one_in == 0})
+    text = page.main_text({value: value % one_in for value in page.subtree_hashes()})
     assert all(line and line == line.strip() for line in text.splitlines())
 
 
@@ -59,3 +77,30 @@ def test_recurring_subtrees_go_and_articles_stay_whole(spark):
     rows = extract_main_text(pages.selectExpr("*", "1 AS host", "2 AS text")).collect()
     assert len(rows) == len(cases) and [row.text for row in rows] == [row.wanted for row in rows]
     assert {row.host for row in rows} == {1}
+
+
+def test_an_article_at_two_addresses_stays_in_both(spark):
+    stories = [[prose(i, 20), prose(100 + i, 10)] for i in (0, *range(20))]
+    served = [f"Served at {prose(200 + i, 1)}" for i in range(21)]
+    rows = [(i, "http://a.example/", f"{site_page(i, stories[i])}<div>{served[i]}</div>") for i in range(21)]
+    found = extract_main_text(local_table(spark, rows, "id int, url string, html string")).orderBy("id").collect()
+    assert all(row.text.endswith("\n".join([*story, line])) for row, story, line in zip(found, stories, served))
+    assert not any(prose(-1, 60) in row.text for row in found) and found[2].text.startswith(stories[2][0])
+
+
+def test_templates_are_those_of_a_plain_count_of_all_subtrees_per_host(spark):
+    def page(i):
+        content = re.sub(r"=(\w+)", r"='\1'", site_page(i, [prose(i, 9), prose(i // 3, 4)]))
+        return f"<body><nav><p>menu {'ab'[i % 2]}</p></nav>{content}</body>"
+
+    sites = {"big.example": list(map(page, range(200))), "small.example": list(map(page, range(6)))}
+    rows = [(f"http://{host}/{i}", source) for host, sources in sites.items() for i, source in enumerate(sources)]
+    found = {row.host: row for row in site_templates(local_table(spark, rows, "url string, html string")).collect()}
+    for host, sources in sites.items():
+        trees = ({ElementTree.tostring(node, "unicode") for node in ElementTree.fromstring(s).iter()} for s in sources)
+        wanted = {}
+        for subtree, n in Counter(subtree for tree in trees for subtree in tree).items():
+            needed = (max(rule.pages, rule.share * len(sources)) for rule in Evidence())
+            if levels := [level for level, pages in enumerate(needed, 1) if n >= pages]:
+                wanted[Tree(subtree).elements[1].hash] = max(levels)
+        assert dict(zip(found[host].subtrees, found[host].levels)) == wanted and len(set(wanted.values())) > 1
