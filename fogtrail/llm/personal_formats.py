@@ -3,6 +3,9 @@
 from __future__ import annotations
 
 import datetime
+import functools
+import itertools
+import unicodedata
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -50,9 +53,13 @@ class Format:
         return F.lit(True)
 
     def symbols(self, value: Column) -> Column:
-        """The part to permute, as ``array<struct<value, radix>>``. Every such array must spell a valid value."""
+        """The part to permute, as ``array<struct<value, radix>>``. Every admitted one spells a valid value."""
         raise NotImplementedError
 
+    def admits(self, values: Column) -> Column | None:
+        """Whether these symbols would be read back as they are spelled; None if all would."""
+        return None
+
     def spell(self, value: Column, values: Column) -> Column:
         """``value`` with other symbols in the place of its own."""
         raise NotImplementedError
@@ -156,31 +163,68 @@ class NetworkAddress(Format):
 
 
 class EmailAddress(Format):
-    """Permutes the ASCII letters and digits before the ``@``, each within its class. The domain stays."""
+    """Permutes the letters and digits before the ``@``, each within its own alphabet. The domain stays."""
 
-    PERMUTED = "[A-Za-z0-9](?=.*@)"
+    PERMUTED = r"[\p{L}\p{Nd}]"
 
     def symbols(self, value: Column) -> Column:
         def symbol(character: Column) -> Column:
-            return _symbol(F.ascii(character) - self._least(character), F.when(character <= "9", 10).otherwise(26))
+            return let(_alphabet(character), lambda ends: _symbol(F.ascii(character) - ends[0], ends[1] - ends[0]))
 
-        return F.transform(F.regexp_extract_all(value, F.lit(self.PERMUTED), 0), symbol)
+        return F.transform(self._characters(value), symbol)
 
     def spell(self, value: Column, values: Column) -> Column:
-        characters = F.regexp_extract_all(value, F.lit(self.PERMUTED), 0)
-        replaced = F.zip_with(characters, values, lambda old, new: F.char(self._least(old) + new))
-        return interleave(F.split(value, self.PERMUTED), replaced)
+        def character(old: Column, new: Column) -> Column:
+            return F.format_string("%c", (_alphabet(old)[0] + new).cast("int"))
+
+        gaps = F.split(F.substring_index(value, "@", 1), self.PERMUTED)
+        name = interleave(gaps, F.zip_with(self._characters(value), values, character))
+        return F.concat_ws("@", name, F.substring_index(value, "@", -1))
+
+    def _characters(self, value: Column) -> Column:
+        return F.regexp_extract_all(F.substring_index(value, "@", 1), F.lit(self.PERMUTED), 0)
+
+
+@functools.cache
+def alphabet_bounds() -> list[int]:
+    """Where the alphabets begin: the runs of digits, of letters of one case, and of letters whose case alternates.
+
+    They are those of Unicode 3.2, which never changes, so that neither do pseudonyms. The bounds come in pairs of
+    first and one past the last.
+    """
+    kinds = map(unicodedata.ucd_3_2_0.category, map(chr, range(0x30000)))
+    runs = [(kind, len(list(run))) for kind, run in itertools.groupby(kinds)]
+    named = ((kind in ("Lu", "Ll", "Lo", "Nd") and (kind if n > 1 else "alternating"), n) for kind, n in runs)
+    bounds, start = [], 0
+    for name, members in itertools.groupby(named, lambda run: run[0]):
+        end = start + sum(n for _, n in members)
+        bounds += [start, end] if name else []
+        start = end
+    return bounds
 
-    @staticmethod
-    def _least(character: Column) -> Column:
-        return F.when(character <= "9", ord("0")).when(character <= "Z", ord("A")).otherwise(ord("a"))
+
+def _alphabet(character: Column) -> Column:
+    """The bounds of a character's alphabet. One that has none is its own."""
+
+    def among(bounds: list[int]) -> Column:
+        table = F.expr(f"array({', '.join(map(str, bounds))})")
+        place = F.size(F.filter(table, lambda bound: bound <= point))
+        return let(place, lambda n: F.when(n % 2 == 1, F.slice(table, n, 2)).otherwise(F.array(point, point + 1)))
+
+    point = F.ascii(character)
+    return F.when(point < 128, among(alphabet_bounds()[:6])).otherwise(among(alphabet_bounds()))
 
 
 @dataclass(frozen=True)
 class CalendarDate(Format):
-    """A real day from 1900 to 2099, read by the first of ``layouts`` that fits and written by the same one."""
+    """A real day from 1900 to 2099, read by the first of ``layouts`` that fits and written by the same one.
+
+    With ``is_fallback``, another format takes the values that can also be read with day and month exchanged. This
+    one is left with the days after the 12th of a month, and keeps to them.
+    """
 
     layouts: tuple[str, ...] = ()
+    is_fallback: bool = False
 
     FIRST_DAY = datetime.date(1900, 1, 1)
     # Those two centuries have 73,049 days, which is this product.
@@ -193,11 +237,17 @@ class CalendarDate(Format):
         high, low = self.RADICES
         return let(self._day_number(value), lambda n: F.array(_symbol(F.floor(n / low), high), _symbol(n % low, low)))
 
+    def admits(self, values: Column) -> Column | None:
+        return F.dayofmonth(self._day(values)) > 12 if self.is_fallback else None
+
     def spell(self, value: Column, values: Column) -> Column:
-        day = F.date_add(F.lit(self.FIRST_DAY), (values[0] * self.RADICES[1] + values[1]).cast("int"))
+        day = self._day(values)
         spellings = (F.when(self._read(value, fits).isNotNull(), F.date_format(day, fits)) for fits in self.layouts)
         return F.coalesce(*spellings)
 
+    def _day(self, values: Column) -> Column:
+        return F.date_add(F.lit(self.FIRST_DAY), (values[0] * self.RADICES[1] + values[1]).cast("int"))
+
     def _day_number(self, value: Column) -> Column:
         return F.datediff(F.coalesce(*(self._read(value, layout) for layout in self.layouts)), F.lit(self.FIRST_DAY))
 
@@ -206,23 +256,58 @@ class CalendarDate(Format):
         return F.try_to_timestamp(value, F.lit(layout)).cast("date")
 
 
-_NUMERIC_LAYOUTS = ("yyyy-MM-dd", "MM/dd/yyyy", "M/d/yyyy", "dd/MM/yyyy", "d/M/yyyy", "dd.MM.yyyy", "d.M.yyyy")
 _YEAR = r"(?:19|20)\d\d"
 _MONTH = "(?:January|February|March|April|May|June|July|August|September|October|November|December)"
-
-# The first format that matches at a position wins. A date with slashes is read month first where that is a
-# real day, so the pseudonym of a day-first one may not be read back as it was written.
-FORMATS = (
-    EmailAddress("email", r"(?<![\p{L}.%+-])[\w\p{L}.%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++){1,8}"),
-    BankAccount("iban", r"[A-Z]{2}\d\d(?:[A-Z0-9]{11,30}|(?: [A-Z0-9]{4}){2,7}(?: \d{1,3})?)"),
-    CardNumber("card", r"[1-9]\d{3}(?:\d{9,15}|(?:[ -]\d{4}){3}|[ -]\d{6}[ -]\d{4,5})"),
-    SocialSecurityNumber("ssn", r"\d{3}-\d\d-\d{4}"),
-    NetworkAddress("ipv4", r"\d{1,3}(?:\.\d{1,3}){3}"),
-    PhoneNumber("phone", r"(?:\+?1[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}"),
-    PhoneNumber("phone", r"\+[1-9](?:[ .()-]{0,2}\d){7,14}(?![-/]\d)"),
-    CalendarDate(
-        "date",
-        rf"{_YEAR}-\d\d-\d\d|\d\d?(?:/\d\d?/|\.\d\d?\.| {_MONTH} ){_YEAR}|(?=[A-S]){_MONTH} \d\d?, {_YEAR}",
-        (*_NUMERIC_LAYOUTS, "d MMMM yyyy", "MMMM d, yyyy"),
-    ),
-)
+_IN_NAME = r"[\w\p{L}\p{M}\p{Nd}.%+-]"
+_LABEL = r"[A-Za-z0-9\p{L}\p{M}-]++"
+
+# The countries whose IBANs have each length. Those of other countries are told by their shape alone.
+IBAN_COUNTRIES = {
+    15: "NO",
+    16: "BE",
+    18: "DK FI FO GL NL",
+    19: "MK SI",
+    20: "AT BA EE KZ LT LU XK",
+    21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA",
+    23: "AE GI IL IQ TL",
+    24: "AD CZ ES MD PK RO SA SE SK TN VG",
+    25: "LY PT ST",
+    26: "IS TR",
+    27: "FR GR IT MC MR SM",
+    28: "AL AZ BY CY DO GT HU LB PL SV",
+    29: "BR EG PS QA UA",
+    30: "JO KW MU",
+    31: "MT SC",
+    32: "LC",
+}
+_IBAN = "|".join(rf"(?:{'|'.join(names.split())})(?: ?[A-Z0-9]){{{n - 2}}}" for n, names in IBAN_COUNTRIES.items())
+
+
+def standard_formats(day_first: bool = False) -> tuple[Format, ...]:
+    """At any position the first format that matches wins. ``day_first`` says how to read 05/01/1980.
+
+    Slash dates that only make sense the other way round are permuted among themselves. So no two dates ever meet,
+    at the price that two in five of those lose the link to other spellings of their day.
+    """
+    slashed, orders = rf"\d\d?/\d\d?/{_YEAR}", [("MM/dd/yyyy", "M/d/yyyy"), ("dd/MM/yyyy", "d/M/yyyy")]
+    any_country = r"[A-Z]{2}\d\d(?:[A-Z0-9]{11,30}|(?: [A-Z0-9]{4}){2,7}(?: \d{1,3})?)"
+    return (
+        EmailAddress("email", rf"(?<!{_IN_NAME}){_IN_NAME}++@{_LABEL}(?:\.{_LABEL}){{1,8}}"),
+        BankAccount("iban", rf"(?=[A-Z][A-Z]\d\d)(?:{_IBAN}|{any_country})"),
+        CardNumber("card", r"[1-9]\d{3}(?:\d{9,15}|(?:[ -]\d{4}){3}|[ -]\d{6}[ -]\d{4,5})"),
+        SocialSecurityNumber("ssn", r"\d{3}-\d\d-\d{4}"),
+        NetworkAddress("ipv4", r"\d{1,3}(?:\.\d{1,3}){3}"),
+        PhoneNumber("phone", r"(?:\+?1[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}"),
+        PhoneNumber("phone", r"\+[1-9](?:[ .()-]{0,2}\d){7,14}(?![-/]\d)"),
+        CalendarDate(
+            "date",
+            rf"{_YEAR}-\d\d-\d\d|\d\d?(?:\.\d\d?\.| {_MONTH} ){_YEAR}|(?=[A-S]){_MONTH} \d\d?, {_YEAR}",
+            ("yyyy-MM-dd", "dd.MM.yyyy", "d.M.yyyy", "d MMMM yyyy", "MMMM d, yyyy"),
+        ),
+        CalendarDate("date", slashed, orders[day_first]),
+        CalendarDate("date", slashed, orders[not day_first], is_fallback=True),
+    )
+
+
+FORMATS = standard_formats()

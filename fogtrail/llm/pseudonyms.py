@@ -12,47 +12,96 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fogtrail.llm.personal_formats import FORMATS, Format, interleave, let
+from fogtrail.llm.frames import unused_name
+from fogtrail.llm.personal_formats import FORMATS, Format, let
 
 ROUNDS = 10
 
+# A format that admits over half of all symbol lists needs more steps than this less than once in 2 ** 128 times.
+LONGEST_WALK = 128
+
+# The rewritten text is built in parts of this size, so that adding to it does not copy all that came before.
+PART_BYTES = 4096
+
 
 def pseudonymize(documents: DataFrame, key: str, formats: Sequence[Format] = FORMATS) -> DataFrame:
     """Rewrite ``text`` and add ``n_replaced``, the number of values that were permuted.
 
-    A look-alike that fails its check, such as a card number with a wrong check digit or 30 February, stays.
-    A null text stays null and an empty one empty, with 0 replaced. Rows are independent, so repeated rows
-    and null ids need no care. Other columns pass through; one named ``n_replaced`` is replaced.
+    A look-alike that fails its check, such as a card number with a wrong check digit or 30 February, stays, and
+    does not hide a valid value that begins inside it. Of valid values that overlap, the first is replaced.
+
+    A null text stays null and an empty one empty, with 0 replaced. Texts and values may be of any length. Rows are
+    independent, so repeated rows and null ids need no care. Other columns pass through; one named ``n_replaced``
+    is replaced.
 
     The key is a literal of the query plan. Guard plans and event logs like the key, or mask it there
     with ``spark.sql.redaction.string.regex``.
     """
-    counted = F.size(F.filter(_candidates(F.col("text"), formats), lambda value: _kind(value, formats).isNotNull()))
-    return documents.withColumns(
-        {
-            "text": pseudonyms_in(F.col("text"), key, formats),
-            "n_replaced": F.when(_may_hold_values(F.col("text")), counted).otherwise(0),
-        }
-    )
+    both = unused_name(documents, "rewritten")
+    rewritten = documents.withColumn(both, _rewrite(F.col("text"), key, formats, undo=False))
+    return rewritten.withColumns({name: F.col(both)[name] for name in ("text", "n_replaced")}).drop(both)
 
 
 def pseudonyms_in(text: Column, key: str, formats: Sequence[Format] = FORMATS, undo: bool = False) -> Column:
-    """``text`` with each valid value permuted, or with ``undo`` permuted back."""
-    if not key:
-        raise ValueError("pseudonyms need a key")
+    """``text`` with each valid value permuted, or with ``undo`` permuted back.
 
-    def pseudonym(value: Column, form: Format) -> Column:
-        return let(_permute(form.symbols(value), f"{key}|{form.kind}", undo), lambda values: form.spell(value, values))
+    A pseudonym may happen to form a valid card number with the digits just before it. Undo such a one by itself.
+    """
+    return _rewrite(text, key, formats, undo)["text"]
 
-    def replace(value: Column) -> Column:
-        return F.coalesce(*(F.when(form.accepts(value), pseudonym(value, form)) for form in formats), value)
 
-    rewritten = interleave(F.split(text, _pattern(formats)), F.transform(_candidates(text, formats), replace))
-    return F.when(_may_hold_values(text), rewritten).otherwise(text)
+def _rewrite(text: Column, key: str, formats: Sequence[Format], undo: bool) -> Column:
+    """``text, n_replaced``. The text is cut wherever a value could begin, and the pieces are taken in turn."""
+    if not key:
+        raise ValueError("pseudonyms need a key")
+
+    def state(parts: Column, recent: Column, n_covered: Column, n_replaced: Column) -> Column:
+        fields = dict(parts=parts, recent=recent, n_covered=n_covered, n_replaced=n_replaced)
+        return F.struct(*(value.alias(name) for name, value in fields.items()))
+
+    def take(done: Column, candidate: Column) -> Column:
+        def add(new: Column) -> Column:
+            n_covered = F.when(new.isNotNull(), F.length(value)).otherwise(done["n_covered"])
+            is_full = F.octet_length(done["recent"]) > PART_BYTES
+            return state(
+                F.when(is_full, F.concat(done["parts"], F.array(done["recent"]))).otherwise(done["parts"]),
+                F.concat_ws("", F.when(~is_full, done["recent"]), new, F.substr(piece, n_covered + 1)),
+                F.greatest(n_covered - F.length(piece), F.lit(0)),
+                done["n_replaced"] + new.isNotNull().cast("int"),
+            )
+
+        piece, value = candidate["piece"], candidate["value"]
+        new = F.coalesce(*(F.when(form.accepts(value), _pseudonym(value, form, key, undo)) for form in formats))
+        return let(F.when(done["n_covered"] == 0, new), add)
+
+    def finish(done: Column) -> Column:
+        joined = F.substr(F.concat_ws("", done["parts"], done["recent"]), F.lit(2))
+        return F.struct(joined.alias("text"), done["n_replaced"].alias("n_replaced"))
+
+    # The added space is a first piece that no value begins with.
+    starts = _starts(formats)
+    values = F.concat(F.array(F.lit("")), F.regexp_extract_all(text, F.lit(starts), 1))
+    candidates = F.arrays_zip(F.split(F.concat(F.lit(" "), text), starts).alias("piece"), values.alias("value"))
+    rewritten = F.aggregate(candidates, state(F.array(F.lit("")), F.lit(""), F.lit(0), F.lit(0)), take, finish)
+    unchanged = F.struct(text.alias("text"), F.lit(0).alias("n_replaced"))
+    return let(text.rlike("[0-9@]"), lambda may_hold_values: F.when(may_hold_values, rewritten).otherwise(unchanged))
+
+
+def _pseudonym(value: Column, form: Format, key: str, undo: bool) -> Column:
+    """Where a format admits only some symbol lists, the permutation is followed to the next of them."""
+    secret = f"{key}|{form.kind}"
+    symbols = _permute(form.symbols(value), secret, undo)
+    if form.admits(symbols["value"]) is not None:
+        symbols = F.aggregate(
+            F.sequence(F.lit(1), F.lit(LONGEST_WALK)),
+            symbols,
+            lambda at, _: F.when(form.admits(at["value"]), at).otherwise(_permute(at, secret, undo)),
+        )
+    return let(symbols["value"], lambda values: form.spell(value, values))
 
 
 def _permute(symbols: Column, secret: str, undo: bool) -> Column:
-    """The symbols' values after the network. Its halves are the even and the odd places, and they take turns."""
+    """The symbols after the network. Its halves are the even and the odd places, and they take turns."""
 
     def one_round(state: Column, number: Column) -> Column:
         def shifted(seed: Column, symbol: Column, place: Column) -> Column:
@@ -62,25 +111,17 @@ def _permute(symbols: Column, secret: str, undo: bool) -> Column:
             return F.when(place % 2 == number % 2, symbol.withField("value", value)).otherwise(symbol)
 
         resting = F.filter(state["value"], lambda _, place: place % 2 != number % 2)
-        seed = F.concat_ws("|", F.lit(secret), number, state["radix"].cast("string"), resting.cast("string"))
-        return let(seed, lambda seed: F.transform(state, lambda symbol, place: shifted(seed, symbol, place)))
+        known = F.concat_ws("|", F.lit(secret), number, state["radix"].cast("string"), resting.cast("string"))
+        return let(F.sha2(known, 256), lambda seed: F.transform(state, lambda symbol, i: shifted(seed, symbol, i)))
 
     numbers = F.sequence(F.lit(ROUNDS), F.lit(1)) if undo else F.sequence(F.lit(1), F.lit(ROUNDS))
-    return F.aggregate(numbers, symbols, one_round)["value"]
-
-
-def _pattern(formats: Sequence[Format]) -> str:
-    """Any of the formats, unless it is part of a longer word or decimal number. A timestamp's ``T`` ends a word."""
-    return rf"(?<!\w)(?<!\d\.)(?:{'|'.join(form.pattern for form in formats)})(?!(?!T\d\d:\d\d)\w|\.\d)"
-
+    return F.aggregate(numbers, symbols, one_round)
 
-def _candidates(text: Column, formats: Sequence[Format]) -> Column:
-    return F.regexp_extract_all(text, F.lit(_pattern(formats)), 0)
 
+def _starts(formats: Sequence[Format]) -> str:
+    """Matches just before any of the formats and captures it, unless it is part of a longer word or decimal number.
 
-def _kind(value: Column, formats: Sequence[Format]) -> Column:
-    return F.coalesce(*(F.when(form.accepts(value), form.kind) for form in formats))
-
-
-def _may_hold_values(text: Column) -> Column:
-    return text.rlike("[0-9@]")
+    A timestamp's ``T`` ends a word.
+    """
+    any_format = "|".join(dict.fromkeys(form.pattern for form in formats))
+    return rf"(?<![A-Za-z0-9])(?<!\d\.)(?=({any_format})(?!(?!T\d\d:\d\d)[A-Za-z0-9]|\.\d))"

@@ -1,10 +1,13 @@
 import datetime
+import hashlib
 import ipaddress
+import random
 import re
 from collections import Counter
 
 from pyspark.sql import functions as F
 
+from fogtrail.llm.personal_formats import standard_formats
 from fogtrail.llm.pseudonyms import pseudonymize, pseudonyms_in
 from tests.llm.samples import ODD_ROWS, documents, keeps_clashing_columns, prose
 
@@ -41,6 +44,88 @@ def shape(text):
     return re.sub("[a-z]", "a", re.sub("[A-Z]", "A", re.sub(r"\d", "9", text)))
 
 
+def feistel(values, radices, kind, key="key"):
+    values = list(values)
+    for number in range(1, 11):
+        seed = hashlib.sha256(f"{key}|{kind}|{number}|{radices}|{values[1 - number % 2 :: 2]}".encode()).hexdigest()
+        for place in range(number % 2, len(values), 2):
+            shift = int(hashlib.sha256(f"{seed}|{place}".encode()).hexdigest()[:15], 16)
+            values[place] = (values[place] + shift) % radices[place]
+    return values
+
+
+def passes_luhn(number):
+    return sum(sum(divmod(int(digit) * (1 + i % 2), 10)) for i, digit in enumerate(number[::-1])) % 10 == 0
+
+
+def plain_card(number):
+    body = number[0] + "".join(map(str, feistel(map(int, number[1:-1]), [10] * (len(number) - 2), "card")))
+    return next(body + check for check in "0123456789" if passes_luhn(body + check))
+
+
+def plain_day(day):
+    first = datetime.datetime(1900, 1, 1)
+    high, low = feistel(divmod((day - first).days, 4297), [17, 4297], "date")
+    return first + datetime.timedelta(high * 4297 + low)
+
+
+def plain_word(word):
+    for layout, first_day in (("%Y-%m-%d", 1), ("%m/%d/%Y", 1), ("%d/%m/%Y", 13)):
+        try:
+            day = plain_day(datetime.datetime.strptime(word, layout))
+        except ValueError:
+            continue
+        while day.day < first_day:
+            day = plain_day(day)
+        return day.strftime(layout)
+    name, at, domain = word.partition("@")
+    letters = feistel((ord(letter) - ord("a") for letter in name), [26] * len(name), "email") if at else None
+    return "".join(chr(ord("a") + letter) for letter in letters) + at + domain if at else word
+
+
+def plain_rewrite(words):
+    """Cards in groups of four, dates and lower-case addresses, found word by word and without any pattern."""
+    while words:
+        number = "".join(words[:4])
+        if list(map(len, words[:4])) == [4] * 4 and number.isdigit() and passes_luhn(number):
+            yield from (plain_card(number)[i : i + 4] for i in range(0, 16, 4))
+            words = words[4:]
+        else:
+            yield plain_word(words[0])
+            words = words[1:]
+
+
+def test_a_plain_recogniser_and_network_agree(spark):
+    def phrase(draw=random.Random(0).randrange):
+        groups = " ".join(str(draw(1000, 10_000)) for _ in range(draw(3, 12)))
+        dates = f"{draw(1, 33):02d}/{draw(1, 15):02d}/{draw(1900, 2100)}", f"{draw(1900, 2100)}-02-{draw(20, 32)}"
+        return [groups, *dates, f"{'anne'[: draw(1, 5)]}@example.org"][draw(4)]
+
+    texts = [" or ".join(phrase() for _ in range(n_phrases)) for n_phrases in (1, 2, 3, 50, 500)]
+    assert rewritten(spark, texts) == [" ".join(plain_rewrite(text.split())) for text in texts]
+
+
+def test_values_are_found_beside_other_numbers_and_in_any_script(spark):
+    card, iban, phone = VALUES["spaced card"], "BE68 5390 0754 7034", "415-555-0132"
+    addresses = ["ann@müller.de", "Иван@example.com", "łucja.王伟@example.com", f"{'a1' * 8000}@example.com"]
+    texts = [card, iban, phone, f"order 2024 {card}, {iban} 100 EUR, tel_{phone}", *addresses]
+    new = rewritten(spark, texts)
+    assert all(map(str.__ne__, new, texts)) and list(map(len, new)) == list(map(len, texts))
+    assert new[3] == f"order 2024 {new[0]}, {new[1]} 100 EUR, tel_{new[2]}"
+    assert re.fullmatch("[a-z]{3}@müller.de", new[4]) and re.fullmatch("[Ѐ-Я][а-џ]{3}@example.com", new[5])
+    assert rewritten(spark, new[4:], undo=True) == addresses
+
+
+def test_no_two_slash_dates_meet_in_either_reading(spark):
+    days = [datetime.date(1900, 1, 1) + datetime.timedelta(n) for n in range(0, 73_049, 29)]
+    dates = sorted({f"{day:%d/%m/%Y}" for day in days} | {f"{day:%m/%d/%Y}" for day in days})
+    for day_first in (False, True):
+        formats, table = standard_formats(day_first), documents(spark, [(1, " ".join(dates))])
+        hidden = table.select(pseudonyms_in(F.col("text"), "k", formats).alias("new"))
+        new, back = hidden.select("new", pseudonyms_in(F.col("new"), "k", formats, undo=True)).first()
+        assert len(set(new.split())) == len(dates) and back.split() == dates
+
+
 def test_pseudonyms_differ_keep_their_format_and_stay_valid_and_linked(spark):
     new = dict(zip(VALUES, rewritten(spark, VALUES.values())))
     assert all(new[name] != old for name, old in VALUES.items())
