@@ -1,4 +1,8 @@
-"""From raw documents to packed training sequences, with every stage's result stored as Parquet."""
+"""From raw documents to packed training sequences, with every stage's result stored as Parquet.
+
+Every stage needs only ``doc_id`` and ``text``, reads texts of any length whole, and turns an empty table into an
+empty one. All but the last pass other columns through, whatever they are named.
+"""
 
 from __future__ import annotations
 
@@ -7,39 +11,60 @@ from pyspark.sql import functions as F
 
 from fogtrail.llm.decontamination import decontaminate
 from fogtrail.llm.near_duplicates import drop_near_duplicates
+from fogtrail.llm.packing import assemble_sequences, cut_pieces, pack_pieces
 from fogtrail.llm.pseudonyms import pseudonyms_in
-from fogtrail.llm.queries import TOXIC_FROM, packing_layout, pseudonym_key
+from fogtrail.llm.queries import PACKING_END_ID, PACKING_TOKENIZER, SEQUENCE_TOKENS, TOXIC_FROM, pseudonym_key
 from fogtrail.llm.tables import read_corpus_table
+from fogtrail.llm.tokenizing import tokenizer_file
 from fogtrail.llm.toxicity import ToxicityModel
 from fogtrail.scaling.scratch import scratch_path
 from fogtrail.sources.tables import write_table
 
+# The vocabulary has fewer than 65,536 entries.
+ID_BYTES = 2
+
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Learn from the labelled documents and keep all that score below the threshold. A null text is empty."""
+    """Learn from the labelled documents and keep all that score below the threshold.
+
+    A null text is empty. Repeated rows are learned from once, and stay or go together.
+    """
     model = ToxicityModel.fit(docs, read_corpus_table(spark, sf_dir, "labels"))
     return docs.where(model.probability() < TOXIC_FROM)
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of each group of exact and near copies. Null and empty texts are one group."""
+    """Keep the first document of each group of exact and near copies.
+
+    Null and empty texts are one group. Of repeated rows one stays, and a null id comes after all others.
+    """
     return drop_near_duplicates(docs)
 
 
 def drop_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the documents that hold no benchmark passage, null and empty ones included."""
+    """Keep the documents that hold no benchmark passage, null and empty ones included, repeated or not."""
     return decontaminate(docs, read_corpus_table(spark, sf_dir, "benchmark"))
 
 
 def replace_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep every row, with pseudonyms in its text and ``n_chars`` counted again. A null text stays as it is."""
+    """Keep every row, repeated or not, with pseudonyms in its text. A null text stays as it is.
+
+    A column ``n_chars``, if there is one, is counted again.
+    """
     rewritten = docs.withColumn("text", pseudonyms_in(F.col("text"), pseudonym_key(spark)))
-    return rewritten.withColumn("n_chars", F.coalesce(F.length("text").cast("bigint"), "n_chars"))
+    if "n_chars" not in docs.columns:
+        return rewritten
+    n_chars = F.length("text").cast(docs.schema["n_chars"].dataType)
+    return rewritten.withColumn("n_chars", F.coalesce(n_chars, "n_chars"))
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One row per piece of each document, with its place in a sequence. A null text is the end id alone."""
-    return packing_layout(docs)
+    """One row per training sequence, with its token ``ids`` as little-endian 16-bit integers and its ``doc_ids``.
+
+    A null or empty text is the end id alone, and a repeated row is packed again.
+    """
+    pieces = cut_pieces(docs, tokenizer_file(PACKING_TOKENIZER), PACKING_END_ID, SEQUENCE_TOKENS, ID_BYTES)
+    return assemble_sequences(pack_pieces(pieces, SEQUENCE_TOKENS))
 
 
 STAGES = [

@@ -14,27 +14,29 @@ from fogtrail.llm.arrays import pack, ranges
 from fogtrail.llm.frames import map_texts, text_of
 from fogtrail.llm.packing_plan import Plan, plan_sequences
 from fogtrail.llm.tokenizing import ENCODE_BYTES, shared_encoder
-from fogtrail.scaling.distribution import broadcast_if_small, local_table
-from fogtrail.scaling.scratch import materialize
+from fogtrail.scaling.distribution import broadcast_if_small, local_table, total_bytes
+from fogtrail.scaling.scratch import materialize, materialize_with_totals
 
 PIECES = "doc_id bigint, piece int, start bigint, length bigint, ids binary"
 SLOTS = "length bigint, first_rank bigint, end_rank bigint, first_sequence bigint, offset bigint"
 SLOT_BYTES = 72
 
 
-def cut_pieces(documents: DataFrame, tokenizer_path: str, end_id: int, capacity: int) -> DataFrame:
+def cut_pieces(documents: DataFrame, tokenizer_path: str, end_id: int, capacity: int, id_bytes: int = 4) -> DataFrame:
     """Tokenise ``doc_id, text`` rows and cut those longer than ``capacity``, which alone cannot stay whole.
 
-    Returns ``doc_id, piece, start, length, ids``, with the ids as little-endian 32-bit integers. All pieces
-    of a document but the first are full. A null or empty text is the end id alone. Rows with a null or
-    repeated ``doc_id`` are documents like any other, and other columns are ignored.
+    Returns ``doc_id, piece, start, length, ids``, with the ids as little-endian integers of ``id_bytes``; one that
+    does not fit is an error. All pieces of a document but the first are full. A null or empty text is the end id
+    alone. Rows with a null or repeated ``doc_id`` are documents like any other, and other columns are ignored.
     """
-    encoder = shared_encoder(documents.sparkSession, tokenizer_path, end_id)
+    encoder, id_type = shared_encoder(documents.sparkSession, tokenizer_path, end_id), np.dtype(f"<u{id_bytes}")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in batches:
             ids, offsets = encoder().encode(rows["text"])
-            n_tokens = np.diff(offsets)
+            if ids.max() > np.iinfo(id_type).max:
+                raise ValueError(f"token id {ids.max()} does not fit into {id_bytes} bytes")
+            ids, n_tokens = ids.astype(id_type, copy=False), np.diff(offsets)
             n_pieces = -(-n_tokens // capacity)
             row, piece = np.repeat(np.arange(len(rows)), n_pieces), ranges(0, n_pieces)
             start = np.maximum(n_tokens[row] - (n_pieces[row] - piece) * capacity, 0)
@@ -60,31 +62,42 @@ def pack_pieces(pieces: DataFrame, capacity: int, depth: int = 3) -> DataFrame:
     rows = pieces.drop("sequence_id", "offset").select(
         F.struct("*").alias("row"),
         F.when(F.col("length").between(1, capacity), F.col("length")).cast("bigint").alias("length"),
-        F.spark_partition_id().alias("part"),
-        F.monotonically_increasing_id().alias("arrival"),
     )
-    rows = materialize(rows)
-    counts = materialize(rows.groupBy("length", "part").count())
+    # Ranks are counted per input partition, so the pieces are not shuffled and no length is one task's work.
+    numbered = {"part": F.spark_partition_id(), "arrival": F.monotonically_increasing_id()}
+    rows = materialize(rows.sortWithinPartitions("length").withColumns(numbered))
+    counts = rows.groupBy("length", "part").agg(F.count("*").alias("count"), F.min("arrival").alias("first"))
+    counts, size = materialize_with_totals(counts, n_bytes=total_bytes(counts))
     histogram = np.zeros(capacity + 1, np.int64)
     for length, count in counts.dropna().groupBy("length").sum("count").collect():
         histogram[length] = count
     slots = _slots(plan_sequences(histogram, depth))
     slots = broadcast_if_small(local_table(spark, slots, SLOTS), SLOT_BYTES * len(slots))
 
-    # Ranks are counted per input partition, so that the commonest length is not one task's work.
     before = F.sum("count").over(Window.partitionBy("length").orderBy("part")) - F.col("count")
-    within = F.row_number().over(Window.partitionBy("length", "part").orderBy("arrival")) - 1
-    ranked = rows.join(counts.withColumn("before", before), ["length", "part"], "left")
-    ranked = ranked.select("row", F.col("length").alias("needed"), (F.col("before") + within).alias("rank"))
+    shifts = broadcast_if_small(counts.select("length", "part", (before - F.col("first")).alias("shift")), size.n_bytes)
+    ranked = rows.join(shifts, ["length", "part"], "left")
+    ranked = ranked.selectExpr("row", "length AS needed", "arrival + shift AS rank")
     placed = ranked.join(slots, F.expr("needed = length AND rank >= first_rank AND rank < end_rank"), "left")
     return placed.selectExpr("row.*", "first_sequence + rank - first_rank AS sequence_id", "offset")
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:
-    """One row per sequence: its ``ids``, and the ``offsets`` at which its pieces start, for attention masks."""
-    sequences = packed.where("sequence_id IS NOT NULL").groupBy("sequence_id")
-    return sequences.agg(F.expr("array_sort(collect_list(struct(offset, ids))) AS parts")).selectExpr(
-        "sequence_id", "aggregate(parts.ids, X'', (ids, more) -> concat(ids, more)) AS ids", "parts.offset AS offsets"
+    """One row per ``sequence_id``: its ``n_tokens`` and ``ids``, and per piece what masks and provenance need.
+
+    These are its place in ``offsets``, its document in ``doc_ids``, which may be null or repeated, and its place in
+    that document in ``starts``. Pieces without a sequence are left out, other columns are ignored, and no pieces
+    give no rows.
+    """
+    sequences = packed.where("sequence_id IS NOT NULL").repartition("sequence_id").groupBy("sequence_id")
+    parts = F.expr("sort_array(collect_list(struct(offset, doc_id, start, ids))) AS parts")
+    return sequences.agg(parts, F.sum("length").alias("n_tokens")).selectExpr(
+        "sequence_id",
+        "n_tokens",
+        "aggregate(parts.ids, X'', (ids, more) -> concat(ids, more)) AS ids",
+        "parts.offset AS offsets",
+        "parts.doc_id AS doc_ids",
+        "parts.start AS starts",
     )
 
 
