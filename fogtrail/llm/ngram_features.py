@@ -12,7 +12,17 @@ import string
 import numpy as np
 import pyarrow as pa
 
-from fogtrail.llm.arrays import GOLDEN_64, flat_bytes, hash_spans, mix, owners, ranges, run_offsets, translate, true_runs
+from fogtrail.llm.arrays import (
+    GOLDEN_64,
+    flat_bytes,
+    hash_spans,
+    mix,
+    owners,
+    ranges,
+    run_offsets,
+    translate,
+    true_runs,
+)
 
 FEATURE_BITS = 20
 N_FEATURES = 1 << FEATURE_BITS
@@ -37,9 +47,8 @@ LOWERED = bytes(range(256)).lower()
 def indicators(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The distinct features of each whole text, in ascending order, and their offsets. An empty text has none."""
     data, offsets = flat_bytes(texts)
-    tokens, shapes, token_offsets = _tokens(data, offsets)
-    lines, line_offsets = _line_shapes(data, offsets)
-    readings = (tokens, token_offsets, TOKEN_ORDER), (shapes, token_offsets, SHAPE_ORDER), (lines, line_offsets, LINE_ORDER)
+    tokens, shapes, ends = _tokens(data, offsets)
+    readings = (tokens, ends, TOKEN_ORDER), (shapes, ends, SHAPE_ORDER), (*_line_shapes(data, offsets), LINE_ORDER)
     keys = []
     for salt, (symbols, bounds, order) in enumerate(readings):
         text, symbols = owners(bounds), mix(symbols + np.uint64(salt << 32))

@@ -132,7 +132,7 @@ def _near_words(batches: Iterator[pa.RecordBatch], n_symbols: int) -> Iterator[p
     for rows, slot in whole_groups(batches, ["slot"]):
         words, start, n_after = code_points(rows["word"]), rows["zone_start"].to_numpy(), rows["n_after"].to_numpy()
         zones = Spans(reduce_letters(words.symbols, n_symbols), words.starts + start, words.lengths - start - n_after)
-        probes, listed = (pc.indices_nonzero(rows[name]).to_numpy().astype(np.int64) for name in ("probes", "is_listed"))
+        probes, listed = (np.flatnonzero(rows[name].to_numpy(zero_copy_only=False)) for name in ("probes", "is_listed"))
         links = [np.zeros(0, np.int64)]
         for word, other in candidate_pairs(zones, slot, probes, listed, n_symbols, words.lengths):
             # A pair may meet in two zones. It counts in the one where the words first differ.

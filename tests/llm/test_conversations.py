@@ -130,7 +130,8 @@ def test_the_script_explains_each_edit(spark):
 
 def test_a_giant_conversation_streams_through_one_shuffle(spark):
     columns = "'giant' AS conv_id", "id AS turn", "IF(id % 2 = 0, 'user', 'assistant') AS role", "id || '.' AS text"
-    report = repair_conversations(spark.range(20_000).where("id != 9000").selectExpr(*columns), held_chars=1 << 18).report()
+    turns = spark.range(20_000).where("id != 9000").selectExpr(*columns)
+    report = repair_conversations(turns, held_chars=1 << 18).report()
     assert report._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
     (row,) = report.collect()
     assert (row.conv_id, row.gaps, row.illegal, row.cost) == ("giant", 1, 1, 3)

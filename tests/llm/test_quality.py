@@ -50,7 +50,8 @@ def plain_features(text):
     tokens, shapes, last_word = [token.encode().lower() for token in spelled], [], None
     for token, lowered in zip(spelled, tokens):
         is_word = token[0] not in string.punctuation + "\n"
-        shapes.append((case(token[0]), case(token[-1]) * (len(lowered) > 1), lowered == last_word) if is_word else token)
+        shape = case(token[0]), case(token[-1]) * (len(lowered) > 1), lowered == last_word
+        shapes.append(shape if is_word else token)
         last_word = lowered if is_word else last_word
     lines, seen = [], Counter()
     for line in filter(None, text.split("\n")):
@@ -58,11 +59,12 @@ def plain_features(text):
         lines.append((len(line.encode()).bit_length() // 3, min(seen[line].bit_length(), 3), ending))
         seen[line] += 1
     readings = enumerate([(tokens, TOKEN_ORDER), (shapes, SHAPE_ORDER), (lines, LINE_ORDER)])
-    return {(way, *run[i : i + n]) for way, (run, most) in readings for n in range(1, most + 1) for i in range(len(run) - n + 1)}
+    return {(way, *run[i : i + n + 1]) for way, (run, most) in readings for n in range(most) for i in range(len(run))}
 
 
 def test_texts_share_as_many_features_as_they_share_ngrams():
-    texts = ["", "a", "A a, a!!\n\nThe THE the 42.", "the the", "x\nx\nx\nx\nx\n", "Été — 日本語 🙂", " \t", good(1), junk(0)]
+    texts = ["", "a", "A a, a!!\n\nThe THE the 42.", "the the", "x\nx\nx\nx\nx\n", "Été — 日本語 🙂", " \t"]
+    texts += [good(1), junk(0)]
     features, offsets = indicators(pa.array(texts))
     hashed = [set(features[start:end]) for start, end in itertools.pairwise(offsets)]
     for (a, text), (b, other) in itertools.combinations_with_replacement(zip(hashed, texts), 2):

@@ -1,22 +1,35 @@
 """The ready-made queries and the pipeline, from table to result."""
 
+import hashlib
+import math
+import zlib
+from collections import Counter, defaultdict
+
+import numpy as np
 import pytest
 
 import corpus_pipeline
 from fogtrail.llm import queries
+from fogtrail.llm.qgrams import MatchRule
 from fogtrail.llm.tables import SCHEMAS, read_corpus_table
 from fogtrail.scaling.distribution import local_table
 from fogtrail.sources.tables import write_table
-from tests.comparing import columns_of
+from tests.comparing import assert_rows, columns_of
 from tests.llm.samples import ODD_ROWS, documents, keeps_clashing_columns, prose, with_replaced_words
+from tests.llm.test_decontamination import brute_force as plain_leaks
+from tests.llm.test_near_duplicates import is_near, smallest_connected
+from tests.llm.test_packing import library_ids
+from tests.llm.test_pseudonyms import plain_word
+from tests.llm.test_templates import site_page
 from tests.llm.test_toxicity import abusive
 
-pytestmark = pytest.mark.filterwarnings("ignore:.*anyone can undo")
-
-LAYOUT = "doc_id bigint, piece int, start bigint, length bigint, ids_crc32 bigint, sequence_id bigint, offset bigint"
 COLUMNS = {
-    queries.pack_documents: LAYOUT,
-    queries.find_benchmark_leaks: "doc_id bigint, contaminated boolean, n_items int, item_id bigint, edits bigint",
+    queries.pack_documents: (
+        "doc_id bigint, piece int, start bigint, length bigint, ids_crc32 bigint, sequence_id bigint, offset bigint"
+    ),
+    queries.find_benchmark_leaks: (
+        "doc_id bigint, contaminated boolean, n_items int, item_id bigint, edits bigint, n_bytes bigint"
+    ),
     queries.pseudonymize_documents: "doc_id bigint, text string, n_replaced int",
     queries.score_toxicity: "doc_id bigint, held_out boolean, score double, predicted int",
     queries.score_quality: "doc_id bigint, held_out boolean, score double, predicted int",
@@ -30,9 +43,21 @@ COLUMNS = {
     queries.remove_repeated_passages: (
         "doc_id bigint, n_bytes bigint, n_removed bigint, n_spans bigint, kept_sha256 string"
     ),
-    corpus_pipeline.run: LAYOUT,
+    corpus_pipeline.run: (
+        "sequence_id bigint, n_tokens bigint, ids binary, offsets array<bigint>, doc_ids array<bigint>, "
+        "starts array<bigint>"
+    ),
 }
 
+# The address is made up for the tests.
+ITEM, ADDRESS = prose(2000, 12), "ann@example.com"
+PLANTED = [(i, abusive(i) if i % 5 == 0 else prose(i, 60)) for i in range(200)]
+PLANTED += [(300, with_replaced_words(prose(1, 60), 1, 0)), (301, f"{prose(301, 40)} {ITEM}"), (302, f"to {ADDRESS}")]
+LABELS = [(i, int(i % 5 == 0), int(i % 5 > 0)) for i in range(150)]
+ROWS = PLANTED + ODD_ROWS[:5] + [(950, prose(2, 60)), (951, prose(951, 900))]
+TEXTS = {doc_id: text or "" for doc_id, text in ROWS}
+PAGES = [(i, f"http://a.example/{i}", site_page(i, [prose(i, 30), "é &amp; 🙂"[: 9 * (i % 2)]])) for i in range(40)]
+
 
 def write_tables(spark, folder, **rows):
     for name, schema in SCHEMAS.items():
@@ -45,6 +70,17 @@ def empty_dir(spark, tmp_path_factory):
     return write_tables(spark, tmp_path_factory.mktemp("empty-corpus"))
 
 
+@pytest.fixture(scope="module")
+def corpus_dir(spark, tmp_path_factory):
+    tables = dict(documents=ROWS, labels=LABELS, benchmark=[(1, ITEM)], pages=[*PAGES, (99, None, None)])
+    return write_tables(spark, tmp_path_factory.mktemp("corpus"), **tables)
+
+
+@pytest.fixture(autouse=True)
+def made_up_secret(monkeypatch):
+    monkeypatch.setenv(queries.KEY_VARIABLE, "key")
+
+
 @pytest.mark.parametrize("query", COLUMNS, ids=lambda query: query.__name__)
 def test_empty_tables_give_no_rows_with_the_promised_columns(spark, empty_dir, query):
     result = query(spark, empty_dir)
@@ -59,19 +95,114 @@ def test_toxicity_holds_on_the_held_out_labels_of_the_sample_corpus(spark, data_
     assert f1 >= 0.9
 
 
-def test_each_stage_takes_what_was_planted_for_it_and_nothing_else(spark, tmp_path):
-    item = prose(2000, 20)
-    rows = [(i, abusive(i) if i % 5 == 0 else prose(i, 60)) for i in range(200)]
-    rows += [(300, with_replaced_words(prose(1, 60), 1, 0)), (301, f"{prose(301, 40)} {item}")]
-    # The address is made up for the test.
-    rows += [(302, "to ann@example.com")]
-    folder = write_tables(spark, tmp_path, labels=[(i, int(i % 5 == 0)) for i in range(150)], benchmark=[(1, item)])
-    docs = documents(spark, rows + ODD_ROWS).selectExpr("*", "bigint(NULL) AS n_chars")
-    columns, lost = docs.dtypes, {}
-    for name, stage in corpus_pipeline.STAGES:
-        before, docs = docs.collect(), write_table(stage(spark, docs, folder), f"{folder}/{name}")
-        lost[name] = {row.doc_id for row in before} - {row.doc_id for row in docs.collect()}
-        assert name == "packing" or docs.dtypes == columns
-    assert list(lost.values()) == [set(range(0, 200, 5)), {300, 901}, {301}, set(), set()]
-    (addressed,) = (row for row in before if row.doc_id == 302)
-    assert "ann@" not in addressed.text and addressed.n_chars == 18 and keeps_clashing_columns(before)
+def fold(doc_id, n_folds):
+    return zlib.crc32(str(doc_id).encode()) % n_folds
+
+
+@pytest.mark.parametrize(
+    "query, n_folds, held", [(queries.score_toxicity, 4, 2), (queries.score_quality, 5, 0)], ids=["toxicity", "quality"]
+)
+def test_flipping_the_held_out_labels_changes_no_score(spark, corpus_dir, tmp_path, query, n_folds, held):
+    flipped = [(i, *(mark ^ (fold(i, n_folds) == held) for mark in marks)) for i, *marks in LABELS]
+    found = query(spark, corpus_dir).collect()
+    assert_rows(found, query(spark, write_tables(spark, tmp_path, documents=ROWS, labels=flipped)))
+    assert_rows([row[:2] for row in found], [(i, fold(i, n_folds) == held) for i in TEXTS])
+    assert len({row.score for row in found}) > 1 and all(row.predicted == (row.score >= 0.3) for row in found)
+
+
+def test_leaks_are_those_of_aligning_everything(spark, corpus_dir):
+    leaks = {list(TEXTS)[text]: rest for text, _, *rest in plain_leaks(TEXTS.values(), [ITEM], MatchRule())}
+    wanted = [(i, True, 1, 1, *leaks[i]) if i in leaks else (i, False, 0, None, None, None) for i in TEXTS]
+    assert_rows(queries.find_benchmark_leaks(spark, corpus_dir), wanted)
+    assert leaks.keys() == {301}
+
+
+def test_only_the_address_gets_a_pseudonym(spark, corpus_dir):
+    wanted = [(i, text and text.replace(ADDRESS, plain_word(ADDRESS)), int(i == 302)) for i, text in ROWS]
+    assert_rows(queries.pseudonymize_documents(spark, corpus_dir), wanted)
+
+
+def test_without_a_secret_the_session_gets_a_random_one(spark, monkeypatch):
+    monkeypatch.delenv(queries.KEY_VARIABLE)
+    keys = []
+    for _ in range(2):
+        with pytest.warns(UserWarning, match="no other session"):
+            keys += [queries.pseudonym_key(spark), queries.pseudonym_key(spark)]
+        spark.conf.unset(queries.KEY_SETTING)
+    assert keys[0] == keys[1] != keys[2]
+
+
+def test_token_files_hold_the_ids_of_the_library_in_order(spark, corpus_dir):
+    encode, wanted, start = library_ids("word_bpe_49k.json"), [], 0
+    for doc_id, text in sorted(TEXTS.items()):
+        ids = np.array([*encode(text), 1], "<u4")
+        wanted.append((doc_id, start, len(ids), zlib.crc32(ids)))
+        start += len(ids)
+    assert_rows(queries.export_token_files(spark, corpus_dir), wanted)
+
+
+def test_classes_are_those_of_all_pairs(spark, corpus_dir):
+    words = {i: set(text.split()) for i, text in TEXTS.items()}
+    alike = [(a, b) for a in TEXTS for b in TEXTS if a < b and 2 * len(words[a] & words[b]) > len(words[a])]
+    links = [(a, b) for a, b in alike if is_near(TEXTS[a], TEXTS[b])] + [(900, 901)]
+    wanted = [(i, first, i != first) for i, first in smallest_connected(TEXTS, links).items()]
+    assert_rows(queries.group_near_duplicates(spark, corpus_dir), wanted)
+    assert len(links) == 3
+
+
+def test_articles_are_what_the_pages_were_made_from(spark, corpus_dir):
+    texts = {i: prose(i, 30) + "\né & 🙂" * (i % 2) for i in range(40)}
+    wanted = [(i, url, texts[i], len(texts[i])) for i, url, _ in PAGES]
+    assert_rows(queries.extract_articles(spark, corpus_dir), [*wanted, (99, None, "", 0)])
+
+
+def test_the_baseline_is_that_of_plain_counts_outside_the_fold(spark, corpus_dir):
+    tokens = {i: [*text.encode().lower().split(), None] for i, text in TEXTS.items()}
+    counts = Counter(token for i, own in tokens.items() if fold(i, 10) for token in own)
+    n, wanted = counts.total(), []
+    for i, own in tokens.items():
+        base = sum(math.log10((counts[token] + 0.1) / (n + 0.1 * (len(counts) + 1))) for token in own)
+        wanted.append((i, not fold(i, 10), len(own), sum(token in counts for token in own), n, base))
+    assert_rows(queries.score_fluency(spark, corpus_dir).drop("score"), wanted)
+
+
+def test_removed_bytes_are_those_of_a_set_of_all_earlier_windows(spark, corpus_dir):
+    seen, wanted = set(), []
+    for doc_id, text in sorted(TEXTS.items()):
+        data = text.encode()
+        windows = [data[i : i + 50] for i in range(len(data) - 49)]
+        removed = {i + shift for i, window in enumerate(windows) if window in seen for shift in range(50)}
+        kept = hashlib.sha256(bytes(byte for i, byte in enumerate(data) if i not in removed)).hexdigest()
+        wanted.append((doc_id, len(data), len(removed), sum(i - 1 not in removed for i in removed), kept))
+        seen.update(windows)
+    assert_rows(queries.remove_repeated_passages(spark, corpus_dir), wanted)
+    assert any(n_removed for _, _, n_removed, *_ in wanted)
+
+
+def test_each_stage_takes_what_was_planted_for_it_and_nothing_else(spark, corpus_dir, tmp_path):
+    docs = documents(spark, PLANTED + ODD_ROWS)
+    columns, kept, lost = docs.dtypes, docs.collect(), {}
+    for name, stage in corpus_pipeline.STAGES[:-1]:
+        docs = write_table(stage(spark, docs, corpus_dir), f"{tmp_path}/{name}")
+        before, kept = kept, docs.collect()
+        lost[name] = {row.doc_id for row in before} - {row.doc_id for row in kept}
+        assert docs.dtypes == columns and keeps_clashing_columns(kept)
+    assert list(lost.values()) == [set(range(0, 200, 5)), {300, 901}, {301}, set()]
+    sequences = corpus_pipeline.pack(spark, docs, corpus_dir).collect()
+    begun = (doc_id for row in sequences for doc_id, start in zip(row.doc_ids, row.starts) if start == 0)
+    assert Counter(begun) == Counter(row.doc_id for row in kept)
+    dated = documents(spark, [(1, "May 1, 1987"), (2, None)]).selectExpr("*", "7 AS n_chars")
+    recounted = corpus_pipeline.replace_personal_data(spark, dated, corpus_dir).collect()
+    assert all(row.n_chars == (len(row.text) if row.text else 7) for row in recounted)
+
+
+def test_the_stored_sequences_hold_the_ids_of_the_clean_documents(spark, corpus_dir):
+    pieces, encode = defaultdict(dict), library_ids("byte_bpe_50k.json")
+    for row in corpus_pipeline.run(spark, corpus_dir).collect():
+        ids = np.frombuffer(row.ids, "<u2")
+        assert len(ids) == row.n_tokens <= 1024
+        for doc_id, start, piece in zip(row.doc_ids, row.starts, np.split(ids, row.offsets[1:])):
+            pieces[doc_id][start] = piece.tolist()
+    clean = TEXTS.keys() - {*range(0, 200, 5), 300, 301, 901, 950}
+    found = {doc_id: sum((own[start] for start in sorted(own)), []) for doc_id, own in pieces.items()}
+    assert found == {i: [*encode(TEXTS[i].replace(ADDRESS, plain_word(ADDRESS))), 2] for i in clean}
