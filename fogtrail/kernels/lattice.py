@@ -12,6 +12,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
+from fogtrail.kernels.segments import Sparse, ranges
+
 SEPARATOR = re.compile("[,|]")
 
 
@@ -42,11 +44,17 @@ class Lattice(NamedTuple):
             return (np.zeros_like(codes),) * 3
         return *np.divmod(codes >> 1, len(self.codes[length - 2])), codes & 1
 
-    def first_items(self, length: int, codes: np.ndarray) -> np.ndarray:
-        for k in range(length, 1, -1):
+    def prefixes(self, length: int, codes: np.ndarray, n_items: int = 1) -> np.ndarray:
+        """The codes of the patterns' first ``n_items`` items."""
+        for k in range(length, n_items, -1):
             codes = self.codes[k - 2][self.decode(k, codes)[0]]
         return codes
 
+    def fan_out(self, n_items: int = 1) -> int:
+        """The most members of one length that share their first ``n_items`` items."""
+        heads = (self.prefixes(k, codes, n_items) for k, codes in enumerate(self.codes[n_items - 1 :], n_items))
+        return max(np.unique_counts(head).counts.max(initial=0) for head in heads)
+
     def descendant_counts(self) -> Iterator[float]:
         """How many candidates the longest members give rise to at each further length, if none fails."""
         length = len(self.codes)
@@ -64,7 +72,7 @@ class Lattice(NamedTuple):
         parts = []
         for k in range(length, 1, -1):
             _, drop_first, later = self.decode(k, codes)
-            parts += [self.items.take(self.first_items(k, codes)), pa.array([",", "|"]).take(later)]
+            parts += [self.items.take(self.prefixes(k, codes)), pa.array([",", "|"]).take(later)]
             codes = self.codes[k - 2][drop_first]
         return pc.binary_join_element_wise(*parts, self.items.take(codes), "").take(repeat)
 
@@ -101,12 +109,15 @@ def build_lattice(patterns: Iterable[str], max_bytes: float = math.inf) -> tuple
 
 
 class Cuts(NamedTuple):
-    """Every way to cut a member before one of its elements, as member numbers; -1 is the empty pattern."""
+    """Every way to cut a member before one of its elements, as member numbers; -1 is the empty pattern.
 
+    The cuts are ordered by ``onward``, so that a stretch's members lead straight to the cuts that they can finish.
+    """
+
+    onward: np.ndarray
     member: np.ndarray
     before: np.ndarray
     through: np.ndarray
-    onward: np.ndarray
 
     @classmethod
     def of(cls, number: dict[str, int]) -> Cuts:
@@ -115,14 +126,18 @@ class Cuts(NamedTuple):
             elements = pattern.split("|")
             prefixes = [number["|".join(elements[: i + 1])] for i in range(len(elements))]
             suffixes = [number["|".join(elements[i:])] for i in range(len(elements))]
-            cuts += zip([member] * len(elements), [-1, *prefixes], prefixes, suffixes)
-        return cls(*np.array(cuts, int).reshape(-1, 4).T)
+            cuts += zip(suffixes, [member] * len(elements), [-1, *prefixes], prefixes)
+        return cls(*np.array(sorted(cuts), int).reshape(-1, 4).T.copy())
 
-    def concatenate(self, earlier: np.ndarray, later: np.ndarray) -> np.ndarray:
+    def concatenate(self, earlier: Sparse, later: Sparse) -> Sparse:
         """The members' probabilities in two stretches of events end to end, from those in each.
 
         Either the earlier stretch holds all of a member, or exactly the part before a cut and the later
-        stretch the part from there onward.
+        stretch the part from there onward. Members that neither stretch leads to cost nothing.
         """
-        stops_at_cut = np.maximum(np.append(earlier, 1.0)[self.before] - earlier[self.through], 0.0)
-        return np.minimum(earlier + np.bincount(self.member, stops_at_cut * later[self.onward], len(earlier)), 1.0)
+        begin = np.searchsorted(self.onward, later.member)
+        rest, cut = ranges(begin, np.searchsorted(self.onward, later.member, "right") - begin)
+        stops_at_cut = (self.before[cut] < 0) + earlier.at(self.before[cut]) - earlier.at(self.through[cut])
+        terms = np.append(earlier.prob, stops_at_cut * later.prob[rest])
+        members, place = np.unique(np.append(earlier.member, self.member[cut])[terms > 0], return_inverse=True)
+        return Sparse(members, np.minimum(np.bincount(place, terms[terms > 0]), 1.0))

@@ -157,9 +157,15 @@ def by_length(
     block, code = np.divmod(key[order[bounds[:-1]]], n_items)
     prob = flat.field("prob").to_numpy()[event]
     later = 0.0 if beyond is None else beyond[block, code]
-    found = Occurrences.folded(block, code, bounds, event, prob, np.ones(len(event)), later)
-    yield 1, found
-    for length in range(2, len(lattice.codes) + 1):
+    return onward(Occurrences.folded(block, code, bounds, event, prob, np.ones(len(event)), later), 1, lattice, beyond)
+
+
+def onward(
+    found: Occurrences, first_length: int, lattice: Lattice, beyond: np.ndarray | None = None
+) -> Iterator[tuple[int, Occurrences]]:
+    """The occurrences of one length, and then those of each longer one in the lattice while any are left."""
+    yield first_length, found
+    for length in range(first_length + 1, len(lattice.codes) + 1):
         if not len(found.code):
             return
         found = Occurrences.concatenate(list(Parents(found).listed_children(lattice, length, beyond)))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import replace
 from typing import NamedTuple
 
@@ -10,13 +10,29 @@ import numpy as np
 import pyarrow as pa
 
 from fogtrail.kernels.lattice import Lattice
-from fogtrail.kernels.occurrences import Occurrences, Parents, by_length, item_lattice
-from fogtrail.kernels.segments import Batches, equal_ranges, nest, owners, ranges, slices, structs, with_columns
+from fogtrail.kernels.occurrences import Occurrences, Parents, by_length, item_lattice, onward
+from fogtrail.kernels.segments import (
+    Batches,
+    Sparse,
+    bounds_of,
+    equal_ranges,
+    nest,
+    owners,
+    ranges,
+    slices,
+    structs,
+    with_columns,
+)
 
 # Starts that one length may hold in the worst case, and terms that are summed before they are sent on.
 LEVEL_STARTS = 1 << 24
 SUMMED_TERMS = 1 << 21
 
+PROJECTED = ["member", "n_starts", "event", "prob", "rest_prob"]
+
+# Portions of rows without their content, each with the lists that they hold of the lattice's longest patterns.
+Longest = Iterator[tuple[pa.RecordBatch, Occurrences]]
+
 
 def item_supports(batches: Batches) -> Batches:
     """Partial ``(pattern, support)`` sums of the single items."""
@@ -26,11 +42,49 @@ def item_supports(batches: Batches) -> Batches:
             yield from partial_sums(batch.drop_columns(["events"]), lattice, length, [found])
 
 
-def extension_supports(batches: Batches, lattice: Lattice, allow_repeats: bool, last_length: int) -> Batches:
-    """Partial sums of the patterns, up to ``last_length``, that descend from the lattice's longest ones."""
+def read_events(batches: Batches, lattice: Lattice) -> Longest:
     for batch in _portions(batches, lattice):
-        grown, groups = lattice, batch.drop_columns(["events"])
-        parts = [found for length, found in by_length(batch["events"], lattice) if length == len(lattice.codes)]
+        yield from _longest(batch.drop_columns(["events"]), by_length(batch["events"], lattice), lattice)
+
+
+def read_projection(batches: Batches, lattice: Lattice, length: int, places: np.ndarray) -> Longest:
+    """Go on from what :func:`project` wrote at ``length``. A member's entry in ``places`` is negative if it is out."""
+    fan_out = lattice.fan_out(length)
+    for batch in batches:
+        for part in slices(batch["event"].value_lengths().to_numpy() * np.int64(fan_out), LEVEL_STARTS):
+            rows = batch[part]
+            member, n_starts, event, prob, rest_prob = (rows[name].flatten().to_numpy() for name in PROJECTED)
+            kept = places[member] >= 0
+            start = np.flatnonzero(np.repeat(kept, n_starts))
+            block, code = owners(rows["member"])[kept], lattice.codes[length - 1][places[member[kept]]]
+            bounds = np.append(0, np.cumsum(n_starts[kept]))
+            rest = rest_prob[start] if length > 1 else np.ones(len(start))
+            found = Occurrences.folded(block, code, bounds, event[start].astype(np.int64), prob[start], rest)
+            yield from _longest(rows.drop_columns(PROJECTED), onward(found, length, lattice), lattice)
+
+
+def project(batches: Batches, lattice: Lattice, read: Callable = read_events) -> Batches:
+    """Per block the lists of the longest patterns, unless it has fewer than the two starts that any child needs."""
+    for groups, found in read(batches, lattice):
+        firsts = bounds_of(found.block)
+        per_list, per_start = np.diff(firsts), np.diff(found.bounds[firsts])
+        n_rest = per_start * (len(lattice.codes) > 1)
+        lists = (
+            nest(np.searchsorted(lattice.codes[-1], found.code).astype(np.int32), per_list),
+            nest(np.diff(found.bounds).astype(np.int32), per_list),
+            nest(found.event.astype(np.int32), per_start),
+            nest(found.prob, per_start),
+            nest(found.rest_prob[: n_rest.sum()], n_rest),
+        )
+        yield with_columns(groups.take(found.block[firsts[:-1]]), **dict(zip(PROJECTED, lists))).filter(per_start > 1)
+
+
+def extension_supports(
+    batches: Batches, lattice: Lattice, allow_repeats: bool, last_length: int, read: Callable = read_events
+) -> Batches:
+    """Partial sums of the patterns, up to ``last_length``, that descend from the lattice's longest ones."""
+    for groups, found in read(batches, lattice):
+        grown, parts = lattice, [found]
         for length in range(len(lattice.codes) + 1, last_length + 1):
             if not parts:
                 break
@@ -42,13 +96,12 @@ def extension_supports(batches: Batches, lattice: Lattice, allow_repeats: bool,
             yield from partial_sums(groups, grown, length, parts)
 
 
-def coded_child_supports(batches: Batches, lattice: Lattice, allow_repeats: bool) -> Batches:
+def coded_child_supports(
+    batches: Batches, lattice: Lattice, allow_repeats: bool, read: Callable = read_events
+) -> Batches:
     """Partial ``(code, support)`` sums of the longest patterns' children. A code means the same in every task."""
-    for batch in _portions(batches, lattice):
-        for length, found in by_length(batch["events"], lattice):
-            if length == len(lattice.codes):
-                children = Parents(found).all_children(lattice, length + 1, allow_repeats)
-                yield from _coded_sums(batch.drop_columns(["events"]), children)
+    for groups, found in read(batches, lattice):
+        yield from _coded_sums(groups, Parents(found).all_children(lattice, len(lattice.codes) + 1, allow_repeats))
 
 
 def spell_children(batches: Batches, lattice: Lattice) -> Batches:
@@ -97,13 +150,13 @@ def scores(batches: Batches, lattice: Lattice, names: pa.Array) -> Batches:
 
 
 def score_vectors(batches: Batches, lattice: Lattice) -> Batches:
-    """``scores`` per block: the probability of every member in that block alone."""
-    n_members = sum(map(len, lattice.codes))
-    for batch in _portions(batches, lattice, per_block=n_members):
-        held = np.zeros((len(batch), n_members))
-        for found in _by_member(batch, lattice):
-            held[found.block, found.code] = found.probabilities()
-        yield with_columns(batch.drop_columns(["events"]), scores=nest(held.ravel(), np.full(len(batch), n_members)))
+    """``scores`` per block: the members that it holds, each with its probability in that block alone."""
+    for batch in _portions(batches, lattice):
+        levels = [(found.block, found.code, found.probabilities()) for found in _by_member(batch, lattice)]
+        block, member, prob = map(np.concatenate, zip(*levels))
+        order = np.lexsort((member, block))
+        scores = Sparse(member[order], prob[order]).nested(np.bincount(block, minlength=len(batch)))
+        yield with_columns(batch.drop_columns(["events"]), scores=scores)
 
 
 def item_starts(batches: Batches) -> Batches:
@@ -113,12 +166,14 @@ def item_starts(batches: Batches) -> Batches:
         yield from starts(iter([batch]), lattice, lattice.items)
 
 
-def starts(batches: Batches, lattice: Lattice, names: pa.Array) -> Batches:
-    """``(pattern, starts)`` of the named members. A ``carry`` column holds their probabilities in later blocks."""
-    for batch in _portions(batches, lattice):
+def starts(batches: Batches, lattice: Lattice, names: pa.Array, has_carry: bool = False) -> Batches:
+    """``(pattern, starts)`` of the named members. A sparse ``carry`` holds their probabilities in later blocks."""
+    for batch in _portions(batches, lattice, per_block=len(names) * has_carry):
         eids, kept, beyond = batch["events"].flatten().field("eid").to_numpy(), batch.drop_columns(["events"]), None
-        if "carry" in batch.schema.names:
-            kept, beyond = kept.drop_columns(["carry"]), batch["carry"].flatten().to_numpy().reshape(len(batch), -1)
+        if has_carry:
+            kept, beyond = kept.drop_columns(["carry"]), np.zeros((len(batch), len(names)))
+            member, prob = (column.to_numpy() for column in batch["carry"].flatten().flatten())
+            beyond[owners(batch["carry"]), member] = prob
         for found in _by_member(batch, lattice, beyond):
             yield named_starts(kept, found, names.take(found.code), eids)
 
@@ -172,6 +227,10 @@ def steps(batches: Batches, lattice: Lattice, elements: Elements, needs_all: boo
         )
 
 
+def _longest(groups: pa.RecordBatch, levels: Iterator[tuple[int, Occurrences]], lattice: Lattice) -> Longest:
+    return ((groups, found) for length, found in levels if length == len(lattice.codes) and len(found.code))
+
+
 def _by_member(batch: pa.RecordBatch, lattice: Lattice, beyond: np.ndarray | None = None) -> Iterator[Occurrences]:
     """Each length's occurrences, with member numbers for codes."""
     for length, found in by_length(batch["events"], lattice, beyond):
@@ -180,10 +239,7 @@ def _by_member(batch: pa.RecordBatch, lattice: Lattice, beyond: np.ndarray | Non
 
 def _portions(batches: Batches, lattice: Lattice, per_start: int = 1, per_block: int = 0) -> Batches:
     """Cut batches so that a length stays in memory even if every item starts every pattern it can."""
-    per_item = per_start * max(
-        np.bincount(lattice.first_items(length, codes), minlength=1).max()
-        for length, codes in enumerate(lattice.codes, 1)
-    )
+    per_item = per_start * lattice.fan_out()
     for batch in batches:
         events = batch["events"]
         n_items = np.bincount(owners(events), events.flatten().field("items").value_lengths().to_numpy(), len(events))

@@ -2,14 +2,30 @@
 
 from __future__ import annotations
 
+import functools
+import gc
 import itertools
 from collections.abc import Callable, Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 
 Batches = Iterator[pa.RecordBatch]
 
+# Fewer objects than any worker has imported, and more than Python freezes by itself.
+IMPORTED_OBJECTS = 10_000
+
+
+def in_worker(task: Callable[[Batches], Batches], batches: Batches) -> Batches:
+    """Run ``task``, after exempting what the worker has imported from garbage collection.
+
+    Spark collects after every task, and walking the objects of pandas and PyArrow takes longer than a short task.
+    """
+    if gc.get_freeze_count() < IMPORTED_OBJECTS:
+        gc.freeze()
+    return task(batches)
+
 
 def owners(lists: pa.ListArray) -> np.ndarray:
     """For each value of the flattened ``lists``, the position of its list."""
@@ -80,13 +96,32 @@ def with_columns(batch: pa.RecordBatch, **columns: np.ndarray | pa.Array) -> pa.
     return pa.record_batch(dict(zip(batch.schema.names, batch.columns)) | columns)
 
 
+class Sparse(NamedTuple):
+    """The positive entries of a vector of probabilities, by ascending ``member``."""
+
+    member: np.ndarray
+    prob: np.ndarray
+
+    @classmethod
+    def each_of(cls, lists: pa.ListArray) -> Iterator[Sparse]:
+        ends = np.cumsum(lists.value_lengths().to_numpy())
+        return map(cls, *(np.split(column.to_numpy(), ends)[:-1] for column in lists.flatten().flatten()))
+
+    def at(self, members: np.ndarray) -> np.ndarray:
+        place = np.searchsorted(self.member, members)
+        return np.append(self.prob, 0.0)[place] * (np.append(self.member, 0)[place] == members)
+
+    def nested(self, lengths: np.ndarray) -> pa.ListArray:
+        return nest(structs(member=self.member.astype(np.int32), prob=self.prob), lengths)
+
+
 def fold_vectors(batches: Batches, combine: Callable, running: bool) -> Batches:
-    """Replace each row's list of vectors, ``summaries``, by ``folded``: their total, or all running totals."""
+    """Replace each row's list of sparse vectors, ``summaries``, by ``folded``: their total, or all running totals."""
     for batch in batches:
         folded = []
         for row in batch["summaries"]:
-            totals = list(itertools.accumulate((vector.values.to_numpy() for vector in row), combine))
-            folded += totals if running else totals[-1:]
-        vectors = pa.array(folded, pa.list_(pa.float64()))
+            vectors = Sparse.each_of(row.values)
+            folded += itertools.accumulate(vectors, combine) if running else [functools.reduce(combine, vectors)]
+        vectors = Sparse(*map(np.concatenate, zip(*folded))).nested([len(total.member) for total in folded])
         lengths = batch["summaries"].value_lengths().to_numpy()
         yield with_columns(batch.drop_columns(["summaries"]), folded=nest(vectors, lengths) if running else vectors)

@@ -6,14 +6,15 @@ from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial
 
-import numpy as np
 from pyspark.sql import DataFrame
 
-from fogtrail.kernels.segments import fold_vectors
+from fogtrail.kernels.segments import Sparse, fold_vectors
 from fogtrail.scaling.distribution import map_batches
 
-# The most doubles that the vectors of one row should add up to.
-ROW_DOUBLES = 1 << 21
+# The most entries that the vectors of one row could add up to if all were full.
+ROW_ENTRIES = 1 << 21
+
+VECTOR = "array<struct<member: int, prob: double>>"
 
 
 @dataclass(frozen=True)
@@ -47,23 +48,23 @@ class SqlFold:
 
 @dataclass(frozen=True)
 class VectorFold:
-    """The same for long arrays of ``width`` doubles that start as zeros and are combined by NumPy."""
+    """The same for vectors of ``width`` probabilities, of which a row lists only the positive ones."""
 
     width: int
-    combine: Callable[[np.ndarray, np.ndarray], np.ndarray]
+    combine: Callable[[Sparse, Sparse], Sparse]
 
     @property
     def start(self) -> str:
-        return f"array_repeat(0D, {self.width})"
+        return f"CAST(array() AS {VECTOR})"
 
     def fan_in(self, limit: int) -> int:
-        return max(2, min(limit, ROW_DOUBLES // max(self.width, 1)))
+        return max(2, min(limit, ROW_ENTRIES // max(self.width, 1)))
 
     def total(self, nodes: DataFrame) -> DataFrame:
-        return self._apply(nodes, False, "folded array<double>")
+        return self._apply(nodes, False, f"folded {VECTOR}")
 
     def running(self, nodes: DataFrame) -> DataFrame:
-        return self._apply(nodes, True, "folded array<array<double>>")
+        return self._apply(nodes, True, f"folded array<{VECTOR}>")
 
     def _apply(self, nodes: DataFrame, running: bool, added: str) -> DataFrame:
         task = partial(fold_vectors, combine=self.combine, running=running)

@@ -1,7 +1,8 @@
 """Level-wise mining of the patterns whose expected support reaches a threshold.
 
 A pattern never has more support than its two parents, so each length is grown from the survivors of the
-length before. Candidates are only formed inside sequences that hold both parents.
+length before. Candidates are only formed inside sequences that hold both parents. After the first length,
+passes read a projection that has nothing but the frequent items, and the index method keeps moving it forward.
 
 Long sequences get special care, because they hold nearly every candidate and yet add at most 1 to any
 support. The search runs on the other sequences with that much slack, and the long ones are scored
@@ -23,6 +24,7 @@ from fogtrail.functions.evaluation import double
 from fogtrail.functions.probability import DEFAULT_MIN_SUPPORT, Threshold, lowest_passing
 from fogtrail.operators.index import OccurrenceIndex
 from fogtrail.operators.long_sequences import SplitCounter
+from fogtrail.operators.projection import Projection
 from fogtrail.operators.scan import PatternScan, item_supports
 from fogtrail.operators.sequences import SequenceDatabase
 from fogtrail.operators.support import score_blocks
@@ -44,6 +46,10 @@ LOOK_AHEAD_CANDIDATES = 50_000
 # A length with more candidates than this is counted under integer codes, at the cost of one more Python step.
 SPELLED_CANDIDATES = 10_000_000
 
+# Joining the frequent lists of one length again in a task is cheaper than writing them and reading them back.
+# The index method therefore stores its lists only once they are this many lengths ahead of the stored ones.
+LENGTHS_PER_STORE = 2
+
 
 def mine(
     database: SequenceDatabase,
@@ -61,8 +67,8 @@ def mine(
         database: The sequences.
         min_support: An inclusive expected count, or a threshold that grows with the number of sequences.
         max_length: The most items in a pattern.
-        method: ``scan`` reads the sequences again for each length; ``index`` joins the occurrence lists
-            of the length before. Both give the same rows.
+        method: ``scan`` starts from the frequent items of the sequences in each pass; ``index`` carries the
+            occurrence lists of the frequent patterns along, which pays when they get long. Both give the same rows.
         allow_repeats: Also mine patterns such as ``a|a``, where an element starts with the item that its
             predecessor ends with.
         by: Key columns of the database whose groups are mined separately, in the same passes. They lead
@@ -139,6 +145,7 @@ class Miner:
         self._n_candidates, self._has_slack = 0.0, True
         self._bars, slack_share = self._measure_bars(database)
         self.database, self._follows_split = database.stored(), slack_share > CHEAP_SLACK
+        self._projection = Projection(self.database.blocks.whole, self.by)
 
     def run(self, items: DataFrame | None = None) -> DataFrame:
         first = next(self._passes(None, 1, exact=False))
@@ -199,27 +206,35 @@ class Miner:
         if found is None:
             return item_supports(whole.whole, self.by), 1
         parents = found.longest()
-        scan = PatternScan.of(parents, found.n_bytes) if self.method == "scan" else None
-        if scan is not None:
+        if (scan := PatternScan.of(parents, found.n_bytes)) is not None:
             self._index = None
-            most = 1 if self._follows_split else last_length - found.length
-            length = found.length + self._lengths_in_pass(scan, most)
-            if length == found.length:
-                return None, length
-            if length == found.length + 1 and self._n_candidates > SPELLED_CANDIDATES and not self.by:
-                return scan.child_supports(whole.whole, self._floor(), self.allow_repeats), length
-            return scan.extension_supports(whole.whole, length, self.allow_repeats, self.by), length
+            return self._grow_in_place(scan, found.length, last_length)
         index = OccurrenceIndex.of_patterns(whole, parents) if self._index is None else self._index.advance(parents)
         self._index = index.materialized()
         return self._index.extension_supports(self.allow_repeats, self.by), found.length + 1
 
-    def _lengths_in_pass(self, scan: PatternScan, most: int) -> int:
-        """Once the search narrows, one pass over the data counts several lengths, up to the last pass's effort."""
-        counts = list(itertools.takewhile(bool, itertools.islice(scan.lattice.descendant_counts(), most)))
-        budget = min(self._n_candidates, LOOK_AHEAD_CANDIDATES)
-        n_lengths = max(bool(counts), sum(total <= budget for total in itertools.accumulate(counts)))
+    def _grow_in_place(self, scan: PatternScan, done: int, last_length: int) -> tuple[DataFrame | None, int]:
+        """:meth:`_grow` for parents that every task can hold."""
+        n_lengths, is_last = self._plan_pass(scan, done, last_length)
+        if not n_lengths:
+            return None, done
+        wanted, stored = done if self.method == "index" else 1, self._projection.length
+        if not is_last and (not stored or wanted - stored >= LENGTHS_PER_STORE):
+            self._projection = self._projection.onto(scan, wanted)
+        if n_lengths == 1 and self._n_candidates > SPELLED_CANDIDATES and not self.by:
+            return self._projection.child_supports(scan, self._floor(), self.allow_repeats), done + 1
+        return self._projection.extension_supports(scan, done + n_lengths, self.allow_repeats), done + n_lengths
+
+    def _plan_pass(self, scan: PatternScan, done: int, last_length: int) -> tuple[int, bool]:
+        """How many lengths the next pass counts, and whether it is sure to be the last.
+
+        Once the search narrows, one pass over the data counts several lengths, up to the last pass's effort.
+        """
+        counts = list(itertools.takewhile(bool, itertools.islice(scan.lattice.descendant_counts(), last_length - done)))
+        budget = 0 if self._follows_split else min(self._n_candidates, LOOK_AHEAD_CANDIDATES)
+        n_lengths = int(max(bool(counts), sum(total <= budget for total in itertools.accumulate(counts))))
         self._n_candidates = sum(counts[:n_lengths])
-        return int(n_lengths)
+        return n_lengths, done + n_lengths == last_length or done > 1 and n_lengths == len(counts)
 
     def _settle(self, rows: DataFrame, n_bytes: int) -> DataFrame:
         """Replace each row's slack by what the long sequences really add, and apply the bar."""

@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 from fogtrail.kernels import scans
 from fogtrail.kernels.lattice import Cuts, Lattice, build_lattice
 from fogtrail.operators.blocks import Blocks
-from fogtrail.operators.folds import VectorFold
-from fogtrail.scaling.distribution import broadcast_if_small, is_small, map_batches, spread, union_all
+from fogtrail.operators.folds import VECTOR, VectorFold
+from fogtrail.scaling.distribution import broadcast_if_small, is_small, map_batches, union_all
 from fogtrail.scaling.limits import Limits
 
 SCORE = "pattern string, prob double"
@@ -66,26 +66,6 @@ class PatternScan:
         n_shorter = self.lattice.offset(len(self.lattice.codes))
         return self.names[:n_shorter].null_count == n_shorter
 
-    def extension_supports(
-        self, whole: DataFrame, last_length: int, allow_repeats: bool, by: Sequence[str] = ()
-    ) -> DataFrame:
-        """Supports over whole sequences of what descends from the longest patterns, up to ``last_length``."""
-        task = partial(
-            scans.extension_supports, lattice=self.lattice, allow_repeats=allow_repeats, last_length=last_length
-        )
-        return total_supports(map_batches(whole, by, ["events"], task, SUPPORT))
-
-    def child_supports(self, whole: DataFrame, floor: float, allow_repeats: bool) -> DataFrame:
-        """Supports over whole sequences, from ``floor`` up, of the longest patterns' children.
-
-        This suits very many candidates of which few survive: they are shuffled as integers, however long their
-        items are, and only the survivors are spelled. The tasks have summed already, so Spark does not combine again.
-        """
-        count = partial(scans.coded_child_supports, lattice=self.lattice, allow_repeats=allow_repeats)
-        sums = spread(map_batches(whole, [], ["events"], count, "code bigint, support double"), ["code"])
-        survivors = total_supports(sums).where(F.col("support") >= floor)
-        return survivors.mapInArrow(partial(scans.spell_children, lattice=self.lattice), SUPPORT)
-
     def scores(self, blocks: Blocks) -> DataFrame:
         """Keys, ``pattern`` and the positive ``prob`` that the sequence contains it."""
         parts = []
@@ -108,21 +88,22 @@ class PatternScan:
             cuts = Cuts.of(self.number)
             prepend = VectorFold(len(self.names), lambda later, earlier: cuts.concatenate(earlier, later))
             carries = self._block_scores(blocks).carries("scores", prepend, backward=True)
-            return map_batches(blocks.join_split(carries), block, ["events", "carry"], task, START_LIST)
+            entered = blocks.join_split(carries)
+            return map_batches(entered, block, ["events", "carry"], partial(task, has_carry=True), START_LIST)
 
         return blocks.map_each(of_whole, of_split, "pattern")
 
     def _score_split(self, blocks: Blocks) -> DataFrame:
         append = VectorFold(len(self.names), Cuts.of(self.number).concatenate)
-        merged = self._block_scores(blocks).merge_split("scores", append)
+        merged = self._block_scores(blocks).where("size(scores) > 0").merge_split("scores", append)
         members = pa.table({"member": np.arange(len(self.names), dtype=np.int32), "pattern": self.names})
         named = broadcast_if_small(merged.sparkSession.createDataFrame(members.drop_null()), members.nbytes)
-        scores = merged.selectExpr(*blocks.keys, "posexplode(merged) AS (member, prob)").where("prob > 0")
+        scores = merged.selectExpr(*blocks.keys, "inline(merged)").where("prob > 0")
         return scores.join(named, "member").select(*blocks.keys, "pattern", "prob")
 
     def _block_scores(self, blocks: Blocks) -> Blocks:
-        """Each split block's vector of ``scores``: the probability of every member in that block alone."""
+        """Each split block's ``scores``: the members that it holds, and their probabilities in that block alone."""
         task = partial(scans.score_vectors, lattice=self.lattice)
         return blocks.only_split().map(
-            lambda split: map_batches(split, [*blocks.keys, "block"], ["events"], task, "scores array<double>")
+            lambda split: map_batches(split, [*blocks.keys, "block"], ["events"], task, f"scores {VECTOR}")
         )

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from fogtrail.kernels.segments import in_worker
 from fogtrail.scaling.limits import Limits, task_count
 from fogtrail.scaling.scratch import materialize, materialize_with_totals
 
@@ -84,7 +85,7 @@ def map_batches(frame: DataFrame, keep: Sequence[str], use: Sequence[str], task:
     """Run ``task`` over Arrow batches of ``keep`` and ``use``; it returns ``keep`` and the DDL ``added``."""
     kinds = dict(frame.dtypes)
     schema = ", ".join([*(f"{name} {kinds[name]}" for name in keep), added])
-    return frame.select(*keep, *use).mapInArrow(task, schema)
+    return frame.select(*keep, *use).mapInArrow(functools.partial(in_worker, task), schema)
 
 
 def with_min_partitions(scan: DataFrame, min_partitions: int) -> DataFrame:

@@ -12,6 +12,7 @@ from hypothesis import strategies as st
 
 from fogtrail.kernels import gaps, index, occurrences, scans
 from fogtrail.kernels.lattice import Cuts, build_lattice
+from fogtrail.kernels.segments import Sparse
 from tests import model
 from tests.comparing import assert_rows
 from tests.expected import listed
@@ -68,8 +69,11 @@ def test_scores(sequences, patterns):
 @given(SEQUENCES, PATTERNS)
 def test_scores_of_stretches_combine_into_those_of_their_concatenation(sequences, patterns):
     lattice, number = build_lattice(patterns)
-    vectors = [np.array(scores) for _, scores in rows(scans.score_vectors(batches(sequences), lattice))]
+    scored = scans.score_vectors(batches(sequences), lattice)
+    vectors = [held for batch in scored for held in Sparse.each_of(batch["scores"])]
     *_, merged = itertools.accumulate(vectors, Cuts.of(number).concatenate)
+    assert all((vector.prob > 0).all() for vector in (*vectors, merged))
+    merged = merged.at(np.arange(len(number)))
     end_to_end = list(itertools.chain(*sequences.values()))
     assert merged == pytest.approx([model.probability(end_to_end, model.parse(member)) for member in number])
 
