@@ -9,19 +9,16 @@ from fogtrail.functions.probability import DEFAULT_MIN_SUPPORT, Threshold
 from fogtrail.operators.index import OccurrenceIndex
 from fogtrail.operators.index_mining import index_levels
 from fogtrail.operators.mining import DEFAULT_MAX_LENGTH, check_options, mine
-from fogtrail.operators.observations import flag_conflicts, unusable, usable
+from fogtrail.operators.observations import IS_USABLE, flag_conflicts, unusable, usable
 from fogtrail.operators.sequences import SequenceDatabase
-from fogtrail.scaling.distribution import concurrently, union_all
+from fogtrail.scaling.distribution import union_all
 from fogtrail.sources.tables import SCHEMAS, require_schema, write_table
 
 
 def ingest(observations: DataFrame, target: str) -> SequenceDatabase:
-    """The sequences of the usable rows. The others are written to the quarantine with their ``status``."""
-    database, _ = concurrently(
-        observations.sparkSession,
-        lambda: SequenceDatabase.from_rows(usable(observations)),
-        lambda: unusable(observations).write.parquet(f"{target}/quarantine"),
-    )
+    """The stored sequences of the usable rows, in two scans. The others go to the quarantine with their ``status``."""
+    database, rejected = SequenceDatabase.sift(observations, IS_USABLE)
+    unusable(rejected).write.parquet(f"{target}/quarantine")
     return database
 
 

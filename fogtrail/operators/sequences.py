@@ -5,24 +5,16 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fogtrail.functions.patterns import is_item_sql
-from fogtrail.operators.blocks import Blocks, Change
+from fogtrail.operators.assembly import Census, merge_events
+from fogtrail.operators.blocks import Blocks
 from fogtrail.operators.folds import SqlFold
-from fogtrail.scaling.distribution import POSITION_IN_PARTITION, broadcast_if_small, spread, total_bytes, totals
-from fogtrail.scaling.limits import Limits, task_count
-from fogtrail.scaling.scratch import materialize, materialize_with_totals
-
-# Long sequences with fewer eids per row than this are cut at fixed eids, which needs no sort.
-DENSE_EIDS_PER_ROW = 16
-
-
-def merge_events(rows: DataFrame, keys: Sequence[str] = ("sid",), *more: Column) -> DataFrame:
-    """One row per event: its distinct ``items`` in order, the largest ``prob`` of its rows, and ``more``."""
-    items = F.expr("sort_array(collect_set(item)) AS items")
-    return rows.groupBy(*keys, "eid").agg(items, F.expr("max(prob) AS prob"), *more)
+from fogtrail.scaling.distribution import broadcast_if_small, concurrently, spread
+from fogtrail.scaling.limits import Limits
+from fogtrail.scaling.scratch import materialize
 
 
 def events_with(eid: str = "e.eid", prob: str = "e.prob") -> str:
@@ -54,14 +46,26 @@ class SequenceDatabase:
 
         Nulls, items that a pattern cannot spell and probabilities outside [0, 1] are an error.
         """
-        rows = rows.select(*keys, "eid", "item", "prob")
-        return cls._assemble(rows, tuple(keys), "1", is_item_sql("item"), lambda part: merge_events(part, keys))
+        rows = _typed(rows, keys, "item")
+        census = Census.take(rows, keys, "1", is_item_sql("item"))
+        return cls._of(census.lay_out(rows, lambda part: merge_events(part, keys)), census)
+
+    @classmethod
+    def sift(cls, rows: DataFrame, accept: str, keys: Sequence[str] = ("sid",)) -> tuple[SequenceDatabase, DataFrame]:
+        """A stored :meth:`from_rows` of the rows that satisfy the SQL ``accept``, and all other rows.
+
+        ``rows`` is scanned twice, whatever is done with the results: to count and reject, and to build.
+        """
+        census = Census.take(rows, keys, "1", is_item_sql("item"), accept)
+        blocks = census.lay_out_stored(_typed(rows.where(accept), keys, "item"))
+        return cls._of(blocks, census, is_stored=True), census.rejected
 
     @classmethod
     def from_events(cls, events: DataFrame, keys: Sequence[str] = ("sid",)) -> SequenceDatabase:
         """Build from one row per event, as :func:`merge_events` returns them."""
-        events = events.select(*keys, "eid", "items", "prob")
-        return cls._assemble(events, tuple(keys), "size(items)", "size(items) > 0", lambda part: part)
+        events = _typed(events, keys, "items")
+        census = Census.take(events, keys, "size(items)", "size(items) > 0")
+        return cls._of(census.lay_out(events, lambda part: part), census)
 
     @classmethod
     def from_sequences(cls, sequences: DataFrame, keys: Sequence[str] = ("sid",)) -> SequenceDatabase:
@@ -74,52 +78,30 @@ class SequenceDatabase:
         sizes = stored.selectExpr(
             *keys, "n_rows", "events[0].eid AS first_eid", "element_at(events, -1).eid AS last_eid", "is_split"
         )
-        census = totals(sizes, **_census(sizes, keys))
+        census = Census.of_sizes(sizes)
         blocks = Blocks(tuple(keys), stored.where("NOT is_split").selectExpr(*keys, "0L AS block", "events"))
-        if census.n_split:
+        if (total := census.total).n_split:
             width = limits.block_events
             slices = f"transform(sequence(1, size(events), {width}), i -> slice(events, i, {width}))"
             split = stored.where("is_split").selectExpr(*keys, f"posexplode({slices}) AS (block, events)")
             split = split.withColumn("block", F.expr("bigint(block)"))
-            split = materialize(spread(split, [*keys, "block"], census.split_rows))
-            blocks = replace(blocks, split=split, n_blocks=census.most_rows // width + 1, split_rows=census.split_rows)
-        return cls(blocks, sizes, census.n_sequences, census.n_split, is_stored=True)
+            split = materialize(spread(split, [*keys, "block"], total.split_rows))
+            blocks = replace(blocks, split=split, n_blocks=total.most_rows // width + 1, split_rows=total.split_rows)
+        return cls._of(blocks, census, is_stored=True)
 
     @classmethod
-    def _assemble(
-        cls, rows: DataFrame, keys: tuple[str, ...], n_items: str, has_items: str, to_events: Change
-    ) -> SequenceDatabase:
-        """Count first, so that only sequences of proven size are shuffled by their key alone."""
-        spark = rows.sparkSession
-        rows = rows.withColumns({"eid": F.expr("bigint(eid)"), "prob": F.expr("double(prob)")})
-        rules = [has_items, "prob BETWEEN 0 AND 1", *(f"{name} IS NOT NULL" for name in (*keys, "eid"))]
-        sizes = rows.groupBy(*keys).agg(
-            F.expr(f"sum({n_items}) AS n_rows"),
-            F.expr("min(eid) AS first_eid"),
-            F.expr("max(eid) AS last_eid"),
-            F.expr(f"sum({n_items}) > {Limits.of(spark).whole_rows} AS is_split"),
-            F.expr(f"count(*) - count_if({' AND '.join(rules)}) AS n_invalid"),
+    def load(cls, spark: SparkSession, path: str) -> SequenceDatabase:
+        """Read a database that :meth:`save` wrote."""
+        blocks, census = concurrently(
+            spark,
+            lambda: Blocks.load(spark, f"{path}/blocks"),
+            lambda: Census.of_sizes(spark.read.parquet(f"{path}/sizes")),
         )
-        sizes, census = materialize_with_totals(sizes, n_invalid="sum(n_invalid)", **_census(sizes, keys))
-        if census.n_invalid:
-            raise ValueError(f"{census.n_invalid} rows break the input rules; keep only the usable ones")
-        sizes = sizes.drop("n_invalid")
-        split, n_blocks = None, 1
-        if census.n_split:
-            long_ones = broadcast_if_small(sizes.where("is_split").select(*keys), census.split_key_bytes)
-            split, n_blocks = _cut(to_events(rows.join(long_ones, list(keys), "left_semi")), keys, census)
-            rows = rows.join(long_ones, list(keys), "left_anti")
-        rows = spread(rows, keys, census.n_rows - census.split_rows)
-        whole = _pack(to_events(rows), keys).selectExpr(*keys, "0L AS block", "events")
-        return cls(Blocks(keys, whole, split, n_blocks, census.split_rows), sizes, census.n_sequences, census.n_split)
+        return cls._of(blocks, census, is_stored=True)
 
     @classmethod
-    def load(cls, spark: SparkSession, path: str) -> SequenceDatabase:
-        """Read a database that :meth:`save` wrote."""
-        sizes = spark.read.parquet(f"{path}/sizes")
-        keys = sizes.drop("n_rows", "first_eid", "last_eid", "is_split").columns
-        census = totals(sizes, **_census(sizes, keys))
-        return cls(Blocks.load(spark, f"{path}/blocks"), sizes, census.n_sequences, census.n_split, is_stored=True)
+    def _of(cls, blocks: Blocks, census: Census, is_stored: bool = False) -> SequenceDatabase:
+        return cls(blocks, census.sizes, census.total.n_sequences, census.total.n_split, is_stored)
 
     def save(self, path: str) -> None:
         """Store the database as Parquet in a new folder."""
@@ -140,11 +122,8 @@ class SequenceDatabase:
 
     def where(self, condition: Column | str) -> SequenceDatabase:
         """The sequences whose key columns satisfy ``condition``."""
-        sizes = self.sizes.where(condition)
-        census = totals(sizes, **_census(sizes, self.keys))
-        blocks = self.blocks.where(condition)
-        blocks = blocks if census.n_split else blocks.only_whole()
-        return SequenceDatabase(blocks, sizes, census.n_sequences, census.n_split, self.is_stored)
+        census, blocks = Census.of_sizes(self.sizes.where(condition)), self.blocks.where(condition)
+        return self._of(blocks if census.total.n_split else blocks.only_whole(), census, self.is_stored)
 
     def with_key(self, name: str, value: str, register: DataFrame) -> SequenceDatabase:
         """Add a key column to group or filter by, such as a cohort or a label.
@@ -173,39 +152,5 @@ class SequenceDatabase:
         return placed.selectExpr(*self.keys, "carry + position + 1 AS event_no", "event.*")
 
 
-def _census(sizes: DataFrame, keys: Sequence[str]) -> dict[str, str]:
-    """The aggregates over ``sizes`` that decide how sequences are laid out."""
-    return dict(
-        n_sequences="count(*)",
-        n_rows="coalesce(sum(n_rows), 0)",
-        most_rows="max(n_rows)",
-        n_split="count_if(is_split)",
-        split_rows="coalesce(sum(IF(is_split, n_rows, 0)), 0)",
-        split_key_bytes=total_bytes(sizes.select(*keys), where="is_split"),
-        split_eids="sum(IF(is_split, double(last_eid) - first_eid, 0))",
-        first_eid="min(IF(is_split, first_eid, NULL))",
-        last_eid="max(IF(is_split, last_eid, NULL))",
-    )
-
-
-def _pack(events: DataFrame, keys: Sequence[str]) -> DataFrame:
-    return events.groupBy(*keys).agg(F.expr("sort_array(collect_list(struct(eid, items, prob))) AS events"))
-
-
-def _cut(events: DataFrame, keys: Sequence[str], census: Row) -> tuple[DataFrame, int]:
-    """Pack the events of long sequences into blocks; also return a bound on the block numbers."""
-    spark = events.sparkSession
-    width = Limits.of(spark).block_events
-    n_tasks = task_count(spark, census.split_rows)
-    span = census.last_eid - census.first_eid
-    if max(span, census.split_eids) <= DENSE_EIDS_PER_ROW * census.split_rows:
-        n_blocks = span // width + 1
-        events = events.withColumn("block", F.expr(f"(eid - ({census.first_eid}L)) div {width}"))
-    else:
-        # A range sort spreads a sequence evenly whatever its eids. Its cuts are sampled, so they are stored.
-        per_task = census.split_rows // width + 1
-        n_blocks = n_tasks * per_task
-        ordered = events.repartitionByRange(n_tasks, *keys, "eid").sortWithinPartitions(*keys, "eid")
-        block = f"spark_partition_id() * {per_task}L + {POSITION_IN_PARTITION} div {width}"
-        events = materialize(ordered.withColumn("block", F.expr(block)))
-    return _pack(events.repartition(n_tasks, *keys, "block"), [*keys, "block"]), n_blocks
+def _typed(rows: DataFrame, keys: Sequence[str], content: str) -> DataFrame:
+    return rows.selectExpr(*keys, "bigint(eid) AS eid", content, "double(prob) AS prob")
