@@ -155,11 +155,13 @@ def _trace_starts(runs: Blocks) -> Blocks:
 
 def _advance_by_join(lists: Blocks, candidates: DataFrame) -> Blocks:
     """Bring both parents' lists to each candidate. The right parent may also lie in a later block."""
-    row, candidates = [*lists.keys, "block"], candidates.select("pattern").distinct()
+    row, candidates = [*lists.keys, "block"], candidates.select("pattern")
+    has_rows = lists.whole is not None or lists.split is not None
+    are_few, candidates = has_rows and is_small(candidates.selectExpr("*", "pattern AS parent")), candidates.distinct()
 
     def starts_of(parent: Column, part: DataFrame, name: str) -> DataFrame:
         part, children = part.withColumnRenamed("pattern", "parent"), candidates.withColumn("parent", parent)
-        if is_small(children):
+        if are_few:
             joined = part.join(F.broadcast(children), "parent")
         else:
             joined = tiled_join(part, children, ["parent"], ", ".join(part.drop("starts").columns), "pattern")

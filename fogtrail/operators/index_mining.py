@@ -41,8 +41,12 @@ def index_levels(
 def next_level(
     index: OccurrenceIndex, min_support: float, allow_repeats: bool = False, decimals: int = DEFAULT_DECIMALS
 ) -> Level:
-    """The next length, from the index of one length's frequent patterns and an absolute threshold alone."""
+    """The next length, from the index of one length's frequent patterns and an absolute threshold alone.
+
+    An index that was loaded from files is shuffled once, and that grouping serves both to count and to advance.
+    """
     whole = replace(index, blocks=index.blocks.only_whole())
+    whole = whole if whole.is_grouped else whole.materialized()
     parents = None if index.blocks.split is None else OccurrenceIndex(index.blocks.only_split())
     counter = _counter(min_support, allow_repeats, decimals)
     patterns, split = counter.children(whole.extension_supports(allow_repeats), parents)

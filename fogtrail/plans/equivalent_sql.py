@@ -1,6 +1,7 @@
 """Ready-made queries stated as DuckDB SQL over the same tables, to check them against on small data.
 
-Each public constant is named like the query that it states.
+Each public constant is named like the query that it states. Those that list starts take time and memory in
+proportion to the square of a sequence's length.
 """
 
 _EVENTS = """
@@ -22,9 +23,27 @@ _PROBABILITY = """list_reduce(
 
 _ELEMENTS = "list_transform(string_split(pattern, '|'), lambda e: list_sort(list_distinct(string_split(e, ','))))"
 
+_WATCHED = f"""watched AS (
+    SELECT pattern_id, {_ELEMENTS} AS elements FROM watchlist
+    WHERE regexp_full_match(pattern, '[^,|]+([,|][^,|]+)*'))"""
+
+# The starts of the patterns in "sought". Each folds the events after it twice: for the pattern, and for its rest.
+_STARTS = f"""onward AS (
+    SELECT *, list({{items: items, prob: prob}}) OVER (
+        PARTITION BY sid ORDER BY eid DESC ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS backward
+    FROM event),
+begun AS (
+    SELECT sid, name, eid, prob, backward, elements, coalesce({_PROBABILITY}, 0) AS later_prob
+    FROM sought JOIN onward ON list_has_all(items, elements[1])),
+start AS (
+    SELECT sid, name, eid, prob, rest_prob, prob * rest_prob + (1 - prob) * later_prob AS suffix_prob
+    FROM (
+        SELECT *, IF(len(elements) = 0, 1, {_PROBABILITY}) AS rest_prob
+        FROM (SELECT * REPLACE (elements[2:] AS elements) FROM begun))
+    WHERE rest_prob > 0)"""
+
 _SCORES = f"""{_EVENTS},
-watched AS (
-    SELECT pattern_id, {_ELEMENTS} AS elements FROM watchlist WHERE regexp_full_match(pattern, '[^,|]+([,|][^,|]+)*')),
+{_WATCHED},
 score AS (
     FROM (
         SELECT sid, pattern_id, {_PROBABILITY} AS prob
@@ -82,6 +101,31 @@ SELECT item AS pattern, sum(prob) AS support FROM item_score GROUP BY item HAVIN
 ITEM_INDEX = f"""{_EVENTS}
 SELECT *, 1 - product(1 - prob) OVER (PARTITION BY sid, item ORDER BY eid DESC) AS suffix_prob FROM held"""
 
+SEQUENCE_EXTENSION = f"""{_EVENTS},
+{_WATCHED},
+sought AS (SELECT pattern_id AS name, elements FROM watched WHERE len(elements) > 1 AND len(elements[1]) = 1),
+{_STARTS}
+SELECT * RENAME (name AS pattern_id) FROM start"""
+
+ITEMSET_EXTENSION = f"""{_EVENTS},
+{_WATCHED},
+sought AS (SELECT pattern_id AS name, elements FROM watched WHERE len(elements[1]) > 1),
+{_STARTS}
+SELECT * RENAME (name AS pattern_id) FROM start"""
+
+ADVANCE_INDEX = f"""{_MINED},
+sought AS (SELECT pattern AS name, {_ELEMENTS} AS elements FROM mined WHERE length = 3),
+{_STARTS}
+SELECT * RENAME (name AS pattern) FROM start"""
+
+INDEX_SUPPORT = f"""{_EVENTS},
+{_WATCHED},
+sought AS (SELECT pattern_id AS name, elements FROM watched),
+{_STARTS}
+SELECT sid, name AS pattern_id, count(*) AS n_starts, min(eid) AS first_eid, max(eid) AS last_eid,
+    arg_min(suffix_prob, eid) AS prob
+FROM start GROUP BY sid, name"""
+
 SEQUENCE_SUPPORT = f"{_SCORES} FROM score"
 
 FREQUENT_CANDIDATES = f"""{_SCORES},
@@ -104,6 +148,8 @@ FROM (SELECT *, {_ELEMENTS} AS elements FROM pattern_lookups) LEFT JOIN timeline
 
 MINE_OBSERVATIONS = f"{_MINED} FROM mined"
 
+MINE_OBSERVATIONS_BY_INDEX = MINE_OBSERVATIONS
+
 SCORE_MINED_PATTERNS = f"{_MINED} SELECT sid, pattern, prob FROM level WHERE length >= 3"
 
 SEQUENTIAL_RULES = f"""{_MINED}

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from fogtrail.functions import patterns as P
 from fogtrail.jobs.tables import mine_and_index
 from fogtrail.operators.index import OccurrenceIndex
-from fogtrail.operators.index_mining import index_levels, next_level
+from fogtrail.operators.index_mining import next_level
+from fogtrail.operators.mining import mine
 from fogtrail.operators.support import filter_frequent, sum_scores
 from fogtrail.operators.watchlist import Watchlist
 from fogtrail.plans.inputs import FREQUENT, observed_sequences, read_watchlist
@@ -37,10 +38,10 @@ def itemset_extension(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def advance_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """The index of the frequent three-item patterns, joined together from the stored index of the pairs."""
-    database = observed_sequences(spark, data_dir)
+    database = observed_sequences(spark, data_dir).stored()
     min_support = FREQUENT.at(database.n_sequences)
-    items = next(index_levels(database, min_support)).index
-    pairs = _stored(spark, next_level(items, min_support).index)
+    frequent = mine(database, FREQUENT, max_length=2).where("length = 2")
+    pairs = _stored(spark, OccurrenceIndex.of_patterns(database.blocks, frequent))
     return _stored(spark, next_level(pairs, min_support).index).starts()
 
 
