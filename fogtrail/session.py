@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import SparkSession
 
 SETTINGS = {
@@ -14,6 +16,10 @@ SETTINGS = {
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
     # Each length repeats the plans of the one before, which then need not be compiled again.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # Rows may be whole documents or long blocks, and several copies of a batch are alive at a time.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "7m",
+    # A Python task takes some 40 ms longer over TCP, and mining runs many short ones.
+    "spark.python.unix.domain.socket.enabled": str(os.name == "posix").lower(),
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
