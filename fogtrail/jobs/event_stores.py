@@ -1,7 +1,8 @@
 """Stored events that later deliveries and reviews update.
 
 Every change carries an ascending version, such as a delivery or micro-batch number. Only the events that
-it touches are written, and applying a version again does nothing.
+it touches are written, only the ranges of eids that hold them are read, and applying a version again does
+nothing.
 """
 
 from __future__ import annotations
@@ -32,7 +33,8 @@ class EventStore:
     def __init__(self, spark: SparkSession, path: str, period: str | None = None) -> None:
         self.keys = [period, "sid"] if period else ["sid"]
         schema = f"{period} date, " * bool(period) + f"{EVENT}, n_rows bigint, changed_in bigint"
-        self.table = VersionedTable(spark, path, schema, [*self.keys, "eid"], period=period, hashed="sid")
+        by_time = {"period": period} if period else {"ranged": "eid"}
+        self.table = VersionedTable(spark, path, schema, [*self.keys, "eid"], hashed="sid", **by_time)
 
     def events(self, before: int | None = None, only: DataFrame | None = None) -> DataFrame:
         return self.table.read(before, only)
@@ -69,7 +71,9 @@ class ReviewedEvents:
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         review = "review struct<reviewed_at: timestamp_ntz, review_id: bigint, prob: double>"
-        self.table = VersionedTable(spark, f"{path}/events", f"{EVENT}, {review}", ["sid", "eid"], hashed="sid")
+        self.table = VersionedTable(
+            spark, f"{path}/events", f"{EVENT}, {review}", ["sid", "eid"], hashed="sid", ranged="eid"
+        )
         self.set_aside = VersionedTable(spark, f"{path}/set_aside", f"{SCHEMAS['event_reviews']}, status string")
 
     def events(self, before: int | None = None, only: DataFrame | None = None) -> DataFrame:

@@ -22,6 +22,7 @@ class Limits:
         task_rows: Item rows that one task should hold.
         broadcast_bytes: Largest measured table that is sent to every executor.
         store_buckets: Hash buckets of a new stored table, per period if it has one. A table keeps its number.
+        range_rows: Rows per bucket after which an event store begins a new range of eids.
     """
 
     whole_rows: int = 2048
@@ -31,9 +32,10 @@ class Limits:
     task_rows: int = 8_000_000
     broadcast_bytes: int = 64 << 20
     store_buckets: int = 8
+    range_rows: int = 4_000_000
 
     def __post_init__(self) -> None:
-        sizes = self.whole_rows, self.block_events, self.tile_rows, self.task_rows, self.store_buckets
+        sizes = self.whole_rows, self.block_events, self.tile_rows, self.task_rows, self.store_buckets, self.range_rows
         if min(sizes) < 1 or self.fan_in < 2:
             raise ValueError(f"limits must be positive and fan_in at least 2, got {self}")
 

@@ -5,10 +5,12 @@ from __future__ import annotations
 import itertools
 import json
 import uuid
+import zlib
 from collections.abc import Iterable, Sequence
+from dataclasses import asdict, dataclass
 from typing import Any
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from fogtrail.scaling.distribution import top_per_group
@@ -22,6 +24,42 @@ MARKER = "_COMMITTED"
 Layout = dict[str, list[int]]
 
 
+@dataclass(frozen=True)
+class Ranges:
+    """Consecutive ranges of a column whose values mostly rise, such as a time. They adapt to its unit and pace.
+
+    The last range is open. Once it is full it is closed above all stored values, so that no row has to move.
+
+    Attributes:
+        ends: The last value of each closed range.
+        highest: The largest value stored so far, if any.
+        n_open: The rows that have been written to the open range.
+    """
+
+    ends: Sequence[int] = ()
+    highest: int | None = None
+    n_open: int = 0
+
+    def number(self, column: str, first: int = 0, last: int | None = None) -> str:
+        """SQL that finds a value's range by bisection."""
+        last = len(self.ends) if last is None else last
+        if first == last:
+            return str(first)
+        middle = (first + last) // 2
+        below, above = self.number(column, first, middle), self.number(column, middle + 1, last)
+        return f"IF({column} <= {self.ends[middle]}L, {below}, {above})"
+
+    def may_hold(self, column: str) -> str:
+        return "false" if self.highest is None else f"{column} <= {self.highest}L"
+
+    def after(self, highest: int | None, n_added: int, range_rows: int) -> Ranges:
+        """The ranges after a write whose largest value is ``highest`` has added ``n_added`` rows to the open one."""
+        highest = max((value for value in (self.highest, highest) if value is not None), default=None)
+        if self.n_open + n_added >= range_rows:
+            return Ranges([*self.ends, highest], highest)
+        return Ranges(self.ends, highest, self.n_open + n_added)
+
+
 class VersionedTable:
     """A table with one writer, in which a version holds only the changed rows of the partitions it touches.
 
@@ -33,8 +71,10 @@ class VersionedTable:
         schema: The columns, as DDL.
         key: The non-null columns that name a row in :meth:`upsert`.
         max_deltas: How many versions of changes may pile up in a partition before it is written anew.
+            Partitions take their turns from half of that on, so that no single version rewrites them all.
         period: A date column of the key, each of whose values gets partitions of its own.
         hashed: A ``bigint`` column of the key whose values are dealt over ``store_buckets`` partitions.
+        ranged: A ``bigint`` column of the key that is cut into :class:`Ranges` of ``range_rows`` rows per bucket.
     """
 
     def __init__(
@@ -46,6 +86,7 @@ class VersionedTable:
         max_deltas: int = 16,
         period: str | None = None,
         hashed: str | None = None,
+        ranged: str | None = None,
     ) -> None:
         self.spark, self.path, self.schema, self.key, self.max_deltas = spark, path, schema, list(key), max_deltas
         self._folders: dict[int, str] = {}
@@ -54,22 +95,34 @@ class VersionedTable:
             self._folders[int(folder.rpartition("/")[2].partition("-")[0])] = folder
         latest = self._marker(self.versions[-1]) if self._folders else {}
         self._n_buckets = latest.get("n_buckets") or Limits.of(spark).store_buckets
-        parts = {period: f"unix_date({period})", hashed: f"pmod(xxhash64(bigint({hashed})), {self._n_buckets})"}
-        self._parts = {column: F.expr(f"string({sql})") for column, sql in parts.items() if column}
+        self._period, self._hashed = period, hashed
+        # A table that was begun without ranges stays without.
+        self._ranged = ranged if "ranges" in latest or not latest else None
+        self._ranges = Ranges(**latest.get("ranges", {}))
 
     @property
     def versions(self) -> list[int]:
         return list(self._folders)
 
+    @property
+    def _parts(self) -> dict[str, Column]:
+        parts = {
+            self._period: f"unix_date({self._period})",
+            self._hashed: f"pmod(xxhash64(bigint({self._hashed})), {self._n_buckets})",
+            self._ranged: self._ranges.number(self._ranged),
+        }
+        return {column: F.expr(f"string({sql})") for column, sql in parts.items() if column}
+
     def read(self, before: int | None = None, only: DataFrame | None = None) -> DataFrame:
         """The current rows, or those before a version.
 
         ``only`` keeps the rows that match on its columns, and partitions that cannot hold any are not opened.
         """
-        layout = self._layout(before)
-        if only is not None and layout and self._parts.keys() & set(only.columns):
-            is_known = [column in only.columns for column in self._parts]
-            wanted = set(only.select(*itertools.compress(self._parts.values(), is_known)).distinct().collect())
+        layout, parts = self._layout(before), self._parts
+        if only is not None and layout and parts.keys() & set(only.columns):
+            is_known = [column in only.columns for column in parts]
+            sought = only.where(self._ranges.may_hold(self._ranged)) if self._ranged in only.columns else only
+            wanted = set(sought.select(*itertools.compress(parts.values(), is_known)).distinct().collect())
             names = (name for name in layout if tuple(itertools.compress(name.split("_")[1:], is_known)) in wanted)
             layout = {name: layout[name] for name in names}
         return self._rows(layout, only)
@@ -98,7 +151,7 @@ class VersionedTable:
         if replaces is not None and layout:
             gone = replaces.select(*self.key).join(rows, self.key, "left_anti")
             changes = changes.unionByName(gone.withColumn("is_deleted", F.lit(True)), allowMissingColumns=True)
-        if full := [name for name, versions in layout.items() if len(versions) > self.max_deltas]:
+        if full := [name for name, versions in layout.items() if len(versions) > self._patience(name)]:
             changes, is_full = materialize(changes), self._partition().isin(full)
             touched = changes.where(is_full).select(self._partition()).distinct().collect()
             unchanged = self._rows({name: layout.pop(name) for (name,) in touched}).join(changes, self.key, "left_anti")
@@ -110,17 +163,29 @@ class VersionedTable:
             raise ValueError(f"version {version} of {self.path} comes too late; versions must ascend from 0")
         return version not in self.versions
 
+    def _patience(self, partition: str) -> int:
+        return self.max_deltas - zlib.crc32(partition.encode()) % max(self.max_deltas // 2, 1)
+
     def _partition(self) -> Column:
         return F.concat_ws("_", F.lit("p"), *self._parts.values())
 
     def _write(self, version: int, rows: DataFrame, layout: Layout, note: dict[str, Any]) -> None:
         folder, rows = f"{self.path}/{version:019d}-{uuid.uuid4().hex}", rows.withColumn("part", self._partition())
-        (rows.hint("rebalance", "part") if self._parts or layout else rows).write.partitionBy("part").parquet(folder)
-        for written in folders.matching(self.spark, f"{folder}/part=*"):
+        rows, seen = rows.hint("rebalance", "part") if self._parts or layout else rows, Observation()
+        if self._ranged:
+            is_open = F.expr(f"{self._ranges.number(self._ranged)} = {len(self._ranges.ends)}")
+            rows = rows.observe(seen, F.max(self._ranged).alias("highest"), F.count_if(is_open).alias("n_added"))
+        rows.write.partitionBy("part").parquet(folder)
+        partitions = folders.matching(self.spark, f"{folder}/part=*")
+        for written in partitions:
             layout.setdefault(written.rpartition("=")[2], []).append(version)
-        marker = {"note": note, "layout": layout, "n_buckets": self._n_buckets}
+        marker, ranges = {"note": note, "layout": layout, "n_buckets": self._n_buckets}, self._ranges
+        if self._ranged:
+            if partitions:
+                ranges = ranges.after(**seen.get, range_rows=self._n_buckets * Limits.of(self.spark).range_rows)
+            marker["ranges"] = asdict(ranges)
         folders.publish_text(self.spark, f"{folder}/{MARKER}", json.dumps(marker))
-        self._folders[version] = folder
+        self._folders[version], self._ranges = folder, ranges
 
     def _marker(self, version: int) -> dict[str, Any]:
         return json.loads(folders.read_text(self.spark, f"{self._folders[version]}/{MARKER}"))

@@ -169,3 +169,26 @@ def test_table_jobs_quarantine_every_unusable_row(spark, odd_dir, expected, tmp_
     assert validate(observations.where("prob = 0 OR sid = 66"), f"{tmp_path}/sound", strict=True).count() > 0
     with pytest.raises(ValueError, match="prob is missing"):
         validate(observations.drop("prob"), f"{tmp_path}/shapeless")
+
+
+def test_a_delivery_opens_only_the_ranges_of_its_own_eids(spark, limits, tmp_path):
+    def rows(*eids, item="a"):
+        placed = spark.range(1000).selectExpr("id AS sid", f"explode(array({', '.join(map(str, eids))})) AS eid")
+        return placed.selectExpr("sid", "bigint(eid) AS eid", f"'{item}' AS item", "0.5D AS prob")
+
+    def opened(*eids):
+        files = EventStore(spark, str(tmp_path)).events(only=rows(*eids).select("sid", "eid")).inputFiles()
+        return {name.split("/")[-2].rpartition("_")[2] for name in files}
+
+    with limits(range_rows=1000):
+        for version, eids in enumerate([(-5, 3), (10**12,), (2 * 10**12,), (3 * 10**12,)]):
+            assert opened(*eids) == set()
+            EventStore(spark, str(tmp_path)).merge(version, rows(*eids))
+        assert (opened(3), opened(4, 10**12), opened(3, 3 * 10**12)) == ({"0"}, {"1"}, {"0", "2"})
+        EventStore(spark, str(tmp_path)).merge(4, rows(3, 4, item="b"))
+    assert_rows(EventStore(spark, str(tmp_path)).summary(), [(sid, 6, 7, 3.0, 4) for sid in range(1000)])
+
+
+def test_partitions_take_turns_to_be_rewritten(spark, tmp_path):
+    table = VersionedTable(spark, str(tmp_path), SCHEMA, ["name"])
+    assert {table._patience(f"p_{bucket}_0") for bucket in range(64)} == set(range(9, 17))
