@@ -75,13 +75,29 @@ def expected_repeats(database: SequenceDatabase, patterns: DataFrame) -> DataFra
     return states.selectExpr("* EXCEPT (state)", "element_at(state, -1) AS repeats").where("repeats > 0")
 
 
-def first_alerts(database: SequenceDatabase, patterns: DataFrame, level: float) -> DataFrame:
-    """Per sequence and pattern, the first ``alert_eid`` by which it has a ``prob`` of at least ``level``."""
+def alert_bar(level: float) -> float:
+    """The least computed probability that counts as having reached ``level``."""
     if not 0 < level <= 1:
         raise ValueError(f"an alert level must lie in (0, 1], got {level}")
-    is_past = f"element_at(x, -1) >= {double(level)}"
-    traced = PROGRESS.running_states(match_patterns(database.blocks, patterns), until=is_past)
-    bar = double(max(lowest_passing(level, decimals=12), level / 2))
+    return max(lowest_passing(level, decimals=12), level / 2)
+
+
+def first_alerts(
+    database: SequenceDatabase, patterns: DataFrame, level: float, resumed: DataFrame | None = None
+) -> DataFrame:
+    """Per sequence and pattern, the first ``alert_eid`` by which it has a ``prob`` of at least ``level``.
+
+    With ``resumed``, only its sequences and patterns are traced, each from the state ``entered`` of ``PROGRESS``.
+    """
+    bar, is_past = double(alert_bar(level)), f"element_at(x, -1) >= {double(level)}"
+    if resumed is None:
+        traced = PROGRESS.running_states(match_patterns(database.blocks, patterns), until=is_past)
+    else:
+        keys = list(database.keys)
+        needed = database.blocks.map(lambda part: part.join(resumed, keys, "left_semi"))
+        runs = match_patterns(needed, patterns, has_past=True)
+        runs = runs.map(lambda part: part.join(resumed, [*keys, "pattern"]), "entered")
+        traced = PROGRESS.running_states(runs, until=is_past, start="entered")
     alerts = f"""slice(filter(
         transform(steps, (s, i) -> struct(s.eid AS alert_eid, least(element_at(states[i + 1], -1), 1D) AS prob)),
         alert -> alert.prob >= {bar}), 1, 1)"""

@@ -135,6 +135,8 @@ class Cuts(NamedTuple):
         Either the earlier stretch holds all of a member, or exactly the part before a cut and the later
         stretch the part from there onward. Members that neither stretch leads to cost nothing.
         """
+        if not (len(earlier.member) and len(later.member)):
+            return earlier if len(earlier.member) else later
         begin = np.searchsorted(self.onward, later.member)
         rest, cut = ranges(begin, np.searchsorted(self.onward, later.member, "right") - begin)
         stops_at_cut = (self.before[cut] < 0) + earlier.at(self.before[cut]) - earlier.at(self.through[cut])

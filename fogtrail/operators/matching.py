@@ -38,7 +38,11 @@ REQUEST_TILE_ROWS = 16
 
 
 def match_patterns(
-    blocks: Blocks, patterns: DataFrame, then: Callable[[Batches], Batches] = iter, added: str = RUN
+    blocks: Blocks,
+    patterns: DataFrame,
+    then: Callable[[Batches], Batches] = iter,
+    added: str = RUN,
+    has_past: bool = False,
 ) -> Blocks:
     """Runs of every normal-form ``pattern`` in the sequences that might contain it.
 
@@ -47,6 +51,7 @@ def match_patterns(
 
     Args:
         then: A task that replaces ``steps`` by the DDL columns ``added``, where the runs are found.
+        has_past: Whether the sequences continue earlier events, so that any part of a pattern matters in all.
     """
     names = small_patterns(patterns)
     elements = [element for name in names or () for element in name.split("|")]
@@ -65,7 +70,7 @@ def match_patterns(
         return map_batches(part, kept, ["events"], lambda batches: then(find(batches)), f"pattern string, {added}")
 
     match = by_scan if built else by_join
-    return blocks.map_each(partial(match, needs_all=True), partial(match, needs_all=False), "pattern")
+    return blocks.map_each(partial(match, needs_all=not has_past), partial(match, needs_all=False), "pattern")
 
 
 def match_requests(blocks: Blocks, requests: DataFrame) -> Blocks:

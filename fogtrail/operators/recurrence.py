@@ -7,7 +7,7 @@ per slot, which gives its transfer matrix, and the matrices are multiplied in bl
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 
@@ -49,13 +49,17 @@ class Recurrence:
             parts.append(multiply_out(runs, self._matrix(), self.size, self.semiring))
         return union_all(parts)
 
-    def running_states(self, runs: Blocks, backward: bool = False, until: str = "false") -> Blocks:
+    def running_states(
+        self, runs: Blocks, backward: bool = False, until: str = "false", start: str | None = None
+    ) -> Blocks:
         """Add ``states``: entry ``i`` is the state before ``steps[i]``, and the last is that after them all.
 
         With ``backward`` later blocks come first, and ``steps`` must descend as well. Blocks whose
-        entering state ``x`` satisfies the SQL ``until`` are left out.
+        entering state ``x`` satisfies the SQL ``until`` are left out. ``start`` names a key column
+        with the state in which the sequence begins.
         """
-        entered = runs.with_carry(self._matrix(), matrix_product(self.size, self.semiring), backward)
+        fold = matrix_product(self.size, self.semiring)
+        entered = runs.with_carry(self._matrix(), replace(fold, start=f"array({start})") if start else fold, backward)
         entered = entered.where(f"NOT exists(carry, x -> {until})")
         advance = self._fold("element_at(seen, -1)", "array(step)")
         states = f"aggregate(steps, carry, (seen, step) -> concat(seen, array({advance})))"

@@ -8,14 +8,14 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fogtrail.kernels import scans
 from fogtrail.kernels.lattice import Cuts, Lattice, build_lattice
 from fogtrail.operators.blocks import Blocks
 from fogtrail.operators.folds import VECTOR, VectorFold
-from fogtrail.scaling.distribution import broadcast_if_small, is_small, map_batches, union_all
+from fogtrail.scaling.distribution import broadcast_if_small, is_small, map_batches, spread, union_all
 from fogtrail.scaling.limits import Limits
 
 SCORE = "pattern string, prob double"
@@ -73,7 +73,7 @@ class PatternScan:
             task = partial(scans.scores, lattice=self.lattice, names=self.names)
             parts.append(map_batches(blocks.whole, blocks.keys, ["events"], task, SCORE))
         if blocks.split is not None:
-            parts.append(self._score_split(blocks))
+            parts.append(self.spelled(self._merge_split(blocks), blocks.keys, "merged"))
         return union_all(parts)
 
     def starts(self, blocks: Blocks) -> Blocks:
@@ -87,23 +87,46 @@ class PatternScan:
         def of_split(_: DataFrame) -> DataFrame:
             cuts = Cuts.of(self.number)
             prepend = VectorFold(len(self.names), lambda later, earlier: cuts.concatenate(earlier, later))
-            carries = self._block_scores(blocks).carries("scores", prepend, backward=True)
+            carries = self._block_scores(blocks.only_split()).carries("scores", prepend, backward=True)
             entered = blocks.join_split(carries)
             return map_batches(entered, block, ["events", "carry"], partial(task, has_carry=True), START_LIST)
 
         return blocks.map_each(of_whole, of_split, "pattern")
 
-    def _score_split(self, blocks: Blocks) -> DataFrame:
-        append = VectorFold(len(self.names), Cuts.of(self.number).concatenate)
-        merged = self._block_scores(blocks).where("size(scores) > 0").merge_split("scores", append)
-        members = pa.table({"member": np.arange(len(self.names), dtype=np.int32), "pattern": self.names})
-        named = broadcast_if_small(merged.sparkSession.createDataFrame(members.drop_null()), members.nbytes)
-        scores = merged.selectExpr(*blocks.keys, "inline(merged)").where("prob > 0")
-        return scores.join(named, "member").select(*blocks.keys, "pattern", "prob")
+    def continued(self, rows: DataFrame, blocks: Blocks) -> DataFrame:
+        """Add ``held``, the members' vector once a sequence's ``blocks`` have followed its vector ``entering``."""
+        keys, fold = list(blocks.keys), self._appending()
+        own = self._block_scores(blocks.only_whole()).whole.selectExpr(*keys, "scores AS merged")
+        own = own if blocks.split is None else own.unionByName(self._merge_split(blocks))
+        both = spread(rows, keys).join(own, keys, "left")
+        both = both.selectExpr("* EXCEPT (merged)", f"array(entering, coalesce(merged, {fold.start})) AS summaries")
+        return fold.total(both).withColumnRenamed("folded", "held")
+
+    def spelled(self, rows: DataFrame, keys: Sequence[str], vector: str) -> DataFrame:
+        """``keys``, ``pattern`` and ``prob`` for the entries of a vector column that are not mere ancestors."""
+        members = pa.table({"member": np.arange(len(self.names), dtype=np.int32), "pattern": self.names}).drop_null()
+        scores = rows.selectExpr(*keys, f"inline({vector})").where("prob > 0")
+        return scores.join(_join_side(rows.sparkSession, members), "member").select(*keys, "pattern", "prob")
+
+    def beginnings(self, spark: SparkSession) -> DataFrame:
+        """Per ``pattern`` its ``member``, and as ``beginnings`` those of its first element, first two, and so on."""
+        names = self.names.drop_null().to_pylist()
+        heads = [[self.number[name.rsplit("|", n)[0]] for n in range(name.count("|"), -1, -1)] for name in names]
+        schema = pa.schema({"pattern": pa.string(), "member": pa.int32(), "beginnings": pa.list_(pa.int32())})
+        return _join_side(spark, pa.table([names, [own[-1] for own in heads], heads], schema=schema))
+
+    def _appending(self) -> VectorFold:
+        return VectorFold(len(self.names), Cuts.of(self.number).concatenate)
+
+    def _merge_split(self, blocks: Blocks) -> DataFrame:
+        holding = self._block_scores(blocks.only_split()).where("size(scores) > 0")
+        return holding.merge_split("scores", self._appending())
 
     def _block_scores(self, blocks: Blocks) -> Blocks:
-        """Each split block's ``scores``: the members that it holds, and their probabilities in that block alone."""
+        """Each block's ``scores``: the members that it holds, and their probabilities in that block alone."""
         task = partial(scans.score_vectors, lattice=self.lattice)
-        return blocks.only_split().map(
-            lambda split: map_batches(split, [*blocks.keys, "block"], ["events"], task, f"scores {VECTOR}")
-        )
+        return blocks.map(lambda part: map_batches(part, [*blocks.keys, "block"], ["events"], task, f"scores {VECTOR}"))
+
+
+def _join_side(spark: SparkSession, members: pa.Table) -> DataFrame:
+    return broadcast_if_small(spark.createDataFrame(members), members.nbytes)

@@ -5,16 +5,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fogtrail.analysis.occurrences import first_alerts
 from fogtrail.functions.probability import DEFAULT_MIN_SUPPORT, Threshold
 from fogtrail.jobs.event_stores import EventStore
-from fogtrail.jobs.maintenance import RunningSupport, WatchedScores
+from fogtrail.jobs.maintenance import RunningSupport
+from fogtrail.jobs.progress import WatchedProgress
 from fogtrail.operators.mining import mine
 from fogtrail.operators.observations import unusable, usable
 from fogtrail.operators.sequences import SequenceDatabase
 from fogtrail.operators.support import filter_frequent, item_scores
 from fogtrail.operators.watchlist import Watchlist
-from fogtrail.scaling.distribution import checksum, concurrently, distinct_keys
+from fogtrail.scaling.distribution import concurrently, distinct_keys
 from fogtrail.scaling.scratch import materialize
 from fogtrail.sources.folders import pin_parameters
 from fogtrail.sources.tables import SCHEMAS
@@ -73,19 +73,19 @@ class DailyItemSupport(EventTable):
 
 
 class WatchlistSupport(EventTable):
-    """``support`` and ``n_sids`` of every watched ``pattern_id``. A batch rescores only its own sids."""
+    """``support`` and ``n_sids`` of every watched ``pattern_id``. Only a late row makes its sid's history be read."""
 
     def __init__(self, spark: SparkSession, path: str, watchlist: Watchlist) -> None:
         super().__init__(spark, path)
         self.watchlist = watchlist
-        self.scores = WatchedScores(spark, path, watchlist.patterns)
+        self.progress = WatchedProgress(spark, f"{path}/scores", self.store, watchlist.patterns)
+        self.supports = RunningSupport(spark, f"{path}/supports")
 
     def refresh(self, rows: DataFrame, batch_no: int) -> None:
-        touched = distinct_keys(rows, ["sid"])
-        self.scores.refresh(batch_no, materialize(self.store.events(batch_no + 1, touched)), touched)
+        self.supports.update(batch_no, *self.progress.advance(batch_no, rows).scores())
 
     def result(self) -> DataFrame:
-        return self.watchlist.label_all(self.scores.supports())
+        return self.watchlist.label_all(self.supports.table.read())
 
 
 class PatternAlerts(EventTable):
@@ -99,13 +99,11 @@ class PatternAlerts(EventTable):
         self.watchlist, self.level = watchlist, level
         schema = "sid bigint, pattern string, alert_eid bigint, prob double"
         self.alerts = VersionedTable(spark, f"{path}/alerts", schema, ["sid", "pattern"], hashed="sid")
-        pin_parameters(spark, self.alerts.path, patterns=checksum(watchlist.patterns.distinct()), level=level)
+        self.progress = WatchedProgress(spark, f"{path}/scores", self.store, watchlist.patterns)
+        pin_parameters(spark, self.alerts.path, level=level)
 
     def refresh(self, rows: DataFrame, batch_no: int) -> None:
-        touched = SequenceDatabase.from_events(
-            materialize(self.store.events(batch_no + 1, distinct_keys(rows, ["sid"])))
-        )
-        self.alerts.upsert(batch_no, first_alerts(touched, self.watchlist.patterns, self.level))
+        self.alerts.upsert(batch_no, self.progress.advance(batch_no, rows).alerts(self.level))
 
     def result(self) -> DataFrame:
         return self.watchlist.label(self.alerts.read())

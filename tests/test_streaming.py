@@ -1,6 +1,7 @@
 """Stream jobs end at the batch result, with rows in random order and a stop in the middle of a batch."""
 
 import random
+from unittest import mock
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -8,12 +9,14 @@ from pyspark.errors import StreamingQueryException
 from fogtrail.functions.probability import Threshold
 from fogtrail.operators.watchlist import Watchlist
 from fogtrail.plans.inputs import observed_rows, read_watchlist
-from fogtrail.sources.tables import read_table
+from fogtrail.scaling.distribution import local_table
+from fogtrail.sources.tables import SCHEMAS, read_table
+from fogtrail.sources.versioned import VersionedTable
 from fogtrail.streaming import observations
 from fogtrail.streaming.feeds import line_feed, table_feed
 from fogtrail.streaming.reviews import ReviewCorrections
 from fogtrail.streaming.sequence_files import SequenceFilePatterns
-from tests import samples
+from tests import model, samples
 from tests.comparing import assert_rows
 from tests.stopping import stop_before_commit
 
@@ -99,3 +102,30 @@ def test_a_restart_with_another_probability_is_refused(spark, tmp_path):
     SequenceFilePatterns(spark, str(tmp_path), ONE_PERCENT, prob=0.8)
     with pytest.raises(ValueError, match="other parameters"):
         SequenceFilePatterns(spark, str(tmp_path), ONE_PERCENT, prob=0.5)
+
+
+@pytest.mark.parametrize("job", [observations.WatchlistSupport, observations.PatternAlerts])
+@pytest.mark.parametrize("has_vectors", [True, False], ids=["continued", "rescored"])
+def test_new_events_go_on_from_progress_and_late_ones_from_history(spark, tmp_path, monkeypatch, job, has_vectors):
+    opened, load, seen = [], VersionedTable._load, []
+    monkeypatch.setattr(VersionedTable, "_load", lambda *args: opened.extend(args[1]) or load(*args))
+    if not has_vectors:
+        monkeypatch.setattr("fogtrail.jobs.progress.PatternScan", mock.Mock(of=lambda _: None))
+    patterns = ["a|b", "a|b|a", "a,c|b", "b"]
+    watchlist = Watchlist(local_table(spark, list(enumerate(patterns)), SCHEMAS["watchlist"]))
+    deliveries = [
+        [(sid, eid, "a", 0.5 + sid % 5 / 8) for sid in range(1000) for eid in (1, 3)],
+        [(sid, eid, item, 0.97) for sid in range(1000) for eid, item in ((5, "b"), (6, "a"), (7, "b"))],
+        [(sid, *late, 1.0) for sid in range(0, 1000, 7) for late in ((1, "c"), (2, "b"))] + [(1, 9, "a", 0.5)],
+    ]
+    for number, rows in enumerate(deliveries):
+        running, seen = job(spark, str(tmp_path), watchlist), seen + rows
+        running.apply(local_table(spark, rows, SCHEMAS["observations"]), number)
+        assert any("/events/" in path for path in opened) == (number == 2 or not has_vectors)
+    sequences, supports, alerts = model.group(seen), [], []
+    for pattern_id, pattern in enumerate(map(model.parse, patterns)):
+        supports.append((pattern_id, model.support(sequences, pattern), len(model.scores(sequences, pattern))))
+        for sid, events in sequences.items():
+            so_far = ((event.eid, model.probability(events[: i + 1], pattern)) for i, event in enumerate(events))
+            alerts += [(sid, pattern_id, eid, prob) for eid, prob in so_far if prob >= 0.9][:1]
+    assert_rows(running.result(), supports if job is observations.WatchlistSupport else alerts)
