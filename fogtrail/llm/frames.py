@@ -19,6 +19,7 @@ from fogtrail.scaling.scratch import materialize, materialize_with_totals
 
 TEXT_BYTES = f"sum({ROW_OVERHEAD_BYTES}L + coalesce(octet_length(text), 0))"
 BATCH_SETTING, BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 7 << 20
+GROUPS_PER_TASK = 32
 
 
 def bound_batches(spark: SparkSession) -> None:
@@ -94,6 +95,13 @@ def count_shares(frame: DataFrame, share_bytes: int) -> int:
     return math.ceil((totals(frame, n_bytes=TEXT_BYTES).n_bytes or 1) / share_bytes)
 
 
+def spread_groups(rows: DataFrame, key: str, n_groups: int) -> DataFrame:
+    """Partition by ``key``, with more partitions than the session's if there are many groups of a few megabytes."""
+    n_tasks = math.ceil(n_groups / GROUPS_PER_TASK)
+    is_enough = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")) >= n_tasks
+    return spread(rows, [key]) if is_enough else rows.repartition(n_tasks, key)
+
+
 def over_blocks(rows: DataFrame, block_bytes: int, work: Callable[[GroupedData, int], DataFrame]) -> DataFrame:
     """Deal ``doc_id, text`` rows by their hash, ``key``, into blocks that are the same in every pass and retry.
 
@@ -107,7 +115,8 @@ def over_blocks(rows: DataFrame, block_bytes: int, work: Callable[[GroupedData,
     n_blocks = math.ceil(total.n_bytes / block_bytes)
 
     def run(dealt: DataFrame) -> DataFrame:
-        return work(spread(dealt.withColumn("block", F.pmod("key", n_blocks)), ["block"]).groupBy("block"), n_blocks)
+        blocks = spread_groups(dealt.withColumn("block", F.pmod("key", n_blocks)), "block", n_blocks)
+        return work(blocks.groupBy("block"), n_blocks)
 
     if not total.n_heavy:
         return run(rows).drop("key")

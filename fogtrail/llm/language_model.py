@@ -8,14 +8,14 @@ counts are kept beside the filter, as a baseline to hold the model against. Word
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from fogtrail.llm.arrays import (
@@ -35,6 +35,7 @@ from fogtrail.llm.arrays import (
 )
 from fogtrail.llm.count_filter import CountFilter, build_shard
 from fogtrail.llm.frames import count_shares, file_system, map_texts, over_blocks, per_worker, text_of
+from fogtrail.llm.relays import relay_width
 from fogtrail.scaling.distribution import is_small, spread, totals
 from fogtrail.scaling.scratch import scratch_path
 from fogtrail.sources.tables import write_table
@@ -47,6 +48,7 @@ PSEUDO_COUNT = 0.1
 BACK_OFF, BACK_OFF_POWER = 6.0, 0.75
 
 COUNT_BYTES, BLOCK_BYTES = 1 << 23, 1 << 21
+SUMS = "shard bigint, is_word boolean, keys binary, counts binary"
 SHARDS = "shard bigint, bits binary, words binary, counts binary, n_cells bigint, n_words bigint, n_tokens bigint"
 ANSWERS = "shard bigint, block bigint, found binary"
 SCORES = "doc_id bigint, n_tokens bigint, n_known bigint, base_score double, score double"
@@ -92,33 +94,47 @@ class LanguageModel:
     n_shards: int
     n_bytes: int
     scorer: Scorer
+    has_baseline: bool = True
 
     @classmethod
     def fit(cls, documents: DataFrame, order: int = 2, shard_bytes: int = 1 << 23) -> LanguageModel:
         """Count the n-grams up to ``order`` in ``text``, with one shard per ``shard_bytes`` of it.
 
-        Tasks send on sums, so a very common word weighs no more than a rare one. A null text is empty, a
-        repeated row counts each time, and no rows give a model under which every score is 0.
+        Tasks send on sums, so a very common word weighs no more than a rare one. Where tasks are many, relays add
+        their sums up first. A null text is empty, a repeated row counts each time, and no rows give a model under
+        which every score is 0.
         """
         texts = documents.select(text_of().alias("text"))
         n_shards = count_shares(texts, shard_bytes)
+        width = relay_width(n_shards)
+        n_shards = width**2 or n_shards
 
         def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for part in (batch["text"] for batch in batches):
                 keys = np.hstack([ngram_keys(part[rows], order)[0] for rows in slices(part)])
                 for is_word, chosen in ((True, keys[0]), (False, keys[1:])):
                     distinct, counts = np.unique(chosen, return_counts=True)
-                    shard, offsets = _by_shard(distinct, n_shards)
-                    distinct = distinct if is_word else distinct.astype(np.uint32)
-                    cells = {"keys": pack(distinct, offsets), "counts": pack(counts.astype(np.uint32), offsets)}
-                    yield pa.record_batch({"shard": shard, "is_word": np.full(len(shard), is_word), **cells})
+                    yield _deal(distinct, counts.astype(np.uint32), is_word, width or n_shards, is_final=not width)
 
-        sums = map_texts(texts, count, "shard bigint, is_word boolean, keys binary, counts binary", COUNT_BYTES)
-        built = sums.groupBy("shard").applyInArrow(_build, SHARDS)
+        def relay(rows: pa.Table) -> pa.Table:
+            is_word = rows["is_word"][0].as_py()
+            return pa.table(_deal(*_total(rows, np.uint64, np.uint32), is_word, n_shards, is_final=True))
+
+        sums = map_texts(texts, count, SUMS, COUNT_BYTES)
+        if width:
+            relays = sums.withColumn("senders", F.spark_partition_id() % width).groupBy("shard", "senders", "is_word")
+            sums = relays.applyInArrow(relay, SUMS)
+        built = sums.groupBy("shard").applyInArrow(lambda rows: _build(rows, np.int64 if width else np.uint32), SHARDS)
         shards = write_table(built, scratch_path(documents.sparkSession, "language-model"))
         size = totals(shards, n_bytes="sum(8 * n_cells + 16 * n_words)", tokens="sum(n_tokens)", words="sum(n_words)")
         return cls(shards, n_shards, size.n_bytes or 0, Scorer(order, size.tokens or 0, size.words or 0))
 
+    def filter_only(self) -> LanguageModel:
+        """The model without its exact word counts, which fits the workers for longer and gives no baseline columns."""
+        shards = self.shards.withColumns({"words": F.lit(b""), "counts": F.lit(b""), "n_words": F.expr("0L")})
+        n_bytes = self.n_bytes - 16 * self.scorer.n_words * self.has_baseline
+        return replace(self, shards=shards, n_bytes=n_bytes, has_baseline=False)
+
     def score(self, documents: DataFrame, worker_bytes: int = 256 << 20) -> DataFrame:
         """Per row: ``doc_id, n_tokens, n_known``, and the log10 probabilities ``base_score`` and ``score``.
 
@@ -130,9 +146,11 @@ class LanguageModel:
         """
         rows = documents.select(F.col("doc_id").cast("bigint"), text_of().alias("text"))
         if self.n_bytes > worker_bytes:
-            return over_blocks(rows, BLOCK_BYTES, self._score_by_shard)
-        look_up, scorer = self._broadcast(), self.scorer
-        return map_texts(rows, lambda batches: (scorer.scores(batch, look_up()) for batch in batches), SCORES)
+            scored = over_blocks(rows, BLOCK_BYTES, self._score_by_shard)
+        else:
+            look_up, scorer = self._broadcast(), self.scorer
+            scored = map_texts(rows, lambda batches: (scorer.scores(batch, look_up()) for batch in batches), SCORES)
+        return scored if self.has_baseline else scored.drop("n_known", "base_score")
 
     def _broadcast(self) -> Callable[[], LookUp]:
         """Give every worker all shards. Beyond the session's broadcast limit they fetch the files themselves."""
@@ -184,13 +202,22 @@ def _by_shard(sorted_keys: np.ndarray, n_shards: int) -> tuple[np.ndarray, np.nd
     return shard[offsets[:-1]], offsets
 
 
-def _build(sums: pa.Table) -> pa.Table:
-    def total(chosen: pa.ChunkedArray, key_type: type) -> tuple[np.ndarray, np.ndarray]:
-        rows = sums.filter(chosen)
-        keys, places = np.unique(unpack(rows["keys"], key_type)[0], return_inverse=True)
-        return keys, np.bincount(places, unpack(rows["counts"], np.uint32)[0]).astype(np.int64)
+def _deal(keys: np.ndarray, counts: np.ndarray, is_word: bool, n_shards: int, is_final: bool) -> pa.RecordBatch:
+    """Rows of ``SUMS``. In its final shard, the low half of a longer n-gram's key is all that the filter uses."""
+    shard, offsets = _by_shard(keys, n_shards)
+    keys = keys.astype(np.uint32) if is_final and not is_word else keys
+    cells = {"keys": pack(keys, offsets), "counts": pack(counts, offsets)}
+    return pa.record_batch({"shard": shard, "is_word": np.full(len(shard), is_word), **cells})
+
+
+def _total(sums: pa.Table, key_type: type, count_type: type) -> tuple[np.ndarray, np.ndarray]:
+    keys, places = np.unique(unpack(sums["keys"], key_type)[0], return_inverse=True)
+    return keys, np.bincount(places, unpack(sums["counts"], count_type)[0]).astype(np.int64)
+
 
-    words, longer = total(sums["is_word"], np.uint64), total(pc.invert(sums["is_word"]), np.uint32)
+def _build(sums: pa.Table, count_type: type) -> pa.Table:
+    words = _total(sums.filter(sums["is_word"]), np.uint64, count_type)
+    longer = _total(sums.filter(pc.invert(sums["is_word"])), np.uint32, count_type)
     bits = build_shard(*map(np.concatenate, zip(words, longer)))
     cells = {"bits": [bits.tobytes()], "words": [words[0].tobytes()], "counts": [words[1].tobytes()]}
     sizes = {"n_cells": [len(bits)], "n_words": [len(words[0])], "n_tokens": [words[1].sum()]}

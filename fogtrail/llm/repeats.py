@@ -14,7 +14,6 @@ together first, and its suffixes are ordered there, by prefix-free parsing:
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
@@ -24,6 +23,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, GroupedData
 
+from fogtrail.llm import relays
 from fogtrail.llm.arrays import (
     GOLDEN_64,
     eight_bytes,
@@ -43,9 +43,9 @@ from fogtrail.llm.arrays import (
     true_runs,
     unpack,
 )
-from fogtrail.llm.frames import bound_batches, over_blocks
+from fogtrail.llm.frames import bound_batches, over_blocks, spread_groups
 from fogtrail.llm.prefix_free import equal_runs, suffix_order
-from fogtrail.scaling.distribution import spread
+from fogtrail.llm.relays import deal
 
 ANCHORS = "shard bigint, block bigint, keys binary, weights binary, lines binary"
 FAMILIES = "block bigint, anchors binary, families binary"
@@ -80,12 +80,19 @@ def remove_repeats(
 
 
 def _remove_in_blocks(blocks: GroupedData, n_blocks: int, min_bytes: int, crowd: int) -> DataFrame:
-    steps = _Steps(min_bytes, -(-n_blocks // BLOCKS_PER_SHARD), crowd)
-    anchors = blocks.applyInArrow(lambda block: steps.list_anchors(block), ANCHORS)
-    families = anchors.groupBy("shard").applyInArrow(lambda shard: steps.name_families(shard), FAMILIES)
+    n_shards = -(-n_blocks // BLOCKS_PER_SHARD)
+    if n_relayed := relays.relay_width(n_shards):
+        steps = _Steps(min_bytes, n_relayed**2, crowd)
+        anchors = blocks.applyInArrow(lambda block: steps.tally_anchors(block, n_relayed), relays.TALLIES)
+        families = relays.recurring_totals(anchors, n_relayed).mapInArrow(steps.name_tallied, FAMILIES)
+    else:
+        steps = _Steps(min_bytes, n_shards, crowd)
+        anchors = blocks.applyInArrow(lambda block: steps.list_anchors(block), ANCHORS)
+        families = anchors.groupBy("shard").applyInArrow(lambda shard: steps.name_families(shard), FAMILIES)
     with_families = blocks.cogroup(families.groupBy("block"))
     stretches = with_families.applyInArrow(lambda block, named: steps.cut_stretches(block, named), STRETCHES)
-    marks = spread(stretches, ["family"]).sortWithinPartitions("family").mapInArrow(steps.mark_repeats, MARKS)
+    gathered = spread_groups(stretches, "family", n_blocks).sortWithinPartitions("family")
+    marks = gathered.mapInArrow(steps.mark_repeats, MARKS)
     spans = marks.groupBy("shard").applyInArrow(lambda shard: steps.settle_claims(shard), "block bigint, spans binary")
     return blocks.cogroup(spans.groupBy("block")).applyInArrow(_cut_out, RESULT)
 
@@ -119,11 +126,9 @@ class _Steps:
     def list_anchors(self, rows: pa.Table) -> pa.Table:
         """Per shard, a block's distinct anchors, with how much text each has and on which line it first is."""
         block = _Block(rows)
-        starts, ends, anchors = self.anchor_runs(block)
-        anchors, firsts, places = np.unique(anchors, return_index=True, return_inverse=True)
-        weights = np.bincount(places, 1 + (ends - starts) // self.width)
+        anchors, weights, lines = self._distinct_anchors(block)
         offsets = run_offsets(anchors >> 32)
-        cells = anchors.astype(np.uint32), weights.astype(np.uint32), (starts[firsts] // LINE_BYTES).astype(np.uint16)
+        cells = anchors.astype(np.uint32), weights.astype(np.uint32), lines
         shards = anchors[offsets[:-1]] >> 32
         columns = [shards, np.full(len(shards), block.number), *(pack(values, offsets) for values in cells)]
         return pa.table(columns, ["shard", "block", "keys", "weights", "lines"])
@@ -139,15 +144,27 @@ class _Steps:
         weights = np.bincount(run, unpack(shard["weights"], np.uint32)[0])[run]
         block, recurring = np.repeat(shard["block"].to_numpy(), np.diff(offsets)), np.flatnonzero(weights > 1)
         first = order[runs[run[recurring]]]
-        # Halving, so that the neighbouring anchors of a passage are treated alike.
-        halvings = np.ceil(np.log2(np.maximum(weights[recurring] / self.crowd, 1))).astype(np.int64)
-        spare_bits, n_shares = np.maximum(LINE_BITS - halvings, 0), 1 << np.maximum(halvings - LINE_BITS, 0)
-        home = (block[first] << 16 | unpack(shard["lines"], np.uint16)[0][first] >> spare_bits) << 8 | halvings
-        families = mix(mix(home) + (block[recurring] % n_shares).astype(np.uint64)) << 1 | (n_shares > 1)
+        places = block[first] << 16 | unpack(shard["lines"], np.uint16)[0][first]
+        families = self._families(block[recurring], weights[recurring], places)
         anchors, offsets = np.int64(shard["shard"][0].as_py() << 32) | keys[recurring], run_offsets(block[recurring])
         columns = [block[recurring][offsets[:-1]], pack(anchors, offsets), pack(families, offsets)]
         return pa.table(columns, ["block", "anchors", "families"])
 
+    def tally_anchors(self, rows: pa.Table, n_relayed: int) -> pa.Table:
+        """:meth:`list_anchors` for a corpus with so many shards that they are reached through relays."""
+        block = _Block(rows)
+        anchors, weights, lines = self._distinct_anchors(block)
+        tallies = np.rec.fromarrays([anchors, weights, np.int64(block.number << 16) | lines], relays.TALLY)
+        return relays.send(tallies, block.number, n_relayed)
+
+    def name_tallied(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """:meth:`name_families` from the relays' replies."""
+        for replies in batches:
+            totals, offsets = unpack(replies["tallies"], relays.TALLY)
+            families = self._families(replies["sender"].to_numpy()[owners(offsets)], totals["weight"], totals["place"])
+            columns = [replies["sender"], pack(totals["key"], offsets), pack(families, offsets)]
+            yield pa.record_batch(columns, ["block", "anchors", "families"])
+
     def cut_stretches(self, rows: pa.Table, named: pa.Table) -> pa.Table:
         """The text of each run of windows that belongs to one family."""
         block = _Block(rows)
@@ -180,7 +197,7 @@ class _Steps:
             is_marked[ordered[is_repeat]] = True
             starts, ends = true_runs(is_marked, offsets)
             spans = in_blocks(starts, ends + self.width - 1)
-            shards, cells = _deal(spans, spans[:, 0] // BLOCKS_PER_SHARD)
+            shards, cells = deal(spans, spans[:, 0] // BLOCKS_PER_SHARD)
             yield pa.record_batch({"shard": shards, "spans": cells, "claims": pa.nulls(len(shards), pa.binary())})
             if len(unsure := np.flatnonzero(~is_repeat & (family & 1 == 1)[stretch])):
                 starts, equal = ordered[unsure], run_offsets(owner_at(runs, unsure))
@@ -195,7 +212,21 @@ class _Steps:
         np.minimum.at(first_id, window, claims["doc_id"])
         is_lost = np.repeat(claims["doc_id"] > first_id[window], claims["n_spans"])
         spans = np.vstack([_spans(sure), _spans(claimed)[is_lost]])
-        return pa.table(list(_deal(spans, spans[:, 0])), ["block", "spans"])
+        return pa.table(list(deal(spans, spans[:, 0])), ["block", "spans"])
+
+    def _distinct_anchors(self, block: _Block) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        starts, ends, anchors = self.anchor_runs(block)
+        anchors, firsts, places = np.unique(anchors, return_index=True, return_inverse=True)
+        weights = np.bincount(places, 1 + (ends - starts) // self.width)
+        return anchors, weights, (starts[firsts] // LINE_BYTES).astype(np.uint16)
+
+    def _families(self, block: np.ndarray, weights: np.ndarray, places: np.ndarray) -> np.ndarray:
+        """From the anchors' weights in the whole corpus, and the block and line where each first is."""
+        # Halving, so that the neighbouring anchors of a passage are treated alike.
+        halvings = np.ceil(np.log2(np.maximum(weights / self.crowd, 1))).astype(np.int64)
+        spare_bits, n_shares = np.maximum(LINE_BITS - halvings, 0), 1 << np.maximum(halvings - LINE_BITS, 0)
+        home = places >> spare_bits << 8 | halvings
+        return mix(mix(home) + (block % n_shares).astype(np.uint64)) << 1 | (n_shares > 1)
 
     def _claim(
         self, data: np.ndarray, starts: np.ndarray, equal: np.ndarray, doc_ids: np.ndarray, spans: np.ndarray
@@ -205,8 +236,8 @@ class _Steps:
         claims["window"] = data[firsts[:, None] + np.arange(self.width)].ravel().view(claims.dtype["window"])
         claims["doc_id"], claims["n_spans"] = doc_ids[equal[:-1]], np.diff(equal)
         shard = scale(hash_spans(data, firsts, firsts + self.width), self.n_shards)
-        shards, cells = _deal(spans, np.repeat(shard, np.diff(equal)))
-        return pa.record_batch({"shard": shards, "spans": cells, "claims": _deal(claims, shard)[1]})
+        shards, cells = deal(spans, np.repeat(shard, np.diff(equal)))
+        return pa.record_batch({"shard": shards, "spans": cells, "claims": deal(claims, shard)[1]})
 
     def _claim_type(self) -> np.dtype:
         return np.dtype([("window", f"V{self.width}"), ("doc_id", "<i8"), ("n_spans", "<i4")])
@@ -240,14 +271,6 @@ def _whole_families(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
     yield from rest
 
 
-def _deal(records: np.ndarray, targets: np.ndarray) -> tuple[np.ndarray, pa.Array]:
-    """The distinct targets, and for each a cell with its records in their order."""
-    order = np.argsort(targets, kind="stable")
-    offsets = run_offsets(targets[order])
-    cells = pack(records[order].ravel(), offsets * math.prod(records.shape[1:]))
-    return targets[order[offsets[:-1]]].astype(np.int64), cells
-
-
 def _spans(rows: pa.Table) -> np.ndarray:
     return unpack(rows["spans"], np.uint32)[0].reshape(-1, 3)
 

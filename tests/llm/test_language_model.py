@@ -66,3 +66,14 @@ def test_word_order_counts_for_the_model_but_not_for_the_baseline(spark):
     table = documents(spark, [(0, text), (1, " ".join(text.split()[::-1]))])
     fluent, jumbled = sorted(LanguageModel.fit(documents(spark, TRAINING), order=3).score(table).collect())
     assert fluent.base_score == pytest.approx(jumbled.base_score) and fluent.score > fluent.base_score > jumbled.score
+
+
+def test_relays_and_dropping_the_baseline_change_no_score(spark, monkeypatch):
+    training, table = documents(spark, TRAINING), documents(spark, UNSEEN + ODD_ROWS)
+    monkeypatch.setattr("fogtrail.llm.language_model.count_shares", lambda *_: 9)
+    direct = LanguageModel.fit(training).score(table).collect()
+    monkeypatch.setattr("fogtrail.llm.relays.DIRECT_SHARDS", 2)
+    model = LanguageModel.fit(training)
+    assert_rows(model.score(table), direct)
+    assert model.filter_only().n_bytes < model.n_bytes
+    assert_rows(model.filter_only().score(table), [(row.doc_id, row.n_tokens, row.score) for row in direct])

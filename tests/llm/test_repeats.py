@@ -44,8 +44,12 @@ def test_copies_add_almost_nothing_to_the_dictionary():
     assert len(often.dictionary) < 1.05 * len(once.dictionary)
 
 
-@pytest.mark.parametrize(("width", "block_bytes", "crowd"), [(50, 1 << 21, 512), (50, 9000, 1), (9, 20_000, 2)])
-def test_exactly_the_bytes_of_earlier_windows_go(spark, width, block_bytes, crowd):
+@pytest.mark.parametrize(
+    ("width", "block_bytes", "crowd", "direct_shards"),
+    [(50, 1 << 21, 512, 99), (50, 9000, 1, 99), (9, 20_000, 2, 99), (50, 4000, 1, 2)],
+)
+def test_exactly_the_bytes_of_earlier_windows_go(spark, monkeypatch, width, block_bytes, crowd, direct_shards):
+    monkeypatch.setattr("fogtrail.llm.relays.DIRECT_SHARDS", direct_shards)
     chance, passage, footer = random.Random(width), prose(0, 120), prose(-999, 12)
     rows = [(500, "x" * 49), (501, "x" * 49), (502, "y" * 50), (503, "y" * 300), (504, "ab" * 90), (505, "ba" * 40)]
     rows += [(1000, "a" * 70), (None, passage), (1001, prose(909, 40)), (1002, prose(905, 30_000)[-5000:]), *ODD_ROWS]
