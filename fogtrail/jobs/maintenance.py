@@ -45,6 +45,38 @@ class RunningSupport:
         self.table.upsert(version, totals.withColumn("support", F.expr("greatest(support, 0D)")), replaces=changed)
 
 
+class ItemChances:
+    """Per sid and item, sums over its events from which any one event can be taken out again.
+
+    The item is missed with the product of ``1 - prob``. That is kept as a sum of logarithms, with the certain events
+    counted apart, so changing an event needs none of the others.
+    """
+
+    SUMS = {"n_events": "1L", "n_certain": "bigint(prob = 1)", "log_missed": "IF(prob < 1, log1p(-prob), 0D)"}
+
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        schema = "sid bigint, pattern string, n_events bigint, n_certain bigint, log_missed double"
+        self.table = VersionedTable(spark, path, schema, ["sid", "pattern"], hashed="sid")
+
+    def exchange(self, version: int, old_events: DataFrame, new_events: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """Replace some events by others, and return ``sid, pattern, prob`` of their items before and after."""
+
+        def terms(events: DataFrame, sign: int) -> DataFrame:
+            signed = (f"{sign} * {term} AS {name}" for name, term in self.SUMS.items())
+            return events.selectExpr("sid", "explode(items) AS pattern", *signed)
+
+        def add_up(rows: DataFrame) -> DataFrame:
+            return materialize(rows.groupBy(*key).agg(*(F.sum(name).alias(name) for name in self.SUMS)))
+
+        key = self.table.key
+        gains = add_up(terms(new_events, 1).union(terms(old_events, -1)))
+        before = self.table.read(version, gains.select(*key))
+        after = add_up(gains.unionByName(before)) if self.table.versions else gains
+        self.table.upsert(version, after)
+        prob = "IF(n_certain > 0, 1D, greatest(-expm1(log_missed), 0D)) AS prob"
+        return tuple(sums.where("n_events > 0").selectExpr(*key, prob) for sums in (before, after))
+
+
 class WatchedScores:
     """The per-sequence ``scores`` of a fixed list of patterns, and their ``supports``."""
 

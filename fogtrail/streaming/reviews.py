@@ -6,19 +6,23 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fogtrail.functions.probability import DEFAULT_MIN_SUPPORT
 from fogtrail.jobs.event_stores import ReviewedEvents
-from fogtrail.jobs.maintenance import RunningSupport
-from fogtrail.operators.support import filter_frequent, item_scores
+from fogtrail.jobs.maintenance import ItemChances, RunningSupport
+from fogtrail.operators.support import filter_frequent
 from fogtrail.scaling.distribution import distinct_keys
 from fogtrail.streaming.feeds import StreamJob
 
 
 class ReviewCorrections(StreamJob):
-    """The frequent ``item`` and its ``support`` after all reviews so far. An older review overwrites nothing."""
+    """The frequent ``item`` and its ``support`` after all reviews so far. An older review overwrites nothing.
+
+    A batch reads the events that it reviews, and no others of their sequences.
+    """
 
     def __init__(self, spark: SparkSession, path: str, min_support: float = DEFAULT_MIN_SUPPORT) -> None:
         super().__init__(spark, path)
         self.min_support = min_support
         self.store = ReviewedEvents(spark, path)
+        self.chances = ItemChances(spark, f"{path}/chances")
         self.supports = RunningSupport(spark, f"{path}/supports")
 
     def create(self, rows: DataFrame) -> None:
@@ -30,11 +34,11 @@ class ReviewCorrections(StreamJob):
         if not self.supports.table.versions:
             raise ValueError(f"{self.path} holds no events to review; call create first")
         self.store.apply(batch_no + 1, batch)
-        self._recount(batch_no + 1, distinct_keys(batch, ["sid"]))
+        self._recount(batch_no + 1, distinct_keys(batch, ["sid", "eid"]))
 
     def result(self) -> DataFrame:
         return filter_frequent(self.supports.table.read(), self.min_support).selectExpr("pattern AS item", "support")
 
-    def _recount(self, version: int, touched: DataFrame | None) -> None:
-        old, new = (item_scores(self.store.events(before, touched)) for before in (version, version + 1))
-        self.supports.update(version, old, new)
+    def _recount(self, version: int, reviewed: DataFrame | None) -> None:
+        old, new = (self.store.events(before, reviewed) for before in (version, version + 1))
+        self.supports.update(version, *self.chances.exchange(version, old, new))

@@ -129,3 +129,15 @@ def test_new_events_go_on_from_progress_and_late_ones_from_history(spark, tmp_pa
             so_far = ((event.eid, model.probability(events[: i + 1], pattern)) for i, event in enumerate(events))
             alerts += [(sid, pattern_id, eid, prob) for eid, prob in so_far if prob >= 0.9][:1]
     assert_rows(running.result(), supports if job is observations.WatchlistSupport else alerts)
+
+
+def test_a_review_reads_no_other_event_of_its_sequence(spark, tmp_path, monkeypatch):
+    sequences = samples.parse_sequences("1:a;2:a,b", "1:a;3:b")
+    job = ReviewCorrections(spark, str(tmp_path), min_support=0)
+    job.create(samples.item_rows(spark, sequences))
+    read, events = [], job.store.events
+    monkeypatch.setattr(job.store, "events", lambda *args: read.append(events(*args)) or read[-1])
+    for number, (verdict, wanted) in enumerate([("confirm", (1.5, 1.5)), ("reject", (1.0, 0.5))]):
+        job.apply(local_table(spark, [(number, 0, 2, verdict, None, samples.START)], SCHEMAS["event_reviews"]), number)
+        assert_rows(job.result(), zip("ab", wanted))
+    assert {row[:2] for frame in read for row in frame.collect()} == {(0, 2)}
