@@ -1,3 +1,4 @@
+import functools
 import itertools
 import zlib
 from collections import Counter
@@ -71,6 +72,19 @@ def test_a_plan_has_one_place_for_every_piece(counts):
     assert places == +Counter(dict(enumerate(counts, 1)))
 
 
+def test_plans_stay_within_one_sequence_of_an_exhaustive_search():
+    @functools.cache
+    def fewest(lengths, room):
+        if not lengths:
+            return 0
+        filled = (fewest(lengths[:i] + lengths[i + 1 :], room - n) for i, n in enumerate(lengths) if n <= room)
+        return min([*filled, 1 + fewest(lengths[:-1], 20 - lengths[-1])])
+
+    draws = (tuple(sorted(np.random.default_rng(seed).integers(3, 13, 13).tolist())) for seed in range(30))
+    excess = Counter(plan_sequences(np.bincount(drawn, minlength=21)).total() - fewest(drawn, 0) for drawn in draws)
+    assert excess.keys() <= {0, 1} and excess[0] >= 27
+
+
 def test_patterns_need_fewer_sequences_than_best_fit_alone():
     histogram = np.bincount([40, 30, 30], minlength=101) * 600
     assert (plan_sequences(histogram).total(), best_fit(histogram).total()) == (600, 700)

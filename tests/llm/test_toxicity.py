@@ -6,7 +6,7 @@ import pyarrow as pa
 import pytest
 
 from fogtrail.llm import toxicity
-from fogtrail.llm.boosting import Boosting, CalibratedForest, isotonic
+from fogtrail.llm.boosting import Boosting, CalibratedForest, fit_forest, isotonic
 from fogtrail.llm.toxicity import ToxicityModel
 from fogtrail.llm.toxicity_features import FEATURES, Lexicon, feature_table
 from fogtrail.scaling.distribution import local_table
@@ -41,6 +41,29 @@ def test_isotonic_regression_pools_violators():
     assert np.interp([1, 2, 3, 4, 5], *knots).tolist() == [0, 0.5, 0.5, 0.5, 1]
 
 
+def test_the_forest_is_that_of_trying_every_split():
+    chance, boosting = np.random.default_rng(3), Boosting(n_trees=5)
+    table = chance.integers(0, 9, (400, 4)).astype(float)
+    labels = (chance.random(400) < table[:, 0] * table[:, 2] / 64).astype(int)
+
+    def quality(rows):
+        return errors[rows].sum() ** 2 / (curvatures[rows].sum() + boosting.ridge)
+
+    def leaves(rows, depth):
+        if not depth:
+            return [rows]
+        splits = [(rows & (column <= value), rows & (column > value)) for column in table.T for value in range(9)]
+        return [leaf for side in max(splits, key=lambda s: sum(map(quality, s))) for leaf in leaves(side, depth - 1)]
+
+    margins = np.zeros(400)
+    for _ in range(boosting.n_trees):
+        predicted = 1 / (1 + np.exp(-margins))
+        errors, curvatures = labels - predicted, predicted * (1 - predicted)
+        for leaf in leaves(np.ones(400, bool), boosting.depth):
+            margins[leaf] += boosting.learning_rate * errors[leaf].sum() / (curvatures[leaf].sum() + boosting.ridge)
+    assert fit_forest(table, labels, boosting).margins(table) == pytest.approx(margins)
+
+
 def test_trees_learn_an_interaction_and_its_true_rates():
     chance = np.random.default_rng(0)
     table = chance.normal(size=(12_000, 3))
