@@ -18,12 +18,16 @@ SETTINGS = {
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Rows may be whole documents or long blocks, and several copies of a batch are alive at a time.
     "spark.sql.execution.arrow.maxBytesPerBatch": "7m",
-    # A Python task takes some 40 ms longer over TCP, and mining runs many short ones.
-    "spark.python.unix.domain.socket.enabled": str(os.name == "posix").lower(),
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# A Python task takes some 40 ms longer over TCP, and mining runs many short ones. On a cluster this is left to
+# the submission, because a container's folder may have too long a path for a socket.
+LOCAL_SETTINGS = {"spark.python.unix.domain.socket.enabled": str(os.name == "posix").lower()}
+
 
 def build_session(settings: dict[str, str] | None = None) -> SparkSession:
     """Get or create a session. The master and ``spark.checkpoint.dir`` come from the submission or ``settings``."""
-    return SparkSession.builder.appName("fogtrail").config(map=SETTINGS | (settings or {})).getOrCreate()
+    settings = settings or {}
+    local = LOCAL_SETTINGS if settings.get("spark.master", "").startswith("local") else {}
+    return SparkSession.builder.appName("fogtrail").config(map=SETTINGS | local | settings).getOrCreate()
