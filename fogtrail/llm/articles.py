@@ -7,19 +7,21 @@ of the site has it, and nothing goes for being shorter than something else.
 
 from __future__ import annotations
 
+import re
 from collections import defaultdict
 from collections.abc import Iterator, Mapping
 
-from fogtrail.llm.html_blocks import ASIDE, FURNITURE, HEADINGS, PROSE_TAGS, UNMARKED, Element, Tree
+from fogtrail.llm.html_blocks import ASIDE, FURNITURE, HEADINGS, HINTED, PROSE_TAGS, UNMARKED, Element, Tree
 
 # How widely a subtree recurs on its site.
 UNIQUE, SOMETIMES, OFTEN, EVERYWHERE = range(4)
 
 # What a character weighs in the search for the story, by the strongest mark around it and by its recurrence.
-WEIGHT_BY_MARK = (1.0, 0.2, 1e-4, 0.0)
+WEIGHT_BY_MARK = (1.0, 1.0, 0.2, 1e-4, 0.0)
 WEIGHT_BY_RECURRENCE = (1.0, 1.0, 1e-3, 0.0)
 
 LIST_TAGS = frozenset("ul ol div td".split())
+OWN_HEADER = re.compile(r"(article|entry|post)[-_]+header")
 MOSTLY = 0.8
 
 
@@ -31,11 +33,14 @@ class Page:
         self._mark, self._frame = {None: UNMARKED}, {None: None}
         for wrapper in _lineage(next((element for element in self._elements if element.tag == "main"), None)):
             wrapper.mark = UNMARKED
+        header_of = {None: None}
         for element in self._elements:
-            parent = element.parent
             # An article's own header goes, with its byline and date, but its title stays.
-            if element.tag in HEADINGS and "header" in parent.tag + parent.style and self._frame[parent.parent]:
-                element.parent = parent = parent.parent
+            if element.tag in HEADINGS and (header := header_of[element.parent]):
+                element.parent = header.parent
+            parent, name = element.parent, element.tag + element.style
+            is_own_header = "header" in name and (self._frame[parent] or OWN_HEADER.search(name))
+            header_of[element] = header_of[parent] or (element if is_own_header else None)
             own_mark = FURNITURE if element.mark == ASIDE and not element.heading else element.mark
             self._mark[element], outer = max(own_mark, self._mark[parent]), self._frame[parent]
             starts = element.tag in ("article", "main") and (not outer or outer.tag == "main")
@@ -49,28 +54,30 @@ class Page:
         """The lines of the article. ``template`` says for subtree hashes how widely they recur."""
         recurrence = {element: (template or {}).get(element.hash, UNIQUE) for element in self._elements}
         story = self._story(recurrence)
-        holders, prose = self._around(story, recurrence)
+        holders, prose, within = self._around(story, recurrence)
         frame, kept = self._frame[story[0]] if story else None, {None}
         for element in self._elements:
             if element.parent not in kept or recurrence[element] == EVERYWHERE:
                 continue
-            recurs = recurrence[element] > UNIQUE
+            recurs, is_within = recurrence[element] > UNIQUE, element in within
+            is_marked = element.mark > (HINTED if is_within else UNMARKED)
             if element in holders:
                 kept.add(element)
             elif element.tag in LIST_TAGS and _is_links(element):
-                if not recurs and not element.mark and (element in prose or _is_article(self._frame[element])):
+                if not recurs and not is_marked and (element in prose or _is_article(self._frame[element])):
                     kept.add(element)
-            elif not element.mark and not _is_teaser(element) and (not recurs or element in prose):
+            elif not is_marked and not _is_teaser(element) and (not recurs or element in prose):
                 kept.add(element)
-        return "\n".join(line for element, line in self._lines if element in kept and self._belongs(element, frame))
+        kept = {element for element in kept - {None} if self._belongs(element, frame, recurrence[element])}
+        return "\n".join(line for element, line in self._lines if element in kept)
 
     def _story(self, recurrence: dict[Element, int]) -> list[Element]:
         """The siblings of one tag and class that carry most of the page's own words."""
         groups, weights = defaultdict(list), defaultdict(float)
-        has_frame = any(frame is element and not self._mark[element] for element, frame in self._frame.items() if frame)
+        has_frame = any(self._mark[frame] <= HINTED for frame in set(self._frame.values()) - {None})
         for element in self._elements:
             mark, level, frame = self._mark[element], recurrence[element], self._frame[element]
-            if element.n_own > 0 and not (mark and has_frame and not frame):
+            if element.n_own > 0 and not (mark > HINTED and has_frame and not frame):
                 trust = WEIGHT_BY_MARK[mark] * WEIGHT_BY_RECURRENCE[SOMETIMES if frame and level == OFTEN else level]
                 groups[element.parent, element.tag, element.style].append(element)
                 weights[element.parent, element.tag, element.style] += element.n_own * trust
@@ -81,27 +88,36 @@ class Page:
         least = min(self._mark[element] for element in members)
         return [element for element in members if self._mark[element] == least]
 
-    def _around(self, story: list[Element], recurrence: dict[Element, int]) -> tuple[set[Element], set[Element]]:
-        """The story with all that encloses it, and the prose beside it, where texts may well quote each other."""
+    def _around(self, story: list[Element], recurrence: dict[Element, int]) -> tuple[set[Element], ...]:
+        """Three circles around the story, each of which spares its elements something.
+
+        These are the story with all that encloses it; the prose beside it, where texts may well quote each other;
+        and all of the article's parts, where a name may well be made of the article's own words.
+        """
         if not story:
-            return set(), set()
+            return set(), set(), set()
         holders, prose, has_begun = {*story, *_lineage(story[0])}, {story[0].parent, self._frame[story[0]]}, False
         # Where a story is served at several addresses, so are its headings and its other parts.
         mirrored = recurrence[max(story, key=lambda element: element.n_own)]
-        kinds = {(holder.parent, holder.tag, holder.style) for holder in holders}
+        kinds, within = {(holder.parent, holder.tag, holder.style) for holder in holders}, set()
         for element in self._elements:
             has_begun |= element is story[0]
             is_beside = element.parent in prose or _is_article(self._frame[element])
             is_plain = element.tag in PROSE_TAGS and not element.style and (has_begun or not _is_links(element))
-            is_part = is_beside or element.tag in HEADINGS or (element.parent, element.tag, element.style) in kinds
+            is_kin = (element.parent, element.tag, element.style) in kinds and element not in holders
+            is_part = is_beside or is_kin or element.tag in HEADINGS
             if is_beside and is_plain or element.tag == "h1" or is_part and UNIQUE < recurrence[element] <= mirrored:
                 prose.add(element)
-        return holders, prose
-
-    def _belongs(self, element: Element, frame: Element | None) -> bool:
-        """A story in an ``article`` or ``main`` element rules out the text outside all such elements."""
-        own = self._frame[element]
-        return not frame or bool(own) and (frame.tag == "main" or own.tag == "article" or element.tag == "h1")
+            is_sequel = is_kin and (element.style or element.tag != "div")
+            if self._frame[element] or element in prose or element.parent in within or is_sequel:
+                within.add(element)
+        return holders, prose, within
+
+    def _belongs(self, element: Element, frame: Element | None, recurrence: int) -> bool:
+        """A story in an ``article`` or ``main`` element rules out the text outside all such, except for its title."""
+        if not frame or (own := self._frame[element]) and (frame.tag == "main" or own.tag == "article"):
+            return True
+        return element.tag == "h1" and recurrence < OFTEN and not (frame.heading and frame.heading.tag == "h1")
 
 
 def _is_article(frame: Element | None) -> bool:

@@ -29,7 +29,7 @@ CLOSED_BY = {
 }
 
 # How plainly an element's markup says that it is not the article.
-UNMARKED, LAYOUT, ASIDE, FURNITURE = range(4)
+UNMARKED, HINTED, LAYOUT, ASIDE, FURNITURE = range(5)
 
 # Tags and roles that say so outright.
 FURNITURE_TAGS = frozenset("aside button dialog footer header menu nav select".split())
@@ -126,7 +126,7 @@ class Tree:
             self._open[tag] += 1
         elif self._mute_depth:
             self._mute_depth += tag == self._muting
-        elif mark and tag not in VOID_TAGS and not attributes.endswith("/"):
+        elif mark > HINTED and tag not in VOID_TAGS and not attributes.endswith("/"):
             self._muting, self._mute_depth, self._muted_in = tag, 1, self._top
         elif tag == "a":
             self._in_link = "href" in attributes
@@ -171,7 +171,7 @@ class Tree:
 
 
 def _mark(tag: str, attributes: str, names: dict[str, str]) -> int:
-    """A class or id counts only as a whole: ``site-footer`` does, ``has-sidebar`` and ``related-work`` do not."""
+    """A class or id marks only as a whole, like ``site-footer``. ``has-sidebar`` and ``related-work`` just hint."""
     if tag in ("body", "main"):
         return UNMARKED
     if tag in FURNITURE_TAGS or names.get("role", "").strip("\"'") in FURNITURE_ROLES or HIDING.search(attributes):
@@ -181,4 +181,6 @@ def _mark(tag: str, attributes: str, names: dict[str, str]) -> int:
     for token in f"{names.get('class', '')} {'' if tag in HEADINGS else names.get('id', '')}".split():
         if (words := set(re.findall("[a-z]+", token))) <= KNOWN_WORDS:
             mark = max(mark, ASIDE * bool(words & ASIDE_WORDS), LAYOUT * bool(words & LAYOUT_WORDS))
+        elif words & ASIDE_WORDS or words & LAYOUT_WORDS:
+            mark = max(mark, HINTED)
     return mark

@@ -31,6 +31,11 @@ MARKUP = {
     "<article><p>long intro<section id=related-work>a</section><section id=binary-search>b": "long intro\na\nb",
     "<pre>x <span class=hljs-comment># a</span></pre><p><code>y <span class=comment># b</span></code>": "x # a\ny # b",
     "<article><p>Sources:<ul><li><a href=a>one</a><li><a href=b>two</a></ul></article>": "Sources:\none\ntwo",
+    "<div class=ad-leaderboard>buy</div><div><p>the story</div><div id=gdpr-notice>agree</div>": "the story",
+    "<section><p>the long intro</section><section id=related-work><p>more</section>": "the long intro\nmore",
+    "<article><header><div><h1>Title</h1>by me</div></header><p>story": "Title\nstory",
+    "<div class=post-header><h1>Title</h1>by me</div><div><p>the story": "Title\nthe story",
+    "<header><h1>Site</h1></header><h1>Title</h1><article><p>the story": "Title\nthe story",
     "<ul><li><a href=/>home</a></ul><p>Sources:<ul><li><a href=a>one</a></ul>": "Sources:\none",
     "<div class='with-sidebar'><main><p>the story</p></main><aside>tip</aside></div>": "the story",
     "<ul><li><a href=a>one</a><li><a href=b>two</a></ul><ul><li>eggs<li>see <a href=c>it</a></ul>": "eggs\nsee it",
