@@ -2,61 +2,30 @@
 
 The pairs of a large bucket are never listed. Exact copies become one node first. Each member of a bucket is
 then aligned with its most central one, which settles most groups of near copies. Where a bucket still holds
-several classes, a small one compares them directly, and a crowded one keeps exactly those pairs that share
-one of their rarest shingles, which every similar pair does.
+several classes, a small one compares them directly, and a crowded one keeps only those pairs that share
+one of the rarest shingles of the text in the smaller class, which every similar pair does.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fogtrail.llm.alignment import Spans, within_edits
-from fogtrail.llm.arrays import list_array, mix, offsets_of, owners, pack, ranges, slices, unpack
+from fogtrail.llm.arrays import list_array, offsets_of, pack, slices
 from fogtrail.llm.components import components
+from fogtrail.llm.crowds import pairs_by_rare_shingles
 from fogtrail.llm.frames import digest_of, text_function, unused_name
-from fogtrail.llm.order_minhash import label_occurrences, shingles, shingles_of, sketches
+from fogtrail.llm.nearness import Nearness, are_near
+from fogtrail.llm.order_minhash import shingles, sketches
 from fogtrail.llm.words import Words
-from fogtrail.scaling.distribution import distinct_keys, join_side, tiled_join
+from fogtrail.scaling.distribution import distinct_keys, join_side
 from fogtrail.scaling.scratch import materialize, materialize_with_totals
 
 ALIGN_BYTES = 1 << 20
 
 
-@dataclass(frozen=True)
-class Nearness:
-    """Two texts are near if their words align with few edits, and lie mostly in shingles that both hold.
-
-    Both are counted in words, so one changed word costs one, although it spoils five shingles.
-
-    Attributes:
-        similarity: The least share of the longer text's number of words that the edits must leave, and that
-            shared shingles must cover in each text.
-        shingle_words: Words per shingle. Case, punctuation and spacing are ignored.
-        n_sketches: Chances for a pair to meet. With the defaults, one whose shingles have a Jaccard similarity
-            of 0.6 is missed once in 100,000 times, and one with a random tenth of its words changed once in 40.
-        n_samples: Shingles per sketch.
-        crowd: Larger buckets are searched by rare shingles. This changes the cost and loses no link.
-    """
-
-    similarity: float = 0.8
-    shingle_words: int = 5
-    n_sketches: int = 48
-    n_samples: int = 3
-    crowd: int = 12
-
-    @property
-    def edit_rate(self) -> float:
-        return 1 - self.similarity + 1e-9
-
-    def edits(self, n_words: np.ndarray | int) -> np.ndarray:
-        return np.multiply(n_words, self.edit_rate).astype(np.int64)
-
-
 def with_classes(documents: DataFrame, nearness: Nearness = Nearness()) -> DataFrame:
     """Add ``class_id``: the smallest ``doc_id`` among the documents that chains of near texts connect.
 
@@ -132,48 +101,10 @@ def _remaining_pairs(members: DataFrame, stars: DataFrame, sequences: DataFrame,
     pairs = pairs.selectExpr("a", "own", "inline(members) AS (b, other)")
     if (largest.size or 0) > nearness.crowd:
         crowded = distinct_keys(undecided.where(F.col("size") > nearness.crowd), ["node", "component"])
-        pairs = pairs.unionByName(_pairs_by_rare_shingles(sequences.join(crowded, "node"), nearness))
+        pairs = pairs.unionByName(pairs_by_rare_shingles(sequences.join(crowded, "node"), nearness))
     return pairs.where("own != other").selectExpr("least(a, b) AS a", "greatest(a, b) AS b")
 
 
-def _pairs_by_rare_shingles(sequences: DataFrame, nearness: Nearness) -> DataFrame:
-    """Prefix filtering: the rarest shingle that two near texts share is among the rarest of each.
-
-    It and all commoner ones cover enough of either text. So the commonest, up to that point, need not be joined.
-    """
-
-    @F.arrow_udf("array<bigint>")
-    def labelled(cells: pa.Array) -> pa.Array:
-        parts = (_labels(*unpack(cells[rows], np.uint32), nearness) for rows in slices(cells))
-        return pa.concat_arrays([list_array(labels.view(np.int64), offsets) for labels, offsets in parts])
-
-    @F.arrow_udf("int")
-    def n_insufficient(commonest_first: pa.Array, lengths: pa.Array) -> pa.Array:
-        def count(places: np.ndarray, n_words: int) -> int:
-            first_cover = np.full(n_words + nearness.shingle_words, len(places))
-            for shift in range(nearness.shingle_words):
-                np.minimum.at(first_cover, places + shift, np.arange(len(places)))
-            return np.sort(first_cover[:n_words])[max(n_words - nearness.edits(n_words) - 1, 0)]
-
-        return pa.array(map(count, (row.values.to_numpy() for row in commonest_first), lengths.to_pylist()), pa.int32())
-
-    placed = F.posexplode(labelled("words")).alias("place", "label")
-    labels = sequences.select("node", "component", F.expr("length(words) div 4 AS length"), placed)
-    shared = _with_summary(labels, labels.groupBy("label").count().where("count > 1"))
-    ranked = F.expr("sort_array(collect_list(struct(count, label, place)), false) AS ranked")
-    texts = shared.groupBy("node", "component", "length").agg(ranked)
-    rarest = F.slice("ranked.label", n_insufficient("ranked.place", "length") + 1, F.size("ranked"))
-    rare = materialize(texts.select(F.explode(rarest).alias("label"), "node", "component", "length"))
-    # The largest component at a label need not meet itself.
-    sizes = rare.groupBy("label", "component").count()
-    largest = sizes.groupBy("label").agg(F.expr("max(struct(count, component)).component AS largest"))
-    outsiders = _with_summary(rare, largest).where("component != largest")
-    outsiders = materialize(outsiders.selectExpr("label", "node AS a", "component AS own", "length AS own_length"))
-    pairs = tiled_join(outsiders, rare.toDF("label", "b", "other", "length"), ["label"], "a", "b")
-    alike = pairs.where(f"abs(length - own_length) <= greatest(length, own_length) * {nearness.edit_rate}D")
-    return alike.select("a", "own", "b", "other")
-
-
 def _similar(pairs: DataFrame, sequences: DataFrame, nearness: Nearness) -> DataFrame:
     @F.arrow_udf("boolean")
     def is_near(left: pa.Array, right: pa.Array) -> pa.Array:
@@ -184,28 +115,6 @@ def _similar(pairs: DataFrame, sequences: DataFrame, nearness: Nearness) -> Data
     return both.where(is_near("left", "right")).select("a", "b")
 
 
-def are_near(left: pa.Array, right: pa.Array, nearness: Nearness) -> np.ndarray:
-    """Align pairs of packed word sequences, except those that shared shingles cover too little of."""
-    sides = unpack(left, np.uint32), unpack(right, np.uint32)
-    longer = np.maximum(*(np.diff(offsets) for _, offsets in sides))
-    budgets, labelled = nearness.edits(longer), [_labels(*side, nearness) for side in sides]
-    keys = np.concatenate([labels + mix(owners(offsets)) for labels, offsets in labelled])
-    order, is_shared = np.argsort(keys), np.zeros(len(keys), bool)
-    twins = np.flatnonzero(np.diff(keys[order]) == 0)
-    is_shared[order[twins]] = is_shared[order[twins + 1]] = True
-    for (words, offsets), (_, bounds), shared in zip(sides, labelled, np.split(is_shared, [len(labelled[0][0])])):
-        starts, reach = ranges(offsets[:-1], np.diff(bounds))[shared], np.zeros(len(words), np.int64)
-        reach[starts] = np.minimum(starts + nearness.shingle_words, offsets[1:][owners(bounds)[shared]])
-        n_covered = np.diff(offsets_of(np.maximum.accumulate(reach) > np.arange(len(words)))[offsets])
-        budgets[longer - n_covered > budgets] = -1
-    return within_edits(*(Spans.of(*side) for side in sides), budgets)
-
-
-def _labels(words: np.ndarray, offsets: np.ndarray, nearness: Nearness) -> tuple[np.ndarray, np.ndarray]:
-    symbols, offsets = shingles_of(words, offsets, nearness.shingle_words)
-    return label_occurrences(symbols, offsets), offsets
-
-
 def _sketches(nearness: Nearness) -> Column:
     def compute(texts: pa.Array) -> pa.Array:
         symbols, offsets = shingles(texts, nearness.shingle_words)

@@ -48,13 +48,17 @@ def recurring_totals(sent: DataFrame, width: int) -> DataFrame:
     """Rows of ``REPLIES``: for each sender, the totals over all senders of its keys that weigh more than 1."""
     relayed = sent.withColumn("relay", F.expr(f"target * {width} + sender % {width}"))
     relays = spread_groups(relayed, "relay", width * width).groupBy("relay")
-    summed = relays.applyInArrow(lambda rows: send(_add_up(rows), rows["relay"][0].as_py()), TALLIES)
+    summed = relays.applyInArrow(lambda rows: send(add_up(received(rows)), rows["relay"][0].as_py()), TALLIES)
     totals = summed.groupBy("target").applyInArrow(lambda rows: _reply(rows, rows), REPLIES)
     return relays.cogroup(totals.groupBy("sender")).applyInArrow(_reply, REPLIES)
 
 
-def _add_up(rows: pa.Table) -> np.ndarray:
-    tallies = unpack(rows["tallies"], TALLY)[0]
+def received(rows: pa.Table) -> np.ndarray:
+    return unpack(rows["tallies"], TALLY)[0]
+
+
+def add_up(tallies: np.ndarray) -> np.ndarray:
+    """One tally per key, in their order."""
     tallies = tallies[np.argsort(tallies["key"])]
     firsts = run_starts(tallies["key"])
     totals = tallies[firsts]
@@ -64,7 +68,7 @@ def _add_up(rows: pa.Table) -> np.ndarray:
 
 
 def _reply(asked: pa.Table, known: pa.Table) -> pa.Table:
-    (tallies, offsets), totals = unpack(asked["tallies"], TALLY), _add_up(known)
+    (tallies, offsets), totals = unpack(asked["tallies"], TALLY), add_up(received(known))
     totals = totals[totals["weight"] > 1]
     found, places = find(totals["key"], tallies["key"])
     senders = np.repeat(asked["sender"].to_numpy(), np.diff(offsets))

@@ -7,7 +7,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from fogtrail.llm import near_duplicates
+from fogtrail.llm import crowds, near_duplicates
 from fogtrail.llm.alignment import Spans, within_edits
 from fogtrail.llm.components import components
 from fogtrail.llm.near_duplicates import Nearness, drop_near_duplicates, with_classes
@@ -73,6 +73,20 @@ def test_classes_are_those_of_comparing_all_pairs(spark, crowd):
     assert keeps_clashing_columns(found)
 
 
+@pytest.mark.parametrize("broadcast_bytes", [1 << 20, 0])
+def test_a_crowd_yields_every_near_pair_of_two_classes_and_few_others(spark, limits, monkeypatch, broadcast_bytes):
+    monkeypatch.setattr(crowds, "BLOCK_BYTES", 4000)
+    texts = [with_replaced_words(prose(seed % 2, 70), seed % 7, seed) for seed in range(60)]
+    texts += [f"{prose(seed, 20)} {prose(0, 50)}" for seed in range(100, 160)]
+    component = [i % 2 if i < 40 else i for i in range(len(texts))]
+    table = local_table(spark, list(zip(range(120), component, texts)), "node bigint, component bigint, text string")
+    with limits(broadcast_bytes=broadcast_bytes):
+        pairs = crowds.pairs_by_rare_shingles(table.withColumn("words", near_duplicates._words()), Nearness())
+        found = {tuple(sorted(pair)) for pair in pairs.select("a", "b").collect()}
+    apart = [(a, b) for a, b in itertools.combinations(range(120), 2) if component[a] != component[b]]
+    assert set() < {(a, b) for a, b in apart if is_near(texts[a], texts[b])} <= found and max(map(max, found)) < 60
+
+
 def test_copies_with_up_to_a_twelfth_of_their_words_changed_are_found(spark):
     originals = [prose(seed, 120 + seed) for seed in range(300)]
     copies = [with_replaced_words(text, (120 + i) // (12, 20, 40)[i % 3], i) for i, text in enumerate(originals)]
