@@ -14,7 +14,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 from fogtrail.kernels.lattice import Lattice
-from fogtrail.kernels.segments import bounds_of, equal_ranges, fold_backward, owners, ranges, slices
+from fogtrail.kernels.segments import bounds_of, equal_ranges, fold_backward, owners, quick_test, ranges, slices
 
 # Starts that are joined at once. Small slices bound the memory and stay in the processor's cache.
 SLICE_STARTS = 1 << 17
@@ -74,6 +74,7 @@ class Parents:
         drop_last, drop_first, later = lattice.decode(length - 1, self.lists.code)
         block_key = self.lists.block * max(map(len, lattice.codes))
         order, begin, n_partners = equal_ranges(block_key + drop_last, block_key + drop_first)
+        may_be_listed = quick_test(lattice.codes[length - 2])
         for part in slices(n_partners * self.n_starts, SLICE_STARTS):
             left, right = ranges(begin[part], n_partners[part])
             left, right = left + part.start, order[right]
@@ -85,7 +86,13 @@ class Parents:
                 together = together[self.first_start[right[together]] <= self.last_start[left[together]]]
                 pair, gap = np.append(apart, together), np.repeat([1, 0], [len(apart), len(together)])
             else:
-                pair = np.flatnonzero(lead >= later[left])
+                is_possible = lead >= later[left]
+                if length == 3 and lattice.has_all_pairs:
+                    # The outer two items must be a frequent pair too. A repeat may not have been counted.
+                    first, last = drop_last[left], drop_first[right]
+                    outer = lattice.encode(2, first, last, later[left] | later[right])
+                    is_possible &= may_be_listed(outer) | (first == last)
+                pair = np.flatnonzero(is_possible)
                 gap = later[left[pair]]
             left, right = left[pair], right[pair]
             yield self.join(left, right, gap, lattice.encode(length, place[left], place[right], gap))
@@ -101,10 +108,14 @@ class Parents:
         _, begin, n_children = equal_ranges(drop_last, place)
         order = np.argsort(block * len(level) + place, kind="stable")
         held = np.append((block * len(level) + place)[order], -1)
+        may_be_held = quick_test(held)
         for part in slices(n_children * self.n_starts, SLICE_STARTS):
             left, child = ranges(begin[part], n_children[part])
             left += part.start
             sought = block[left] * len(level) + drop_first[child]
+            if beyond is None:
+                hopeful = np.flatnonzero(may_be_held(sought))
+                left, child, sought = left[hopeful], child[hopeful], sought[hopeful]
             at = np.searchsorted(held[:-1], sought)
             if beyond is None:
                 pair = np.flatnonzero(held[at] == sought)
@@ -122,12 +133,15 @@ class Parents:
         """
         lists, n_starts = self.lists, self.n_starts[left]
         pair, start = ranges(lists.bounds[left], n_starts)
-        sought = np.repeat(right * self.stride + gap, n_starts) + lists.event[start]
-        onward = np.searchsorted(self.start_keys, sought)
-        is_later = np.repeat(gap == 1, n_starts)
-        fits = self.start_keys[onward] <= np.where(is_later, np.repeat((right + 1) * self.stride - 1, n_starts), sought)
+        is_later = gap[pair]
+        sought = (right * self.stride)[pair] + lists.event[start] + is_later
+        # Most lists are short, so the right parent's first start usually is the one sought.
+        at = lists.bounds[right][pair]
+        behind = np.flatnonzero(self.start_keys[at] < sought)
+        at[behind] = np.searchsorted(self.start_keys, sought[behind])
+        fits = (at < lists.bounds[right + 1][pair]) & ((is_later == 1) | (self.start_keys[at] == sought))
         rest_prob = np.where(
-            fits, self.continuations[2 * onward + is_later], 0.0 if rest_beyond is None else (rest_beyond * gap)[pair]
+            fits, self.continuations[2 * at + is_later], 0.0 if rest_beyond is None else (rest_beyond * gap)[pair]
         )
         keep = np.flatnonzero(rest_prob > 0)
         start, bounds = start[keep], bounds_of(pair[keep])

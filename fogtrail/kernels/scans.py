@@ -124,7 +124,12 @@ def _coded_sums(groups: pa.RecordBatch, parts: Iterable[Occurrences]) -> Batches
     names = groups.schema.names
 
     def summed(terms: list[pa.RecordBatch]) -> Batches:
-        grouped = pa.Table.from_batches(terms).group_by([*names, "code"], use_threads=False)
+        table = pa.Table.from_batches(terms)
+        if not names and (codes := table["code"].to_numpy()).max(initial=0) < 4 * len(codes):
+            sums = np.bincount(codes, table["term"].to_numpy())
+            yield pa.record_batch({"code": np.flatnonzero(sums), "support": sums[sums > 0]})
+            return
+        grouped = table.group_by([*names, "code"], use_threads=False)
         for sums in grouped.aggregate([("term", "sum")]).combine_chunks().to_batches():
             yield with_columns(sums.select([*names, "code"]), support=sums["term_sum"])
 

@@ -88,6 +88,13 @@ def equal_ranges(keys: np.ndarray, sought: np.ndarray) -> tuple[np.ndarray, np.n
     return order, begin, np.searchsorted(ordered, sought, side="right") - begin
 
 
+def quick_test(keys: np.ndarray) -> Callable[[np.ndarray], np.ndarray]:
+    """Whether values may be among ``keys``. A table of flags is wrong for a few, but far faster than a search."""
+    flags = np.zeros(16 << len(keys).bit_length(), bool)
+    flags[keys & len(flags) - 1] = True
+    return lambda values: flags[values & len(flags) - 1]
+
+
 def structs(**fields: np.ndarray | pa.Array) -> pa.StructArray:
     return pa.record_batch(fields).to_struct_array()
 

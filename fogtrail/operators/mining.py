@@ -142,13 +142,13 @@ class Miner:
         self.threshold = Threshold.of(min_support)
         self.max_length, self.method, self.allow_repeats, self.by = max_length, method, allow_repeats, list(by)
         self._index: OccurrenceIndex | None = None
-        self._n_candidates, self._has_slack = 0.0, True
+        self._n_candidates, self._has_slack, self._has_all_pairs = 0.0, True, False
         self._bars, slack_share = self._measure_bars(database)
         self.database, self._follows_split = database.stored(), slack_share > CHEAP_SLACK
         self._projection = Projection(self.database.blocks.whole, self.by)
 
     def run(self, items: DataFrame | None = None) -> DataFrame:
-        first = next(self._passes(None, 1, exact=False))
+        first, self._has_all_pairs = next(self._passes(None, 1, exact=False)), True
         if items is not None:
             first = _Found.of(first.rows.join(items.selectExpr("item AS pattern"), "pattern", "left_semi"), 1)
         passes = [first, *self._passes(first, self.max_length, exact=False)]
@@ -162,6 +162,7 @@ class Miner:
     ) -> Iterator[tuple[int, DataFrame]]:
         """Each length after ``done`` and up to ``until`` with its final rows, as soon as it is finished."""
         found = _Found.of(self._with_bars(last_level), done) if done else None
+        self._has_all_pairs = done < 2
         for found in self._passes(found, min(until or self.max_length, self.max_length), exact=True):
             for length in range(done + 1, found.length + 1):
                 yield length, self._result(found.rows).where(F.col("length") == length)
@@ -218,6 +219,7 @@ class Miner:
         n_lengths, is_last = self._plan_pass(scan, done, last_length)
         if not n_lengths:
             return None, done
+        scan = replace(scan, lattice=scan.lattice._replace(has_all_pairs=self._has_all_pairs))
         wanted, stored = done if self.method == "index" else 1, self._projection.length
         if not is_last and (not stored or wanted - stored >= LENGTHS_PER_STORE):
             self._projection = self._projection.onto(scan, wanted)

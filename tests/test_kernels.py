@@ -120,3 +120,14 @@ def test_descendants_are_counted_without_listing_them():
 
 def test_a_lattice_that_outgrows_its_budget_is_given_up():
     assert build_lattice(["|".join(map(str, range(300)))], max_bytes=100_000) is None
+
+
+@examples
+@given(SEQUENCES, st.sampled_from([0.3, 0.95, 1.7]), st.booleans())
+def test_pruning_by_the_outer_pair_loses_no_frequent_triple(sequences, min_support, allow_repeats):
+    mined = model.mine(sequences, min_support, 3, allow_repeats)
+    if pairs := [model.spell(pattern) for pattern in mined if model.length(pattern) == 2]:
+        lattice = build_lattice(pairs)[0]._replace(has_all_pairs=True)
+        found = dict(summed(scans.extension_supports(batches(sequences, with_sid=False), lattice, allow_repeats, 3)))
+        triples = {model.spell(pattern): support for pattern, support in mined.items() if model.length(pattern) == 3}
+        assert {pattern: found[pattern] for pattern in triples} == pytest.approx(triples)
