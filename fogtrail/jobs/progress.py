@@ -7,6 +7,7 @@ sequences that got a late row.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,7 +20,14 @@ from fogtrail.operators.folds import VECTOR
 from fogtrail.operators.scan import PatternScan
 from fogtrail.operators.sequences import SequenceDatabase, merge_events
 from fogtrail.operators.support import containment
-from fogtrail.scaling.distribution import ROW_OVERHEAD_BYTES, broadcast_if_small, checksum, distinct_keys, join_side
+from fogtrail.scaling.distribution import (
+    ROW_OVERHEAD_BYTES,
+    broadcast_if_small,
+    checksum,
+    concurrently,
+    distinct_keys,
+    join_side,
+)
 from fogtrail.scaling.scratch import materialize, materialize_with_totals
 from fogtrail.sources.folders import pin_parameters
 from fogtrail.sources.versioned import VersionedTable
@@ -39,10 +47,19 @@ class WatchedProgress:
         watched = checksum(patterns.select("pattern").distinct())
         pin_parameters(spark, path, patterns=watched, has_vectors=self._scan is not None)
 
-    def advance(self, version: int, rows: DataFrame) -> Continued | Rescored:
-        """Take in the usable item ``rows`` that the store has merged as ``version``. This can be replayed."""
+    def advance(self, version: int, rows: DataFrame, derive: Callable[[Continued | Rescored], None]) -> None:
+        """Take in the usable item ``rows`` that the store has merged as ``version``. This can be replayed.
+
+        ``derive`` is told what they have changed, and runs while the new vectors are written.
+        """
         if self._scan is None:
-            return Rescored(self.store, version, distinct_keys(rows, ["sid"]), self.patterns)
+            derive(Rescored(self.store, version, distinct_keys(rows, ["sid"]), self.patterns))
+            return
+        change = self._continue(version, rows)
+        vectors = change.steps.select("sid", "last_eid", "held")
+        concurrently(rows.sparkSession, lambda: self.table.upsert(version, vectors), lambda: derive(change))
+
+    def _continue(self, version: int, rows: DataFrame) -> Continued:
         spans = join_side(rows.groupBy("sid").agg(F.min("eid").alias("first_new"), F.max("eid").alias("last_new")))
         touched = spans.join(self.table.read(version, spans.select("sid")), "sid", "left").selectExpr(
             "sid",
@@ -59,7 +76,6 @@ class WatchedProgress:
         database = SequenceDatabase.from_events(materialize(events))
         touched = touched.withColumn("entering", F.expr(f"IF(is_late, {NOTHING_HELD}, before)"))
         steps = materialize(self._scan.continued(touched, database.blocks))
-        self.table.upsert(version, steps.select("sid", "last_eid", "held"))
         return Continued(steps, database, self._scan, self.patterns)
 
 
@@ -87,7 +103,9 @@ class Continued:
         entered = "concat(array(1D), transform(beginnings, m -> coalesce(map_from_entries(entering)[m], 0D)))"
         states = reached.join(self.scan.beginnings(reached.sparkSession), "member")
         passed = states.selectExpr("sid", "pattern", f"{entered} AS entered").where(f"element_at(entered, -1) < {bar}")
-        return first_alerts(self.database, self.patterns, level, materialize(passed))
+        row_bytes = f"{2 * ROW_OVERHEAD_BYTES}L + octet_length(pattern) + 8 * size(entered)"
+        passed, size = materialize_with_totals(passed, n_bytes=f"coalesce(sum({row_bytes}), 0)")
+        return first_alerts(self.database, self.patterns, level, broadcast_if_small(passed, size.n_bytes))
 
 
 @dataclass(frozen=True)

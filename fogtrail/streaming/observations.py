@@ -82,7 +82,7 @@ class WatchlistSupport(EventTable):
         self.supports = RunningSupport(spark, f"{path}/supports")
 
     def refresh(self, rows: DataFrame, batch_no: int) -> None:
-        self.supports.update(batch_no, *self.progress.advance(batch_no, rows).scores())
+        self.progress.advance(batch_no, rows, lambda change: self.supports.update(batch_no, *change.scores()))
 
     def result(self) -> DataFrame:
         return self.watchlist.label_all(self.supports.table.read())
@@ -103,7 +103,7 @@ class PatternAlerts(EventTable):
         pin_parameters(spark, self.alerts.path, level=level)
 
     def refresh(self, rows: DataFrame, batch_no: int) -> None:
-        self.alerts.upsert(batch_no, self.progress.advance(batch_no, rows).alerts(self.level))
+        self.progress.advance(batch_no, rows, lambda change: self.alerts.upsert(batch_no, change.alerts(self.level)))
 
     def result(self) -> DataFrame:
         return self.watchlist.label(self.alerts.read())
