@@ -17,11 +17,12 @@ from fogtrail.functions.probability import Threshold, at_least_one
 from fogtrail.kernels import gaps
 from fogtrail.operators.blocks import Blocks
 from fogtrail.operators.matching import match_patterns
-from fogtrail.operators.mining import Miner, mine
+from fogtrail.operators.mining import DEFAULT_MAX_LENGTH, Hopefuls, Miner
 from fogtrail.operators.recurrence import N_ELEMENTS
+from fogtrail.operators.scan import total_supports
 from fogtrail.operators.sequences import SequenceDatabase
-from fogtrail.operators.support import filter_frequent, score_blocks, sum_scores
-from fogtrail.scaling.distribution import join_side, map_batches, spread, top_per_group, union_all
+from fogtrail.operators.support import filter_frequent, score_blocks
+from fogtrail.scaling.distribution import join_side, map_batches, spread, top_per_group, total_bytes, totals, union_all
 from fogtrail.scaling.limits import Limits
 from fogtrail.scaling.scratch import materialize, materialize_with_totals
 
@@ -32,54 +33,94 @@ STATE = "prob double, waiting array<struct<until: array<bigint>, weight: double>
 
 def close_containment(database: SequenceDatabase, patterns: DataFrame, max_gaps: Sequence[int]) -> DataFrame:
     """Keys, ``pattern``, ``max_gap`` and the positive ``prob`` of at least one close occurrence."""
-    if min(max_gaps) < 1:
-        raise ValueError(f"a gap limit must be at least 1, got {min(max_gaps)}")
+    _check_gap(min(max_gaps))
     blocks, max_gaps = database.blocks, sorted(set(max_gaps))
-    task = partial(gaps.run_probabilities, max_gaps=max_gaps)
-    scores = match_patterns(blocks.only_whole(), patterns, task, SCORE).whole.drop("block")
+    n_bytes = totals(patterns, n_bytes=total_bytes(patterns.select("pattern"))).n_bytes
+    scores = _score_whole(blocks, patterns, max_gaps, n_bytes)
     if blocks.split is not None:
-        scores = scores.unionByName(_score_split(blocks.only_split().materialized(), patterns, max_gaps))
+        split = blocks.only_split() if database.is_stored else blocks.only_split().materialized()
+        scores = scores.unionByName(_score_split(split, patterns, max_gaps, n_bytes))
     return scores.where("prob > 0")
 
 
 def mine_close_patterns(
-    database: SequenceDatabase, min_support: Threshold | float, max_gap: int, max_length: int
+    database: SequenceDatabase,
+    min_support: Threshold | float,
+    max_gap: int,
+    max_length: int = DEFAULT_MAX_LENGTH,
+    *,
+    method: str = "scan",
+    allow_repeats: bool = False,
 ) -> DataFrame:
     """``pattern`` and ``support`` of the patterns that are frequent when only close occurrences count.
 
-    A close occurrence holds close occurrences of both parents, so each length grows from the patterns that
-    were frequent under the limit. Of their children, only those that are frequent without it are scored.
+    The exact probability is dear, so the search runs on upper bounds: its passes pair events only where they are
+    close, and otherwise cost what those of :func:`~fogtrail.operators.mining.mine` do, whose options apply. What
+    survives a few lengths is then scored exactly in one pass. A close occurrence holds close occurrences of both
+    parents, so the search goes on from the confirmed patterns alone, and none is lost.
     """
-    database, threshold = database.stored(), Threshold.of(min_support)
-    levels = [mine(database, threshold, 1).drop("length")]
-    while len(levels) < max_length and not levels[-1].isEmpty():
-        grown = dict(Miner(database, threshold, len(levels) + 1).levels(len(levels), levels[-1]))
-        unlimited = grown.get(len(levels) + 1, levels[-1].limit(0)).drop("length")
-        close = sum_scores(close_containment(database, unlimited.where(P.n_elements() > 1), [max_gap])).drop("n_sids")
-        frequent = filter_frequent(close, threshold.at(database.n_sequences), threshold.decimals)
-        levels.append(materialize(unlimited.where(P.n_elements() == 1).unionByName(frequent)))
+    _check_gap(max_gap)
+    miner = Miner(database, min_support, max_length, method=method, allow_repeats=allow_repeats, max_gap=max_gap)
+    threshold, levels, hopefuls = miner.threshold, [], miner.hopefuls()
+    while hopefuls is not None:
+        supports = _close_supports(miner.database.blocks, hopefuls, max_gap)
+        frequent = filter_frequent(supports, threshold.at(database.n_sequences), threshold.decimals)
+        frequent = frequent.withColumn("is_longest", P.length() == hopefuls.length)
+        frequent, (n_longest,) = materialize_with_totals(frequent, n_longest="count_if(is_longest)")
+        levels.append(frequent.drop("is_longest"))
+        if not n_longest or hopefuls.length == max_length:
+            break
+        hopefuls = miner.hopefuls(hopefuls.length, frequent.where("is_longest").drop("is_longest"))
     return union_all(levels)
 
 
-def _score_split(blocks: Blocks, patterns: DataFrame, max_gaps: list[int]) -> DataFrame:
+def _check_gap(max_gap: int) -> None:
+    if max_gap < 1:
+        raise ValueError(f"a gap limit must be at least 1, got {max_gap}")
+
+
+def _close_supports(blocks: Blocks, hopefuls: Hopefuls, max_gap: int) -> DataFrame:
+    """The exact supports. A single element has no gap, so what the search has counted for it stands."""
+    rows, has_gaps = hopefuls.rows, P.n_elements() > 1
+    scores = [_score_whole(blocks, rows.where(has_gaps), [max_gap], hopefuls.n_bytes)]
+    if blocks.split is not None:
+        unsettled = rows.where(has_gaps | (F.col("slack") > 0))
+        scores.append(_score_split(blocks.only_split(), unsettled, [max_gap], hopefuls.n_bytes))
+    counted = rows.where(~has_gaps).select("pattern", "support")
+    return total_supports(counted.union(union_all(scores).select("pattern", "prob")))
+
+
+def _in_blocks(blocks: Blocks, patterns: DataFrame, max_gaps: list[int], n_bytes: int) -> Blocks:
+    task = partial(gaps.run_probabilities, max_gaps=max_gaps)
+    return match_patterns(blocks, patterns, task, SCORE, n_bytes=n_bytes)
+
+
+def _score_whole(blocks: Blocks, patterns: DataFrame, max_gaps: list[int], n_bytes: int) -> DataFrame:
+    return _in_blocks(blocks.only_whole(), patterns, max_gaps, n_bytes).whole.drop("block")
+
+
+def _score_split(blocks: Blocks, patterns: DataFrame, max_gaps: list[int], n_bytes: int) -> DataFrame:
     """Score runs that span blocks.
 
-    Occurrences inside different blocks are independent, and in a long sequence they often make the pattern
-    certain already. The other runs fall into independent pieces, most of which lie within one cell of eids.
+    Occurrences inside different blocks are independent. A single element has no others, and in a long sequence
+    they often make a longer pattern certain already. The other runs fall into independent pieces, most of which
+    lie within one cell of eids.
     """
     run_keys = [*blocks.keys, "pattern"]
     keys = [*run_keys, "max_gap"]
-    inside = match_patterns(blocks, patterns, partial(gaps.run_probabilities, max_gaps=max_gaps), SCORE)
-    missed = materialize(inside.split.groupBy(*keys).agg(F.product(1 - F.col("prob")).alias("missed")))
-    is_certain = F.col("missed") < gaps.NEGLIGIBLE
-    certain = missed.where(is_certain).select(*keys, F.lit(1.0).alias("prob"))
-    undecided = join_side(missed.where(~is_certain).join(score_blocks(blocks, patterns), run_keys, "left_semi"))
+    inside = _in_blocks(blocks, patterns, max_gaps, n_bytes).split.groupBy(*keys).agg(at_least_one().alias("prob"))
+    inside = inside.withColumn("is_decided", (F.col("prob") >= 1) | (P.n_elements() == 1))
+    inside, (n_open,) = materialize_with_totals(inside, n_open="count_if(NOT is_decided)")
+    decided, undecided = inside.where("is_decided").select(*keys, "prob"), inside.where("NOT is_decided").select(*keys)
+    if not n_open:
+        return decided
+    undecided = join_side(undecided.join(score_blocks(blocks, undecided), run_keys, "left_semi"))
     if undecided.isEmpty():
-        return certain
+        return decided
     cells = _cells(match_patterns(blocks, undecided).split.join(undecided, run_keys), keys)
     pieces = [cells, _follow(_crossing_pieces(cells, keys), [*keys, "piece"])]
     combined = union_all(part.select(*keys, "prob") for part in pieces).groupBy(*keys).agg(at_least_one().alias("prob"))
-    return certain.unionByName(combined)
+    return decided.unionByName(combined)
 
 
 def _cells(runs: DataFrame, keys: list[str]) -> DataFrame:

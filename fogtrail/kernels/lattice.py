@@ -23,11 +23,13 @@ class Lattice(NamedTuple):
     ``codes[k - 1]`` lists the patterns of ``k`` items in ascending order. An item's code is its position
     in ``items``. A longer pattern's code packs the positions of its two parents and ``later``, which is 1
     if its first separator is a pipe. ``has_all_pairs`` promises that no pair outside it is worth extending.
+    With ``max_gap``, a member starts only where its elements can follow each other within that many eids.
     """
 
     items: pa.Array
     codes: list[np.ndarray]
     has_all_pairs: bool = False
+    max_gap: int | None = None
 
     def offset(self, length: int) -> int:
         """The number of members that are shorter than ``length``."""

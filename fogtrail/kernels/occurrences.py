@@ -25,6 +25,10 @@ class Occurrences:
     """Lists of the events at which a pattern can start in a block, earliest first.
 
     ``block`` and ``code`` describe each list, ``bounds`` delimits them, and the rest describe each start.
+
+    Under a gap limit a start has a ``horizon``, the last event that is close enough to continue it. Lists then
+    hold just the starts of close occurrences. Their probabilities allow any chain of such starts, however far
+    apart, and so are upper bounds.
     """
 
     block: np.ndarray
@@ -34,6 +38,7 @@ class Occurrences:
     prob: np.ndarray
     rest_prob: np.ndarray
     suffix_prob: np.ndarray
+    horizon: np.ndarray | None = None
 
     @classmethod
     def folded(cls, block, code, bounds, event, prob, rest_prob, beyond: np.ndarray | float = 0.0) -> Occurrences:
@@ -44,7 +49,8 @@ class Occurrences:
 
     @classmethod
     def concatenate(cls, parts: list[Occurrences]) -> Occurrences:
-        joined = cls(*(np.concatenate([getattr(part, field.name) for part in parts]) for field in fields(cls)))
+        columns = ([getattr(part, field.name) for part in parts] for field in fields(cls))
+        joined = cls(*(None if column[0] is None else np.concatenate(column) for column in columns))
         return replace(joined, bounds=np.cumsum(np.concatenate([[0], *(np.diff(part.bounds) for part in parts)])))
 
     def probabilities(self) -> np.ndarray:
@@ -140,6 +146,8 @@ class Parents:
         behind = np.flatnonzero(self.start_keys[at] < sought)
         at[behind] = np.searchsorted(self.start_keys, sought[behind])
         fits = (at < lists.bounds[right + 1][pair]) & ((is_later == 1) | (self.start_keys[at] == sought))
+        if lists.horizon is not None:
+            fits &= self.start_keys[at] <= (right * self.stride)[pair] + lists.horizon[start]
         rest_prob = np.where(
             fits, self.continuations[2 * at + is_later], 0.0 if rest_beyond is None else (rest_beyond * gap)[pair]
         )
@@ -147,9 +155,10 @@ class Parents:
         start, bounds = start[keep], bounds_of(pair[keep])
         pair = pair[keep[bounds[:-1]]]
         beyond = 0.0 if child_beyond is None else child_beyond[pair]
-        return Occurrences.folded(
+        children = Occurrences.folded(
             lists.block[left[pair]], code[pair], bounds, lists.event[start], lists.prob[start], rest_prob[keep], beyond
         )
+        return children if lists.horizon is None else replace(children, horizon=lists.horizon[start])
 
 
 def item_lattice(events: pa.ListArray) -> Lattice:
@@ -171,7 +180,19 @@ def by_length(
     block, code = np.divmod(key[order[bounds[:-1]]], n_items)
     prob = flat.field("prob").to_numpy()[event]
     later = 0.0 if beyond is None else beyond[block, code]
-    return onward(Occurrences.folded(block, code, bounds, event, prob, np.ones(len(event)), later), 1, lattice, beyond)
+    found = Occurrences.folded(block, code, bounds, event, prob, np.ones(len(event)), later)
+    if lattice.max_gap:
+        found = replace(found, horizon=horizons(events, lattice.max_gap)[event])
+    return onward(found, 1, lattice, beyond)
+
+
+def horizons(events: pa.ListArray, max_gap: int) -> np.ndarray:
+    """For each of the flattened ``events``, the last one of its block whose eid is at most ``max_gap`` higher."""
+    eid, block = events.flatten().field("eid").to_numpy(), owners(events)
+    eids, rank = np.unique(eid, return_inverse=True)
+    farthest = np.minimum(eids, np.iinfo(np.int64).max - max_gap) + max_gap
+    last_rank = np.searchsorted(eids, farthest, side="right")[rank] - 1
+    return np.searchsorted(block * len(eids) + rank, block * len(eids) + last_rank, side="right") - 1
 
 
 def onward(

@@ -28,7 +28,7 @@ from fogtrail.kernels.segments import (
 LEVEL_STARTS = 1 << 24
 SUMMED_TERMS = 1 << 21
 
-PROJECTED = ["member", "n_starts", "event", "prob", "rest_prob"]
+PROJECTED = {"member": "int", "n_starts": "int", "event": "int", "prob": "double", "rest_prob": "double"}
 
 # Portions of rows without their content, each with the lists that they hold of the lattice's longest patterns.
 Longest = Iterator[tuple[pa.RecordBatch, Occurrences]]
@@ -47,6 +47,11 @@ def read_events(batches: Batches, lattice: Lattice) -> Longest:
         yield from _longest(batch.drop_columns(["events"]), by_length(batch["events"], lattice), lattice)
 
 
+def projected(lattice: Lattice) -> dict[str, str]:
+    """The list columns of a projection, each with the SQL type of its values."""
+    return PROJECTED | {"horizon": "int"} if lattice.max_gap else PROJECTED
+
+
 def read_projection(batches: Batches, lattice: Lattice, length: int, places: np.ndarray) -> Longest:
     """Go on from what :func:`project` wrote at ``length``. A member's entry in ``places`` is negative if it is out."""
     fan_out = lattice.fan_out(length)
@@ -60,7 +65,9 @@ def read_projection(batches: Batches, lattice: Lattice, length: int, places: np.
             bounds = np.append(0, np.cumsum(n_starts[kept]))
             rest = rest_prob[start] if length > 1 else np.ones(len(start))
             found = Occurrences.folded(block, code, bounds, event[start].astype(np.int64), prob[start], rest)
-            yield from _longest(rows.drop_columns(PROJECTED), onward(found, length, lattice), lattice)
+            if lattice.max_gap:
+                found = replace(found, horizon=rows["horizon"].flatten().to_numpy()[start])
+            yield from _longest(rows.drop_columns(list(projected(lattice))), onward(found, length, lattice), lattice)
 
 
 def project(batches: Batches, lattice: Lattice, read: Callable = read_events) -> Batches:
@@ -69,14 +76,17 @@ def project(batches: Batches, lattice: Lattice, read: Callable = read_events) ->
         firsts = bounds_of(found.block)
         per_list, per_start = np.diff(firsts), np.diff(found.bounds[firsts])
         n_rest = per_start * (len(lattice.codes) > 1)
-        lists = (
+        lists = [
             nest(np.searchsorted(lattice.codes[-1], found.code).astype(np.int32), per_list),
             nest(np.diff(found.bounds).astype(np.int32), per_list),
             nest(found.event.astype(np.int32), per_start),
             nest(found.prob, per_start),
             nest(found.rest_prob[: n_rest.sum()], n_rest),
-        )
-        yield with_columns(groups.take(found.block[firsts[:-1]]), **dict(zip(PROJECTED, lists))).filter(per_start > 1)
+        ]
+        if lattice.max_gap:
+            lists.append(nest(found.horizon.astype(np.int32), per_start))
+        columns = dict(zip(projected(lattice), lists))
+        yield with_columns(groups.take(found.block[firsts[:-1]]), **columns).filter(per_start > 1)
 
 
 def extension_supports(

@@ -43,6 +43,7 @@ def match_patterns(
     then: Callable[[Batches], Batches] = iter,
     added: str = RUN,
     has_past: bool = False,
+    n_bytes: int | None = None,
 ) -> Blocks:
     """Runs of every normal-form ``pattern`` in the sequences that might contain it.
 
@@ -52,8 +53,9 @@ def match_patterns(
     Args:
         then: A task that replaces ``steps`` by the DDL columns ``added``, where the runs are found.
         has_past: Whether the sequences continue earlier events, so that any part of a pattern matters in all.
+        n_bytes: A bound on the size of the patterns, if one is known. Otherwise they are measured.
     """
-    names = small_patterns(patterns)
+    names = small_patterns(patterns, n_bytes)
     elements = [element for name in names or () for element in name.split("|")]
     built = names is not None and build_lattice(elements, Limits.of(patterns.sparkSession).broadcast_bytes)
 

@@ -15,6 +15,7 @@ from __future__ import annotations
 import itertools
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, replace
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -50,6 +51,9 @@ SPELLED_CANDIDATES = 10_000_000
 # The index method therefore stores its lists only once they are this many lengths ahead of the stored ones.
 LENGTHS_PER_STORE = 2
 
+# Upper bounds loosen with every length, so only this many are grown from them before exact supports are needed.
+LENGTHS_ON_BOUNDS = 3
+
 
 def mine(
     database: SequenceDatabase,
@@ -121,11 +125,22 @@ class _Found:
         return self.rows.where(f"length = {self.length}").select("pattern")
 
 
+class Hopefuls(NamedTuple):
+    """Patterns up to some ``length``, as ``rows`` whose ``support`` and ``slack`` together reach their ``bar``."""
+
+    rows: DataFrame
+    length: int
+    n_bytes: int
+
+
 class Miner:
     """One mining run; see :func:`mine` for the arguments.
 
     While it runs, a row carries the ``support`` counted so far, the ``slack`` that long sequences may
     still add, and the ``bar`` that it has to reach.
+
+    With ``max_gap``, passes discard the starts that have no continuation within that many eids. The support of a
+    pattern of several elements is then an upper bound on that of its close occurrences; see :meth:`hopefuls`.
     """
 
     def __init__(
@@ -137,9 +152,10 @@ class Miner:
         method: str = "scan",
         allow_repeats: bool = False,
         by: Sequence[str] = (),
+        max_gap: int | None = None,
     ) -> None:
         check_options(method, max_length)
-        self.threshold = Threshold.of(min_support)
+        self.threshold, self.max_gap = Threshold.of(min_support), max_gap
         self.max_length, self.method, self.allow_repeats, self.by = max_length, method, allow_repeats, list(by)
         self._index: OccurrenceIndex | None = None
         self._n_candidates, self._has_slack, self._has_all_pairs = 0.0, True, False
@@ -168,6 +184,17 @@ class Miner:
                 yield length, self._result(found.rows).where(F.col("length") == length)
             done = found.length
 
+    def hopefuls(self, done: int = 0, last_level: DataFrame | None = None) -> Hopefuls | None:
+        """All that may be frequent at the next few lengths after ``done``, for a caller that scores it itself.
+
+        ``last_level`` holds the patterns of length ``done`` that the caller has confirmed. None if they have no child.
+        """
+        found = _Found.of(self._with_bars(last_level), done) if done else None
+        until = min(done + (1 if self._follows_split else LENGTHS_ON_BOUNDS), self.max_length)
+        if not (passes := list(self._passes(found, until, exact=False))):
+            return None
+        return Hopefuls(union_all(found.rows for found in passes), until, sum(found.n_bytes for found in passes))
+
     def _passes(self, found: _Found | None, last_length: int, exact: bool) -> Iterator[_Found]:
         """Go on from ``found``, one pass over the data at a time. With ``exact``, no pass leaves any slack."""
         while found is None or (found.n_longest and found.length < last_length):
@@ -219,7 +246,9 @@ class Miner:
         n_lengths, is_last = self._plan_pass(scan, done, last_length)
         if not n_lengths:
             return None, done
-        scan = replace(scan, lattice=scan.lattice._replace(has_all_pairs=self._has_all_pairs))
+        # Under a gap limit, the outer items of a frequent triple need not be a frequent pair.
+        has_all_pairs = self._has_all_pairs and not self.max_gap
+        scan = replace(scan, lattice=scan.lattice._replace(has_all_pairs=has_all_pairs, max_gap=self.max_gap))
         wanted, stored = done if self.method == "index" else 1, self._projection.length
         if not is_last and (not stored or wanted - stored >= LENGTHS_PER_STORE):
             self._projection = self._projection.onto(scan, wanted)

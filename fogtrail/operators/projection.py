@@ -21,15 +21,14 @@ from fogtrail.operators.scan import SUPPORT, PatternScan, total_supports
 from fogtrail.scaling.distribution import map_batches, spread
 from fogtrail.scaling.scratch import materialize
 
-LISTS = "member array<int>, n_starts array<int>, event array<int>, prob array<double>, rest_prob array<double>"
-
 
 @dataclass(frozen=True)
 class Projection:
     """One row per sequence, with the occurrence lists of some ``patterns`` of one ``length`` laid end to end.
 
     Per list, a row has its ``member``, a position in ``patterns``, and its ``n_starts``. Per start it has the rank
-    of its ``event``, its ``prob`` and, beyond length 1, its ``rest_prob``. At length 0 it still has its ``events``.
+    of its ``event``, its ``prob`` and, beyond length 1, its ``rest_prob``. A gap limit adds its ``horizon``.
+    At length 0 a row still has its ``events``.
 
     Attributes:
         by: The only key columns that are kept. Supports are summed within their groups.
@@ -42,9 +41,10 @@ class Projection:
 
     def onto(self, scan: PatternScan, length: int) -> Projection:
         """The checkpointed projection onto the scan's patterns, or their ancestors, of ``length`` items."""
-        lattice = Lattice(scan.lattice.items, scan.lattice.codes[:length])
+        lattice = scan.lattice._replace(codes=scan.lattice.codes[:length])
         patterns = list(scan.number)[lattice.offset(length) : lattice.offset(length + 1)]
-        return Projection(materialize(self._run(scans.project, scan, LISTS, lattice)), self.by, length, patterns)
+        lists = ", ".join(f"{name} array<{kind}>" for name, kind in scans.projected(lattice).items())
+        return Projection(materialize(self._run(scans.project, scan, lists, lattice)), self.by, length, patterns)
 
     def extension_supports(self, scan: PatternScan, last_length: int, allow_repeats: bool) -> DataFrame:
         """The supports of what descends from the scan's longest patterns, up to ``last_length``."""
@@ -69,4 +69,4 @@ class Projection:
             return map_batches(self.rows, self.by, ["events"], task, added)
         members = np.array([scan.number.get(pattern, -1) for pattern in self.patterns], np.int32)
         read = partial(scans.read_projection, length=self.length, places=members - scan.lattice.offset(self.length))
-        return map_batches(self.rows, self.by, scans.PROJECTED, partial(task, read=read), added)
+        return map_batches(self.rows, self.by, list(scans.projected(scan.lattice)), partial(task, read=read), added)
