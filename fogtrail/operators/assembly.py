@@ -74,6 +74,11 @@ class Census:
         rejected = None if accept is None else counted.where(f"NOT {is_sequence}").select("rejected.row.*")
         return cls(tuple(keys), sizes, total, rejected)
 
+    @property
+    def reads_twice(self) -> bool:
+        """Whether both plans of :meth:`lay_out` read the input. Long sequences with sparse eids are stored at once."""
+        return self.total.n_split > 0 and self._fixed_cuts()[0] is not None
+
     def lay_out(self, rows: DataFrame, to_events: Change) -> Blocks:
         """The blocks as a plan that writes nothing. Its two kinds of rows each read the input for themselves."""
         keys, total, split, n_blocks = list(self.keys), self.total, None, 1

@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -32,6 +33,7 @@ class SequenceDatabase:
         n_sequences: The number of sequences, all of which have events.
         n_split: How many of them are held in several blocks.
         is_stored: Whether ``blocks`` can be read again without computing them again.
+        build_stored: A cheaper way to stored blocks than to checkpoint the plans of ``blocks``, if there is one.
     """
 
     blocks: Blocks
@@ -39,16 +41,19 @@ class SequenceDatabase:
     n_sequences: int
     n_split: int
     is_stored: bool = False
+    build_stored: Callable[[], Blocks] | None = None
 
     @classmethod
     def from_rows(cls, rows: DataFrame, keys: Sequence[str] = ("sid",)) -> SequenceDatabase:
         """Build from rows of keys, ``eid``, ``item`` and ``prob``, in any order and with repeats.
 
-        Nulls, items that a pattern cannot spell and probabilities outside [0, 1] are an error.
+        Nulls, items that a pattern cannot spell and probabilities outside [0, 1] are an error. ``rows`` is
+        scanned here to be counted, and :meth:`stored` scans it once more.
         """
         rows = _typed(rows, keys, "item")
         census = Census.take(rows, keys, "1", is_item_sql("item"))
-        return cls._of(census.lay_out(rows, lambda part: merge_events(part, keys)), census)
+        database = cls._of(census.lay_out(rows, lambda part: merge_events(part, keys)), census)
+        return replace(database, build_stored=partial(census.lay_out_stored, rows)) if census.reads_twice else database
 
     @classmethod
     def sift(cls, rows: DataFrame, accept: str, keys: Sequence[str] = ("sid",)) -> tuple[SequenceDatabase, DataFrame]:
@@ -118,7 +123,10 @@ class SequenceDatabase:
 
     def stored(self) -> SequenceDatabase:
         """The same database, checkpointed for jobs that read it more than once."""
-        return self if self.is_stored else replace(self, blocks=self.blocks.materialized(), is_stored=True)
+        if self.is_stored:
+            return self
+        build = self.build_stored or self.blocks.materialized
+        return replace(self, blocks=build(), is_stored=True, build_stored=None)
 
     def where(self, condition: Column | str) -> SequenceDatabase:
         """The sequences whose key columns satisfy ``condition``."""
@@ -139,7 +147,7 @@ class SequenceDatabase:
             return split.join(broadcast_if_small(sizes.where("is_split").select(*self.keys, name)), list(self.keys))
 
         sizes = materialize(add(self.sizes))
-        return replace(self, blocks=self.blocks.map_each(add, add_to_split, name), sizes=sizes, is_stored=False)
+        return SequenceDatabase(self.blocks.map_each(add, add_to_split, name), sizes, self.n_sequences, self.n_split)
 
     def events(self) -> DataFrame:
         """One row per event: keys, ``eid``, ``items`` and ``prob``."""

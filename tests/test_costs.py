@@ -91,6 +91,17 @@ def test_ingesting_scans_the_table_twice(spark, odd_dir, expected, limits, tmp_p
     assert spark.read.parquet(f"{tmp_path}/quarantine").count() == n_rows - len(expected.rows)
 
 
+def test_storing_a_database_scans_its_rows_twice_and_keeps_added_keys(spark, limits):
+    sequences = samples.parse_sequences(";".join(f"{eid}:a,b" for eid in range(12)), "1:a;2:b", "4:c")
+    table, n_read = counting(samples.item_rows(spark, sequences))
+    with limits(whole_rows=10, block_events=4):
+        database = SequenceDatabase.from_rows(table)
+        assert_rows(database.stored().numbered_events(), numbered(sequences))
+        assert database.n_split == 1 and n_read.value == 2 * 27
+        keyed = database.with_key("is_first", "sid = 0", database.sizes.select("sid")).stored()
+        assert_rows(keyed.events().groupBy("is_first").count(), [(True, 12), (False, 3)])
+
+
 @pytest.mark.parametrize("eids", EIDS.values(), ids=EIDS)
 def test_sifting_bounds_blocks_and_hands_back_every_rejected_row_unchanged(spark, limits, eids):
     good = [(1, eid, item, prob) for eid in eids for item, prob in (("a", 0.5), ("b", 0.25))] + [(2, 1, "b", 0.25)]
