@@ -18,7 +18,7 @@ from fogtrail.functions.evaluation import double
 from fogtrail.jobs.event_stores import EventStore
 from fogtrail.operators.folds import VECTOR
 from fogtrail.operators.scan import PatternScan
-from fogtrail.operators.sequences import SequenceDatabase, merge_events
+from fogtrail.operators.sequences import SequenceDatabase
 from fogtrail.operators.support import containment
 from fogtrail.scaling.distribution import (
     ROW_OVERHEAD_BYTES,
@@ -47,17 +47,23 @@ class WatchedProgress:
         watched = checksum(patterns.select("pattern").distinct())
         pin_parameters(spark, path, patterns=watched, has_vectors=self._scan is not None)
 
-    def advance(self, version: int, rows: DataFrame, derive: Callable[[Continued | Rescored], None]) -> None:
-        """Take in the usable item ``rows`` that the store has merged as ``version``. This can be replayed.
+    def change(self, version: int, rows: DataFrame) -> Change:
+        """What the usable item ``rows`` of ``version`` do to their sequences.
 
-        ``derive`` is told what they have changed, and runs while the new vectors are written.
+        This writes no table and reads only earlier versions, so it can run while the store merges the same rows.
+        The result must not be used before that merge is done.
         """
         if self._scan is None:
-            derive(Rescored(self.store, version, distinct_keys(rows, ["sid"]), self.patterns))
+            return Rescored(self.store, version, distinct_keys(rows, ["sid"]), self.patterns)
+        return self._continue(version, rows.select("sid", "eid", "item", "prob"))
+
+    def commit(self, version: int, change: Change, derive: Callable[[], None]) -> None:
+        """Store the new vectors while ``derive`` writes what follows from the change. This can be replayed."""
+        if isinstance(change, Rescored):
+            derive()
             return
-        change = self._continue(version, rows)
         vectors = change.steps.select("sid", "last_eid", "held")
-        concurrently(rows.sparkSession, lambda: self.table.upsert(version, vectors), lambda: derive(change))
+        concurrently(vectors.sparkSession, lambda: self.table.upsert(version, vectors), derive)
 
     def _continue(self, version: int, rows: DataFrame) -> Continued:
         spans = join_side(rows.groupBy("sid").agg(F.min("eid").alias("first_new"), F.max("eid").alias("last_new")))
@@ -68,12 +74,11 @@ class WatchedProgress:
             f"coalesce(held, {NOTHING_HELD}) AS before",
         )
         touched, (n_late,) = materialize_with_totals(touched, n_late="count_if(is_late)")
-        events = merge_events(rows)
         if n_late:
             late = broadcast_if_small(touched.where("is_late").select("sid"), 2 * ROW_OVERHEAD_BYTES * n_late)
-            history = self.store.events(version + 1, late).select(events.columns)
-            events = merge_events(rows.join(late, "sid", "left_anti")).union(history)
-        database = SequenceDatabase.from_events(materialize(events))
+            history = self.store.events(version, late).selectExpr("sid", "eid", "explode(items) AS item", "prob")
+            rows = rows.union(materialize(history))
+        database = SequenceDatabase.from_rows(rows).stored()
         touched = touched.withColumn("entering", F.expr(f"IF(is_late, {NOTHING_HELD}, before)"))
         steps = materialize(self._scan.continued(touched, database.blocks))
         return Continued(steps, database, self._scan, self.patterns)
@@ -125,3 +130,6 @@ class Rescored:
 
     def _history(self, before: int) -> SequenceDatabase:
         return SequenceDatabase.from_events(materialize(self.store.events(before, self.touched)))
+
+
+Change = Continued | Rescored

@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+from typing import Any
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fogtrail.functions.probability import DEFAULT_MIN_SUPPORT, Threshold
 from fogtrail.jobs.event_stores import EventStore
 from fogtrail.jobs.maintenance import RunningSupport
-from fogtrail.jobs.progress import WatchedProgress
+from fogtrail.jobs.progress import Change, WatchedProgress
 from fogtrail.operators.mining import mine
 from fogtrail.operators.observations import unusable, usable
 from fogtrail.operators.sequences import SequenceDatabase
@@ -25,8 +27,8 @@ from fogtrail.streaming.feeds import StreamJob
 class EventTable(StreamJob):
     """Upserts usable rows into an event ``store`` and logs the others in a ``quarantine``.
 
-    Subclasses derive a result in :meth:`refresh`. They may split the rows by a ``period``: the name of a
-    date column and the SQL that computes it. Rows without such a date are skipped.
+    Subclasses derive a result in :meth:`prepare` and :meth:`refresh`. They may split the rows by a ``period``:
+    the name of a date column and the SQL that computes it. Rows without such a date are skipped.
     """
 
     def __init__(self, spark: SparkSession, path: str, period: tuple[str, str] | None = None) -> None:
@@ -40,15 +42,19 @@ class EventTable(StreamJob):
         if self.period:
             name, sql = self.period
             rows = rows.withColumn(name, F.expr(sql)).dropna(subset=name)
-        concurrently(
+        prepared, *_ = concurrently(
             self.spark,
+            lambda: self.prepare(rows, batch_no),
             lambda: self.store.merge(batch_no, rows),
             lambda: self.quarantine.replace(batch_no, unusable(batch)),
         )
-        self.refresh(rows, batch_no)
+        self.refresh(prepared, batch_no)
+
+    def prepare(self, rows: DataFrame, batch_no: int) -> Any:
+        """Work that runs while the store merges the usable ``rows``. It may read earlier versions, but not write."""
 
-    def refresh(self, rows: DataFrame, batch_no: int) -> None:
-        """Called once the batch's usable ``rows`` are in the store."""
+    def refresh(self, prepared: Any, batch_no: int) -> None:
+        """Called with the result of :meth:`prepare` once the batch is in the store."""
 
     def result(self) -> DataFrame:
         return self.store.events().selectExpr("sid", "eid", "array_join(items, ',') AS itemset", "prob", "n_rows")
@@ -62,9 +68,11 @@ class DailyItemSupport(EventTable):
         self.min_support = min_support
         self.supports = RunningSupport(spark, f"{path}/supports", "observed_on")
 
-    def refresh(self, rows: DataFrame, batch_no: int) -> None:
+    def prepare(self, rows: DataFrame, batch_no: int) -> DataFrame:
+        return distinct_keys(rows, self.store.keys)
+
+    def refresh(self, touched: DataFrame, batch_no: int) -> None:
         keys = self.store.keys
-        touched = distinct_keys(rows, keys)
         old, new = (item_scores(self.store.events(before, touched), keys) for before in (batch_no, batch_no + 1))
         self.supports.update(batch_no, old, new)
 
@@ -81,8 +89,11 @@ class WatchlistSupport(EventTable):
         self.progress = WatchedProgress(spark, f"{path}/scores", self.store, watchlist.patterns)
         self.supports = RunningSupport(spark, f"{path}/supports")
 
-    def refresh(self, rows: DataFrame, batch_no: int) -> None:
-        self.progress.advance(batch_no, rows, lambda change: self.supports.update(batch_no, *change.scores()))
+    def prepare(self, rows: DataFrame, batch_no: int) -> Change:
+        return self.progress.change(batch_no, rows)
+
+    def refresh(self, change: Change, batch_no: int) -> None:
+        self.progress.commit(batch_no, change, lambda: self.supports.update(batch_no, *change.scores()))
 
     def result(self) -> DataFrame:
         return self.watchlist.label_all(self.supports.table.read())
@@ -102,8 +113,11 @@ class PatternAlerts(EventTable):
         self.progress = WatchedProgress(spark, f"{path}/scores", self.store, watchlist.patterns)
         pin_parameters(spark, self.alerts.path, level=level)
 
-    def refresh(self, rows: DataFrame, batch_no: int) -> None:
-        self.progress.advance(batch_no, rows, lambda change: self.alerts.upsert(batch_no, change.alerts(self.level)))
+    def prepare(self, rows: DataFrame, batch_no: int) -> Change:
+        return self.progress.change(batch_no, rows)
+
+    def refresh(self, change: Change, batch_no: int) -> None:
+        self.progress.commit(batch_no, change, lambda: self.alerts.upsert(batch_no, change.alerts(self.level)))
 
     def result(self) -> DataFrame:
         return self.watchlist.label(self.alerts.read())
@@ -125,12 +139,13 @@ class SlidingPatterns(EventTable):
         self.patterns = VersionedTable(spark, f"{path}/patterns", schema, key, period="window_start")
         pin_parameters(spark, self.patterns.path, threshold=self.threshold, max_length=max_length, weeks=weeks)
 
-    def refresh(self, rows: DataFrame, batch_no: int) -> None:
-        window_start = F.explode(F.array(*(F.date_sub("week_start", 7 * back) for back in range(self.weeks))))
-        windows = distinct_keys(rows.withColumn("window_start", window_start), ["window_start"])
+    def prepare(self, rows: DataFrame, batch_no: int) -> DataFrame:
+        return distinct_keys(self._in_windows(rows), ["window_start"])
+
+    def refresh(self, windows: DataFrame, batch_no: int) -> None:
         weeks = f"explode(sequence(window_start, window_start + {7 * self.weeks - 1}, INTERVAL 7 DAYS)) AS week_start"
         needed = distinct_keys(windows.selectExpr(weeks), ["week_start"])
-        events = self.store.events(batch_no + 1, needed).withColumn("window_start", window_start)
+        events = self._in_windows(self.store.events(batch_no + 1, needed))
         events = materialize(
             events.join(windows, "window_start", "left_semi").select("window_start", "sid", "eid", "items", "prob")
         )
@@ -140,3 +155,7 @@ class SlidingPatterns(EventTable):
 
     def result(self) -> DataFrame:
         return self.patterns.read()
+
+    def _in_windows(self, rows: DataFrame) -> DataFrame:
+        starts = (F.date_sub("week_start", 7 * back) for back in range(self.weeks))
+        return rows.withColumn("window_start", F.explode(F.array(*starts)))
