@@ -61,6 +61,20 @@ class QualityModel:
         weights, bias = fit_calibrated(features, sample["label"].to_numpy(), counts, training)
         return cls(np.flatnonzero(weights).astype(np.int32), weights[weights != 0], bias)
 
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> QualityModel:
+        """Read a model that :meth:`save` wrote. One that hashed into another number of features is refused."""
+        stored = spark.read.parquet(path).where(F.col("n_features") == N_FEATURES).limit(2).toArrow()
+        if len(stored) != 1:
+            raise ValueError(f"{path} does not hold one model over {N_FEATURES} features")
+        features, weights = (stored[name][0].values.to_numpy() for name in ("features", "weights"))
+        return cls(features, weights, stored["bias"][0].as_py())
+
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Store the model as one Parquet row in a new folder, so that later deliveries are scored on the same scale."""
+        row = {"n_features": N_FEATURES, "features": self.features, "weights": self.weights, "bias": float(self.bias)}
+        spark.createDataFrame(pa.Table.from_pylist([row])).write.parquet(path)
+
     def probability(self, text: Column | str = "text") -> Column:
         """How likely the whole text is good. A null text is scored as an empty one, which has the bias alone."""
         shared, bias = per_worker(SparkSession.active(), (self.features, self.weights), _dense), self.bias

@@ -9,6 +9,7 @@ from collections import Counter
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.errors import AnalysisException
 
 from fogtrail.llm import quality
 from fogtrail.llm.frames import map_texts
@@ -138,3 +139,22 @@ def test_without_two_classes_every_text_gets_the_smoothed_share(spark, marks, sc
     rows = mixed(range(8)) + ODD_ROWS
     model = QualityModel.fit(documents(spark, rows), labels(spark, marks))
     assert all(value == pytest.approx(score) for value in scores(model, spark, rows).values())
+
+
+def test_a_stored_model_scores_as_before_and_is_never_overwritten(spark, tmp_path):
+    marks = labels(spark, ((i, int(i % 4 > 0)) for i in range(40)))
+    model = QualityModel.fit(documents(spark, mixed(range(40))), marks)
+    model.save(spark, f"{tmp_path}/model")
+    later = mixed(range(40, 48)) + ODD_ROWS
+    assert scores(QualityModel.load(spark, f"{tmp_path}/model"), spark, later) == scores(model, spark, later)
+    with pytest.raises(AnalysisException, match="already exists"):
+        model.save(spark, f"{tmp_path}/model")
+
+
+def test_a_model_without_weights_is_stored_and_one_of_other_features_refused(spark, tmp_path):
+    QualityModel(np.zeros(0, np.int32), np.zeros(0), 0.0).save(spark, f"{tmp_path}/flat")
+    assert set(scores(QualityModel.load(spark, f"{tmp_path}/flat"), spark, mixed(range(4))).values()) == {0.5}
+    other = spark.read.parquet(f"{tmp_path}/flat").selectExpr("16 AS n_features", "features", "weights", "bias")
+    other.write.parquet(f"{tmp_path}/other")
+    with pytest.raises(ValueError, match="features"):
+        QualityModel.load(spark, f"{tmp_path}/other")
