@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -9,11 +10,13 @@ from pyspark.sql import functions as F
 
 from fogtrail.analysis.successions import direct_successions, latest_items
 from fogtrail.functions.evaluation import double
+from fogtrail.kernels.votes import VOTE_DECIMALS, leading_votes
 from fogtrail.operators.blocks import Blocks
 from fogtrail.operators.folds import SqlFold
 from fogtrail.operators.sequences import SequenceDatabase, events_with
-from fogtrail.scaling.distribution import broadcast_if_small, top_per_group
-from fogtrail.scaling.scratch import materialize
+from fogtrail.scaling.distribution import join_side, spread, top_per_group, with_rank
+from fogtrail.scaling.limits import Limits
+from fogtrail.scaling.scratch import materialize, materialize_with_totals
 
 # Rates are shrunk by this many idle chances, so that the successors of a rare item get small votes.
 IDLE_CHANCES = 10
@@ -21,6 +24,9 @@ IDLE_CHANCES = 10
 # Each event shields the earlier ones with this share of its probability, so older items count for less.
 RECENCY = 0.6
 
+# The fewest and the most entries on either side of a tile of histories and successors.
+TILE_ENTRIES = 50_000, 2_000_000
+
 
 @dataclass(frozen=True)
 class NextItemModel:
@@ -51,19 +57,51 @@ class NextItemModel:
         keys = list(histories.keys)
         faded = events_with(prob=f"e.prob * {double(RECENCY)}")
         recent = latest_items(histories.select("* EXCEPT (events)", f"{faded} AS events"))
-        votes = recent.withColumnRenamed("item", "from_item").join(broadcast_if_small(self.successors), "from_item")
         fallback = histories.rows().select(*keys).distinct().select(
             *keys, F.posexplode(F.lit(self.common).cast("array<string>")).alias("rank", "item")
         )
         tally = (
-            votes.selectExpr(*keys, "item", "weight * rate AS vote")
+            self._leading_votes(recent, keys)
             .unionByName(fallback, allowMissingColumns=True)
             .groupBy(*keys, "item")
-            .agg(F.expr("round(coalesce(sum(vote), 0), 9) AS vote"), F.expr("min(rank) AS rank"))
+            .agg(F.expr(f"round(coalesce(sum(vote), 0), {VOTE_DECIMALS}) AS vote"), F.expr("min(rank) AS rank"))
         )
         best = top_per_group(tally, keys, [F.desc("vote"), F.asc_nulls_last("rank"), "item"], len(self.common))
         return best.select(*keys, "place", "item")
 
+    def _leading_votes(self, recent: DataFrame, keys: list[str]) -> DataFrame:
+        """Keys, ``item`` and ``vote``, the sum of weight times rate, for the items that can still win a place.
+
+        A history votes for nearly every item, which is far too much to shuffle. Groups of histories therefore meet
+        groups of successors in tiles. Each vote is complete within one tile, so only a tile's leaders leave it.
+        """
+        spark, n_places, tile = recent.sparkSession, len(self.common), ["tile_row", "tile_column"]
+        items = self.successors.selectExpr("explode(array(from_item, item)) AS item").distinct()
+        rank = F.nullif(F.array_position(F.lit(self.common).cast("array<string>"), F.col("item")), F.lit(0))
+        ranked = with_rank(items.withColumn("rank", rank), [F.asc_nulls_last("rank"), "item"], "code")
+        codes = join_side(ranked.drop("rank"))
+        held = recent.join(codes, "item").groupBy(*keys).agg(F.expr("collect_list((code, weight)) AS entries"))
+        held, (n_held,) = materialize_with_totals(held, n="coalesce(sum(size(entries)), 0)")
+
+        n_pairs, (fewest, most) = self.successors.count(), TILE_ENTRIES
+        one_per_core = math.isqrt(n_held * n_pairs // spark.sparkContext.defaultParallelism)
+        side = min(max(one_per_core, fewest), most, Limits.of(spark).task_rows)
+        n_rows, n_columns = n_held // side + 1, n_pairs // side + 1
+        pairs = self.successors.join(codes.toDF("from_item", "source"), "from_item").join(codes, "item")
+        pairs = pairs.withColumn("tile_column", F.col("code") % n_columns)
+        lists = pairs.groupBy("tile_column", "source").agg(F.expr("collect_list((code, rate)) AS entries"))
+        lists = lists.selectExpr("*", f"explode(sequence(0L, {n_rows - 1}L)) AS tile_row")
+        held = held.withColumn("tile_row", F.pmod(F.xxhash64(*keys), F.lit(n_rows)))
+        held = held.selectExpr("*", f"explode(sequence(0L, {n_columns - 1}L)) AS tile_column")
+
+        left, right = (spread(part, tile, n_rows * n_columns * side).groupBy(*tile) for part in (held, lists))
+        named = ", ".join(f"{name} {kind}" for name, kind in held.select(*keys).dtypes)
+        leaders = left.cogroup(right).applyInArrow(
+            lambda histories, successors: leading_votes(histories, successors, keys, n_places),
+            f"{named}, code bigint, vote double",
+        )
+        return leaders.join(codes, "code").select(*keys, "item", "vote")
+
 
 def without_last_event(sequences: Blocks) -> Blocks:
     """The histories from which each sequence's last event is to be guessed. A lone event leaves none."""

@@ -6,11 +6,13 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 
+from fogtrail.learning import prediction
 from fogtrail.learning.anomalies import rank_unusual
 from fogtrail.learning.clustering import segment_sequences
 from fogtrail.learning.prediction import NextItemModel
 from fogtrail.operators.mining import mine
 from fogtrail.plans import learning, results
+from fogtrail.scaling.distribution import local_table
 from tests import samples
 from tests.comparing import assert_rows
 from tests.expected import Expected
@@ -73,6 +75,23 @@ def test_an_item_wins_through_several_weak_successors(spark):
     assert guesses.where("place = 1").first().item == "shared"
 
 
+@pytest.mark.parametrize("task_rows, n_columns", [(1_000_000, 1), (250, 3)])
+def test_only_the_leading_votes_are_ranked(spark, limits, monkeypatch, task_rows, n_columns):
+    chance, targets, common = random.Random(5), [f"t{i}" for i in range(100)], ["t70", "t9", "elsewhere"]
+    rates = {(source, target): chance.randint(1, 4) / 8 for source in "abcdef" for target in targets}
+    table = local_table(spark, [(*pair, r) for pair, r in rates.items()], "from_item string, item string, rate double")
+    held, wanted = [chance.sample("abcdef", 3) for _ in range(100)] + [["unseen"]], []
+    for sid, own in enumerate(held):
+        votes = {item: sum(rates.get((source, item), 0) for source in own) for item in [*common, *sorted(targets)]}
+        wanted += [(sid, *guess) for guess in enumerate(sorted(votes, key=votes.get, reverse=True)[:3], 1)]
+    ranked, top = [], prediction.top_per_group
+    monkeypatch.setattr(prediction, "top_per_group", lambda *args: ranked.append(args[0]) or top(*args))
+    histories = samples.database(spark, samples.parse_sequences(*(f"1:{','.join(own)}" for own in held)))
+    with limits(task_rows=task_rows):
+        assert_rows(NextItemModel(table, common).predict(histories.blocks), wanted)
+    assert ranked[0].count() <= len(wanted) * (n_columns + 1)
+
+
 def test_calibration_keeps_or_drops_the_items_of_an_event_together(spark, tmp_path):
     now, reports = samples.START, ((1, "a", 0.1), (1, "b", 0.9), (2, "c", 0.1))
     observations = [(sid, *report, now, now) for sid in range(10) for report in reports]
