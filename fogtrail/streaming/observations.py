@@ -145,10 +145,8 @@ class SlidingPatterns(EventTable):
     def refresh(self, windows: DataFrame, batch_no: int) -> None:
         weeks = f"explode(sequence(window_start, window_start + {7 * self.weeks - 1}, INTERVAL 7 DAYS)) AS week_start"
         needed = distinct_keys(windows.selectExpr(weeks), ["week_start"])
-        events = self._in_windows(self.store.events(batch_no + 1, needed))
-        events = materialize(
-            events.join(windows, "window_start", "left_semi").select("window_start", "sid", "eid", "items", "prob")
-        )
+        events = materialize(self.store.events(batch_no + 1, needed).drop("n_rows", "changed_in"))
+        events = self._in_windows(events).join(windows, "window_start", "left_semi")
         database = SequenceDatabase.from_rows(events.withColumn("item", F.explode("items")), ["window_start", "sid"])
         mined = mine(database, self.threshold, self.max_length, by=["window_start"]).drop("length")
         self.patterns.upsert(batch_no, mined, replaces=self.patterns.read(batch_no, windows))

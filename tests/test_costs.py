@@ -124,3 +124,17 @@ def test_a_block_sends_on_only_the_patterns_that_it_holds(spark, limits):
         blocks, scan = samples.database(spark, sequences).blocks, PatternScan.of(samples.pattern_table(spark, patterns))
         assert scan._block_scores(blocks).split.agg(F.max(F.size("scores"))).first()[0] == 4
         assert_rows(scan.scores(blocks), [(0, pattern, 0.25) for pattern in patterns[:393]])
+
+
+@pytest.mark.parametrize("whole_rows", [2048, 100])
+def test_stored_sequences_are_packed_after_one_sort(spark, limits, monkeypatch, whole_rows):
+    sequences = SEQUENCES | {1000: [model.Event(eid, frozenset("abc"), 0.5) for eid in range(40)]}
+    table, plans = samples.item_rows(spark, sequences), []
+    checkpoint = type(table).checkpoint
+    monkeypatch.setattr(
+        type(table), "checkpoint", lambda rows: plans.append(rows._jdf.queryExecution().toString()) or checkpoint(rows)
+    )
+    with limits(whole_rows=whole_rows, block_events=16):
+        database = SequenceDatabase.from_rows(table.union(table.withColumn("prob", F.col("prob") / 2))).stored()
+    assert plans and not any("ObjectHashAggregate" in plan for plan in plans)
+    assert_rows(database.numbered_events(), numbered(sequences))
