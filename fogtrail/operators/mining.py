@@ -15,6 +15,7 @@ from __future__ import annotations
 import itertools
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, replace
+from functools import cached_property
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -28,8 +29,9 @@ from fogtrail.operators.long_sequences import SplitCounter
 from fogtrail.operators.projection import Projection
 from fogtrail.operators.scan import PatternScan, item_supports
 from fogtrail.operators.sequences import SequenceDatabase
+from fogtrail.operators.sieve import fits_sieve, sieved_supports
 from fogtrail.operators.support import score_blocks
-from fogtrail.scaling.distribution import broadcast_if_small, total_bytes, union_all
+from fogtrail.scaling.distribution import broadcast_if_small, total_bytes, totals, union_all
 from fogtrail.scaling.scratch import materialize, materialize_with_totals
 
 DEFAULT_MAX_LENGTH = 20
@@ -237,6 +239,12 @@ class Miner:
         if (scan := PatternScan.of(parents, found.n_bytes)) is not None:
             self._index = None
             return self._grow_in_place(scan, found.length, last_length)
+        if self.method == "scan" and not self.by and fits_sieve(self.database.spark, found.n_longest):
+            self._index, length = None, found.length + 1
+            supports = sieved_supports(
+                whole.whole, parents, found.n_longest, length, self._floor(), self.allow_repeats, self._n_pairs
+            )
+            return supports, length
         index = OccurrenceIndex.of_patterns(whole, parents) if self._index is None else self._index.advance(parents)
         self._index = index.materialized()
         return self._index.extension_supports(self.allow_repeats, self.by), found.length + 1
@@ -253,7 +261,8 @@ class Miner:
         if not is_last and (not stored or wanted - stored >= LENGTHS_PER_STORE):
             self._projection = self._projection.onto(scan, wanted)
         if n_lengths == 1 and self._n_candidates > SPELLED_CANDIDATES and not self.by:
-            return self._projection.child_supports(scan, self._floor(), self.allow_repeats), done + 1
+            n_children = int(min(self._n_candidates, self._n_pairs) if done == 1 else self._n_candidates)
+            return self._projection.child_supports(scan, self._floor(), self.allow_repeats, n_children), done + 1
         return self._projection.extension_supports(scan, done + n_lengths, self.allow_repeats), done + n_lengths
 
     def _plan_pass(self, scan: PatternScan, done: int, last_length: int) -> tuple[int, bool]:
@@ -286,6 +295,11 @@ class Miner:
         bars, measured = materialize_with_totals(bars, share=share, n_bytes=total_bytes(bars))
         return broadcast_if_small(bars, measured.n_bytes), measured.share
 
+    @cached_property
+    def _n_pairs(self) -> int:
+        """The pairs of item rows that share a whole sequence."""
+        return totals(self.database.sizes.where("NOT is_split"), n="coalesce(sum(n_rows * (n_rows - 1) div 2), 0)").n
+
     def _bar(self, n_sequences: Column | int) -> Column | float:
         return lowest_passing(self.threshold.at(n_sequences), self.threshold.decimals)
 

@@ -13,12 +13,12 @@ from functools import partial
 
 import numpy as np
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from fogtrail.kernels import scans
 from fogtrail.kernels.lattice import Lattice
-from fogtrail.operators.scan import SUPPORT, PatternScan, total_supports
-from fogtrail.scaling.distribution import map_batches, spread
+from fogtrail.kernels.tallies import PACKED
+from fogtrail.operators.scan import SUPPORT, PatternScan, bucket_count, packed_totals, total_supports
+from fogtrail.scaling.distribution import map_batches
 from fogtrail.scaling.scratch import materialize
 
 
@@ -51,16 +51,16 @@ class Projection:
         task = partial(scans.extension_supports, allow_repeats=allow_repeats, last_length=last_length)
         return total_supports(self._run(task, scan, SUPPORT))
 
-    def child_supports(self, scan: PatternScan, floor: float, allow_repeats: bool) -> DataFrame:
+    def child_supports(self, scan: PatternScan, floor: float, allow_repeats: bool, n_children: int) -> DataFrame:
         """The supports, from ``floor`` up, of the children of the scan's longest patterns. There must be no groups.
 
-        This suits very many candidates of which few survive: they are shuffled as integers, however long their
-        items are, and only the survivors are spelled. The tasks have summed already, so Spark does not combine again.
+        This suits very many candidates, about ``n_children``, of which few survive: they are shuffled as lists of
+        integers, however long their items are, and only the survivors are spelled.
         """
-        count = partial(scans.coded_child_supports, allow_repeats=allow_repeats)
-        sums = spread(self._run(count, scan, "code bigint, support double"), ["code"])
-        survivors = total_supports(sums).where(F.col("support") >= floor)
-        return survivors.mapInArrow(partial(scans.spell_children, lattice=scan.lattice), SUPPORT)
+        n_buckets = bucket_count(self.rows.sparkSession, n_children)
+        count = partial(scans.coded_child_supports, allow_repeats=allow_repeats, n_buckets=n_buckets)
+        spell = partial(scans.spell_children, lattice=scan.lattice)
+        return packed_totals(self._run(count, scan, PACKED), n_children, floor, spell, SUPPORT)
 
     def _run(self, task: Callable, scan: PatternScan, added: str, lattice: Lattice | None = None) -> DataFrame:
         """Hand ``task`` the lists of the lattice's longest patterns, which must descend from this projection's."""

@@ -169,3 +169,19 @@ def test_counting_under_codes_gives_the_same_patterns(spark, limits, monkeypatch
     assert any(length > 1 for _, length, _ in wanted)
     with limits(whole_rows=whole_rows):
         assert_rows(mine(samples.database(spark, sequences), min_support, 3), wanted)
+
+
+@pytest.mark.parametrize(
+    "broadcast_bytes, min_support, whole_rows, allow_repeats",
+    [(40, 4, 2048, True), (64, 4, 2048, False), (64, 4, 30, False)],
+)
+def test_patterns_beyond_the_broadcast_limit_are_sieved_without_an_index(
+    spark, limits, monkeypatch, broadcast_bytes, min_support, whole_rows, allow_repeats
+):
+    monkeypatch.setattr("fogtrail.operators.mining.OccurrenceIndex", None)
+    sequences = samples.random_sequences(seed=4, n=40, items="abcdé")
+    sequences |= {1000: [model.Event(eid, frozenset("abc"), 0.5) for eid in range(12)]}
+    wanted = rows(model.mine(sequences, min_support, 4, allow_repeats))
+    assert any(length > 2 for _, length, _ in wanted)
+    with limits(broadcast_bytes=broadcast_bytes, whole_rows=whole_rows):
+        assert_rows(mine(samples.database(spark, sequences), min_support, 4, allow_repeats=allow_repeats), wanted)
