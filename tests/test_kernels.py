@@ -78,6 +78,24 @@ def test_scores_of_stretches_combine_into_those_of_their_concatenation(sequences
     assert merged == pytest.approx([model.probability(end_to_end, model.parse(member)) for member in number])
 
 
+@examples
+@given(SEQUENCES, PATTERNS, st.integers(0, 4))
+def test_all_sequences_of_a_batch_are_continued_in_one_step(sequences, patterns, n_earlier):
+    lattice, number = build_lattice(patterns)
+
+    def vectors(part: slice) -> pa.ListArray:
+        stretches = batches({sid: events[part] for sid, events in sequences.items()})
+        return pa.concat_arrays([batch["scores"] for batch in scans.score_vectors(stretches, lattice)])
+
+    both = pa.record_batch({"earlier": vectors(slice(n_earlier)), "later": vectors(slice(n_earlier, None))})
+    with mock.patch.object(Cuts, "concatenate", autospec=True, side_effect=Cuts.concatenate) as step:
+        (continued,) = Cuts.of(number).concatenate_rows([both])
+    assert step.call_count == 1
+    for events, held in zip(sequences.values(), Sparse.each_of(continued["held"]), strict=True):
+        wanted = [model.probability(events, model.parse(member)) for member in number]
+        assert held.at(np.arange(len(number))) == pytest.approx(wanted)
+
+
 @examples
 @given(SEQUENCES, st.booleans())
 def test_growing_by_scan_and_by_index(sequences, allow_repeats):
