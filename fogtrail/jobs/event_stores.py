@@ -84,10 +84,15 @@ class ReviewedEvents:
         """Store the events of usable item rows as version 0."""
         self.table.replace(0, merge_events(rows))
 
-    def apply(self, version: int, reviews: DataFrame) -> None:
-        """Apply each event's latest valid review, unless a later one applies already."""
-        checked = self.table.read(version, distinct_keys(reviews, ["sid", "eid"]))
+    def apply(self, version: int, reviews: DataFrame) -> DataFrame:
+        """Apply each event's latest valid review, unless a later one applies already.
+
+        Returns ``sid``, ``eid``, ``items`` and ``prob`` of the reviewed events that remain. The table is read once.
+        """
+        checked = materialize(self.table.read(version, distinct_keys(reviews, ["sid", "eid"])))
+        judged = checked.withColumnRenamed("review", "applied").join(latest_reviews(reviews), ["sid", "eid"], "left")
+        is_newer = "review IS NOT NULL AND (applied IS NULL OR review > applied)"
+        newer = judged.where(is_newer).select("sid", "eid", "items", "review.prob", "review")
         self.set_aside.replace(version, unusable_reviews(reviews, checked))
-        newer = checked.withColumnRenamed("review", "applied").join(latest_reviews(reviews), ["sid", "eid"])
-        newer = newer.where("applied IS NULL OR review > applied")
-        self.table.upsert(version, newer.select("sid", "eid", "items", "review.prob", "review"))
+        self.table.upsert(version, newer)
+        return judged.selectExpr("sid", "eid", "items", f"IF({is_newer}, review.prob, prob) AS prob").where("prob > 0")

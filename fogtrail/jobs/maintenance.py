@@ -15,7 +15,7 @@ from fogtrail.functions.probability import Threshold, lowest_passing, reaches
 from fogtrail.operators.mining import DEFAULT_MAX_LENGTH, mine
 from fogtrail.operators.sequences import SequenceDatabase
 from fogtrail.operators.support import containment, expected_support, filter_frequent
-from fogtrail.scaling.distribution import checksum, concurrently
+from fogtrail.scaling.distribution import broadcast_if_small, checksum, concurrently
 from fogtrail.scaling.scratch import materialize
 from fogtrail.sources.folders import pin_parameters
 from fogtrail.sources.versioned import VersionedTable
@@ -70,8 +70,10 @@ class ItemChances:
 
         key = self.table.key
         gains = add_up(terms(new_events, 1).union(terms(old_events, -1)))
-        before = self.table.read(version, gains.select(*key))
-        after = add_up(gains.unionByName(before)) if self.table.versions else gains
+        before, after = gains.limit(0), gains
+        if self.table.versions:
+            before = materialize(self.table.read(version, broadcast_if_small(gains.select(*key))))
+            after = add_up(gains.unionByName(before))
         self.table.upsert(version, after)
         prob = "IF(n_certain > 0, 1D, greatest(-expm1(log_missed), 0D)) AS prob"
         return tuple(sums.where("n_events > 0").selectExpr(*key, prob) for sums in (before, after))

@@ -28,17 +28,17 @@ class ReviewCorrections(StreamJob):
     def create(self, rows: DataFrame) -> None:
         """Store the events of usable item rows, and their supports, ahead of the first review."""
         self.store.create(rows)
-        self._recount(0, None)
+        self._recount(0, self.store.events(0), self.store.events(1))
 
     def apply(self, batch: DataFrame, batch_no: int) -> None:
         if not self.supports.table.versions:
             raise ValueError(f"{self.path} holds no events to review; call create first")
-        self.store.apply(batch_no + 1, batch)
-        self._recount(batch_no + 1, distinct_keys(batch, ["sid", "eid"]))
+        version = batch_no + 1
+        old = self.store.events(version, distinct_keys(batch, ["sid", "eid"]))
+        self._recount(version, old, self.store.apply(version, batch))
 
     def result(self) -> DataFrame:
         return filter_frequent(self.supports.table.read(), self.min_support).selectExpr("pattern AS item", "support")
 
-    def _recount(self, version: int, reviewed: DataFrame | None) -> None:
-        old, new = (self.store.events(before, reviewed) for before in (version, version + 1))
+    def _recount(self, version: int, old: DataFrame, new: DataFrame) -> None:
         self.supports.update(version, *self.chances.exchange(version, old, new))

@@ -19,6 +19,7 @@ from fogtrail.streaming.sequence_files import SequenceFilePatterns
 from tests import model, samples
 from tests.comparing import assert_rows
 from tests.stopping import stop_before_commit
+from tests.test_costs import counting
 
 pytestmark = pytest.mark.usefixtures("split_gateway")
 
@@ -141,3 +142,20 @@ def test_a_review_reads_no_other_event_of_its_sequence(spark, tmp_path, monkeypa
         job.apply(local_table(spark, [(number, 0, 2, verdict, None, samples.START)], SCHEMAS["event_reviews"]), number)
         assert_rows(job.result(), zip("ab", wanted))
     assert {row[:2] for frame in read for row in frame.collect()} == {(0, 2)}
+
+
+def test_a_batch_of_reviews_passes_over_the_events_twice_and_the_item_sums_once(spark, tmp_path, monkeypatch):
+    job = ReviewCorrections(spark, str(tmp_path), min_support=0)
+    job.create(samples.item_rows(spark, samples.parse_sequences(*["1:a"] * 20)))
+    n_read, load = {"events": [], "chances": [], "supports": []}, VersionedTable._load
+
+    def counted_load(table, *arguments):
+        rows, counter = counting(load(table, *arguments))
+        n_read[table.path.rpartition("/")[2]].append(counter)
+        return rows
+
+    monkeypatch.setattr(VersionedTable, "_load", counted_load)
+    reviews = [(sid, sid, 1, "confirm", None, samples.START) for sid in range(20)]
+    job.apply(local_table(spark, reviews, SCHEMAS["event_reviews"]), 0)
+    assert [sum(counter.value for counter in n_read[name]) for name in ("events", "chances")] == [40, 20]
+    assert_rows(job.result(), [("a", 20.0)])
