@@ -6,7 +6,9 @@ Every task has the same filter. Whatever passes it, rightly or not, is therefore
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import itertools
+from collections.abc import Callable, Iterable, Iterator
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
@@ -14,7 +16,7 @@ import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from fogtrail.kernels import tallies
+from fogtrail.kernels import keys, tallies
 from fogtrail.kernels.lattice import Lattice
 from fogtrail.kernels.occurrences import Occurrences, Parents, by_length, item_lattice
 from fogtrail.kernels.scans import partial_sums
@@ -23,43 +25,100 @@ from fogtrail.kernels.segments import Batches, owners, slices
 # Ordered pairs of item rows in the sequences that are worked on together.
 PORTION_PAIRS = 1 << 21
 
+# Triples are counted ahead while the pairs of a portion have at most so many starts, and join in so many slices.
+AHEAD_STARTS = 1 << 18
+AHEAD_SLICES = 8
 
-def hash_bits(batches: Batches, n_words: int) -> Batches:
-    """The ``word`` of a filter, and the ``bits`` in it, that let each hash ``code`` pass."""
-    return (_bit_rows(batch["code"].to_numpy().view(np.uint64), n_words) for batch in batches)
+# Hashes that differ only in so many low bits fall into one stretch of a filter, which one task fills.
+STRETCH_BITS = 56
 
+# The word in which each twelve bits of a hash set two bits.
+TWO_BITS = np.bitwise_or.outer(1 << np.arange(64), 1 << np.arange(64)).ravel()
 
-def pattern_bits(batches: Batches, n_words: int) -> Batches:
+
+class Sieve(NamedTuple):
+    """How a pass grows patterns of ``length`` items where the filter ``parents`` passes all their ancestors.
+
+    ``has_all_pairs`` promises that no pair is worth extending but those that are grown.
+    """
+
+    parents: np.ndarray
+    length: int
+    allow_repeats: bool
+    has_all_pairs: bool = False
+
+
+def code_hashes(batches: Batches) -> Batches:
+    """Packed hashes for a filter that lets each ``code`` pass."""
+    hashes = (batch["code"].to_numpy().view(np.uint64) * tallies.SCATTER for batch in batches)
+    return keys.pack(hashes, STRETCH_BITS, np.uint64)
+
+
+def pattern_hashes(batches: Batches) -> Batches:
     """The same for each ``pattern`` and all its ancestors."""
-    for batch in batches:
-        items = pc.split_pattern(pc.replace_substring(batch["pattern"], "|", "|,"), ",")
-        later = pc.ends_with(items.flatten(), "|").to_numpy(zero_copy_only=False)
-        hashes, owner = _item_hashes(pc.utf8_rtrim(items.flatten(), "|")), owners(items)
-        while len(hashes):
-            yield _bit_rows(hashes, n_words)
-            left = np.flatnonzero(owner[:-1] == owner[1:])
-            hashes, owner, later = _child_hashes(hashes[left], hashes[left + 1], later[left]), owner[left], later[left]
+    return keys.pack((hashes for batch in batches for hashes in _ancestry(batch["pattern"])), STRETCH_BITS, np.uint64)
+
 
+def filter_stretches(batches: Batches, n_words: int) -> Batches:
+    """For each bucket of packed hashes, the ``words`` of the filter that let them pass, from word ``first`` on."""
+    for bucket, portions in keys.by_bucket(batches, np.uint64):
+        ends = np.array([bucket << STRETCH_BITS, (bucket + 1 << STRETCH_BITS) - 1], np.uint64)
+        first, last = _places(ends, n_words)[0]
+        words = np.zeros(last - first + 1, np.int64)
+        for hashes in portions:
+            word, bits = _places(hashes, n_words)
+            np.bitwise_or.at(words, word - first, bits)
+        yield pa.record_batch({"first": [first], "words": [words.tobytes()]})
 
-def child_supports(
-    batches: Batches, parents: np.ndarray, length: int, allow_repeats: bool, wanted: np.ndarray | None
-) -> Batches:
-    """Partial ``(pattern, support)`` sums at ``length`` where the filter ``parents`` passes all ancestors.
 
-    If the filter ``wanted`` is given, the patterns themselves have to pass that.
+def child_supports(batches: Batches, sieve: Sieve, wanted: np.ndarray | None, code_bits: int) -> Batches:
+    """Partial ``(pattern, support)`` sums of what the sieve grows.
+
+    If the filter ``wanted`` is given, a pattern's code, the first ``code_bits`` of its hash, has to pass that.
     """
-    for level in _levels(batches, parents, length - 1, allow_repeats):
-        yield from partial_sums(pa.record_batch({}), level.lattice, length, level.children(allow_repeats, wanted))
+    passes = None if wanted is None else partial(_code_passes, wanted, code_bits)
+    for level in _levels(batches, sieve):
+        yield from level.child_sums(level.children(sieve.allow_repeats, passes))
+
 
+def pair_and_triple_supports(batches: Batches, sieve: Sieve, wanted: np.ndarray, code_bits: int) -> Batches:
+    """:func:`child_supports` of pairs, and also the sums of the triples whose three pairs are all ``wanted``.
 
-def hashed_child_supports(
-    batches: Batches, parents: np.ndarray, length: int, allow_repeats: bool, n_buckets: int
-) -> Batches:
-    """The same sums as packed rows, with hashes for codes."""
+    A task gives up on the triples where they would be very many, and then adds an infinite sum for a null pattern.
+    """
+    has_given_up = False
+    for level in _levels(batches, sieve._replace(has_all_pairs=True)):
+        pairs, held = level.children(sieve.allow_repeats, partial(_code_passes, wanted, code_bits)), []
+        while not has_given_up and (part := next(pairs, None)):
+            held.append(part)
+            has_given_up = sum(len(lists.event) for lists in held) > AHEAD_STARTS
+        yield from level.child_sums(itertools.chain(held, pairs))
+        if not has_given_up and (grown := level.grown(held)):
+            triples = Parents(grown.found).all_children(grown.lattice, 3, sieve.allow_repeats)
+            yield from grown.child_sums(itertools.islice(triples, AHEAD_SLICES))
+            has_given_up = next(triples, None) is not None
+    if has_given_up:
+        yield pa.record_batch({"pattern": pa.nulls(1, pa.string()), "support": [np.inf]})
+
+
+def pair_codes(batches: Batches, sieve: Sieve, code_bits: int) -> Batches:
+    """Packed keys: for each sequence, the code of every pair that it may hold. No probability is computed."""
+
+    def codes() -> Iterator[np.ndarray]:
+        for level in _levels(batches, sieve):
+            hashes = level.hashes[level.found.code]
+            for left, right, gap in Parents(level.found).item_pairs(sieve.allow_repeats):
+                yield _child_hashes(hashes[left], hashes[right], gap) >> 64 - code_bits
+
+    return keys.pack(codes(), 32, np.uint32)
+
+
+def hashed_child_supports(batches: Batches, sieve: Sieve, n_buckets: int) -> Batches:
+    """The sums of :func:`child_supports` as packed rows, with whole hashes for codes."""
     terms = (
         (level.hashes_of(children.code).view(np.int64), children.probabilities())
-        for level in _levels(batches, parents, length - 1, allow_repeats)
-        for children in level.children(allow_repeats, None)
+        for level in _levels(batches, sieve)
+        for children in level.children(sieve.allow_repeats, None)
     )
     return tallies.pack(terms, n_buckets)
 
@@ -75,32 +134,38 @@ class _Level(NamedTuple):
         drop_last, drop_first, later = self.lattice.decode(len(self.lattice.codes) + 1, child_codes)
         return _child_hashes(self.hashes[drop_last], self.hashes[drop_first], later)
 
-    def children(self, allow_repeats: bool, words: np.ndarray | None) -> Iterator[Occurrences]:
-        is_wanted = None if words is None else lambda codes: _passes(words, self.hashes_of(codes))
-        parts = Parents(self.found).all_children(self.lattice, len(self.lattice.codes) + 1, allow_repeats, is_wanted)
+    def children(self, allow_repeats: bool, passes: Callable | None) -> Iterator[Occurrences]:
+        def is_wanted(drop_last: np.ndarray, drop_first: np.ndarray, later: np.ndarray) -> np.ndarray:
+            return passes(_child_hashes(self.hashes[drop_last], self.hashes[drop_first], later))
+
+        length = len(self.lattice.codes) + 1
+        parts = Parents(self.found).all_children(self.lattice, length, allow_repeats, passes and is_wanted)
         return (part for part in parts if len(part.code))
 
-    def grown(self, allow_repeats: bool, words: np.ndarray) -> _Level | None:
-        if not (parts := list(self.children(allow_repeats, words))):
+    def child_sums(self, parts: Iterable[Occurrences]) -> Batches:
+        return partial_sums(pa.record_batch({}), self.lattice, len(self.lattice.codes) + 1, parts)
+
+    def grown(self, parts: list[Occurrences]) -> _Level | None:
+        if not parts:
             return None
         found = Occurrences.concatenate(parts)
         codes = np.unique(found.code)
-        return _Level(Lattice(self.lattice.items, [*self.lattice.codes, codes]), found, self.hashes_of(codes))
+        return _Level(self.lattice._replace(codes=[*self.lattice.codes, codes]), found, self.hashes_of(codes))
 
 
-def _levels(batches: Batches, words: np.ndarray, length: int, allow_repeats: bool) -> Iterator[_Level]:
+def _levels(batches: Batches, sieve: Sieve) -> Iterator[_Level]:
     for batch in batches:
         events = batch["events"]
         n_items = np.bincount(owners(events), events.flatten().field("items").value_lengths().to_numpy(), len(events))
         for part in slices(n_items**2, PORTION_PAIRS):
             items = item_lattice(events[part]).items.sort()
             hashes = _item_hashes(items)
-            if not len(kept := np.flatnonzero(_passes(words, hashes))):
+            if not len(kept := np.flatnonzero(_passes(sieve.parents, hashes))):
                 continue
-            lattice = Lattice(items.take(kept), [np.arange(len(kept))])
+            lattice = Lattice(items.take(kept), [np.arange(len(kept))], sieve.has_all_pairs)
             level = _Level(lattice, next(by_length(events[part], lattice))[1], hashes[kept])
-            while level and len(level.lattice.codes) < length:
-                level = level.grown(allow_repeats, words)
+            while level and len(level.lattice.codes) < sieve.length - 1:
+                level = level.grown(list(level.children(sieve.allow_repeats, partial(_passes, sieve.parents))))
             if level:
                 yield level
 
@@ -110,23 +175,38 @@ def _item_hashes(items: pa.Array) -> np.ndarray:
 
 
 def _child_hashes(drop_last: np.ndarray, drop_first: np.ndarray, later: np.ndarray) -> np.ndarray:
-    mixed = drop_last * tallies.SCATTER + drop_first + later.astype(np.uint64)
-    mixed = (mixed ^ mixed >> 32) * tallies.GATHER
-    return mixed ^ mixed >> 29
+    mixed = drop_last * tallies.SCATTER
+    mixed += drop_first
+    mixed += later.astype(np.uint64)
+    mixed ^= mixed >> 32
+    mixed *= tallies.GATHER
+    mixed ^= mixed >> 29
+    return mixed
+
+
+def _ancestry(patterns: pa.Array) -> Iterator[np.ndarray]:
+    """The hashes of the patterns' items, of their ancestors of two items, and so on up to their own."""
+    items = pc.split_pattern(pc.replace_substring(patterns, "|", "|,"), ",")
+    later = pc.ends_with(items.flatten(), "|").to_numpy(zero_copy_only=False)
+    hashes, owner = _item_hashes(pc.utf8_rtrim(items.flatten(), "|")), owners(items)
+    while len(hashes):
+        yield hashes
+        left = np.flatnonzero(owner[:-1] == owner[1:])
+        hashes, owner, later = _child_hashes(hashes[left], hashes[left + 1], later[left]), owner[left], later[left]
 
 
 def _places(hashes: np.ndarray, n_words: int) -> tuple[np.ndarray, np.ndarray]:
     """A hash sets four bits, all in one word, so that a test reads memory once."""
-    bits = np.zeros_like(hashes)
-    for shift in (0, 6, 12, 18):
-        bits |= np.uint64(1) << (hashes >> shift & 63)
-    return ((hashes >> 32) * n_words >> 32).view(np.int64), bits.view(np.int64)
-
-
-def _bit_rows(hashes: np.ndarray, n_words: int) -> pa.RecordBatch:
-    return pa.record_batch(list(_places(hashes, n_words)), ["word", "bits"])
+    word, low = hashes >> 32, hashes.view(np.int64)
+    word *= n_words
+    word >>= 32
+    return word.view(np.int64), TWO_BITS[low & 4095] | TWO_BITS[low >> 12 & 4095]
 
 
 def _passes(words: np.ndarray, hashes: np.ndarray) -> np.ndarray:
     word, bits = _places(hashes, len(words))
     return (words[word] & bits) == bits
+
+
+def _code_passes(words: np.ndarray, code_bits: int, hashes: np.ndarray) -> np.ndarray:
+    return _passes(words, (hashes >> 64 - code_bits) * tallies.SCATTER)

@@ -30,9 +30,7 @@ def pack(terms: Iterable[Terms], n_buckets: int) -> Batches:
     for codes, values in _gathered(terms):
         scattered, sums = _summed(codes.view(np.uint64) * SCATTER, values)
         bucket = ((scattered >> 32) * n_buckets >> 32).view(np.int64)
-        bounds = bounds_of(bucket)
-        owner, row = ranges(np.zeros(len(bounds) - 1, int), -(-np.diff(bounds) // ROW_TERMS))
-        firsts = bounds[owner] + row * ROW_TERMS
+        firsts = row_firsts(bucket, ROW_TERMS)
         lengths = np.diff(firsts, append=len(sums))
         codes = (scattered * GATHER).view(np.int64)
         yield pa.record_batch({"bucket": bucket[firsts], "codes": nest(codes, lengths), "sums": nest(sums, lengths)})
@@ -47,6 +45,13 @@ def totals(batches: Batches, floor: float) -> Batches:
         yield pa.record_batch({"code": codes[sums >= floor], "support": sums[sums >= floor]})
 
 
+def row_firsts(bucket: np.ndarray, per_row: int) -> np.ndarray:
+    """Where rows begin that each hold at most ``per_row`` neighbouring entries of one bucket."""
+    bounds = bounds_of(bucket)
+    owner, row = ranges(np.zeros(len(bounds) - 1, int), -(-np.diff(bounds) // per_row))
+    return bounds[owner] + row * per_row
+
+
 def _pieces(batches: Batches) -> Iterator[tuple[int, Terms]]:
     for batch in batches:
         bucket = batch["bucket"].to_numpy()

@@ -29,7 +29,7 @@ from fogtrail.operators.long_sequences import SplitCounter
 from fogtrail.operators.projection import Projection
 from fogtrail.operators.scan import PatternScan, item_supports
 from fogtrail.operators.sequences import SequenceDatabase
-from fogtrail.operators.sieve import fits_sieve, sieved_supports
+from fogtrail.operators.sieve import SievedPass, fits_sieve, pairs_are_sparse
 from fogtrail.operators.support import score_blocks
 from fogtrail.scaling.distribution import broadcast_if_small, total_bytes, totals, union_all
 from fogtrail.scaling.scratch import materialize, materialize_with_totals
@@ -49,6 +49,10 @@ LOOK_AHEAD_CANDIDATES = 50_000
 # A length with more candidates than this is counted under integer codes, at the cost of one more Python step.
 SPELLED_CANDIDATES = 10_000_000
 
+# Where hardly any pair comes twice, the sieve is faster than a broadcast from so many pairs, or parents, on.
+SPARSE_PAIRS = 10_000_000
+SPARSE_PARENTS = 100_000
+
 # Joining the frequent lists of one length again in a task is cheaper than writing them and reading them back.
 # The index method therefore stores its lists only once they are this many lengths ahead of the stored ones.
 LENGTHS_PER_STORE = 2
@@ -101,6 +105,7 @@ class _Found:
         n_doubtful: Those among them that reach the bar only with their slack.
         n_unsettled: The rows, of any length, that still have slack.
         n_bytes: The size of all their patterns.
+        longest_bytes: The size of just the longest ones.
         split_index: The longest ones' index over the split sequences, if the pass has built it.
     """
 
@@ -110,6 +115,7 @@ class _Found:
     n_doubtful: int
     n_unsettled: int
     n_bytes: int
+    longest_bytes: int
     split_index: OccurrenceIndex | None = None
 
     @classmethod
@@ -120,6 +126,7 @@ class _Found:
             n_doubtful=f"count_if(length = {length} AND support < bar)",
             n_unsettled="count_if(slack > 0)",
             n_bytes=total_bytes(rows.select("pattern")),
+            longest_bytes=total_bytes(rows.select("pattern"), where=f"length = {length}"),
         )
         return cls(rows, length, *counts)
 
@@ -161,12 +168,14 @@ class Miner:
         self.max_length, self.method, self.allow_repeats, self.by = max_length, method, allow_repeats, list(by)
         self._index: OccurrenceIndex | None = None
         self._n_candidates, self._has_slack, self._has_all_pairs = 0.0, True, False
+        self._has_all_parents, self._is_sparse = False, False
         self._bars, slack_share = self._measure_bars(database)
         self.database, self._follows_split = database.stored(), slack_share > CHEAP_SLACK
         self._projection = Projection(self.database.blocks.whole, self.by)
 
     def run(self, items: DataFrame | None = None) -> DataFrame:
         first, self._has_all_pairs = next(self._passes(None, 1, exact=False)), True
+        self._has_all_parents = items is None and not self.max_gap
         if items is not None:
             first = _Found.of(first.rows.join(items.selectExpr("item AS pattern"), "pattern", "left_semi"), 1)
         passes = [first, *self._passes(first, self.max_length, exact=False)]
@@ -180,7 +189,7 @@ class Miner:
     ) -> Iterator[tuple[int, DataFrame]]:
         """Each length after ``done`` and up to ``until`` with its final rows, as soon as it is finished."""
         found = _Found.of(self._with_bars(last_level), done) if done else None
-        self._has_all_pairs = done < 2
+        self._has_all_parents, self._has_all_pairs = not (done or self.max_gap), done < 2
         for found in self._passes(found, min(until or self.max_length, self.max_length), exact=True):
             for length in range(done + 1, found.length + 1):
                 yield length, self._result(found.rows).where(F.col("length") == length)
@@ -236,19 +245,29 @@ class Miner:
         if found is None:
             return item_supports(whole.whole, self.by), 1
         parents = found.longest()
-        if (scan := PatternScan.of(parents, found.n_bytes)) is not None:
+        may_sieve = self.method == "scan" and not self.by and fits_sieve(self.database.spark, found.n_longest)
+        if found.length == 1:
+            self._is_sparse = may_sieve and self._has_sparse_pairs(found)
+        prefers_sieve = may_sieve and self._is_sparse and (found.length == 1 or found.n_longest > SPARSE_PARENTS)
+        if not prefers_sieve and (scan := PatternScan.of(parents, found.longest_bytes)) is not None:
             self._index = None
             return self._grow_in_place(scan, found.length, last_length)
-        if self.method == "scan" and not self.by and fits_sieve(self.database.spark, found.n_longest):
+        if may_sieve:
             self._index, length = None, found.length + 1
-            supports = sieved_supports(
-                whole.whole, parents, found.n_longest, length, self._floor(), self.allow_repeats, self._n_pairs
+            sieved = SievedPass(
+                whole.whole, self._floor(), self.allow_repeats, self._n_pairs, self._is_sparse, self._has_all_parents
             )
-            return supports, length
+            return sieved.supports(parents, found.n_longest, length, length if self._follows_split else last_length)
         index = OccurrenceIndex.of_patterns(whole, parents) if self._index is None else self._index.advance(parents)
         self._index = index.materialized()
         return self._index.extension_supports(self.allow_repeats, self.by), found.length + 1
 
+    def _has_sparse_pairs(self, items: _Found) -> bool:
+        """Whether there are very many pairs, of which nearly all will fail because just one sequence holds them."""
+        if self.max_gap or self._floor() <= 1 or items.n_longest**2 <= SPARSE_PAIRS:
+            return False
+        return self._n_pairs > SPARSE_PAIRS and pairs_are_sparse(items.rows, self._n_pairs)
+
     def _grow_in_place(self, scan: PatternScan, done: int, last_length: int) -> tuple[DataFrame | None, int]:
         """:meth:`_grow` for parents that every task can hold."""
         n_lengths, is_last = self._plan_pass(scan, done, last_length)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
@@ -10,53 +11,105 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fogtrail.functions import patterns as P
-from fogtrail.kernels import sieve
+from fogtrail.kernels import keys, sieve
 from fogtrail.kernels.tallies import PACKED
-from fogtrail.operators.scan import SUPPORT, bucket_count, packed_totals, total_supports
-from fogtrail.scaling.distribution import map_batches
-from fogtrail.scaling.limits import Limits
+from fogtrail.operators.scan import BUCKETS_PER_TASK, SUPPORT, bucket_count, map_buckets, packed_totals, total_supports
+from fogtrail.scaling.distribution import map_batches, totals
+from fogtrail.scaling.limits import Limits, task_count
 from fogtrail.scaling.scratch import materialize_with_totals
 
 # The bits that a filter gets per pattern if there is room, and the fewest with which it still drops most others.
 AMPLE_BITS = 16
 FEWEST_BITS = 6
 
+# Pairs are sparse if a pair that one sequence holds is expected in fewer other sequences than this.
+SPARSE_REPEATS = 0.1
+
 
 def fits_sieve(spark: SparkSession, n_patterns: int) -> bool:
     return FEWEST_BITS * n_patterns <= 64 * _most_words(spark)
 
 
-def sieved_supports(
-    whole: DataFrame, parents: DataFrame, n_parents: int, length: int, floor: float, allow_repeats: bool, n_pairs: int
-) -> DataFrame:
-    """The exact supports over ``whole`` sequences, from ``floor`` up, of the parents' children of ``length`` items.
+def pairs_are_sparse(items: DataFrame, n_pairs: int) -> bool:
+    """Whether few of ``n_pairs`` pairs would come twice if items paired up by chance, going by their ``support``."""
+    alike = totals(items, alike="coalesce(try_divide(sum(support * support), pow(sum(support), 2)), 1)").alike
+    return n_pairs * alike**2 < SPARSE_REPEATS
+
+
+@dataclass(frozen=True)
+class SievedPass:
+    """One step of a mining run over ``whole`` sequences, which keeps the supports from ``floor`` up.
 
-    Any two items make a candidate, and the sequences hold about ``n_pairs``. Pairs are therefore first summed by
-    their hashes, which can only overstate a support, and spelled only where that sum reaches the floor.
+    Attributes:
+        n_pairs: About how many pairs of items the sequences hold.
+        is_sparse: Whether few of these pairs come twice.
+        has_all_parents: Whether the parents will be all the frequent patterns of their length.
     """
-    words = _filter_of(parents, n_parents, sieve.pattern_bits)
-    options, wanted = {"parents": words, "length": length, "allow_repeats": allow_repeats}, None
-    if length == 2 and floor > 0:
-        count = partial(sieve.hashed_child_supports, n_buckets=bucket_count(whole.sparkSession, n_pairs), **options)
-        sums = packed_totals(map_batches(whole, [], ["events"], count, PACKED), n_pairs, floor)
-        hopeful, (n_hopeful,) = materialize_with_totals(sums.select("code"), n="count(*)")
-        wanted = _filter_of(hopeful, n_hopeful, sieve.hash_bits)
-    sums = map_batches(whole, [], ["events"], partial(sieve.child_supports, wanted=wanted, **options), SUPPORT)
-    supports = total_supports(sums).where(F.col("support") >= floor)
-    # The filter has also passed a few patterns that are no parents.
-    for parent in (P.drop_last(), P.drop_first()):
-        supports = supports.withColumn("parent", parent).join(parents.toDF("parent"), "parent", "left_semi")
-    return supports.select("pattern", "support")
+
+    whole: DataFrame
+    floor: float
+    allow_repeats: bool
+    n_pairs: int
+    is_sparse: bool = False
+    has_all_parents: bool = False
+
+    def supports(self, parents: DataFrame, n_parents: int, length: int, last_length: int) -> tuple[DataFrame, int]:
+        """The supports of the parents' children of ``length`` items, and the last length that the rows cover.
+
+        That is one more if triples could be counted with the pairs and ``last_length`` allows it. The support of
+        every pattern that can be frequent is exact.
+        """
+        n_with_ancestors = n_parents * length * (length - 1) // 2
+        words = _filter_of(parents, n_with_ancestors, sieve.pattern_hashes)
+        growing = sieve.Sieve(words, length, self.allow_repeats, self.has_all_parents and length == 3)
+        wanted, code_bits = self._hopeful_pairs(growing) if length == 2 and self.floor > 0 else (None, 64)
+
+        def counted(task: Callable) -> DataFrame:
+            task = partial(task, sieve=growing, wanted=wanted, code_bits=code_bits)
+            sums = map_batches(self.whole, [], ["events"], task, SUPPORT)
+            return total_supports(sums).where(F.col("support") >= self.floor)
+
+        if wanted is not None and self.is_sparse and self.has_all_parents and last_length > 2:
+            both = counted(sieve.pair_and_triple_supports)
+            both, (has_given_up,) = materialize_with_totals(both, n="count_if(pattern IS NULL)")
+            return (both.where(P.length() == 2), 2) if has_given_up else (both, 3)
+        supports = counted(sieve.child_supports)
+        # The filter has also passed a few patterns that are no parents. If those are infrequent, so are their children.
+        if not self.has_all_parents:
+            for parent in (P.drop_last(), P.drop_first()):
+                supports = supports.withColumn("parent", parent).join(parents.toDF("parent"), "parent", "left_semi")
+        return supports.select("pattern", "support"), length
+
+    def _hopeful_pairs(self, growing: sieve.Sieve) -> tuple[np.ndarray, int]:
+        """A filter for the codes of all pairs that may reach the floor, and how many bits of a hash make a code.
+
+        Any two items are a candidate, so pairs are first summed by their codes, which can only overstate a support.
+        A floor above 1 takes two sequences. Among sparse pairs it is then enough to find the codes that repeat.
+        """
+        spark = self.whole.sparkSession
+        if self.is_sparse and self.floor > 1:
+            n_buckets = max(self.n_pairs // keys.SORTED_KEYS, BUCKETS_PER_TASK * task_count(spark, 0))
+            code_bits = 32 + n_buckets.bit_length()
+            list_pairs = partial(sieve.pair_codes, sieve=growing, code_bits=code_bits)
+            packed = map_batches(self.whole, [], ["events"], list_pairs, keys.PACKED)
+            codes = map_buckets(packed, self.n_pairs, keys.repeated, "code bigint")
+        else:
+            code_bits = 64
+            count = partial(sieve.hashed_child_supports, sieve=growing, n_buckets=bucket_count(spark, self.n_pairs))
+            codes = packed_totals(map_batches(self.whole, [], ["events"], count, PACKED), self.n_pairs, self.floor)
+        hopeful, (n_hopeful,) = materialize_with_totals(codes.select("code"), n="count(*)")
+        return _filter_of(hopeful, n_hopeful, sieve.code_hashes), code_bits
 
 
 def _most_words(spark: SparkSession) -> int:
     return Limits.of(spark).broadcast_bytes // 8
 
 
-def _filter_of(rows: DataFrame, n_rows: int, to_bits: Callable) -> np.ndarray:
+def _filter_of(rows: DataFrame, n_rows: int, to_hashes: Callable) -> np.ndarray:
     """The words of a Bloom filter that passes all ``rows``. It stays within the broadcast limit."""
     words = np.zeros(min(AMPLE_BITS * n_rows // 64 + 1, _most_words(rows.sparkSession)), np.int64)
-    bits = map_batches(rows, [], rows.columns, partial(to_bits, n_words=len(words)), "word bigint, bits bigint")
-    merged = bits.groupBy("word").agg(F.bit_or("bits").alias("bits")).toArrow()
-    words[merged["word"].to_numpy()] = merged["bits"].to_numpy()
+    packed = map_batches(rows, [], rows.columns, to_hashes, keys.PACKED)
+    fill = partial(sieve.filter_stretches, n_words=len(words))
+    for first, stretch in map_buckets(packed, n_rows, fill, "first bigint, words binary").collect():
+        words[first : first + len(stretch) // 8] |= np.frombuffer(stretch, np.int64)
     return words

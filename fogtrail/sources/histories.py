@@ -16,8 +16,8 @@ def purchase_rows(orders: DataFrame, lineitem: DataFrame, part: DataFrame) -> Da
 
 def part_rows(orders: DataFrame, lineitem: DataFrame) -> DataFrame:
     """A sequence per customer, with an event per order day that holds the keys of the parts bought, as text."""
-    lines = lineitem.selectExpr("l_orderkey", "string(l_partkey) AS item")
-    return _by_customer_and_day(orders, lines.where("item IS NOT NULL"))
+    lines = lineitem.selectExpr("l_orderkey", "l_partkey AS item").where("item IS NOT NULL")
+    return _by_customer_and_day(orders, lines).withColumn("item", F.expr("string(item)"))
 
 
 def visit_rows(actions: DataFrame, slot_hours: int = 4) -> DataFrame:
