@@ -89,3 +89,22 @@ def test_pairs_of_a_large_alphabet_are_summed_in_bounded_portions():
     found, peak = traced(scans.spell_children(tallies.totals(grouped, 1.2), lattice))
     assert sorted(found["pattern"].to_pylist()) == sorted(map("|".join, itertools.combinations(sequences[0], 2)))
     assert np.allclose(found["support"], 1.28) and peak < MOST_MB / 4
+
+
+def test_a_long_sequence_whose_events_have_filled_up_is_scored_in_little_memory():
+    batches, pairs, prob = dense(n_blocks=6, n_events=512, n_items=40)
+    lattice, number = build_lattice(pairs)
+    scored, peak = traced(scans.long_score_vectors(batches, lattice, Cuts.of(number).concatenate))
+    assert len(scored) == 6 and peak < MOST_MB / 4
+    for vector in scored["scores"].to_pylist():
+        assert [entry["prob"] for entry in vector[40:]] == pytest.approx([prob] * len(pairs))
+
+
+def test_many_terms_of_few_pairs_are_kept_as_running_sums():
+    items = [f"i{number:03}" for number in range(120)]
+    events = pa.array([[(eid, [item], 0.5) for eid, item in enumerate(items)]] * 400, pa.list_(ENTRY))
+    lattice, _ = build_lattice(items)
+    sums, peak = traced(scans.extension_supports([pa.record_batch({"events": events})], lattice, False, last_length=2))
+    assert peak < MOST_MB / 4
+    assert sorted(sums["pattern"].to_pylist()) == list(map("|".join, itertools.combinations(items, 2)))
+    assert np.allclose(sums["support"], 400 * 0.25)
