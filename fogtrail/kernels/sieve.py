@@ -18,7 +18,7 @@ import pyarrow.compute as pc
 
 from fogtrail.kernels import keys, tallies
 from fogtrail.kernels.lattice import Lattice
-from fogtrail.kernels.occurrences import Occurrences, Parents, by_length, item_lattice
+from fogtrail.kernels.occurrences import Occurrences, Parents, by_length, item_counts, item_lattice
 from fogtrail.kernels.scans import partial_sums
 from fogtrail.kernels.segments import Batches, owners, slices
 
@@ -156,8 +156,7 @@ class _Level(NamedTuple):
 def _levels(batches: Batches, sieve: Sieve) -> Iterator[_Level]:
     for batch in batches:
         events = batch["events"]
-        n_items = np.bincount(owners(events), events.flatten().field("items").value_lengths().to_numpy(), len(events))
-        for part in slices(n_items**2, PORTION_PAIRS):
+        for part in slices(item_counts(events) ** 2, PORTION_PAIRS):
             items = item_lattice(events[part]).items.sort()
             hashes = _item_hashes(items)
             if not len(kept := np.flatnonzero(_passes(sieve.parents, hashes))):

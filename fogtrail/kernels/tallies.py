@@ -27,13 +27,17 @@ Terms = tuple[np.ndarray, np.ndarray]
 
 def pack(terms: Iterable[Terms], n_buckets: int) -> Batches:
     """Partial sums of ``(codes, values)`` as ``PACKED`` rows. A code has the same bucket in every task."""
-    for codes, values in _gathered(terms):
+
+    def packed(codes: np.ndarray, values: np.ndarray) -> pa.RecordBatch:
         scattered, sums = _summed(codes.view(np.uint64) * SCATTER, values)
         bucket = ((scattered >> 32) * n_buckets >> 32).view(np.int64)
         firsts = row_firsts(bucket, ROW_TERMS)
         lengths = np.diff(firsts, append=len(sums))
         codes = (scattered * GATHER).view(np.int64)
-        yield pa.record_batch({"bucket": bucket[firsts], "codes": nest(codes, lengths), "sums": nest(sums, lengths)})
+        return pa.record_batch({"bucket": bucket[firsts], "codes": nest(codes, lengths), "sums": nest(sums, lengths)})
+
+    # Unlike a loop, this frees a portion's arrays before the next is gathered.
+    return itertools.starmap(packed, _gathered(terms))
 
 
 def totals(batches: Batches, floor: float) -> Batches:

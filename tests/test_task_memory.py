@@ -108,3 +108,17 @@ def test_many_terms_of_few_pairs_are_kept_as_running_sums():
     assert peak < MOST_MB / 4
     assert sorted(sums["pattern"].to_pylist()) == list(map("|".join, itertools.combinations(items, 2)))
     assert np.allclose(sums["support"], 400 * 0.25)
+
+
+def test_a_full_batch_of_a_large_alphabet_is_counted_a_few_sequences_at_a_time():
+    sequences = [[f"{number}-{eid}" for eid in range(40)] for number in range(100)]
+    events = pa.array([[(eid, [item], 0.5) for eid, item in enumerate(own)] for own in sequences], pa.list_(ENTRY))
+    batches = [pa.record_batch({"events": events.take(np.arange(10_000) // 100)})]
+    items, item_peak = traced(scans.item_supports(batches))
+    supports = items.group_by("pattern").aggregate([("support", "sum")])["support_sum"]
+    assert len(supports) == 4000 and np.allclose(supports, 50)
+    lattice, _ = build_lattice(itertools.chain(*sequences))
+    packed, pair_peak = traced(scans.coded_child_supports(batches, lattice, False, n_buckets=16))
+    pairs = pa.Table.from_batches(tallies.totals(packed.sort_by("bucket").to_batches(), 1.2))
+    assert len(pairs) == 100 * math.comb(40, 2) and np.allclose(pairs["support"], 25)
+    assert item_peak < MOST_MB / 8 and pair_peak < MOST_MB / 2
